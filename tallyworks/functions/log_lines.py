@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.text import captured
+
 _INTEGER = r"([0-9]{1,18})"
 _FLOAT = r"([0-9]+\.[0-9]+(?:e[+-][0-9]{2})?)"
 _DECIMAL = r"([0-9]+(?:\.[0-9]+)?)"
@@ -33,7 +35,7 @@ class LineForm:
 
     def field(self, line: Column, name: str) -> Column:
         """The typed value of one field; null if the line has another form."""
-        return F.regexp_extract(line, self._whole_line, self.fields.index(name) + 1).try_cast(self.field_type)
+        return captured(line, self._whole_line, self.fields.index(name) + 1).cast(self.field_type)
 
 
 PROGRESS, COUNTER, ELAPSED, NOISE = "progress", "counter", "elapsed", "noise"
@@ -75,7 +77,7 @@ def line_kind(line: Column) -> Column:
 
 def megahertz(run_name: Column) -> Column:
     """The CPU frequency that a run is named after, like ``1.6ghz`` or ``900Mhz``; else null."""
-    number = F.regexp_extract(run_name, rf"(?i)\A{_DECIMAL}[gm]hz\z", 1)
+    number = captured(run_name, rf"(?i)\A{_DECIMAL}[gm]hz\z")
     exponent = F.when(run_name.rlike(r"(?i)ghz\z"), "E3").otherwise("")
     # The cast to a whole decimal sends halves up without passing through binary floating point.
-    return F.when(number != "", F.concat(number, exponent).try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.concat(number, exponent).try_cast("decimal(38,0)").try_cast("bigint")

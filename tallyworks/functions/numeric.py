@@ -49,11 +49,21 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def in_units_of(value: Column | str, decimals: int) -> Column:
+    """The value as a whole number of its last decimal: a sort key far cheaper than ``round``."""
+    return F.rint(_as_column(value) * 10.0**decimals)
+
+
 def significant(value: Column, digits: int) -> Column:
     """The value to a number of significant digits, for comparisons that ignore summation noise."""
     return F.format_string(f"%.{digits - 1}e", value).try_cast("double")
 
 
+def correlation(a: Column | str, b: Column | str) -> Column:
+    """Pearson's coefficient as an aggregate. Unlike ``corr`` it is null, not an error, for a constant."""
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles, 0 if it is empty."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -16,6 +16,11 @@ _CONTROL_INSIDE_WORD = r"[\x00-\x08\x0E-\x1F]"
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 
 
+def captured(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match, or null: casting ``''`` costs an exception per row."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def _no_words() -> Column:
     return F.array().cast("array<string>")
 

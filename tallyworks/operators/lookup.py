@@ -27,28 +27,30 @@ def _bytes(value: Column, data_type: DataType) -> Column:
 
 
 class Lookup:
-    """A summary with one row per key, computed once and measured while it is saved.
+    """A summary with one row per key, computed once, saved and measured.
 
     `weight` tells how many rows to expect for a key. A summary within `BROADCAST_BYTES` is
     broadcast whole. Of a larger one, a key is broadcast if its share of the weight exceeds its
     share of that budget, so the broadcast keys always fit. Rows with those keys are never
     shuffled, and no key left for the shuffle is heavy enough to overload a task.
+
+    Any further aggregates in `metrics` are measured along with it, into `totals`.
     """
 
-    def __init__(self, summary: DataFrame, keys: Sequence[str], weight: str):
+    def __init__(self, summary: DataFrame, keys: Sequence[str], weight: str, **metrics: Column):
         self.keys = list(keys)
         self._weight = F.col(weight)
         self._row_bytes = sum_of(_bytes(F.col(field.name), field.dataType) for field in summary.schema)
-        self.rows, self._totals = measured_checkpoint(
-            summary, size=F.sum(self._row_bytes), weight=F.sum(self._weight)
+        self.rows, self.totals = measured_checkpoint(
+            summary, size=F.sum(self._row_bytes), weight=F.sum(self._weight), **metrics
         )
 
     def attach(self, facts: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
         """Add the summary's columns to each row of `facts`, which may be read twice."""
         how = "left" if keep_unmatched else "inner"
-        if (self._totals["size"] or 0) <= BROADCAST_BYTES:
+        if (self.totals["size"] or 0) <= BROADCAST_BYTES:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        is_hot = self._weight / (self._totals["weight"] or 1) > self._row_bytes / BROADCAST_BYTES
+        is_hot = self._weight / (self.totals["weight"] or 1) > self._row_bytes / BROADCAST_BYTES
         hot = self.rows.where(is_hot)
         cold_facts = facts.join(F.broadcast(hot.select(*self.keys)), self.keys, "left_anti")
         cold = cold_facts.join(self.rows.where(~is_hot).hint("merge"), self.keys, how)

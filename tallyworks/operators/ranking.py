@@ -1,4 +1,4 @@
-"""Top rows, extreme rows, ranks and exact medians for groups of any size."""
+"""Top rows, ranks and exact medians for groups of any size."""
 
 from collections.abc import Sequence
 
@@ -26,13 +26,14 @@ def with_global_rank(rows: DataFrame, score: Column, identity: str, name: str) -
     return Lookup(ties, ["_score"], "_tied").attach(places).select(*rows.columns, name)
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, *, mean_of: str | None = None) -> DataFrame:
     """Per group: ``n``, ``mean``, ``min``, ``max`` and the exact ``median`` of a non-null value.
 
     Spark's own median holds all of a group's distinct values in one task. Here equal values are
-    counted first, and the counts are accumulated range by range to find the middle.
+    counted first, and the counts are accumulated range by range to find the middle. `mean_of`
+    names another column to take the mean of.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"), F.sum(mean_of or value).alias("_sum"))
     levels = (
         Sequences.by_range(counts, keys, [value])
         .with_running_sum("_through", F.col("_count"), total="_total")
@@ -43,7 +44,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     upper_middle = F.min(F.when(2 * through > total, level))
     return levels.groupBy(*keys).agg(
         F.sum(count).alias("n"),
-        (F.sum(level * count) / F.sum(count)).alias("mean"),
+        (F.sum("_sum") / F.sum(count)).alias("mean"),
         ((lower_middle + upper_middle) / 2).alias("median"),
         F.min(level).alias("min"),
         F.max(level).alias("max"),

@@ -1,10 +1,10 @@
-"""Session set-up and running independent actions side by side."""
+"""Session set-up and use of the session's parallelism."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +26,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage should have when its input's size says nothing about its work."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into partitions that Spark won't merge as too small."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at once; return their results or raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -7,7 +7,7 @@ may leave that unset; it then gets a temporary folder.
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.sources import files
 
@@ -34,11 +34,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """`checkpoint`, also returning aggregates of the rows that are gathered in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
-    return saved, observation.get
+def measured_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+    """`checkpoint`, also returning the values of some aggregates over the saved rows."""
+    # An `Observation` would spare this job, but in Spark 4.1 it leaves the session unserializable,
+    # which breaks every MLlib model that the caller fits afterwards.
+    saved = checkpoint(rows)
+    (totals,) = saved.agg(*(value.alias(name) for name, value in metrics.items())).collect()
+    return saved, totals.asDict()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -22,18 +22,21 @@ _MARKER = "_COMMITTED"
 _CHANGES, _WHOLE = "changes", "whole"
 LOADS_BEFORE_COMPACTION = 32
 
+# Two special table keys: each load replaces the whole table, or only ever adds to it.
+REPLACE = ()
+APPEND = None
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    A load replaces all earlier rows of each `key` that it mentions, or the whole table if there
-    is no key. With an `owner`, the keys mentioned in that table count instead, so that a load
-    can also leave a key with no rows.
+    A load replaces all earlier rows of each `key` that it mentions. With an `owner`, the keys
+    mentioned in that table count instead, so that a load can also leave a key with no rows.
     """
 
     schema: str
-    key: Sequence[str] = ()
+    key: Sequence[str] | None
     owner: str | None = None
 
 
@@ -62,26 +65,31 @@ class Store:
         """The number of the latest complete load, or -1."""
         return max((load.number for load in self._loads()), default=-1)
 
+    def is_empty(self) -> bool:
+        """Whether no load has been completed yet."""
+        return not self._loads()
+
     def commit(self, changes: Mapping[str, DataFrame], number: int | None = None) -> None:
-        """Add one load with the changed rows of every table; all become visible together."""
-        if set(changes) != set(self.tables):
-            raise ValueError(f"a load needs exactly the tables {sorted(self.tables)}")
+        """Add one load with the changed rows of some tables; all become visible together."""
         self._write(changes, self.last_load() + 1 if number is None else number, _CHANGES)
         if len(self._live_loads()) > LOADS_BEFORE_COMPACTION:
             self.compact()
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later loads don't change the returned DataFrame."""
-        table, loads = self.tables[name], self._live_loads()
+        table, live = self.tables[name], self._live_loads()
+        loads = self._holding(name, live)
         if not loads:
             fields = StructType.fromDDL(table.schema)
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-        if len(loads) == 1 or not table.key:
-            return self._scan(name, loads[-1:]).drop("_load")
-        rows = self._scan(name, loads)
-        later = self._scan(table.owner or name, loads[1:])
-        replaced = all_of(rows[column] == later[column] for column in table.key)
-        return rows.join(later, replaced & (rows["_load"] < later["_load"]), "left_anti").drop("_load")
+        if not table.key:
+            return self._scan(name, loads if table.key is APPEND else loads[-1:]).drop("_load")
+        rows, owner = self._scan(name, loads), table.owner or name
+        if replacing := self._holding(owner, live[live.index(loads[0]) + 1 :]):
+            later = self._scan(owner, replacing)
+            same_key = all_of(rows[column] == later[column] for column in table.key)
+            rows = rows.join(later, same_key & (rows["_load"] < later["_load"]), "left_anti")
+        return rows.drop("_load")
 
     def compact(self) -> None:
         """Rewrite the current rows as one load, so that readers can skip all earlier ones."""
@@ -101,6 +109,9 @@ class Store:
         start = max((place for place, load in enumerate(loads) if load.scope == _WHOLE), default=0)
         return loads[start:]
 
+    def _holding(self, name: str, loads: Sequence[_Load]) -> list[_Load]:
+        return [load for load in loads if files.exists(self.spark, f"{load.folder}/{name}")]
+
     def _scan(self, name: str, loads: Sequence[_Load]) -> DataFrame:
         paths = [files.literal(f"{load.folder}/{name}") for load in loads]
         load_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))

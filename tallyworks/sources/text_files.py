@@ -10,7 +10,7 @@ from tallyworks.sources import files
 # Part numbers have five digits; with more parts, name order would no longer be line order.
 _MOST_PARTS = 100_000
 _ROWS_PER_PARTITION = 1 << 33
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str, *, partition_by: Sequence[str] = ()) -> None:
@@ -28,11 +28,15 @@ def write_lines(rows: DataFrame, line: Column, folder: str, *, partition_by: Seq
     writer.partitionBy(*partition_by).text(folder)
 
 
-def in_ordered_parts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows into consecutive ranges, few enough for their part files to sort by name."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MOST_PARTS:
-        return rows.repartitionByRange(_MOST_PARTS, *order).sortWithinPartitions(*order)
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def in_ordered_parts(rows: DataFrame, order: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Sort rows into consecutive ranges, few enough for their part files to sort by name.
+
+    Unless a number of `parts` is given, Spark merges ranges that turn out small.
+    """
+    if (parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) > _MOST_PARTS:
+        parts = _MOST_PARTS
+    ranges = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def write_sorted_lines(
