@@ -16,12 +16,17 @@ from tallyworks.functions.text import Tokenizer, whitespace_tokens
 from tallyworks.operators.lookup import Lookup
 
 
+def _doc_size() -> Column:
+    """Never null, or Spark would infer a not-null filter on it that tokenizes a second time."""
+    return F.coalesce(F.array_size("_words"), F.lit(0)).cast("bigint").alias("doc_size")
+
+
 def tokenize(texts: DataFrame, text: str = "content", tokenizer: Tokenizer = whitespace_tokens) -> DataFrame:
     """One row per word occurrence: its ``position`` from 1, ``word`` and ``doc_size``."""
     carried = [name for name in texts.columns if name != text]
     return (
         texts.select(*carried, tokenizer(F.col(text)).alias("_words"))
-        .withColumn("doc_size", F.size("_words").cast("bigint"))
+        .withColumn("doc_size", _doc_size())
         .select(*carried, F.posexplode_outer("_words").alias("_index", "word"), "doc_size")
         .where(F.col("word").isNotNull())
         .select(*carried, (F.col("_index").cast("bigint") + 1).alias("position"), "word", "doc_size")
@@ -52,7 +57,7 @@ def term_counts(
     return (
         texts.select(*carried, F.sort_array(tokenizer(F.col(text))).alias("_words"))
         .withColumn("_bounds", run_bounds)
-        .select(*carried, runs.alias("_runs"), F.size(words).cast("bigint").alias("doc_size"))
+        .select(*carried, runs.alias("_runs"), _doc_size())
         .select(*carried, F.inline_outer("_runs"), "doc_size")
         .where(F.col("word").isNotNull())
     )

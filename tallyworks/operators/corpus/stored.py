@@ -88,7 +88,8 @@ class StoredStatistics:
         doc_freqs = shifts.join(self.store.read("doc_freqs"), "word", "left").withColumn(
             "doc_freq", F.coalesce("doc_freq", F.lit(0)) + F.col("shift")
         )
-        size = self.store.read("corpus_size").withColumn("num_docs", F.col("num_docs") + found["growth"])
+        num_docs = F.coalesce(F.max("num_docs"), F.lit(0)) + found["growth"]
+        size = self.store.read("corpus_size").agg(num_docs.alias("num_docs"))
         self.store.commit({"files": versions, "word_counts": added, "doc_freqs": doc_freqs, "corpus_size": size})
 
     def scores(self) -> DataFrame:
