@@ -4,6 +4,7 @@ A line has a form only if it matches wholly, apart from one trailing CR. Its pos
 file never decides, because processes print over one another.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -29,13 +30,18 @@ class LineForm:
     def _whole_line(self) -> str:
         return rf"\A{self.pattern}\r?\z"
 
+    def _might_match(self, line: Column) -> Column:
+        """A test of the pattern's first word, which spares most lines the regular expression."""
+        return line.startswith(re.match("[A-Za-z]*", self.pattern).group())
+
     def matches(self, line: Column) -> Column:
         """Whether the line has this form."""
-        return line.rlike(self._whole_line)
+        return self._might_match(line) & line.rlike(self._whole_line)
 
     def field(self, line: Column, name: str) -> Column:
         """The typed value of one field; null if the line has another form."""
-        return captured(line, self._whole_line, self.fields.index(name) + 1).cast(self.field_type)
+        text = captured(line, self._whole_line, self.fields.index(name) + 1)
+        return F.when(self._might_match(line), text.cast(self.field_type))
 
 
 PROGRESS, COUNTER, ELAPSED, NOISE = "progress", "counter", "elapsed", "noise"

@@ -1,8 +1,8 @@
 """Latent semantic analysis: the leading singular directions of the TF-IDF matrix.
 
-A block Krylov iteration (Musco and Musco, 2015) on the folded matrix finds which files move
-together. One exact multiplication turns that into directions over the real words, which are then
-made orthonormal and rotated into the best axes that they span.
+Iterating on the folded matrix finds which files move together. One exact multiplication turns
+that into directions over the real words, which are then made orthonormal and rotated into the
+best axes that they span.
 """
 
 from typing import NamedTuple
@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus import matrix
-from tallyworks.operators.corpus.matrix import FoldedMatrix, FoldedRows
+from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows, leading_eigenpairs
 from tallyworks.operators.corpus.vectors import RAREST_FIRST, vector_space
 from tallyworks.sources.scratch import measured_checkpoint
 
 _SPARE_DIRECTIONS = 4
-_MOST_PASSES = 12
-_SETTLED = 0.01
-_NEGLIGIBLE = 1e-12
 
 
 class SemanticAxes(NamedTuple):
@@ -29,48 +26,6 @@ class SemanticAxes(NamedTuple):
     words: DataFrame
 
 
-def _leading_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to `count` eigenvalues that aren't negligible, largest first, with eigenvectors as rows."""
-    values, vectors = np.linalg.eigh(symmetric)
-    kept = np.flatnonzero(values > _NEGLIGIBLE * values[-1])[::-1][:count]
-    return values[kept], vectors.T[kept]
-
-
-def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what `block` adds to the orthonormal `basis`."""
-    scale = np.sum(block * block)
-    for _ in range(2):
-        block = block - (block @ basis.T) @ basis
-        values, vectors = np.linalg.eigh(block @ block.T)
-        kept = values > _NEGLIGIBLE * scale
-        block, scale = (vectors[:, kept] / np.sqrt(values[kept])).T @ block, 1.0
-    return block
-
-
-def _there_and_back(rows: FoldedRows, directions: np.ndarray) -> np.ndarray:
-    return rows.combine(rows.dot(directions))
-
-
-def _folded_axes(folded: FoldedMatrix, count: int, seed: int) -> np.ndarray:
-    """The folded matrix's leading right singular vectors, each divided by its singular value."""
-    width = count + _SPARE_DIRECTIONS
-    basis = images = np.empty((0, matrix.SLOTS))
-    block = folded.total(_there_and_back, np.random.default_rng(seed).standard_normal((width, matrix.SLOTS)))
-    values = np.empty(0)
-    for _ in range(_MOST_PASSES):
-        block = _new_directions(block, basis)
-        if not len(block):
-            break
-        basis = np.vstack([basis, block])
-        block = folded.total(_there_and_back, block)
-        images = np.vstack([images, block])
-        before = values
-        values, mixes = _leading_eigenpairs(basis @ images.T, width)
-        if len(before) == len(values) and np.allclose(before[:count], values[:count], rtol=_SETTLED):
-            break
-    return (mixes / np.sqrt(values)[:, None]) @ basis
-
-
 def _mixed(mixes: np.ndarray, count: int) -> Column:
     """`count` linear combinations of the component columns; zeros where a row or a mix is missing."""
     names = matrix.components(mixes.shape[1])
@@ -84,16 +39,17 @@ def semantic_axes(corpus: DataFrame, count: int = 8, seed: int = 0) -> SemanticA
     vectors, found = measured_checkpoint(space.vectors, rows=F.count("*"))
     files, words, mixes = corpus.select("file_name"), space.words, np.empty((0, 0))
     if found["rows"]:
-        directions = _folded_axes(FoldedMatrix(vectors), count, seed)
+        folded = FoldedMatrix(vectors)
+        strengths, directions = folded.singular_directions(count, _SPARE_DIRECTIONS, seed)
         width = len(directions)
-        loaded = vectors.withColumn("loadings", matrix.folded_products(directions))
+        loaded = vectors.withColumn("loadings", folded.of_each_row(FoldedRows.dot, directions / strengths[:, None]))
         spanning = matrix.word_sums(loaded, [F.col("loadings")[at] for at in range(width)])
         products, totals = measured_checkpoint(
             matrix.row_products(vectors, spanning, width, ["file_name"]), **matrix.gram_metrics(width)
         )
-        lengths, turn = _leading_eigenpairs(matrix.gram_matrix(spanning.totals, width), width)
+        lengths, turn = leading_eigenpairs(matrix.gram_matrix(spanning.totals, width), width)
         orthonormal = turn / np.sqrt(lengths)[:, None]
-        _, best = _leading_eigenpairs(orthonormal @ matrix.gram_matrix(totals, width) @ orthonormal.T, count)
+        _, best = leading_eigenpairs(orthonormal @ matrix.gram_matrix(totals, width) @ orthonormal.T, count)
         mixes = best @ orthonormal
         files = files.join(products, "file_name", "left")
         words = words.join(spanning.rows, "word_id", "left")

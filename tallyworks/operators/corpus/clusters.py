@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus import matrix
-from tallyworks.operators.corpus.matrix import FoldedMatrix, FoldedRows
+from tallyworks.operators.corpus.folded import COLUMNS, FoldedMatrix, FoldedRows
 from tallyworks.operators.corpus.vectors import RAREST_FIRST, vector_space
 from tallyworks.sources.scratch import measured_checkpoint, scratch_table
 
@@ -29,7 +29,7 @@ def _seed_centres(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     drawn = vectors.select("word_ids", "weights", F.xxhash64(F.lit(seed), "word_ids", "weights").alias("lot"))
     lots = drawn.select("lot").distinct().orderBy("lot").limit(count)
     picked = drawn.join(F.broadcast(lots), "lot").dropDuplicates(["lot"]).toArrow().sort_by("lot")
-    rows = FoldedRows(picked["word_ids"].combine_chunks(), picked["weights"].combine_chunks())
+    rows = FoldedRows(picked["word_ids"].combine_chunks(), picked["weights"].combine_chunks(), COLUMNS)
     return rows.combine(np.eye(rows.count)[np.arange(count) % rows.count])
 
 
@@ -41,9 +41,8 @@ def _member_sums(count: int, rows: FoldedRows, centres: np.ndarray) -> np.ndarra
     return np.column_stack([rows.combine(members), members.sum(axis=1)])
 
 
-def _folded_centres(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
-    folded = FoldedMatrix(vectors)
-    centres = _seed_centres(vectors, _STARTS * count, seed)
+def _best_centres(folded: FoldedMatrix, centres: np.ndarray, count: int) -> np.ndarray:
+    """Improve the centres of all starts together, and return those of the start that explains most."""
     explained = np.zeros(_STARTS)
     for _ in range(MOST_FOLDED_PASSES):
         totals = folded.total(partial(_member_sums, count), centres)
@@ -113,10 +112,11 @@ def cluster_files(corpus: DataFrame, count: int = 8, seed: int = 0) -> DataFrame
     names = corpus.select("file_name")
     if not found["rows"]:
         return names.withColumns({"cluster_no": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
-    centres = _folded_centres(vectors, count, seed)
+    folded = FoldedMatrix(vectors)
+    centres = _best_centres(folded, _seed_centres(vectors, _STARTS * count, seed), count)
     squares = _squared_distances([F.col("products")[at] for at in range(count)], np.sum(centres**2, axis=1))
     assigned = (
-        vectors.withColumn("products", matrix.folded_products(centres))
+        vectors.withColumn("products", folded.of_each_row(FoldedRows.dot, centres))
         .withColumn("cluster_no", _place_of_least(squares))
         .drop("products")
     )

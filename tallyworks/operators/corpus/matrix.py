@@ -1,95 +1,17 @@
-"""Products with the file-by-word matrix whose rows are the files' vectors.
+"""Exact products with the file-by-word matrix whose rows are the files' vectors.
 
-The vocabulary grows with the corpus, so a model with a number per word cannot be broadcast.
-Iterations therefore run on a `FoldedMatrix`, where a model has a fixed size and a pass shuffles
-nothing. The last steps use `word_sums` and `row_products`, which are exact and keep the model
-in a table.
+A model here is a table with a few *components* for each word, so it may be of any size.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus.vectors import entries
 from tallyworks.operators.lookup import Lookup
 
-SLOTS = 1 << 15
-# No task, and not the application either, receives more partial sums than this.
-FAN_IN = 16
-
-
-class FoldedRows:
-    """A batch of vectors with their words folded onto `SLOTS` columns under random signs.
-
-    Folding keeps dot products in expectation (Weinberger et al., 2009). With words numbered by
-    frequency, the `SLOTS` most frequent ones never share a column.
-    """
-
-    def __init__(self, word_ids: pa.ListArray, weights: pa.ListArray):
-        ids = word_ids.flatten().to_numpy()
-        scrambled = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        self.count = len(word_ids)
-        self._rows = np.repeat(np.arange(self.count), word_ids.value_lengths().to_numpy())
-        self._slots = ids % SLOTS
-        self._values = np.where(scrambled >> np.uint64(63), -1.0, 1.0) * weights.flatten().to_numpy()
-
-    def dot(self, directions: np.ndarray) -> np.ndarray:
-        """Each direction's dot product with each row: ``(k, SLOTS)`` gives ``(k, count)``."""
-        return np.stack([np.bincount(self._rows, self._values * d[self._slots], self.count) for d in directions])
-
-    def combine(self, factors: np.ndarray) -> np.ndarray:
-        """Weighted sums of the rows: ``(k, count)`` gives ``(k, SLOTS)``."""
-        return np.stack([np.bincount(self._slots, self._values * f[self._rows], SLOTS) for f in factors])
-
-
-def _summed(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = sum(arrays, np.zeros(()))
-    if total.ndim:
-        yield pa.record_batch({"total": pa.array([total.tobytes()], pa.binary())})
-
-
-def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["total"])
-
-
-class FoldedMatrix:
-    """Checkpointed vectors, which must not be empty, seen batch by batch as `FoldedRows`."""
-
-    def __init__(self, vectors: DataFrame):
-        self._vectors = vectors.select("word_ids", "weights")
-        self._context = vectors.sparkSession.sparkContext
-        self._tasks = min(vectors.rdd.getNumPartitions(), self._context.defaultParallelism)
-
-    def total(self, term: Callable[[FoldedRows, np.ndarray], np.ndarray], model: np.ndarray) -> np.ndarray:
-        """Sum ``term(rows, model)``, which has a line for each line of the model, over all rows."""
-        shared = self._context.broadcast(model)
-
-        def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(term(FoldedRows(b["word_ids"], b["weights"]), shared.value) for b in batches)
-
-        tasks = self._tasks
-        partials = self._vectors.coalesce(tasks).mapInArrow(partial_sum, "total binary")
-        while tasks > FAN_IN:
-            tasks = math.ceil(tasks / FAN_IN)
-            partials = partials.repartition(tasks).mapInArrow(_add_partials, "total binary")
-        total = sum(np.frombuffer(part.as_buffer()) for part in partials.toArrow()["total"])
-        shared.destroy()
-        return total.reshape(len(model), -1)
-
-
-def folded_products(directions: np.ndarray) -> Column:
-    """An array of the folded vector's dot product with each direction."""
-
-    def products(word_ids: pa.Array, weights: pa.Array) -> pa.Array:
-        values = FoldedRows(word_ids, weights).dot(directions).T.ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(directions), dtype=np.int32), values)
-
-    return F.arrow_udf(products, "array<double>")("word_ids", "weights")
-
 
 def components(count: int) -> list[str]:
     """The names of the columns that hold a model of this width."""
@@ -99,7 +21,7 @@ def components(count: int) -> list[str]:
 def gram_metrics(count: int) -> dict[str, Column]:
     """Aggregates for the dot products of the component columns with one another."""
     names = components(count)
-    return {f"{a}_{b}": F.sum(F.col(a) * F.col(b)) for at, a in enumerate(names) for b in names[at:]}
+    return {f"{a}_{b}": F.expr(f"sum({a} * {b})") for at, a in enumerate(names) for b in names[at:]}
 
 
 def gram_matrix(totals: dict, count: int) -> np.ndarray:

@@ -1,24 +1,33 @@
-"""Themes found without labels, by latent Dirichlet allocation over the word counts."""
+"""Themes found without labels: each is a distribution over words, and each file a mixture of them.
+
+This is probabilistic latent semantic analysis (Hofmann, 1999). From a random start it needs
+dozens of passes and often merges two subjects. Started from the counts' leading singular
+directions, turned so that each leans on its own words, it needs only a few.
+"""
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numeric import array_sum
 from tallyworks.functions.text import search_words
+from tallyworks.operators.corpus import scoring
+from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows
 from tallyworks.sources.scratch import checkpoint
 
 # The model holds a number per theme and word and is broadcast, so its vocabulary is bounded.
 MODEL_WORDS = 1 << 13
 # Words in more than this share of the files describe the language, not a theme.
 _COMMON_SHARE = 0.25
-_UPDATES = 16
-_FILES_PER_UPDATE = 1000
+_PASSES = 3
+_STEPS_PER_FILE = 10
+_ROTATION_STEPS = 100
+_PSEUDO_COUNT = 0.01
 _WORDS_SHOWN = 10
-_THEMES_SCHEMA = "theme_no int, words array<string>, weights array<double>"
+_THEMES_SCHEMA = pa.schema({"theme_no": pa.int32(), "words": pa.list_(pa.string()), "weights": pa.list_(pa.float64())})
 
 
 class Themes(NamedTuple):
@@ -28,42 +37,85 @@ class Themes(NamedTuple):
     themes: DataFrame
 
 
-def _telling_words(documents: DataFrame, num_docs: int) -> list[str]:
-    frequencies = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = frequencies.where(F.col("count").between(2, max(2, _COMMON_SHARE * num_docs)))
-    return telling.orderBy(F.desc("count"), "word").limit(MODEL_WORDS).toArrow()["word"].to_pylist()
+def _as_shares(counts: np.ndarray, axis: int) -> np.ndarray:
+    smoothed = counts + _PSEUDO_COUNT
+    return smoothed / smoothed.sum(axis=axis, keepdims=True)
+
+
+def _explain(rows: FoldedRows, themes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each file's mixture, and each of its word counts divided among the themes."""
+    chances, mixtures = themes[:, rows.column], np.ones((len(themes), rows.count))
+    for _ in range(_STEPS_PER_FILE):
+        divided = chances * mixtures[:, rows.row]
+        divided *= rows.value / divided.sum(axis=0)
+        mixtures = _as_shares(np.stack([np.bincount(rows.row, line, rows.count) for line in divided]), axis=0)
+    return mixtures, divided
+
+
+def _mixtures(rows: FoldedRows, themes: np.ndarray) -> np.ndarray:
+    return _explain(rows, themes)[0]
+
+
+def _counts_by_theme(rows: FoldedRows, themes: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(rows.column, line, rows.columns) for line in _explain(rows, themes)[1]])
+
+
+def _starting_themes(vectors: DataFrame, columns: int, count: int, seed: int) -> np.ndarray:
+    """Quartimax-rotated singular directions of the files' root word shares, squared again."""
+    roots = vectors.withColumn("size", array_sum(F.col("weights"))).withColumn(
+        "weights", F.transform("weights", lambda occurrences: F.sqrt(occurrences / F.col("size")))
+    )
+    directions = FoldedMatrix(roots, columns).singular_directions(count, count, seed)[1][:count]
+    for _ in range(_ROTATION_STEPS):
+        left, _, right = np.linalg.svd((directions * directions * directions) @ directions.T)
+        directions = left @ right @ directions
+    leaning = np.maximum(directions * np.sign(np.sum(directions**3, axis=1, keepdims=True)), 0)
+    return _as_shares(np.pad(columns * leaning**2, ((0, count - len(leaning)), (0, 0))), axis=1)
+
+
+def _telling_words(counts: DataFrame, corpus: DataFrame) -> pa.Table:
+    most = F.greatest(F.lit(2), _COMMON_SHARE * scoring.count_documents(corpus))
+    telling = counts.groupBy("word").count().where(F.col("count").between(2, most))
+    words = telling.orderBy(F.desc("count"), "word").limit(MODEL_WORDS).select("word").toArrow()
+    return words.append_column("word_id", pa.array(np.arange(len(words))))
+
+
+def _describe(themes: np.ndarray, words: pa.Table) -> pa.Table:
+    leading = np.argsort(-themes, axis=1, kind="stable")[:, :_WORDS_SHOWN]
+    rows = [
+        {"theme_no": number, "words": words["word"].take(ids).to_pylist(), "weights": themes[number, ids]}
+        for number, ids in enumerate(leading)
+    ]
+    return pa.Table.from_pylist(rows, _THEMES_SCHEMA)
 
 
 def discover_themes(corpus: DataFrame, count: int = 8, seed: int = 0) -> Themes:
-    """Fit `count` themes with online variational Bayes and give every file its shares of them.
+    """Fit `count` themes and give every file its shares of them, which sum to 1.
 
-    The shares sum to 1. A file without any of the model's words gets equal shares and a null
-    ``main_theme``.
+    A file without any of the model's words gets equal shares and a null ``main_theme``.
     """
-    spark, num_docs = corpus.sparkSession, corpus.count()
-    documents = corpus.select("file_name", F.coalesce(search_words(F.col("content")), F.array()).alias("words"))
-    words = _telling_words(documents, num_docs)
-    inferred, described = documents.withColumn("shares", F.array(F.lit(0.0))), []
-    if words:
-        vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features")
-        counts = checkpoint(vectorizer.transform(documents).drop("words").sortWithinPartitions("file_name"))
-        model = LDA(
-            k=count,
-            seed=seed,
-            maxIter=_UPDATES,
-            subsamplingRate=min(1.0, max(_FILES_PER_UPDATE / num_docs, 1 / _UPDATES)),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-        ).fit(counts)
-        inferred = model.transform(counts).withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        for number, weights in enumerate(model.topicsMatrix().toArray().T):
-            leading = weights.argsort()[::-1][:_WORDS_SHOWN]
-            described.append((number, [words[at] for at in leading], (weights[leading] / weights.sum()).tolist()))
+    spark = corpus.sparkSession
+    counts = scoring.term_counts(corpus.select("file_name", "content"), tokenizer=search_words)
+    words, themes = _telling_words(counts, corpus), np.empty((0, 0))
+    files = corpus.select("file_name", F.lit(None).cast("array<double>").alias("shares"))
+    if len(words):
+        vectors = checkpoint(
+            counts.join(F.broadcast(spark.createDataFrame(words)), "word")
+            .groupBy("file_name")
+            .agg(F.collect_list(F.struct("word_id", F.col("word_count").cast("double").alias("weight"))).alias("all"))
+            .select("file_name", F.col("all.word_id").alias("word_ids"), F.col("all.weight").alias("weights"))
+        )
+        matrix, themes = FoldedMatrix(vectors, len(words)), _starting_themes(vectors, len(words), count, seed)
+        for _ in range(_PASSES):
+            themes = _as_shares(matrix.total(_counts_by_theme, themes), axis=1)
+        inferred = vectors.select("file_name", matrix.of_each_row(_mixtures, themes).alias("shares"))
+        files = files.drop("shares").join(inferred, "file_name", "left")
     shares = F.col("shares")
-    is_known = F.array_max(shares) > 0
-    files = inferred.select(
-        "file_name",
-        F.when(is_known, shares).otherwise(F.array_repeat(F.lit(1 / count), count)).alias("mixture"),
-        F.when(is_known, F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("main_theme"),
+    return Themes(
+        files.select(
+            "file_name",
+            F.coalesce(shares, F.array_repeat(F.lit(1 / count), count)).alias("mixture"),
+            (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("main_theme"),
+        ),
+        spark.createDataFrame(_describe(themes, words)),
     )
-    return Themes(files, spark.createDataFrame(described, _THEMES_SCHEMA))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyworks.operators import lookup, ordered
-from tallyworks.operators.corpus import matrix, similarity
+from tallyworks.operators.corpus import folded, similarity
 from tallyworks.operators.latency import trials
 from tallyworks.operators.mesh import distance, grid
 from tallyworks.operators.series import grids
@@ -59,7 +59,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(distance, "LINE_PIECE", 16)
     monkeypatch.setattr(trials, "CURVE_BLOCK_BITS", 7)
     monkeypatch.setattr(similarity, "SLICE_SIZE", 2)
-    monkeypatch.setattr(matrix, "FAN_IN", 2)
+    monkeypatch.setattr(folded, "FAN_IN", 2)
     large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

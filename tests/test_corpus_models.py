@@ -97,7 +97,7 @@ def test_clusters_are_stable_and_beat_chance(spark, data_dir):
 
 def test_exact_passes_repair_a_poor_start(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(clusters, "MOST_FOLDED_PASSES", 0)
-    monkeypatch.setattr(clusters, "_seed_centres", lambda _, count, seed: np.zeros((count, clusters.matrix.SLOTS)))
+    monkeypatch.setattr(clusters, "_seed_centres", lambda _, count, seed: np.zeros((count, clusters.COLUMNS)))
     folder = corpus_of(tmp_path, ["a b", "a b", "c d", "c d", "c e", "f"])
     found = [row[1] for row in sorted(rows_of(topics.document_clusters(spark, folder, count=3)))]
     assert len(set(found)) == 3 and found[0] == found[1] and found[2] == found[3]
@@ -147,7 +147,7 @@ def test_themes_recover_the_hand_given_topics(spark, sample_dir):
     for row in topics.topic_mixtures(spark, sample_dir).collect():
         if row.file_name in labels:
             by_theme[row.main_theme][labels[row.file_name]] += 1
-    assert sum(max(counts.values()) for counts in by_theme.values()) / len(labels) > 0.5
+    assert sum(max(counts.values()) for counts in by_theme.values()) / len(labels) > 0.8
 
 
 def test_every_file_gets_a_mixture(spark, odd_dir, as_if_large):
