@@ -5,85 +5,78 @@ file never decides, because processes print over one another.
 """
 
 import re
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import captured
 
-_INTEGER = r"([0-9]{1,18})"
-_FLOAT = r"([0-9]+\.[0-9]+(?:e[+-][0-9]{2})?)"
-_DECIMAL = r"([0-9]+(?:\.[0-9]+)?)"
 
+class Number(NamedTuple):
+    """How a number is printed, and the type that it is read as."""
 
-@dataclass(frozen=True)
-class LineForm:
-    """A kind of line, whose capture groups hold the named fields."""
-
-    kind: str
     pattern: str
-    fields: tuple[str, ...]
-    field_type: str
+    data_type: str
+
 
-    @property
-    def _whole_line(self) -> str:
-        return rf"\A{self.pattern}\r?\z"
+INTEGER = Number(r"[0-9]{1,18}", "bigint")
+FLOAT = Number(r"[0-9]+\.[0-9]+(?:e[+-][0-9]{2})?", "double")
+DECIMAL = Number(r"[0-9]+(?:\.[0-9]+)?", "double")
 
-    def _might_match(self, line: Column) -> Column:
-        """A test of the pattern's first word, which spares most lines the regular expression."""
-        return line.startswith(re.match("[A-Za-z]*", self.pattern).group())
+
+class LineForm:
+    """A kind of line: fixed text with a number in place of each ``{field}``."""
+
+    def __init__(self, template: str, number: Number):
+        parts = re.split(r"\{(\w+)\}", template)
+        self.fields = parts[1::2]
+        self._texts = parts[::2]
+        self._number = number
+
+    def might_match(self, line: Column) -> Column:
+        """A test of the opening text, which is cheap and can be pushed down to a scan."""
+        return line.startswith(self._texts[0])
 
     def matches(self, line: Column) -> Column:
         """Whether the line has this form."""
-        return self._might_match(line) & line.rlike(self._whole_line)
+        pattern = self._number.pattern.join(map(re.escape, self._texts))
+        return self.might_match(line) & line.rlike(rf"\A{pattern}\r?\z")
 
-    def field(self, line: Column, name: str) -> Column:
-        """The typed value of one field; null if the line has another form."""
-        text = captured(line, self._whole_line, self.fields.index(name) + 1)
-        return F.when(self._might_match(line), text.cast(self.field_type))
+    def values(self, line: Column) -> dict[str, Column]:
+        """The fields of a line that `matches`, cut out at their delimiters rather than matched again."""
+        values = {}
+        for place, name in enumerate(self.fields, start=1):
+            before, after = "".join(self._texts[:place]), self._texts[place][:1] or "\r"
+            through_field = F.substring_index(line, after, before.count(after) + 1)
+            values[name] = F.substring_index(through_field, before[-1:] or " ", -1).cast(self._number.data_type)
+        return values
 
+    def parse(self, line: Column) -> dict[str, Column]:
+        """The fields of any line: null unless it has this form."""
+        matches = self.matches(line)
+        return {name: F.when(matches, value) for name, value in self.values(line).items()}
 
-PROGRESS, COUNTER, ELAPSED, NOISE = "progress", "counter", "elapsed", "noise"
 
 # What the benchmark prints, in the order in which it does.
-LOG_FORMS = (
-    LineForm(
-        "size",
-        rf"Running problem size {_INTEGER}\^3 per domain until completion",
-        ("problem_size",),
-        "bigint",
-    ),
-    LineForm("ranks", rf"Num processors: {_INTEGER}", ("ranks",), "bigint"),
-    LineForm("threads", rf"Num threads: {_INTEGER}", ("threads",), "bigint"),
-    LineForm("elements", rf"Total number of elements: {_INTEGER}", ("elements",), "bigint"),
-    LineForm(
-        PROGRESS,
-        rf"time = {_FLOAT}, dt={_FLOAT}, stop_time = {_FLOAT}",
-        ("sim_time", "dt", "stop_time"),
-        "double",
-    ),
-    LineForm(ELAPSED, rf"Elapsed Time = {_FLOAT} seconds\.", ("elapsed_s",), "double"),
-    LineForm(
-        COUNTER,
-        rf"{_INTEGER} {_INTEGER} {_INTEGER}",
-        ("rank", "resource_stalls", "no_issue_stalls"),
-        "bigint",
-    ),
+HEADER_FORMS = (
+    LineForm("Running problem size {problem_size}^3 per domain until completion", INTEGER),
+    LineForm("Num processors: {ranks}", INTEGER),
+    LineForm("Num threads: {threads}", INTEGER),
+    LineForm("Total number of elements: {elements}", INTEGER),
 )
+PROGRESS = LineForm("time = {sim_time}, dt={dt}, stop_time = {stop_time}", FLOAT)
+ELAPSED = LineForm("Elapsed Time = {elapsed_s} seconds.", FLOAT)
+COUNTER = LineForm("{rank} {resource_stalls} {no_issue_stalls}", INTEGER)
+LOG_FORMS = (*HEADER_FORMS, PROGRESS, ELAPSED, COUNTER)
 
 # What the power meter prints.
-READING = LineForm("reading", _DECIMAL, ("watts",), "double")
-
-
-def line_kind(line: Column) -> Column:
-    """The kind of a log line; `NOISE` for null and for lines of no known form."""
-    return F.coalesce(*(F.when(form.matches(line), form.kind) for form in LOG_FORMS), F.lit(NOISE))
+READING = LineForm("{watts}", DECIMAL)
 
 
 def megahertz(run_name: Column) -> Column:
     """The CPU frequency that a run is named after, like ``1.6ghz`` or ``900Mhz``; else null."""
-    number = captured(run_name, rf"(?i)\A{_DECIMAL}[gm]hz\z")
+    number = captured(run_name, rf"(?i)\A({DECIMAL.pattern})[gm]hz\z")
     exponent = F.when(run_name.rlike(r"(?i)ghz\z"), "E3").otherwise("")
     # The cast to a whole decimal sends halves up without passing through binary floating point.
     return F.concat(number, exponent).try_cast("decimal(38,0)").try_cast("bigint")

@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -69,6 +69,19 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def relative_to_sum(values: Column, terms: Column, change: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``change(value, sum of terms)`` to each value of an array.
+
+    The sum is taken once. As a column of its own it could be inlined and taken again for each value.
+    """
+    return F.aggregate(
+        terms,
+        F.lit(0.0),
+        lambda total, term: total + term,
+        lambda total: F.transform(values, lambda value: change(value, total)),
+    )
+
+
 def array_mean(values: Column) -> Column:
     """The mean of an array of doubles, null if it is empty."""
     return F.try_divide(array_sum(values), F.size(values))
@@ -76,7 +89,7 @@ def array_mean(values: Column) -> Column:
 
 def array_stddev(values: Column) -> Column:
     """The population deviation of a short array: exactly 0 for equal values, null for none."""
-    squares = F.transform(values, lambda value: F.pow(value - array_mean(values), 2))
+    squares = relative_to_sum(values, values, lambda value, total: F.pow(value - total / F.size(values), 2))
     return F.when(F.array_min(values) == F.array_max(values), 0.0).otherwise(F.sqrt(array_mean(squares)))
 
 

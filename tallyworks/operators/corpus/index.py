@@ -7,7 +7,7 @@ from tallyworks.functions.numeric import in_units_of, quotient
 from tallyworks.functions.text import whitespace_tokens
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.lookup import Lookup
-from tallyworks.operators.ordered import Sequences
+from tallyworks.operators.ordered import Sequences, row_number
 from tallyworks.operators.ranking import top_rows
 
 # Scores that agree to this many decimals tie, and the word decides.
@@ -36,7 +36,7 @@ def paged_index(corpus: DataFrame, page_size: int = 1000) -> DataFrame:
     """
     postings = Sequences.by_range(_postings(corpus), ["word"], ["file_name"])
     return (
-        postings.with_running_sum("place", F.lit(1))
+        postings.with_columns(place=row_number())
         .rows.groupBy("word", quotient(F.col("place") - 1, page_size).alias("page_no"))
         .agg(F.sort_array(F.collect_list("file_name")).alias("file_names"))
     )

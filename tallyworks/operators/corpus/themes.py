@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import array_sum
+from tallyworks.functions.numeric import relative_to_sum
 from tallyworks.functions.text import search_words
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows
@@ -44,11 +44,13 @@ def _as_shares(counts: np.ndarray, axis: int) -> np.ndarray:
 
 def _explain(rows: FoldedRows, themes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each file's mixture, and each of its word counts divided among the themes."""
-    chances, mixtures = themes[:, rows.column], np.ones((len(themes), rows.count))
+    chances, mixtures = themes.take(rows.column, axis=1), np.ones((len(themes), rows.count))
+    lengths = np.bincount(rows.row)
     for _ in range(_STEPS_PER_FILE):
-        divided = chances * mixtures[:, rows.row]
+        divided = np.repeat(mixtures, lengths, axis=1)
+        divided *= chances
         divided *= rows.value / divided.sum(axis=0)
-        mixtures = _as_shares(np.stack([np.bincount(rows.row, line, rows.count) for line in divided]), axis=0)
+        mixtures = _as_shares(np.add.reduceat(divided, np.cumsum(lengths) - lengths, axis=1), axis=0)
     return mixtures, divided
 
 
@@ -62,9 +64,8 @@ def _counts_by_theme(rows: FoldedRows, themes: np.ndarray) -> np.ndarray:
 
 def _starting_themes(vectors: DataFrame, columns: int, count: int, seed: int) -> np.ndarray:
     """Quartimax-rotated singular directions of the files' root word shares, squared again."""
-    roots = vectors.withColumn("size", array_sum(F.col("weights"))).withColumn(
-        "weights", F.transform("weights", lambda occurrences: F.sqrt(occurrences / F.col("size")))
-    )
+    counts = F.col("weights")
+    roots = vectors.withColumn("weights", relative_to_sum(counts, counts, lambda one, total: F.sqrt(one / total)))
     directions = FoldedMatrix(roots, columns).singular_directions(count, count, seed)[1][:count]
     for _ in range(_ROTATION_STEPS):
         left, _, right = np.linalg.svd((directions * directions * directions) @ directions.T)

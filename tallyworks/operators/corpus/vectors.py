@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import array_sum
+from tallyworks.functions.numeric import array_sum, relative_to_sum
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.ordered import numbered
 
@@ -32,17 +32,17 @@ def vector_space(corpus: DataFrame, word_order: Sequence[str] = ALPHABETICAL) ->
     words = scoring.vocabulary(counts, scoring.count_documents(corpus)).drop("total_count")
     weights = scoring.word_weights(numbered(words, word_order, "word_id", start=0), "word_id")
     scores = F.col("entries.tfidf")
+    squares = F.transform(scores, lambda score: score * score)
     vectors = (
         scoring.score(counts, weights)
         .where(F.col("tfidf") > 0)
         .groupBy("file_name")
         .agg(F.sort_array(F.collect_list(F.struct("word_id", "tfidf"))).alias("entries"))
-        .withColumn("norm", F.sqrt(array_sum(F.transform(scores, lambda score: score * score))))
         .select(
             "file_name",
             F.col("entries.word_id").alias("word_ids"),
-            F.transform(scores, lambda score: score / F.col("norm")).alias("weights"),
-            "norm",
+            relative_to_sum(scores, squares, lambda score, total: score / F.sqrt(total)).alias("weights"),
+            F.sqrt(array_sum(squares)).alias("norm"),
         )
     )
     return VectorSpace(weights.rows, vectors)

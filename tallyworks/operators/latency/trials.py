@@ -18,7 +18,7 @@ from tallyworks.functions.numeric import (
     is_positive,
     six_decimals,
 )
-from tallyworks.operators.ordered import Sequences
+from tallyworks.operators.ordered import Sequences, previous_row
 from tallyworks.operators.ranking import exact_medians
 
 PAIR = ["probe_id", "pair_no"]
@@ -122,7 +122,7 @@ def odd_sizes(samples: DataFrame, limit: float = 1.5) -> DataFrame:
     means = timed_groups(samples).select(*GROUP, array_mean(F.col("timings")).alias("mean_s"), (-size).alias("falling"))
     curves = Sequences.by_block(means, PAIR, ["falling"], F.shiftright("falling", CURVE_BLOCK_BITS))
     return (
-        curves.with_previous("larger", ["size_bytes", "mean_s"])
+        curves.with_columns(larger=previous_row("falling", "size_bytes", "mean_s"))
         .rows.select(
             *GROUP,
             "mean_s",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import all_of, finite_or_null, is_finite, sum_of
-from tallyworks.operators.ordered import Sequences
+from tallyworks.operators.ordered import Sequences, running_sum
 
 NODE = ["mesh_id", "node_no"]
 POSITION = ["x", "y", "z"]
@@ -91,7 +91,7 @@ def node_index(elements: DataFrame, nodes: DataFrame) -> DataFrame:
     length = F.size("slots")
     return (
         Sequences.by_position(indexed, ["mesh_id"], "node_no")
-        .with_running_sum("end", length)
+        .with_columns(end=running_sum(length))
         .rows.select(*indexed.columns, (F.col("end") - length).alias("start_offset"))
     )
 

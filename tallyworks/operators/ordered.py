@@ -7,6 +7,7 @@ Keys must not be null, and the order must be unique within a sequence.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +20,59 @@ BLOCK_SIZE = 1 << 14
 _BLOCK = "_block"
 
 
+class Carried(NamedTuple):
+    """An order-dependent column, in two halves.
+
+    `carry` aggregates each block and looks back along a window over the blocks. `finish` combines
+    that carry with a window over the block's own rows.
+    """
+
+    carry: Callable[[WindowSpec], Column]
+    finish: Callable[[WindowSpec, Column], Column]
+
+
+def _up_to(window: WindowSpec, end: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, end)
+
+
+def previous_row(position: str, *columns: str) -> Carried:
+    """A struct of the preceding row's ordering column and others; null in a sequence's first row."""
+    row = F.struct(position, *columns)
+    return Carried(
+        lambda blocks: F.lag(F.max(row)).over(blocks),
+        lambda rows, carry: F.coalesce(F.lag(row).over(rows), carry),
+    )
+
+
+def running_sum(value: Column) -> Carried:
+    """The sum of a non-null value up to and including each row."""
+    return Carried(
+        lambda blocks: F.sum(F.sum(value)).over(_up_to(blocks, -1)),
+        lambda rows, carry: F.sum(value).over(_up_to(rows, 0)) + F.coalesce(carry, F.lit(0)),
+    )
+
+
+def running_min(value: Column) -> Carried:
+    """The least value up to and including each row."""
+    return Carried(
+        lambda blocks: F.min(F.min(value)).over(_up_to(blocks, -1)),
+        lambda rows, carry: F.least(F.min(value).over(_up_to(rows, 0)), carry),
+    )
+
+
+def whole_sum(value: Column) -> Carried:
+    """The sum of a value over the whole sequence."""
+    return Carried(
+        lambda blocks: F.sum(F.sum(value)).over(_up_to(blocks, Window.unboundedFollowing)),
+        lambda _, carry: carry,
+    )
+
+
+def row_number() -> Carried:
+    """Each row's place in its sequence, from 1."""
+    return running_sum(F.lit(1))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows that form one ordered sequence per key, cut into consecutive blocks."""
@@ -28,17 +82,19 @@ class Sequences:
     order: Sequence[str]
 
     @classmethod
-    def by_block(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column):
+    def by_block(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> "Sequences":
         """Cut where `block` changes. It must never decrease along the order."""
-        return cls(rows.withColumn(_BLOCK, block), keys, order)
+        # A nullable block would get rows and carries different inferred filters, and Spark would
+        # then compute their common input twice.
+        return cls(rows.withColumn(_BLOCK, F.coalesce(block, F.lit(0))), keys, order)
 
     @classmethod
-    def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str):
+    def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Sequences":
         """Cut every `BLOCK_SIZE` values of an integer position."""
         return cls.by_block(rows, keys, [position], quotient(F.col(position), BLOCK_SIZE))
 
     @classmethod
-    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Cut any order into even ranges. Their bounds are sampled, so a checkpoint fixes them."""
         ranges = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
         return cls(checkpoint(ranges), keys, order)
@@ -49,52 +105,19 @@ class Sequences:
         return self.blocks.drop(_BLOCK)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Sequences":
-        """Filter the rows or add columns to them, keeping the blocks."""
+        """Filter the rows or add plain columns to them, keeping the blocks."""
         return replace(self, blocks=change(self.blocks))
 
-    def with_previous(self, name: str, columns: Sequence[str]) -> "Sequences":
-        """Add a struct of the preceding row's columns, null in a sequence's first row."""
-        value = F.struct(*columns)
-        last = F.max_by(value, F.struct(*self.order))
-        previous = F.coalesce(F.lag(value).over(self._within), F.col("_carry"))
-        return self._with_carry(name, previous, F.lag(last).over(self._across))
-
-    def with_running_sum(self, name: str, value: Column, *, total: str | None = None) -> "Sequences":
-        """Add the sum of a non-null value over the sequence up to and including each row.
-
-        `total` names a further column, with the sum over the whole sequence.
-        """
-        of_blocks = F.sum(F.sum(value))
-        running = F.sum(value).over(self._so_far) + F.coalesce(F.col("_carry"), F.lit(0))
-        extra = [of_blocks.over(Window.partitionBy(*self.keys)).alias(total)] if total else []
-        return self._with_carry(name, running, of_blocks.over(self._earlier_blocks), *extra)
-
-    def with_running_min(self, name: str, value: Column) -> "Sequences":
-        """Add the least value over the sequence up to and including each row."""
-        earlier = F.min(F.min(value)).over(self._earlier_blocks)
-        return self._with_carry(name, F.least(F.min(value).over(self._so_far), F.col("_carry")), earlier)
-
-    @property
-    def _within(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
-
-    @property
-    def _so_far(self) -> WindowSpec:
-        return self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    @property
-    def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_BLOCK)
-
-    @property
-    def _earlier_blocks(self) -> WindowSpec:
-        return self._across.rowsBetween(Window.unboundedPreceding, -1)
-
-    def _with_carry(self, name: str, result: Column, carry: Column, *extra: Column) -> "Sequences":
-        """Add `result`, which may use the block-level aggregate `carry` as column ``_carry``."""
+    def with_columns(self, **columns: Carried) -> "Sequences":
+        """Add order-dependent columns. Those of one call share their carries, so can't use one another."""
         block = [*self.keys, _BLOCK]
-        carries = self.blocks.groupBy(*block).agg(carry.alias("_carry"), *extra)
-        return replace(self, blocks=self.blocks.join(carries, block).withColumn(name, result).drop("_carry"))
+        across, within = Window.partitionBy(*self.keys).orderBy(_BLOCK), Window.partitionBy(*block).orderBy(*self.order)
+        carries = self.blocks.groupBy(*block).agg(
+            F.struct(*(column.carry(across).alias(name) for name, column in columns.items())).alias("_carry")
+        )
+        added = {name: column.finish(within, F.col("_carry")[name]) for name, column in columns.items()}
+        joined = self.blocks.join(carries.hint("shuffle_hash"), block)
+        return replace(self, blocks=joined.withColumns(added).drop("_carry"))
 
 
 def over_neighbours(

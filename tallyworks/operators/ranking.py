@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.lookup import Lookup
-from tallyworks.operators.ordered import Sequences, numbered
+from tallyworks.operators.ordered import Sequences, numbered, running_sum, whole_sum
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -34,12 +34,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, *, mean_of:
     names another column to take the mean of.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"), F.sum(mean_of or value).alias("_sum"))
-    levels = (
-        Sequences.by_range(counts, keys, [value])
-        .with_running_sum("_through", F.col("_count"), total="_total")
-        .rows
-    )
     level, count, through, total = F.col(value), F.col("_count"), F.col("_through"), F.col("_total")
+    ranges = Sequences.by_range(counts, keys, [value])
+    levels = ranges.with_columns(_through=running_sum(count), _total=whole_sum(count)).rows
     lower_middle = F.min(F.when(2 * through >= total, level))
     upper_middle = F.min(F.when(2 * through > total, level))
     return levels.groupBy(*keys).agg(

@@ -9,23 +9,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.log_lines import COUNTER, LOG_FORMS, NOISE, PROGRESS, line_kind
-from tallyworks.operators.ordered import Sequences
+from tallyworks.functions.log_lines import COUNTER, ELAPSED, HEADER_FORMS, LOG_FORMS, PROGRESS, LineForm
+from tallyworks.functions.numeric import all_of
+from tallyworks.operators.ordered import Sequences, previous_row, row_number
 from tallyworks.operators.runs import LINE, RUN
+from tallyworks.sources.scratch import checkpoint
 
 HEADERS = ["problem_size", "ranks", "threads", "elements"]
-STEP_FIELDS = ["sim_time", "dt", "stop_time"]
+_ONCE_PER_LAUNCH = [*HEADERS, "elapsed_s"]
 STALLS = {"resource": "resource_stalls", "no_issue": "no_issue_stalls"}
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``kind`` and the fields of all forms, null but for the line's own.
+def parse_lines(lines: DataFrame, forms: Sequence[LineForm] = LOG_FORMS) -> DataFrame:
+    """Add the fields of the forms, which are null but for those of the line's own."""
+    return lines.withColumns({name: value for form in forms for name, value in form.parse(F.col("line")).items()})
 
-    Spark evaluates only the patterns of the columns that a later step uses.
-    """
+
+def records(lines: DataFrame, form: LineForm) -> DataFrame:
+    """The lines of one form, with its fields in place of their text. Each line is matched once."""
     line = F.col("line")
-    fields = {name: form.field(line, name) for form in LOG_FORMS for name in form.fields}
-    return lines.withColumns({"kind": line_kind(line), **fields})
+    fields = F.struct(*(value.alias(name) for name, value in form.values(line).items()))
+    return lines.where(form.might_match(line)).select(*LINE, F.inline(F.when(form.matches(line), F.array(fields))))
 
 
 def last_value(name: str) -> Column:
@@ -33,9 +37,9 @@ def last_value(name: str) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name)
 
 
-def last_values(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row for every run, with the `last_value` of each named field."""
-    return parsed.groupBy(*RUN).agg(*map(last_value, names))
+def run_headers(lines: DataFrame) -> DataFrame:
+    """One row for every run, with its headers and ``elapsed_s``."""
+    return parse_lines(lines, [*HEADER_FORMS, ELAPSED]).groupBy(*RUN).agg(*map(last_value, _ONCE_PER_LAUNCH))
 
 
 def exact_mean(name: str) -> Column:
@@ -43,75 +47,74 @@ def exact_mean(name: str) -> Column:
     return F.avg(F.col(name).cast("decimal(28,10)")).cast("double")
 
 
-def counters(parsed: DataFrame) -> DataFrame:
-    """Both stall counts from the last line of each run's each rank."""
-    return (
-        parsed.where(F.col("rank").isNotNull())
-        .groupBy(*RUN, "rank")
-        .agg(*(F.max_by(name, "line_no").alias(name) for name in STALLS.values()))
-    )
+def _last_per_rank(counter_records: DataFrame) -> DataFrame:
+    return counter_records.groupBy(*RUN, "rank").agg(*map(last_value, STALLS.values()))
+
 
+def counters(lines: DataFrame) -> DataFrame:
+    """One row per run, rank and ``counter``, with the ``stalls`` from the rank's last line."""
+    stalls = [F.col(column).alias(counter) for counter, column in STALLS.items()]
+    return _last_per_rank(records(lines, COUNTER)).unpivot([*RUN, "rank"], stalls, "counter", "stalls")
 
-def run_figures(parsed: DataFrame) -> DataFrame:
-    """One row for every run: its headers, ``elapsed_s``, ``n_ranks`` and stall counts over ranks.
+
+def run_figures(lines: DataFrame) -> DataFrame:
+    """`run_headers` with ``n_ranks`` and the stall counts over those ranks.
 
     Lines without a rank pass through the aggregation by rank as one more group, so the log is
     read once.
     """
-    singles = [*HEADERS, "elapsed_s"]
-    by_rank = parsed.groupBy(*RUN, "rank").agg(*map(last_value, [*singles, *STALLS.values()]))
+    parsed = parse_lines(lines, [*HEADER_FORMS, ELAPSED, COUNTER])
+    by_rank = parsed.groupBy(*RUN, "rank").agg(*map(last_value, [*_ONCE_PER_LAUNCH, *STALLS.values()]))
     return by_rank.groupBy(*RUN).agg(
-        *(F.max(name).alias(name) for name in singles),
+        *(F.max(name).alias(name) for name in _ONCE_PER_LAUNCH),
         F.count("rank").alias("n_ranks"),
         *(exact_mean(name).alias(f"mean_{name}") for name in STALLS.values()),
         F.max("resource_stalls").alias("most_resource_stalls"),
     )
 
 
-def log_tables(parsed: DataFrame) -> dict[str, DataFrame]:
-    """Split parsed lines, free of repeats, into ``runs``, ``steps``, ``counters`` and ``noise``."""
-    kind = F.col("kind")
+def log_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """Parse the lines once, and split them into ``runs``, ``steps``, ``counters`` and ``noise``."""
+    is_noise = all_of(F.isnull(form.fields[0]) for form in LOG_FORMS)
+    parsed = checkpoint(parse_lines(lines).withColumn("line", F.when(is_noise, F.col("line"))).distinct())
     runs = parsed.groupBy(*RUN).agg(
-        *map(last_value, [*HEADERS, "elapsed_s"]),
-        F.count_if(kind == PROGRESS).alias("n_steps"),
+        *map(last_value, _ONCE_PER_LAUNCH),
+        F.count("sim_time").alias("n_steps"),
         F.count_distinct("rank").alias("n_counter_ranks"),
-        F.count_if(kind == NOISE).alias("n_noise"),
+        F.count_if(is_noise).alias("n_noise"),
     )
     return {
         "runs": runs,
-        "steps": parsed.where(kind == PROGRESS).select(*LINE, *STEP_FIELDS),
-        "counters": counters(parsed.where(kind == COUNTER)),
-        "noise": parsed.where(kind == NOISE).select(*LINE, "line"),
+        "steps": parsed.where(F.isnotnull("sim_time")).select(*LINE, *PROGRESS.fields),
+        "counters": _last_per_rank(parsed.where(F.isnotnull("rank"))),
+        "noise": parsed.where(is_noise).select(*LINE, "line"),
     }
 
 
-def numbered_steps(parsed: DataFrame) -> Sequences:
-    """Each run's progress lines with a ``step_no`` that runs through lost lines and relaunches."""
-    steps = parsed.where(F.col("sim_time").isNotNull()).select(*LINE, *STEP_FIELDS).distinct()
-    return Sequences.by_position(steps, RUN, "line_no").with_running_sum("step_no", F.lit(1))
-
+def step_history(lines: DataFrame) -> DataFrame:
+    """Every progress line with its share of the stop time and the growth of its step length.
 
-def step_history(parsed: DataFrame) -> DataFrame:
-    """Every step with its ``progress`` towards the stop time and the growth of its length."""
+    ``step_no`` counts a run's progress lines straight through lost lines and relaunches.
+    """
     return (
-        numbered_steps(parsed)
-        .with_previous("previous", ["dt"])
+        Sequences.by_position(records(lines, PROGRESS).distinct(), RUN, "line_no")
+        .with_columns(step_no=row_number(), previous=previous_row("line_no", "dt"))
         .rows.select(
             *RUN,
             "step_no",
             "line_no",
-            *STEP_FIELDS,
+            *PROGRESS.fields,
             F.try_divide("sim_time", "stop_time").alias("progress"),
             F.try_divide("dt", "previous.dt").alias("dt_growth"),
         )
     )
 
 
-def audit(parsed: DataFrame) -> DataFrame:
+def audit(lines: DataFrame) -> DataFrame:
     """One row per run and ``finding``. A check that needs an absent header is skipped."""
     launch_line = F.when(F.col("problem_size").isNotNull(), F.col("line_no"))
-    runs = parsed.groupBy(*RUN).agg(
-        *map(last_value, [*HEADERS, "elapsed_s", "sim_time", "stop_time"]),
+    runs = parse_lines(lines).groupBy(*RUN).agg(
+        *map(last_value, [*_ONCE_PER_LAUNCH, "sim_time", "stop_time"]),
         F.count_distinct("rank").alias("ranks_seen"),
         F.coalesce(F.max("rank"), F.lit(-1)).alias("top_rank"),
         (F.min(launch_line) < F.max(launch_line)).alias("relaunched"),
@@ -133,12 +136,10 @@ def audit(parsed: DataFrame) -> DataFrame:
     return runs.select(*RUN, F.explode(findings).alias("finding"))
 
 
-def stall_imbalance(parsed: DataFrame) -> DataFrame:
+def stall_imbalance(lines: DataFrame) -> DataFrame:
     """Per run and counter: how the stalls spread over the ranks, and the rank with the most."""
-    stalls = [F.col(column).alias(counter) for counter, column in STALLS.items()]
     return (
-        counters(parsed)
-        .unpivot([*RUN, "rank"], stalls, "counter", "stalls")
+        counters(lines)
         .groupBy(*RUN, "counter")
         .agg(
             F.count("*").alias("n_ranks"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.log_lines import megahertz
-from tallyworks.functions.numeric import all_of, is_positive, sum_of
+from tallyworks.functions.numeric import is_positive, sum_of
 from tallyworks.functions.splits import holdout_role, is_training
 from tallyworks.operators.runs import RUN, logs, power
 from tallyworks.sources.scratch import checkpoint
@@ -65,12 +65,12 @@ def _fit_power_laws(observations: DataFrame) -> dict[str, np.ndarray]:
     return laws
 
 
-def predict_runtimes(parsed: DataFrame) -> DataFrame:
+def predict_runtimes(log_lines: DataFrame) -> DataFrame:
     """``predicted_s`` for every run with known settings, learnt with every fifth sweep held out."""
     runs = checkpoint(
-        logs.last_values(parsed, ["problem_size", "ranks", "threads", "elapsed_s"])
+        logs.run_headers(log_lines)
         .withColumn("mhz", megahertz(F.col("run_name")))
-        .where(all_of(F.col(name) > 0 for name in SETTINGS))
+        .where(F.forall(F.array(*SETTINGS), lambda setting: setting > 0))
         .withColumn("role", holdout_role(F.col("elapsed_s") > 0, "sweep_id"))
         .withColumns({**_log_settings(), "signal": F.lit("wall_time"), "target": F.log("elapsed_s")})
     )
@@ -78,7 +78,7 @@ def predict_runtimes(parsed: DataFrame) -> DataFrame:
     return runs.select(*RUN, "role", "elapsed_s", F.exp(_expected(laws)).alias("predicted_s"))
 
 
-def _observations(parsed: DataFrame, power_lines: DataFrame, threshold: float) -> DataFrame:
+def _observations(log_lines: DataFrame, power_lines: DataFrame, threshold: float) -> DataFrame:
     """One row for every run and signal. Ratios need no settings, so their features are all 0."""
     by_settings = {
         "wall_time": F.col("elapsed_s"),
@@ -94,7 +94,7 @@ def _observations(parsed: DataFrame, power_lines: DataFrame, threshold: float) -
     is_ratio = F.col("signal").isin(*ratios)
     signals = [value.alias(name) for name, value in (by_settings | ratios).items()]
     return (
-        logs.run_figures(parsed)
+        logs.run_figures(log_lines)
         .join(power.summarize(power_lines, threshold), RUN, "full")
         .withColumn("mhz", megahertz(F.col("run_name")))
         .unpivot([*RUN, *SETTINGS], signals, "signal", "observed")
@@ -103,7 +103,7 @@ def _observations(parsed: DataFrame, power_lines: DataFrame, threshold: float) -
     )
 
 
-def score_anomalies(parsed: DataFrame, power_lines: DataFrame, threshold: float = power.LOAD_WATTS) -> DataFrame:
+def score_anomalies(log_lines: DataFrame, power_lines: DataFrame, threshold: float = power.LOAD_WATTS) -> DataFrame:
     """Score every run by how far its timings, stalls and power are from those of normal runs.
 
     A signal's deviation is its residual in units of that signal's usual spread. A signal that the
@@ -112,7 +112,7 @@ def score_anomalies(parsed: DataFrame, power_lines: DataFrame, threshold: float
     largest, with its ``deviation`` and its ``observed`` and ``expected`` values, and a run is
     ``unusual`` if that reaches `UNUSUAL_DEVIATIONS`.
     """
-    observations = checkpoint(_observations(parsed, power_lines, threshold))
+    observations = checkpoint(_observations(log_lines, power_lines, threshold))
     fitted = observations.withColumn("fitted", _expected(_fit_power_laws(observations)))
     residual, is_missing = F.abs(F.col("target") - F.col("fitted")), F.col("target").isNull()
     normal = fitted.groupBy("signal").agg(

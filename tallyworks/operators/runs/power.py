@@ -5,33 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.log_lines import READING
 from tallyworks.functions.numeric import in_units_of
-from tallyworks.operators.ordered import Sequences
+from tallyworks.operators.ordered import Sequences, previous_row, running_sum, whole_sum
 from tallyworks.operators.runs import LINE, RUN
+from tallyworks.operators.runs.logs import parse_lines, records
 
 # Idle machines draw less than this, and loaded ones at least this.
 LOAD_WATTS = 640.0
 _WATT_DECIMALS = 6
 
 
-def watts_of_line() -> Column:
-    """The reading in ``line``; null if it is unreadable."""
-    return READING.field(F.col("line"), "watts")
-
-
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE, watts_of_line().alias("watts")).distinct()
-
-
 def readings(lines: DataFrame) -> DataFrame:
     """The readable lines, once each, as ``watts``."""
-    return _distinct_lines(lines).where(F.col("watts").isNotNull())
+    return records(lines, READING).distinct()
 
 
 def summarize(lines: DataFrame, threshold: float = LOAD_WATTS) -> DataFrame:
     """Per trace: good and bad lines, mean and peak draw, and the mean draw under load."""
     watts = F.col("watts")
     active = F.when(watts >= threshold, watts)
-    return _distinct_lines(lines).groupBy(*RUN).agg(
+    distinct_lines = parse_lines(lines, [READING]).select(*LINE, watts).distinct()
+    return distinct_lines.groupBy(*RUN).agg(
         F.count(watts).alias("n_readings"),
         F.count_if(watts.isNull()).alias("n_bad"),
         F.avg(watts).alias("mean_watts"),
@@ -43,13 +36,13 @@ def summarize(lines: DataFrame, threshold: float = LOAD_WATTS) -> DataFrame:
 
 def phases(lines: DataFrame, threshold: float = LOAD_WATTS) -> DataFrame:
     """Cut each trace into its longest stretches of idle and of ``active`` readings."""
-    states = readings(lines).withColumn("active", F.col("watts") >= threshold)
-    starts_phase = ~F.col("active").eqNullSafe(F.col("previous.active"))
+    is_active = F.col("watts") >= threshold
+    starts_phase = ~is_active.eqNullSafe(F.col("previous.watts") >= threshold)
     return (
-        Sequences.by_position(states, RUN, "line_no")
-        .with_previous("previous", ["active"])
-        .with_running_sum("phase_no", starts_phase.cast("int"))
-        .rows.groupBy(*RUN, "phase_no", "active")
+        Sequences.by_position(readings(lines), RUN, "line_no")
+        .with_columns(previous=previous_row("line_no", "watts"))
+        .with_columns(phase_no=running_sum(starts_phase.cast("int")))
+        .rows.groupBy(*RUN, "phase_no", is_active.alias("active"))
         .agg(
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
@@ -66,9 +59,13 @@ def _cuts(lines: DataFrame) -> DataFrame:
     )
     cuts = (
         Sequences.by_range(levels, RUN, ["level"])
-        .with_previous("below", ["level"])
-        .with_running_sum("n_through", F.col("n"), total="n_total")
-        .with_running_sum("watts_through", F.col("watts"), total="watts_total")
+        .with_columns(
+            below=previous_row("level"),
+            n_through=running_sum(F.col("n")),
+            n_total=whole_sum(F.col("n")),
+            watts_through=running_sum(F.col("watts")),
+            watts_total=whole_sum(F.col("watts")),
+        )
         .rows
     )
     n_idle, idle_sum = F.col("n_through") - F.col("n"), F.col("watts_through") - F.col("watts")

@@ -1,4 +1,4 @@
-"""Comparing runs across CPU frequencies. Logs come from `logs.parse_lines`; power lines are raw."""
+"""Comparing runs across CPU frequencies, from their raw log and power lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.log_lines import megahertz
 from tallyworks.functions.numeric import correlation, significant
 from tallyworks.operators.lookup import Lookup
-from tallyworks.operators.ordered import Sequences
+from tallyworks.operators.ordered import Sequences, running_min
 from tallyworks.operators.runs import RUN, logs, power
 from tallyworks.sources.scratch import checkpoint
 
@@ -15,17 +15,17 @@ def _mhz() -> Column:
     return megahertz(F.col("run_name")).alias("mhz")
 
 
-def scaling_summary(parsed: DataFrame, power_lines: DataFrame, threshold: float = power.LOAD_WATTS) -> DataFrame:
+def scaling_summary(log_lines: DataFrame, power_lines: DataFrame, threshold: float = power.LOAD_WATTS) -> DataFrame:
     """Frequency, wall time, mean stalls and power under load of every run with a log or a trace."""
     return (
-        logs.run_figures(parsed)
+        logs.run_figures(log_lines)
         .join(power.summarize(power_lines, threshold), RUN, "full")
         .fillna(0, "n_ranks")
         .select(*RUN, _mhz(), "elapsed_s", "n_ranks", "mean_resource_stalls", "mean_no_issue_stalls", "active_watts")
     )
 
 
-def run_energy(parsed: DataFrame, power_lines: DataFrame, threshold: float = power.LOAD_WATTS) -> DataFrame:
+def run_energy(log_lines: DataFrame, power_lines: DataFrame, threshold: float = power.LOAD_WATTS) -> DataFrame:
     """The runs with both a wall time and a draw under load, and their product ``energy_j``."""
     draw = (
         power.readings(power_lines)
@@ -33,16 +33,14 @@ def run_energy(parsed: DataFrame, power_lines: DataFrame, threshold: float = pow
         .groupBy(*RUN)
         .agg(F.avg("watts").alias("active_watts"))
     )
-    timed = logs.last_values(parsed, ["elements", "elapsed_s"]).where(F.col("elapsed_s").isNotNull())
+    timed = logs.run_headers(log_lines).where(F.col("elapsed_s").isNotNull())
     return timed.join(draw.hint("merge"), RUN).withColumn("energy_j", F.col("elapsed_s") * F.col("active_watts"))
 
 
 def frequency_tradeoff(energy: DataFrame) -> DataFrame:
     """Relate each row of `run_energy` to its sweep's fastest clock, and mark the most economical."""
     runs = checkpoint(
-        energy.select(*RUN, _mhz(), "elapsed_s", "active_watts", "energy_j").where(
-            F.col("mhz").isNotNull() & (F.col("elapsed_s") > 0)
-        )
+        energy.select(*RUN, _mhz(), "elapsed_s", "active_watts", "energy_j").dropna().where(F.col("elapsed_s") > 0)
     )
     sweeps = runs.groupBy("sweep_id").agg(
         F.min(F.struct(-F.col("mhz"), "run_name", "elapsed_s", "energy_j")).alias("baseline"),
@@ -72,13 +70,14 @@ def energy_time_frontier(energy: DataFrame) -> DataFrame:
     by_time = Sequences.by_range(
         runs.withColumn("joules", F.round("energy_j", 3)), ["elements"], ["elapsed_s", "joules", *RUN]
     )
-    return by_time.with_running_min("lowest", cost).rows.where(cost == F.col("lowest")).select(*runs.columns)
+    compared = by_time.with_columns(lowest=running_min(cost)).rows
+    return compared.where(cost == F.col("lowest")).select(*runs.columns)
 
 
-def step_agreement(parsed: DataFrame) -> DataFrame:
+def step_agreement(log_lines: DataFrame) -> DataFrame:
     """Per run, the steps whose ``(time, dt)`` isn't the one that most runs of its sweep have there."""
     step, value = ["sweep_id", "step_no"], ["sim_time", "dt"]
-    steps = checkpoint(logs.numbered_steps(parsed).rows.select("run_name", *step, *value))
+    steps = checkpoint(logs.step_history(log_lines).select("run_name", *step, *value))
     usual = (
         steps.groupBy(*step, *value)
         .agg(F.count("*").alias("votes"))
@@ -98,15 +97,15 @@ def step_agreement(parsed: DataFrame) -> DataFrame:
     )
 
 
-def stall_trend(parsed: DataFrame) -> DataFrame:
+def stall_trend(log_lines: DataFrame) -> DataFrame:
     """Per sweep and counter, the slope and correlation of the runs' mean stalls against MHz."""
-    means = [F.col(f"mean_{column}").alias(counter) for counter, column in logs.STALLS.items()]
     clocks_vary, stalls_vary = F.min("mhz") < F.max("mhz"), F.min("stalls") < F.max("stalls")
     return (
-        logs.run_figures(parsed.where(F.col("rank").isNotNull()))
+        logs.counters(log_lines)
+        .groupBy(*RUN, "counter")
+        .agg(logs.exact_mean("stalls").alias("stalls"))
         .withColumn("mhz", _mhz())
-        .where(F.col("mhz").isNotNull())
-        .unpivot(["sweep_id", "mhz"], means, "counter", "stalls")
+        .dropna(subset=["mhz", "stalls"])
         .groupBy("sweep_id", "counter")
         .agg(
             F.count("*").alias("n_runs"),

@@ -17,7 +17,7 @@ from tallyworks.sources.text_files import in_ordered_parts
 Function = Callable[[Column], Column]
 
 # Points are generated in chunks of this many, which are dealt out to the tasks.
-CHUNK_POINTS = 1 << 12
+CHUNK_POINTS = 1 << 9
 # Errors below the last decimal of the data files are reported as 0.
 FILE_PRECISION = 1e-6
 REQUEST = ["study_id", "fn_name", "ngrid"]

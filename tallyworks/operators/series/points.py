@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import is_finite, quotient
 from tallyworks.operators.lookup import Lookup
-from tallyworks.operators.ordered import Sequences, over_neighbours
+from tallyworks.operators.ordered import Sequences, over_neighbours, previous_row, running_sum
 
 SERIES = ["series_id"]
 POINT = ["series_id", "i"]
@@ -37,7 +37,7 @@ def slope_between(before: Column, after: Column) -> Column:
 
 
 def _with_previous_point(points: DataFrame) -> Sequences:
-    return Sequences.by_position(points, SERIES, "i").with_previous("previous", ["i", "x", "y"])
+    return Sequences.by_position(points, SERIES, "i").with_columns(previous=previous_row("i", "x", "y"))
 
 
 def central_difference(points: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def fill_gaps(points: DataFrame, longest: int = 100) -> DataFrame:
 def cumulative_integral(points: DataFrame) -> DataFrame:
     """The trapezoid ``integral`` from each series' first point, bridging gaps of any length."""
     trapezoid = (F.col("x") - F.col("previous.x")) * (F.col("y") + F.col("previous.y")) / 2
-    summed = _with_previous_point(points).with_running_sum("integral", F.coalesce(trapezoid, F.lit(0.0)))
+    summed = _with_previous_point(points).with_columns(integral=running_sum(F.coalesce(trapezoid, F.lit(0.0))))
     return summed.rows.select(*POINT, "x", "integral")
 
 
@@ -103,7 +103,7 @@ def turning_points(points: DataFrame) -> DataFrame:
         lambda rows: rows.where(y != previous_y).withColumn("rose", y > previous_y)
     )
     return (
-        level_starts.with_previous("level", ["i", "x", "y", "rose"])
+        level_starts.with_columns(level=previous_row("i", "x", "y", "rose"))
         .rows.where(F.col("level.rose") != F.col("rose"))
         .select(
             "series_id",
@@ -147,7 +147,7 @@ def coverage(points: DataFrame) -> DataFrame:
     gap = F.coalesce(F.col("i") - F.col("previous.i") - 1, F.lit(0))
     return (
         Sequences.by_position(points, SERIES, "i")
-        .with_previous("previous", ["i"])
+        .with_columns(previous=previous_row("i", "y"))
         .rows.groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_points"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import is_positive
 from tallyworks.operators.ranking import exact_medians, top_rows
+from tallyworks.session import spread
 
 FACTORS = ["blocking_type", "gather_type"]
 CONFIGURATION = ["study_id", *FACTORS]
@@ -103,7 +104,8 @@ def win_chances(runs: DataFrame, seed: int = 0) -> DataFrame:
         summaries = summaries.join(lists.hint("merge"), CONFIGURATION)
     chances = F.arrow_udf(_win_chances, "array<double>")(F.xxhash64(F.lit(seed), "study_id"), "summaries")
     return (
-        summaries.groupBy("study_id")
+        spread(summaries, "study_id")
+        .groupBy("study_id")
         .agg(F.sort_array(F.collect_list(F.struct(*summaries.columns[1:]))).alias("summaries"))
         .withColumn("win_chance", chances)
         .select("study_id", F.inline(F.arrays_zip("summaries", "win_chance")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.runs import RUN, logs, models, power, sweeps
 from tallyworks.operators.runs.power import LOAD_WATTS
-from tallyworks.sources.scratch import checkpoint, scratch_folder, write_table
+from tallyworks.sources.scratch import scratch_folder, write_table
 from tallyworks.sources.store import Store, Table
 from tallyworks.sources.sweep_folders import load_printed_lines
 
@@ -29,7 +29,7 @@ LOG_TABLES = {
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.parse_lines(load_printed_lines(spark, data_dir, "run_log_lines"))
+    return load_printed_lines(spark, data_dir, "run_log_lines")
 
 
 def _power(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,8 @@ def parse_run_logs(spark: SparkSession, data_dir: str, output: str | None = None
 
     Loading a run again replaces its rows in all four, and other runs stay. Returns the runs table.
     """
-    parsed = checkpoint(logs.parse_lines(load_printed_lines(spark, data_dir, "run_log_lines").distinct()))
     store = Store(spark, output or scratch_folder(spark, "logs"), LOG_TABLES)
-    store.commit(logs.log_tables(parsed))
+    store.commit(logs.log_tables(_log(spark, data_dir)))
     return store.read("runs")
 
 

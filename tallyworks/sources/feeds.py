@@ -35,15 +35,15 @@ def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int, spare_folder: str) -> DataFrame:
-    """Read a whole table as a stream of about `batches` micro-batches."""
+    """Read a whole table as a stream of at least `batches` micro-batches."""
     folder, parts = _in_files(spark, data_dir, name, batches, spare_folder)
-    return stream_folder(spark, folder, name, math.ceil(len(parts) / batches))
+    return stream_folder(spark, folder, name, max(1, len(parts) // batches))
 
 
 def table_loads(spark: SparkSession, data_dir: str, name: str, loads: int, spare_folder: str) -> list[DataFrame]:
-    """Read a whole table as about `loads` DataFrames, each row with the ``source`` file it came in."""
+    """Read a whole table as at least `loads` DataFrames, each row with the ``source`` file it came in."""
     _, parts = _in_files(spark, data_dir, name, loads, spare_folder)
-    size = math.ceil(len(parts) / loads)
+    size = max(1, len(parts) // loads)
     groups = [parts[start : start + size] for start in range(0, len(parts), size)]
     reader, source = spark.read.schema(SCHEMAS[name]), F.col("_metadata.file_path")
     return [reader.parquet(*map(files.literal, group)).withColumn("source", source) for group in groups]

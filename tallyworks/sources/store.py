@@ -8,7 +8,7 @@ the rows that a later load replaced. One writer at a time is assumed.
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,10 +113,12 @@ class Store:
         return [load for load in loads if files.exists(self.spark, f"{load.folder}/{name}")]
 
     def _scan(self, name: str, loads: Sequence[_Load]) -> DataFrame:
-        paths = [files.literal(f"{load.folder}/{name}") for load in loads]
-        load_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
-        rows = self.spark.read.schema(self.tables[name].schema).parquet(*paths)
-        return rows.withColumn("_load", F.substring_index(load_folder, "-", 1).cast("bigint"))
+        reader = self.spark.read.schema(self.tables[name].schema)
+        scans = (
+            reader.parquet(files.literal(f"{load.folder}/{name}")).withColumn("_load", F.lit(load.number))
+            for load in loads
+        )
+        return reduce(DataFrame.union, scans)
 
     def _write(self, contents: Mapping[str, DataFrame], number: int, scope: str) -> None:
         folder = f"{self.folder}/{number:012d}-{scope}-{uuid.uuid4().hex}"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import captured
-from tallyworks.operators.ordered import Sequences
+from tallyworks.operators.ordered import Sequences, row_number
 from tallyworks.sources import files
 from tallyworks.sources.corpus_folder import path_part
 from tallyworks.sources.scratch import checkpoint
-from tallyworks.sources.tables import has_table, load_table
+from tallyworks.sources.tables import has_table, load_lines
 
 # A run's files are named <prefix><run_name>.txt.
 FILE_PREFIXES = {"run_log_lines": "cycles_", "power_lines": "freq_"}
@@ -34,11 +34,11 @@ def read_sweep_folders(spark: SparkSession, folder: str, prefix: str) -> DataFra
         F.make_valid_utf8("value").alias("line"),
     )
     runs = Sequences.by_block(checkpoint(lines), ["sweep_id", "run_name"], ["read_order"], F.col("split"))
-    return runs.with_running_sum("line_no", F.lit(1)).rows.select("sweep_id", "run_name", "line_no", "line")
+    return runs.with_columns(line_no=row_number()).rows.select("sweep_id", "run_name", "line_no", "line")
 
 
 def load_printed_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``run_log_lines`` or ``power_lines`` from the table if the folder has one, else from files."""
     if has_table(spark, folder, name):
-        return load_table(spark, folder, name).drop("collected_at")
+        return load_lines(spark, folder, name).drop("collected_at")
     return read_sweep_folders(spark, folder, FILE_PREFIXES[name])

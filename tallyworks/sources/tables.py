@@ -1,6 +1,7 @@
 """The input tables: ``<name>.parquet`` in a data folder, each a file or a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.sources import files
 
@@ -35,8 +36,9 @@ SCHEMAS = {
     ),
 }
 
-# A table with less than this per core may have too few row groups to keep every core busy.
-_BYTES_PER_CORE = 32 << 20
+_ROW_GROUP_BYTES = 32 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_STRETCH_BITS = 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,14 +57,26 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.literal(table_path(data_dir, name)))
 
 
+def _spread_if_small(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int, *keys: Column) -> DataFrame:
+    rows, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = files.total_bytes(spark, table_path(data_dir, name)) < cores * bytes_per_core
+    return rows.repartition(cores, *keys) if is_small else rows
+
+
 def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of whole texts, whose first column is their id.
 
-    Tokenizing costs far more than reading, so a table too small to fill the cores is spread over
-    them. A large one is never shuffled.
+    Tokenizing costs far more than reading, so a table with too few row groups to fill the cores
+    is spread over them. A large one is never shuffled.
+    """
+    return _spread_if_small(spark, data_dir, name, _ROW_GROUP_BYTES, F.col(SCHEMAS[name].split()[0]))
+
+
+def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of lines that are still to be parsed.
+
+    Lines compress so well that one scan task may get millions. A table too small for a split per
+    core is dealt out in stretches, which keeps neighbouring lines together whatever their keys.
     """
-    texts = load_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if files.total_bytes(spark, table_path(data_dir, name)) < cores * _BYTES_PER_CORE:
-        return texts.repartition(cores, texts.columns[0])
-    return texts
+    stretch = F.shiftright("_metadata.row_index", _STRETCH_BITS)
+    return _spread_if_small(spark, data_dir, name, _SMALLEST_SPLIT_BYTES, F.col("_metadata.file_name"), stretch)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.session import task_count
 from tallyworks.sources import files
 
 # Part numbers have five digits; with more parts, name order would no longer be line order.
@@ -47,7 +48,8 @@ def write_sorted_lines(
     With `partition_by` each group gets its own subfolder, and a large group is still written by
     many tasks. Sorting reads `rows` twice, so checkpoint them if they are costly.
     """
-    write_lines(in_ordered_parts(rows, [*partition_by, *order]), line, folder, partition_by=partition_by)
+    parts = task_count(rows.sparkSession) if partition_by else None
+    write_lines(in_ordered_parts(rows, [*partition_by, *order], parts), line, folder, partition_by=partition_by)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.log_lines import ELAPSED, PROGRESS, READING
 from tallyworks.functions.numeric import is_positive
 from tallyworks.operators.latency.trials import GROUP, is_measured
 from tallyworks.operators.runs import LINE, RUN, logs, power
@@ -95,7 +96,7 @@ class RunProgressMonitor(Monitor):
             .otherwise("starting")
         )
         return (
-            logs.parse_lines(lines)
+            logs.parse_lines(lines, [PROGRESS, ELAPSED])
             .select(*LINE, "collected_at", "sim_time", "stop_time", "elapsed_s")
             .dropDuplicates(LINE)
             .groupBy(*RUN)
@@ -127,8 +128,8 @@ class RunEnergyMonitor(Monitor):
 
     def updates(self, log_lines: DataFrame, power_lines: DataFrame) -> DataFrame:
         """Both feeds flow into one aggregation, which unlike a join of streams needs no watermark."""
-        ends = logs.parse_lines(log_lines).select(*LINE, "elapsed_s").where(F.col("elapsed_s").isNotNull())
-        loaded = power_lines.select(*LINE, power.watts_of_line().alias("watts")).where(F.col("watts") >= power.LOAD_WATTS)
+        ends = logs.records(log_lines, ELAPSED)
+        loaded = logs.records(power_lines, READING).where(F.col("watts") >= power.LOAD_WATTS)
         return (
             ends.unionByName(loaded.dropDuplicates(LINE), allowMissingColumns=True)
             .groupBy(*RUN)

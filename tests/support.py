@@ -1,7 +1,8 @@
 """Building small tables, and comparing Spark's rows with expected ones."""
 
+import importlib.util
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -54,6 +55,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _tuples(result.toArrow())
 
 
+def statement_of(job: Callable) -> str | None:
+    """The SQL statement that stands beside a job, if its result is exact."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def sql_table(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder's tables."""
     with duckdb.connect() as connection:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tallyworks.operators import components, lookup
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.lookup import Lookup
-from tallyworks.operators.ordered import Sequences, numbered, over_neighbours
+from tallyworks.operators.ordered import (
+    Sequences,
+    numbered,
+    over_neighbours,
+    previous_row,
+    running_min,
+    running_sum,
+    whole_sum,
+)
 from tallyworks.operators.ranking import exact_medians, with_global_rank
 from tests.support import assert_rows, rows_of
 
@@ -33,12 +41,10 @@ def rows(spark, sequences):
 @pytest.mark.parametrize("by_range", [False, True])
 def test_ordered_columns_cross_block_borders(rows, sequences, by_range):
     blocks = Sequences.by_range(rows, ["key"], ["place"]) if by_range else Sequences.by_position(rows, ["key"], "place")
-    result = (
-        blocks.with_previous("previous", ["place"])
-        .with_running_sum("sum", F.col("value"), total="total")
-        .with_running_min("least", F.col("value"))
-        .rows.select("key", "place", "previous.place", "sum", "total", "least")
-    )
+    value = F.col("value")
+    result = blocks.with_columns(
+        previous=previous_row("place"), sum=running_sum(value), total=whole_sum(value), least=running_min(value)
+    ).rows.select("key", "place", "previous.place", "sum", "total", "least")
     expected = []
     for found in sequences.values():
         values = [value for _, _, value in found]

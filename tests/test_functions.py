@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.functions.log_lines import line_kind, megahertz
+from tallyworks.functions.log_lines import COUNTER, megahertz
 from tallyworks.functions.numeric import array_median, array_stddev, six_decimals
 from tallyworks.functions.text import space_tokens, text_lines, whitespace_tokens
 from tests.support import assert_rows
@@ -81,10 +81,10 @@ def test_frequency_from_a_run_name(spark):
     assert apply(spark, megahertz, expected) == list(expected.values())
 
 
-def test_lines_have_a_kind_only_if_they_match_wholly(spark):
-    expected = {"0 1 2\r": "counter", "Num threads: 8": "threads", "Elapsed Time = 1.5e+02 seconds.": "elapsed"}
-    expected |= dict.fromkeys([None, "", "0 1 2\r\r", "0 1 2\n", "num threads: 8", "0 1 2 3"], "noise")
-    assert apply(spark, line_kind, expected) == list(expected.values())
+def test_lines_have_a_form_only_if_they_match_wholly(spark):
+    expected = dict.fromkeys(["0 1 2", "0 01 2\r"], [0, 1, 2])
+    expected |= dict.fromkeys([None, "", "0 1 2\r\r", "0 1 2\n", "0  1 2", "0 1 2 3", "0 1 x"], [None] * 3)
+    assert apply(spark, lambda line: F.array(*COUNTER.parse(line).values()), expected) == list(expected.values())
 
 
 @pytest.mark.parametrize("other", [[], [(1, 2.0), (1, 2.0)], [(1, 2.0000001)], [(1, None)], [(2, 2.0)]])

@@ -1,12 +1,9 @@
 """Every job with an exact result, compared with the plain SQL statement beside it."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from tallyworks.cli import JOB_MODULES, jobs_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, statement_of
 
 # Results that are differences of nearly equal numbers keep fewer digits near zero.
 ABSOLUTE_TOLERANCES = {
@@ -20,12 +17,6 @@ ABSOLUTE_TOLERANCES = {
     "stall_frequency_trend": 1e-12,
 }
 
-
-def statement_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
-
-
 JOBS = [job for module in JOB_MODULES for job in jobs_of(module)]
 every_job = pytest.mark.parametrize("job", JOBS)
 every_exact_job = pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
