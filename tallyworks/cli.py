@@ -110,7 +110,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, destination = options.pop("job"), options.pop("result")
     try:
         result = job(build_session(), **options)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         parser.error(str(problem))
     if destination:
         result.write.parquet(destination)

@@ -8,10 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLION = 1_000_000
-# Either part of a fraction cut at this many bits can be multiplied by a million without rounding.
-_FRACTION_CUT = float(2**38)
-_LARGEST_WHOLE = 1e18
+_MILLION, _BILLION = 1e6, 1e9
 
 
 def _as_column(value: Column | str) -> Column:
@@ -49,6 +46,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def row_in_partition() -> Column:
+    """A row's place in its partition, from 0: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def in_units_of(value: Column | str, decimals: int) -> Column:
     """The value as a whole number of its last decimal: a sort key far cheaper than ``round``."""
     return F.rint(_as_column(value) * 10.0**decimals)
@@ -96,27 +98,20 @@ def array_stddev(values: Column) -> Column:
 def array_median(values: Column) -> Column:
     """The median of an array; for an even count, the mean of the two middle values."""
     ordered, count = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+    return F.get(ordered, F.shiftright(count - 1, 1)) / 2 + F.get(ordered, F.shiftright(count, 1)) / 2
 
 
 def six_decimals(value: Column | str) -> Column:
-    """Format a double as C's ``%f`` does: from its exact binary value, ties going to even.
+    """Format a double below a billion as C's ``%f`` does: from its binary value, ties going to even.
 
-    Spark's own formatter is several times slower and sends ties up, printing 0.0078125 as
-    0.007813. It is used only for values too large for integer arithmetic, and for NaN.
+    Spark's formatter alone sends ties up, printing 0.0078125 as 0.007813. Where the millionths
+    only seem to end in a half, the error of their product tells which way to go; it is exact
+    because both parts of the split value have few enough bits.
     """
     column = _as_column(value)
-    size = F.abs(column)
-    whole = size.cast("bigint")
-    fraction = size - whole
-    coarse = (fraction * _FRACTION_CUT).cast("bigint") / _FRACTION_CUT
-    truncated = (fraction * _MILLION).cast("bigint")
-    past_half = (coarse * _MILLION - truncated - 0.5) + (fraction - coarse) * _MILLION
-    millionths = truncated + F.when(past_half > 0, 1).when(past_half == 0, truncated % 2).otherwise(0)
-    digits = F.concat(
-        F.when(column < 0, "-").otherwise(""),
-        (whole + quotient(millionths, _MILLION)).cast("string"),
-        F.lit("."),
-        F.lpad((millionths % _MILLION).cast("string"), 6, "0"),
-    )
-    return F.when(size < _LARGEST_WHOLE, digits).when(column.isNotNull(), F.format_string("%f", column))
+    millionths, coarse = column * _MILLION, column.cast("float").cast("double")
+    error = (coarse * _MILLION - millionths) + (column - coarse) * _MILLION
+    nudge = F.when(F.abs(millionths - F.rint(millionths)) == 0.5, F.signum(error) / 4)
+    nearest = F.rint(F.coalesce(millionths + nudge, millionths)) / _MILLION
+    printed = F.format_string("%f", F.when(F.abs(column) < _BILLION, nearest).otherwise(column))
+    return F.when(column.isNotNull(), printed)

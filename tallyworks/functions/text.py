@@ -50,14 +50,15 @@ def text_lines(text: Column, *, keep_ends: bool = False) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINE), 0 if keep_ends else 1)
 
 
-def _split_at_spaces(line: Column) -> Column:
+def split_at_spaces(line: Column) -> Column:
+    """Split one line at every single space, dropping only its trailing empty pieces.
+
+    Doubled spaces and an empty line give the word ``''``, and tabs stay inside words.
+    """
     stripped = F.rtrim(line)
     return F.when((stripped == "") & (line != ""), _no_words()).otherwise(F.split(stripped, " "))
 
 
 def space_tokens(text: Column) -> Column:
-    """Split each line at every single space, dropping only its trailing empty pieces.
-
-    Doubled spaces and empty lines give the word ``''``, and tabs stay inside words.
-    """
-    return F.flatten(F.transform(text_lines(text), _split_at_spaces))
+    """The words of all lines of a text, by `split_at_spaces`."""
+    return F.flatten(F.transform(text_lines(text), split_at_spaces))

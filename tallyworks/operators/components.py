@@ -2,7 +2,7 @@
 
 Every task merges the edges that it sees into local components. Local components that share a
 node form a smaller graph, which is treated the same way. Each is represented by a random member,
-so the graph shrinks by a constant factor per level however long its chains are (Bögeholz, Brand
+so the graph shrinks by a constant factor per level however long its chains are (Boegeholz, Brand
 and Todor, 2020).
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.lookup import Lookup
-from tallyworks.sources.scratch import measured_checkpoint, scratch_table
+from tallyworks.sources.scratch import checkpoint, measured_checkpoint, scratch_table
 
-# A task contracts about this many edges at a time.
+# A task merges about this many edges at a time.
 CHUNK_EDGES = 1 << 20
 
 
@@ -61,11 +61,10 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     schema = f"node {node_type}, root {node_type}, at_home boolean"
     root = F.col("root")
+    # A retried task might chunk its edges differently, and the roots of two attempts must not mix.
+    local = checkpoint(edges.select("a", "b").mapInPandas(partial(_contract, level), schema))
     nodes, found = measured_checkpoint(
-        edges.select("a", "b")
-        .mapInPandas(partial(_contract, level), schema)
-        .groupBy("node")
-        .agg(
+        local.groupBy("node").agg(
             F.coalesce(F.min(F.when(F.col("at_home"), root)), F.min(root)).alias("root"),
             F.collect_set(root).alias("roots"),
         ),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus import matrix
 from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows, leading_eigenpairs
-from tallyworks.operators.corpus.vectors import RAREST_FIRST, vector_space
+from tallyworks.operators.corpus.vectors import hashed_ids, vector_space
 from tallyworks.sources.scratch import measured_checkpoint
 
 _SPARE_DIRECTIONS = 4
@@ -35,7 +35,7 @@ def _mixed(mixes: np.ndarray, count: int) -> Column:
 
 def semantic_axes(corpus: DataFrame, count: int = 8, seed: int = 0) -> SemanticAxes:
     """Project every file on `count` orthonormal axes, strongest first; zeros beyond the rank."""
-    space = vector_space(corpus, RAREST_FIRST)
+    space = vector_space(corpus, hashed_ids)
     vectors, found = measured_checkpoint(space.vectors, rows=F.count("*"))
     files, words, mixes = corpus.select("file_name"), space.words, np.empty((0, 0))
     if found["rows"]:

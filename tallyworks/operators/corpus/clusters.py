@@ -1,22 +1,20 @@
 """K-means over the files' unit TF-IDF vectors.
 
-Several starts compete in the same passes over the folded matrix. The winner is then checked, and
-if need be improved, against the exact cluster means over the whole vocabulary.
+Single files are too sparse to make good seeds, so the centres start from the matrix's main
+directions. They are improved on the folded matrix, and the outcome is then checked, and if need
+be improved further, against the exact cluster means over the whole vocabulary.
 """
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus import matrix
-from tallyworks.operators.corpus.folded import COLUMNS, FoldedMatrix, FoldedRows
-from tallyworks.operators.corpus.vectors import RAREST_FIRST, vector_space
+from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows, disentangled
+from tallyworks.operators.corpus.vectors import hashed_ids, vector_space
 from tallyworks.sources.scratch import measured_checkpoint, scratch_table
 
-_STARTS = 4
-MOST_FOLDED_PASSES = 20
+_MOST_FOLDED_PASSES = 20
 # The folded passes stop when one adds less than this share to the variation explained.
 _SETTLED = 0.02
 # The exact passes stop when no more than this share of the files would still move.
@@ -24,35 +22,32 @@ _MAY_MOVE = 0.04
 _NEGLIGIBLE = 1e-12
 
 
-def _seed_centres(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Folded copies of `count` vectors, picked by hash so that copies are no likelier than others."""
-    drawn = vectors.select("word_ids", "weights", F.xxhash64(F.lit(seed), "word_ids", "weights").alias("lot"))
-    lots = drawn.select("lot").distinct().orderBy("lot").limit(count)
-    picked = drawn.join(F.broadcast(lots), "lot").dropDuplicates(["lot"]).toArrow().sort_by("lot")
-    rows = FoldedRows(picked["word_ids"].combine_chunks(), picked["weights"].combine_chunks(), COLUMNS)
-    return rows.combine(np.eye(rows.count)[np.arange(count) % rows.count])
-
-
-def _member_sums(count: int, rows: FoldedRows, centres: np.ndarray) -> np.ndarray:
-    """For each centre, the sum of the rows nearest to it within its start, then their number."""
+def _member_sums(rows: FoldedRows, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the sum of the rows nearest to it, followed by their number."""
     closeness = 2 * rows.dot(centres) - np.sum(centres * centres, axis=1, keepdims=True)
-    nearest = closeness.reshape(-1, count, rows.count).argmax(axis=1)
-    members = (nearest[:, None, :] == np.arange(count)[:, None]).reshape(len(centres), rows.count)
+    members = closeness.argmax(axis=0) == np.arange(len(centres))[:, None]
     return np.column_stack([rows.combine(members), members.sum(axis=1)])
 
 
-def _best_centres(folded: FoldedMatrix, centres: np.ndarray, count: int) -> np.ndarray:
-    """Improve the centres of all starts together, and return those of the start that explains most."""
-    explained = np.zeros(_STARTS)
-    for _ in range(MOST_FOLDED_PASSES):
-        totals = folded.total(partial(_member_sums, count), centres)
-        sums, sizes = totals[:, :-1], totals[:, -1:]
-        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        spread = sizes * (centres - sums.sum(axis=0) / sizes.sum()) ** 2
-        before, explained = explained, spread.reshape(_STARTS, -1).sum(axis=1)
-        if explained.max() <= (1 + _SETTLED) * before.max():
+def folded_centres(folded: FoldedMatrix, count: int, seed: int) -> np.ndarray:
+    """Up to `count` centres, by Lloyd's iteration.
+
+    It starts from both ends of each main direction, and the first pass keeps the half of them
+    that explain the most variation.
+    """
+    _, directions = folded.singular_directions(count, count // 2, seed)
+    ends = disentangled(directions[:count])
+    centres, explained = np.vstack([ends, -ends]), 0.0
+    for _ in range(_MOST_FOLDED_PASSES):
+        totals = folded.total(_member_sums, centres)
+        sums, sizes = np.hsplit(totals[totals[:, -1] > 0], [-1])
+        centres = sums / sizes
+        gains = np.sum(sizes * (centres - sums.sum(axis=0) / sizes.sum()) ** 2, axis=1)
+        kept = np.argsort(-gains)[:count]
+        centres, before, explained = centres[kept], explained, gains[kept].sum()
+        if explained <= (1 + _SETTLED) * before:
             break
-    return centres.reshape(_STARTS, count, -1)[explained.argmax()]
+    return centres
 
 
 def _place_of_least(values: Column) -> Column:
@@ -108,13 +103,13 @@ def _settle(vectors: DataFrame, assigned: DataFrame, count: int) -> DataFrame:
 
 def cluster_files(corpus: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:
     """Each file's ``cluster_no`` and ``distance`` to that cluster's mean; null for zero vectors."""
-    vectors, found = measured_checkpoint(vector_space(corpus, RAREST_FIRST).vectors, rows=F.count("*"))
+    vectors, found = measured_checkpoint(vector_space(corpus, hashed_ids).vectors, rows=F.count("*"))
     names = corpus.select("file_name")
     if not found["rows"]:
         return names.withColumns({"cluster_no": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
     folded = FoldedMatrix(vectors)
-    centres = _best_centres(folded, _seed_centres(vectors, _STARTS * count, seed), count)
-    squares = _squared_distances([F.col("products")[at] for at in range(count)], np.sum(centres**2, axis=1))
+    centres = folded_centres(folded, count, seed)
+    squares = _squared_distances([F.col("products")[at] for at in range(len(centres))], np.sum(centres**2, axis=1))
     assigned = (
         vectors.withColumn("products", folded.of_each_row(FoldedRows.dot, centres))
         .withColumn("cluster_no", _place_of_least(squares))

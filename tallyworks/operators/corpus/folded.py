@@ -3,14 +3,13 @@
 The vocabulary grows with the corpus, so a model with a number per word cannot be broadcast. Here
 the words are folded onto a fixed number of columns under random signs, which keeps dot products
 in expectation (Weinberger et al., 2009). A model then has a fixed size, and a pass shuffles no
-rows. Words whose ids are fewer than that number apart never share a column.
+rows. A small vocabulary that is numbered from 0 is left as it is.
 """
 
 import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +18,20 @@ COLUMNS = 1 << 15
 # No task, and not the application either, receives more partial sums than this.
 FAN_IN = 16
 _MOST_PASSES = 12
+_ROTATION_STEPS = 40
 _SETTLED = 0.01
 _NEGLIGIBLE = 1e-12
 
 
 class FoldedRows:
-    """A batch of sparse vectors on `columns` columns. Ids below that number keep their sign."""
+    """A batch of sparse vectors. A word's id gives its sign and, by the remainder, its column."""
 
     def __init__(self, word_ids: pa.ListArray, weights: pa.ListArray, columns: int):
         ids = word_ids.flatten().to_numpy()
-        is_flipped = (ids >= columns) & (pd.util.hash_array(ids) % 2 == 1)
         self.count, self.columns = len(word_ids), columns
         self.row = np.repeat(np.arange(self.count), word_ids.value_lengths().to_numpy())
         self.column = ids % columns
-        self.value = np.where(is_flipped, -1.0, 1.0) * weights.flatten().to_numpy()
+        self.value = np.where(ids < 0, -1.0, 1.0) * weights.flatten().to_numpy()
 
     def dot(self, directions: np.ndarray) -> np.ndarray:
         """Each direction's dot product with each row: ``(k, columns)`` gives ``(k, count)``."""
@@ -53,6 +52,14 @@ def leading_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, n
     return values[kept], vectors.T[kept]
 
 
+def disentangled(directions: np.ndarray) -> np.ndarray:
+    """Turn orthonormal directions within their span until each leans on its own columns (quartimax)."""
+    for _ in range(_ROTATION_STEPS):
+        left, _, right = np.linalg.svd((directions * directions * directions) @ directions.T)
+        directions = left @ right @ directions
+    return directions
+
+
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """An orthonormal basis of what `block` adds to the orthonormal `basis`."""
     scale = np.sum(block * block)

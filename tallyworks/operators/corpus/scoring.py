@@ -63,6 +63,13 @@ def term_counts(
     )
 
 
+def line_term_counts(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``word_count`` per document and word, for documents that come as many ``line`` rows."""
+    document = lines.drop("line").columns
+    words = lines.select(*document, F.explode(tokenizer(F.col("line"))).alias("word"))
+    return words.groupBy(*document, "word").agg(F.count("*").alias("word_count"))
+
+
 def with_doc_sizes(counts: DataFrame, document: Sequence[str]) -> DataFrame:
     """Add ``doc_size`` to word counts that were saved without it."""
     sizes = counts.groupBy(*document).agg(F.sum("word_count").alias("doc_size"), F.count("*").alias("_rows"))

@@ -1,19 +1,17 @@
 """Finding files with similar vectors without comparing every file with every other.
 
 This is prefix filtering with Euclidean bounds (Bayardo, Ma and Srikant, 2007; Anastasiu and
-Karypis, 2014). Words are numbered rarest first, and a vector's *prefix* is its first words up to
+Karypis, 2014). Words are ordered rarest first, and a vector's *prefix* is its first words up to
 where the rest is shorter than the threshold. Two vectors can reach the threshold only if their
 prefixes share a word, so frequent words take no part in the search, and yet no pair is missed.
 Copies are searched once, as a single vector.
-
-All functions take vectors from ``vector_space(corpus, RAREST_FIRST)``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import array_sum, in_units_of, quotient
-from tallyworks.operators.corpus.vectors import entries
+from tallyworks.operators.corpus.vectors import FIRST_SHARED_ID, entries, rarest_first_ids, vector_space
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ranking import top_rows
 from tallyworks.session import spread
@@ -43,10 +41,10 @@ def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
 
 
-def _fingerprinted(vectors: DataFrame) -> DataFrame:
-    """Give equal vectors the same 128-bit ``group``."""
+def _grouped_vectors(corpus: DataFrame) -> DataFrame:
+    """The files' vectors, equal ones having the same 128-bit ``group``."""
     group = F.struct(F.xxhash64("word_ids", "weights").alias("low"), F.xxhash64("weights", "word_ids").alias("high"))
-    return checkpoint(vectors).withColumn("group", group)
+    return checkpoint(vector_space(corpus, rarest_first_ids).vectors.withColumn("group", group))
 
 
 def _prefixes(distinct: DataFrame, threshold: float) -> DataFrame:
@@ -56,6 +54,7 @@ def _prefixes(distinct: DataFrame, threshold: float) -> DataFrame:
     later = F.sum(square).over(from_the_end.rowsBetween(Window.unboundedPreceding, -1))
     return (
         distinct.select("vector", entries())
+        .where(F.col("word_id") >= FIRST_SHARED_ID)
         .withColumn("rest", F.sqrt(F.coalesce(later, F.lit(0.0))))
         .where(F.col("rest") * F.col("rest") + square >= threshold**2 - _SLACK)
     )
@@ -109,9 +108,9 @@ def _with_itself(groups: DataFrame) -> DataFrame:
     return groups.select(group.alias("group_a"), group.alias("group_b"), F.lit(1.0).alias("cosine"))
 
 
-def similar_pairs(vectors: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_pairs(corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every pair ``file_a < file_b`` whose ``cosine``, to nine decimals, reaches the threshold."""
-    vectors = _fingerprinted(vectors)
+    vectors = _grouped_vectors(corpus)
     groups = Lookup(vectors.groupBy("group").agg(F.count("*").alias("list_size")), ["group"], "list_size")
     links = (
         _similar_groups(vectors, threshold)
@@ -130,13 +129,13 @@ def similar_pairs(vectors: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def related_files(vectors: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
+def related_files(corpus: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
     """Each file's `count` most similar other files, among those that reach the threshold.
 
     Copies tie, so the first ``count + 1`` names of a group can stand for all of it, and the work
     stays linear in the number of copies.
     """
-    vectors = _fingerprinted(vectors)
+    vectors = _grouped_vectors(corpus)
     members = vectors.select("group", "file_name")
     leaders = top_rows(members, ["group"], ["file_name"], count + 1)
     one_way = _similar_groups(vectors, threshold).where(F.col("cosine") >= threshold)

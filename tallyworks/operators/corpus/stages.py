@@ -56,6 +56,14 @@ def parse_stage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _last_lines(parsed: DataFrame) -> DataFrame:
+    return (
+        parsed.where(F.col("stage").isin(WORD_COUNT, DOC_SIZE) & is_sound())
+        .groupBy(*_JOB_TERM, "stage")
+        .agg(*(F.max_by(name, "line_no").alias(name) for name in ("word_count", "doc_size")))
+    )
+
+
 def saved_counts(parsed: DataFrame) -> DataFrame:
     """Each job's word counts from the furthest stage that it has a sound line of.
 
@@ -68,12 +76,7 @@ def saved_counts(parsed: DataFrame) -> DataFrame:
         F.when(F.bool_or((stage == DOC_SIZE) & is_sound()), DOC_SIZE).otherwise(WORD_COUNT).alias("_furthest"),
         F.count("*").alias("_lines"),
     )
-    last_lines = (
-        parsed.where(stage.isin(WORD_COUNT, DOC_SIZE) & is_sound())
-        .groupBy(*_JOB_TERM, "stage")
-        .agg(*(F.max_by(name, "line_no").alias(name) for name in ("word_count", "doc_size")))
-    )
-    kept = Lookup(jobs, ["job_id"], "_lines").attach(last_lines).where(stage == F.col("_furthest"))
+    kept = Lookup(jobs, ["job_id"], "_lines").attach(_last_lines(parsed)).where(stage == F.col("_furthest"))
     return kept.drop("_furthest", "_lines")
 
 
@@ -90,6 +93,26 @@ def finish_scores(parsed: DataFrame) -> DataFrame:
     return scores.select(*_JOB_TERM, "word_count", "doc_size", "doc_freq", "tfidf", "stage")
 
 
+def lost_words(lines: DataFrame) -> DataFrame:
+    """The documents of saved DocSize stages whose counts don't add up to the size that they state.
+
+    Scores resumed from such a stage lack words. ``n_lost`` is measured against the greatest stated
+    size, and is negative if the counts exceed it. Lines that state different sizes are reported too.
+    """
+    stated, counted = F.max("doc_size"), F.sum("word_count")
+    return (
+        _last_lines(parse_stage_lines(lines.where(F.col("stage") == DOC_SIZE)))
+        .groupBy("job_id", "doc")
+        .agg(
+            stated.alias("stated_size"),
+            counted.alias("counted_size"),
+            (stated - counted).alias("n_lost"),
+            (F.min("doc_size") < stated).alias("sizes_disagree"),
+        )
+        .where((F.col("n_lost") != 0) | F.col("sizes_disagree"))
+    )
+
+
 def multiply_saved_scores(lines: DataFrame) -> DataFrame:
     """Multiply each job's sound TF and IDF lines key by key, counting the lines of each stage."""
     stage = F.col("stage")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numeric import relative_to_sum
 from tallyworks.functions.text import search_words
 from tallyworks.operators.corpus import scoring
-from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows
+from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows, disentangled
 from tallyworks.sources.scratch import checkpoint
 
 # The model holds a number per theme and word and is broadcast, so its vocabulary is bounded.
@@ -24,7 +24,6 @@ MODEL_WORDS = 1 << 13
 _COMMON_SHARE = 0.25
 _PASSES = 3
 _STEPS_PER_FILE = 10
-_ROTATION_STEPS = 100
 _PSEUDO_COUNT = 0.01
 _WORDS_SHOWN = 10
 _THEMES_SCHEMA = pa.schema({"theme_no": pa.int32(), "words": pa.list_(pa.string()), "weights": pa.list_(pa.float64())})
@@ -63,13 +62,11 @@ def _counts_by_theme(rows: FoldedRows, themes: np.ndarray) -> np.ndarray:
 
 
 def _starting_themes(vectors: DataFrame, columns: int, count: int, seed: int) -> np.ndarray:
-    """Quartimax-rotated singular directions of the files' root word shares, squared again."""
+    """The disentangled singular directions of the files' root word shares, squared again."""
     counts = F.col("weights")
     roots = vectors.withColumn("weights", relative_to_sum(counts, counts, lambda one, total: F.sqrt(one / total)))
-    directions = FoldedMatrix(roots, columns).singular_directions(count, count, seed)[1][:count]
-    for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd((directions * directions * directions) @ directions.T)
-        directions = left @ right @ directions
+    _, directions = FoldedMatrix(roots, columns).singular_directions(count, count, seed)
+    directions = disentangled(directions[:count])
     leaning = np.maximum(directions * np.sign(np.sum(directions**3, axis=1, keepdims=True)), 0)
     return _as_shares(np.pad(columns * leaning**2, ((0, count - len(leaning)), (0, 0))), axis=1)
 

@@ -1,6 +1,6 @@
 """Files as sparse TF-IDF vectors of length 1."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,19 +10,36 @@ from tallyworks.functions.numeric import array_sum, relative_to_sum
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.ordered import numbered
 
-ALPHABETICAL = ("word",)
-RAREST_FIRST = ("doc_freq", "word")
+# Ids that order words by rarity keep a frequency class in their top bits, two classes per doubling.
+_CLASS_SHIFT = 56
+FIRST_SHARED_ID = 1 << _CLASS_SHIFT
+
+
+def alphabetical_ids(words: DataFrame) -> DataFrame:
+    """Number the words from 0 in byte order, which takes a sort of the vocabulary."""
+    return numbered(words, ["word"], "word_id", start=0)
+
+
+def rarest_first_ids(words: DataFrame) -> DataFrame:
+    """Unique ids that rise with frequency, without a sort. Words of one file stay below `FIRST_SHARED_ID`."""
+    frequency_class = F.floor(2 * F.log2("doc_freq"))
+    return words.withColumn("word_id", F.shiftleft(frequency_class, _CLASS_SHIFT) + F.monotonically_increasing_id())
+
+
+def hashed_ids(words: DataFrame) -> DataFrame:
+    """Ids from a 64-bit hash, which keeps a fitted model the same from run to run."""
+    return words.withColumn("word_id", F.xxhash64("word"))
 
 
 class VectorSpace(NamedTuple):
-    """A numbered vocabulary and the vectors over it."""
+    """A vocabulary with word ids, and the vectors over it."""
 
     words: DataFrame
     vectors: DataFrame
 
 
-def vector_space(corpus: DataFrame, word_order: Sequence[str] = ALPHABETICAL) -> VectorSpace:
-    """Number the words from 0 in the given order, and build each file's vector.
+def vector_space(corpus: DataFrame, with_ids: Callable[[DataFrame], DataFrame] = alphabetical_ids) -> VectorSpace:
+    """Give the words ids, and build each file's vector.
 
     The vectors have ``file_name``, ascending ``word_ids``, ``weights`` and the ``norm`` that the
     scores were divided by. Files whose scores are all 0 have no row. Equal contents give bitwise
@@ -30,7 +47,7 @@ def vector_space(corpus: DataFrame, word_order: Sequence[str] = ALPHABETICAL) ->
     """
     counts = scoring.term_counts(corpus.select("file_name", "content"))
     words = scoring.vocabulary(counts, scoring.count_documents(corpus)).drop("total_count")
-    weights = scoring.word_weights(numbered(words, word_order, "word_id", start=0), "word_id")
+    weights = scoring.word_weights(with_ids(words), "word_id")
     scores = F.col("entries.tfidf")
     squares = F.transform(scores, lambda score: score * score)
     vectors = (

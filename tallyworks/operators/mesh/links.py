@@ -75,6 +75,26 @@ def allocate_mass(elements: DataFrame, nodes: DataFrame) -> DataFrame:
     return nodes.join(shares.hint("merge"), NODE, "left").fillna(0, ["n_corners", "nodal_mass"])
 
 
+def merge_border_nodes(elements: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The points where a mesh has several nodes, with the mass and corners of all those copies.
+
+    Where the blocks of two processes meet, each numbers its own copy of the border nodes, so one
+    copy alone holds only part of the point's mass. A point is named by its lowest ``node_no``.
+    """
+    return (
+        allocate_mass(elements, nodes.where(all_of(map(is_finite, POSITION))))
+        .groupBy("mesh_id", *POSITION)
+        .agg(
+            F.min("node_no").alias("node_no"),
+            F.count("*").alias("n_copies"),
+            F.sum("n_corners").alias("n_corners"),
+            F.sum("nodal_mass").alias("nodal_mass"),
+        )
+        .where(F.col("n_copies") > 1)
+        .select(*NODE, *POSITION, "n_copies", "n_corners", "nodal_mass")
+    )
+
+
 def node_index(elements: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node's corners as ``elem_ids`` and ``slots``, and their ``start_offset`` within the mesh."""
     lists = (
@@ -88,12 +108,8 @@ def node_index(elements: DataFrame, nodes: DataFrame) -> DataFrame:
         F.coalesce("touching.elem_id", F.array()).alias("elem_ids"),
         F.coalesce("touching.slot", F.array()).alias("slots"),
     )
-    length = F.size("slots")
-    return (
-        Sequences.by_position(indexed, ["mesh_id"], "node_no")
-        .with_columns(end=running_sum(length))
-        .rows.select(*indexed.columns, (F.col("end") - length).alias("start_offset"))
-    )
+    by_node = Sequences.by_position(indexed, ["mesh_id"], "node_no")
+    return by_node.with_columns(start_offset=running_sum(F.size("slots"), include_own=False)).rows
 
 
 def link_audit(elements: DataFrame, nodes: DataFrame) -> DataFrame:

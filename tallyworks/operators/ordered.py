@@ -5,14 +5,16 @@ run inside the blocks, and a single row per block carries what the next block ne
 Keys must not be null, and the order must be unique within a sequence.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import quotient
+from tallyworks.functions.numeric import quotient, row_in_partition
 from tallyworks.sources.scratch import checkpoint
 from tallyworks.sources.text_files import in_ordered_parts
 
@@ -44,12 +46,14 @@ def previous_row(position: str, *columns: str) -> Carried:
     )
 
 
-def running_sum(value: Column) -> Carried:
-    """The sum of a non-null value up to and including each row."""
-    return Carried(
-        lambda blocks: F.sum(F.sum(value)).over(_up_to(blocks, -1)),
-        lambda rows, carry: F.sum(value).over(_up_to(rows, 0)) + F.coalesce(carry, F.lit(0)),
-    )
+def running_sum(value: Column, *, include_own: bool = True) -> Carried:
+    """The sum of a value over the earlier rows and, by default, the row itself; 0 if there are none."""
+
+    def finish(rows: WindowSpec, carry: Column) -> Column:
+        in_block = F.sum(value).over(_up_to(rows, 0 if include_own else -1))
+        return F.coalesce(carry, F.lit(0)) + F.coalesce(in_block, F.lit(0))
+
+    return Carried(lambda blocks: F.sum(F.sum(value)).over(_up_to(blocks, -1)), finish)
 
 
 def running_min(value: Column) -> Carried:
@@ -146,12 +150,12 @@ def over_neighbours(
 def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Sort all rows with one range shuffle and number them without gaps.
 
-    The result stays in that order. Only one row per partition is windowed and broadcast.
+    The result stays in that order. Only the row count of each range is collected.
     """
-    ids = {_BLOCK: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ranges = checkpoint(in_ordered_parts(rows, order).withColumns(ids))
-    through_block = F.sum(F.count("*")).over(Window.orderBy(_BLOCK))
-    shifts = ranges.groupBy(_BLOCK).agg((through_block - 1 - F.max("_id") + start).alias("_shift"))
-    return ranges.join(F.broadcast(shifts), _BLOCK).select(
-        (F.col("_id") + F.col("_shift")).alias(name), *rows.columns
+    ranges = checkpoint(
+        in_ordered_parts(rows, order).withColumns({_BLOCK: F.spark_partition_id(), "_row": row_in_partition()})
     )
+    sizes = dict(ranges.groupBy(_BLOCK).count().collect())
+    firsts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)
+    first_number = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col(_BLOCK)]
+    return ranges.select((first_number + F.col("_row")).alias(name), *rows.columns)

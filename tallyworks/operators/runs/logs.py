@@ -4,7 +4,8 @@ A run may be launched again into the same file, so the last header, elapsed time
 rank wins. Resent lines can't change such a result, so only counts pay for removing them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,6 +111,18 @@ def step_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The stretches of line numbers that are missing, before its last line, from each named feed of a run."""
+    numbers = reduce(DataFrame.union, (rows.select(F.lit(name).alias("feed"), *LINE) for name, rows in feeds.items()))
+    first, last = F.coalesce(F.col("previous.line_no") + 1, F.lit(1)), F.col("line_no") - 1
+    return (
+        Sequences.by_position(numbers.distinct(), ["feed", *RUN], "line_no")
+        .with_columns(previous=previous_row("line_no"))
+        .rows.where(first <= last)
+        .select("feed", *RUN, first.alias("first_line"), last.alias("last_line"), (last - first + 1).alias("n_lost"))
+    )
+
+
 def audit(lines: DataFrame) -> DataFrame:
     """One row per run and ``finding``. A check that needs an absent header is skipped."""
     launch_line = F.when(F.col("problem_size").isNotNull(), F.col("line_no"))

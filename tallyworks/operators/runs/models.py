@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.log_lines import megahertz
-from tallyworks.functions.numeric import is_positive, sum_of
+from tallyworks.functions.numeric import all_of, is_finite, is_positive, sum_of
 from tallyworks.functions.splits import holdout_role, is_training
 from tallyworks.operators.runs import RUN, logs, power
 from tallyworks.sources.scratch import checkpoint
@@ -24,6 +24,7 @@ _FITS = 4
 _HALF_WEIGHT_RESIDUAL = 0.25
 # Keeps the exponent of a setting that never varies at 0.
 _RIDGE = 1e-6
+_LARGEST_EXPONENT = 700.0
 # Nine in ten normal values lie within this many deviations of their mean.
 _NINE_IN_TEN = 1.645
 # Differences of a few per cent are never unusual, however steady a signal is.
@@ -57,7 +58,7 @@ def _fit_power_laws(observations: DataFrame) -> dict[str, np.ndarray]:
     """Fit ``target`` on the features for each ``signal``, by reweighted least squares."""
     terms = ["1", *_FEATURES, "target"]
     moments = F.array(*(F.expr(f"sum(weight * {a} * {b})") for a in terms for b in terms))
-    known, weight, laws = observations.dropna(subset=terms[1:]), F.lit(1.0), {}
+    known, weight, laws = observations.where(all_of(map(is_finite, terms[1:]))), F.lit(1.0), {}
     for _ in range(_FITS):
         sums = known.withColumn("weight", weight).groupBy("signal").agg(moments).collect()
         laws = {signal: _solve(np.reshape(values, (len(terms), -1))) for signal, values in sorted(sums)}
@@ -75,7 +76,9 @@ def predict_runtimes(log_lines: DataFrame) -> DataFrame:
         .withColumns({**_log_settings(), "signal": F.lit("wall_time"), "target": F.log("elapsed_s")})
     )
     laws = _fit_power_laws(runs.where(is_training()))
-    return runs.select(*RUN, "role", "elapsed_s", F.exp(_expected(laws)).alias("predicted_s"))
+    fitted = _expected(laws)
+    in_range = F.signum(fitted) * F.least(F.abs(fitted), F.lit(_LARGEST_EXPONENT))
+    return runs.select(*RUN, "role", "elapsed_s", F.exp(in_range).alias("predicted_s"))
 
 
 def _observations(log_lines: DataFrame, power_lines: DataFrame, threshold: float) -> DataFrame:
@@ -92,12 +95,14 @@ def _observations(log_lines: DataFrame, power_lines: DataFrame, threshold: float
         "loaded_readings_per_second": F.try_divide("n_active", "elapsed_s"),
     }
     is_ratio = F.col("signal").isin(*ratios)
-    signals = [value.alias(name) for name, value in (by_settings | ratios).items()]
+    signals = [
+        F.struct(F.lit(name).alias("signal"), value.alias("observed")) for name, value in (by_settings | ratios).items()
+    ]
     return (
         logs.run_figures(log_lines)
         .join(power.summarize(power_lines, threshold), RUN, "full")
         .withColumn("mhz", megahertz(F.col("run_name")))
-        .unpivot([*RUN, *SETTINGS], signals, "signal", "observed")
+        .select(*RUN, *SETTINGS, F.inline(F.array(*signals)))
         .withColumns({name: F.when(is_ratio, 0.0).otherwise(value) for name, value in _log_settings().items()})
         .withColumn("target", F.when(is_positive("observed"), F.log("observed")))
     )

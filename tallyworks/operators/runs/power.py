@@ -1,6 +1,6 @@
 """Power draw from the ``(sweep_id, run_name, line_no, line)`` rows of a meter's traces."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.log_lines import READING
@@ -61,21 +61,21 @@ def _cuts(lines: DataFrame) -> DataFrame:
         Sequences.by_range(levels, RUN, ["level"])
         .with_columns(
             below=previous_row("level"),
-            n_through=running_sum(F.col("n")),
+            n_idle=running_sum(F.col("n"), include_own=False),
             n_total=whole_sum(F.col("n")),
-            watts_through=running_sum(F.col("watts")),
+            idle_sum=running_sum(F.col("watts"), include_own=False),
             watts_total=whole_sum(F.col("watts")),
         )
         .rows
     )
-    n_idle, idle_sum = F.col("n_through") - F.col("n"), F.col("watts_through") - F.col("watts")
+    n_idle, idle_sum = F.col("n_idle"), F.col("idle_sum")
     n_active = F.col("n_total") - n_idle
     return cuts.select(
         *RUN,
         "level",
         F.col("below.level").alias("below"),
         (F.col("watts_total") / F.col("n_total")).alias("mean_watts"),
-        n_idle.alias("n_idle"),
+        n_idle,
         n_active.alias("n_active"),
         F.try_divide(idle_sum, n_idle).alias("idle_watts"),
         ((F.col("watts_total") - idle_sum) / n_active).alias("active_watts"),

@@ -4,10 +4,12 @@ Raw *samples* are ``(series_id, i, x, y, received_at)`` rows that may be broken,
 corrected. `clean_points` reduces them to the *points* that all other functions here take.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import is_finite, quotient
+from tallyworks.functions.numeric import is_finite, quotient, sum_of
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import Sequences, over_neighbours, previous_row, running_sum
 
@@ -55,15 +57,35 @@ def central_difference(points: DataFrame) -> DataFrame:
 def smoothed_slope(points: DataFrame, reach: int = 5) -> DataFrame:
     """The least-squares ``slope`` through the ``n_used`` points within `reach` indices of each.
 
-    It is null for fewer than three points, and if all their x are equal.
+    It is null for fewer than three points, and if all their x are equal. Neighbours are measured
+    from the point itself, so large offsets in x or y cost no precision.
     """
+    shifts = {f"near{shift + reach}": shift for shift in range(-reach, reach + 1) if shift}
+
+    def fetch(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead(F.struct("i", "x", "y"), shift).over(window) for name, shift in shifts.items()}
+
+    def from_own_point(other: Column) -> Column:
+        step = F.struct((other["x"] - F.col("x")).alias("dx"), (other["y"] - F.col("y")).alias("dy"))
+        return F.when(F.abs(other["i"] - F.col("i")) <= reach, step)
 
-    def fit(window: WindowSpec) -> dict[str, Column]:
-        near = window.rangeBetween(-reach, reach)
-        return {"n_used": F.count("*").over(near), "slope": F.regr_slope("y", "x").over(near)}
+    def total(term: Callable[[Column], Column]) -> Column:
+        return sum_of(F.coalesce(term(F.col(name)), F.lit(0)) for name in shifts)
 
-    return over_neighbours(points, SERIES, "i", reach, fit).select(
-        *POINT, "n_used", F.when(F.col("n_used") >= 3, F.col("slope")).alias("slope")
+    n, dx, dy = F.col("n_used"), F.col("dx"), F.col("dy")
+    slope = F.try_divide(n * F.col("dx_dy") - dx * dy, n * F.col("dx_dx") - dx * dx)
+    return (
+        over_neighbours(points, SERIES, "i", reach, fetch)
+        .withColumns({name: from_own_point(F.col(name)) for name in shifts})
+        .select(
+            *POINT,
+            (1 + total(lambda step: step.isNotNull().cast("bigint"))).alias("n_used"),
+            total(lambda step: step["dx"]).alias("dx"),
+            total(lambda step: step["dy"]).alias("dy"),
+            total(lambda step: step["dx"] * step["dx"]).alias("dx_dx"),
+            total(lambda step: step["dx"] * step["dy"]).alias("dx_dy"),
+        )
+        .select(*POINT, n, F.when(n >= 3, slope).alias("slope"))
     )
 
 
@@ -88,7 +110,7 @@ def fill_gaps(points: DataFrame, longest: int = 100) -> DataFrame:
 def cumulative_integral(points: DataFrame) -> DataFrame:
     """The trapezoid ``integral`` from each series' first point, bridging gaps of any length."""
     trapezoid = (F.col("x") - F.col("previous.x")) * (F.col("y") + F.col("previous.y")) / 2
-    summed = _with_previous_point(points).with_columns(integral=running_sum(F.coalesce(trapezoid, F.lit(0.0))))
+    summed = _with_previous_point(points).with_columns(integral=running_sum(trapezoid))
     return summed.rows.select(*POINT, "x", "integral")
 
 

@@ -8,7 +8,7 @@ from tallyworks.operators.series import grids
 from tallyworks.session import run_together
 from tallyworks.sources import files
 from tallyworks.sources.scratch import scratch_folder
-from tallyworks.sources.tables import load_table
+from tallyworks.sources.tables import load_table, write_table
 from tallyworks.sources.text_files import write_lines
 
 _DATA_FILE = ["study_id", "fn_name", "file"]
@@ -61,7 +61,7 @@ def function_derivative(spark: SparkSession, data_dir: str, output: str | None =
     run_together(
         spark,
         [
-            lambda: grids.refused_requests(runs).write.mode("overwrite").parquet(f"{output}/refused_requests"),
+            lambda: write_table(grids.refused_requests(runs), f"{output}/refused_requests"),
             lambda: write_lines(ordered, _data_line(), f"{output}/data", partition_by=_DATA_FILE),
         ],
     )

@@ -24,6 +24,11 @@ def allocate_to_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.allocate_mass(_elements(spark, data_dir), _nodes(spark, data_dir).select(*links.NODE))
 
 
+def border_nodal_mass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the mass of the node copies that neighbouring processes keep of one border point."""
+    return links.merge_border_nodes(_elements(spark, data_dir), _nodes(spark, data_dir))
+
+
 def node_element_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invert the node lists: for each node, the elements and corners that touch it."""
     return links.node_index(_elements(spark, data_dir), _nodes(spark, data_dir))

@@ -57,6 +57,12 @@ ALLOCATE_TO_MEMBERS = f"""
     SELECT mesh_id, node_no, count(elem_id) AS n_corners, coalesce(sum(share), 0) AS nodal_mass
     FROM mesh_nodes LEFT JOIN ({_CORNERS}) USING (mesh_id, node_no) GROUP BY mesh_id, node_no"""
 
+BORDER_NODAL_MASS = f"""
+    SELECT mesh_id, min(node_no) AS node_no, x, y, z, count(*) AS n_copies, sum(n_corners)::BIGINT AS n_corners,
+           sum(nodal_mass) AS nodal_mass
+    FROM mesh_nodes JOIN ({ALLOCATE_TO_MEMBERS}) USING (mesh_id, node_no)
+    WHERE isfinite(x) AND isfinite(y) AND isfinite(z) GROUP BY mesh_id, x, y, z HAVING count(*) > 1"""
+
 NODE_ELEMENT_INDEX = f"""
     SELECT mesh_id, node_no,
            coalesce(list(elem_id ORDER BY elem_id, slot) FILTER (known), []) AS elem_ids,

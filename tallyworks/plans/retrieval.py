@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.corpus import index, search, similarity, sketches
-from tallyworks.operators.corpus.vectors import RAREST_FIRST, vector_space, with_zero_vectors
+from tallyworks.operators.corpus.vectors import vector_space, with_zero_vectors
 from tallyworks.sources.corpus_folder import load_corpus
 from tallyworks.sources.scratch import scratch_folder
-from tallyworks.sources.tables import load_table, load_texts
+from tallyworks.sources.tables import load_table, load_texts, write_table
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,21 +55,20 @@ def tfidf_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
     corpus = load_corpus(spark, data_dir)
     words, vectors = vector_space(corpus)
     folder = f"{output or scratch_folder(spark, 'vectors')}/vocabulary"
-    words.select("word_id", "word", "idf").write.mode("overwrite").parquet(folder)
+    write_table(words.select("word_id", "word", "idf"), folder)
     return with_zero_vectors(vectors, corpus)
 
 
 def similar_document_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Link closely related files: every pair whose TF-IDF cosine reaches the threshold."""
-    return similarity.similar_pairs(vector_space(load_corpus(spark, data_dir), RAREST_FIRST).vectors, threshold)
+    return similarity.similar_pairs(load_corpus(spark, data_dir), threshold)
 
 
 def approx_related_documents(
     spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5
 ) -> DataFrame:
     """Suggest related files for every file, looking only at files that share its rarer words."""
-    vectors = vector_space(load_corpus(spark, data_dir), RAREST_FIRST).vectors
-    return similarity.related_files(vectors, count, threshold)
+    return similarity.related_files(load_corpus(spark, data_dir), count, threshold)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.runs import RUN, logs, models, power, sweeps
 from tallyworks.operators.runs.power import LOAD_WATTS
-from tallyworks.sources.scratch import scratch_folder, write_table
+from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.store import Store, Table
 from tallyworks.sources.sweep_folders import load_printed_lines
+from tallyworks.sources.tables import write_table
 
 
 def _of_runs(columns: str) -> Table:
@@ -64,6 +65,11 @@ def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.audit(_log(spark, data_dir))
 
 
+def lost_run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that never arrived from each run's log and power trace, so they can be fetched again."""
+    return logs.line_gaps({"log": _log(spark, data_dir), "power": _power(spark, data_dir)})
+
+
 def stall_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unevenly stall cycles are spread over each run's ranks."""
     return logs.stall_imbalance(_log(spark, data_dir))

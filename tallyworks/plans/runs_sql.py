@@ -91,6 +91,15 @@ RUN_LOG_AUDIT = f"""
         JOIN details USING (sweep_id, run_name))
     SELECT * FROM checked WHERE finding IS NOT NULL"""
 
+LOST_RUN_LINES = """
+    WITH numbers AS (
+        SELECT 'log' AS feed, sweep_id, run_name, line_no FROM run_log_lines
+        UNION SELECT 'power', sweep_id, run_name, line_no FROM power_lines)
+    SELECT feed, sweep_id, run_name,
+           lag(line_no, 1, 0) OVER (PARTITION BY feed, sweep_id, run_name ORDER BY line_no) + 1 AS first_line,
+           line_no - 1 AS last_line, line_no - first_line AS n_lost
+    FROM numbers QUALIFY n_lost > 0"""
+
 STALL_IMBALANCE = f"""
     SELECT sweep_id, run_name, counter, count(*) AS n_ranks, avg(stalls) AS mean_stalls, min(stalls) AS min_stalls,
            max(stalls) AS max_stalls, first(rank ORDER BY stalls DESC, rank) AS worst_rank,

@@ -12,7 +12,7 @@ from tallyworks.session import run_together
 from tallyworks.sources.corpus_folder import load_corpus
 from tallyworks.sources.keyed_text import write_report
 from tallyworks.sources.scratch import checkpoint, scratch_folder
-from tallyworks.sources.tables import load_texts
+from tallyworks.sources.tables import load_texts, write_table
 from tallyworks.sources.text_files import write_lines
 
 
@@ -51,7 +51,7 @@ def tfidf_variant_diff(spark: SparkSession, data_dir: str, output: str | None =
     )
     compared = checkpoint(scoring.compare_scores(*variants, ["file_name", "word"]))
     folder = f"{output or scratch_folder(spark, 'variants')}/differences"
-    compared.where(F.col("outcome") != "same").write.mode("overwrite").parquet(folder)
+    write_table(compared.where(F.col("outcome") != "same"), folder)
     return scoring.tally_outcomes(compared, corpus)
 
 

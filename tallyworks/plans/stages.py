@@ -7,28 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.keyed_lines import DOC_SIZE, TFIDF, WORD_COUNT, has_delimiter, joined_key, keyed_line
-from tallyworks.functions.text import Tokenizer, space_tokens, whitespace_tokens
+from tallyworks.functions.text import split_at_spaces
 from tallyworks.operators.corpus import scoring, stages
 from tallyworks.session import run_together
 from tallyworks.sources import files
-from tallyworks.sources.corpus_folder import load_corpus
+from tallyworks.sources.corpus_folder import load_corpus, load_corpus_by_line
 from tallyworks.sources.keyed_text import read_counts, read_report, write_counts, write_report
 from tallyworks.sources.scratch import checkpoint, scratch_folder
-from tallyworks.sources.tables import load_table
+from tallyworks.sources.tables import load_table, write_table
 from tallyworks.sources.text_files import read_lines, write_lines
 
 _COUNT, _COUNT_AND_SIZE = ["word_count"], ["word_count", "doc_size"]
 
 
-def _export_word_counts(corpus: DataFrame, output: str, tokenizer: Tokenizer) -> None:
+def _export_word_counts(corpus: DataFrame, counts: DataFrame, output: str) -> None:
     is_rejected = has_delimiter(F.col("file_name"))
-    rejected = corpus.where(is_rejected).select("file_name")
-    counts = scoring.term_counts(corpus.where(~is_rejected), tokenizer=tokenizer)
     run_together(
         corpus.sparkSession,
         [
-            lambda: rejected.write.mode("overwrite").parquet(f"{output}/rejected_files"),
-            lambda: write_counts(counts, f"{output}/{WORD_COUNT}", _COUNT),
+            lambda: write_table(corpus.where(is_rejected).select("file_name"), f"{output}/rejected_files"),
+            lambda: write_counts(counts.where(~is_rejected), f"{output}/{WORD_COUNT}", _COUNT),
         ],
     )
 
@@ -41,8 +39,10 @@ class StagedScoring:
     nor one that an earlier run left.
     """
 
-    def __init__(self, corpus: DataFrame, folder: str):
+    def __init__(self, corpus: DataFrame, lines: DataFrame, folder: str):
+        """`corpus` names every file, empty ones too, and `lines` holds their ``(file_name, line)``."""
         self._corpus = corpus
+        self._lines = lines
         self._folder = folder
         self._spark = corpus.sparkSession
 
@@ -50,7 +50,7 @@ class StagedScoring:
         """Write the stages, or with `resume` only the missing ones, and return the saved scores."""
         run = self._begin(resume)
         steps = {
-            WORD_COUNT: lambda: _export_word_counts(self._corpus, self._folder, space_tokens),
+            WORD_COUNT: self._write_counts,
             DOC_SIZE: self._write_sizes,
             TFIDF: lambda: self._write_scores(run["num_docs"]),
         }
@@ -71,6 +71,9 @@ class StagedScoring:
         files.write_marker(self._spark, path, json.dumps(run))
         return run
 
+    def _write_counts(self) -> None:
+        _export_word_counts(self._corpus, scoring.line_term_counts(self._lines, split_at_spaces), self._folder)
+
     def _write_sizes(self) -> None:
         counts = read_counts(self._spark, f"{self._folder}/{WORD_COUNT}", _COUNT)
         sized = scoring.with_doc_sizes(counts, ["file_name"])
@@ -92,8 +95,8 @@ def tfidf_staged(
     that a stopped run finished. Files whose names hold ``@``, a tab or a line end count towards
     the corpus size but are only listed, in ``rejected_files``.
     """
-    job = StagedScoring(load_corpus(spark, data_dir), output or scratch_folder(spark, "stages"))
-    return job.run(resume=resume)
+    corpus, lines = load_corpus(spark, data_dir), load_corpus_by_line(spark, data_dir)
+    return StagedScoring(corpus, lines, output or scratch_folder(spark, "stages")).run(resume=resume)
 
 
 def write_keyed_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,8 +104,8 @@ def write_keyed_text(spark: SparkSession, data_dir: str, output: str | None = No
 
     Files whose names would make a line ambiguous are listed in ``<output>/rejected_files`` instead.
     """
-    output = output or scratch_folder(spark, "counts")
-    _export_word_counts(load_corpus(spark, data_dir), output, whitespace_tokens)
+    corpus, output = load_corpus(spark, data_dir), output or scratch_folder(spark, "counts")
+    _export_word_counts(corpus, scoring.term_counts(corpus), output)
     return read_lines(spark, f"{output}/{WORD_COUNT}")
 
 
@@ -111,6 +114,11 @@ def read_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.parse_stage_lines(load_table(spark, data_dir, "stage_lines")).drop("num_docs", "line")
 
 
+def stage_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that lost lines in a saved DocSize stage, before a job is resumed from it."""
+    return stages.lost_words(load_table(spark, data_dir, "stage_lines"))
+
+
 def combine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiply saved TF and IDF stages key by key, keeping keys that only one of them has."""
     return stages.multiply_saved_scores(load_table(spark, data_dir, "stage_lines"))
@@ -134,7 +142,7 @@ def tfidf_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     run_together(
         spark,
         [
-            lambda: rejected.write.mode("overwrite").parquet(f"{output}/rejected_lines"),
+            lambda: write_table(rejected, f"{output}/rejected_lines"),
             lambda: write_lines(newly_sized, size_line, f"{output}/{DOC_SIZE}", partition_by=["job_id"]),
             lambda: write_report(scores, f"{output}/{TFIDF}", "doc", per=["job_id"]),
         ],

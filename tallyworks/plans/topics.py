@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators.corpus import axes, classifier, clusters, themes
 from tallyworks.session import run_together
 from tallyworks.sources.corpus_folder import load_corpus
-from tallyworks.sources.scratch import checkpoint, scratch_folder, write_table
-from tallyworks.sources.tables import load_texts
+from tallyworks.sources.scratch import checkpoint, scratch_folder
+from tallyworks.sources.tables import load_texts, write_table
 
 
 def topic_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def latent_semantic_axes(
 ) -> DataFrame:
     """Embed every file on the main axes of the TF-IDF matrix; the axes go to ``<output>/word_axes``."""
     found = axes.semantic_axes(load_corpus(spark, data_dir), count)
-    found.words.write.mode("overwrite").parquet(f"{output or scratch_folder(spark, 'axes')}/word_axes")
+    write_table(found.words, f"{output or scratch_folder(spark, 'axes')}/word_axes")
     return found.files
 
 

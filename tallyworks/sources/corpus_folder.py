@@ -1,8 +1,10 @@
 """Corpora kept as a folder with one document per file."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.text import text_lines
 from tallyworks.sources import files
 from tallyworks.sources.tables import has_table, load_texts
 
@@ -28,7 +30,7 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     )
     # Scans skip zero-byte files, which are documents too. Spark's listing still names them, and
     # comparing it with the scanned names reads no content.
-    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
     empty = listed.select(path_part(F.col("uri"), -1).alias("file_name")).join(
         filled.select("file_name"), "file_name", "left_anti"
     )
@@ -44,3 +46,16 @@ def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
     if has_table(spark, folder, "corpus_files"):
         return load_texts(spark, folder, "corpus_files").select("file_name", "content")
     return read_corpus(spark, folder)
+
+
+def load_corpus_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a corpus as ``(file_name, line)``, whichever way the folder keeps it.
+
+    Files go through Spark's text reader, so one of any size is split among tasks. That reader
+    also unpacks compressed files and drops a leading byte-order mark.
+    """
+    if has_table(spark, folder, "corpus_files"):
+        return load_corpus(spark, folder).select("file_name", F.explode(text_lines(F.col("content"))).alias("line"))
+    return spark.read.text(files.literal(folder)).select(
+        path_part(F.col("_metadata.file_name"), -1).alias("file_name"), F.make_valid_utf8("value").alias("line")
+    )

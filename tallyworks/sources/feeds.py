@@ -1,6 +1,7 @@
 """Reading a stored table piece by piece, as loads or as a stream, to fill or backfill a store."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ def _in_files(spark: SparkSession, data_dir: str, name: str, pieces: int, spare_
     parts = files.matching(spark, path, "*.parquet")
     if len(parts) >= pieces:
         return path, parts
-    copy = f"{spare_folder}/{name}"
-    if not files.exists(spark, f"{copy}/_COPIED"):
-        rows = load_table(spark, data_dir, name)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(copy)
-        files.write_marker(spark, f"{copy}/_COPIED")
+    marker = f"{spare_folder}/_{name}"
+    copy = files.read_marker(spark, marker)
+    if not copy:
+        rows, copy = load_table(spark, data_dir, name), f"{spare_folder}/{name}-{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(copy)
+        files.write_marker(spark, marker, copy)
     return copy, files.matching(spark, copy, "*.parquet")
 
 

@@ -4,12 +4,14 @@ import re
 
 from pyspark.sql import SparkSession
 
+_SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
 
 
-def locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves the path, and the path in Hadoop's form."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
@@ -22,34 +24,42 @@ def literal(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def require_folder(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` unless the path names an existing folder."""
     if path:
-        file_system, location = locate(spark, path)
+        file_system, location = _locate(spark, path)
         if file_system.isDirectory(location):
             return
     raise FileNotFoundError(f"input folder not found: {path!r}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise `FileExistsError` if something other than a Spark job's output lies at the path."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and len(file_system.listStatus(location)):
+        if not file_system.globStatus(_locate(spark, f"{literal(path)}/{_SIGNS_OF_OUTPUT}")[1]):
+            raise FileExistsError(f"will not replace {path!r}, which is not a job's output")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below the folder that match a glob."""
-    file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -59,7 +69,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a short file, or None if there is no such file."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

@@ -9,28 +9,30 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyworks.sources import files
+from tallyworks.sources.tables import write_table
 
 
-def _session_folder(spark: SparkSession) -> str:
-    """The folder that Spark made for this session below the shared checkpoint folder."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results, which Spark's own checkpoints are made to use too."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyworks-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="tallyworks-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path in shared storage that nothing has used yet."""
-    return f"{_session_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, and cut their lineage."""
-    _session_folder(rows.sparkSession)
+    _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -43,12 +45,6 @@ def measured_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFram
     return saved, totals.asDict()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return the written copy."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
-
-
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Cut lineage with a written table.
 

@@ -1,4 +1,4 @@
-"""The input tables: ``<name>.parquet`` in a data folder, each a file or a folder of files."""
+"""Parquet tables. An input is ``<name>.parquet`` in a data folder, as one file or a folder of them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.literal(table_path(data_dir, name)))
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table, replacing an earlier one, and return the written copy."""
+    files.require_replaceable(rows.sparkSession, path)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+
+
 def _spread_if_small(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int, *keys: Column) -> DataFrame:
     rows, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     is_small = files.total_bytes(spark, table_path(data_dir, name)) < cores * bytes_per_core

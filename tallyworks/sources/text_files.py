@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numeric import row_in_partition
 from tallyworks.session import task_count
 from tallyworks.sources import files
 
 # Part numbers have five digits; with more parts, name order would no longer be line order.
 _MOST_PARTS = 100_000
-_ROWS_PER_PARTITION = 1 << 33
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -20,9 +20,10 @@ def write_lines(rows: DataFrame, line: Column, folder: str, *, partition_by: Seq
     Readers drop a byte-order mark at the start of a file, so a part whose own text begins with
     U+FEFF gets one more.
     """
+    files.require_replaceable(rows.sparkSession, folder)
     lines = rows.select(*partition_by, line.alias("value"))
     if not partition_by:
-        opens_part = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+        opens_part = row_in_partition() == 0
         mark = F.when(opens_part & F.col("value").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
         lines = lines.select(F.concat_ws("", mark, "value"))
     writer = lines.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)

@@ -39,7 +39,7 @@ class VocabularyMonitor(Monitor):
         )
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        is_word = F.col("word").isNotNull()
+        batch, is_word = checkpoint(batch), F.col("word").isNotNull()
         size = batch.where(~is_word).select(F.col("doc_freq").alias("num_docs"))
         return {"vocabulary": batch.where(is_word), "corpus_sizes": size}
 
@@ -70,7 +70,7 @@ class TermCountMonitor(Monitor):
         return changes
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        versions = new_versions(batch, self.store.read("files"))
+        versions = checkpoint(new_versions(batch, self.store.read("files")))
         counts = scoring.term_counts(versions.select("file_name", "change_id", "content"))
         return {"files": versions, "word_counts": counts, "invalid_changes": invalid_changes(batch)}
 

@@ -57,7 +57,10 @@ class Monitor(ABC):
         """The result as of the last stored batch."""
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        """What one batch of updates changes in each table; by default they are the only table's rows."""
+        """What one batch of updates changes in each table; by default they are the only table's rows.
+
+        A batch with state behind it must be computed wholly and just once.
+        """
         (name,) = self.tables
         return {name: batch}
 
@@ -75,13 +78,8 @@ class Monitor(ABC):
         return self.result()
 
     def _save(self, batch: DataFrame, number: int) -> None:
-        if number <= self.store.last_load():
-            # Spark's own state advances only when the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        if len(self.tables) > 1:
-            batch.persist()
-        try:
+        if number > self.store.last_load():
             self.store.commit(self.changes(batch), number)
-        finally:
-            batch.unpersist()
+        else:
+            # Spark's own state advances only when the batch is computed.
+            batch.write.format("noop").mode("append").save()

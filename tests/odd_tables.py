@@ -61,7 +61,8 @@ def _corpus(random: Random) -> dict[str, list[tuple]]:
         )
         for number in range(-3, 60)
     ]
-    queries = [None, "", " \t", "a", "a a", "a b", " b\ta ", "a a b", "w0", "w0", "w0 w1", "w1 w0 w0", "a nowhere", "\x01"]
+    queries = [None, "", " \t", "a", "a a", "a b", " b\ta ", "a a b"]
+    queries += ["w0", "w0", "w0 w1", "w1 w0 w0", "a nowhere", "\x01"]
     return {
         "corpus_files": files,
         "corpus_changes": _with_repeats(random, changes),
@@ -102,13 +103,13 @@ def _series_points(random: Random) -> list[tuple]:
         3: [5],
         4: [1, 2, 10**17, 10**17 + 1, 10**17 + 2],
     }
+    values = [0.0, 1.0, 1.0, 1.0, 2.0, -5.0]
     rows = [
-        (series, i, random.choice([i / 4] * 9 + [3.0]), float(random.choice([0, 1, 1, 1, 2, -5])), _at(random.randint(0, 2)))
+        (series, i, random.choice([i % 4000 / 4] * 9 + [3.0]), random.choice(values), _at(random.randint(0, 2)))
         for series, wanted in indices.items()
         for i in wanted
         for _ in range(random.choice([1, 1, 3]))
     ]
-    rows = [(series, i, x % 1000, y, at) for series, i, x, y, at in rows]
     rows += [(5, i, 7.0, float(i), _at(1)) for i in range(1, 6)] + [(5, 3, 8.0, 0.0, _at(0))]
     rows += [(6, i, float(i), float(2 < i < 40), _at(0)) for i in range(1, 44)]
     rows += [(series, 3, bad, 1.0, _at(9)) for series in (1, 7) for bad in NOT_FINITE]
@@ -168,12 +169,14 @@ def _printed_lines(random: Random) -> dict[str, list[tuple]]:
     meter = ["595.5", "600", "639.9", "640", "700.25", "701", "810.125", "", "ERR", "-1.0", "650,5", "650.", None]
     logs, traces = {}, {}
     for run in itertools.product(range(1, 7), ["2ghz", "2GHz", "1.0005ghz", "900.5Mhz", "ondemand"]):
-        lines = log_text(run[0] % 2 + 2, random.choice([1, 8, 8, 6]), random.choice([4, 4, 30]), random.randint(1, 4) * 2.5)
+        ranks, steps = random.choice([1, 8, 8, 6]), random.choice([4, 4, 30])
+        lines = log_text(run[0] % 2 + 2, ranks, steps, random.randint(1, 4) * 2.5)
         if random.random() < 0.6:
             lines = [line for line in lines if random.random() < 0.9] + random.choices(noise, k=2)
             lines += log_text(4, 1, 2, 3.0)[: random.choice([0, 0, 6, 9])]
         logs[run] = lines
-        traces[run] = [line for line in random.choices(meter, k=random.randint(0, 25)) for _ in range(random.randint(1, 4))]
+        levels = random.choices(meter, k=random.randint(0, 25))
+        traces[run] = [line for line in levels for _ in range(random.randint(1, 4))]
     huge = "9" * 18
     logs[7, "1ghz"] = [f"{rank} {huge} 0" for rank in range(12)] + ["time = 0.0, dt=0.0, stop_time = 0.0"] * 2
     logs[7, "2ghz"] = [f"0 {huge} 0", f"Num processors: {huge}", *log_text(10**5, 1, 1, 0.0)[2:6]]
@@ -181,6 +184,7 @@ def _printed_lines(random: Random) -> dict[str, list[tuple]]:
     logs[8, "4ghz"] = [f"Running problem size {huge}^3 per domain until completion", *log_text(2, 8)[1:]]
     logs[9, ""] = [None]
     traces[7, "2ghz"], traces[10, "1ghz"], traces[10, "2ghz"] = ["700"], ["595.7"] * 9, ["ERR"]
+    traces[11, "spike"] = ["600.5", "601", "9" * 22]
     traces[11, "up"] = [f"{1.3**n:.1f}" for n in range(40)]
     traces[11, "down"] = [f"{40000 - 1.3**n:.1f}" for n in range(40)]
 
@@ -222,7 +226,7 @@ def _meshes(random: Random) -> dict[str, list[tuple]]:
     random.shuffle(elements)
     return {
         "mesh_elements": [(number - 5, *element) for number, element in enumerate(elements)],
-        "mesh_nodes": nodes + [(5, 0, *[1.0] * 6)],
+        "mesh_nodes": nodes + [(5, 0, *[1.0] * 6)] + [(1, 5000 + node[1], *node[2:]) for node in nodes[:40]],
     }
 
 

@@ -96,8 +96,7 @@ def test_clusters_are_stable_and_beat_chance(spark, data_dir):
 
 
 def test_exact_passes_repair_a_poor_start(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(clusters, "MOST_FOLDED_PASSES", 0)
-    monkeypatch.setattr(clusters, "_seed_centres", lambda _, count, seed: np.zeros((count, clusters.COLUMNS)))
+    monkeypatch.setattr(clusters, "folded_centres", lambda folded, *_: np.zeros((1, folded.columns)))
     folder = corpus_of(tmp_path, ["a b", "a b", "c d", "c d", "c e", "f"])
     found = [row[1] for row in sorted(rows_of(topics.document_clusters(spark, folder, count=3)))]
     assert len(set(found)) == 3 and found[0] == found[1] and found[2] == found[3]

@@ -39,7 +39,8 @@ def test_each_request_gets_its_own_ordered_file(spark, odd_dir, tmp_path, as_if_
     points = sorted(rows_of(grids.function_derivative(spark, odd_dir, str(tmp_path))))
     for study, name, ngrid in {row[:3] for row in points}:
         lines = written_lines(tmp_path / "data" / f"study_id={study}" / f"fn_name={name}" / f"file=fn-{ngrid}.dat")
-        assert lines == [" ".join(f"{value:f}" for value in row[4:]) for row in points if row[:3] == (study, name, ngrid)]
+        expected = [row[4:] for row in points if row[:3] == (study, name, ngrid)]
+        assert lines == [f"{x:f} {y:f} {dydx:f}" for x, y, dydx in expected]
     assert not (tmp_path / "data" / "study_id=99").exists()
     refused = rows_of(spark.read.parquet(str(tmp_path / "refused_requests")))
     assert {row[3] for row in refused} == {"no_function", "unknown_function", "no_grid_size", "fewer_than_two_points"}

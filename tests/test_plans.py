@@ -64,8 +64,9 @@ def test_a_hot_key_stays_spread_when_its_summary_is_too_large_to_broadcast(spark
 
 
 def test_a_node_that_all_elements_name_is_split_as_a_skew_join(spark, as_if_large, plan_of):
-    elements = spark.range(20_000).selectExpr("id AS elem_id", "id div 100000 AS mesh_id", "array(id, 0, 0) AS node_list")
-    nodes = spark.range(20_000).selectExpr("id div 100000 AS mesh_id", "id AS node_no", "1D AS x", "2D AS y", "3D AS z")
+    ids = spark.range(20_000).selectExpr("id", "id div 100000 AS mesh_id")
+    elements = ids.selectExpr("id AS elem_id", "mesh_id", "array(id, 0, 0) AS node_list")
+    nodes = ids.selectExpr("mesh_id", "id AS node_no", "1D AS x", "2D AS y", "3D AS z")
     eager_splitting = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

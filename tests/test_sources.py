@@ -1,6 +1,5 @@
 """Folders, stored tables and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +12,7 @@ from tallyworks.sources.feeds import table_loads
 from tallyworks.sources.keyed_text import read_counts, write_counts
 from tallyworks.sources.store import APPEND, REPLACE, Store, Table
 from tallyworks.sources.sweep_folders import read_sweep_folders
+from tallyworks.sources.tables import write_table
 from tests.support import assert_rows, settings, write_files, write_rows
 
 TABLES = {
@@ -111,8 +111,17 @@ def test_a_load_that_fails_halfway_changes_no_table(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     folder = scratch.scratch_folder(spark, "name")
-    assert Path(folder).parent == Path(spark.sparkContext.getCheckpointDir())
-    assert (spark.conf.get("spark.checkpoint.dir", None) or "") in folder
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert scratch.scratch_folder(spark, "name") != folder
+    assert scratch.scratch_folder(spark, "name").startswith(shared)
+
+
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), write_files(tmp_path, {"notes.txt": "keep me"}))
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / "notes.txt"))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_a_cluster_must_name_a_shared_folder():
