@@ -19,16 +19,17 @@ class TopicModel(NamedTuple):
     topics: DataFrame
 
 
-def split_by_time(corpus: DataFrame) -> DataFrame:
-    """Each file's ``role``: the newest fifth of the labelled files is held out for testing."""
-    labelled = corpus.where(F.col("topic").isNotNull()).select("modified_at", "file_name")
-    is_early = F.col("earlier") * 5 < scoring.count_documents(labelled) * 4
-    roles = numbered(labelled, labelled.columns, "earlier", start=0).select(
-        "file_name", F.when(is_early, "train").otherwise("test").alias("role")
-    )
-    return roles.unionByName(
-        corpus.where(F.col("topic").isNull()).select("file_name", F.lit("unlabelled").alias("role"))
-    )
+def with_roles(corpus: DataFrame) -> DataFrame:
+    """Add each file's ``role``: the newest fifth of the labelled files is held out for testing.
+
+    Only names and times are sorted, to find the last training file, so no text is shuffled.
+    """
+    age, is_labelled = ["modified_at", "file_name"], F.col("topic").isNotNull()
+    labelled = numbered(corpus.where(is_labelled).select(*age), age, "earlier", start=0)
+    early = labelled.where(F.col("earlier") * 5 < scoring.count_documents(labelled) * 4)
+    last_trained = checkpoint(early.agg(F.max(F.struct(*age)))).scalar()
+    role = F.when(~is_labelled, "unlabelled").when(F.struct(*age) <= last_trained, "train").otherwise("test")
+    return corpus.withColumn("role", role)
 
 
 def train(examples: DataFrame) -> TopicModel:
@@ -58,22 +59,25 @@ def train(examples: DataFrame) -> TopicModel:
     return TopicModel(words, topics)
 
 
-def predict(model: TopicModel, corpus: DataFrame) -> DataFrame:
-    """Each file's ``predicted_topic``. A file with no telling word gets the commonest topic."""
-    counts = scoring.term_counts(corpus.select("file_name", "content"))
+def predict(model: TopicModel, texts: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``predicted_topic``, the commonest topic if no word tells.
+
+    The other columns must identify a text.
+    """
+    counts, identity = scoring.term_counts(texts), texts.drop("content").columns
     products = (
         scoring.score(counts, scoring.word_weights(model.words.where(F.col("idf") > 0), "weights"))
-        .select("file_name", (F.sqrt("tf") * F.col("idf")).alias("value"), F.inline("weights"))
-        .groupBy("file_name", "topic")
+        .select(*identity, (F.sqrt("tf") * F.col("idf")).alias("value"), F.inline("weights"))
+        .groupBy(*identity, "topic")
         .agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
     )
     remoteness = -in_units_of(F.col("product") / F.col("length"), 9)
     scored = Lookup(model.topics, ["topic"], "n_files").attach(products)
-    choices = scored.select("file_name", F.struct(remoteness, "topic").alias("choice"))
+    choices = scored.select(*identity, F.struct(remoteness, "topic").alias("choice"))
     commonest = model.topics.agg(F.min(F.struct(-F.col("n_files"), "topic"))["topic"]).scalar()
     return (
-        choices.unionByName(corpus.select("file_name"), allowMissingColumns=True)
-        .groupBy("file_name")
+        choices.unionByName(texts.select(*identity), allowMissingColumns=True)
+        .groupBy(*identity)
         .agg(F.min("choice").alias("choice"))
-        .select("file_name", F.coalesce("choice.topic", commonest).alias("predicted_topic"))
+        .select(*identity, F.coalesce("choice.topic", commonest).alias("predicted_topic"))
     )

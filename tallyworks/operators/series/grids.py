@@ -92,23 +92,23 @@ def _subdivided(spans: DataFrame, step: int) -> DataFrame:
     return starts.withColumn("_last", F.least("_last", F.col("i") + (step - 1)))
 
 
-def grid_points(grids: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> DataFrame:
-    """Each grid's points ``i`` and ``x``, in order of the grids' columns and then of ``i``.
+def grid_indices(grids: DataFrame) -> DataFrame:
+    """One row for each grid's each ``i`` from 1, in order of the grids' columns and then of ``i``.
 
     Only the chunks are range-partitioned, so one fine grid is shared by all tasks.
     """
     spans = grids.withColumns({"i": F.lit(1).cast("bigint"), "_last": F.col("ngrid")})
     chunks = _subdivided(_subdivided(spans, CHUNK_POINTS**2), CHUNK_POINTS)
     dealt = in_ordered_parts(chunks, [*grids.columns, "i"], task_count(grids.sparkSession))
-    return _subdivided(dealt, 1).drop("_last").withColumn("x", interval.position(F.col("i")))
+    return _subdivided(dealt, 1).drop("_last")
 
 
-def sample_function(grids: DataFrame, function: Function = F.sin, interval: Interval = DEFAULT_INTERVAL) -> DataFrame:
-    """`grid_points` with the function's value ``y``. The function may be a vectorized UDF."""
-    return grid_points(grids, interval).withColumn("y", function(F.col("x")))
+def sample_function(indices: DataFrame, function: Function, interval: Interval = DEFAULT_INTERVAL) -> DataFrame:
+    """Add the position ``x`` and value ``y`` to rows with ``ngrid`` and ``i``. The function may be a UDF."""
+    return indices.withColumn("x", interval.position(F.col("i"))).withColumn("y", function(F.col("x")))
 
 
-def differentiate(grids: DataFrame, function: Function = F.sin, interval: Interval = DEFAULT_INTERVAL) -> DataFrame:
+def differentiate(indices: DataFrame, function: Function, interval: Interval = DEFAULT_INTERVAL) -> DataFrame:
     """`sample_function` with the central difference ``dydx``.
 
     The two ends use the function's true value one step outside the interval.
@@ -118,12 +118,12 @@ def differentiate(grids: DataFrame, function: Function = F.sin, interval: Interv
     before = F.when(i == 1, interval.start - step).otherwise(interval.position(i - 1))
     after = F.when(i == F.col("ngrid"), interval.end + step).otherwise(interval.position(i + 1))
     slope = (function(after) - function(before)) / (2 * step)
-    return sample_function(grids, function, interval).withColumn("dydx", slope)
+    return sample_function(indices, function, interval).withColumn("dydx", slope)
 
 
 def _errors(grids: DataFrame) -> DataFrame:
     """For each grid of a known function, how far its central difference is from the derivative."""
-    x, step = F.col("x"), DEFAULT_INTERVAL.spacing()
+    x, step = DEFAULT_INTERVAL.position(F.col("i")), DEFAULT_INTERVAL.spacing()
     estimate = (named_function(x + step) - named_function(x - step)) / (2 * step)
     error = F.col("error")
 
@@ -131,7 +131,7 @@ def _errors(grids: DataFrame) -> DataFrame:
         return F.when(figure < FILE_PRECISION, 0.0).otherwise(figure)
 
     return (
-        grid_points(grids)
+        grid_indices(grids)
         .withColumn("error", F.abs(estimate - _by_name(lambda known: known.derivative(x))))
         .groupBy(*grids.columns)
         .agg(visible(F.max(error)).alias("max_error"), visible(F.sqrt(F.avg(error * error))).alias("rms_error"))

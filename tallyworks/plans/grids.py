@@ -1,17 +1,20 @@
 """Jobs that tabulate the functions which ``grid_runs`` asks for, and their derivatives."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import six_decimals
 from tallyworks.operators.series import grids
-from tallyworks.session import run_together
+from tallyworks.session import run_together, task_count
 from tallyworks.sources import files
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_table, write_table
-from tallyworks.sources.text_files import write_lines
+from tallyworks.sources.text_files import MOST_PARTS, write_lines
 
 _DATA_FILE = ["study_id", "fn_name", "file"]
+_LEAST_POINTS_PER_PART = 10_000
 
 
 def _data_line() -> Column:
@@ -35,15 +38,16 @@ def tabulate(
     """
     if ngrid < 2:
         raise ValueError("a grid needs at least two points")
-    grid = spark.range(ngrid, ngrid + 1, numPartitions=1).toDF("ngrid")
-    points = grids.differentiate(grid, function, interval).drop("ngrid")
+    parts = min(math.ceil(ngrid / _LEAST_POINTS_PER_PART), task_count(spark), MOST_PARTS)
+    indices = spark.range(1, ngrid + 1, numPartitions=parts).toDF("i").withColumn("ngrid", F.lit(ngrid))
+    points = grids.differentiate(indices, function, interval).drop("ngrid")
     write_lines(points, _data_line(), f"{output}/fn-{ngrid}.dat")
     return points
 
 
 def sample_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate each requested function on its even grid over [1, 100]."""
-    return grids.sample_function(_requests(spark, data_dir), grids.named_function)
+    return grids.sample_function(grids.grid_indices(_requests(spark, data_dir)), grids.named_function)
 
 
 def function_derivative(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,7 +59,7 @@ def function_derivative(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or scratch_folder(spark, "derivatives")
     runs = load_table(spark, data_dir, "grid_runs")
-    points = grids.differentiate(grids.accepted_requests(runs), grids.named_function)
+    points = grids.differentiate(grids.grid_indices(grids.accepted_requests(runs)), grids.named_function)
     named = points.withColumn("file", F.concat(F.lit("fn-"), F.col("ngrid").cast("string"), F.lit(".dat")))
     ordered = named.sortWithinPartitions(*_DATA_FILE, "i")
     run_together(

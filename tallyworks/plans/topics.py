@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.splits import is_training
 from tallyworks.operators.corpus import axes, classifier, clusters, themes
 from tallyworks.session import run_together
 from tallyworks.sources.corpus_folder import load_corpus
-from tallyworks.sources.scratch import checkpoint, scratch_folder
+from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_texts, write_table
 
 
@@ -17,9 +18,8 @@ def topic_classifier(spark: SparkSession, data_dir: str, output: str | None = No
     that copy. Comparing them with the labels of the ``test`` files gives its accuracy.
     """
     output = output or scratch_folder(spark, "classifier")
-    corpus = load_texts(spark, data_dir, "corpus_files")
-    roles = checkpoint(classifier.split_by_time(corpus))
-    model = classifier.train(corpus.join(roles.where(F.col("role") == "train"), "file_name", "left_semi"))
+    corpus = classifier.with_roles(load_texts(spark, data_dir, "corpus_files"))
+    model = classifier.train(corpus.where(is_training()))
     saved = run_together(
         spark,
         [
@@ -27,7 +27,7 @@ def topic_classifier(spark: SparkSession, data_dir: str, output: str | None = No
             lambda: write_table(model.topics, f"{output}/topics"),
         ],
     )
-    return roles.join(classifier.predict(classifier.TopicModel(*saved), corpus), "file_name")
+    return classifier.predict(classifier.TopicModel(*saved), corpus.select("file_name", "role", "content"))
 
 
 def document_clusters(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:

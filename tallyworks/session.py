@@ -1,7 +1,8 @@
 """Session set-up and use of the session's parallelism."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +20,30 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for these jobs. No job's result depends on the settings."""
-    builder = SparkSession.builder.appName("tallyworks").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyworks").config(map={**SETTINGS, **(extra or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have when its input's size says nothing about its work."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -10,7 +10,7 @@ from tallyworks.session import task_count
 from tallyworks.sources import files
 
 # Part numbers have five digits; with more parts, name order would no longer be line order.
-_MOST_PARTS = 100_000
+MOST_PARTS = 100_000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -35,8 +35,8 @@ def in_ordered_parts(rows: DataFrame, order: Sequence[str], parts: int | None =
 
     Unless a number of `parts` is given, Spark merges ranges that turn out small.
     """
-    if (parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) > _MOST_PARTS:
-        parts = _MOST_PARTS
+    if (parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) > MOST_PARTS:
+        parts = MOST_PARTS
     ranges = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
     return ranges.sortWithinPartitions(*order)
 

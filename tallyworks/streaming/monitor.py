@@ -1,14 +1,16 @@
 """The common frame of the streaming jobs: state in Spark, results in a `Store`, exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.session import settings, task_count
+from tallyworks.sources import files
 from tallyworks.sources.feeds import stream_table
 from tallyworks.sources.store import Store, Table
+from tallyworks.sources.tables import table_path
 
 # No row is ever too late, so there is no watermark and state grows with the keys. It belongs on disk.
 _STATE_SETTINGS = {
@@ -18,19 +20,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment those settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+_BYTES_PER_PARTITION = 16 << 20
 
 
 class Monitor(ABC):
@@ -64,17 +54,29 @@ class Monitor(ABC):
         (name,) = self.tables
         return {name: batch}
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or restart the job. It stops when caught up, unless it is to poll `every` interval."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or restart the job. It stops when caught up, unless it is to poll `every` interval.
+
+        The first start fixes the number of state `partitions`, by default the session's for shuffles.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates(*streams).writeStream.outputMode("update").trigger(**trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        chosen = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        if partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(partitions)
+        with settings(self.spark, chosen):
             return writer.foreachBatch(self._save).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def replay(self, data_dir: str, batches: int) -> DataFrame:
-        """Stream the feeds' tables from a data folder, carrying on after any stop, and return the result."""
-        streams = [stream_table(self.spark, data_dir, name, batches, f"{self.folder}/feeds") for name in self.feeds]
-        self.start(*streams).awaitTermination()
+        """Stream the feeds' tables from a data folder, carrying on after any stop, and return the result.
+
+        Spark never merges small state partitions, so their number follows the tables' size.
+        """
+        spark = self.spark
+        size = sum(files.total_bytes(spark, table_path(data_dir, name)) for name in self.feeds)
+        partitions = min(task_count(spark), max(size // _BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism))
+        streams = [stream_table(spark, data_dir, name, batches, f"{self.folder}/feeds") for name in self.feeds]
+        self.start(*streams, partitions=partitions).awaitTermination()
         return self.result()
 
     def _save(self, batch: DataFrame, number: int) -> None:

@@ -10,9 +10,9 @@ from tallyworks.operators.corpus import folded, similarity
 from tallyworks.operators.latency import trials
 from tallyworks.operators.mesh import distance, grid
 from tallyworks.operators.series import grids
-from tallyworks.session import build_session
+from tallyworks.session import build_session, settings
 from tests import odd_tables
-from tests.support import data_folder, settings
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Hundreds of short queries are done before the optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

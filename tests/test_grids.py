@@ -16,7 +16,7 @@ KNOWN_LINES = {
 
 
 @pytest.mark.parametrize("ngrid", KNOWN_LINES)
-def test_the_known_data_files(spark, tmp_path, as_if_large, ngrid):
+def test_the_known_data_files(spark, tmp_path, ngrid):
     grids.tabulate(spark, ngrid, str(tmp_path))
     lines, step = written_lines(tmp_path / f"fn-{ngrid}.dat"), 99 / (ngrid - 1)
     assert [lines[0], lines[1], lines[-1]] == KNOWN_LINES[ngrid]
@@ -24,6 +24,13 @@ def test_the_known_data_files(spark, tmp_path, as_if_large, ngrid):
     assert lines == [f"{x:f} {math.sin(x):f} {math.cos(x) * math.sin(step) / step:f}" for x in positions]
 
 
+def test_a_fine_grid_is_written_in_ordered_parts(spark, tmp_path):
+    grids.tabulate(spark, 30_000, str(tmp_path))
+    positions = [float(line.split()[0]) for line in written_lines(tmp_path / "fn-30000.dat")]
+    assert len(list((tmp_path / "fn-30000.dat").glob("part-*"))) == 3
+    assert len(positions) == 30_000 and positions == sorted(set(positions))
+
+
 def test_a_callers_function_and_interval(spark, tmp_path):
     points = grids.tabulate(spark, 3, str(tmp_path), lambda x: 3 * x * x + x, Interval(-1.0, 1.0))
     assert_rows(points, [(1, -1.0, 2.0, -5.0), (2, 0.0, 0.0, 1.0), (3, 1.0, 4.0, 7.0)])

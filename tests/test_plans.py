@@ -9,8 +9,8 @@ from tallyworks.operators.corpus.scoring import term_counts
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.mesh.links import gather_positions
 from tallyworks.plans import latency, mesh, retrieval, runs, series
+from tallyworks.session import settings
 from tallyworks.sources.tables import load_table
-from tests.support import settings
 
 
 @pytest.fixture

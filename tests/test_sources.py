@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.session import settings
 from tallyworks.sources import scratch
 from tallyworks.sources import store as store_module
 from tallyworks.sources.corpus_folder import read_corpus
@@ -13,7 +14,7 @@ from tallyworks.sources.keyed_text import read_counts, write_counts
 from tallyworks.sources.store import APPEND, REPLACE, Store, Table
 from tallyworks.sources.sweep_folders import read_sweep_folders
 from tallyworks.sources.tables import write_table
-from tests.support import assert_rows, settings, write_files, write_rows
+from tests.support import assert_rows, write_files, write_rows
 
 TABLES = {
     "parents": Table("id int, value string", ["id"]),
