@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
@@ -108,6 +109,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyworks").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
     except (FileNotFoundError, FileExistsError, ValueError) as problem:

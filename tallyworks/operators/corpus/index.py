@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import in_units_of, quotient
-from tallyworks.functions.text import whitespace_tokens
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import Sequences, row_number
@@ -14,17 +13,12 @@ from tallyworks.operators.ranking import top_rows
 _SCORE_DECIMALS = 12
 
 
-def _postings(corpus: DataFrame) -> DataFrame:
-    distinct_words = F.array_distinct(whitespace_tokens(F.col("content")))
-    return corpus.select(F.explode(distinct_words).alias("word"), "file_name")
-
-
 def inverted_index(corpus: DataFrame) -> DataFrame:
     """One row per word with all its ``file_names``, sorted.
 
     A whole list has to fit in one row; `paged_index` has no such limit.
     """
-    return _postings(corpus).groupBy("word").agg(
+    return scoring.distinct_words(corpus).groupBy("word").agg(
         F.count("*").alias("doc_freq"), F.sort_array(F.collect_list("file_name")).alias("file_names")
     )
 
@@ -34,7 +28,7 @@ def paged_index(corpus: DataFrame, page_size: int = 1000) -> DataFrame:
 
     A word that is in every file is spread over many tasks and many rows.
     """
-    postings = Sequences.by_range(_postings(corpus), ["word"], ["file_name"])
+    postings = Sequences.by_range(scoring.distinct_words(corpus), ["word"], ["file_name"])
     return (
         postings.with_columns(place=row_number())
         .rows.groupBy("word", quotient(F.col("place") - 1, page_size).alias("page_no"))
@@ -57,8 +51,7 @@ def top_documents(corpus: DataFrame, count: int = 10) -> DataFrame:
     """
     counts = scoring.with_term_frequency(scoring.term_counts(corpus))
     best = top_rows(counts, ["word"], [F.desc("tf"), "file_name"], count)
-    words = scoring.vocabulary(counts, scoring.count_documents(corpus))
-    return best.join(words.hint("merge"), "word").select(
+    return best.join(scoring.corpus_idf(corpus).hint("merge"), "word").select(
         "word", "place", "file_name", (F.col("tf") * F.col("idf")).alias("tfidf"), "doc_freq"
     )
 

@@ -91,6 +91,21 @@ def with_idf(frequencies: DataFrame, num_docs: Column | int) -> DataFrame:
     return frequencies.withColumn("idf", F.log(F.lit(num_docs) / F.col("doc_freq")))
 
 
+def distinct_words(texts: DataFrame, text: str = "content", tokenizer: Tokenizer = whitespace_tokens) -> DataFrame:
+    """One row per document and ``word`` in it: `term_counts` without the cost of counting."""
+    return texts.withColumn("word", F.explode(F.array_distinct(tokenizer(F.col(text))))).drop(text)
+
+
+def document_frequencies(terms: DataFrame) -> DataFrame:
+    """Each word's ``doc_freq``, from one row per document and word."""
+    return terms.groupBy("word").agg(F.count("*").alias("doc_freq"))
+
+
+def corpus_idf(corpus: DataFrame) -> DataFrame:
+    """Each word of the ``content`` column, with its ``doc_freq`` and ``idf``."""
+    return with_idf(document_frequencies(distinct_words(corpus)), count_documents(corpus))
+
+
 def vocabulary(counts: DataFrame, num_docs: Column | int) -> DataFrame:
     """One row per word: ``doc_freq``, ``total_count`` and ``idf``."""
     words = counts.groupBy("word").agg(
@@ -110,9 +125,9 @@ def score(counts: DataFrame, weights: Lookup, *, keep_unknown: bool = False) ->
     return weighted.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
-def score_counts(counts: DataFrame, num_docs: Column | int) -> DataFrame:
-    """Score word counts against their own document frequencies."""
-    scores = score(counts, word_weights(vocabulary(counts, num_docs)))
+def score_counts(counts: DataFrame, num_docs: Column | int, frequencies: DataFrame) -> DataFrame:
+    """Add ``doc_freq``, ``tf``, ``idf`` and ``tfidf`` to word counts, given their `document_frequencies`."""
+    scores = score(counts, word_weights(with_idf(frequencies, num_docs)))
     return scores.select(*counts.columns, "doc_freq", "tf", "idf", "tfidf")
 
 
@@ -124,7 +139,8 @@ def tfidf(
 ) -> DataFrame:
     """Score every word of every document. `num_docs` overrides the corpus size."""
     size = count_documents(texts) if num_docs is None else num_docs
-    return score_counts(term_counts(texts, text, tokenizer), size)
+    frequencies = document_frequencies(distinct_words(texts, text, tokenizer))
+    return score_counts(term_counts(texts, text, tokenizer), size, frequencies)
 
 
 def corpus_size(texts: DataFrame, text: str = "content") -> DataFrame:

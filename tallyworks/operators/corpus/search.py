@@ -26,7 +26,7 @@ def ranked_search(corpus: DataFrame, requests: DataFrame, count: int = 10) -> Da
     terms = _request_terms(requests)
     hits = checkpoint(scoring.term_counts(corpus).join(terms.select("word").distinct(), "word", "left_semi"))
     matches = (
-        scoring.score_counts(hits, scoring.count_documents(corpus))
+        scoring.score_counts(hits, scoring.count_documents(corpus), scoring.document_frequencies(hits))
         .join(terms, "word")
         .groupBy("request_id", "file_name")
         .agg(F.sum("tfidf").alias("score"), F.count("*").alias("n_terms"))

@@ -14,7 +14,7 @@ from tallyworks.functions.numeric import array_sum, in_units_of, quotient
 from tallyworks.operators.corpus.vectors import FIRST_SHARED_ID, entries, rarest_first_ids, vector_space
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ranking import top_rows
-from tallyworks.session import spread
+from tallyworks.partitions import spread
 from tallyworks.sources.scratch import checkpoint
 
 # A long list of files is joined in slices of about this many, each under its own shuffle key.

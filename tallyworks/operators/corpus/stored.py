@@ -115,9 +115,8 @@ class FrozenWeights:
 
 
 def _frequencies(corpus: DataFrame) -> dict[str, DataFrame]:
-    counts = scoring.term_counts(corpus.select("content"))
     return {
-        "doc_freqs": counts.groupBy("word").agg(F.count("*").alias("doc_freq")),
+        "doc_freqs": scoring.document_frequencies(scoring.distinct_words(corpus)),
         "corpus_size": corpus.agg(F.count("*").alias("num_docs")),
     }
 

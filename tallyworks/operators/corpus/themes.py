@@ -71,10 +71,11 @@ def _starting_themes(vectors: DataFrame, columns: int, count: int, seed: int) ->
     return _as_shares(np.pad(columns * leaning**2, ((0, count - len(leaning)), (0, 0))), axis=1)
 
 
-def _telling_words(counts: DataFrame, corpus: DataFrame) -> pa.Table:
+def _telling_words(corpus: DataFrame) -> pa.Table:
     most = F.greatest(F.lit(2), _COMMON_SHARE * scoring.count_documents(corpus))
-    telling = counts.groupBy("word").count().where(F.col("count").between(2, most))
-    words = telling.orderBy(F.desc("count"), "word").limit(MODEL_WORDS).select("word").toArrow()
+    frequencies = scoring.document_frequencies(scoring.distinct_words(corpus, tokenizer=search_words))
+    telling = frequencies.where(F.col("doc_freq").between(2, most))
+    words = telling.orderBy(F.desc("doc_freq"), "word").limit(MODEL_WORDS).select("word").toArrow()
     return words.append_column("word_id", pa.array(np.arange(len(words))))
 
 
@@ -94,7 +95,7 @@ def discover_themes(corpus: DataFrame, count: int = 8, seed: int = 0) -> Themes:
     """
     spark = corpus.sparkSession
     counts = scoring.term_counts(corpus.select("file_name", "content"), tokenizer=search_words)
-    words, themes = _telling_words(counts, corpus), np.empty((0, 0))
+    words, themes = _telling_words(corpus), np.empty((0, 0))
     files = corpus.select("file_name", F.lit(None).cast("array<double>").alias("shares"))
     if len(words):
         vectors = checkpoint(

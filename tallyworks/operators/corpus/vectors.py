@@ -46,8 +46,7 @@ def vector_space(corpus: DataFrame, with_ids: Callable[[DataFrame], DataFrame] =
     equal vectors.
     """
     counts = scoring.term_counts(corpus.select("file_name", "content"))
-    words = scoring.vocabulary(counts, scoring.count_documents(corpus)).drop("total_count")
-    weights = scoring.word_weights(with_ids(words), "word_id")
+    weights = scoring.word_weights(with_ids(scoring.corpus_idf(corpus)), "word_id")
     scores = F.col("entries.tfidf")
     squares = F.transform(scores, lambda score: score * score)
     vectors = (

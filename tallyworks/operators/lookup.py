@@ -1,5 +1,6 @@
 """Joining a per-key summary back to the rows, whatever its size and however skewed the keys."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from tallyworks.functions.numeric import sum_of
 from tallyworks.sources.scratch import measured_checkpoint
 
+_log = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 64 << 20
 _FIELD_BYTES = 8
 
@@ -44,6 +47,7 @@ class Lookup:
         self.rows, self.totals = measured_checkpoint(
             summary, size=F.sum(self._row_bytes), weight=F.sum(self._weight), **metrics
         )
+        _log.info("the summary by %s holds %d bytes", ", ".join(keys), self.totals["size"] or 0)
 
     def attach(self, facts: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
         """Add the summary's columns to each row of `facts`, which may be read twice."""

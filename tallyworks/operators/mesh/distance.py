@@ -1,11 +1,12 @@
 """Shortest paths from every cell to the pressure front, going around holes.
 
 Moving one cell per Spark job would take as many jobs as a mesh is wide. Instead each pass
-searches every tile to the end, then carries what it found along whole straight lines of cells.
-The number of passes so depends on how winding the paths are, not on their length. A mesh drops
-out as soon as no tile has news for another.
+searches every tile to the end, and every few passes a sweep carries what was found along whole
+straight lines of cells. The number of passes thus depends on how winding the paths are, not on
+their length. A mesh drops out as soon as no tile has news for another.
 """
 
+import logging
 from functools import reduce
 
 import numpy as np
@@ -15,10 +16,15 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import is_positive, quotient
 from tallyworks.operators.mesh.grid import PLACE, TILE, in_tiles
-from tallyworks.sources.scratch import measured_checkpoint, scratch_table
+from tallyworks.partitions import spread
+from tallyworks.sources.scratch import checkpoint, measured_checkpoint
+
+_log = logging.getLogger(__name__)
 
 # A line of cells is swept in pieces of at most this length; the tiles link the pieces.
 LINE_PIECE = 1 << 20
+# A sweep costs several tile passes, and meshes that are a few tiles wide settle without one.
+_PASSES_PER_SWEEP = 4
 _CELL = ["mesh_id", "elem_id", *PLACE]
 _SEARCHED = "mesh_id bigint, elem_id bigint, ix int, iy int, iz int, hops bigint, nearest bigint, is_news boolean"
 _UNREACHED = np.iinfo(np.int64).max
@@ -87,14 +93,16 @@ def front_distance(elements: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        searched, found = measured_checkpoint(
-            in_tiles(cells).groupBy(*TILE).applyInArrow(_search_tile, _SEARCHED), news=F.count_if("is_news")
-        )
+        tiles = spread(in_tiles(cells), *TILE).groupBy(*TILE)
+        searched, found = measured_checkpoint(tiles.applyInArrow(_search_tile, _SEARCHED), news=F.count_if("is_news"))
+        _log.info("pass %d improved %d border cells", len(finished) + 1, found["news"])
         if not found["news"]:
             break
-        open_meshes = scratch_table(searched.where("is_news").select("mesh_id").distinct())
+        open_meshes = checkpoint(searched.where("is_news").select("mesh_id").distinct())
         finished.append(searched.join(open_meshes, "mesh_id", "left_anti"))
-        cells = reduce(_sweep, PLACE, searched.join(open_meshes, "mesh_id", "left_semi"))
+        cells = searched.join(open_meshes, "mesh_id", "left_semi")
+        if len(finished) % _PASSES_PER_SWEEP == 0:
+            cells = reduce(_sweep, PLACE, cells)
     return reduce(DataFrame.unionByName, finished, searched).select(
         "elem_id", "mesh_id", F.col("hops").cast("int"), F.col("nearest").alias("nearest_elem_id")
     )

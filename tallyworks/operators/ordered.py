@@ -6,6 +6,7 @@ Keys must not be null, and the order must be unique within a sequence.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -15,13 +16,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import quotient, row_in_partition
+from tallyworks.partitions import in_ordered_parts, task_count
 from tallyworks.sources.scratch import checkpoint
-from tallyworks.sources.text_files import in_ordered_parts
 
+# A block spans this many positions, and as many again for each further batch of shuffle partitions.
 BLOCK_SIZE = 1 << 14
+_PARTITIONS_PER_STEP = 256
 _BLOCK = "_block"
 
 
+def _block_size(rows: DataFrame) -> int:
+    """Larger blocks for larger jobs, so that even the longest sequence has few carry rows."""
+    return BLOCK_SIZE * math.ceil(task_count(rows.sparkSession) / _PARTITIONS_PER_STEP)
+
+
 class Carried(NamedTuple):
     """An order-dependent column, in two halves.
 
@@ -94,8 +102,8 @@ class Sequences:
 
     @classmethod
     def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Sequences":
-        """Cut every `BLOCK_SIZE` values of an integer position."""
-        return cls.by_block(rows, keys, [position], quotient(F.col(position), BLOCK_SIZE))
+        """Cut an integer position at even steps, which needs neither a sample nor a checkpoint."""
+        return cls.by_block(rows, keys, [position], quotient(F.col(position), _block_size(rows)))
 
     @classmethod
     def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -136,13 +144,13 @@ def over_neighbours(
     Rows near a block's edge are copied into the adjacent block and dropped again afterwards.
     `columns` gets a window ordered by position.
     """
-    place = F.col(position)
-    touched = F.sequence(quotient(place - reach, BLOCK_SIZE), quotient(place + reach, BLOCK_SIZE))
+    place, size = F.col(position), _block_size(rows)
+    touched = F.sequence(quotient(place - reach, size), quotient(place + reach, size))
     window = Window.partitionBy(*keys, _BLOCK).orderBy(position)
     return (
         rows.withColumn(_BLOCK, F.explode(touched))
         .withColumns(dict(columns(window)))
-        .where(F.col(_BLOCK) == quotient(place, BLOCK_SIZE))
+        .where(F.col(_BLOCK) == quotient(place, size))
         .drop(_BLOCK)
     )
 

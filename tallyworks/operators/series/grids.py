@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.lookup import Lookup
-from tallyworks.session import task_count
-from tallyworks.sources.text_files import in_ordered_parts
+from tallyworks.partitions import in_ordered_parts
 
 Function = Callable[[Column], Column]
 
@@ -99,7 +98,7 @@ def grid_indices(grids: DataFrame) -> DataFrame:
     """
     spans = grids.withColumns({"i": F.lit(1).cast("bigint"), "_last": F.col("ngrid")})
     chunks = _subdivided(_subdivided(spans, CHUNK_POINTS**2), CHUNK_POINTS)
-    dealt = in_ordered_parts(chunks, [*grids.columns, "i"], task_count(grids.sparkSession))
+    dealt = in_ordered_parts(chunks, [*grids.columns, "i"], merge_small=False)
     return _subdivided(dealt, 1).drop("_last")
 
 

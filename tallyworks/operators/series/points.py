@@ -4,7 +4,8 @@ Raw *samples* are ``(series_id, i, x, y, received_at)`` rows that may be broken,
 corrected. `clean_points` reduces them to the *points* that all other functions here take.
 """
 
-from collections.abc import Callable
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -65,27 +66,22 @@ def smoothed_slope(points: DataFrame, reach: int = 5) -> DataFrame:
     def fetch(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(F.struct("i", "x", "y"), shift).over(window) for name, shift in shifts.items()}
 
-    def from_own_point(other: Column) -> Column:
-        step = F.struct((other["x"] - F.col("x")).alias("dx"), (other["y"] - F.col("y")).alias("dy"))
-        return F.when(F.abs(other["i"] - F.col("i")) <= reach, step)
+    steps = {}
+    for name in shifts:
+        is_near = F.abs(F.col(name)["i"] - F.col("i")) <= reach
+        steps[f"{name}_used"] = F.when(is_near, 1).otherwise(0)
+        for axis in ("x", "y"):
+            steps[f"{name}_d{axis}"] = F.when(is_near, F.col(name)[axis] - F.col(axis)).otherwise(0.0)
 
-    def total(term: Callable[[Column], Column]) -> Column:
-        return sum_of(F.coalesce(term(F.col(name)), F.lit(0)) for name in shifts)
+    def total(*factors: str) -> Column:
+        return sum_of(reduce(operator.mul, (F.col(f"{name}_{factor}") for factor in factors)) for name in shifts)
 
-    n, dx, dy = F.col("n_used"), F.col("dx"), F.col("dy")
-    slope = F.try_divide(n * F.col("dx_dy") - dx * dy, n * F.col("dx_dx") - dx * dx)
+    n, dx = (1 + total("used")).cast("bigint"), total("dx")
+    slope = F.try_divide(n * total("dx", "dy") - dx * total("dy"), n * total("dx", "dx") - dx * dx)
     return (
         over_neighbours(points, SERIES, "i", reach, fetch)
-        .withColumns({name: from_own_point(F.col(name)) for name in shifts})
-        .select(
-            *POINT,
-            (1 + total(lambda step: step.isNotNull().cast("bigint"))).alias("n_used"),
-            total(lambda step: step["dx"]).alias("dx"),
-            total(lambda step: step["dy"]).alias("dy"),
-            total(lambda step: step["dx"] * step["dx"]).alias("dx_dx"),
-            total(lambda step: step["dx"] * step["dy"]).alias("dx_dy"),
-        )
-        .select(*POINT, n, F.when(n >= 3, slope).alias("slope"))
+        .withColumns(steps)
+        .select(*POINT, n.alias("n_used"), F.when(n >= 3, slope).alias("slope"))
     )
 
 

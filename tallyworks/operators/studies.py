@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import is_positive
 from tallyworks.operators.ranking import exact_medians, top_rows
-from tallyworks.session import spread
+from tallyworks.partitions import spread
 
 FACTORS = ["blocking_type", "gather_type"]
 CONFIGURATION = ["study_id", *FACTORS]

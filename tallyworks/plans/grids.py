@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import six_decimals
 from tallyworks.operators.series import grids
-from tallyworks.session import run_together, task_count
+from tallyworks.partitions import MOST_PARTS, task_count
+from tallyworks.session import run_together
 from tallyworks.sources import files
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_table, write_table
-from tallyworks.sources.text_files import MOST_PARTS, write_lines
+from tallyworks.sources.text_files import write_lines
 
 _DATA_FILE = ["study_id", "fn_name", "file"]
 _LEAST_POINTS_PER_PART = 10_000

@@ -1,6 +1,7 @@
 """Jobs that score in saved text stages, and that pick up the stages which other jobs left."""
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tallyworks.sources.scratch import checkpoint, scratch_folder
 from tallyworks.sources.tables import load_table, write_table
 from tallyworks.sources.text_files import read_lines, write_lines
 
+_log = logging.getLogger(__name__)
+
 _COUNT, _COUNT_AND_SIZE = ["word_count"], ["word_count", "doc_size"]
 
 
@@ -34,17 +37,16 @@ def _export_word_counts(corpus: DataFrame, counts: DataFrame, output: str) -> No
 class StagedScoring:
     """TF-IDF in three text stages below one folder, each computed from the saved one before it.
 
-    A run records its own id and the corpus size before it writes anything, and stamps a stage
-    with that id once the stage is whole. A resumed run thus trusts neither a half-written stage
-    nor one that an earlier run left.
+    A run records its own id, its source and the corpus size before it writes anything, and stamps
+    a stage with that id once the stage is whole. A resumed run thus trusts neither a half-written
+    stage nor one that another run left.
     """
 
-    def __init__(self, corpus: DataFrame, lines: DataFrame, folder: str):
-        """`corpus` names every file, empty ones too, and `lines` holds their ``(file_name, line)``."""
-        self._corpus = corpus
-        self._lines = lines
+    def __init__(self, spark: SparkSession, source: str, folder: str):
+        self._spark = spark
+        self._source = source
         self._folder = folder
-        self._spark = corpus.sparkSession
+        self._corpus = load_corpus(spark, source)
 
     def run(self, *, resume: bool = False) -> DataFrame:
         """Write the stages, or with `resume` only the missing ones, and return the saved scores."""
@@ -57,6 +59,7 @@ class StagedScoring:
         for stage, write in steps.items():
             stamp = f"{self._folder}/{stage}/_COMPLETE-{run['id']}"
             if not files.exists(self._spark, stamp):
+                _log.info("writing stage %s", stage)
                 write()
                 files.write_marker(self._spark, stamp)
         scores = read_report(self._spark, f"{self._folder}/{TFIDF}")
@@ -65,14 +68,15 @@ class StagedScoring:
     def _begin(self, resume: bool) -> dict:
         path = f"{self._folder}/_RUN"
         saved = files.read_marker(self._spark, path) if resume else None
-        if saved:
+        if saved and json.loads(saved)["source"] == self._source:
             return json.loads(saved)
-        run = {"id": uuid.uuid4().hex, "num_docs": self._corpus.count()}
+        run = {"id": uuid.uuid4().hex, "source": self._source, "num_docs": self._corpus.count()}
         files.write_marker(self._spark, path, json.dumps(run))
         return run
 
     def _write_counts(self) -> None:
-        _export_word_counts(self._corpus, scoring.line_term_counts(self._lines, split_at_spaces), self._folder)
+        counts = scoring.line_term_counts(load_corpus_by_line(self._spark, self._source), split_at_spaces)
+        _export_word_counts(self._corpus, counts, self._folder)
 
     def _write_sizes(self) -> None:
         counts = read_counts(self._spark, f"{self._folder}/{WORD_COUNT}", _COUNT)
@@ -80,7 +84,9 @@ class StagedScoring:
         write_counts(sized, f"{self._folder}/{DOC_SIZE}", _COUNT_AND_SIZE)
 
     def _write_scores(self, num_docs: int) -> None:
-        write_report(scoring.score_counts(self._sized(), num_docs), f"{self._folder}/{TFIDF}")
+        counts = self._sized()
+        scores = scoring.score_counts(counts, num_docs, scoring.document_frequencies(counts))
+        write_report(scores, f"{self._folder}/{TFIDF}")
 
     def _sized(self) -> DataFrame:
         return read_counts(self._spark, f"{self._folder}/{DOC_SIZE}", _COUNT_AND_SIZE)
@@ -95,8 +101,7 @@ def tfidf_staged(
     that a stopped run finished. Files whose names hold ``@``, a tab or a line end count towards
     the corpus size but are only listed, in ``rejected_files``.
     """
-    corpus, lines = load_corpus(spark, data_dir), load_corpus_by_line(spark, data_dir)
-    return StagedScoring(corpus, lines, output or scratch_folder(spark, "stages")).run(resume=resume)
+    return StagedScoring(spark, data_dir, output or scratch_folder(spark, "stages")).run(resume=resume)
 
 
 def write_keyed_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Session set-up and use of the session's parallelism."""
+"""Setting up a session, and running independent actions in it side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,16 +44,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have when its input's size says nothing about its work."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle rows that are about to multiply, into partitions that Spark won't merge as too small."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at once; return their results or raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -14,13 +14,13 @@ def _in_files(spark: SparkSession, data_dir: str, name: str, pieces: int, spare_
     """A folder that holds the table in enough files for the pieces, and those files.
 
     A large table already is such a folder and is read where it lies. A smaller one is copied to
-    `spare_folder` once, in its stored order, so that a restart finds the same files.
+    `spare_folder` in its stored order, and a restart finds the same files unless the table changed.
     """
     path = table_path(data_dir, name)
     parts = files.matching(spark, path, "*.parquet")
     if len(parts) >= pieces:
         return path, parts
-    marker = f"{spare_folder}/_{name}"
+    marker = f"{spare_folder}/_{name}-{files.fingerprint(spark, path)}"
     copy = files.read_marker(spark, marker)
     if not copy:
         rows, copy = load_table(spark, data_dir, name), f"{spare_folder}/{name}-{uuid.uuid4().hex}"
@@ -33,7 +33,8 @@ def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch:
     """Stream the Parquet files that are in a folder or arrive there, with the named table's schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores files that are a week older than the newest one that it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(files.literal(folder))
+    # A glob, unlike a plain folder, lets a restarted job carry on from another folder.
+    return reader.option("maxFileAge", "36500d").parquet(f"{files.literal(folder)}/*.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int, spare_folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Listings and small marker files, on any file system that the session can reach."""
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,14 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes with the place, size or modification time of a file or folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    facts = f"{status.getPath().toString()} {status.getModificationTime()} {total_bytes(spark, path)}"
+    return hashlib.sha256(facts.encode()).hexdigest()[:16]
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below the folder that match a glob."""
     file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")

@@ -5,6 +5,7 @@ just the rows that changed, so its cost follows the change and not the table; re
 the rows that a later load replaced. One writer at a time is assumed.
 """
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from tallyworks.functions.numeric import all_of
 from tallyworks.session import run_together
 from tallyworks.sources import files
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 _CHANGES, _WHOLE = "changes", "whole"
 LOADS_BEFORE_COMPACTION = 32
@@ -130,3 +133,4 @@ class Store:
 
         run_together(self.spark, [partial(write, name) for name in contents])
         files.write_marker(self.spark, f"{folder}/{_MARKER}")
+        _log.info("stored load %d in %s", number, folder)

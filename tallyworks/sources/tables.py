@@ -54,6 +54,8 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"input table not found: {table_path(data_dir, name)!r}")
     return spark.read.schema(SCHEMAS[name]).parquet(files.literal(table_path(data_dir, name)))
 
 

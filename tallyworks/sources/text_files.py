@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import row_in_partition
-from tallyworks.session import task_count
+from tallyworks.partitions import in_ordered_parts
 from tallyworks.sources import files
 
-# Part numbers have five digits; with more parts, name order would no longer be line order.
-MOST_PARTS = 100_000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -30,17 +28,6 @@ def write_lines(rows: DataFrame, line: Column, folder: str, *, partition_by: Seq
     writer.partitionBy(*partition_by).text(folder)
 
 
-def in_ordered_parts(rows: DataFrame, order: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Sort rows into consecutive ranges, few enough for their part files to sort by name.
-
-    Unless a number of `parts` is given, Spark merges ranges that turn out small.
-    """
-    if (parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) > MOST_PARTS:
-        parts = MOST_PARTS
-    ranges = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
-    return ranges.sortWithinPartitions(*order)
-
-
 def write_sorted_lines(
     rows: DataFrame, line: Column, order: Sequence[str], folder: str, *, partition_by: Sequence[str] = ()
 ) -> None:
@@ -49,8 +36,8 @@ def write_sorted_lines(
     With `partition_by` each group gets its own subfolder, and a large group is still written by
     many tasks. Sorting reads `rows` twice, so checkpoint them if they are costly.
     """
-    parts = task_count(rows.sparkSession) if partition_by else None
-    write_lines(in_ordered_parts(rows, [*partition_by, *order], parts), line, folder, partition_by=partition_by)
+    ordered = in_ordered_parts(rows, [*partition_by, *order], merge_small=not partition_by)
+    write_lines(ordered, line, folder, partition_by=partition_by)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

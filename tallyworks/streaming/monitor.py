@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.session import settings, task_count
+from tallyworks.partitions import task_count
+from tallyworks.session import settings
 from tallyworks.sources import files
 from tallyworks.sources.feeds import stream_table
 from tallyworks.sources.store import Store, Table

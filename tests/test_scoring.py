@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus import index
 from tallyworks.operators.corpus import scoring as operators
-from tallyworks.plans import retrieval, scoring, stages
-from tests.support import assert_rows, rows_of, write_files, written_lines
+from tallyworks.plans import retrieval, scoring, stages, stages_sql
+from tallyworks.session import settings
+from tallyworks.sources.corpus_folder import load_corpus_by_line
+from tests.odd_tables import ODD_TEXTS, START
+from tests.support import assert_matches_sql, assert_rows, data_folder, rows_of, write_files, written_lines
 
 CORPUS = {
     "doc1": "Lorem ipsum dolor ipsum sit ipsum\n",
@@ -57,16 +60,27 @@ def test_a_word_in_every_document_scores_zero_unless_the_size_is_overridden(spar
     assert_rows(operators.tfidf(texts, num_docs=4).select("id", "tfidf"), [(1, math.log(2)), (2, math.log(2))])
 
 
-def test_stages_are_written_as_keyed_lines_and_replaced(spark, tmp_path):
+@pytest.mark.parametrize("resume", [False, True])
+def test_stages_are_written_as_keyed_lines_and_replaced(spark, tmp_path, resume):
     output = tmp_path / "out"
     stages.tfidf_staged(spark, write_files(tmp_path / "old", CORPUS), str(output))
-    scores = stages.tfidf_staged(spark, write_files(tmp_path / "new", {"d": "b a b", "x@y": "a"}), str(output))
+    other_corpus = write_files(tmp_path / "new", {"d": "b a b", "x@y": "a"})
+    scores = stages.tfidf_staged(spark, other_corpus, str(output), resume=resume)
     assert written_lines(output / "WordCount") == ["a@d\t1", "b@d\t2"]
     assert written_lines(output / "DocSize") == ["a@d\t1/3", "b@d\t2/3"]
     assert_rows(spark.read.parquet(str(output / "rejected_files")), [("x@y",)])
     assert_rows(scores, [("d", "a", 1, 3, math.log(2) / 3), ("d", "b", 2, 3, 2 * math.log(2) / 3)])
 
 
+def test_a_folder_read_in_small_splits_scores_like_its_packed_table(spark, tmp_path):
+    texts = {f"a+b %{number}": text * 9 for number, text in enumerate(ODD_TEXTS) if not text.startswith("\ufeff")}
+    packed = data_folder(tmp_path / "packed", corpus_files=[(name, START, None, text) for name, text in texts.items()])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        lines = load_corpus_by_line(spark, write_files(tmp_path / "files", texts))
+        assert_rows(lines, rows_of(load_corpus_by_line(spark, packed)))
+    assert_matches_sql(stages.tfidf_staged(spark, str(tmp_path / "files")), stages_sql.TFIDF_STAGED, packed)
+
+
 def test_resuming_trusts_only_the_stopped_runs_whole_stages(spark, tmp_path, monkeypatch):
     output, folder = tmp_path / "out", write_files(tmp_path / "new", CORPUS)
     stages.tfidf_staged(spark, write_files(tmp_path / "old", {"stale": "words"}), str(output))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus.stored import FrozenWeights, StoredCorpus, StoredStatistics
 from tallyworks.operators.series.stored import StoredSeries
-from tallyworks.plans import corpus_updates_sql, series, series_sql
+from tallyworks.plans import corpus_updates_sql, monitors, series, series_sql
 from tallyworks.sources.tables import load_table
-from tests.support import assert_matches_sql, assert_rows, sql_rows
+from tests.odd_tables import START
+from tests.support import assert_matches_sql, assert_rows, data_folder, sql_rows
 
 
 @pytest.fixture
@@ -67,3 +68,13 @@ def test_repeating_series_loads_changes_nothing(spark, odd_dir, tmp_path):
     assert_matches_sql(store.read("points").drop("received_at"), points, odd_dir)
     rejected = f"SELECT series_id, n_rejected FROM ({series_sql.SERIES_UPSERT}) WHERE n_rejected > 0"
     assert_rows(store.read("rejected").groupBy("series_id").agg(F.count("*")), sql_rows(rejected, odd_dir))
+
+
+@pytest.mark.parametrize(
+    "job, column, value", [(series.series_upsert, "n_points", 3), (monitors.stream_series_derivative, "dydx", 2.0)]
+)
+def test_a_second_delivery_adds_to_the_same_output(spark, tmp_path, as_if_large, job, column, value):
+    for name, indices in {"first": [1, 2], "second": [3]}.items():
+        folder = data_folder(tmp_path / name, series_points=[(1, i, 1.0 * i, 2.0 * i, START) for i in indices])
+        result = job(spark, folder, str(tmp_path / "out"))
+    assert_rows(result.select(column), [(value,)])
