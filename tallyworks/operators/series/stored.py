@@ -27,14 +27,15 @@ class StoredSeries:
         Samples name the ``source`` file that brought them, so a file that is loaded again is not
         counted or quarantined twice.
         """
-        stored = self.store.read("points").select(*POINT, points.sample_version().alias("stored"))
-        is_newer = F.col("stored").isNull() | (points.sample_version() > F.col("stored"))
+        offered = points.clean_points(samples).withColumn("version", points.sample_version())
+        stored = self.store.read_with_replaced("points").withColumn("version", points.sample_version())
+        is_no_news = [*(offered[name] == stored[name] for name in POINT), offered["version"] <= stored["version"]]
         received = samples.groupBy("source", *SERIES).agg(
             F.count("*").alias("n_rows"), F.count_if(~points.is_usable()).alias("n_rejected")
         )
         self.store.commit(
             {
-                "points": points.clean_points(samples).join(stored, POINT, "left").where(is_newer),
+                "points": offered.join(stored, is_no_news, "left_anti"),
                 "received": received,
                 "rejected": samples.where(~points.is_usable()),
             }

@@ -40,6 +40,14 @@ READ_KEYED_TEXT = r"""
            CASE WHEN status = 'ok' AND stage IN ('TF', 'IDF') THEN try_cast(value AS DOUBLE) END AS score
     FROM judged"""
 
+STAGE_SIZE_AUDIT = f"""
+    WITH kept AS (
+        SELECT * FROM ({READ_KEYED_TEXT}) WHERE doc_size IS NOT NULL
+        QUALIFY line_no = max(line_no) OVER (PARTITION BY job_id, doc, word))
+    SELECT job_id, doc, max(doc_size) AS stated_size, sum(word_count)::BIGINT AS counted_size,
+           stated_size - counted_size AS n_lost, count(DISTINCT doc_size) > 1 AS sizes_disagree
+    FROM kept GROUP BY job_id, doc HAVING n_lost <> 0 OR sizes_disagree"""
+
 COMBINE_SCORES = f"""
     SELECT job_id, doc, word, product(score) AS score,
            count(*) FILTER (stage = 'TF') AS n_tf, count(*) FILTER (stage = 'IDF') AS n_idf

@@ -1,6 +1,6 @@
 """Parquet tables that are updated by key, several at a time, without ever being half-written.
 
-Each load goes to a new numbered folder and counts only once its marker file exists. A load holds
+Each load goes to new numbered folders and counts only once its marker file exists. A load holds
 just the rows that changed, so its cost follows the change and not the table; readers leave out
 the rows that a later load replaced. One writer at a time is assumed.
 """
@@ -9,7 +9,8 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tallyworks.sources import files
 
 _log = logging.getLogger(__name__)
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_committed"
 _CHANGES, _WHOLE = "changes", "whole"
 LOADS_BEFORE_COMPACTION = 32
 
@@ -43,17 +44,19 @@ class Table:
     owner: str | None = None
 
 
-@dataclass(frozen=True)
-class _Load:
+class _Load(NamedTuple):
     number: int
     scope: str
-    folder: str
+    attempt: str
 
     @classmethod
-    def from_marker(cls, marker: str) -> "_Load":
-        folder = marker.removesuffix(f"/{_MARKER}")
-        number, scope, _ = folder.rsplit("/", 1)[1].split("-")
-        return cls(int(number), scope, folder)
+    def from_marker(cls, path: str) -> "_Load":
+        number, scope, attempt = path.rsplit("/", 1)[1].split("-")
+        return cls(int(number), scope, attempt)
+
+    @property
+    def marker(self) -> str:
+        return f"{_MARKERS}/{self.number:012d}-{self.scope}-{self.attempt}"
 
 
 class Store:
@@ -81,19 +84,18 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later loads don't change the returned DataFrame."""
         table, live = self.tables[name], self._live_loads()
-        loads = self._holding(name, live)
-        if not loads:
-            fields = StructType.fromDDL(table.schema)
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-        if not table.key:
-            return self._scan(name, loads if table.key is APPEND else loads[-1:]).drop("_load")
-        rows, owner = self._scan(name, loads), table.owner or name
-        if replacing := self._holding(owner, live[live.index(loads[0]) + 1 :]):
+        loads, owner = self._holding(name, live), table.owner or name
+        rows = self._scan(name, loads[-1:] if table.key == REPLACE else loads)
+        if table.key and loads and (replacing := self._holding(owner, live[live.index(loads[0]) + 1 :])):
             later = self._scan(owner, replacing)
             same_key = all_of(rows[column] == later[column] for column in table.key)
             rows = rows.join(later, same_key & (rows["_load"] < later["_load"]), "left_anti")
         return rows.drop("_load")
 
+    def read_with_replaced(self, name: str) -> DataFrame:
+        """The current rows and possibly ones that they replaced: a plain scan, for rows with their own version."""
+        return self._scan(name, self._holding(name, self._live_loads())).drop("_load")
+
     def compact(self) -> None:
         """Rewrite the current rows as one load, so that readers can skip all earlier ones."""
         if len(self._live_loads()) > 1:
@@ -101,11 +103,15 @@ class Store:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. Expiring them is left to the store's owner."""
-        live = self._live_loads()
-        return [load.folder for load in self._loads() if load not in live]
+        loads, live = self._loads(), self._live_loads()
+        old = [load for load in loads if load not in live]
+        return [self._path(name, load) for name in self.tables for load in self._holding(name, old)]
+
+    def _path(self, name: str, load: _Load) -> str:
+        return f"{self.folder}/{name}/_load={load.number}/_attempt={load.attempt}"
 
     def _loads(self) -> list[_Load]:
-        return [_Load.from_marker(path) for path in files.matching(self.spark, self.folder, f"*/{_MARKER}")]
+        return [_Load.from_marker(path) for path in files.matching(self.spark, self.folder, f"{_MARKERS}/[0-9]*")]
 
     def _live_loads(self) -> list[_Load]:
         loads = self._loads()
@@ -113,24 +119,24 @@ class Store:
         return loads[start:]
 
     def _holding(self, name: str, loads: Sequence[_Load]) -> list[_Load]:
-        return [load for load in loads if files.exists(self.spark, f"{load.folder}/{name}")]
+        return [load for load in loads if files.exists(self.spark, self._path(name, load))]
 
     def _scan(self, name: str, loads: Sequence[_Load]) -> DataFrame:
-        reader = self.spark.read.schema(self.tables[name].schema)
-        scans = (
-            reader.parquet(files.literal(f"{load.folder}/{name}")).withColumn("_load", F.lit(load.number))
-            for load in loads
-        )
-        return reduce(DataFrame.union, scans)
+        """The loads' rows in one scan, with ``_load`` as a partition column."""
+        schema = StructType.fromDDL(f"{self.tables[name].schema}, _load bigint, _attempt string")
+        if not loads:
+            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema[:-1]])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
+        return reader.parquet(*(files.literal(self._path(name, load)) for load in loads)).drop("_attempt")
 
     def _write(self, contents: Mapping[str, DataFrame], number: int, scope: str) -> None:
-        folder = f"{self.folder}/{number:012d}-{scope}-{uuid.uuid4().hex}"
+        load = _Load(number, scope, uuid.uuid4().hex)
 
         def write(name: str) -> None:
             columns = StructType.fromDDL(self.tables[name].schema)
             typed = contents[name].select([F.col(f.name).cast(f.dataType) for f in columns])
-            typed.write.parquet(f"{folder}/{name}")
+            typed.write.parquet(self._path(name, load))
 
         run_together(self.spark, [partial(write, name) for name in contents])
-        files.write_marker(self.spark, f"{folder}/{_MARKER}")
-        _log.info("stored load %d in %s", number, folder)
+        files.write_marker(self.spark, f"{self.folder}/{load.marker}")
+        _log.info("stored load %d in %s", number, self.folder)

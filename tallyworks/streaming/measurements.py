@@ -12,6 +12,8 @@ from tallyworks.operators.series.points import POINT
 from tallyworks.sources.store import Table
 from tallyworks.streaming.monitor import Monitor
 
+_STRETCH_BITS = 3
+
 
 class DerivativeMonitor(Monitor):
     """Central differences of series whose samples come late, twice or corrected."""
@@ -20,22 +22,24 @@ class DerivativeMonitor(Monitor):
     tables = {"derivatives": Table("series_id bigint, i bigint, x double, dydx double", POINT)}
 
     def updates(self, samples: DataFrame) -> DataFrame:
-        """Each index keeps the latest sample of itself and of both neighbours.
+        """Each stretch of a few indices keeps their latest samples, and those just beyond its two ends.
 
-        State is thus keyed by point and not by series, and one sample revises just three rows. A
+        State is thus never keyed by a whole series, and a sample revises at most two stretches. A
         null ``dydx`` withdraws an earlier value.
         """
-        shifts = {"before": 1, "own": 0, "after": -1}
-        sent = samples.where(points.is_usable()).withColumn("shift", F.explode(F.lit(list(shifts.values()))))
-        latest = (
-            F.max(F.when(F.col("shift") == shift, points.sample_version())).alias(name)
-            for name, shift in shifts.items()
-        )
+        i, first, width = F.col("i"), F.shiftleft("stretch", _STRETCH_BITS), 1 << _STRETCH_BITS
+        touched = F.sequence(F.shiftright(i - 1, _STRETCH_BITS), F.shiftright(i + 1, _STRETCH_BITS))
+        slots = (F.max(F.when(i - first == slot, points.sample_version())) for slot in range(-1, width + 1))
+        before, own, after = (F.col("latest")[F.col("place") + shift] for shift in range(3))
         return (
-            sent.groupBy("series_id", (F.col("i") + F.col("shift")).alias("i"))
-            .agg(*latest)
-            .where(F.col("before").isNotNull() & F.col("own").isNotNull() & F.col("after").isNotNull())
-            .select(*POINT, "own.x", points.slope_between(F.col("before"), F.col("after")).alias("dydx"))
+            samples.where(points.is_usable())
+            .withColumn("stretch", F.explode(touched))
+            .groupBy("series_id", "stretch")
+            .agg(F.array(*slots).alias("latest"))
+            .withColumn("place", F.explode(F.lit(list(range(width)))))
+            .where(before.isNotNull() & own.isNotNull() & after.isNotNull())
+            .select("series_id", first + F.col("place"), own["x"], points.slope_between(before, after))
+            .toDF(*POINT, "x", "dydx")
         )
 
     def result(self) -> DataFrame:

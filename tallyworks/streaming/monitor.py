@@ -1,5 +1,6 @@
 """The common frame of the streaming jobs: state in Spark, results in a `Store`, exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _BYTES_PER_PARTITION = 16 << 20
+# A query copies the session's settings as it starts, so monitors take turns at changing them.
+_STARTING = threading.Lock()
 
 
 class Monitor(ABC):
@@ -65,7 +68,7 @@ class Monitor(ABC):
         chosen = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
         if partitions:
             chosen["spark.sql.shuffle.partitions"] = str(partitions)
-        with settings(self.spark, chosen):
+        with _STARTING, settings(self.spark, chosen):
             return writer.foreachBatch(self._save).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def replay(self, data_dir: str, batches: int) -> DataFrame:

@@ -5,14 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyworks.operators import lookup, ordered
-from tallyworks.operators.corpus import folded, similarity
-from tallyworks.operators.latency import trials
-from tallyworks.operators.mesh import distance, grid
-from tallyworks.operators.series import grids
-from tallyworks.session import build_session, settings
+from tallyworks.session import build_session
 from tests import odd_tables
-from tests.support import data_folder
+from tests.support import data_folder, small_limits
 
 
 @pytest.fixture(scope="session")
@@ -50,21 +45,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Shrink every block, tile and broadcast limit, so that a few rows take the paths of a large table."""
-    monkeypatch.setattr(ordered, "BLOCK_SIZE", 7)
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 200)
-    monkeypatch.setattr(grids, "CHUNK_POINTS", 5)
-    monkeypatch.setattr(grid, "TILE_SIDE", 3)
-    monkeypatch.setattr(distance, "LINE_PIECE", 16)
-    monkeypatch.setattr(trials, "CURVE_BLOCK_BITS", 7)
-    monkeypatch.setattr(similarity, "SLICE_SIZE", 2)
-    monkeypatch.setattr(folded, "FAN_IN", 2)
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, large):
+def as_if_large(spark):
+    """Run the test under `small_limits`."""
+    with small_limits(spark):
         yield

@@ -2,14 +2,22 @@
 
 import importlib.util
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyworks.operators import lookup, ordered
+from tallyworks.operators.corpus import folded, similarity
+from tallyworks.operators.latency import trials
+from tallyworks.operators.mesh import distance, grid
+from tallyworks.operators.series import grids
+from tallyworks.session import settings
 from tallyworks.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -113,3 +121,27 @@ def written_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, taken in name order."""
     text = "".join(part.read_bytes().decode("utf-8-sig") for part in sorted(folder.glob("part-*")))
     return text.split("\n")[:-1]
+
+
+@contextmanager
+def small_limits(spark: SparkSession) -> Iterator[None]:
+    """Shrink every block, tile and broadcast limit, so that a few rows take the paths of a large table.
+
+    The time zone is changed too, as no result may depend on it.
+    """
+    large_data = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, large_data):
+        patch.setattr(ordered, "BLOCK_SIZE", 7)
+        patch.setattr(lookup, "BROADCAST_BYTES", 200)
+        patch.setattr(grids, "CHUNK_POINTS", 5)
+        patch.setattr(grid, "TILE_SIDE", 3)
+        patch.setattr(distance, "LINE_PIECE", 16)
+        patch.setattr(trials, "CURVE_BLOCK_BITS", 7)
+        patch.setattr(similarity, "SLICE_SIZE", 2)
+        patch.setattr(folded, "FAN_IN", 2)
+        yield

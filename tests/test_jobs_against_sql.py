@@ -1,9 +1,12 @@
 """Every job with an exact result, compared with the plain SQL statement beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from tallyworks.cli import JOB_MODULES, jobs_of
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_matches_sql, small_limits, statement_of
 
 # Results that are differences of nearly equal numbers keep fewer digits near zero.
 ABSOLUTE_TOLERANCES = {
@@ -18,27 +21,30 @@ ABSOLUTE_TOLERANCES = {
 }
 
 JOBS = [job for module in JOB_MODULES for job in jobs_of(module)]
-every_job = pytest.mark.parametrize("job", JOBS)
-every_exact_job = pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
 
 
 def check(job, spark, data_dir):
     assert_matches_sql(job(spark, data_dir), statement_of(job), data_dir, ABSOLUTE_TOLERANCES.get(job.__name__, 1e-15))
 
 
-@every_exact_job
-def test_sample_tables(spark, sample_dir, job):
-    check(job, spark, sample_dir)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def checks(request, spark):
+    """The finished checks of all selected jobs on one data folder, the odd one being cut into many pieces.
+
+    Small jobs mostly wait for planning, so several run at once.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    jobs = [case["job"] for case in cases if case["checks"] == request.param]
+    with small_limits(spark) if request.param == "odd" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(check, job, spark, data_dir) for job in jobs}
 
 
-@every_exact_job
-def test_odd_rows_cut_into_many_pieces(spark, odd_dir, as_if_large, job):
-    check(job, spark, odd_dir)
+@pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
+def test_exact_jobs_match_their_sql(checks, job):
+    checks[job].result()
 
 
-@every_job
-def test_empty_tables(spark, empty_dir, job):
-    if statement_of(job):
-        check(job, spark, empty_dir)
-    else:
-        assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("job", [job for job in JOBS if not statement_of(job)])
+def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []

@@ -10,6 +10,7 @@ from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.mesh.links import gather_positions
 from tallyworks.plans import latency, mesh, retrieval, runs, series
 from tallyworks.session import settings
+from tallyworks.sources.store import Store, Table
 from tallyworks.sources.tables import load_table
 
 
@@ -52,6 +53,13 @@ def test_filters_reach_the_scan(spark, odd_dir, plan_of):
     assert "LessThanOrEqual(trial,9)" in plan_of(latency.latency_bandwidth_fit(spark, odd_dir))
 
 
+def test_a_stored_table_takes_two_scans_however_many_loads_it_has(spark, tmp_path, plan_of):
+    store = Store(spark, str(tmp_path), {"numbers": Table("id bigint", ["id"])})
+    for _ in range(4):
+        store.commit({"numbers": spark.range(3, numPartitions=1)})
+    assert plan_of(store.read("numbers")).count("FileScan") == 2
+
+
 def test_six_neighbours_take_one_shuffle(spark, odd_dir, plan_of):
     assert plan_of(mesh.grid_neighbors(spark, odd_dir)).count("Exchange") == 1
 

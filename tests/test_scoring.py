@@ -11,7 +11,16 @@ from tallyworks.plans import retrieval, scoring, stages, stages_sql
 from tallyworks.session import settings
 from tallyworks.sources.corpus_folder import load_corpus_by_line
 from tests.odd_tables import ODD_TEXTS, START
-from tests.support import assert_matches_sql, assert_rows, data_folder, rows_of, write_files, written_lines
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_folder,
+    rows_of,
+    sql_rows,
+    statement_of,
+    write_files,
+    written_lines,
+)
 
 CORPUS = {
     "doc1": "Lorem ipsum dolor ipsum sit ipsum\n",
@@ -39,6 +48,12 @@ def test_the_known_report(spark, tmp_path, as_if_large, job):
     assert report_in(tmp_path / "out" / "TFIDF") == expected
 
 
+@pytest.mark.parametrize("job", [scoring.tfidf, stages.tfidf_staged, scoring.read_corpus_lines])
+def test_the_sample_corpus_as_a_folder_of_files(spark, sample_dir, tmp_path, job):
+    folder = write_files(tmp_path, dict(sql_rows("SELECT file_name, content FROM corpus_files", sample_dir)))
+    assert_matches_sql(job(spark, folder), statement_of(job), sample_dir)
+
+
 @pytest.mark.parametrize("job", [scoring.tfidf, stages.tfidf_staged])
 def test_jobs_refuse_to_run_without_their_folder(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError):

@@ -96,7 +96,7 @@ def test_loads_replace_rows_by_key(spark, tmp_path, monkeypatch, loads_before_co
     assert_rows(store.read("log"), [(1, "a"), (2, "b"), (2, "c")])
     assert_rows(store.read("latest"), [(2, "c")])
     assert store.last_load() == 1
-    assert len(store.superseded_folders()) == (2 if loads_before_compaction == 1 else 0)
+    assert len(store.superseded_folders()) == (4 + 3 if loads_before_compaction == 1 else 0)
 
 
 def test_a_load_that_fails_halfway_changes_no_table(spark, tmp_path):
