@@ -4,7 +4,10 @@ This is prefix filtering with Euclidean bounds (Bayardo, Ma and Srikant, 2007; A
 Karypis, 2014). Words are ordered rarest first, and a vector's *prefix* is its first words up to
 where the rest is shorter than the threshold. Two vectors can reach the threshold only if their
 prefixes share a word, so frequent words take no part in the search, and yet no pair is missed.
-Copies are searched once, as a single vector.
+
+Words that only one file has add nothing to a cosine. Files whose other words agree, such as copies
+and filled-in templates, form a *group* and are searched once. The cosine of two files is then the
+*alignment* of their groups times the *length* that each file has in shared words.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +25,8 @@ SLICE_SIZE = 256
 # Bounds are loosened by this much so that floating-point error cannot cost a pair.
 _SLACK = 1e-8
 _COSINE_DECIMALS = 9
+_PROPORTION_DECIMALS = 11
+_SOUND_DECIMALS = 13
 
 
 def _last_slice() -> Column:
@@ -41,10 +46,20 @@ def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
 
 
-def _grouped_vectors(corpus: DataFrame) -> DataFrame:
-    """The files' vectors, equal ones having the same 128-bit ``group``."""
-    group = F.struct(F.xxhash64("word_ids", "weights").alias("low"), F.xxhash64("weights", "word_ids").alias("high"))
-    return checkpoint(vector_space(corpus, rarest_first_ids).vectors.withColumn("group", group))
+def _shared_parts(corpus: DataFrame, threshold: float) -> DataFrame:
+    """Each file's vector without its private words, if long enough, with its ``length`` and 128-bit ``group``."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the cosine threshold must be above 0 and at most 1")
+    private = F.size(F.filter("word_ids", lambda word_id: word_id < FIRST_SHARED_ID))
+    weights = F.col("weights")
+    proportions = F.transform(weights, lambda weight: in_units_of(F.log(weight / weights[0]), _PROPORTION_DECIMALS))
+    group = F.array(F.xxhash64("word_ids", proportions), F.xxhash64(proportions, "word_ids"))
+    parts = (
+        vector_space(corpus, rarest_first_ids)
+        .vectors.withColumns({name: F.slice(name, private + 1, F.size(name)) for name in ("word_ids", "weights")})
+        .withColumns({"length": F.sqrt(array_sum(F.transform(weights, lambda w: w * w))), "group": group})
+    )
+    return checkpoint(parts).where(F.col("length") >= threshold - _SLACK)
 
 
 def _prefixes(distinct: DataFrame, threshold: float) -> DataFrame:
@@ -54,7 +69,6 @@ def _prefixes(distinct: DataFrame, threshold: float) -> DataFrame:
     later = F.sum(square).over(from_the_end.rowsBetween(Window.unboundedPreceding, -1))
     return (
         distinct.select("vector", entries())
-        .where(F.col("word_id") >= FIRST_SHARED_ID)
         .withColumn("rest", F.sqrt(F.coalesce(later, F.lit(0.0))))
         .where(F.col("rest") * F.col("rest") + square >= threshold**2 - _SLACK)
     )
@@ -83,74 +97,93 @@ def _candidates(distinct: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _similar_groups(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``group_a``, ``group_b`` and the exact ``cosine`` of every candidate pair, once."""
-    distinct = checkpoint(
-        vectors.select("group", "word_ids", "weights")
-        .dropDuplicates(["group"])
-        .withColumn("vector", F.monotonically_increasing_id())
+def _aligned_groups(parts: DataFrame, threshold: float) -> DataFrame:
+    """``group_a``, ``group_b`` and their exact ``alignment``, for the groups whose longest members are similar."""
+    longest = checkpoint(
+        top_rows(parts, ["group"], [F.desc("length")], 1).select(
+            "group", "length", "word_ids", "weights", F.monotonically_increasing_id().alias("vector")
+        )
     )
     products = F.map_zip_with(
         F.map_from_arrays("word_ids_a", "weights_a"),
         F.map_from_arrays("word_ids_b", "weights_b"),
         lambda _, a, b: F.coalesce(a * b, F.lit(0.0)),
     )
-    return checkpoint(
-        _candidates(distinct, threshold)
-        .join(_side(distinct, "a"), "vector_a")
-        .join(_side(distinct, "b"), "vector_b")
-        .select("group_a", "group_b", F.least(array_sum(F.map_values(products)), F.lit(1.0)).alias("cosine"))
+    measured = checkpoint(
+        _candidates(longest, threshold)
+        .join(_side(longest, "a"), "vector_a")
+        .join(_side(longest, "b"), "vector_b")
+        .select("group_a", "group_b", "length_a", "length_b", array_sum(F.map_values(products)).alias("cosine"))
+    )
+    return measured.where(F.col("cosine") >= threshold - _SLACK).select(
+        "group_a", "group_b", (F.col("cosine") / F.col("length_a") / F.col("length_b")).alias("alignment")
     )
 
 
 def _with_itself(groups: DataFrame) -> DataFrame:
     group = F.col("group")
-    return groups.select(group.alias("group_a"), group.alias("group_b"), F.lit(1.0).alias("cosine"))
+    return groups.select(group.alias("group_a"), group.alias("group_b"), F.lit(1.0).alias("alignment"))
+
+
+def _cosine(product: Column) -> Column:
+    """The product without its floating-point noise, so that copies get exactly 1."""
+    return (in_units_of(product, _SOUND_DECIMALS) / 10**_SOUND_DECIMALS).alias("cosine")
 
 
 def similar_pairs(corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every pair ``file_a < file_b`` whose ``cosine``, to nine decimals, reaches the threshold."""
-    vectors = _grouped_vectors(corpus)
-    groups = Lookup(vectors.groupBy("group").agg(F.count("*").alias("list_size")), ["group"], "list_size")
-    links = (
-        _similar_groups(vectors, threshold)
-        .where(in_units_of("cosine", _COSINE_DECIMALS) >= in_units_of(F.lit(threshold), _COSINE_DECIMALS))
-        .unionByName(_with_itself(groups.rows.where(F.col("list_size") > 1)))
+    parts = _shared_parts(corpus, threshold)
+    members = parts.select("group", F.col("file_name").alias("file"), "length")
+    sizes = members.groupBy("group").agg(F.count("*").alias("list_size"), F.max("length").alias("longest"))
+    groups = Lookup(sizes, ["group"], "list_size")
+    links = _aligned_groups(parts, threshold).unionByName(_with_itself(groups.rows.where(F.col("list_size") > 1)))
+    from_one_file = F.col("alignment") * F.col("length_a")
+    half_expanded = (
+        groups.attach(links.withColumnRenamed("group_b", "group"))
+        .join(_side(members, "a"), "group_a")
+        .where(from_one_file * F.col("longest") >= threshold - _SLACK)
     )
-    members = vectors.select("group", F.col("file_name").alias("file"))
-    sliced_members = groups.attach(members).select("group", "file", _own_slice("file").alias("slice"))
-    sliced_links = groups.attach(links.withColumnRenamed("group_b", "group")).withColumn("slice", _every_slice())
-    half_expanded = spread(sliced_links.join(_side(members, "a"), "group_a"), "group", "slice")
+    to_every_slice = spread(spread(half_expanded, "file_a").withColumn("slice", _every_slice()), "group", "slice")
+    in_own_slice = groups.attach(members).select(*members.columns, _own_slice("file").alias("slice"))
     one, other = F.col("file_a"), F.col("file")
     return (
-        half_expanded.join(sliced_members.hint("merge"), ["group", "slice"])
+        to_every_slice.join(in_own_slice.hint("merge"), ["group", "slice"])
         .where((F.col("group_a") != F.col("group")) | (one < other))
-        .select(F.least(one, other).alias("file_a"), F.greatest(one, other).alias("file_b"), "cosine")
+        .select(F.least(one, other), F.greatest(one, other), _cosine(from_one_file * F.col("length")))
+        .toDF("file_a", "file_b", "cosine")
+        .where(in_units_of("cosine", _COSINE_DECIMALS) >= in_units_of(F.lit(threshold), _COSINE_DECIMALS))
     )
 
 
 def related_files(corpus: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
     """Each file's `count` most similar other files, among those that reach the threshold.
 
-    Copies tie, so the first ``count + 1`` names of a group can stand for all of it, and the work
-    stays linear in the number of copies.
+    Every file finds a group's longest members the most similar, so ``count + 1`` of them can stand
+    for the group, and the work stays linear in its size.
     """
-    vectors = _grouped_vectors(corpus)
-    members = vectors.select("group", "file_name")
-    leaders = top_rows(members, ["group"], ["file_name"], count + 1)
-    one_way = _similar_groups(vectors, threshold).where(F.col("cosine") >= threshold)
-    links = one_way.unionByName(one_way.toDF("group_b", "group_a", "cosine")).unionByName(
+    parts = _shared_parts(corpus, threshold)
+    members = parts.select("group", "file_name", "length")
+    leaders = top_rows(members, ["group"], [F.desc("length"), "file_name"], count + 1)
+    one_way = _aligned_groups(parts, threshold)
+    links = one_way.unionByName(one_way.toDF("group_b", "group_a", "alignment")).unionByName(
         _with_itself(leaders.where(F.col("place") == 2))
     )
     offers = links.join(_side(leaders, "b"), "group_b").select(
-        F.col("group_a").alias("group"), F.col("file_name_b").alias("related_file"), "cosine"
+        F.col("group_a").alias("group"),
+        F.col("file_name_b").alias("related_file"),
+        (F.col("alignment") * F.col("length_b")).alias("pull"),
     )
     shortlists = (
-        top_rows(offers, ["group"], [F.desc("cosine"), "related_file"], count + 1)
+        top_rows(offers, ["group"], [in_units_of("pull", _PROPORTION_DECIMALS).desc(), "related_file"], count + 1)
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "related_file", "cosine"))).alias("shortlist"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "related_file", "pull"))).alias("shortlist"))
         .join(members.groupBy("group").count(), "group")
     )
     others = F.filter("shortlist", lambda offer: offer["related_file"] != F.col("file_name"))
-    offered = Lookup(shortlists, ["group"], "count").attach(members)
-    return offered.select("file_name", F.inline(F.slice(others, 1, count))).drop("place")
+    return (
+        Lookup(shortlists, ["group"], "count")
+        .attach(members)
+        .select("file_name", "length", F.inline(F.slice(others, 1, count)))
+        .select("file_name", "related_file", _cosine(F.col("pull") * F.col("length")))
+        .where(F.col("cosine") >= threshold)
+    )

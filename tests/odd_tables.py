@@ -46,6 +46,8 @@ def _with_repeats(random: Random, rows: list[tuple]) -> list[tuple]:
 
 def _corpus(random: Random) -> dict[str, list[tuple]]:
     texts = [*ODD_TEXTS, *(_text(random) for _ in range(20)), *["copy of this w1"] * 7, *["copy of this w2"] * 3]
+    forms = ["form with blanks to fill", "form form with with blanks blanks to to fill fill", "form with blanks to w9"]
+    texts += [f"{forms[n % 3]} " * 4 + f"only{n} " * (n % 5) for n in range(20)]
     names = [f"f{n}" for n in range(len(texts) - len(ODD_NAMES))] + ODD_NAMES
     files = [
         (name, _at(random.randint(0, 3) * 50_000), random.choice([None, "t1", "t1", "T1", ""]), text)
