@@ -23,7 +23,7 @@ from tallyworks.sources.scratch import checkpoint
 # A long list of files is joined in slices of about this many, each under its own shuffle key.
 SLICE_SIZE = 256
 # Bounds are loosened by this much so that floating-point error cannot cost a pair.
-_SLACK = 1e-8
+_SLACK = 1e-6
 _COSINE_DECIMALS = 9
 _PROPORTION_DECIMALS = 11
 _SOUND_DECIMALS = 13
@@ -62,25 +62,30 @@ def _shared_parts(corpus: DataFrame, threshold: float) -> DataFrame:
     return checkpoint(parts).where(F.col("length") >= threshold - _SLACK)
 
 
-def _prefixes(distinct: DataFrame, threshold: float) -> DataFrame:
+def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
     """The entries of each vector's prefix; ``rest`` is the length of all that follows the entry."""
-    square = F.col("weight") * F.col("weight")
-    from_the_end = Window.partitionBy("vector").orderBy(F.desc("word_id"))
-    later = F.sum(square).over(from_the_end.rowsBetween(Window.unboundedPreceding, -1))
+
+    def take_if_needed(so_far: Column, weight: Column) -> Column:
+        taken = so_far["taken"] + (so_far["left"] >= threshold**2 - _SLACK).cast("int")
+        return F.struct(taken.alias("taken"), (so_far["left"] - weight * weight).alias("left"))
+
+    whole = F.col("length") * F.col("length")
+    size = F.aggregate("weights", F.struct(F.lit(0).alias("taken"), whole.alias("left")), take_if_needed)["taken"]
+    used = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("vector").orderBy("word_id"))
     return (
-        distinct.select("vector", entries())
-        .withColumn("rest", F.sqrt(F.coalesce(later, F.lit(0.0))))
-        .where(F.col("rest") * F.col("rest") + square >= threshold**2 - _SLACK)
+        vectors.withColumns({name: F.slice(name, 1, size) for name in ("word_ids", "weights")})
+        .select("vector", "length", entries())
+        .select("vector", "word_id", "weight", F.sqrt(F.greatest(whole - used, F.lit(0.0))).alias("rest"))
     )
 
 
-def _candidates(distinct: DataFrame, threshold: float) -> DataFrame:
+def _candidates(vectors: DataFrame, threshold: float) -> DataFrame:
     """The pairs of vectors that could still reach the threshold, judging by their prefixes.
 
     Beyond the prefix that ends first, that vector is shorter than the threshold, and the other
     is no longer than it was after the last word that they shared.
     """
-    prefixes = checkpoint(_prefixes(distinct, threshold))
+    prefixes = checkpoint(_prefixes(vectors, threshold))
     lists = prefixes.groupBy("word_id").agg(F.count("*").alias("list_size")).where(F.col("list_size") > 1)
     shared = Lookup(lists, ["word_id"], "list_size").attach(prefixes)
     key = ["word_id", "slice"]
