@@ -33,6 +33,7 @@ def _least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
 
 
 def _contract_chunk(edges: pd.DataFrame, level: int) -> pd.DataFrame:
+    """Each node's local ``root``, picked by a hash of the level. A node is ``at_home`` where its edges start."""
     nodes, codes = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
     shuffled = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(level)))
     a, b = np.argsort(shuffled)[codes].reshape(2, -1)

@@ -58,19 +58,24 @@ def _squared_distances(products: list[Column], squared_lengths: np.ndarray) -> C
     return F.array(*(1 - 2 * product + float(length) for product, length in zip(products, squared_lengths)))
 
 
-def _measure(assigned: DataFrame, count: int) -> tuple[DataFrame, dict, list[int]]:
-    """Compare every file with the exact means. Returns the files, totals and the empty clusters."""
-    cluster, names = F.col("cluster_no"), matrix.components(count)
-    assigned, counted = measured_checkpoint(assigned, **{n: F.count_if(cluster == at) for at, n in enumerate(names)})
-    sizes = np.array([counted[name] for name in names])
+def _with_sizes(assigned: DataFrame, count: int) -> tuple[DataFrame, np.ndarray]:
+    """Save an assignment, and count each cluster's files."""
+    members = {f"in_{number}": F.count_if(F.col("cluster_no") == number) for number in range(count)}
+    saved, sizes = measured_checkpoint(assigned, **members)
+    return saved, np.array(list(sizes.values()))
+
+
+def _compare_with_means(assigned: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, dict]:
+    """Each file's exact ``distance`` to its own mean and its ``nearest`` cluster, and totals of both."""
+    cluster, count = F.col("cluster_no"), len(sizes)
     shares = [F.when(cluster == at, 1 / max(int(size), 1)).otherwise(0.0) for at, size in enumerate(sizes)]
     means = matrix.word_sums(assigned, shares)
     squared_lengths = np.where(sizes > 0, matrix.gram_matrix(means.totals, count).diagonal(), np.inf)
     squares, own = F.col("squares"), F.col("squares")[cluster]
     nearest = F.when(F.array_min(squares) < own - _NEGLIGIBLE, _place_of_least(squares)).otherwise(cluster)
-    files, totals = measured_checkpoint(
+    return measured_checkpoint(
         matrix.row_products(assigned, means, count, ["file_name", "cluster_no"])
-        .withColumn("squares", _squared_distances([F.col(name) for name in names], squared_lengths))
+        .withColumn("squares", _squared_distances(list(map(F.col, matrix.components(count))), squared_lengths))
         .select(
             "file_name",
             "cluster_no",
@@ -81,7 +86,6 @@ def _measure(assigned: DataFrame, count: int) -> tuple[DataFrame, dict, list[int
         widest=F.max("distance"),
         farthest_file=F.max(F.struct("distance", "file_name"))["file_name"],
     )
-    return files, totals, np.flatnonzero(sizes == 0).tolist()
 
 
 def _settle(vectors: DataFrame, assigned: DataFrame, count: int) -> DataFrame:
@@ -90,7 +94,9 @@ def _settle(vectors: DataFrame, assigned: DataFrame, count: int) -> DataFrame:
     Every step lowers the summed squared distances, so this ends.
     """
     while True:
-        files, totals, empty = _measure(assigned, count)
+        assigned, sizes = _with_sizes(assigned, count)
+        files, totals = _compare_with_means(assigned, sizes)
+        empty = np.flatnonzero(sizes == 0).tolist()
         can_fill = bool(empty) and totals["widest"] > 0
         if totals["would_move"] <= _MAY_MOVE and not can_fill:
             return files.drop("nearest")

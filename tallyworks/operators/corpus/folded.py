@@ -19,6 +19,7 @@ COLUMNS = 1 << 15
 FAN_IN = 16
 _MOST_PASSES = 12
 _ROTATION_STEPS = 40
+# The iteration stops when no wanted eigenvalue moves by more than this share.
 _SETTLED = 0.01
 _NEGLIGIBLE = 1e-12
 

@@ -24,9 +24,10 @@ from tallyworks.sources.scratch import checkpoint
 SLICE_SIZE = 256
 # Bounds are loosened by this much so that floating-point error cannot cost a pair.
 _SLACK = 1e-6
+# The decimals to which a cosine meets the threshold, two proportions tie, and a cosine is reported.
 _COSINE_DECIMALS = 9
 _PROPORTION_DECIMALS = 11
-_SOUND_DECIMALS = 13
+_REPORTED_DECIMALS = 13
 
 
 def _last_slice() -> Column:
@@ -132,11 +133,15 @@ def _with_itself(groups: DataFrame) -> DataFrame:
 
 def _cosine(product: Column) -> Column:
     """The product without its floating-point noise, so that copies get exactly 1."""
-    return (in_units_of(product, _SOUND_DECIMALS) / 10**_SOUND_DECIMALS).alias("cosine")
+    return (in_units_of(product, _REPORTED_DECIMALS) / 10**_REPORTED_DECIMALS).alias("cosine")
 
 
 def similar_pairs(corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Every pair ``file_a < file_b`` whose ``cosine``, to nine decimals, reaches the threshold."""
+    """Every pair ``file_a < file_b`` whose ``cosine``, to nine decimals, reaches the threshold.
+
+    Links between groups are expanded to their files last, slice by slice, so that the pairs of one
+    large group are produced by many tasks.
+    """
     parts = _shared_parts(corpus, threshold)
     members = parts.select("group", F.col("file_name").alias("file"), "length")
     sizes = members.groupBy("group").agg(F.count("*").alias("list_size"), F.max("length").alias("longest"))

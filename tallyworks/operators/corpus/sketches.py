@@ -35,7 +35,7 @@ def frequent_words(corpus: DataFrame, share: float = 0.001) -> DataFrame:
 
     A frequent-items summary names at most ``2 / share`` candidates, missing no such word. A second
     pass counts just those, pooling all other words, and keeps the ones above three quarters of
-    the share.
+    the share. Only the candidates are broadcast and windowed.
     """
     words = corpus.select(F.explode(search_words(F.col("content"))).alias("word"))
     candidates = words.stat.freqItems(["word"], share / 2).select(F.explode("word_freqItems").alias("candidate"))

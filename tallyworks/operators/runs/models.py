@@ -120,6 +120,7 @@ def score_anomalies(log_lines: DataFrame, power_lines: DataFrame, threshold: flo
     observations = checkpoint(_observations(log_lines, power_lines, threshold))
     fitted = observations.withColumn("fitted", _expected(_fit_power_laws(observations)))
     residual, is_missing = F.abs(F.col("target") - F.col("fitted")), F.col("target").isNull()
+    # One row for each of the few signals, so it is safe to broadcast.
     normal = fitted.groupBy("signal").agg(
         F.greatest(F.percentile_approx(residual, 0.9) / _NINE_IN_TEN, F.lit(_LEAST_SPREAD)).alias("spread"),
         F.sqrt(-2 * F.log(F.avg(is_missing.cast("double")))).alias("if_missing"),

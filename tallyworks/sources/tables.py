@@ -36,8 +36,10 @@ SCHEMAS = {
     ),
 }
 
+# A scan gives a core no less than a row group of texts, or than Spark's smallest split.
 _ROW_GROUP_BYTES = 32 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Lines are dealt out 1,024 at a time.
 _STRETCH_BITS = 10
 
 

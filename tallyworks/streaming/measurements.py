@@ -12,6 +12,7 @@ from tallyworks.operators.series.points import POINT
 from tallyworks.sources.store import Table
 from tallyworks.streaming.monitor import Monitor
 
+# One state row holds eight indices of a series.
 _STRETCH_BITS = 3
 
 
