@@ -6,13 +6,18 @@ Counts are saved as ``word@doc<TAB>count`` or ``word@doc<TAB>count/size``, and r
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.keyed_lines import cut_at_first, cut_at_last, has_delimiter, joined_key, keyed_line
 from tallyworks.sources.text_files import read_lines, write_lines, write_sorted_lines
 
 
+def _key_columns(name: Column, word: Column, doc: str) -> list[Column]:
+    """Never null, or a join on them would infer filters that parse every line a second time."""
+    return [F.coalesce(name, F.lit("")).alias(doc), F.coalesce(word, F.lit("")).alias("word")]
+
+
 def write_counts(counts: DataFrame, folder: str, values: Sequence[str], doc: str = "file_name") -> None:
     """Replace a folder with the counts, each part sorted by key.
 
@@ -36,7 +41,7 @@ def read_counts(spark: SparkSession, folder: str, values: Sequence[str], doc: st
     return (
         read_lines(spark, folder)
         .select(key.alias("key"), numbers.alias("numbers"))
-        .select(name.alias(doc), word.alias("word"), *fields)
+        .select(*_key_columns(name, word, doc), *fields)
     )
 
 
@@ -53,5 +58,5 @@ def read_report(spark: SparkSession, folder: str, doc: str = "file_name") -> Dat
     return (
         read_lines(spark, folder)
         .select(key.alias("key"), score.cast("double").alias("tfidf"))
-        .select(name.alias(doc), word.alias("word"), "tfidf")
+        .select(*_key_columns(name, word, doc), "tfidf")
     )
