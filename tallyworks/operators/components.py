@@ -21,7 +21,7 @@ from tallyworks.sources.scratch import checkpoint, measured_checkpoint, scratch_
 CHUNK_EDGES = 1 << 20
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For each of `count` nodes, the lowest node that the edges ``a - b`` connect it to."""
     parent = np.arange(count)
     while (apart := parent[a] != parent[b]).any():
@@ -38,7 +38,7 @@ def _contract_chunk(edges: pd.DataFrame, level: int) -> pd.DataFrame:
     shuffled = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(level)))
     a, b = np.argsort(shuffled)[codes].reshape(2, -1)
     nodes = nodes[shuffled]
-    roots = nodes[_least_connected(a, b, len(nodes))]
+    roots = nodes[least_connected(a, b, len(nodes))]
     return pd.DataFrame({"node": nodes, "root": roots, "at_home": np.bincount(a, minlength=len(nodes)) > 0})
 
 

@@ -54,11 +54,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return files.exists(spark, table_path(data_dir, name))
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+def _existing_table(spark: SparkSession, data_dir: str, name: str) -> str:
     if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"input table not found: {table_path(data_dir, name)!r}")
-    return spark.read.schema(SCHEMAS[name]).parquet(files.literal(table_path(data_dir, name)))
+    return table_path(data_dir, name)
+
+
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(files.literal(_existing_table(spark, data_dir, name)))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -68,19 +72,27 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
-def _spread_if_small(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int, *keys: Column) -> DataFrame:
-    rows, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = files.total_bytes(spark, table_path(data_dir, name)) < cores * bytes_per_core
+def _spread_if_small(rows: DataFrame, path: str, bytes_per_core: int, *keys: Column) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = files.total_bytes(rows.sparkSession, path) < cores * bytes_per_core
     return rows.repartition(cores, *keys) if is_small else rows
 
 
+def load_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read any table with the columns that it has, spread over the cores if too small for a split each."""
+    path = _existing_table(spark, data_dir, name)
+    rows = spark.read.parquet(files.literal(path))
+    return _spread_if_small(rows, path, _SMALLEST_SPLIT_BYTES, rows[0])
+
+
 def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of whole texts, whose first column is their id.
 
     Tokenizing costs far more than reading, so a table with too few row groups to fill the cores
     is spread over them. A large one is never shuffled.
     """
-    return _spread_if_small(spark, data_dir, name, _ROW_GROUP_BYTES, F.col(SCHEMAS[name].split()[0]))
+    rows = load_table(spark, data_dir, name)
+    return _spread_if_small(rows, table_path(data_dir, name), _ROW_GROUP_BYTES, rows[0])
 
 
 def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,5 +101,6 @@ def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Lines compress so well that one scan task may get millions. A table too small for a split per
     core is dealt out in stretches, which keeps neighbouring lines together whatever their keys.
     """
-    stretch = F.shiftright("_metadata.row_index", _STRETCH_BITS)
-    return _spread_if_small(spark, data_dir, name, _SMALLEST_SPLIT_BYTES, F.col("_metadata.file_name"), stretch)
+    stretch = F.col("_metadata.file_name"), F.shiftright("_metadata.row_index", _STRETCH_BITS)
+    rows = load_table(spark, data_dir, name)
+    return _spread_if_small(rows, table_path(data_dir, name), _SMALLEST_SPLIT_BYTES, *stretch)
