@@ -20,7 +20,7 @@ MIN_GAIN = 0.02
 # 2 to the 64th over the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # A packed array begins with its number of values and their width in bits.
-_HEADER = struct.Struct("<QB")
+_HEADER = "<QB"
 
 
 def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
@@ -80,12 +80,13 @@ def _pack(values: np.ndarray) -> bytes:
     bits = int(values.max(initial=0)).bit_length()
     planes = [(values >> shift).astype(np.uint8) for shift in range(0, bits - 7, 8)]
     planes += [np.packbits(values & 1 << bit > 0) for bit in range(bits - bits % 8, bits)]
-    return b"".join([_HEADER.pack(len(values), bits), *planes])
+    return b"".join([struct.pack(_HEADER, len(values), bits), *planes])
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    count, bits = _HEADER.unpack_from(data)
-    whole_bytes, odd_bits = np.split(np.frombuffer(data, np.uint8, offset=_HEADER.size), [bits // 8 * count])
+    count, bits = struct.unpack_from(_HEADER, data)
+    planes = np.frombuffer(data, np.uint8, offset=struct.calcsize(_HEADER))
+    whole_bytes, odd_bits = np.split(planes, [bits // 8 * count])
     values = np.zeros(count, np.uint32)
     for place, plane in enumerate(whole_bytes.reshape(bits // 8, count)):
         values |= plane.astype(np.uint32) << 8 * place
