@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.lookup import Lookup
+from tallyworks.partitions import in_few_parts
 from tallyworks.sources.scratch import checkpoint, measured_checkpoint, scratch_table
 
 # A task merges about this many edges at a time.
@@ -63,18 +64,15 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     schema = f"node {node_type}, root {node_type}, at_home boolean"
     root = F.col("root")
     # A retried task might chunk its edges differently, and the roots of two attempts must not mix.
-    local = checkpoint(edges.select("a", "b").mapInPandas(partial(_contract, level), schema))
-    nodes, found = measured_checkpoint(
-        local.groupBy("node").agg(
-            F.coalesce(F.min(F.when(F.col("at_home"), root)), F.min(root)).alias("root"),
-            F.collect_set(root).alias("roots"),
-        ),
-        shared=F.count_if(F.size("roots") > 1),
+    local = checkpoint(in_few_parts(edges.select("a", "b").mapInPandas(partial(_contract, level), schema)))
+    roots = local.groupBy("node").agg(
+        F.coalesce(F.min(F.when(F.col("at_home"), root)), F.min(root)).alias("root"), F.collect_set(root).alias("roots")
     )
+    nodes, found = measured_checkpoint(in_few_parts(roots), shared=F.count_if(F.size("roots") > 1))
     if not found["shared"]:
         return nodes.select("node", root.alias("component"))
     bridges = nodes.select(root.alias("a"), F.explode("roots").alias("b")).where(F.col("a") != F.col("b"))
-    both_ways = scratch_table(bridges.union(bridges.select("b", "a")).distinct())
+    both_ways = scratch_table(in_few_parts(bridges.union(bridges.select("b", "a")).distinct()))
     # Ranges keep a node's edges together, yet split those of a hub.
     merged = connected_components(both_ways.repartitionByRange("a", "b").sortWithinPartitions("a"), level + 1)
     sizes = nodes.groupBy("root").count()

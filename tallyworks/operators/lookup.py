@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallyworks.functions.numeric import sum_of
+from tallyworks.partitions import in_few_parts, task_count
 from tallyworks.sources.scratch import measured_checkpoint
 
 _log = logging.getLogger(__name__)
 
 BROADCAST_BYTES = 64 << 20
+# No key with fewer rows than this is hot.
+LEAST_HOT_ROWS = 256
 _FIELD_BYTES = 8
 
 
@@ -45,7 +48,7 @@ class Lookup:
         self._weight = F.col(weight)
         self._row_bytes = sum_of(_bytes(F.col(field.name), field.dataType) for field in summary.schema)
         self.rows, self.totals = measured_checkpoint(
-            summary, size=F.sum(self._row_bytes), weight=F.sum(self._weight), **metrics
+            in_few_parts(summary), size=F.sum(self._row_bytes), weight=F.sum(self._weight), **metrics
         )
         _log.info("the summary by %s holds %d bytes", ", ".join(keys), self.totals["size"] or 0)
 
@@ -54,8 +57,30 @@ class Lookup:
         how = "left" if keep_unmatched else "inner"
         if (self.totals["size"] or 0) <= BROADCAST_BYTES:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        is_hot = self._weight / (self.totals["weight"] or 1) > self._row_bytes / BROADCAST_BYTES
+        return self._attach_in_two(facts, self._earns_broadcast(), how)
+
+    def _earns_broadcast(self) -> Column:
+        return self._weight / (self.totals["weight"] or 1) > self._row_bytes / BROADCAST_BYTES
+
+    def _attach_in_two(self, facts: DataFrame, is_hot: Column, how: str) -> DataFrame:
         hot = self.rows.where(is_hot)
         cold_facts = facts.join(F.broadcast(hot.select(*self.keys)), self.keys, "left_anti")
         cold = cold_facts.join(self.rows.where(~is_hot).hint("merge"), self.keys, how)
         return facts.join(F.broadcast(hot), self.keys).unionByName(cold)
+
+
+class HotKeyLookup(Lookup):
+    """A `Lookup` for a summary that grows as fast as the rows do, and so is never broadcast whole.
+
+    Only keys with over a quarter of a task's share of the weight are, so at most four per task.
+    """
+
+    def __init__(self, summary: DataFrame, keys: Sequence[str], weight: str, **metrics: Column):
+        super().__init__(summary, keys, weight, heaviest=F.max(weight), **metrics)
+
+    def attach(self, facts: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
+        how = "left" if keep_unmatched else "inner"
+        limit = max((self.totals["weight"] or 0) / (4 * task_count(facts.sparkSession)), LEAST_HOT_ROWS)
+        if (self.totals["heaviest"] or 0) <= limit:
+            return facts.join(self.rows.hint("merge"), self.keys, how)
+        return self._attach_in_two(facts, (self._weight > limit) & self._earns_broadcast(), how)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 # Part files are numbered with five digits; with more, name order would no longer be row order.
 MOST_PARTS = 100_000
+_TASKS_PER_SUMMARY_PART = 32
 
 
 def task_count(spark: SparkSession) -> int:
@@ -18,6 +19,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def in_few_parts(rows: DataFrame) -> DataFrame:
+    """Gather a narrow summary into fewer partitions, if it would otherwise be saved as many tiny files."""
+    tasks = task_count(rows.sparkSession)
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, tasks // _TASKS_PER_SUMMARY_PART)
+    return rows.repartition(parts) if 4 * parts < tasks else rows
+
+
 def in_ordered_parts(rows: DataFrame, order: Sequence[str], *, merge_small: bool = True) -> DataFrame:
     """Sort rows into consecutive ranges, at most `MOST_PARTS` of them."""
     parts = task_count(rows.sparkSession)

@@ -9,8 +9,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyworks.session import settings
 from tallyworks.sources.tables import write_table
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which Spark's own checkpoints are made to use too."""
@@ -45,10 +48,12 @@ def measured_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFram
     return saved, totals.asDict()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
     """Cut lineage with a written table.
 
     Loops with joins need this rather than `checkpoint`, which keeps the planner's size estimate
-    and lets it grow from one iteration to the next.
+    and lets it grow from one iteration to the next. With `free_shuffles`, Spark drops this write's
+    shuffle files as soon as it ends, rather than at some later garbage collection.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    with settings(rows.sparkSession, _FREE_SHUFFLES if free_shuffles else {}):
+        return write_table(rows, scratch_folder(rows.sparkSession, "table"))
