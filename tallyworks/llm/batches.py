@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 # Bytes of text that a task works on at a time. A longer text is handled alone, and whole.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 16
 
@@ -45,6 +46,7 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held, held_bytes = [], 0
     if held:
         yield pa.concat_batches(held)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:
@@ -55,6 +57,7 @@ def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column,
             columns = batch.flatten()
             for rows in slices_by_size(_text_sizes(columns[0]), BATCH_BYTES):
                 yield compute(*(column[rows] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"_{place}") for place, column in enumerate((text, *others))))
     return F.arrow_udf(in_slices, result_type)(arguments)
@@ -67,6 +70,12 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.flatten().dictionary_encode(), pc.list_value_length(words).fill_null(0).to_numpy()
 
 
+def digests_of(strings: pa.Array) -> np.ndarray:
+    """A 128-bit hash of each string, as a row of two unsigned 64-bit integers."""
+    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(map(xxh3_128_digest, spellings)), "<u8").reshape(-1, 2)
+
+
 def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Consecutive values as lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)

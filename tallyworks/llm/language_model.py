@@ -18,11 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tallyworks.llm.automaton import END, Automaton, Ngrams
 from tallyworks.llm.batches import (
     binaries_of,
+    digests_of,
     from_varints,
     lists_of,
     offsets_of,
@@ -31,7 +31,7 @@ from tallyworks.llm.batches import (
     to_varints,
 )
 from tallyworks.llm.rows import doc_id, text_or_empty
-from tallyworks.partitions import spread, task_count
+from tallyworks.partitions import in_few_parts, spread, task_count
 from tallyworks.sources.scratch import scratch_table
 
 ORDER = 2
@@ -54,7 +54,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Frequent words get small numbers, which take one byte. The end is hashed as the empty word.
         by_use = np.argsort(-np.bincount(codes, minlength=len(words.dictionary)))
         stream = np.insert(np.argsort(by_use)[codes] + 1, offsets_of(counts)[1:], END)
-        spellings = [b"", *words.dictionary.take(by_use).cast(pa.binary()).to_pylist()]
+        spellings = pa.concat_arrays([pa.array([""], words.dictionary.type), words.dictionary.take(by_use)])
         yield pa.record_batch(
             {
                 "n_tokens": [len(stream)],
@@ -62,7 +62,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": lists_of(docs["doc_id"], [len(docs)]),
                 "trains": lists_of(docs["trains"], [len(docs)]),
                 "lengths": lists_of(lengths, [len(docs)]),
-                "token_hashes": [np.fromiter(map(xxh3_64_intdigest, spellings), "<u8").tobytes()],
+                "token_hashes": [digests_of(spellings)[:, 0].tobytes()],
                 "stream": to_varints(stream, np.array([0, len(stream)])),
             }
         )
@@ -151,9 +151,8 @@ def score_documents(docs: DataFrame, trains: Column, order: int = ORDER, strengt
     questions = blocks.drop("doc_ids").mapInArrow(
         partial(_ask, order, n_shards), "shard bigint, block bigint, keys binary, counts binary"
     )
-    answers = scratch_table(
-        questions.groupBy("shard").applyInArrow(_answer, "shard bigint, block bigint, counts binary, n_words bigint")
-    )
+    totals = questions.groupBy("shard").applyInArrow(_answer, "shard bigint, block bigint, counts binary, n_words bigint")
+    answers = scratch_table(in_few_parts(totals), free_shuffles=True)
     root_mass = n_training + 0.5 * ((answers.agg(F.sum("n_words")).first()[0] or 0) + 1)
 
     def score_block(saved: pa.Table, counts: pa.Table) -> pa.Table:
