@@ -17,20 +17,19 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyworks.llm.batches import lists_of, map_texts, mix64
+from tallyworks.llm.batches import map_texts, mix64, text_batches
 from tallyworks.llm.rows import boxed, row_key, text_or_empty, unboxed
-from tallyworks.operators.lookup import Lookup
-from tallyworks.sources.scratch import scratch_table
+from tallyworks.operators.lookup import HotKeyLookup
 
 LINES = r"\n"
 PARAGRAPHS = r"\n[ \t\r]*\n"
 
-_UNITS = "array<struct<start int, end int, digest binary>>"
 _CUT = "struct<text string, removed array<struct<start int, end int>>>"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
@@ -77,11 +76,30 @@ class Units:
         return starts[first], ends[stop - 1], digests
 
 
-def _list_units(units: Units, texts: pa.Array) -> pa.ListArray:
-    starts, ends, digests = zip(*map(units.of, texts.to_pylist()))
-    columns = [np.concatenate(starts).astype(np.int32), np.concatenate(ends).astype(np.int32)]
-    flat = pa.StructArray.from_arrays([*columns, pa.array(chain(*digests), pa.binary())], ["start", "end", "digest"])
-    return lists_of(flat, list(map(len, digests)))
+def _standings(docs: pa.RecordBatch) -> np.ndarray:
+    """Numbers that order and tie the documents as their ``rank`` and ``key`` do."""
+    places = [pc.rank(field, tiebreaker="dense") for name in ("rank", "key") for field in docs[name].flatten()]
+    return np.unique(np.column_stack(places), axis=0, return_inverse=True)[1].ravel()
+
+
+def _list_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every unit. One that an earlier unit of its batch already beats has no digest, as its fate is known."""
+    for docs in text_batches(batches):
+        starts, ends, digests = zip(*map(units.of, docs["text"].to_pylist()))
+        rows = np.arange(len(docs)).repeat(list(map(len, starts)))
+        starts, ends = np.concatenate(starts).astype(np.int32), np.concatenate(ends).astype(np.int32)
+        digests = pa.array(list(chain(*digests)), pa.binary())
+        groups, order = digests.dictionary_encode().indices.to_numpy(), _standings(docs)[rows] << 32 | starts
+        earliest = np.full(len(order), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, groups, order)
+        yield pa.record_batch(
+            {
+                **{name: docs[name].take(rows) for name in ("rank", "key")},
+                "start": starts,
+                "end": ends,
+                "digest": pc.if_else(order == earliest[groups], digests, None),
+            }
+        )
 
 
 def _merged(spans: list[dict]) -> Iterator[tuple[int, int]]:
@@ -110,29 +128,20 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def find_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """A row for each unit that repeats an earlier one.
+    """The document ``key``, ``start`` and ``end`` of each unit that repeats an earlier one.
 
-    It has its document's ``key``, its ``start`` and ``end``, and the ``first_doc_id`` and
-    ``first_start`` of the occurrence that stays. Occurrences are ordered by `rank`, then by id, both
-    with nulls last, then by a hash of the text and by place in it.
+    Occurrences are ordered by `rank`, a number, string or time, then by id, both with nulls last,
+    then by a hash of the text and by place in it. Only each batch's earliest occurrence of a digest
+    competes with other batches', so a line that is in every document crowds no task.
     """
     rank = F.lit(0) if rank is None else rank
-    found = scratch_table(
-        docs.select(
-            F.struct(rank.isNull().alias("missing"), rank.alias("value")).alias("rank"),
-            row_key().alias("key"),
-            F.inline(map_texts(partial(_list_units, units), _UNITS, text_or_empty())),
-        )
-    )
-    # Most digests occur once. Counting them first spares their ranks the shuffle.
-    repeated = found.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    shared = scratch_table(Lookup(repeated, ["digest"], "n").attach(found))
-    occurrence = F.struct("rank", "key", "start")
-    firsts = shared.groupBy("digest", "n").agg(F.min(occurrence).alias("first"))
-    later = Lookup(firsts, ["digest"], "n").attach(shared.drop("n")).where(occurrence != F.col("first"))
-    return later.select(
-        "key", "start", "end", F.col("first.key.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
-    )
+    standing = F.struct(rank.isNull().alias("missing"), rank.alias("value")).alias("rank"), row_key().alias("key")
+    schema = f"{docs.select(*standing).schema.toDDL()}, start int, end int, digest binary"
+    found = docs.select(*standing, text_or_empty()).mapInArrow(partial(_list_units, units), schema)
+    is_beaten = F.col("digest").isNull()
+    rivals = Window.partitionBy("digest", F.when(is_beaten, F.xxhash64("key", "start"))).orderBy("rank", "key", "start")
+    placed = found.withColumn("place", F.rank().over(rivals))
+    return placed.where(is_beaten | (F.col("place") > 1)).select("key", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -145,6 +154,6 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     spans = find_repeats(docs, units, rank).groupBy("key").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"), F.count("*").alias("n")
     )
-    marked = Lookup(spans, ["key"], "n").attach(boxed(docs, key=row_key(), text=F.col("text")), keep_unmatched=True)
-    cut = map_texts(_cut_texts, _CUT, F.when(F.col("spans").isNotNull(), F.col("text")), F.col("spans"))
-    return unboxed(marked.withColumn("cut", cut), text=F.coalesce("cut.text", "text"), removed=F.col("cut.removed"))
+    marked = HotKeyLookup(spans, ["key"], "n").attach(boxed(docs, key=row_key()), keep_unmatched=True)
+    cut = map_texts(_cut_texts, _CUT, F.when(F.col("spans").isNotNull(), F.col("row.text")), F.col("spans"))
+    return unboxed(marked.withColumn("cut", cut), text=F.coalesce("cut.text", "row.text"), removed=F.col("cut.removed"))

@@ -12,16 +12,17 @@ from tests.llm.corpus import FOOTER, documents, numbered, odd_rows, prose, words
 from tests.support import assert_rows
 
 
-def test_lines_match_a_scan_in_id_order(spark):
+@pytest.mark.parametrize("parts", [1, 9])
+def test_lines_match_a_scan_in_id_order(spark, parts):
     seen, expected = {}, []
     for doc_id, text, _ in odd_rows():
         for line in re.finditer(r"[^\x20\x09-\x0D](.*[^\x20\x09-\x0D])?", text or ""):
             words = tuple(words_of(line[0].lower()))
             first = seen.setdefault(words, (doc_id, line.start()))
             if len(words) >= 8 and first != (doc_id, line.start()):
-                expected.append((doc_id, *line.span(), *first))
-    found = find_repeats(documents(spark, odd_rows()), Units(passage_words=None))
-    assert_rows(found.select("key.doc_id", "start", "end", "first_doc_id", "first_start"), expected)
+                expected.append((doc_id, *line.span()))
+    found = find_repeats(documents(spark, odd_rows()).repartition(parts), Units(passage_words=None))
+    assert_rows(found.select("key.doc_id", "start", "end"), expected)
 
 
 @pytest.mark.parametrize("seed", range(200))
