@@ -5,8 +5,9 @@ Each rule's cost and verdicts are measured on a sample, and the rules are ordere
 cost. The order changes only the time taken and which rule gets the credit, never who is kept.
 """
 
+import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -82,68 +83,111 @@ MEASURES: Mapping[str, Callable[[Column], Column]] = {
 
 
 class Rule(NamedTuple):
-    """A named reason to reject. Its test gets the ``text`` and its `MEASURES` by name; null passes."""
+    """A named reason to reject. The test's parameters are named for `MEASURES` or the ``text``; null passes."""
 
     name: str
-    rejects: Callable[[Mapping[str, Column]], Column]
+    test: Callable[..., Column]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The names of what the test needs."""
+        return list(inspect.signature(self.test).parameters)
 
-TOO_SHORT = Rule("too_short", lambda doc: doc["n_words"] < 20)
-REPETITIVE = Rule("repetitive", lambda doc: 100 * doc["n_repeat_words"] > 30 * doc["n_words"])
+    def rejects(self, values: Mapping[str, Column]) -> Column:
+        """The verdict, given the inputs by name."""
+        return F.coalesce(self.test(*(values[name] for name in self.inputs)), F.lit(False))
+
+
+TOO_SHORT = Rule("too_short", lambda n_words: n_words < 20)
+REPETITIVE = Rule("repetitive", lambda n_repeat_words, n_words: 100 * n_repeat_words > 30 * n_words)
 
 # After Rae et al. (2021), without the rules that presume English.
 RULES = (
     TOO_SHORT,
     REPETITIVE,
-    Rule("odd_word_length", lambda doc: ~doc["word_chars"].between(3 * doc["n_words"], 12 * doc["n_words"])),
-    Rule("symbols", lambda doc: 10 * doc["n_symbols"] > doc["n_words"]),
-    Rule("repeated_lines", lambda doc: 2 * doc["n_dup_lines"] > doc["n_lines"]),
-    Rule("shouting", lambda doc: 2 * doc["n_capitals"] > doc["word_chars"]),
-    Rule("few_letters", lambda doc: 100 * doc["n_letterless_words"] > 30 * doc["n_words"]),
+    Rule("odd_word_length", lambda word_chars, n_words: ~word_chars.between(3 * n_words, 12 * n_words)),
+    Rule("symbols", lambda n_symbols, n_words: 10 * n_symbols > n_words),
+    Rule("repeated_lines", lambda n_dup_lines, n_lines: 2 * n_dup_lines > n_lines),
+    Rule("shouting", lambda n_capitals, word_chars: 2 * n_capitals > word_chars),
+    Rule("few_letters", lambda n_letterless_words, n_words: 100 * n_letterless_words > 30 * n_words),
 )
 
 
 class Trial(NamedTuple):
-    """The sampled documents that break the same rules: their number, and each rule's time on them."""
+    """The sampled documents that break the same rules, and the nanoseconds that rules and measures took on them."""
 
     broken: Sequence[bool]
     n_docs: int
-    nanoseconds: Sequence[int]
+    rule_times: Sequence[int]
+    measure_times: Mapping[str, int]
+
+
+def _measure(name: str) -> Column:
+    return MEASURES[name](text_or_empty()).cast("bigint")
 
 
-def _run_trials(sample: DataFrame, tests: Sequence[Column]) -> list[Trial]:
-    """Apply every test to every sampled row, reading the JVM's clock in between."""
+def _timed(values: Sequence[Column]) -> Column:
+    """An array of each ``value`` with the ``time`` that it took, by the JVM's clock."""
 
-    def stamped(test: Column) -> Column:
+    def stamped(value: Column) -> Column:
         now = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
-        return F.struct(F.coalesce(test, F.lit(False)).alias("broken"), now.alias("time"))
+        return F.struct(value.alias("value"), now.alias("time"))
+
+    def lapses(stamps: Column) -> Column:
+        later = F.slice(stamps, 2, len(values))
+        return F.transform(later, lambda one, at: one.withField("time", one["time"] - stamps[at]["time"]))
+
+    return let(F.array(*map(stamped, [F.lit(None), *values])), lapses)
+
+
+def _run_trials(sample: DataFrame, rules: Sequence[Rule]) -> list[Trial]:
+    """Apply every rule to every sampled row."""
+    names = [name for name in MEASURES if any(name in rule.inputs for rule in rules)]
+    measures, verdicts = F.col("measures"), F.col("verdicts")
+    values = {"text": text_or_empty(), **{name: measures[at]["value"] for at, name in enumerate(names)}}
+
+    def total_times(timed: Column, count: int) -> Column:
+        return F.array(*(F.sum(timed[at]["time"]) for at in range(count)))
 
-    steps = F.col("steps")
-    times = (F.sum(steps[place + 1]["time"] - steps[place]["time"]) for place in range(len(tests)))
     trials = (
-        sample.select(F.array(stamped(F.lit(False)), *map(stamped, tests)).alias("steps"))
-        .groupBy(F.slice(steps["broken"], 2, len(tests)))
-        .agg(F.count("*"), F.array(*times))
+        sample.withColumn("measures", _timed([_measure(name) for name in names]))
+        .withColumn("verdicts", _timed([rule.rejects(values) for rule in rules]))
+        .groupBy(verdicts["value"])
+        .agg(F.count("*"), total_times(verdicts, len(rules)), total_times(measures, len(names)))
     )
-    return [Trial(*row) for row in trials.collect()]
+    return [Trial(*row[:3], dict(zip(names, row[3]))) for row in trials.collect()]
 
 
-def cascade_order(trials: Sequence[Trial], n_rules: int) -> list[int]:
+def cascade_order(rules: Sequence[Rule], trials: Sequence[Trial], known: Collection[str] = ()) -> list[Rule]:
     """Repeatedly pick the rule with most rejections per cost among the documents still standing.
 
-    Rules that reject none of them follow, the cheapest first.
+    A rule pays for its test and for those measures that aren't `known` or needed by an earlier rule.
+    Rules that reject none of the documents left follow, the cheapest first.
     """
-    order, standing = [], list(trials)
+    order, standing, paid = [], list(trials), {"text", *known}
+
+    def cost(rule: int, tried: Sequence[Trial]) -> int:
+        unpaid = set(rules[rule].inputs) - paid
+        return sum(trial.rule_times[rule] + sum(trial.measure_times[name] for name in unpaid) for trial in tried)
 
     def merit(rule: int) -> tuple[float, int]:
         rejected = sum(trial.n_docs for trial in standing if trial.broken[rule])
-        cost = sum(trial.nanoseconds[rule] for trial in standing)
-        return rejected / max(cost, 1), -sum(trial.nanoseconds[rule] for trial in trials)
+        return rejected / max(cost(rule, standing), 1), -cost(rule, trials)
 
-    while len(order) < n_rules:
-        order.append(max((rule for rule in range(n_rules) if rule not in order), key=merit))
+    while len(order) < len(rules):
+        order.append(max((rule for rule in range(len(rules)) if rule not in order), key=merit))
         standing = [trial for trial in standing if not trial.broken[order[-1]]]
-    return order
+        paid.update(rules[order[-1]].inputs)
+    return [rules[rule] for rule in order]
+
+
+def _first_broken(rules: Sequence[Rule], values: Mapping[str, Column]) -> Column:
+    """The name of the first rule that rejects. A measure is taken once, and only when a rule gets to need it."""
+    if not rules:
+        return F.lit(None).cast("string")
+    if missing := next((name for name in rules[0].inputs if name not in values), None):
+        return let(_measure(missing), lambda value: _first_broken(rules, {**values, missing: value}))
+    return F.when(rules[0].rejects(values), rules[0].name).otherwise(_first_broken(rules[1:], values))
 
 
 def judge(
@@ -156,17 +200,11 @@ def judge(
     whole text. A null text counts as empty and is too short. Rows are judged one by one, so ids,
     repeats and other columns make no difference. An empty table leaves the rules in their order.
     """
-    measures = {name: measure(text_or_empty()).cast("bigint") for name, measure in MEASURES.items()}
-    reported = {name: measures[name] for name in report}
-    inputs = {"text": text_or_empty(), **measures, **{name: F.col(name) for name in report}}
-    tests = [rule.rejects(inputs) for rule in rules]
-
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    order = cascade_order(_run_trials(sample.withColumns(reported), tests), len(rules))
-    _log.info("the cascade runs %s", ", ".join(rules[place].name for place in order))
-
-    culprits = (F.when(tests[place], rules[place].name) for place in order)
-    judged = docs.withColumns(reported).withColumn("rejected_by", F.coalesce(*culprits, F.lit(None).cast("string")))
+    cascade = cascade_order(rules, _run_trials(sample, rules), report)
+    _log.info("the cascade runs %s", ", ".join(rule.name for rule in cascade))
+    culprit = _first_broken(cascade, {"text": text_or_empty(), **{name: F.col(name) for name in report}})
+    judged = docs.withColumns({name: _measure(name) for name in report}).withColumn("rejected_by", culprit)
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 

@@ -49,25 +49,26 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     assert [(row.rejected_by, row.kept) for row in judged.collect()] == [(name, name is None) for name in junk]
 
 
-def test_rules_are_ordered_by_rejections_per_cost_among_the_survivors():
-    trials = [
-        Trial([True, True, False, False], 10, [100, 200, 500, 10]),
-        Trial([False, False, True, False], 10, [100, 200, 500, 10]),
-        Trial([False, False, False, False], 10, [100, 200, 500, 10]),
-    ]
-    assert quality.cascade_order(trials, 4) == [0, 2, 3, 1]
-    assert quality.cascade_order([], 3) == [0, 1, 2]
+def test_rules_are_ordered_by_rejections_per_added_cost_among_the_survivors():
+    rules = [Rule("a", lambda x: x), Rule("b", lambda y: y), Rule("c", lambda z: z), Rule("d", lambda z, text: z)]
+    verdicts = [[True, True, False, False], [False, False, True, False], [False] * 4]
+    trials = [Trial(broken, 10, [1, 1, 1, 5], {"x": 100, "y": 200, "z": 500}) for broken in verdicts]
+
+    def order(*arguments) -> str:
+        return "".join(rule.name for rule in quality.cascade_order(rules, *arguments))
+
+    assert (order(trials), order(trials, ["y"]), order([])) == ("acdb", "bcda", "abcd")
 
 
 def test_of_two_rules_that_reject_alike_the_measured_cheaper_one_runs_first(spark):
-    slow = Rule("slow", lambda doc: F.sha2(F.repeat(doc["text"], 200_000), 512) != "")
-    fast = Rule("fast", lambda doc: doc["text"] != "")
+    slow = Rule("slow", lambda text: F.sha2(F.repeat(text, 200_000), 512) != "")
+    fast = Rule("fast", lambda text: text != "")
     judged = quality.judge(numbered(spark, *(prose(seed, 10) for seed in range(8))), [slow, fast])
     assert {row.rejected_by for row in judged.collect()} == {"fast"}
 
 
 def test_later_rules_are_not_evaluated_for_a_rejected_document(spark):
-    trap = Rule("trap", lambda doc: F.when(doc["text"] == "short", F.raise_error(F.lit("evaluated"))).isNotNull())
+    trap = Rule("trap", lambda text: F.when(text == "short", F.raise_error(F.lit("evaluated"))).isNotNull())
     judged = quality.judge(numbered(spark, "short", prose(1, 30)), [quality.TOO_SHORT, trap], sample_rows=0)
     assert_rows(judged.select("doc_id", "kept"), [(0, False), (1, True)])
 
