@@ -19,13 +19,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from tallyworks.llm.batches import lists_of, map_texts, offsets_of, text_batches
+from tallyworks.llm.batches import digests_of, lists_of, map_texts, offsets_of, text_batches
 from tallyworks.llm.perfect_hash import PerfectHash
 from tallyworks.llm.rows import boxed, doc_id, row_key, text_or_empty, unboxed
-from tallyworks.operators.lookup import Lookup
-from tallyworks.partitions import spread, task_count
+from tallyworks.operators.lookup import HotKeyLookup
+from tallyworks.partitions import in_few_parts, spread, task_count
 from tallyworks.sources.scratch import scratch_table
 
 MIN_CHARS = 40
@@ -54,8 +53,7 @@ class _Lines:
         keys = pc.ascii_lower(pc.ascii_trim_whitespace(self.all))
         self.long = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
         self.rows = np.arange(len(texts)).repeat(self.counts)[self.long]
-        digests = b"".join(map(xxh3_128_digest, keys.take(self.long).cast(pa.binary()).to_pylist()))
-        self.digests = np.frombuffer(digests, "<u8").reshape(-1, 2)
+        self.digests = digests_of(keys.take(self.long))
 
 
 def _digest_columns(digests: np.ndarray) -> dict[str, np.ndarray]:
@@ -164,7 +162,7 @@ def _probe_in_turn(min_docs: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                 yield rows.select(["key", "line_no"]).filter(goes)
 
 
-def _routed_drops(docs: DataFrame, resident: _Resident, lines: DataFrame, n_shards: int) -> Lookup:
+def _routed_drops(docs: DataFrame, resident: _Resident, lines: DataFrame, n_shards: int) -> HotKeyLookup:
     """Per document ``key``, the numbers of the lines that the shards of `lines` make it drop."""
     texts = docs.select(row_key().alias("key"), _owner(), text_or_empty())
     probes = texts.mapInArrow(resident.misses, f"{_DIGEST}, {_KEY}, owner bigint, line_no bigint")
@@ -172,7 +170,7 @@ def _routed_drops(docs: DataFrame, resident: _Resident, lines: DataFrame, n_shar
     in_turn = spread(both, "shard").sortWithinPartitions("shard", F.col("words").isNull())
     drops = in_turn.mapInArrow(partial(_probe_in_turn, resident.min_docs), f"{_KEY}, line_no bigint")
     per_document = drops.groupBy("key").agg(F.collect_set("line_no").alias("routed"), F.count("*").alias("n"))
-    return Lookup(per_document, ["key"], "n")
+    return HotKeyLookup(per_document, ["key"], "n")
 
 
 def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -201,7 +199,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     except in the rows with the largest id among them; a null id is the smallest. Repeated rows count
     separately. Every row is returned. A null or empty text is one empty line and stays as it is.
     """
-    spark, lines = docs.sparkSession, scratch_table(shared_lines(docs, min_chars))
+    spark, lines = docs.sparkSession, scratch_table(in_few_parts(shared_lines(docs, min_chars)))
     resident_from, n_resident, n_routed = _tiers(lines)
     is_resident, n_shards = F.col("n_docs") >= resident_from, n_resident // SHARD_KEYS + 1
     shards = [row.asDict() for row in _shards(lines.where(is_resident), n_shards).collect()]

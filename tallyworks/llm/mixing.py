@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import quotient
 from tallyworks.llm.rows import boxed, let, row_key, text_or_empty, unboxed, word_count
-from tallyworks.operators.lookup import Lookup
+from tallyworks.operators.lookup import HotKeyLookup, Lookup
 from tallyworks.operators.ordered import Sequences, running_sum
-from tallyworks.partitions import spread, task_count
+from tallyworks.partitions import in_few_parts, spread, task_count
 from tallyworks.sources.scratch import scratch_table
 
 # Nodes are dealt out to tasks anew after this many levels of the tree.
@@ -181,7 +181,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
     Sources may be of any size, but their list must fit one task.
     """
     sized = docs.select(_mix_key().alias("key"), word_count(text_or_empty()).alias("size"))
-    units = scratch_table(sized.groupBy("key", "size").agg(F.count("*").alias("n_rows")))
+    units = scratch_table(in_few_parts(sized.groupBy("key", "size").agg(F.count("*").alias("n_rows"))))
     words, origin = F.col("size") * F.col("n_rows"), F.struct("source").alias("origin")
 
     totals = units.groupBy("key.source").agg(F.sum(words).alias("source_size"), F.count("*").alias("n_units"))
@@ -223,7 +223,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, with_places: bool = True) ->
     places = ["epoch", "shard", "position"]
     plan = plan_mix(docs, recipe)
     copies = plan.draws.groupBy("key").agg(F.collect_list(F.struct(*places)).alias("copies"))
-    taken = Lookup(copies.join(plan.documents.select("key", "n_rows"), "key"), ["key"], "n_rows")
+    taken = HotKeyLookup(copies.join(plan.documents.select("key", "n_rows"), "key"), ["key"], "n_rows")
     mixed = taken.attach(boxed(docs, key=_mix_key())).select("row", F.inline("copies"))
     in_order = spread(mixed, "shard").sortWithinPartitions("shard", "position")
     return unboxed(in_order, **{name: F.col(name) for name in places if with_places})

@@ -17,7 +17,8 @@ from tallyworks.llm.batches import map_texts
 from tallyworks.llm.hamming import hamming_links
 from tallyworks.llm.rows import boxed, row_key, text_or_empty, unboxed
 from tallyworks.operators.components import connected_components
-from tallyworks.operators.lookup import Lookup
+from tallyworks.operators.lookup import HotKeyLookup
+from tallyworks.partitions import in_few_parts
 from tallyworks.sources.scratch import scratch_table
 
 SHINGLE_WORDS = 3
@@ -55,19 +56,17 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rows = scratch_table(
         docs.select(row_key().alias("key"), fingerprint(text_or_empty(), shingle_words).alias("fingerprint"))
     )
-    values = scratch_table(rows.groupBy("fingerprint").agg(F.min("key").alias("least"), F.count("*").alias("n")))
+    distinct = rows.groupBy("fingerprint").agg(F.min("key").alias("least"), F.count("*").alias("n"))
+    values = scratch_table(in_few_parts(distinct))
     components = connected_components(hamming_links(values, max_distance)).withColumnRenamed("node", "fingerprint")
     # From here on, only fingerprints with company are handled.
-    shared = scratch_table(
-        values.join(components, "fingerprint", "left")
-        .where(F.col("component").isNotNull() | (F.col("n") > 1))
-        .withColumn("component", F.coalesce("component", "fingerprint"))
-    )
+    shared = values.join(components, "fingerprint", "left").where(F.col("component").isNotNull() | (F.col("n") > 1))
+    shared = scratch_table(in_few_parts(shared.withColumn("component", F.coalesce("component", "fingerprint"))))
     groups = shared.groupBy("component").agg(
         F.min("least").alias("first"), F.sum("n").alias("group_size"), F.count("*").alias("n_values")
     )
-    labels = Lookup(groups, ["component"], "n_values").attach(shared).select("fingerprint", "n", "first", "group_size")
-    labelled = Lookup(labels, ["fingerprint"], "n").attach(rows, keep_unmatched=True)
+    labels = HotKeyLookup(groups, ["component"], "n_values").attach(shared).drop("component", "least", "n_values")
+    labelled = HotKeyLookup(labels, ["fingerprint"], "n").attach(rows, keep_unmatched=True)
     return labelled.select(
         "key",
         "fingerprint",
@@ -100,7 +99,8 @@ def drop_near_duplicates(
     """
     company = _grouped(docs, shingle_words, max_distance).where(F.col("group_size") > 1)
     verdicts = company.groupBy("key", (F.col("key") == F.col("first")).alias("is_tie")).agg(F.count("*").alias("n"))
-    contested = Lookup(verdicts.where(~F.col("is_tie") | (F.col("n") > 1)), ["key"], "n", ties=F.count_if("is_tie"))
+    losers_and_ties = verdicts.where(~F.col("is_tie") | (F.col("n") > 1))
+    contested = HotKeyLookup(losers_and_ties, ["key"], "n", ties=F.count_if("is_tie"))
     marked = contested.attach(boxed(docs, key=row_key()), keep_unmatched=True)
     kept = marked.where(F.col("is_tie").isNull()).select("row")
     if contested.totals["ties"]:
