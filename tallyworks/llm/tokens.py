@@ -12,12 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyworks.llm.batches import lists_of, offsets_of, slices_by_size, split_words
+from tallyworks.llm.batches import digests_of, offsets_of, slices_by_size, split_words
 
 # Ids are handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-# A worker remembers the ids of words until they take this much memory.
-CACHE_BYTES = 96 << 20
+# A worker remembers up to this many words, an even number, and this many of their ids: 56 MB in all.
+CACHE_WORDS = 1 << 21
+CACHE_IDS = 6 << 20
 # Text per call of the library, whose results take about a hundred bytes a token.
 _CALL_BYTES = 2 << 10
 
@@ -45,18 +46,14 @@ class Vocabulary:
             if "encoder" not in shared.value:
                 shared.value["encoder"] = _Encoder(shared.value["definition"])
             encoder = shared.value["encoder"]
-            ids, offsets = encoder.by_word(texts) if self.by_word else _flat(encoder.whole(texts.fill_null("")))
+            ids, offsets = encoder.by_word(texts) if self.by_word else encoder.whole(texts.fill_null(""))
             return np.insert(ids, offsets[1:], self.end_id).astype(ID_TYPE, copy=False), np.diff(offsets) + 1
 
         return encode
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
-
-
 class _Encoder:
-    """A tokenizer, and the ids of the words that it met first."""
+    """A tokenizer, and a hash table with the ids of the words that it met first."""
 
     def __init__(self, definition: str):
         # A task owns one core, and the library's threads would compete with the other tasks.
@@ -64,32 +61,45 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        # A taken slot has a word's nonzero mark, and the start and length of its ids in the pool.
+        self._marks, self._spans = np.zeros(CACHE_WORDS, np.uint64), np.zeros((CACHE_WORDS, 2), np.int32)
+        self._pool, self._pooled = np.empty(CACHE_IDS, np.uint32), 0
 
-    def whole(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's ids, straight from the library."""
-        lists = [self._ids[:0]]
+    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, straight from the library, and the texts' offsets in them."""
+        ids, lengths = [np.empty(0, np.uint32)], []
         for rows in slices_by_size(pc.binary_length(texts).to_numpy() + 1, _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            lists.append(lists_of(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids))))
-        return pa.concat_arrays(lists)
+            strings = texts[rows].to_numpy(zero_copy_only=False).tolist()
+            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            lengths += map(len, lists)
+        return np.concatenate(ids), offsets_of(lengths)
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, put together from those of their words, and the texts' offsets in them."""
+        """The same as `whole`, put together from the ids of the texts' words."""
         words, counts = split_words(texts)
-        ids, word_offsets = _flat(self._ids_of(words.dictionary.cast(pa.string())).take(words.indices))
-        return ids, word_offsets[offsets_of(counts)]
-
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        # Probing with the cache hashes only the smaller side into a table.
-        found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self.whole(words.take(new))])
-        if self._words.nbytes + ids.nbytes <= CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
-        return ids.take(places)
+        pool, spans = self._spans_of(words.dictionary)
+        starts, lengths = spans.take(words.indices.to_numpy(), axis=0).T
+        offsets = offsets_of(lengths)
+        places = (starts - offsets[:-1]).repeat(lengths)
+        places += np.arange(len(places), dtype=np.int32)
+        return pool.take(places), offsets[offsets_of(counts)]
+
+    def _spans_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A pool of ids, and the start and length in it of those of each distinct word."""
+        digests = digests_of(words)
+        slots, marks = (digests[:, 0] % len(self._marks)).astype(np.int64), digests[:, 1] | 1
+        # A word whose slot belongs to another tries the neighbouring one.
+        slots ^= (self._marks[slots] != marks) & (self._marks[slots] != 0)
+        spans, new = self._spans[slots], np.flatnonzero(self._marks[slots] != marks)
+        ids, offsets = self.whole(words.take(new))
+        spans[new] = np.column_stack([self._pooled + offsets[:-1], np.diff(offsets)])
+        if self._pooled + len(ids) > len(self._pool):
+            return np.concatenate([self._pool[: self._pooled], ids]), spans
+        self._pool[self._pooled : self._pooled + len(ids)] = ids
+        self._pooled += len(ids)
+        free = new[self._marks[slots[new]] == 0]
+        self._marks[slots[free]] = marks[free]
+        settled = free[self._marks[slots[free]] == marks[free]]
+        self._spans[slots[settled]] = spans[settled]
+        return self._pool, spans
