@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -13,6 +13,17 @@ from xxhash import xxh3_128_digest
 BATCH_BYTES = 4 << 20
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 16
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about `BATCH_BYTES` at a time, unless the session sets its own limit.
+
+    By default a batch is ten thousand texts, which both the JVM and the worker hold several times
+    over. No result depends on this.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, BATCH_BYTES)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

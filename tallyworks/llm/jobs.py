@@ -20,6 +20,7 @@ from tallyworks.llm import (
     token_store,
     vector_search,
 )
+from tallyworks.llm.batches import limit_arrow_batches
 from tallyworks.llm.rows import text_or_empty
 from tallyworks.llm.tokens import Vocabulary
 from tallyworks.sources.scratch import scratch_folder
@@ -34,7 +35,8 @@ HELD_OUT_EVERY = 5
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table with all its columns."""
+    """The ``documents`` table with all its columns, in a session that is set up for whole texts."""
+    limit_arrow_batches(spark)
     return load_whole_table(spark, data_dir, "documents")
 
 

@@ -81,9 +81,9 @@ class _Encoder:
         pool, spans = self._spans_of(words.dictionary)
         starts, lengths = spans.take(words.indices.to_numpy(), axis=0).T
         offsets = offsets_of(lengths)
-        places = (starts - offsets[:-1]).repeat(lengths)
+        places = (starts - offsets[:-1]).astype(np.int32).repeat(lengths)
         places += np.arange(len(places), dtype=np.int32)
-        return pool.take(places), offsets[offsets_of(counts)]
+        return pool[places], offsets[offsets_of(counts)]
 
     def _spans_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A pool of ids, and the start and length in it of those of each distinct word."""

@@ -18,7 +18,8 @@ def test_varints_round_trip(values):
 def test_regrouped_batches_keep_their_rows_in_order_and_are_full(monkeypatch):
     monkeypatch.setattr(batches, "BATCH_BYTES", 100)
     texts = ["x" * 34, None, "y" * 34, "z" * 500, "", "w" * 34, "v" * 34, "u"]
-    arriving = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts[:1], [], texts[1:5], texts[5:])]
+    parts = [texts[:1], [], texts[1:5], texts[5:]]
+    arriving = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in parts]
     regrouped = [batch["text"].to_pylist() for batch in batches.text_batches(arriving)]
     assert regrouped == [texts[:3], texts[3:4], texts[4:7], texts[7:]]
 
@@ -28,3 +29,11 @@ def test_words_are_split_at_ascii_white_space_only():
     words, counts = batches.split_words(pa.array(texts))
     assert counts.tolist() == [len(words_of(text)) for text in texts]
     assert words.to_pylist() == [word for text in texts for word in words_of(text)]
+
+
+def test_spark_hands_python_small_batches_once_asked_to(spark):
+    session = spark.newSession()
+    batches.limit_arrow_batches(session)
+    texts = session.range(2000, numPartitions=1).selectExpr("repeat(string(id % 10), 10000) AS text")
+    sizes = texts.mapInArrow(lambda parts: (pa.record_batch({"size": [part.nbytes]}) for part in parts), "size bigint")
+    assert max(row.size for row in sizes.collect()) < 1.1 * batches.BATCH_BYTES
