@@ -63,8 +63,9 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     schema = f"node {node_type}, root {node_type}, at_home boolean"
     root = F.col("root")
+    contracted = edges.select("a", "b").mapInPandas(partial(_contract, level), schema)
     # A retried task might chunk its edges differently, and the roots of two attempts must not mix.
-    local = checkpoint(in_few_parts(edges.select("a", "b").mapInPandas(partial(_contract, level), schema)))
+    local = checkpoint(in_few_parts(contracted, shuffle=False))
     roots = local.groupBy("node").agg(
         F.coalesce(F.min(F.when(F.col("at_home"), root)), F.min(root)).alias("root"), F.collect_set(root).alias("roots")
     )

@@ -48,7 +48,7 @@ class Lookup:
         self._weight = F.col(weight)
         self._row_bytes = sum_of(_bytes(F.col(field.name), field.dataType) for field in summary.schema)
         self.rows, self.totals = measured_checkpoint(
-            in_few_parts(summary), size=F.sum(self._row_bytes), weight=F.sum(self._weight), **metrics
+            summary, size=F.sum(self._row_bytes), weight=F.sum(self._weight), **metrics
         )
         _log.info("the summary by %s holds %d bytes", ", ".join(keys), self.totals["size"] or 0)
 
@@ -73,10 +73,11 @@ class HotKeyLookup(Lookup):
     """A `Lookup` for a summary that grows as fast as the rows do, and so is never broadcast whole.
 
     Only keys with over a quarter of a task's share of the weight are, so at most four per task.
+    The summary must come out the same when a task is retried.
     """
 
     def __init__(self, summary: DataFrame, keys: Sequence[str], weight: str, **metrics: Column):
-        super().__init__(summary, keys, weight, heaviest=F.max(weight), **metrics)
+        super().__init__(in_few_parts(summary), keys, weight, heaviest=F.max(weight), **metrics)
 
     def attach(self, facts: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
         how = "left" if keep_unmatched else "inner"

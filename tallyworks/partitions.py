@@ -19,11 +19,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def in_few_parts(rows: DataFrame) -> DataFrame:
-    """Gather a narrow summary into fewer partitions, if it would otherwise be saved as many tiny files."""
+def in_few_parts(rows: DataFrame, *, shuffle: bool = True) -> DataFrame:
+    """Gather a narrow summary into fewer partitions, if it would otherwise be saved as many tiny files.
+
+    The shuffle keeps the step before it parallel, but needs rows that come out the same on a retry.
+    """
     tasks = task_count(rows.sparkSession)
     parts = max(rows.sparkSession.sparkContext.defaultParallelism, tasks // _TASKS_PER_SUMMARY_PART)
-    return rows.repartition(parts) if 4 * parts < tasks else rows
+    if 4 * parts >= tasks:
+        return rows
+    return rows.repartition(parts) if shuffle else rows.coalesce(parts)
 
 
 def in_ordered_parts(rows: DataFrame, order: Sequence[str], *, merge_small: bool = True) -> DataFrame:
