@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.batches import offsets_of, slices_by_size
 from tallyworks.operators.components import least_connected
 from tallyworks.operators.lookup import Lookup
-from tallyworks.partitions import spread
+from tallyworks.partitions import in_few_parts, spread
 from tallyworks.sources.scratch import scratch_table
 
 # The most fingerprints in one trie, and about the most that a task joins at a time.
@@ -103,7 +103,7 @@ def _small_groups(fingerprints: DataFrame, budget: int) -> Iterator[DataFrame]:
         members = members.select("fingerprint", F.explode(narrower).alias("fixed"))
         members = members.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("fixed")))
         sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("n"))
-        large = Lookup(sizes.where(F.col("n") > limit), _GROUP, "n", masks=F.collect_set("fixed"))
+        large = Lookup(in_few_parts(sizes.where(F.col("n") > limit)), _GROUP, "n", masks=F.collect_set("fixed"))
         if not (masks := large.totals["masks"]):
             yield members
             return

@@ -44,6 +44,8 @@ _BLOCK = (
     "n_tokens bigint, n_training bigint, doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, "
     "token_hashes binary, stream binary"
 )
+_QUESTION = "shard bigint, block bigint, keys binary, counts binary"
+_ANSWER = "shard bigint, block bigint, counts binary, n_words bigint"
 _SCORE = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -100,12 +102,12 @@ def _joined(binaries: pa.ChunkedArray) -> bytes:
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """One shard's totals for every block. The first answer also counts the shard's training words."""
+    """One shard's totals for every block. The first block's answer also counts the shard's training words."""
     keys, numbers = np.unique(np.frombuffer(_joined(questions["keys"]), "<u8"), return_inverse=True)
     totals = np.zeros(len(keys), np.int64)
     np.add.at(totals, numbers, from_varints(_joined(questions["counts"])))
     n_words = np.zeros(len(questions), np.int64)
-    n_words[0] = np.count_nonzero(totals[keys & 1 == 1])
+    n_words[questions["block"].to_numpy().argmin()] = np.count_nonzero(totals[keys & 1 == 1])
     counts = to_varints(totals[numbers], offsets_of(pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize))
     return pa.table({"shard": questions["shard"], "block": questions["block"], "counts": counts, "n_words": n_words})
 
@@ -148,11 +150,8 @@ def score_documents(docs: DataFrame, trains: Column, order: int = ORDER, strengt
     n_tokens, n_training = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first())
 
     n_shards = max(math.ceil(n_tokens * order / SHARD_NGRAMS), task_count(docs.sparkSession))
-    questions = blocks.drop("doc_ids").mapInArrow(
-        partial(_ask, order, n_shards), "shard bigint, block bigint, keys binary, counts binary"
-    )
-    totals = questions.groupBy("shard").applyInArrow(_answer, "shard bigint, block bigint, counts binary, n_words bigint")
-    answers = scratch_table(in_few_parts(totals), free_shuffles=True)
+    questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, order, n_shards), _QUESTION)
+    answers = scratch_table(in_few_parts(questions.groupBy("shard").applyInArrow(_answer, _ANSWER)), free_shuffles=True)
     root_mass = n_training + 0.5 * ((answers.agg(F.sum("n_words")).first()[0] or 0) + 1)
 
     def score_block(saved: pa.Table, counts: pa.Table) -> pa.Table:

@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(rows.where(length > 0).groupBy("length").count().collect())
 
     slots = spark.createDataFrame(_slots(plan_layouts(histogram, capacity)))
-    by_length = slots.groupBy("length").agg(
+    by_length = slots.coalesce(1).groupBy("length").agg(
         F.collect_list(F.struct(*_SLOT_FIELDS[1:])).alias("slots"), F.max("stop").alias("n")
     )
     # Full pieces and copies make some lengths very common, so each length is numbered in buckets.
@@ -105,6 +105,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed `token_pieces` into a row per ``sequence_id``: its ``ids``, ``doc_ids`` and their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return packed.groupBy("sequence_id").agg(in_order).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    sequences = packed.groupBy("sequence_id").agg(in_order).select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+    return sequences.toDF("sequence_id", "ids", "doc_ids", "offsets")

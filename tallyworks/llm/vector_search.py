@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.metric_tree import Page, Search, build_tree
 from tallyworks.operators.ranking import top_rows
-from tallyworks.partitions import spread
+from tallyworks.partitions import in_few_parts, spread
 from tallyworks.sources.scratch import scratch_table
 
 TREE_VECTORS = 8192
@@ -25,7 +25,7 @@ _PAGE = (
     "tree bigint, page bigint, sphere double, is_leaf boolean, targets array<bigint>, vectors array<bigint>, "
     "parent_distances array<double>, radii array<double>"
 )
-_MATCH = pa.schema([("query_id", pa.int64()), ("query_hash", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+_MATCH = pa.schema(dict.fromkeys(["query_id", "query_hash", "vec_id", "score"], pa.int64()))
 
 
 def quantized(embedding: Column, scale: int) -> Column:
@@ -43,7 +43,8 @@ def _usable(rows: DataFrame, identity: str) -> DataFrame:
     vector = F.col("vector").cast("array<bigint>")
     square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     valid = rows.where(F.col(identity).isNotNull() & (square < _SQUARE_LIMIT))
-    return scratch_table(valid.select(F.col(identity).cast("bigint").alias(identity), vector.alias("vector")).distinct())
+    typed = valid.select(F.col(identity).cast("bigint").alias(identity), vector.alias("vector"))
+    return scratch_table(in_few_parts(typed.distinct()))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:

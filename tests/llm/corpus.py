@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 FOOTER = "All rights reserved by the owners of this made-up page, now and for ever."
 # Names that the operators use for their own working columns, and names that need quoting.
@@ -71,7 +71,8 @@ def odd_rows() -> list[Row]:
 def unruly_rows() -> list[Row]:
     """`odd_rows`, and also repeated rows, ids with two texts, and null ids."""
     rows = odd_rows()
-    return [*rows, rows[0], rows[11], rows[-1], (rows[-2][0], prose(70, 80), "web"), (None, prose(71, 90), "web"), (None, None, None)]
+    unnamed = [(None, prose(71, 90), "web"), (None, None, None)]
+    return [*rows, rows[0], rows[11], rows[-1], (rows[-2][0], prose(70, 80), "web"), *unnamed]
 
 
 def _table(rows: Sequence[Row]) -> pa.Table:
@@ -99,4 +100,5 @@ def numbered(spark: SparkSession, *texts: str | None) -> DataFrame:
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Add the `CLASHING` columns, each holding its own name, and a map."""
-    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("tags"))
+    tags = F.create_map(F.lit(1), F.lit(2)).alias("tags")
+    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING), tags)

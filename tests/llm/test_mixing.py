@@ -37,7 +37,9 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, corpus):
         assert abs(sum(row.taken for row in own) - target) <= largest / 2
 
 
-@pytest.mark.parametrize("population, marked, draws", [(12, 5, 7), (10, 9, 8), (5000, 2000, 1500), (9, 9, 4), (9, 3, 0)])
+@pytest.mark.parametrize(
+    "population, marked, draws", [(12, 5, 7), (10, 9, 8), (5000, 2000, 1500), (9, 9, 4), (9, 3, 0)]
+)
 def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
     arguments = (F.lit(value).cast("bigint") for value in (population, marked, draws))
     seen = dict(spark.range(4000).groupBy(mixing.hypergeometric(*arguments, F.col("id"))).count().collect())
@@ -64,9 +66,7 @@ def test_shards_are_whole_shuffled_and_the_same_for_any_partitioning(spark):
     rows = [(doc_id, prose(doc_id, 10), "abbbc"[doc_id % 5]) for doc_id in range(500)]
     weights = mixing.named_weights({"a": 1, "b": 1})
     recipe = mixing.Recipe(weights, volume=0.8, max_epochs=2.5, block_words=20, shard_blocks=25)
-    mixes = [
-        mixing.mix_sources(documents(spark, rows).repartition(parts), recipe).collect() for parts in (1, 7)
-    ]
+    mixes = [mixing.mix_sources(documents(spark, rows).repartition(parts), recipe).collect() for parts in (1, 7)]
     assert mixes[0] == mixes[1]
     assert Counter(row.source for row in mixes[0]) == {"a": 200, "b": 200}
     assert len({(row.doc_id, row.epoch) for row in mixes[0]}) == 400

@@ -82,6 +82,7 @@ def test_documents_can_be_read_out_of_the_assembled_sequences(spark, token_ids):
 
 def test_rows_that_cannot_be_packed_get_nulls(spark):
     lengths = [None, 0, -1, 11, *[5] * 30, 10]
-    packed = packing.pack(spark.createDataFrame([(n, "old") for n in lengths], "length int, offset string"), 10).collect()
+    pieces = spark.createDataFrame([(n, "old") for n in lengths], "length int, offset string")
+    packed = packing.pack(pieces, 10).collect()
     assert Counter(row.length for row in packed if row.sequence_id is None) == Counter(lengths[:4])
     assert assert_gapless([row for row in packed if row.sequence_id is not None], 10) == 16

@@ -11,7 +11,7 @@ from tests.llm.corpus import FOOTER, documents, prose, unruly_rows, with_clashin
 
 def test_every_stage_takes_effect(spark):
     clean = [f"{prose(seed, 200)}\n{FOOTER}" for seed in range(40)]
-    texts = [*clean, "spam " * 100, None, clean[0], clean[1].replace(" ", "  ").replace(FOOTER.replace(" ", "  "), FOOTER)]
+    texts = [*clean, "spam " * 100, None, clean[2], clean[1].replace(" ", "  ", 100)]
     docs, results = documents(spark, [(n, text, "ab"[n % 2]) for n, text in enumerate(reversed(texts))]), []
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
@@ -22,7 +22,7 @@ def test_every_stage_takes_effect(spark):
     assert {row.doc_id for row in good} == set(range(44)) - {2, 3}
     assert [row.doc_id for row in trimmed if FOOTER in row.text] == [43]
     assert len(trimmed) == 42 and all(row.n_chars == len(row.text) for row in trimmed)
-    assert {row.doc_id for row in trimmed} - {row.doc_id for row in distinct} in ({42}, {42, 43})
+    assert {row.doc_id for row in trimmed} - {row.doc_id for row in distinct} == {41, 42}
     assert Counter(row.source for row in mixed)["a"] == 2 * Counter(row.source for row in distinct)["a"]
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
 

@@ -35,7 +35,7 @@ def test_two_copies_of_a_passage_share_a_unit_wherever_they_stand(seed):
 
 def test_a_passage_inside_a_line_goes_and_the_rest_stays(spark):
     passage, before, after = (prose(seed, size, 1000) for seed, size in ((1, 120), (2, 40), (3, 40)))
-    texts = [f"{prose(4, 9)} {passage}", f"{before} {passage} {after}", prose(5, 300), f"{passage[:120]} {prose(6, 60)}"]
+    texts = [f"{prose(4, 9)} {passage}", f"{before} {passage} {after}", prose(5, 300), passage[:120] + prose(6, 60)]
     rows = remove_repeats(numbered(spark, *texts)).orderBy("doc_id").collect()
     assert [row.text == text for row, text in zip(rows, texts)] == [True, False, True, True]
     assert rows[1].text.startswith(before) and rows[1].text.endswith(after)

@@ -21,6 +21,8 @@ TEXTS = [
     f"{HEX[:23]} {HEX[:24]}G{HEX.upper()}",
     f"{'filler ' * 200_000}passwd={VALUE}",
 ]
+ROWS = [*unruly_rows(), *((1000 + n, text, "web") for n, text in enumerate(TEXTS))]
+HOSTILE = ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a.", "a: ", "<a>", "a=b(", "a=b=c", '"a": "b" ']
 
 
 def plain_shapes(text: str) -> list[tuple[str, int, int]]:
@@ -35,7 +37,7 @@ def flagged(text: str) -> dict[str, str]:
     return {text[one.start : one.end]: one.name for one in scored_literals(text) if one.score >= secret_scan.MIN_SCORE}
 
 
-@pytest.mark.parametrize("rows", [[*unruly_rows(), *((1000 + n, text, "web") for n, text in enumerate(TEXTS))], []], ids=len)
+@pytest.mark.parametrize("rows", [ROWS, []], ids=len)
 def test_shapes_match_plain_patterns_and_stay_among_the_spans(spark, tmp_path, rows):
     expected = []
     for doc_id, text, _ in rows:
@@ -97,7 +99,7 @@ def test_harmless_assignments_are_left_alone(text):
     assert flagged(text) == {}
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a.", "a: ", "<a>", "a=b(", "a=b=c", '"a": "b" '])
+@pytest.mark.parametrize("unit", HOSTILE)
 @pytest.mark.parametrize("ending", ["", "("])
 def test_hostile_texts_take_linear_time(unit, ending):
     began = time.process_time()
