@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLION, _BILLION = 1e6, 1e9
+_MILLION = 10**6
 
 
 def _as_column(value: Column | str) -> Column:
@@ -66,6 +66,12 @@ def correlation(a: Column | str, b: Column | str) -> Column:
     return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
 
 
+def zero_if_constant(spread: Callable[[Column], Column], value: Column | str) -> Column:
+    """An aggregate such as a variance, without the rounding noise that merging partitions gives equal values."""
+    column = _as_column(value)
+    return spread(column) * (F.min(column) < F.max(column)).cast("double")
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles, 0 if it is empty."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
@@ -102,16 +108,22 @@ def array_median(values: Column) -> Column:
 
 
 def six_decimals(value: Column | str) -> Column:
-    """Format a double below a billion as C's ``%f`` does: from its binary value, ties going to even.
+    """Format a double within a long's range as C's ``%f`` does: from its binary value, ties going to even.
 
-    Spark's formatter alone sends ties up, printing 0.0078125 as 0.007813. Where the millionths
-    only seem to end in a half, the error of their product tells which way to go; it is exact
-    because both parts of the split value have few enough bits.
+    Spark's formatter alone sends ties up, printing 0.0078125 as 0.007813. Where the fraction's
+    millionths only seem to end in a half, the error of their product tells which way to go; it is
+    exact because both parts of the split fraction have few enough bits.
     """
     column = _as_column(value)
-    millionths, coarse = column * _MILLION, column.cast("float").cast("double")
-    error = (coarse * _MILLION - millionths) + (column - coarse) * _MILLION
-    nudge = F.when(F.abs(millionths - F.rint(millionths)) == 0.5, F.signum(error) / 4)
-    nearest = F.rint(F.coalesce(millionths + nudge, millionths)) / _MILLION
-    printed = F.format_string("%f", F.when(F.abs(column) < _BILLION, nearest).otherwise(column))
-    return F.when(column.isNotNull(), printed)
+    whole = F.abs(column).try_cast("bigint")
+    fraction = F.abs(column) - whole
+    millionths, coarse = fraction * _MILLION, fraction.cast("float").cast("double")
+    error = (coarse * _MILLION - millionths) + (fraction - coarse) * _MILLION
+    nudge = F.when(F.abs(millionths - F.rint(millionths)) == 0.5, F.signum(error) / 4).otherwise(0.0)
+    # With a million added, the millionths keep their leading zeros and begin with their carry plus one.
+    padded = F.rint(millionths + nudge).cast("bigint") + _MILLION
+    # The reciprocal is negative for minus zero too.
+    sign = F.when(F.pow(column, -1) < 0, "-").otherwise("")
+    digits = (whole + quotient(padded, _MILLION) - 1).cast("string"), F.substring(padded.cast("string"), 2, 6)
+    exact = F.concat(sign, digits[0], F.lit("."), digits[1])
+    return F.when(F.abs(column) < 2.0**63, exact).when(column.isNotNull(), F.format_string("%f", column))

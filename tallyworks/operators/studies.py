@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import is_positive
-from tallyworks.operators.ranking import exact_medians, top_rows
+from tallyworks.functions.numeric import is_positive, quotient, zero_if_constant
+from tallyworks.operators.ordered import Sequences, row_number, whole_sum
+from tallyworks.operators.ranking import exact_medians
 from tallyworks.partitions import spread
+from tallyworks.sources.scratch import checkpoint
 
 FACTORS = ["blocking_type", "gather_type"]
 CONFIGURATION = ["study_id", *FACTORS]
@@ -18,13 +20,13 @@ CONFIGURATION = ["study_id", *FACTORS]
 TIE_SECONDS = 1e-10
 # This many resamples keep the standard error of a win chance below 0.01.
 _RESAMPLES = 2500
-# This many timings at each end of a configuration are resampled one by one.
-_EXTREMES = 48
+# A configuration's timings are resampled in blocks of this many, each by whichever task holds it.
+BLOCK_RUNS = 128
 
 
-def _timed_runs(runs: DataFrame) -> DataFrame:
+def _timed_runs(runs: DataFrame, *carried: str) -> DataFrame:
     is_known = F.col("blocking_type").isin(0, 1) & F.col("gather_type").isin(0, 1)
-    return runs.where(is_known & is_positive("seconds")).select(*CONFIGURATION, "seconds")
+    return runs.where(is_known & is_positive("seconds")).select(*CONFIGURATION, "seconds", *carried)
 
 
 def rank_configurations(runs: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def factor_effects(runs: DataFrame) -> DataFrame:
         sides += [
             F.count(seconds).alias(f"n{level}"),
             F.avg(seconds).alias(f"mean{level}_s"),
-            F.try_divide(F.var_samp(seconds), F.count(seconds)).alias(f"variance{level}"),
+            F.try_divide(zero_if_constant(F.var_samp, seconds), F.count(seconds)).alias(f"variance{level}"),
         ]
     t_value = F.try_divide(F.col("mean1_s") - F.col("mean0_s"), F.sqrt(F.col("variance0") + F.col("variance1")))
     return (
@@ -62,52 +64,94 @@ def factor_effects(runs: DataFrame) -> DataFrame:
     )
 
 
-def _resampled_means(summary: dict, random: np.random.Generator) -> np.ndarray:
-    """Bootstrap means of one configuration, from its extreme timings and overall moments."""
-    count, mean = summary["n_runs"], summary["mean"]
-    fastest = sorted(summary["fastest"])
-    extremes = np.array(fastest + sorted(summary["slowest"], reverse=True)[: count - len(fastest)]) - mean
-    ordinary = count - len(extremes)
-    if not ordinary:
-        return mean + extremes[random.integers(count, size=(count, _RESAMPLES))].mean(axis=0)
-    centre = -extremes.sum() / ordinary
-    variance = max((count * summary["variance"] - extremes @ extremes) / ordinary - centre**2, 0.0)
-    draws = random.multinomial(count, [1 / count] * len(extremes) + [ordinary / count], _RESAMPLES)
-    of_ordinary = random.normal(draws[:, -1] * centre, np.sqrt(draws[:, -1] * variance))
-    return mean + (draws[:, :-1] @ extremes + of_ordinary) / count
+def _draws_in_block(seed: int, n_runs: int, block: int) -> np.ndarray:
+    """How many of each resample's draws fall in one block.
+
+    The blocks are halved again and again, and a binomial draw shares out each half. It is seeded by
+    the range that it splits, so all blocks agree on it and their draws add up to `n_runs`.
+    """
+    low, high, draws = 0, -(-n_runs // BLOCK_RUNS), np.full(_RESAMPLES, n_runs)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * BLOCK_RUNS / (min(high * BLOCK_RUNS, n_runs) - low * BLOCK_RUNS)
+        left = np.random.default_rng([seed, low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, left) if block < middle else (middle, high, draws - left)
+    return draws
+
+
+def _partial_means(parts: list[dict]) -> np.ndarray:
+    """What one block of each configuration adds to each of its resampled means."""
+    means = []
+    for part in parts:
+        values, counts = np.unique(part["timings"], return_counts=True)
+        draws = _draws_in_block(part["seed"], part["n_runs"], part["block"])
+        random = np.random.default_rng([part["seed"], part["block"], part["block"] + 1])
+        means.append(random.multinomial(draws, counts / counts.sum()) @ values / part["n_runs"])
+    return np.concatenate(means)
+
+
+def _resample(blocks: pa.Array) -> pa.Array:
+    return pa.array(map(_partial_means, blocks.to_pylist()), pa.list_(pa.float64()))
+
+
+def _win_shares(means: np.ndarray) -> np.ndarray:
+    means = means.reshape(-1, _RESAMPLES)
+    wins = means <= means.min(axis=0) + TIE_SECONDS
+    return (wins / wins.sum(axis=0)).mean(axis=1)
+
+
+def _judge_means(studies: pa.Array) -> pa.Array:
+    return pa.array((_win_shares(means.values.to_numpy()) for means in studies), pa.list_(pa.float64()))
 
 
-def _win_chances(seeds: pa.Array, studies: pa.Array) -> pa.Array:
-    chances = []
-    for seed, summaries in zip(seeds.to_pylist(), studies.to_pylist()):
-        random = np.random.default_rng(abs(seed))
-        means = np.array([_resampled_means(summary, random) for summary in summaries])
-        wins = means <= means.min(axis=0) + TIE_SECONDS
-        chances.append((wins / wins.sum(axis=0)).mean(axis=1))
-    return pa.array(chances, pa.list_(pa.float64()))
+def _resample_and_judge(studies: pa.Array) -> pa.Array:
+    return pa.array((_win_shares(_partial_means(parts)) for parts in studies.to_pylist()), pa.list_(pa.float64()))
+
+
+def _blocks(runs: DataFrame, seed: int) -> DataFrame:
+    """A row per study and block number, whose ``parts`` hold that block of each configuration."""
+    in_order = Sequences.by_range(_timed_runs(runs, "run_id"), CONFIGURATION, ["seconds", "run_id"])
+    numbered = in_order.with_columns(place=row_number(), n_runs=whole_sum(F.lit(1))).rows
+    own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *CONFIGURATION), 1).alias("seed")
+    return (
+        spread(numbered.withColumn("block", quotient(F.col("place") - 1, BLOCK_RUNS)), "study_id", "block")
+        .groupBy(*CONFIGURATION, "n_runs", "block")
+        .agg(F.collect_list("seconds").alias("timings"))
+        .groupBy("study_id", "block")
+        .agg(F.sort_array(F.collect_list(F.struct(*FACTORS, "n_runs", "block", own_seed, "timings"))).alias("parts"))
+    )
+
+
+def _summed_means(blocks: DataFrame) -> DataFrame:
+    """Each study's resampled ``means``, configuration after configuration, added up over its blocks."""
+    partial = F.arrow_udf(_resample, "array<double>")("parts")
+    settings = F.transform("parts", lambda part: 2 * part["blocking_type"] + part["gather_type"]).alias("settings")
+    slot = F.col("settings")[quotient(F.col("pos"), _RESAMPLES)] * _RESAMPLES + F.col("pos") % _RESAMPLES
+    return (
+        blocks.select("study_id", settings, partial.alias("partial"))
+        .select("study_id", "settings", F.posexplode_outer("partial"))
+        .groupBy("study_id", slot.alias("slot"))
+        .agg(F.sum("col").alias("mean"))
+        .groupBy("study_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "mean")))["mean"].alias("means"))
+    )
 
 
 def win_chances(runs: DataFrame, seed: int = 0) -> DataFrame:
     """Each configuration's chance of the lowest mean if all timings were redrawn with replacement.
 
-    However many runs a configuration has, it is reduced to its moments and its few fastest and
-    slowest timings. Those outliers are resampled as they are. None of the others can dominate a
-    sum, so their total is drawn from a normal distribution.
+    Every timing is resampled, in the same way at any size. A study that fits one block is judged
+    where it is resampled; a larger one is resampled by many tasks, and their sums are shuffled.
     """
-    timed = _timed_runs(runs)
-    summaries = timed.groupBy(*CONFIGURATION).agg(
-        F.count("*").alias("n_runs"), F.avg("seconds").alias("mean"), F.var_pop("seconds").alias("variance")
+    blocks = checkpoint(_blocks(runs, seed))
+    is_small = F.array_max("parts.n_runs") <= BLOCK_RUNS
+    small = blocks.where(is_small).withColumn("win_chance", F.arrow_udf(_resample_and_judge, "array<double>")("parts"))
+    judged = _summed_means(blocks.where(~is_small)).select(
+        "study_id", F.arrow_udf(_judge_means, "array<double>")("means").alias("win_chance")
     )
-    for name, order in {"fastest": F.asc("seconds"), "slowest": F.desc("seconds")}.items():
-        extremes = top_rows(timed, CONFIGURATION, [order], _EXTREMES)
-        lists = extremes.groupBy(*CONFIGURATION).agg(F.collect_list("seconds").alias(name))
-        summaries = summaries.join(lists.hint("merge"), CONFIGURATION)
-    chances = F.arrow_udf(_win_chances, "array<double>")(F.xxhash64(F.lit(seed), "study_id"), "summaries")
+    large = blocks.where(~is_small & (F.col("block") == 0)).join(judged, "study_id")
     return (
-        spread(summaries, "study_id")
-        .groupBy("study_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*summaries.columns[1:]))).alias("summaries"))
-        .withColumn("win_chance", chances)
-        .select("study_id", F.inline(F.arrays_zip("summaries", "win_chance")))
-        .select("study_id", *(f"summaries.{name}" for name in (*FACTORS, "n_runs")), "win_chance")
+        small.unionByName(large)
+        .select("study_id", F.inline(F.arrays_zip("parts", "win_chance")))
+        .select("study_id", *(f"parts.{name}" for name in (*FACTORS, "n_runs")), "win_chance")
     )
