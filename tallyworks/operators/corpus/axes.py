@@ -1,10 +1,11 @@
 """Latent semantic analysis: the leading singular directions of the TF-IDF matrix.
 
-Iterating on the folded matrix finds which files move together. One exact multiplication turns
-that into directions over the real words, which are then made orthonormal and rotated into the
-best axes that they span.
+Iterating on the folded matrix finds which files move together. Exact passes go on from there: they
+turn the files' loadings into directions over the real words, rotate those into the best axes that
+they span, and project the files again, until the exact matrix's residual is small for every axis.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,14 @@ from pyspark.sql import functions as F
 from tallyworks.operators.corpus import matrix
 from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows, leading_eigenpairs
 from tallyworks.operators.corpus.vectors import hashed_ids, vector_space
-from tallyworks.sources.scratch import measured_checkpoint
+from tallyworks.operators.lookup import Lookup
+from tallyworks.sources.scratch import measured_checkpoint, scratch_table
 
+_log = logging.getLogger(__name__)
+
+# An axis is settled once its residual is below this share of its strength. A singular value then
+# lies within that share over the root of two.
+SETTLED_RESIDUAL = 0.04
 _SPARE_DIRECTIONS = 4
 
 
@@ -33,26 +40,56 @@ def _mixed(mixes: np.ndarray, count: int) -> Column:
     return F.array(*(F.expr(f"coalesce({terms}, 0D)") for terms in sums), *[F.lit(0.0)] * (count - len(sums)))
 
 
+class _Axes(NamedTuple):
+    """Directions over the words, the files' products with them, and the mixes of both that give the axes."""
+
+    words: DataFrame
+    products: DataFrame
+    mixes: np.ndarray
+    strengths: np.ndarray
+
+
+def _best_axes(vectors: DataFrame, spanning: Lookup, width: int) -> _Axes:
+    """The orthonormal axes within the span of some directions that capture the most, strongest first."""
+    products = scratch_table(matrix.row_products(vectors, spanning, width, ["file_name"]))
+    totals = products.agg(*(value.alias(name) for name, value in matrix.gram_metrics(width).items())).first().asDict()
+    lengths, turn = leading_eigenpairs(matrix.gram_matrix(spanning.totals, width), width)
+    orthonormal = turn / np.sqrt(lengths)[:, None]
+    squares, best = leading_eigenpairs(orthonormal @ matrix.gram_matrix(totals, width) @ orthonormal.T, width)
+    return _Axes(spanning.rows, products, best @ orthonormal, np.sqrt(squares))
+
+
+def _word_directions(vectors: DataFrame, loadings: Column, width: int) -> Lookup:
+    return matrix.word_sums(vectors.withColumn("loadings", loadings), [F.col("loadings")[at] for at in range(width)])
+
+
+def _settled_axes(vectors: DataFrame, count: int, seed: int) -> _Axes:
+    folded = FoldedMatrix(vectors)
+    strengths, directions = folded.singular_directions(count, _SPARE_DIRECTIONS, seed)
+    width = len(strengths)
+    spanning = _word_directions(vectors, folded.of_each_row(FoldedRows.dot, directions / strengths[:, None]), width)
+    while True:
+        axes = _best_axes(vectors, spanning, width)
+        width = len(axes.strengths)
+        loadings = _mixed(axes.mixes / axes.strengths[:, None], width)
+        spanning = _word_directions(vectors.join(axes.products, "file_name"), loadings, width)
+        # The new direction is the axis times its strength, plus a residual at right angles to that.
+        excess = np.diag(matrix.gram_matrix(spanning.totals, width)) / axes.strengths**2 - 1
+        residual = np.sqrt(excess[:count].max().clip(min=0))
+        _log.info("the axes' largest relative residual is %.3g", residual)
+        if residual <= SETTLED_RESIDUAL:
+            return axes
+
+
 def semantic_axes(corpus: DataFrame, count: int = 8, seed: int = 0) -> SemanticAxes:
     """Project every file on `count` orthonormal axes, strongest first; zeros beyond the rank."""
     space = vector_space(corpus, hashed_ids)
     vectors, found = measured_checkpoint(space.vectors, rows=F.count("*"))
     files, words, mixes = corpus.select("file_name"), space.words, np.empty((0, 0))
     if found["rows"]:
-        folded = FoldedMatrix(vectors)
-        strengths, directions = folded.singular_directions(count, _SPARE_DIRECTIONS, seed)
-        width = len(directions)
-        loaded = vectors.withColumn("loadings", folded.of_each_row(FoldedRows.dot, directions / strengths[:, None]))
-        spanning = matrix.word_sums(loaded, [F.col("loadings")[at] for at in range(width)])
-        products, totals = measured_checkpoint(
-            matrix.row_products(vectors, spanning, width, ["file_name"]), **matrix.gram_metrics(width)
-        )
-        lengths, turn = leading_eigenpairs(matrix.gram_matrix(spanning.totals, width), width)
-        orthonormal = turn / np.sqrt(lengths)[:, None]
-        _, best = leading_eigenpairs(orthonormal @ matrix.gram_matrix(totals, width) @ orthonormal.T, count)
-        mixes = best @ orthonormal
-        files = files.join(products, "file_name", "left")
-        words = words.join(spanning.rows, "word_id", "left")
+        axes = _settled_axes(vectors, count, seed)
+        files, words = files.join(axes.products, "file_name", "left"), words.join(axes.words, "word_id", "left")
+        mixes = axes.mixes[:count]
     return SemanticAxes(
         files.select("file_name", _mixed(mixes, count).alias("coordinates")),
         words.select("word", _mixed(mixes, count).alias("weights")),

@@ -3,7 +3,7 @@
 The vocabulary grows with the corpus, so a model with a number per word cannot be broadcast. Here
 the words are folded onto a fixed number of columns under random signs, which keeps dot products
 in expectation (Weinberger et al., 2009). A model then has a fixed size, and a pass shuffles no
-rows. A small vocabulary that is numbered from 0 is left as it is.
+rows. Folding is only ever used to find a start, from which exact passes go on.
 """
 
 import math
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 COLUMNS = 1 << 15
 # No task, and not the application either, receives more partial sums than this.
 FAN_IN = 16
-_MOST_PASSES = 12
 _ROTATION_STEPS = 40
 # The iteration stops when no wanted eigenvalue moves by more than this share.
 _SETTLED = 0.01
@@ -128,10 +127,7 @@ class FoldedMatrix:
         width, values = count + spare, np.empty(0)
         basis = images = np.empty((0, self.columns))
         block = self.total(_there_and_back, np.random.default_rng(seed).standard_normal((width, self.columns)))
-        for _ in range(_MOST_PASSES):
-            block = _new_directions(block, basis)
-            if not len(block):
-                break
+        while len(block := _new_directions(block, basis)):
             basis = np.vstack([basis, block])
             block = self.total(_there_and_back, block)
             images = np.vstack([images, block])

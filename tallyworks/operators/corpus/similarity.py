@@ -1,53 +1,30 @@
-"""Finding files with similar vectors without comparing every file with every other.
-
-This is prefix filtering with Euclidean bounds (Bayardo, Ma and Srikant, 2007; Anastasiu and
-Karypis, 2014). Words are ordered rarest first, and a vector's *prefix* is its first words up to
-where the rest is shorter than the threshold. Two vectors can reach the threshold only if their
-prefixes share a word, so frequent words take no part in the search, and yet no pair is missed.
+"""Finding files with similar vectors: `candidates` proposes pairs, which are then measured exactly.
 
 Words that only one file has add nothing to a cosine. Files whose other words agree, such as copies
 and filled-in templates, form a *group* and are searched once. The cosine of two files is then the
 *alignment* of their groups times the *length* that each file has in shared words.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import array_sum, in_units_of, quotient
-from tallyworks.operators.corpus.vectors import FIRST_SHARED_ID, entries, rarest_first_ids, vector_space
+from tallyworks.functions.numeric import array_sum, in_units_of
+from tallyworks.operators.corpus.candidates import SLACK, by_prefix, by_signature, every_slice, own_slice, side
+from tallyworks.operators.corpus.vectors import FIRST_SHARED_ID, rarest_first_ids, vector_space
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ranking import top_rows
 from tallyworks.partitions import spread
 from tallyworks.sources.scratch import checkpoint
 
-# A long list of files is joined in slices of about this many, each under its own shuffle key.
-SLICE_SIZE = 256
-# Bounds are loosened by this much so that floating-point error cannot cost a pair.
-_SLACK = 1e-6
 # The decimals to which a cosine meets the threshold, two proportions tie, and a cosine is reported.
 _COSINE_DECIMALS = 9
 _PROPORTION_DECIMALS = 11
 _REPORTED_DECIMALS = 13
 
 
-def _last_slice() -> Column:
-    return quotient(F.col("list_size") - 1, SLICE_SIZE)
-
-
-def _own_slice(member: str) -> Column:
-    return F.pmod(F.xxhash64(member), _last_slice() + 1)
-
-
-def _every_slice() -> Column:
-    return F.explode(F.sequence(F.lit(0), _last_slice()))
-
-
-def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
-    """Add a suffix to all column names but the shared ones."""
-    return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
-
-
-def _shared_parts(corpus: DataFrame, threshold: float) -> DataFrame:
+def _shared_parts(corpus: DataFrame, threshold: float, exact: bool = True) -> DataFrame:
     """Each file's vector without its private words, if long enough, with its ``length`` and 128-bit ``group``."""
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")
@@ -56,54 +33,14 @@ def _shared_parts(corpus: DataFrame, threshold: float) -> DataFrame:
     proportions = F.transform(weights, lambda weight: in_units_of(F.log(weight / weights[0]), _PROPORTION_DECIMALS))
     group = F.array(F.xxhash64("word_ids", proportions), F.xxhash64(proportions, "word_ids"))
     parts = (
-        vector_space(corpus, rarest_first_ids)
+        vector_space(corpus, partial(rarest_first_ids, stable=not exact))
         .vectors.withColumns({name: F.slice(name, private + 1, F.size(name)) for name in ("word_ids", "weights")})
         .withColumns({"length": F.sqrt(array_sum(F.transform(weights, lambda w: w * w))), "group": group})
     )
-    return checkpoint(parts).where(F.col("length") >= threshold - _SLACK)
-
-
-def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The entries of each vector's prefix; ``rest`` is the length of all that follows the entry."""
+    return checkpoint(parts).where(F.col("length") >= threshold - SLACK)
 
-    def take_if_needed(so_far: Column, weight: Column) -> Column:
-        taken = so_far["taken"] + (so_far["left"] >= threshold**2 - _SLACK).cast("int")
-        return F.struct(taken.alias("taken"), (so_far["left"] - weight * weight).alias("left"))
 
-    whole = F.col("length") * F.col("length")
-    size = F.aggregate("weights", F.struct(F.lit(0).alias("taken"), whole.alias("left")), take_if_needed)["taken"]
-    used = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("vector").orderBy("word_id"))
-    return (
-        vectors.withColumns({name: F.slice(name, 1, size) for name in ("word_ids", "weights")})
-        .select("vector", "length", entries())
-        .select("vector", "word_id", "weight", F.sqrt(F.greatest(whole - used, F.lit(0.0))).alias("rest"))
-    )
-
-
-def _candidates(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of vectors that could still reach the threshold, judging by their prefixes.
-
-    Beyond the prefix that ends first, that vector is shorter than the threshold, and the other
-    is no longer than it was after the last word that they shared.
-    """
-    prefixes = checkpoint(_prefixes(vectors, threshold))
-    lists = prefixes.groupBy("word_id").agg(F.count("*").alias("list_size")).where(F.col("list_size") > 1)
-    shared = Lookup(lists, ["word_id"], "list_size").attach(prefixes)
-    key = ["word_id", "slice"]
-    left = spread(shared.withColumn("slice", _every_slice()).drop("list_size"), *key)
-    right = spread(shared.withColumn("slice", _own_slice("vector")).drop("list_size"), *key)
-    known = F.sum(F.col("weight_a") * F.col("weight_b"))
-    return (
-        _side(left, "a", *key)
-        .join(_side(right, "b", *key).hint("merge"), key)
-        .where(F.col("vector_a") < F.col("vector_b"))
-        .groupBy("vector_a", "vector_b")
-        .agg((known + threshold * F.greatest(F.min("rest_a"), F.min("rest_b"))).alias("at_most"))
-        .where(F.col("at_most") >= threshold - _SLACK)
-    )
-
-
-def _aligned_groups(parts: DataFrame, threshold: float) -> DataFrame:
+def _aligned_groups(parts: DataFrame, threshold: float, exact: bool = True) -> DataFrame:
     """``group_a``, ``group_b`` and their exact ``alignment``, for the groups whose longest members are similar."""
     longest = checkpoint(
         top_rows(parts, ["group"], [F.desc("length")], 1).select(
@@ -116,12 +53,12 @@ def _aligned_groups(parts: DataFrame, threshold: float) -> DataFrame:
         lambda _, a, b: F.coalesce(a * b, F.lit(0.0)),
     )
     measured = checkpoint(
-        _candidates(longest, threshold)
-        .join(_side(longest, "a"), "vector_a")
-        .join(_side(longest, "b"), "vector_b")
+        (by_prefix if exact else by_signature)(longest, threshold)
+        .join(side(longest, "a"), "vector_a")
+        .join(side(longest, "b"), "vector_b")
         .select("group_a", "group_b", "length_a", "length_b", array_sum(F.map_values(products)).alias("cosine"))
     )
-    return measured.where(F.col("cosine") >= threshold - _SLACK).select(
+    return measured.where(F.col("cosine") >= threshold - SLACK).select(
         "group_a", "group_b", (F.col("cosine") / F.col("length_a") / F.col("length_b")).alias("alignment")
     )
 
@@ -150,11 +87,11 @@ def similar_pairs(corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
     from_one_file = F.col("alignment") * F.col("length_a")
     half_expanded = (
         groups.attach(links.withColumnRenamed("group_b", "group"))
-        .join(_side(members, "a"), "group_a")
-        .where(from_one_file * F.col("longest") >= threshold - _SLACK)
+        .join(side(members, "a"), "group_a")
+        .where(from_one_file * F.col("longest") >= threshold - SLACK)
     )
-    to_every_slice = spread(spread(half_expanded, "file_a").withColumn("slice", _every_slice()), "group", "slice")
-    in_own_slice = groups.attach(members).select(*members.columns, _own_slice("file").alias("slice"))
+    to_every_slice = spread(spread(half_expanded, "file_a").withColumn("slice", every_slice()), "group", "slice")
+    in_own_slice = groups.attach(members).select(*members.columns, own_slice("file").alias("slice"))
     one, other = F.col("file_a"), F.col("file")
     return (
         to_every_slice.join(in_own_slice.hint("merge"), ["group", "slice"])
@@ -165,20 +102,21 @@ def similar_pairs(corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def related_files(corpus: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
+def related_files(corpus: DataFrame, count: int = 5, threshold: float = 0.5, *, exact: bool = False) -> DataFrame:
     """Each file's `count` most similar other files, among those that reach the threshold.
 
     Every file finds a group's longest members the most similar, so ``count + 1`` of them can stand
-    for the group, and the work stays linear in its size.
+    for the group, and the work stays linear in its size. Cosines are always exact, but unless the
+    search is `exact` too, a few files near the threshold are missed.
     """
-    parts = _shared_parts(corpus, threshold)
+    parts = _shared_parts(corpus, threshold, exact)
     members = parts.select("group", "file_name", "length")
     leaders = top_rows(members, ["group"], [F.desc("length"), "file_name"], count + 1)
-    one_way = _aligned_groups(parts, threshold)
+    one_way = _aligned_groups(parts, threshold, exact)
     links = one_way.unionByName(one_way.toDF("group_b", "group_a", "alignment")).unionByName(
         _with_itself(leaders.where(F.col("place") == 2))
     )
-    offers = links.join(_side(leaders, "b"), "group_b").select(
+    offers = links.join(side(leaders, "b"), "group_b").select(
         F.col("group_a").alias("group"),
         F.col("file_name_b").alias("related_file"),
         (F.col("alignment") * F.col("length_b")).alias("pull"),

@@ -1,10 +1,17 @@
 """Themes found without labels: each is a distribution over words, and each file a mixture of them.
 
-This is probabilistic latent semantic analysis (Hofmann, 1999). From a random start it needs
-dozens of passes and often merges two subjects. Started from the counts' leading singular
-directions, turned so that each leans on its own words, it needs only a few.
+This is probabilistic latent semantic analysis (Hofmann, 1999) over every word. The model is a table
+with a row per word. A pass joins it to the files, fits each file's mixture, and adds up the counts
+that the files then ascribe to each theme. Passes end when the likelihood settles.
+
+From a random start that takes dozens of passes and often merges two subjects. Started from the
+leading singular directions, turned so that each leans on its own words, it takes only a few.
 """
 
+import logging
+import math
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,109 +19,173 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import relative_to_sum
+from tallyworks.functions.numeric import relative_to_sum, sum_of
 from tallyworks.functions.text import search_words
-from tallyworks.operators.corpus import scoring
+from tallyworks.operators.corpus import matrix, scoring
 from tallyworks.operators.corpus.folded import FoldedMatrix, FoldedRows, disentangled
-from tallyworks.sources.scratch import checkpoint
-
-# The model holds a number per theme and word and is broadcast, so its vocabulary is bounded.
-MODEL_WORDS = 1 << 13
-# Words in more than this share of the files describe the language, not a theme.
-_COMMON_SHARE = 0.25
-_PASSES = 3
-_STEPS_PER_FILE = 10
+from tallyworks.operators.corpus.vectors import entries, hashed_ids
+from tallyworks.operators.lookup import Lookup
+from tallyworks.operators.ranking import top_rows
+from tallyworks.partitions import spread
+from tallyworks.sources.scratch import checkpoint, scratch_table
+
+_log = logging.getLogger(__name__)
+
+# A file's mixture is fitted until no share moves by more than this, and the themes until a pass
+# raises the log-likelihood by less than this share.
+SETTLED_SHARE = 1e-3
+SETTLED_LIKELIHOOD = 1e-3
 _PSEUDO_COUNT = 0.01
 _WORDS_SHOWN = 10
-_THEMES_SCHEMA = pa.schema({"theme_no": pa.int32(), "words": pa.list_(pa.string()), "weights": pa.list_(pa.float64())})
+_FITTED = "file_name string, shares array<double>, log_likelihood double, word_ids array<bigint>"
 
 
 class Themes(NamedTuple):
-    """``files`` has each file's ``mixture``; ``themes`` each theme's leading words and weights."""
+    """Each file's ``mixture``, each theme's leading ``words``, and each word's ``weights`` in the themes."""
 
     files: DataFrame
     themes: DataFrame
+    words: DataFrame
 
 
-def _as_shares(counts: np.ndarray, axis: int) -> np.ndarray:
+def _as_shares(counts: np.ndarray) -> np.ndarray:
     smoothed = counts + _PSEUDO_COUNT
-    return smoothed / smoothed.sum(axis=axis, keepdims=True)
-
-
-def _explain(rows: FoldedRows, themes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each file's mixture, and each of its word counts divided among the themes."""
-    chances, mixtures = themes.take(rows.column, axis=1), np.ones((len(themes), rows.count))
-    lengths = np.bincount(rows.row)
-    for _ in range(_STEPS_PER_FILE):
-        divided = np.repeat(mixtures, lengths, axis=1)
-        divided *= chances
-        divided *= rows.value / divided.sum(axis=0)
-        mixtures = _as_shares(np.add.reduceat(divided, np.cumsum(lengths) - lengths, axis=1), axis=0)
-    return mixtures, divided
+    return smoothed / smoothed.sum(axis=0)
+
+
+def _fit_mixtures(chances: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The files' mixtures, given their words' counts and a line of those words' chances per theme."""
+    mixtures, moving = _as_shares(np.zeros((len(chances), len(lengths)))), np.arange(len(lengths))
+    while len(moving):
+        divided = np.repeat(mixtures[:, moving], lengths, axis=1) * chances
+        divided *= counts / divided.sum(axis=0)
+        updated = _as_shares(np.add.reduceat(divided, np.cumsum(lengths) - lengths, axis=1))
+        moves = np.abs(updated - mixtures[:, moving]).max(axis=0) > SETTLED_SHARE
+        mixtures[:, moving] = updated
+        if not moves.all():
+            kept = np.repeat(moves, lengths)
+            moving, lengths = moving[moves], lengths[moves]
+            counts, chances = counts[kept], chances.compress(kept, axis=1)
+    return mixtures
+
+
+def _fit_files(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's mixture and log-likelihood, and its word counts divided among the themes."""
+    names = matrix.components(len(totals))
+    for files in batches:
+        words, lengths = files["words"].flatten(), files["words"].value_lengths().to_numpy()
+        counts, offsets = words.field("weight").to_numpy(), np.append(0, np.cumsum(lengths))
+        chances = (np.array([words.field(name) for name in names]) + _PSEUDO_COUNT) / totals[:, None]
+        mixtures = _fit_mixtures(chances, counts, lengths)
+        joint = np.repeat(mixtures, lengths, axis=1) * chances
+        per_word = {"word_ids": words.field("word_id"), **dict(zip(names, joint * (counts / joint.sum(axis=0))))}
+        yield pa.record_batch(
+            {
+                "file_name": files["file_name"],
+                "shares": list(mixtures.T),
+                "log_likelihood": np.add.reduceat(counts * np.log(joint.sum(axis=0)), offsets[:-1]),
+                **{name: pa.ListArray.from_arrays(offsets, values) for name, values in per_word.items()},
+            }
+        )
 
 
-def _mixtures(rows: FoldedRows, themes: np.ndarray) -> np.ndarray:
-    return _explain(rows, themes)[0]
+def _model(divided: DataFrame, count: int) -> Lookup:
+    """Each ``word_id``'s count in each theme, with the themes' totals."""
+    sums = {name: F.sum(name).alias(name) for name in matrix.components(count)}
+    words = divided.groupBy("word_id").agg(F.count("*").alias("files"), *sums.values())
+    return Lookup(words, ["word_id"], "files", words=F.count("*"), **sums)
+
+
+def _smoothed_totals(model: Lookup, count: int) -> np.ndarray:
+    totals = np.array([model.totals[name] or 0 for name in matrix.components(count)])
+    return totals + _PSEUDO_COUNT * model.totals["words"]
+
+
+def _fit(vectors: DataFrame, model: Lookup, count: int) -> tuple[DataFrame, Lookup]:
+    """Improve a model until it settles. Returns each file's ``shares`` under the final model, and that."""
+    names, before = matrix.components(count), -math.inf
+    schema = ", ".join([_FITTED, *(f"{name} array<double>" for name in names)])
+    while True:
+        weighted = spread(model.attach(vectors.select("file_name", entries())), "file_name")
+        files = weighted.groupBy("file_name").agg(F.collect_list(F.struct("word_id", "weight", *names)).alias("words"))
+        fitted = scratch_table(files.mapInArrow(partial(_fit_files, _smoothed_totals(model, count)), schema))
+        likelihood = fitted.agg(F.sum("log_likelihood")).first()[0] or 0.0
+        _log.info("the themes' log-likelihood is %.6g", likelihood)
+        if likelihood - before <= SETTLED_LIKELIHOOD * abs(likelihood):
+            return fitted.select("file_name", "shares"), model
+        divided = fitted.select(F.inline(F.arrays_zip(F.col("word_ids").alias("word_id"), *names)))
+        model, before = _model(divided, count), likelihood
+
+
+def _count_vectors(counts: DataFrame, vocabulary: Lookup) -> DataFrame:
+    """Each file's ``word_ids`` with their counts as ``weights``, and a unit vector of how ``telling`` they are."""
+    # A word of one file links it to no other, and a word of every file tells nothing.
+    telling = (F.col("word_count") * F.col("idf") * (1 - 1 / F.col("doc_freq"))).alias("telling")
+    words = F.collect_list(F.struct("word_id", F.col("word_count").cast("double").alias("weight"), telling))
+    values = F.col("words.telling")
+    roots = relative_to_sum(values, values, lambda one, total: F.sqrt(F.coalesce(F.try_divide(one, total), F.lit(0.0))))
+    return (
+        spread(vocabulary.attach(counts), "file_name")
+        .groupBy("file_name")
+        .agg(words.alias("words"))
+        .select("file_name", F.col("words.word_id"), F.col("words.weight"), roots)
+        .toDF("file_name", "word_ids", "weights", "telling")
+    )
 
 
-def _counts_by_theme(rows: FoldedRows, themes: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(rows.column, line, rows.columns) for line in _explain(rows, themes)[1]])
+def _skews(rows: FoldedRows, directions: np.ndarray) -> np.ndarray:
+    return np.sum(rows.dot(directions) ** 3, axis=1)
 
 
-def _starting_themes(vectors: DataFrame, columns: int, count: int, seed: int) -> np.ndarray:
-    """The disentangled singular directions of the files' root word shares, squared again."""
-    counts = F.col("weights")
-    roots = vectors.withColumn("weights", relative_to_sum(counts, counts, lambda one, total: F.sqrt(one / total)))
-    _, directions = FoldedMatrix(roots, columns).singular_directions(count, count, seed)
-    directions = disentangled(directions[:count])
-    leaning = np.maximum(directions * np.sign(np.sum(directions**3, axis=1, keepdims=True)), 0)
-    return _as_shares(np.pad(columns * leaning**2, ((0, count - len(leaning)), (0, 0))), axis=1)
+def _leanings(rows: FoldedRows, directions: np.ndarray) -> np.ndarray:
+    """A line per direction, with ones for the files that lean on it most."""
+    return (rows.dot(directions).argmax(axis=0) == np.arange(len(directions))[:, None]).astype(float)
 
 
-def _telling_words(corpus: DataFrame) -> pa.Table:
-    most = F.greatest(F.lit(2), _COMMON_SHARE * scoring.count_documents(corpus))
-    frequencies = scoring.document_frequencies(scoring.distinct_words(corpus, tokenizer=search_words))
-    telling = frequencies.where(F.col("doc_freq").between(2, most))
-    words = telling.orderBy(F.desc("doc_freq"), "word").limit(MODEL_WORDS).select("word").toArrow()
-    return words.append_column("word_id", pa.array(np.arange(len(words))))
+def _starting_model(vectors: DataFrame, count: int, seed: int) -> Lookup:
+    """Give all of a file's words to the disentangled singular direction that it leans on most."""
+    telling = vectors.withColumns({"weights": F.col("telling"), "counts": F.col("weights")})
+    leanings = F.lit([1.0] + [0.0] * (count - 1))
+    if not vectors.where(F.array_max("telling") > 0).isEmpty():
+        folded = FoldedMatrix(telling)
+        directions = disentangled(folded.singular_directions(count, count, seed)[1][:count])
+        directions *= np.sign(folded.total(_skews, directions))
+        leanings = folded.of_each_row(_leanings, np.pad(directions, ((0, count - len(directions)), (0, 0))))
+    leaning = telling.select("word_ids", F.col("counts").alias("weights"), leanings.alias("leanings"))
+    shares = {name: F.col("leanings")[at] * F.col("weight") for at, name in enumerate(matrix.components(count))}
+    return _model(leaning.select("leanings", entries()).withColumns(shares), count)
 
 
-def _describe(themes: np.ndarray, words: pa.Table) -> pa.Table:
-    leading = np.argsort(-themes, axis=1, kind="stable")[:, :_WORDS_SHOWN]
-    rows = [
-        {"theme_no": number, "words": words["word"].take(ids).to_pylist(), "weights": themes[number, ids]}
-        for number, ids in enumerate(leading)
-    ]
-    return pa.Table.from_pylist(rows, _THEMES_SCHEMA)
+def _describe(words: DataFrame) -> DataFrame:
+    """Each theme's words that add most to its divergence from the corpus, with their weights."""
+    weight = F.col("weight")
+    by_theme = words.select("word", "overall", F.posexplode("weights").alias("theme_no", "weight"))
+    order = [F.desc(weight * F.log(weight / F.col("overall"))), "word"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", weight))).alias("all")
+    listed = top_rows(by_theme, ["theme_no"], order, _WORDS_SHOWN).groupBy("theme_no").agg(in_order)
+    return listed.select("theme_no", F.col("all.word").alias("words"), F.col("all.weight").alias("weights"))
 
 
 def discover_themes(corpus: DataFrame, count: int = 8, seed: int = 0) -> Themes:
     """Fit `count` themes and give every file its shares of them, which sum to 1.
 
-    A file without any of the model's words gets equal shares and a null ``main_theme``.
+    A file without words gets equal shares and a null ``main_theme``.
     """
-    spark = corpus.sparkSession
-    counts = scoring.term_counts(corpus.select("file_name", "content"), tokenizer=search_words)
-    words, themes = _telling_words(corpus), np.empty((0, 0))
-    files = corpus.select("file_name", F.lit(None).cast("array<double>").alias("shares"))
-    if len(words):
-        vectors = checkpoint(
-            counts.join(F.broadcast(spark.createDataFrame(words)), "word")
-            .groupBy("file_name")
-            .agg(F.collect_list(F.struct("word_id", F.col("word_count").cast("double").alias("weight"))).alias("all"))
-            .select("file_name", F.col("all.word_id").alias("word_ids"), F.col("all.weight").alias("weights"))
-        )
-        matrix, themes = FoldedMatrix(vectors, len(words)), _starting_themes(vectors, len(words), count, seed)
-        for _ in range(_PASSES):
-            themes = _as_shares(matrix.total(_counts_by_theme, themes), axis=1)
-        inferred = vectors.select("file_name", matrix.of_each_row(_mixtures, themes).alias("shares"))
-        files = files.drop("shares").join(inferred, "file_name", "left")
-    shares = F.col("shares")
-    return Themes(
-        files.select(
-            "file_name",
-            F.coalesce(shares, F.array_repeat(F.lit(1 / count), count)).alias("mixture"),
-            (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("main_theme"),
-        ),
-        spark.createDataFrame(_describe(themes, words)),
+    counts = scratch_table(scoring.term_counts(corpus.select("file_name", "content"), tokenizer=search_words))
+    frequencies = scoring.with_idf(scoring.document_frequencies(counts), scoring.count_documents(corpus))
+    vocabulary = scoring.word_weights(hashed_ids(frequencies), "word_id")
+    vectors = checkpoint(_count_vectors(counts, vocabulary))
+    fitted, model = _fit(vectors, _starting_model(vectors, count, seed), count)
+
+    names, totals, shares = matrix.components(count), _smoothed_totals(model, count).tolist(), F.col("shares")
+    words = vocabulary.rows.join(model.rows, "word_id").select(
+        "word",
+        F.array(*((F.col(name) + _PSEUDO_COUNT) / total for name, total in zip(names, totals))).alias("weights"),
+        (sum_of(map(F.col, names)) / sum(totals)).alias("overall"),
+    )
+    files = corpus.select("file_name").join(fitted, "file_name", "left").select(
+        "file_name",
+        F.coalesce(shares, F.array_repeat(F.lit(1 / count), count)).alias("mixture"),
+        (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("main_theme"),
     )
+    return Themes(files, _describe(words), words.drop("overall"))

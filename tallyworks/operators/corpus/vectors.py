@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numeric import array_sum, relative_to_sum
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.ordered import numbered
+from tallyworks.sources.scratch import scratch_table
 
 # Ids that order words by rarity keep a frequency class in their top bits, two classes per doubling.
 _CLASS_SHIFT = 56
@@ -20,10 +21,14 @@ def alphabetical_ids(words: DataFrame) -> DataFrame:
     return numbered(words, ["word"], "word_id", start=0)
 
 
-def rarest_first_ids(words: DataFrame) -> DataFrame:
-    """Unique ids that rise with frequency, without a sort. Words of one file stay below `FIRST_SHARED_ID`."""
+def rarest_first_ids(words: DataFrame, *, stable: bool = False) -> DataFrame:
+    """Ids that rise with frequency, without a sort. Words of one file stay below `FIRST_SHARED_ID`.
+
+    They are unique, or if `stable` come from a 56-bit hash and are the same in every run.
+    """
     frequency_class = F.floor(2 * F.log2("doc_freq"))
-    return words.withColumn("word_id", F.shiftleft(frequency_class, _CLASS_SHIFT) + F.monotonically_increasing_id())
+    within = F.shiftrightunsigned(F.xxhash64("word"), 64 - _CLASS_SHIFT) if stable else F.monotonically_increasing_id()
+    return words.withColumn("word_id", F.shiftleft(frequency_class, _CLASS_SHIFT) + within)
 
 
 def hashed_ids(words: DataFrame) -> DataFrame:
@@ -45,8 +50,9 @@ def vector_space(corpus: DataFrame, with_ids: Callable[[DataFrame], DataFrame] =
     scores were divided by. Files whose scores are all 0 have no row. Equal contents give bitwise
     equal vectors.
     """
-    counts = scoring.term_counts(corpus.select("file_name", "content"))
-    weights = scoring.word_weights(with_ids(scoring.corpus_idf(corpus)), "word_id")
+    counts = scratch_table(scoring.term_counts(corpus.select("file_name", "content")))
+    frequencies = scoring.with_idf(scoring.document_frequencies(counts), scoring.count_documents(corpus))
+    weights = scoring.word_weights(with_ids(frequencies), "word_id")
     scores = F.col("entries.tfidf")
     squares = F.transform(scores, lambda score: score * score)
     vectors = (

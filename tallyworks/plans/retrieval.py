@@ -65,10 +65,10 @@ def similar_document_pairs(spark: SparkSession, data_dir: str, threshold: float
 
 
 def approx_related_documents(
-    spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5
+    spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5, exact: bool = False
 ) -> DataFrame:
-    """Suggest related files for every file, looking only at files that share its rarer words."""
-    return similarity.related_files(load_corpus(spark, data_dir), count, threshold)
+    """Suggest related files for every file, trading a few misses for speed unless the search is `exact`."""
+    return similarity.related_files(load_corpus(spark, data_dir), count, threshold, exact=exact)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,17 @@ def latent_semantic_axes(
 def topic_mixtures(spark: SparkSession, data_dir: str, output: str | None = None, count: int = 8) -> DataFrame:
     """Discover themes from the word counts and give every file its mixture of them.
 
-    Each file also gets its main theme and that theme's leading words. All themes, with their
-    words' weights, go to ``<output>/themes``.
+    Each file also gets its main theme and that theme's leading words. All themes, with those
+    words' weights, go to ``<output>/themes``, and every word's weights to ``<output>/word_themes``.
     """
     found = themes.discover_themes(load_corpus(spark, data_dir), count)
-    saved = write_table(found.themes, f"{output or scratch_folder(spark, 'themes')}/themes")
+    output = output or scratch_folder(spark, "themes")
+    saved, _ = run_together(
+        spark,
+        [
+            lambda: write_table(found.themes, f"{output}/themes"),
+            lambda: write_table(found.words, f"{output}/word_themes"),
+        ],
+    )
     labels = saved.select(F.col("theme_no").alias("main_theme"), F.col("words").alias("theme_words"))
     return found.files.join(F.broadcast(labels), "main_theme", "left").select(*found.files.columns, "theme_words")
