@@ -3,13 +3,15 @@
 import argparse
 import inspect
 import logging
+import typing
+import uuid
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.series.grids import KNOWN_FUNCTIONS, Function, Interval
+from tallyworks.operators.series.grids import KNOWN_FUNCTIONS, Function, Interval, KnownFunction
 from tallyworks.plans import (
     corpus_updates,
     grids,
@@ -59,8 +61,13 @@ def jobs_of(module: ModuleType) -> list[Job]:
 def _function(spark: SparkSession, text: str) -> Function:
     if text in KNOWN_FUNCTIONS:
         return KNOWN_FUNCTIONS[text].value
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION tabulated(x DOUBLE) RETURNS DOUBLE RETURN {text}")
-    return lambda x: F.call_function("tabulated", x)
+    name = f"function_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TEMPORARY FUNCTION {name}(x DOUBLE) RETURNS DOUBLE RETURN {text}")
+    return lambda x: F.call_function(name, x)
+
+
+def _functions(spark: SparkSession, triples: Sequence[Sequence[str]]) -> dict[str, KnownFunction]:
+    return {name: KnownFunction(_function(spark, value), _function(spark, slope)) for name, value, slope in triples}
 
 
 def tabulate(
@@ -86,8 +93,23 @@ def _add_command(commands, job: Job) -> None:
         option, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "output":
             command.add_argument(option, default=f"output/{job.__name__}", help="default: %(default)s")
+        elif name == "functions":
+            command.add_argument(
+                "--function",
+                dest=name,
+                nargs=3,
+                action="append",
+                default=argparse.SUPPRESS,
+                metavar=("NAME", "VALUE", "DERIVATIVE"),
+                help=f"a name and two SQL expressions in x; may be repeated; default: {', '.join(default)}",
+            )
+        elif typing.get_origin(parameter.annotation) is Sequence:
+            (item,) = typing.get_args(parameter.annotation)
+            command.add_argument(name if default is parameter.empty else option, nargs="+", type=item, default=())
         elif default is parameter.empty:
             command.add_argument(name, type=parameter.annotation)
+        elif default is None:
+            command.add_argument(option)
         elif default is False:
             command.add_argument(option, action="store_true")
         else:
@@ -95,24 +117,33 @@ def _add_command(commands, job: Job) -> None:
     command.add_argument("--result", help="a new folder for the job's rows as Parquet; else the first are shown")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
+def standard_jobs() -> list[Job]:
+    """The jobs on data folders, and the few that take other arguments."""
+    on_data_folders = (job for module in JOB_MODULES for job in jobs_of(module))
+    return [*on_data_folders, tabulate, grids.study_functions, stages.compare_reports]
+
+
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each of the jobs, by default the `standard_jobs`."""
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*(job for module in JOB_MODULES for job in jobs_of(module)), tabulate):
+    for job in jobs or standard_jobs():
         _add_command(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = ()) -> None:
     """Run the job that the arguments name. Missing or unusable input ends with status 2."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
+    spark = build_session()
+    if "functions" in options:
+        options["functions"] = _functions(spark, options["functions"])
     try:
-        result = job(build_session(), **options)
+        result = job(spark, **options)
     except (FileNotFoundError, FileExistsError, ValueError) as problem:
         parser.error(str(problem))
     if destination:

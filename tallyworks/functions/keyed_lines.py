@@ -35,9 +35,3 @@ def cut_at_last(text: Column, delimiter: str) -> tuple[Column, Column]:
     after = F.substring_index(text, delimiter, -1)
     before = F.substring(text, 1, F.length(text) - F.length(after) - 1)
     return F.when(text.contains(delimiter), before), after
-
-
-def cut_at_first(text: Column, delimiter: str) -> tuple[Column, Column]:
-    """The text before and after the first delimiter. Without one, the second part is null."""
-    before = F.substring_index(text, delimiter, 1)
-    return before, F.when(text.contains(delimiter), F.substr(text, F.length(before) + 2))

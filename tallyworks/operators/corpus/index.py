@@ -1,6 +1,6 @@
 """Indexes and keyword lists over a corpus of ``(file_name, content)`` rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import in_units_of, quotient
@@ -8,19 +8,39 @@ from tallyworks.operators.corpus import scoring
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import Sequences, row_number
 from tallyworks.operators.ranking import top_rows
+from tallyworks.sources.scratch import scratch_table
 
 # Scores that agree to this many decimals tie, and the word decides.
 _SCORE_DECIMALS = 12
+# No task sorts a longer list of names than this.
+SORTED_NAMES = 1 << 16
+
+
+def _sorted_names() -> Column:
+    return F.sort_array(F.collect_list("file_name")).alias("file_names")
+
+
+def _pages(postings: DataFrame, page_size: int) -> DataFrame:
+    placed = Sequences.by_range(postings, ["word"], ["file_name"]).with_columns(place=row_number()).rows
+    return placed.groupBy("word", quotient(F.col("place") - 1, page_size).alias("page_no")).agg(_sorted_names())
 
 
 def inverted_index(corpus: DataFrame) -> DataFrame:
     """One row per word with all its ``file_names``, sorted.
 
-    A whole list has to fit in one row; `paged_index` has no such limit.
+    A frequent word's list is sorted in ranges by many tasks, and only joined up at the end. It
+    still has to fit in one row; `paged_index` has no such limit.
     """
-    return scoring.distinct_words(corpus).groupBy("word").agg(
-        F.count("*").alias("doc_freq"), F.sort_array(F.collect_list("file_name")).alias("file_names")
-    )
+    postings = scratch_table(scoring.distinct_words(corpus))
+    frequent = scoring.document_frequencies(postings).where(F.col("doc_freq") > SORTED_NAMES)
+    long_lists = Lookup(frequent, ["word"], "doc_freq")
+    rare = long_lists.attach(postings, keep_unmatched=True).where(F.col("doc_freq").isNull())
+    lists = rare.groupBy("word").agg(_sorted_names())
+    if long_lists.totals["weight"]:
+        in_order = F.array_sort(F.collect_list(F.struct("page_no", "file_names")))
+        pages = _pages(long_lists.attach(postings), SORTED_NAMES)
+        lists = lists.union(pages.groupBy("word").agg(F.flatten(in_order["file_names"])))
+    return lists.select("word", F.size("file_names").cast("bigint").alias("doc_freq"), "file_names")
 
 
 def paged_index(corpus: DataFrame, page_size: int = 1000) -> DataFrame:
@@ -28,12 +48,7 @@ def paged_index(corpus: DataFrame, page_size: int = 1000) -> DataFrame:
 
     A word that is in every file is spread over many tasks and many rows.
     """
-    postings = Sequences.by_range(scoring.distinct_words(corpus), ["word"], ["file_name"])
-    return (
-        postings.with_columns(place=row_number())
-        .rows.groupBy("word", quotient(F.col("place") - 1, page_size).alias("page_no"))
-        .agg(F.sort_array(F.collect_list("file_name")).alias("file_names"))
-    )
+    return _pages(scoring.distinct_words(corpus), page_size)
 
 
 def top_keywords(corpus: DataFrame, count: int = 10) -> DataFrame:

@@ -14,11 +14,27 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numeric import is_finite
 from tallyworks.functions.text import Tokenizer, whitespace_tokens
 from tallyworks.operators.lookup import Lookup
+from tallyworks.sources.scratch import scratch_table
 
 
-def _doc_size() -> Column:
+def _size(words: str) -> Column:
     """Never null, or Spark would infer a not-null filter on it that tokenizes a second time."""
-    return F.coalesce(F.array_size("_words"), F.lit(0)).cast("bigint").alias("doc_size")
+    return F.coalesce(F.array_size(words), F.lit(0)).cast("bigint")
+
+
+def _run_bounds(words: Column) -> Column:
+    """The places in a sorted array where a new word begins, and its end."""
+    return F.filter(
+        F.sequence(F.lit(0), F.array_size(words)), lambda at: ~F.get(words, at).eqNullSafe(F.get(words, at - 1))
+    )
+
+
+def _runs(words: Column, bounds: Column) -> Column:
+    """Each distinct ``word`` of a sorted array with its ``word_count``, given the `_run_bounds`."""
+    return F.transform(
+        F.slice(bounds, 2, F.array_size(bounds)),
+        lambda end, run: F.struct(words[end - 1].alias("word"), (end - bounds[run]).cast("bigint").alias("word_count")),
+    )
 
 
 def tokenize(texts: DataFrame, text: str = "content", tokenizer: Tokenizer = whitespace_tokens) -> DataFrame:
@@ -26,7 +42,7 @@ def tokenize(texts: DataFrame, text: str = "content", tokenizer: Tokenizer = whi
     carried = [name for name in texts.columns if name != text]
     return (
         texts.select(*carried, tokenizer(F.col(text)).alias("_words"))
-        .withColumn("doc_size", _doc_size())
+        .withColumn("doc_size", _size("_words"))
         .select(*carried, F.posexplode_outer("_words").alias("_index", "word"), "doc_size")
         .where(F.col("word").isNotNull())
         .select(*carried, (F.col("_index").cast("bigint") + 1).alias("position"), "word", "doc_size")
@@ -42,34 +58,17 @@ def term_counts(
     """
     carried = [name for name in texts.columns if name != text]
     words, bounds = F.col("_words"), F.col("_bounds")
-    run_bounds = F.filter(
-        F.sequence(F.lit(0), F.array_size(words)),
-        lambda at: ~F.get(words, at).eqNullSafe(F.get(words, at - 1)),
-    )
-    runs = F.transform(
-        F.slice(bounds, 2, F.array_size(bounds)),
-        lambda end, run: F.struct(
-            words[end - 1].alias("word"), (end - bounds[run]).cast("bigint").alias("word_count")
-        ),
-    )
     # With a plain `inline`, Spark would push a size filter below these steps and tokenize again
     # for every word.
     return (
         texts.select(*carried, F.sort_array(tokenizer(F.col(text))).alias("_words"))
-        .withColumn("_bounds", run_bounds)
-        .select(*carried, runs.alias("_runs"), _doc_size())
+        .withColumn("_bounds", _run_bounds(words))
+        .select(*carried, _runs(words, bounds).alias("_runs"), _size("_words").alias("doc_size"))
         .select(*carried, F.inline_outer("_runs"), "doc_size")
         .where(F.col("word").isNotNull())
     )
 
 
-def line_term_counts(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``word_count`` per document and word, for documents that come as many ``line`` rows."""
-    document = lines.drop("line").columns
-    words = lines.select(*document, F.explode(tokenizer(F.col("line"))).alias("word"))
-    return words.groupBy(*document, "word").agg(F.count("*").alias("word_count"))
-
-
 def with_doc_sizes(counts: DataFrame, document: Sequence[str]) -> DataFrame:
     """Add ``doc_size`` to word counts that were saved without it."""
     sizes = counts.groupBy(*document).agg(F.sum("word_count").alias("doc_size"), F.count("*").alias("_rows"))
@@ -137,10 +136,13 @@ def tfidf(
     tokenizer: Tokenizer = whitespace_tokens,
     num_docs: int | None = None,
 ) -> DataFrame:
-    """Score every word of every document. `num_docs` overrides the corpus size."""
+    """Score every word of every document. `num_docs` overrides the corpus size.
+
+    The texts are tokenized once. Their word counts are saved, and the result is cheap to read again.
+    """
     size = count_documents(texts) if num_docs is None else num_docs
-    frequencies = document_frequencies(distinct_words(texts, text, tokenizer))
-    return score_counts(term_counts(texts, text, tokenizer), size, frequencies)
+    counts = scratch_table(term_counts(texts, text, tokenizer))
+    return score_counts(counts, size, document_frequencies(counts))
 
 
 def corpus_size(texts: DataFrame, text: str = "content") -> DataFrame:
@@ -198,26 +200,49 @@ def combine_scores(tables: Sequence[DataFrame], keys: Sequence[str], *extra: Col
     return reduce(DataFrame.unionByName, tables).groupBy(*keys).agg(product.alias("score"), *extra)
 
 
-def compare_scores(a: DataFrame, b: DataFrame, keys: Sequence[str], tolerance: float = 1e-12) -> DataFrame:
-    """Match two score tables key by key: ``tfidf_a``, ``tfidf_b`` and an ``outcome``.
+def is_close(a: Column, b: Column, tolerance: float) -> Column:
+    """Whether two scores differ by at most the given share of the larger."""
+    return F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
+
+
+def _paired_term_frequencies(corpus: DataFrame, tokenizers: dict[str, Tokenizer]) -> DataFrame:
+    """A row per file and word that either tokenizer finds, with a column of its ``tf`` for each."""
+
+    def shares(name: str) -> Column:
+        counts = F.map_from_entries(_runs(F.col(name), F.col(f"_bounds_{name}")))
+        return F.transform_values(counts, lambda _, count: count / _size(name))
+
+    both = F.map_zip_with(*map(shares, tokenizers), lambda _, a, b: F.array(a, b))
+    return (
+        corpus.select("file_name", *(F.sort_array(split(F.col("content"))).alias(n) for n, split in tokenizers.items()))
+        .withColumns({f"_bounds_{name}": _run_bounds(F.col(name)) for name in tokenizers})
+        .select("file_name", F.explode(both).alias("word", "tf"))
+        .select("file_name", "word", *(F.col("tf")[place].alias(name) for place, name in enumerate(tokenizers)))
+    )
+
+
+def compare_tokenizers(corpus: DataFrame, a: Tokenizer, b: Tokenizer, tolerance: float = 1e-12) -> DataFrame:
+    """Score a corpus with two tokenizers at once: ``tfidf_a``, ``tfidf_b`` and an ``outcome`` per file and word.
 
     The outcome is ``same`` within the relative tolerance, else ``changed``, ``only_a`` or ``only_b``.
+    A file's two lists of words are merged inside its own row, so no two score tables are joined.
     """
-    first, second = F.col("tfidf_a"), F.col("tfidf_b")
+    terms, num_docs = scratch_table(_paired_term_frequencies(corpus, {"a": a, "b": b})), corpus.count()
+    weights = (F.log(F.try_divide(F.lit(num_docs), F.count(side))).alias(f"idf_{side}") for side in "ab")
+    words = Lookup(terms.groupBy("word").agg(*weights, F.count("*").alias("n_files")), ["word"], "n_files")
+    first, second = (F.col(side) * F.col(f"idf_{side}") for side in "ab")
     outcome = (
         F.when(second.isNull(), "only_a")
         .when(first.isNull(), "only_b")
-        .when(F.abs(first - second) <= tolerance * F.greatest(F.abs(first), F.abs(second)), "same")
+        .when(is_close(first, second, tolerance), "same")
         .otherwise("changed")
     )
-    both = a.select(*keys, F.col("tfidf").alias("tfidf_a")).join(
-        b.select(*keys, F.col("tfidf").alias("tfidf_b")), list(keys), "full"
-    )
-    return both.withColumn("outcome", outcome)
+    scores = first.alias("tfidf_a"), second.alias("tfidf_b")
+    return words.attach(terms).select("file_name", "word", *scores, outcome.alias("outcome"))
 
 
 def tally_outcomes(compared: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Count the outcomes of `compare_scores` for every file of the corpus, wordless ones too."""
+    """Count the outcomes of `compare_tokenizers` for every file of the corpus, wordless ones too."""
     rows = compared.unionByName(corpus.select("file_name"), allowMissingColumns=True)
     outcomes = ("same", "changed", "only_a", "only_b")
     return rows.groupBy("file_name").agg(

@@ -15,6 +15,7 @@ from tallyworks.operators.corpus import scoring
 from tallyworks.operators.lookup import Lookup
 from tallyworks.sources.scratch import checkpoint
 
+FOLDER = ["job_id", "stage"]
 _JOB_TERM = ["job_id", "doc", "word"]
 
 
@@ -119,3 +120,33 @@ def multiply_saved_scores(lines: DataFrame) -> DataFrame:
     scores = parse_stage_lines(lines.where(stage.isin(TF, IDF))).where(is_sound())
     counts = F.count_if(stage == TF).alias("n_tf"), F.count_if(stage == IDF).alias("n_idf")
     return scoring.combine_scores([scores], _JOB_TERM, *counts)
+
+
+def folder_tables(lines: DataFrame, skipped: DataFrame) -> dict[str, DataFrame]:
+    """Split the lines of stage folders into ``entries`` and ``rejected_lines``, and sum up the ``folders``.
+
+    A key's last sound line is its entry. A folder with nothing but `skipped` files is listed as empty.
+    """
+    last = F.max_by(F.struct("word_count", "doc_size", "score"), "line_no").alias("last")
+    parsed = checkpoint(parse_stage_lines(lines).withColumn("line", F.when(~is_sound(), F.col("line"))))
+    entries = checkpoint(
+        parsed.where(is_sound())
+        .groupBy(*FOLDER, "doc", "word")
+        .agg(last, F.max("num_docs").alias("num_docs"), F.count("*").alias("n_lines"))
+        .select(*FOLDER, "num_docs", "doc", "word", "last.*", "n_lines")
+    )
+    rejected = parsed.where(~is_sound())
+    others = rejected.select(*FOLDER, "status").unionByName(skipped.select(*FOLDER), allowMissingColumns=True)
+    folders = (
+        entries.unionByName(others, allowMissingColumns=True)
+        .groupBy(*FOLDER)
+        .agg(
+            F.count("doc").alias("n_entries"),
+            F.sum(F.col("n_lines") - 1).alias("n_superseded"),
+            F.count("status").alias("n_rejected"),
+            F.count_distinct("doc").alias("n_docs"),
+            F.count_distinct("word").alias("n_words"),
+            F.sum(F.coalesce("score", F.col("word_count").cast("double"))).alias("value_sum"),
+        )
+    )
+    return {"folders": folders.fillna(0), "entries": entries, "rejected_lines": rejected, "skipped_files": skipped}

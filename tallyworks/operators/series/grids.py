@@ -4,14 +4,17 @@ A grid is asked for by a row with an ``ngrid`` column. Its neighbours' values ar
 again rather than fetched, so no point is ever shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numeric import finite_or_null
 from tallyworks.operators.lookup import Lookup
 from tallyworks.partitions import in_ordered_parts
+from tallyworks.sources.scratch import measured_checkpoint
 
 Function = Callable[[Column], Column]
 
@@ -19,6 +22,8 @@ Function = Callable[[Column], Column]
 CHUNK_POINTS = 1 << 9
 # Errors below the last decimal of the data files are reported as 0.
 FILE_PRECISION = 1e-6
+# Refining gives up on a function of unknown smoothness after this many halvings.
+MOST_HALVINGS = 12
 REQUEST = ["study_id", "fn_name", "ngrid"]
 _GRID = ["fn_name", "ngrid"]
 
@@ -41,48 +46,60 @@ class Interval:
 
 @dataclass(frozen=True)
 class KnownFunction:
-    """A function, its true derivative, and a bound on the size of its third derivative."""
+    """A function, its true derivative and, if one is known, a bound on the size of its third derivative.
+
+    Where a function is undefined it should give null or NaN rather than fail, as ``try_divide`` does.
+    """
 
     value: Function
     derivative: Function
-    third_derivative_bound: float
+    third_derivative_bound: float | None = None
 
 
+Functions = Mapping[str, KnownFunction]
+
 DEFAULT_INTERVAL = Interval()
 KNOWN_FUNCTIONS = {
     "sin": KnownFunction(F.sin, F.cos, 1.0),
     "cos": KnownFunction(F.cos, lambda x: -F.sin(x), 1.0),
     "square": KnownFunction(lambda x: x * x, lambda x: 2 * x, 0.0),
 }
+# Functions that show how a central difference behaves: exact, smooth, undefined at an end, and with a jump.
+STUDY_FUNCTIONS = {
+    "linear": KnownFunction(lambda x: x / 100, lambda x: F.lit(0.01)),
+    "quintic": KnownFunction(lambda x: (x / 100) ** 5, lambda x: (x / 100) ** 4 / 20),
+    "log": KnownFunction(F.log, lambda x: 1 / x),
+    "step": KnownFunction(lambda x: (x * x > 2000).cast("double"), lambda x: F.lit(0.0)),
+}
 
 
-def _by_name(pick: Callable[[KnownFunction], Column | float]) -> Column:
-    return F.coalesce(*(F.when(F.col("fn_name") == name, pick(known)) for name, known in KNOWN_FUNCTIONS.items()))
+def _by_name(functions: Functions, pick: Callable[[KnownFunction], Column | float | None]) -> Column:
+    return F.coalesce(*(F.when(F.col("fn_name") == name, pick(known)) for name, known in functions.items()))
 
 
-def named_function(x: Column) -> Column:
-    """The known function that the row's ``fn_name`` names, at `x`."""
-    return _by_name(lambda known: known.value(x))
+def named_function(x: Column, functions: Functions = KNOWN_FUNCTIONS) -> Column:
+    """The function that the row's ``fn_name`` names, at `x`."""
+    return _by_name(functions, lambda known: known.value(x))
 
 
-def _refusal() -> Column:
+def _refusal(functions: Functions) -> Column:
     name, ngrid = F.col("fn_name"), F.col("ngrid")
     return (
         F.when(name.isNull(), "no_function")
-        .when(~name.isin(*KNOWN_FUNCTIONS), "unknown_function")
+        .when(~name.isin(*functions), "unknown_function")
         .when(ngrid.isNull(), "no_grid_size")
         .when(ngrid < 2, "fewer_than_two_points")
     )
 
 
-def accepted_requests(runs: DataFrame) -> DataFrame:
-    """The distinct requests for a known function on at least two points."""
-    return runs.where(_refusal().isNull()).select(*REQUEST).distinct()
+def accepted_requests(runs: DataFrame, functions: Functions = KNOWN_FUNCTIONS) -> DataFrame:
+    """The distinct requests for one of the functions on at least two points."""
+    return runs.where(_refusal(functions).isNull()).select(*REQUEST).distinct()
 
 
-def refused_requests(runs: DataFrame) -> DataFrame:
+def refused_requests(runs: DataFrame, functions: Functions = KNOWN_FUNCTIONS) -> DataFrame:
     """The other distinct requests, with the ``reason``."""
-    return runs.select(*REQUEST, _refusal().alias("reason")).where(F.col("reason").isNotNull()).distinct()
+    return runs.select(*REQUEST, _refusal(functions).alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
 def _subdivided(spans: DataFrame, step: int) -> DataFrame:
@@ -120,18 +137,23 @@ def differentiate(indices: DataFrame, function: Function, interval: Interval = D
     return sample_function(indices, function, interval).withColumn("dydx", slope)
 
 
-def _errors(grids: DataFrame) -> DataFrame:
-    """For each grid of a known function, how far its central difference is from the derivative."""
+def _with_errors(grids: DataFrame, functions: Functions) -> DataFrame:
+    """Every point of the grids with the ``error`` of its central difference; null where that is undefined."""
     x, step = DEFAULT_INTERVAL.position(F.col("i")), DEFAULT_INTERVAL.spacing()
-    estimate = (named_function(x + step) - named_function(x - step)) / (2 * step)
+    estimate = (named_function(x + step, functions) - named_function(x - step, functions)) / (2 * step)
+    points = grid_indices(grids).withColumn("error", estimate - _by_name(functions, lambda known: known.derivative(x)))
+    return points.withColumn("error", F.abs(finite_or_null("error")))
+
+
+def _errors(grids: DataFrame, functions: Functions) -> DataFrame:
+    """For each grid, how far its central difference is from the derivative, as far as a data file shows."""
     error = F.col("error")
 
     def visible(figure: Column) -> Column:
         return F.when(figure < FILE_PRECISION, 0.0).otherwise(figure)
 
     return (
-        grid_indices(grids)
-        .withColumn("error", F.abs(estimate - _by_name(lambda known: known.derivative(x))))
+        _with_errors(grids, functions)
         .groupBy(*grids.columns)
         .agg(visible(F.max(error)).alias("max_error"), visible(F.sqrt(F.avg(error * error))).alias("rms_error"))
     )
@@ -143,35 +165,64 @@ def _once_per_grid(requests: DataFrame, compute: Callable[[DataFrame], DataFrame
     return Lookup(compute(grids), _GRID, "_asked").attach(requests)
 
 
-def derivative_errors(requests: DataFrame) -> DataFrame:
+def derivative_errors(requests: DataFrame, functions: Functions = KNOWN_FUNCTIONS) -> DataFrame:
     """Each request's spacing ``dx`` and the ``max_error`` and ``rms_error`` of its derivative."""
-    return _once_per_grid(requests, _errors).select(
+    return _once_per_grid(requests, lambda grids: _errors(grids, functions)).select(
         *REQUEST, DEFAULT_INTERVAL.spacing().alias("dx"), "max_error", "rms_error"
     )
 
 
-def refine(requests: DataFrame, tolerance: float = 0.001) -> DataFrame:
+def _halved(grids: DataFrame, halvings: Column) -> DataFrame:
+    """A row for each of an array of ``rounds``, whose ``ngrid`` halves the spacing of ``_start`` that often."""
+    finer = (F.col("_start") - 1) * F.pow(2, "rounds").cast("bigint") + 1
+    return grids.withColumn("rounds", F.explode(halvings)).withColumn("ngrid", finer)
+
+
+def accuracy_study(sizes: DataFrame, functions: Functions) -> DataFrame:
+    """Each function's greatest error on each distinct ``ngrid`` of at least 2, and at half that spacing."""
+    starts = sizes.where(F.col("ngrid") >= 2).select(F.col("ngrid").cast("bigint").alias("_start")).distinct()
+    grids = _halved(starts.withColumn("fn_name", F.explode(F.lit(list(functions)))), F.lit([0, 1]))
+    is_given, error = F.col("rounds") == 0, F.col("error")
+    return (
+        _with_errors(grids, functions)
+        .groupBy(F.col("fn_name").alias("function_name"), F.col("_start").alias("ngrid"))
+        .agg(
+            F.count_if(is_given & error.isNull()).alias("n_undefined"),
+            F.max(F.when(is_given, error)).alias("max_error"),
+            F.max(F.when(~is_given, error)).alias("refined_error"),
+        )
+        .withColumn("dx", DEFAULT_INTERVAL.spacing())
+        .select("function_name", "ngrid", "dx", "n_undefined", "max_error", "refined_error")
+    )
+
+
+def refine(requests: DataFrame, tolerance: float = 0.001, functions: Functions = KNOWN_FUNCTIONS) -> DataFrame:
     """Halve each grid's spacing until its greatest error is within the tolerance.
 
     The error is at most ``bound * dx**2 / 6``, which tells how many halvings can be needed. All
     those grids together have about twice the points of the last, so they are measured in one
-    pass and the first that is good enough is kept.
+    pass and the first that is good enough is kept. A function without a bound is halved pass by
+    pass. It may never converge, so after `MOST_HALVINGS` it is returned with the error it has.
     """
     if tolerance < FILE_PRECISION:
         raise ValueError(f"the tolerance must be at least {FILE_PRECISION}")
-    error_bound = _by_name(lambda known: known.third_derivative_bound) * DEFAULT_INTERVAL.spacing() ** 2 / 6
-    enough = F.greatest(F.ceil(F.log(4.0, error_bound / tolerance)), F.lit(0)).cast("int")
-    halvings = F.col("rounds")
+    bound = _by_name(functions, lambda known: known.third_derivative_bound).cast("double")
+    enough = F.greatest(F.ceil(F.log(4.0, bound * DEFAULT_INTERVAL.spacing() ** 2 / 6 / tolerance)), F.lit(0))
+    halvings, grid = F.col("rounds"), ["fn_name", "_start", "_asked", "_enough"]
+    is_last = halvings == F.when(bound.isNotNull(), F.col("_enough")).otherwise(MOST_HALVINGS)
+    is_done = F.coalesce((F.col("max_error") <= tolerance) | is_last, F.lit(False))
+    goes_on = bound.isNull() & ~is_done
 
     def first_good_grid(grids: DataFrame) -> DataFrame:
-        candidates = (
-            grids.withColumns({"_start": F.col("ngrid"), "_enough": enough})
-            .withColumn("rounds", F.explode(F.sequence(F.lit(0), "_enough")))
-            .withColumn("ngrid", (F.col("_start") - 1) * F.pow(2, halvings).cast("bigint") + 1)
-        )
+        starts = grids.withColumns({"_start": F.col("ngrid"), "_enough": enough.cast("int")})
+        candidates, passes = _halved(starts, F.sequence(F.lit(0), "_enough")), []
+        while candidates is not None:
+            measured, found = measured_checkpoint(_errors(candidates, functions), open=F.count_if(goes_on))
+            passes.append(measured.where(is_done))
+            unfinished = measured.where(goes_on).select(*grid, "rounds")
+            candidates = _halved(unfinished, F.array(halvings + 1)) if found["open"] else None
         return (
-            _errors(candidates)
-            .where((F.col("max_error") <= tolerance) | (halvings == F.col("_enough")))
+            reduce(DataFrame.unionByName, passes)
             .groupBy("fn_name", "_start", "_asked")
             .agg(
                 F.min(halvings).alias("rounds"),

@@ -1,6 +1,7 @@
 """Jobs that tabulate the functions which ``grid_runs`` asks for, and their derivatives."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ def _data_line() -> Column:
     return F.concat_ws(" ", *(six_decimals(name) for name in ("x", "y", "dydx")))
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grids.accepted_requests(load_table(spark, data_dir, "grid_runs"))
+def _requests(spark: SparkSession, data_dir: str, functions: grids.Functions = grids.KNOWN_FUNCTIONS) -> DataFrame:
+    return grids.accepted_requests(load_table(spark, data_dir, "grid_runs"), functions)
 
 
 def tabulate(
@@ -81,11 +82,39 @@ def write_series(spark: SparkSession, data_dir: str, output: str | None = None)
     return spark.read.csv(files.literal(f"{output}/data"), schema, sep=" ").select(*_DATA_FILE, "x", "y", "dydx")
 
 
-def derivative_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each request's central difference is from the true derivative."""
-    return grids.derivative_errors(_requests(spark, data_dir))
+def derivative_accuracy(
+    spark: SparkSession, data_dir: str, functions: grids.Functions = grids.KNOWN_FUNCTIONS
+) -> DataFrame:
+    """Measure how far each request's central difference is from the true derivative.
+
+    Requests name one of the `functions`, which may be the caller's own.
+    """
+    return grids.derivative_errors(_requests(spark, data_dir, functions), functions)
+
+
+def grid_refinement(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.001, functions: grids.Functions = grids.KNOWN_FUNCTIONS
+) -> DataFrame:
+    """Halve each requested grid's spacing until its derivative is accurate to the tolerance.
+
+    Requests name one of the `functions`, which may be the caller's own.
+    """
+    return grids.refine(_requests(spark, data_dir, functions), tolerance, functions)
+
 
+def function_accuracy_study(
+    spark: SparkSession, data_dir: str, functions: grids.Functions = grids.STUDY_FUNCTIONS
+) -> DataFrame:
+    """Show how each function's derivative fares on every grid size in use, and whether a finer grid helps.
 
-def grid_refinement(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
-    """Halve each requested grid's spacing until its derivative is accurate to the tolerance."""
-    return grids.refine(_requests(spark, data_dir), tolerance)
+    Points where the error is undefined are counted and left out.
+    """
+    return grids.accuracy_study(load_table(spark, data_dir, "grid_runs"), functions)
+
+
+def study_functions(
+    spark: SparkSession, sizes: Sequence[int], functions: grids.Functions = grids.STUDY_FUNCTIONS
+) -> DataFrame:
+    """Run `function_accuracy_study` on the given grid sizes."""
+    listed = spark.range(1).select(F.explode(F.lit(list(sizes)).cast("array<bigint>")).alias("ngrid"))
+    return grids.accuracy_study(listed, functions)

@@ -17,6 +17,12 @@ def _errors(grids: str, size: str) -> str:
         FROM (SELECT *, unnest(generate_series(1, {size})) AS i FROM ({grids}))"""
 
 
+def _studied(x: str) -> str:
+    return f"""
+        CASE function_name WHEN 'linear' THEN ({x}) / 100 WHEN 'quintic' THEN pow(({x}) / 100, 5)
+             WHEN 'log' THEN ln(CASE WHEN {x} > 0 THEN {x} END) ELSE (({x}) * ({x}) > 2000)::DOUBLE END"""
+
+
 def _visible(figure: str) -> str:
     return f"CASE WHEN {figure} < 1e-6 THEN 0 ELSE {figure} END"
 
@@ -46,3 +52,18 @@ GRID_REFINEMENT = f"""
         GROUP BY ALL)
     SELECT study_id, fn_name, ngrid, rounds, size AS final_ngrid, {_visible("max_error")} AS max_error
     FROM tried WHERE max_error <= 0.001"""
+
+FUNCTION_ACCURACY_STUDY = f"""
+    WITH grids AS (
+        SELECT *, unnest([ngrid, 2 * ngrid - 1]) AS size
+        FROM (SELECT DISTINCT ngrid, unnest(['linear', 'quintic', 'log', 'step']) AS function_name
+              FROM grid_runs WHERE ngrid >= 2)),
+    points AS (
+        SELECT *, 99 / (size - 1) AS h, 1 + 99 * (i - 1) / (size - 1) AS x,
+               abs(({_studied("x + h")} - {_studied("x - h")}) / (2 * h)
+                   - CASE function_name WHEN 'linear' THEN 0.01 WHEN 'quintic' THEN pow(x / 100, 4) / 20
+                          WHEN 'log' THEN 1 / x ELSE 0 END) AS miss
+        FROM (SELECT *, unnest(generate_series(1, size)) AS i FROM grids))
+    SELECT function_name, ngrid, 99 / (ngrid - 1) AS dx, count(*) FILTER (size = ngrid AND miss IS NULL) AS n_undefined,
+           max(miss) FILTER (size = ngrid) AS max_error, max(miss) FILTER (size > ngrid) AS refined_error
+    FROM points GROUP BY function_name, ngrid"""

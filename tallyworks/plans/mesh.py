@@ -1,9 +1,23 @@
-"""Jobs on the saved meshes in ``mesh_elements`` and ``mesh_nodes``."""
+"""Jobs on the saved meshes in ``mesh_elements`` and ``mesh_nodes``, and on those saved in blocks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.mesh import distance, grid, limits, links
-from tallyworks.sources.tables import load_table
+from tallyworks.operators.mesh import blocks, distance, grid, limits, links
+from tallyworks.sources.scratch import scratch_folder
+from tallyworks.sources.store import Store, Table
+from tallyworks.sources.tables import SCHEMAS, load_table
+
+MESH_TABLES = {
+    "dumps": Table("sim_id bigint, cycle_no bigint", blocks.DUMP),
+    "points": Table(
+        "sim_id bigint, cycle_no bigint, point_no bigint, ix int, iy int, iz int, n_copies bigint, owner_rank bigint, "
+        "x double, y double, z double, xd double, yd double, zd double, max_gap double",
+        blocks.DUMP,
+        owner="dumps",
+    ),
+    "elements": Table(SCHEMAS["block_elements"], blocks.DUMP, owner="dumps"),
+    "rejected_elements": Table(SCHEMAS["block_elements"], blocks.DUMP, owner="dumps"),
+}
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +91,24 @@ def limiting_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per mesh how many elements break each range rule, and the first offender."""
     return limits.bounds_audit(_elements(spark, data_dir))
+
+
+def _blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, data_dir, "block_elements"), load_table(spark, data_dir, "block_nodes")
+
+
+def assemble_mesh_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Join the blocks that each process saved into one mesh, and show where border copies disagree.
+
+    The tables stored in `output` get the shared ``points``, the ``elements`` with their node lists
+    turned into point numbers, and the ``rejected_elements`` whose lists don't name eight nodes.
+    Assembling a dump again replaces its rows in all of them. Returns the points' positions.
+    """
+    store = Store(spark, output or scratch_folder(spark, "meshes"), MESH_TABLES)
+    store.commit(blocks.assemble(*_blocks(spark, data_dir)))
+    return store.read("points").drop(*links.VELOCITY)
+
+
+def mesh_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each simulation's mass and energy over its saved steps, telling drift from incomplete dumps."""
+    return blocks.conservation(*_blocks(spark, data_dir))

@@ -153,3 +153,35 @@ BOUNDS_AUDIT = """
                          (isfinite(rel_volume) AND isfinite(viscosity)) IS NOT TRUE]) AS broken
           FROM mesh_elements)
     GROUP BY mesh_id, rule_name"""
+
+ASSEMBLE_MESH_BLOCKS = """
+    WITH copies AS (SELECT DISTINCT * FROM block_nodes),
+    places AS (SELECT sim_id, cycle_no, ix, iy, iz, count(*) AS n_copies FROM copies GROUP BY ALL),
+    owners AS (
+        SELECT *, greatest(max(x) OVER point - min(x) OVER point, max(y) OVER point - min(y) OVER point,
+                           max(z) OVER point - min(z) OVER point) AS max_gap
+        FROM copies WHERE isfinite(x) AND isfinite(y) AND isfinite(z)
+        WINDOW point AS (PARTITION BY sim_id, cycle_no, ix, iy, iz)
+        QUALIFY row_number() OVER (point ORDER BY rank_no DESC, node_no DESC) = 1)
+    SELECT sim_id, cycle_no, row_number() OVER (PARTITION BY sim_id, cycle_no ORDER BY iz, iy, ix) - 1 AS point_no,
+           ix, iy, iz, n_copies, rank_no AS owner_rank, x, y, z, max_gap
+    FROM places LEFT JOIN owners USING (sim_id, cycle_no, ix, iy, iz)"""
+
+MESH_CONSERVATION = """
+    WITH sound AS (
+        SELECT sim_id, cycle_no, mass, mass * (energy + avg((xd * xd + yd * yd + zd * zd) / 2)) AS whole_energy
+        FROM (SELECT *, unnest(node_list) AS node_no FROM (SELECT DISTINCT * FROM block_elements)
+              WHERE isfinite(mass) AND isfinite(energy) AND len(node_list) = 8)
+        JOIN (SELECT DISTINCT * FROM block_nodes WHERE isfinite(xd) AND isfinite(yd) AND isfinite(zd))
+             USING (sim_id, cycle_no, rank_no, node_no)
+        GROUP BY sim_id, cycle_no, rank_no, elem_no, mass, energy HAVING count(*) = 8),
+    cells AS (SELECT sim_id, count(DISTINCT (rank_no, elem_no)) AS n_cells FROM block_elements GROUP BY sim_id),
+    dumps AS (
+        SELECT sim_id, cycle_no, count(mass) AS n_sound, n_sound = coalesce(max(n_cells), 0) AS complete,
+               coalesce(sum(mass), 0) AS total_mass, coalesce(sum(whole_energy), 0) AS total_energy
+        FROM (SELECT sim_id, cycle_no FROM block_elements UNION SELECT sim_id, cycle_no FROM block_nodes)
+        LEFT JOIN sound USING (sim_id, cycle_no) LEFT JOIN cells USING (sim_id)
+        GROUP BY sim_id, cycle_no)
+    SELECT *, CASE WHEN complete THEN total_mass / nullif(first(total_mass) OVER alike, 0) END AS mass_ratio,
+           CASE WHEN complete THEN total_energy / nullif(first(total_energy) OVER alike, 0) END AS energy_ratio
+    FROM dumps WINDOW alike AS (PARTITION BY sim_id, complete ORDER BY cycle_no)"""

@@ -6,7 +6,7 @@ of ``cycles_<run_name>.txt`` and ``freq_<run_name>.txt`` files.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.runs import RUN, logs, models, power, sweeps
+from tallyworks.operators.runs import RUN, efficiency, logs, models, power, sweeps
 from tallyworks.operators.runs.power import LOAD_WATTS
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.store import Store, Table
@@ -118,3 +118,8 @@ def runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = LOAD_WATTS) -> DataFrame:
     """Learn what is normal for a run's settings, and score how far each run departs from it."""
     return models.score_anomalies(_log(spark, data_dir), _power(spark, data_dir), threshold)
+
+
+def parallel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure from all sweeps' logs how well the benchmark scales with more threads and more processes."""
+    return efficiency.parallel_efficiency(_log(spark, data_dir))

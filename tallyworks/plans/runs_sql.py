@@ -171,3 +171,19 @@ ENERGY_TIME_FRONTIER = f"""
         SELECT 1 FROM runs rival
         WHERE rival.elements = own.elements AND rival.elapsed_s <= own.elapsed_s AND rival.joules <= own.joules
           AND (rival.elapsed_s < own.elapsed_s OR rival.joules < own.joules))"""
+
+PARALLEL_EFFICIENCY = f"""
+    WITH steps AS (
+        SELECT sweep_id, run_name, count(sim_time) AS steps
+        FROM (SELECT * FROM ({LOG_LINES})
+              QUALIFY line_no > max(line_no) FILTER (problem_size IS NOT NULL) OVER (PARTITION BY sweep_id, run_name))
+        GROUP BY ALL),
+    settings AS (
+        SELECT problem_size, mhz, ranks, threads, count(*) AS n_runs, median(elapsed_s / steps) AS step_s
+        FROM (SELECT *, {_MHZ} AS mhz FROM ({PARSE_RUN_LOGS}) JOIN steps USING (sweep_id, run_name))
+        WHERE problem_size > 0 AND mhz > 0 AND ranks > 0 AND threads > 0 AND elapsed_s > 0 AND steps > 0
+        GROUP BY ALL)
+    SELECT *, first(step_s) OVER by_threads / step_s AS speedup,
+           speedup * first(threads) OVER by_threads / threads AS thread_efficiency,
+           first(step_s) OVER (PARTITION BY problem_size, mhz, threads ORDER BY ranks) / step_s AS weak_efficiency
+    FROM settings WINDOW by_threads AS (PARTITION BY problem_size, mhz, ranks ORDER BY threads)"""

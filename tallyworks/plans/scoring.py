@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.keyed_lines import TFIDF, joined_key, keyed_line
-from tallyworks.functions.text import space_tokens
+from tallyworks.functions.text import space_tokens, whitespace_tokens
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.corpus.lines import corpus_lines
 from tallyworks.operators.ordered import numbered
 from tallyworks.session import run_together
-from tallyworks.sources.corpus_folder import load_corpus
+from tallyworks.sources.corpus_folder import load_corpus, skipped_files
 from tallyworks.sources.keyed_text import write_report
-from tallyworks.sources.scratch import checkpoint, scratch_folder
+from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_texts, write_table
 from tallyworks.sources.text_files import write_lines
 
@@ -20,10 +20,17 @@ def tfidf(spark: SparkSession, data_dir: str, output: str | None = None) -> Data
     """Score every word of every file in a corpus folder and publish the sorted report.
 
     The folder holds one document per file, empty ones included, or their packed ``corpus_files``
-    table. The report goes to ``<output>/TFIDF`` as ``file@word<TAB>score`` lines.
+    table. The report goes to ``<output>/TFIDF`` as ``file@word<TAB>score`` lines. Hidden files are
+    no documents, and are listed in ``<output>/skipped_files``.
     """
-    scores = checkpoint(scoring.tfidf(load_corpus(spark, data_dir)))
-    write_report(scores, f"{output or scratch_folder(spark, 'tfidf')}/{TFIDF}")
+    scores, output = scoring.tfidf(load_corpus(spark, data_dir)), output or scratch_folder(spark, "tfidf")
+    run_together(
+        spark,
+        [
+            lambda: write_report(scores, f"{output}/{TFIDF}"),
+            lambda: write_table(skipped_files(spark, data_dir), f"{output}/skipped_files"),
+        ],
+    )
     return scores
 
 
@@ -46,10 +53,7 @@ def tfidf_variant_diff(spark: SparkSession, data_dir: str, output: str | None =
     Every differing file and word goes to ``<output>/differences`` with both scores.
     """
     corpus = load_corpus(spark, data_dir)
-    variants = run_together(
-        spark, [lambda: scoring.tfidf(corpus), lambda: scoring.tfidf(corpus, tokenizer=space_tokens)]
-    )
-    compared = checkpoint(scoring.compare_scores(*variants, ["file_name", "word"]))
+    compared = scoring.compare_tokenizers(corpus, whitespace_tokens, space_tokens)
     folder = f"{output or scratch_folder(spark, 'variants')}/differences"
     write_table(compared.where(F.col("outcome") != "same"), folder)
     return scoring.tally_outcomes(compared, corpus)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.series import points
 from tallyworks.operators.series.stored import StoredSeries
-from tallyworks.sources.feeds import table_loads
+from tallyworks.sources.feeds import Feed
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_table
 
@@ -17,7 +17,7 @@ def series_upsert(spark: SparkSession, data_dir: str, output: str | None = None,
     """Merge resent and corrected samples into the table stored in `output`, and report its coverage."""
     output = output or scratch_folder(spark, "series")
     stored = StoredSeries(spark, f"{output}/tables")
-    for samples in table_loads(spark, data_dir, "series_points", loads, f"{output}/feeds"):
+    for samples in Feed(spark, f"{output}/feeds", "series_points", loads).catch_up(data_dir).loads():
         stored.merge(samples)
     return stored.coverage()
 

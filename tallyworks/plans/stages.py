@@ -1,45 +1,73 @@
-"""Jobs that score in saved text stages, and that pick up the stages which other jobs left."""
+"""Jobs that score in saved text stages, and that pick up the stages which other jobs left.
+
+The jobs that pick up stages take a folder with the ``stage_lines`` table, with
+``<job>/<stage>/<part files>``, or with one job's stages. A job's corpus size is the number in the
+``num_docs`` file beside its stages, or else the `num_docs` argument.
+"""
 
 import json
 import logging
 import uuid
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.keyed_lines import DOC_SIZE, TFIDF, WORD_COUNT, has_delimiter, joined_key, keyed_line
-from tallyworks.functions.text import split_at_spaces
-from tallyworks.operators.corpus import scoring, stages
+from tallyworks.functions.text import space_tokens
+from tallyworks.operators.corpus import comparison, scoring, stages
 from tallyworks.session import run_together
 from tallyworks.sources import files
-from tallyworks.sources.corpus_folder import load_corpus, load_corpus_by_line
-from tallyworks.sources.keyed_text import read_counts, read_report, write_counts, write_report
-from tallyworks.sources.scratch import checkpoint, scratch_folder
-from tallyworks.sources.tables import load_table, write_table
-from tallyworks.sources.text_files import read_lines, write_lines
+from tallyworks.sources.corpus_folder import corpus_fingerprint, load_corpus, skipped_files
+from tallyworks.sources.keyed_text import read_counts, write_counts, write_report
+from tallyworks.sources.scratch import checkpoint, scratch_folder, scratch_table
+from tallyworks.sources.stage_folders import CORPUS_SIZE_FILE, load_part_lines, load_stage_lines, skipped_parts
+from tallyworks.sources.store import Store, Table
+from tallyworks.sources.tables import write_table
+from tallyworks.sources.text_files import numbered_lines, read_lines, write_lines
 
 _log = logging.getLogger(__name__)
 
 _COUNT, _COUNT_AND_SIZE = ["word_count"], ["word_count", "doc_size"]
 
 
-def _export_word_counts(corpus: DataFrame, counts: DataFrame, output: str) -> None:
-    is_rejected = has_delimiter(F.col("file_name"))
+def _of_folders(columns: str) -> Table:
+    return Table(f"job_id bigint, stage string, {columns}", stages.FOLDER, owner="folders")
+
+
+FOLDER_TABLES = {
+    "folders": _of_folders(
+        "n_entries bigint, n_superseded bigint, n_rejected bigint, n_docs bigint, n_words bigint, value_sum double"
+    ),
+    "entries": _of_folders(
+        "num_docs bigint, doc string, word string, word_count bigint, doc_size bigint, score double"
+    ),
+    "rejected_lines": _of_folders("part_file string, position bigint, status string, line string"),
+    "skipped_files": _of_folders("file_name string"),
+}
+
+
+def _export_word_counts(source: str, corpus: DataFrame, counts: DataFrame, num_docs: int, output: str) -> None:
+    """Write the first stage with all that another job needs to finish it, and list the files left out."""
+    spark, is_rejected = corpus.sparkSession, has_delimiter(F.col("file_name"))
     run_together(
-        corpus.sparkSession,
+        spark,
         [
             lambda: write_table(corpus.where(is_rejected).select("file_name"), f"{output}/rejected_files"),
+            lambda: write_table(skipped_files(spark, source), f"{output}/skipped_files"),
             lambda: write_counts(counts.where(~is_rejected), f"{output}/{WORD_COUNT}", _COUNT),
         ],
     )
+    files.write_marker(spark, f"{output}/{CORPUS_SIZE_FILE}", f"{num_docs}\n")
 
 
 class StagedScoring:
     """TF-IDF in three text stages below one folder, each computed from the saved one before it.
 
-    A run records its own id, its source and the corpus size before it writes anything, and stamps
-    a stage with that id once the stage is whole. A resumed run thus trusts neither a half-written
-    stage nor one that another run left.
+    A run records its own id and its corpus's size and fingerprint before it writes anything, and
+    stamps a stage with that id once the stage is whole. A resumed run thus trusts neither a
+    half-written stage, nor one that another run left, nor one of a corpus that has changed since.
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str):
@@ -50,46 +78,42 @@ class StagedScoring:
 
     def run(self, *, resume: bool = False) -> DataFrame:
         """Write the stages, or with `resume` only the missing ones, and return the saved scores."""
-        run = self._begin(resume)
+        run_id, num_docs = self._begin(resume)
+        scores = cache(lambda: self._scores(num_docs))
         steps = {
-            WORD_COUNT: self._write_counts,
+            WORD_COUNT: lambda: self._write_counts(num_docs),
             DOC_SIZE: self._write_sizes,
-            TFIDF: lambda: self._write_scores(run["num_docs"]),
+            TFIDF: lambda: write_report(scores(), f"{self._folder}/{TFIDF}"),
         }
         for stage, write in steps.items():
-            stamp = f"{self._folder}/{stage}/_COMPLETE-{run['id']}"
+            stamp = f"{self._folder}/{stage}/_COMPLETE-{run_id}"
             if not files.exists(self._spark, stamp):
                 _log.info("writing stage %s", stage)
                 write()
                 files.write_marker(self._spark, stamp)
-        scores = read_report(self._spark, f"{self._folder}/{TFIDF}")
-        return self._sized().join(scores, ["file_name", "word"])
-
-    def _begin(self, resume: bool) -> dict:
-        path = f"{self._folder}/_RUN"
-        saved = files.read_marker(self._spark, path) if resume else None
-        if saved and json.loads(saved)["source"] == self._source:
-            return json.loads(saved)
-        run = {"id": uuid.uuid4().hex, "source": self._source, "num_docs": self._corpus.count()}
-        files.write_marker(self._spark, path, json.dumps(run))
-        return run
-
-    def _write_counts(self) -> None:
-        counts = scoring.line_term_counts(load_corpus_by_line(self._spark, self._source), split_at_spaces)
-        _export_word_counts(self._corpus, counts, self._folder)
+        return scores().select("file_name", "word", *_COUNT_AND_SIZE, "tfidf")
+
+    def _begin(self, resume: bool) -> tuple[str, int]:
+        spark, path = self._spark, f"{self._folder}/_RUN"
+        corpus = run_together(spark, [self._corpus.count, lambda: corpus_fingerprint(spark, self._source)])
+        run = json.loads(resume and files.read_marker(spark, path) or "{}")
+        if run.get("corpus") != corpus:
+            run = {"id": uuid.uuid4().hex, "corpus": corpus}
+            files.write_marker(spark, path, json.dumps(run))
+        return run["id"], corpus[0]
+
+    def _write_counts(self, num_docs: int) -> None:
+        counts = scoring.term_counts(self._corpus, tokenizer=space_tokens)
+        _export_word_counts(self._source, self._corpus, counts, num_docs, self._folder)
 
     def _write_sizes(self) -> None:
         counts = read_counts(self._spark, f"{self._folder}/{WORD_COUNT}", _COUNT)
         sized = scoring.with_doc_sizes(counts, ["file_name"])
         write_counts(sized, f"{self._folder}/{DOC_SIZE}", _COUNT_AND_SIZE)
 
-    def _write_scores(self, num_docs: int) -> None:
-        counts = self._sized()
-        scores = scoring.score_counts(counts, num_docs, scoring.document_frequencies(counts))
-        write_report(scores, f"{self._folder}/{TFIDF}")
-
-    def _sized(self) -> DataFrame:
-        return read_counts(self._spark, f"{self._folder}/{DOC_SIZE}", _COUNT_AND_SIZE)
+    def _scores(self, num_docs: int) -> DataFrame:
+        counts = scratch_table(read_counts(self._spark, f"{self._folder}/{DOC_SIZE}", _COUNT_AND_SIZE))
+        return scoring.score_counts(counts, num_docs, scoring.document_frequencies(counts))
 
 
 def tfidf_staged(
@@ -110,26 +134,26 @@ def write_keyed_text(spark: SparkSession, data_dir: str, output: str | None = No
     Files whose names would make a line ambiguous are listed in ``<output>/rejected_files`` instead.
     """
     corpus, output = load_corpus(spark, data_dir), output or scratch_folder(spark, "counts")
-    _export_word_counts(corpus, scoring.term_counts(corpus), output)
+    _export_word_counts(data_dir, corpus, scoring.term_counts(corpus), corpus.count(), output)
     return read_lines(spark, f"{output}/{WORD_COUNT}")
 
 
-def read_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_keyed_text(spark: SparkSession, data_dir: str, num_docs: int = 0) -> DataFrame:
     """Load saved stage lines as typed columns, and say what is wrong with each bad line."""
-    return stages.parse_stage_lines(load_table(spark, data_dir, "stage_lines")).drop("num_docs", "line")
+    return stages.parse_stage_lines(load_stage_lines(spark, data_dir, num_docs)).drop("num_docs", "line")
 
 
-def stage_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_size_audit(spark: SparkSession, data_dir: str, num_docs: int = 0) -> DataFrame:
     """Find the documents that lost lines in a saved DocSize stage, before a job is resumed from it."""
-    return stages.lost_words(load_table(spark, data_dir, "stage_lines"))
+    return stages.lost_words(load_stage_lines(spark, data_dir, num_docs))
 
 
-def combine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_scores(spark: SparkSession, data_dir: str, num_docs: int = 0) -> DataFrame:
     """Multiply saved TF and IDF stages key by key, keeping keys that only one of them has."""
-    return stages.multiply_saved_scores(load_table(spark, data_dir, "stage_lines"))
+    return stages.multiply_saved_scores(load_stage_lines(spark, data_dir, num_docs))
 
 
-def tfidf_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tfidf_resume(spark: SparkSession, data_dir: str, output: str | None = None, num_docs: int = 0) -> DataFrame:
     """Finish stopped scoring jobs from the last stage that each one saved, without their corpora.
 
     Replaces three folders below `output`: ``rejected_lines``, ``DocSize`` for the jobs that
@@ -137,7 +161,9 @@ def tfidf_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     scores, which its report leaves blank.
     """
     output = output or scratch_folder(spark, "resumed")
-    parsed = stages.parse_stage_lines(load_table(spark, data_dir, "stage_lines"))
+    if any(files.matching(spark, output, f"{stage}/part-*") for stage in (WORD_COUNT, DOC_SIZE)):
+        raise FileExistsError(f"{output!r} holds a job's own stages; resume into another folder")
+    parsed = stages.parse_stage_lines(load_stage_lines(spark, data_dir, num_docs))
     rejected = parsed.where(F.col("stage").isin(WORD_COUNT, DOC_SIZE) & ~stages.is_sound()).select(
         "job_id", "stage", "line_no", "status", "line"
     )
@@ -153,3 +179,77 @@ def tfidf_resume(spark: SparkSession, data_dir: str, output: str | None = None)
         ],
     )
     return scores.drop("stage")
+
+
+def stage_folder_load(spark: SparkSession, data_dir: str, output: str | None = None, num_docs: int = 0) -> DataFrame:
+    """Load the stage folders that other jobs left into the tables stored in `output`, and sum each up.
+
+    Sound lines become typed ``entries``, a key's last line winning. Other lines are kept in
+    ``rejected_lines`` with their part file and position, and hidden files in ``skipped_files``.
+    Loading a folder again replaces its rows, and the folder itself is never changed.
+    """
+    store = Store(spark, output or scratch_folder(spark, "stages"), FOLDER_TABLES)
+    store.commit(stages.folder_tables(load_part_lines(spark, data_dir, num_docs), skipped_parts(spark, data_dir)))
+    return store.read("folders")
+
+
+def _without_log_lines(lines: DataFrame, log_prefixes: Sequence[str]) -> DataFrame:
+    for prefix in log_prefixes:
+        lines = lines.where(F.col("line").isNull() | ~F.col("line").startswith(prefix))
+    return lines
+
+
+def _publish_comparison(
+    sides: DataFrame, per: Sequence[str], keys: Sequence[str], tolerance: float, output: str | None
+) -> DataFrame:
+    spark = sides.sparkSession
+    output = output or scratch_folder(spark, "comparison")
+    found = write_table(comparison.findings(sides, [*per, *keys], tolerance), f"{output}/findings")
+    run_together(
+        spark,
+        [
+            lambda: write_table(comparison.unreadable_lines(sides, per), f"{output}/unreadable_lines"),
+            lambda: write_table(comparison.verdicts(sides, found, per), f"{output}/verdicts"),
+        ],
+    )
+    return found
+
+
+def report_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tolerance: float = comparison.TOLERANCE,
+    log_prefixes: Sequence[str] = (),
+    num_docs: int = 0,
+) -> DataFrame:
+    """Check each job's saved IDF stage against weights worked out afresh from its TF stage.
+
+    Returns the differences, and replaces ``findings``, ``unreadable_lines`` and each job's
+    ``verdicts`` below `output`. Lines that begin with one of the `log_prefixes` are ignored.
+    """
+    lines = _without_log_lines(load_stage_lines(spark, data_dir, num_docs), log_prefixes)
+    return _publish_comparison(comparison.saved_and_fresh_idf(lines), ["job_id"], ["doc", "word"], tolerance, output)
+
+
+def compare_reports(
+    spark: SparkSession,
+    report: str,
+    known_good: str,
+    output: str | None = None,
+    tolerance: float = comparison.TOLERANCE,
+    log_prefixes: Sequence[str] = (),
+) -> DataFrame:
+    """Check a report of ``key<TAB>score`` lines against a known-good one; each is a file or a folder of parts.
+
+    Returns the differences and writes the same tables as `report_comparison`, with a single verdict.
+    """
+
+    def side(name: str, path: str) -> DataFrame:
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"report not found: {path!r}")
+        return numbered_lines(spark.read.text(files.literal(path))).withColumn("side", F.lit(name))
+
+    lines = side(comparison.ACTUAL, report).union(side(comparison.EXPECTED, known_good))
+    sides = comparison.parse_report(_without_log_lines(lines, log_prefixes))
+    return _publish_comparison(sides, [], ["key"], tolerance, output)

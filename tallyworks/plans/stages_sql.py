@@ -67,3 +67,37 @@ TFIDF_RESUME = f"""
         FROM kept)
     SELECT counted.*, CASE WHEN n >= 1 THEN word_count / doc_size * ln(n / doc_freq) END AS tfidf
     FROM counted JOIN (SELECT job_id, max(num_docs) AS n FROM stage_lines GROUP BY job_id) USING (job_id)"""
+
+_PART_LINES = r"""
+    SELECT job_id, stage, row_number() OVER (PARTITION BY job_id, stage ORDER BY line_no, place) AS line_no,
+           piece AS line
+    FROM (SELECT *, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
+          FROM (SELECT *, regexp_split_to_array(coalesce(line, '') || chr(10), '\r\n|\r|\n')[:-2] AS pieces
+                FROM stage_lines))"""
+
+STAGE_FOLDER_LOAD = f"""
+    WITH judged AS (
+        SELECT *, status = 'ok' AND line_no = max(line_no) OVER (PARTITION BY job_id, stage, doc, word) AS is_entry
+        FROM ({READ_KEYED_TEXT.replace("FROM stage_lines", f"FROM ({_PART_LINES})")}) WHERE status <> 'bad_stage')
+    SELECT job_id, stage, count(*) FILTER (is_entry) AS n_entries,
+           count(*) FILTER (status = 'ok' AND NOT is_entry) AS n_superseded,
+           count(*) FILTER (status <> 'ok') AS n_rejected,
+           count(DISTINCT doc) AS n_docs, count(DISTINCT word) AS n_words,
+           coalesce(sum(coalesce(score, word_count)) FILTER (is_entry), 0) AS value_sum
+    FROM judged GROUP BY job_id, stage"""
+
+REPORT_COMPARISON = f"""
+    WITH keys AS (
+        SELECT job_id, doc, word, stage, arg_max(score, line_no) AS score, count(*) AS n_lines
+        FROM ({READ_KEYED_TEXT}) WHERE score IS NOT NULL GROUP BY ALL),
+    fresh AS (
+        SELECT job_id, doc, word, ln(n / count(*) OVER (PARTITION BY job_id, word)) AS actual
+        FROM keys JOIN (SELECT job_id, greatest(max(num_docs), 1) AS n FROM stage_lines GROUP BY job_id) USING (job_id)
+        WHERE stage = 'TF')
+    SELECT job_id, doc, word,
+           CASE WHEN actual IS NULL THEN 'missing' WHEN score IS NULL THEN 'extra'
+                WHEN abs(actual - score) > 1e-9 * greatest(abs(actual), abs(score)) THEN 'changed'
+                WHEN n_lines > 1 THEN 'repeated' END AS finding,
+           score AS expected, actual
+    FROM fresh FULL JOIN (SELECT * FROM keys WHERE stage = 'IDF') USING (job_id, doc, word)
+    WHERE finding IS NOT NULL"""

@@ -1,40 +1,44 @@
 """Corpora kept as a folder with one document per file."""
 
+import logging
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import text_lines
 from tallyworks.sources import files
-from tallyworks.sources.tables import has_table, load_texts
+from tallyworks.sources.tables import has_table, load_texts, table_path
+from tallyworks.sources.text_files import path_part
+
+_log = logging.getLogger(__name__)
+
+_TABLE = "corpus_files"
+
+
+def _names(spark: SparkSession, names: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-def path_part(uri: Column, place: int) -> Column:
-    """One decoded part of a file URI, counted from the end: -1 is the base name."""
-    encoded = F.split_part(uri, F.lit("/"), F.lit(place))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _as_bytes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(files.literal(path))
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file of a folder as one ``(file_name, content)`` row.
 
     Files are read as bytes, so byte-order marks survive and a name ending in ``.gz`` is just a
-    name. Bytes that are not UTF-8 become U+FFFD. As everywhere in Spark, names that start with
-    ``.`` or ``_`` are hidden, and one value holds at most 2 GB.
+    name. Bytes that are not UTF-8 become U+FFFD, and one file holds at most 2 GB. The
+    `skipped_files` are left out. A name with a colon is refused, as Hadoop cannot open it.
     """
     files.require_folder(spark, folder)
-    found = spark.read.format("binaryFile").load(files.literal(folder))
-    filled = found.select(
+    if unreadable := files.names_like(spark, folder, "*:*"):
+        raise ValueError(f"cannot read {unreadable[0]!r} in {folder!r}: file names must not hold a colon")
+    filled = _as_bytes(spark, folder).select(
         path_part(F.col("_metadata.file_path"), -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
-    # Scans skip zero-byte files, which are documents too. Spark's listing still names them, and
-    # comparing it with the scanned names reads no content.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    empty = listed.select(path_part(F.col("uri"), -1).alias("file_name")).join(
-        filled.select("file_name"), "file_name", "left_anti"
-    )
-    return filled.unionByName(empty.withColumn("content", F.lit("")))
+    # Scans skip zero-byte files, which are documents too.
+    return filled.unionByName(_names(spark, files.empty_files(spark, folder)).withColumn("content", F.lit("")))
 
 
 def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,19 +47,20 @@ def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
     A folder that holds a ``corpus_files`` table is the packed form; any other is read with
     `read_corpus`, one document per file.
     """
-    if has_table(spark, folder, "corpus_files"):
-        return load_texts(spark, folder, "corpus_files").select("file_name", "content")
+    if has_table(spark, folder, _TABLE):
+        return load_texts(spark, folder, _TABLE).select("file_name", "content")
     return read_corpus(spark, folder)
 
 
-def load_corpus_by_line(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a corpus as ``(file_name, line)``, whichever way the folder keeps it.
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of all that Spark hides in a corpus folder, such as names starting with ``.`` or ``_``."""
+    hidden = [] if has_table(spark, folder, _TABLE) else files.names_like(spark, folder, files.HIDDEN)
+    if hidden:
+        _log.warning("%d hidden files in %s are not documents, such as %r", len(hidden), folder, hidden[0])
+    return _names(spark, hidden)
 
-    Files go through Spark's text reader, so one of any size is split among tasks. That reader
-    also unpacks compressed files and drops a leading byte-order mark.
-    """
-    if has_table(spark, folder, "corpus_files"):
-        return load_corpus(spark, folder).select("file_name", F.explode(text_lines(F.col("content"))).alias("line"))
-    return spark.read.text(files.literal(folder)).select(
-        path_part(F.col("_metadata.file_name"), -1).alias("file_name"), F.make_valid_utf8("value").alias("line")
-    )
+
+def corpus_fingerprint(spark: SparkSession, folder: str) -> int:
+    """A number that changes with the place, size or modification time of any file that holds text."""
+    listing = _as_bytes(spark, table_path(folder, _TABLE) if has_table(spark, folder, _TABLE) else folder)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0

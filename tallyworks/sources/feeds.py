@@ -1,52 +1,104 @@
-"""Reading a stored table piece by piece, as loads or as a stream, to fill or backfill a store."""
+"""Reading a growing table piece by piece, as loads or as a stream, to fill or backfill a store.
+
+A table's files are known by their paths. Each time that it is read, the rows of the files not seen
+before are copied into one more *delivery*, cut into pieces. A delivery never changes and appears
+all at once, so every row arrives exactly once however the table is laid out or grows.
+"""
 
 import math
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyworks.operators.lookup import Lookup
 from tallyworks.sources import files
-from tallyworks.sources.tables import SCHEMAS, load_table, table_path
-
-
-def _in_files(spark: SparkSession, data_dir: str, name: str, pieces: int, spare_folder: str) -> tuple[str, list[str]]:
-    """A folder that holds the table in enough files for the pieces, and those files.
+from tallyworks.sources.tables import SCHEMAS, load_table
 
-    A large table already is such a folder and is read where it lies. A smaller one is copied to
-    `spare_folder` in its stored order, and a restart finds the same files unless the table changed.
-    """
-    path = table_path(data_dir, name)
-    parts = files.matching(spark, path, "*.parquet")
-    if len(parts) >= pieces:
-        return path, parts
-    marker = f"{spare_folder}/_{name}-{files.fingerprint(spark, path)}"
-    copy = files.read_marker(spark, marker)
-    if not copy:
-        rows, copy = load_table(spark, data_dir, name), f"{spare_folder}/{name}-{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(copy)
-        files.write_marker(spark, marker, copy)
-    return copy, files.matching(spark, copy, "*.parquet")
+_LEDGER = "path string, size bigint, modified bigint, n_rows bigint, checksum decimal(38, 0)"
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that are in a folder or arrive there, with the named table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files that are below a folder or arrive there, with the named table's schema."""
     # By default Spark ignores files that are a week older than the newest one that it has seen.
-    # A glob, unlike a plain folder, lets a restarted job carry on from another folder.
-    return reader.option("maxFileAge", "36500d").parquet(f"{files.literal(folder)}/*.parquet")
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(files.literal(folder))
+
+
+class Feed:
+    """The deliveries of one table, kept below a job's own folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, pieces: int):
+        if pieces < 1:
+            raise ValueError("a feed needs at least one piece")
+        self._spark, self._name, self._pieces = spark, name, pieces
+        self._folder = f"{folder}/{name}"
+        self._delivered = f"{self._folder}/delivered"
+        files.make_folder(spark, self._delivered)
+
+    def catch_up(self, data_dir: str) -> "Feed":
+        """Deliver the table's new files. A known file may be touched, but is refused if its rows changed."""
+        spark, columns = self._spark, StructType.fromDDL(SCHEMAS[self._name]).names
+        path, modified = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time")
+        stamp = [path, F.col("_metadata.file_size").alias("size"), F.unix_micros(modified).alias("modified")]
+        table, ledger = load_table(spark, data_dir, self._name), self._ledger()
+        # Only files as young as the oldest unfamiliar one are opened.
+        unfamiliar = table.select(*stamp).distinct().join(ledger, ["path", "size", "modified"], "left_anti")
+        if (oldest := unfamiliar.agg(F.min("modified")).first()[0]) is None:
+            return self
+        rows = table.where(modified >= F.timestamp_micros(F.lit(oldest))).select(*stamp, *columns)
+        found = rows.groupBy("path", "size", "modified").agg(
+            F.count("*").alias("n_rows"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")).alias("checksum")
+        )
+        is_new = F.col("known").isNull()
+        listed = Lookup(
+            found.join(ledger.select("path", F.col("checksum").alias("known")), "path", "left"),
+            ["path"],
+            "n_rows",
+            new_rows=F.sum(F.when(is_new, F.col("n_rows"))),
+            rewritten=F.min(F.when(F.col("known") != F.col("checksum"), F.col("path"))),
+        )
+        if listed.totals["rewritten"]:
+            raise ValueError(f"{listed.totals['rewritten']} changed after it was loaded; new rows need new files")
+        if listed.totals["new_rows"]:
+            new = listed.attach(rows.select("path", *columns)).where(is_new).select(*columns)
+            self._deliver(new, listed.totals["new_rows"], listed.rows.where(is_new).drop("known"))
+        return self
+
+    def stream(self) -> DataFrame:
+        """All deliveries as a stream, the latest one in about as many micro-batches as it has pieces."""
+        latest = [part for name in self._deliveries()[-1:] for part in self._parts(name)]
+        return stream_folder(self._spark, self._delivered, self._name, max(1, len(latest) // self._pieces))
+
+    def loads(self) -> Iterator[DataFrame]:
+        """The pieces not loaded yet, each row with the ``source`` file it came in.
+
+        A delivery counts as loaded once the caller has come back for more after its last piece.
+        """
+        reader, source = self._spark.read.schema(SCHEMAS[self._name]), F.col("_metadata.file_path")
+        for name in self._deliveries():
+            if not files.exists(self._spark, done := f"{self._delivered}/{name}/_LOADED"):
+                parts = [files.literal(part) for part in self._parts(name)]
+                size = max(1, len(parts) // self._pieces)
+                for start in range(0, len(parts), size):
+                    yield reader.parquet(*parts[start : start + size]).withColumn("source", source)
+                files.write_marker(self._spark, done)
 
+    def _deliveries(self) -> list[str]:
+        return [path.rsplit("/", 1)[1] for path in files.matching(self._spark, self._delivered, "[0-9]*")]
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int, spare_folder: str) -> DataFrame:
-    """Read a whole table as a stream of at least `batches` micro-batches."""
-    folder, parts = _in_files(spark, data_dir, name, batches, spare_folder)
-    return stream_folder(spark, folder, name, max(1, len(parts) // batches))
+    def _parts(self, delivery: str) -> list[str]:
+        return files.matching(self._spark, f"{self._delivered}/{delivery}", "part-*")
 
+    def _ledger(self) -> DataFrame:
+        """The source files of all deliveries."""
+        paths = [files.literal(f"{self._folder}/sources/{name}") for name in self._deliveries()]
+        return self._spark.read.schema(_LEDGER).parquet(*paths)
 
-def table_loads(spark: SparkSession, data_dir: str, name: str, loads: int, spare_folder: str) -> list[DataFrame]:
-    """Read a whole table as at least `loads` DataFrames, each row with the ``source`` file it came in."""
-    _, parts = _in_files(spark, data_dir, name, loads, spare_folder)
-    size = max(1, len(parts) // loads)
-    groups = [parts[start : start + size] for start in range(0, len(parts), size)]
-    reader, source = spark.read.schema(SCHEMAS[name]), F.col("_metadata.file_path")
-    return [reader.parquet(*map(files.literal, group)).withColumn("source", source) for group in groups]
+    def _deliver(self, rows: DataFrame, count: int, sources: DataFrame) -> None:
+        name = f"{len(self._deliveries()):09d}-{uuid.uuid4().hex}"
+        sources.write.parquet(f"{self._folder}/sources/{name}")
+        rows.write.option("maxRecordsPerFile", math.ceil(count / self._pieces)).parquet(f"{self._folder}/staged/{name}")
+        files.rename(self._spark, f"{self._folder}/staged/{name}", f"{self._delivered}/{name}")

@@ -1,10 +1,13 @@
 """Listings and small marker files, on any file system that the session can reach."""
 
-import hashlib
 import re
+from itertools import takewhile
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# The names that Spark's readers skip, as a glob.
+HIDDEN = "{[._]*,*._COPYING_}"
 _SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
 
 
@@ -52,18 +55,68 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes with the place, size or modification time of a file or folder."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    facts = f"{status.getPath().toString()} {status.getModificationTime()} {total_bytes(spark, path)}"
-    return hashlib.sha256(facts.encode()).hexdigest()[:16]
+def _java_list(spark: SparkSession, array):
+    """A Java array as a Java list. Py4J passes only an exact ``Object[]`` to ``Arrays.asList``."""
+    objects = spark.sparkContext._gateway.new_array(_java_class(spark, "java.lang.Object"), len(array))
+    _java_class(spark, "java.lang.System").arraycopy(array, 0, objects, 0, len(array))
+    return _java_class(spark, "java.util.Arrays").asList(objects)
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The sorted paths of a listing, fetched from the JVM in one piece."""
+    if not statuses:
+        return []
+    paths = _java_list(spark, _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+    return sorted(_java_class(spark, "org.apache.hadoop.util.StringUtils").join("\0", paths).split("\0"))
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below the folder that match a glob."""
     file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return _paths(spark, file_system.globStatus(location))
+
+
+def names_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in the folder that match a glob. Unlike `matching`, it copes with colons."""
+    file_system, location = _locate(spark, folder)
+    statuses = file_system.listStatus(location, _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return [path.rsplit("/", 1)[1] for path in _paths(spark, statuses)]
+
+
+def _by_length(spark: SparkSession):
+    """Java's ``Comparator.comparingLong(FileStatus::getLen)``."""
+    invoke, named = spark.sparkContext._jvm.java.lang.invoke, _java_class(spark, "java.lang.Class").forName
+    gives_long = invoke.MethodType.methodType(_java_class(spark, "java.lang.Long").TYPE)
+    length = invoke.MethodHandles.lookup().findVirtual(named("org.apache.hadoop.fs.FileStatus"), "getLen", gives_long)
+    function = invoke.MethodHandleProxies.asInterfaceInstance(named("java.util.function.ToLongFunction"), length)
+    return _java_class(spark, "java.util.Comparator").comparingLong(function)
+
+
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's zero-byte files that aren't hidden. No other name leaves the JVM."""
+    file_system, location = _locate(spark, folder)
+    statuses = _java_list(spark, file_system.listStatus(location))
+    _java_class(spark, "java.util.Collections").sort(statuses, _by_length(spark))
+    names = {one.getPath().getName() for one in takewhile(lambda one: not one.getLen(), statuses) if one.isFile()}
+    return sorted(names.difference(names_like(spark, folder, HIDDEN))) if names else []
+
+
+def as_uri(path: str) -> str:
+    """A listed path, escaped as the paths in Spark's file metadata are."""
+    return quote(path, safe="/:")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Publish a finished file or folder under a path that is still free."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise FileExistsError(f"could not publish {new_path!r}; is another job writing there?")
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

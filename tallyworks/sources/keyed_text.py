@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.keyed_lines import cut_at_first, cut_at_last, has_delimiter, joined_key, keyed_line
+from tallyworks.functions.keyed_lines import cut_at_last, has_delimiter, joined_key, keyed_line
 from tallyworks.sources.text_files import read_lines, write_lines, write_sorted_lines
 
 
@@ -49,14 +49,3 @@ def write_report(scores: DataFrame, folder: str, doc: str = "file_name", per: Se
     """Replace a folder with the sorted report of ``tfidf`` scores, or with one for each group `per`."""
     keyed = scores.select(*per, joined_key(doc, "word").alias("key"), "tfidf")
     write_sorted_lines(keyed, keyed_line(F.col("key"), "tfidf"), ["key"], folder, partition_by=per)
-
-
-def read_report(spark: SparkSession, folder: str, doc: str = "file_name") -> DataFrame:
-    """Read back a report whose document names hold no ``@``."""
-    key, score = cut_at_last(F.col("line"), "\t")
-    name, word = cut_at_first(F.col("key"), "@")
-    return (
-        read_lines(spark, folder)
-        .select(key.alias("key"), score.cast("double").alias("tfidf"))
-        .select(*_key_columns(name, word, doc), "tfidf")
-    )

@@ -5,7 +5,9 @@ just the rows that changed, so its cost follows the change and not the table; re
 the rows that a later load replaced. One writer at a time is assumed.
 """
 
+import json
 import logging
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,9 +24,10 @@ from tallyworks.sources import files
 
 _log = logging.getLogger(__name__)
 
-_MARKERS = "_committed"
-_CHANGES, _WHOLE = "changes", "whole"
+# A keyed table is rewritten once it has this many loads and the later ones have grown to this
+# share of the first. Each rewrite is thus paid for by the bytes loaded since the last.
 LOADS_BEFORE_COMPACTION = 32
+GROWTH_BEFORE_COMPACTION = 0.5
 
 # Two special table keys: each load replaces the whole table, or only ever adds to it.
 REPLACE = ()
@@ -44,19 +47,12 @@ class Table:
     owner: str | None = None
 
 
-class _Load(NamedTuple):
+class _Part(NamedTuple):
+    """What one load wrote to one table."""
+
     number: int
-    scope: str
     attempt: str
-
-    @classmethod
-    def from_marker(cls, path: str) -> "_Load":
-        number, scope, attempt = path.rsplit("/", 1)[1].split("-")
-        return cls(int(number), scope, attempt)
-
-    @property
-    def marker(self) -> str:
-        return f"{_MARKERS}/{self.number:012d}-{self.scope}-{self.attempt}"
+    size: int
 
 
 class Store:
@@ -66,77 +62,93 @@ class Store:
         self.spark = spark
         self.folder = folder
         self.tables = tables
+        # What the markers read so far say. A streaming job's thread shares this with its readers.
+        self._lock = threading.Lock()
+        self._n_markers, self._last_load = 0, -1
+        self._parts: dict[str, tuple[_Part, ...]] = dict.fromkeys(tables, ())
+        self._superseded: list[str] = []
 
     def last_load(self) -> int:
         """The number of the latest complete load, or -1."""
-        return max((load.number for load in self._loads()), default=-1)
+        self._live_parts()
+        return self._last_load
 
     def is_empty(self) -> bool:
         """Whether no load has been completed yet."""
-        return not self._loads()
+        return self.last_load() < 0
 
     def commit(self, changes: Mapping[str, DataFrame], number: int | None = None) -> None:
         """Add one load with the changed rows of some tables; all become visible together."""
-        self._write(changes, self.last_load() + 1 if number is None else number, _CHANGES)
-        if len(self._live_loads()) > LOADS_BEFORE_COMPACTION:
-            self.compact()
+        self._write(changes, self.last_load() + 1 if number is None else number, is_whole=False)
+        live = self._live_parts()
+        for owner in (name for name in changes if self.tables[name].key and self._owner(name) == name):
+            family = [name for name in self.tables if self._owner(name) == owner]
+            first = sum(part.size for name in family for part in live[name][:1])
+            later = sum(part.size for name in family for part in live[name][1:])
+            if len(live[owner]) > LOADS_BEFORE_COMPACTION and later >= GROWTH_BEFORE_COMPACTION * first:
+                self._write({name: self.read(name) for name in family}, self.last_load(), is_whole=True)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later loads don't change the returned DataFrame."""
-        table, live = self.tables[name], self._live_loads()
-        loads, owner = self._holding(name, live), table.owner or name
-        rows = self._scan(name, loads[-1:] if table.key == REPLACE else loads)
-        if table.key and loads and (replacing := self._holding(owner, live[live.index(loads[0]) + 1 :])):
+        key, live, owner = self.tables[name].key, self._live_parts(), self._owner(name)
+        rows = self._scan(name, live[name])
+        if key and live[name] and (replacing := [part for part in live[owner] if part.number > live[name][0].number]):
             later = self._scan(owner, replacing)
-            same_key = all_of(rows[column] == later[column] for column in table.key)
+            same_key = all_of(rows[column] == later[column] for column in key)
             rows = rows.join(later, same_key & (rows["_load"] < later["_load"]), "left_anti")
         return rows.drop("_load")
 
     def read_with_replaced(self, name: str) -> DataFrame:
         """The current rows and possibly ones that they replaced: a plain scan, for rows with their own version."""
-        return self._scan(name, self._holding(name, self._live_loads())).drop("_load")
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one load, so that readers can skip all earlier ones."""
-        if len(self._live_loads()) > 1:
-            self._write({name: self.read(name) for name in self.tables}, self.last_load(), _WHOLE)
+        return self._scan(name, self._live_parts()[name]).drop("_load")
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. Expiring them is left to the store's owner."""
-        loads, live = self._loads(), self._live_loads()
-        old = [load for load in loads if load not in live]
-        return [self._path(name, load) for name in self.tables for load in self._holding(name, old)]
-
-    def _path(self, name: str, load: _Load) -> str:
-        return f"{self.folder}/{name}/_load={load.number}/_attempt={load.attempt}"
-
-    def _loads(self) -> list[_Load]:
-        return [_Load.from_marker(path) for path in files.matching(self.spark, self.folder, f"{_MARKERS}/[0-9]*")]
-
-    def _live_loads(self) -> list[_Load]:
-        loads = self._loads()
-        start = max((place for place, load in enumerate(loads) if load.scope == _WHOLE), default=0)
-        return loads[start:]
-
-    def _holding(self, name: str, loads: Sequence[_Load]) -> list[_Load]:
-        return [load for load in loads if files.exists(self.spark, self._path(name, load))]
-
-    def _scan(self, name: str, loads: Sequence[_Load]) -> DataFrame:
-        """The loads' rows in one scan, with ``_load`` as a partition column."""
+        self._live_parts()
+        return list(self._superseded)
+
+    def _owner(self, name: str) -> str:
+        return self.tables[name].owner or name
+
+    def _path(self, name: str, number: int, attempt: str) -> str:
+        return f"{self.folder}/{name}/_load={number}/_attempt={attempt}"
+
+    def _next_marker(self) -> str:
+        return f"{self.folder}/_committed/{self._n_markers:012d}"
+
+    def _live_parts(self) -> dict[str, tuple[_Part, ...]]:
+        """Each table's parts, oldest first. Markers are numbered without gaps, so only new ones are read."""
+        with self._lock:
+            while marker := files.read_marker(self.spark, self._next_marker()):
+                load = json.loads(marker)
+                for name, size in load["sizes"].items():
+                    if load["is_whole"] or self.tables[name].key == REPLACE:
+                        self._superseded += [self._path(name, part.number, part.attempt) for part in self._parts[name]]
+                        self._parts[name] = ()
+                    self._parts[name] += (_Part(load["number"], load["attempt"], size),)
+                self._n_markers, self._last_load = self._n_markers + 1, load["number"]
+            return dict(self._parts)
+
+    def _scan(self, name: str, parts: Sequence[_Part]) -> DataFrame:
+        """The parts' rows in one scan, with ``_load`` as a partition column."""
         schema = StructType.fromDDL(f"{self.tables[name].schema}, _load bigint, _attempt string")
-        if not loads:
+        if not parts:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema[:-1]])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
-        return reader.parquet(*(files.literal(self._path(name, load)) for load in loads)).drop("_attempt")
-
-    def _write(self, contents: Mapping[str, DataFrame], number: int, scope: str) -> None:
-        load = _Load(number, scope, uuid.uuid4().hex)
-
-        def write(name: str) -> None:
-            columns = StructType.fromDDL(self.tables[name].schema)
-            typed = contents[name].select([F.col(f.name).cast(f.dataType) for f in columns])
-            typed.write.parquet(self._path(name, load))
-
-        run_together(self.spark, [partial(write, name) for name in contents])
-        files.write_marker(self.spark, f"{self.folder}/{load.marker}")
+        paths = (files.literal(self._path(name, part.number, part.attempt)) for part in parts)
+        return reader.parquet(*paths).drop("_attempt")
+
+    def _write(self, contents: Mapping[str, DataFrame], number: int, *, is_whole: bool) -> None:
+        attempt = uuid.uuid4().hex
+
+        def write(name: str) -> int:
+            columns, path = StructType.fromDDL(self.tables[name].schema), self._path(name, number, attempt)
+            contents[name].select([F.col(f.name).cast(f.dataType) for f in columns]).write.parquet(path)
+            return files.total_bytes(self.spark, path)
+
+        sizes = dict(zip(contents, run_together(self.spark, [partial(write, name) for name in contents])))
+        self._live_parts()
+        load = {"number": number, "attempt": attempt, "is_whole": is_whole, "sizes": sizes}
+        files.write_marker(self.spark, f"{self._next_marker()}-{attempt}", json.dumps(load))
+        files.rename(self.spark, f"{self._next_marker()}-{attempt}", self._next_marker())
         _log.info("stored load %d in %s", number, self.folder)

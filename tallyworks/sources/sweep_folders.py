@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import captured
-from tallyworks.operators.ordered import Sequences, row_number
 from tallyworks.sources import files
-from tallyworks.sources.corpus_folder import path_part
-from tallyworks.sources.scratch import checkpoint
 from tallyworks.sources.tables import has_table, load_lines
+from tallyworks.sources.text_files import folder_number, numbered_lines, path_part
 
 # A run's files are named <prefix><run_name>.txt.
 FILE_PREFIXES = {"run_log_lines": "cycles_", "power_lines": "freq_"}
@@ -21,20 +18,13 @@ def read_sweep_folders(spark: SparkSession, folder: str, prefix: str) -> DataFra
     of its path. Lines end at LF and keep a CR before it. Large files are read in parallel splits.
     """
     files.require_folder(spark, folder)
-    path = F.col("_metadata.file_path")
-    number = captured(path_part(path, -2), r"\A(?:sweep(?:_id)?[-_=]?)?([0-9]{1,18})\z")
-    unnumbered = -1 - F.shiftrightunsigned(F.xxhash64(F.regexp_replace(path, r"/[^/]*\z", "")), 1)
-    lines = spark.read.text(
-        files.literal(folder), lineSep="\n", pathGlobFilter=f"{prefix}*.txt", recursiveFileLookup=True
-    ).select(
-        F.coalesce(number.cast("bigint"), unnumbered).alias("sweep_id"),
-        F.regexp_extract(path_part(path, -1), rf"(?s)\A{prefix}(.*)\.txt\z", 1).alias("run_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.make_valid_utf8("value").alias("line"),
+    reader = spark.read.options(lineSep="\n", pathGlobFilter=f"{prefix}*.txt", recursiveFileLookup=True)
+    return numbered_lines(reader.text(files.literal(folder))).select(
+        folder_number(F.col("path"), -2, "sweep").alias("sweep_id"),
+        F.regexp_extract(path_part(F.col("path"), -1), rf"(?s)\A{prefix}(.*)\.txt\z", 1).alias("run_name"),
+        F.col("position").alias("line_no"),
+        "line",
     )
-    runs = Sequences.by_block(checkpoint(lines), ["sweep_id", "run_name"], ["read_order"], F.col("split"))
-    return runs.with_columns(line_no=row_number()).rows.select("sweep_id", "run_name", "line_no", "line")
 
 
 def load_printed_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:

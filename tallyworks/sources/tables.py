@@ -34,6 +34,14 @@ SCHEMAS = {
     "mesh_nodes": (
         "mesh_id bigint, node_no bigint, x double, y double, z double, xd double, yd double, zd double"
     ),
+    "block_elements": (
+        "sim_id bigint, cycle_no bigint, rank_no bigint, elem_no bigint, node_list array<bigint>, "
+        "mass double, energy double"
+    ),
+    "block_nodes": (
+        "sim_id bigint, cycle_no bigint, rank_no bigint, node_no bigint, ix int, iy int, iz int, "
+        "x double, y double, z double, xd double, yd double, zd double"
+    ),
 }
 
 # A scan gives a core no less than a row group of texts, or than Spark's smallest split.

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import row_in_partition
+from tallyworks.functions.text import captured
+from tallyworks.operators.lookup import Lookup
 from tallyworks.partitions import in_ordered_parts
 from tallyworks.sources import files
+from tallyworks.sources.scratch import checkpoint
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -43,3 +46,39 @@ def write_sorted_lines(
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of part files as one ``line`` column."""
     return spark.read.text(files.literal(folder)).withColumnRenamed("value", "line")
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def path_part(uri: Column, place: int) -> Column:
+    """One decoded part of a file URI, counted from the end: -1 is the base name."""
+    return _decoded(F.split_part(uri, F.lit("/"), F.lit(place)))
+
+
+def folder_number(uri: Column, place: int, noun: str) -> Column:
+    """The number of a `path_part` named like ``7`` or ``<noun>_7``; for any other, a negative hash of its path."""
+    number = captured(path_part(uri, place), rf"\A(?:{noun}(?:_id)?[-_=]?)?(-?[0-9]{{1,19}})\z")
+    folder = _decoded(F.regexp_replace(uri, rf"(/[^/]*){{{-place - 1}}}\z", ""))
+    return F.coalesce(number.try_cast("bigint"), -1 - F.shiftrightunsigned(F.xxhash64(folder), 1))
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Number what Spark's text reader gives, without shuffling the lines.
+
+    Each ``line`` gets its file's ``path``, its ``position`` in that file, and its ``line_no`` among all
+    files of that folder, taken in name order. Both count from 1.
+    """
+    path, split = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split")
+    read_order = F.monotonically_increasing_id().alias("read_order")
+    lines = checkpoint(text.select(path, split, read_order, F.make_valid_utf8("value").alias("line")))
+
+    def shift(together: Column) -> Column:
+        through = F.sum("n_lines").over(Window.partitionBy(together).orderBy(path_part(F.col("path"), -1), "split"))
+        return through - F.col("last_read")
+
+    splits = lines.groupBy("path", "split").agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
+    shifts = {"position": shift(F.col("path")), "line_no": shift(F.regexp_replace("path", r"[^/]*\z", ""))}
+    placed = Lookup(splits.withColumns(shifts), ["path", "split"], "n_lines").attach(lines)
+    return placed.select("path", *((F.col(name) + F.col("read_order")).alias(name) for name in shifts), "line")

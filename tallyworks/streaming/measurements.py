@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.log_lines import ELAPSED, PROGRESS, READING
-from tallyworks.functions.numeric import is_positive
+from tallyworks.functions.numeric import is_positive, zero_if_constant
 from tallyworks.operators.latency.trials import GROUP, is_measured
 from tallyworks.operators.runs import LINE, RUN, logs, power
 from tallyworks.operators.series import points
 from tallyworks.operators.series.points import POINT
 from tallyworks.sources.store import Table
+from tallyworks.streaming.arrivals import first_arrivals, first_numbered
 from tallyworks.streaming.monitor import Monitor
 
 # One state row holds eight indices of a series.
@@ -63,16 +64,15 @@ class HourlyLatencyMonitor(Monitor):
         # `date_trunc` would pass through the session's time zone and its daylight-saving gaps.
         hour = F.col("sent_at").cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("sent_at"))
         timed = F.when(is_positive("seconds"), F.col("seconds"))
+        trips = samples.where(is_measured()).select(*GROUP, "trial", hour.alias("hour_start"), timed.alias("seconds"))
         return (
-            samples.where(is_measured())
-            .select(*GROUP, "trial", hour.alias("hour_start"), timed.alias("seconds"))
-            .dropDuplicates([*GROUP, "trial"])
+            first_arrivals(trips, ["probe_id", "pair_no"], F.shiftright(F.xxhash64("size_bytes"), 1) + F.col("trial"))
             .groupBy("hour_start", "size_bytes")
             .agg(
                 F.count("seconds").alias("n_timed"),
                 F.count_if(F.col("seconds").isNull()).alias("n_failed"),
                 F.avg("seconds").alias("mean_s"),
-                F.stddev_pop("seconds").alias("stddev_s"),
+                zero_if_constant(F.stddev_pop, "seconds").alias("stddev_s"),
                 F.max("seconds").alias("max_s"),
             )
         )
@@ -100,10 +100,9 @@ class RunProgressMonitor(Monitor):
             .when(last_step.isNotNull(), "running")
             .otherwise("starting")
         )
+        parsed = logs.parse_lines(lines, [PROGRESS, ELAPSED])
         return (
-            logs.parse_lines(lines, [PROGRESS, ELAPSED])
-            .select(*LINE, "collected_at", "sim_time", "stop_time", "elapsed_s")
-            .dropDuplicates(LINE)
+            first_numbered(parsed.select(*LINE, "collected_at", "sim_time", "stop_time", "elapsed_s"), RUN, "line_no")
             .groupBy(*RUN)
             .agg(
                 status.alias("status"),
@@ -136,7 +135,7 @@ class RunEnergyMonitor(Monitor):
         ends = logs.records(log_lines, ELAPSED)
         loaded = logs.records(power_lines, READING).where(F.col("watts") >= power.LOAD_WATTS)
         return (
-            ends.unionByName(loaded.dropDuplicates(LINE), allowMissingColumns=True)
+            ends.unionByName(first_numbered(loaded, RUN, "line_no"), allowMissingColumns=True)
             .groupBy(*RUN)
             .agg(logs.last_value("elapsed_s"), F.count("watts").alias("n_active"), F.avg("watts").alias("active_watts"))
             .withColumn("energy_j", F.col("elapsed_s") * F.col("active_watts"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.partitions import task_count
 from tallyworks.session import settings
 from tallyworks.sources import files
-from tallyworks.sources.feeds import stream_table
+from tallyworks.sources.feeds import Feed
 from tallyworks.sources.store import Store, Table
 from tallyworks.sources.tables import table_path
 
@@ -79,7 +79,9 @@ class Monitor(ABC):
         spark = self.spark
         size = sum(files.total_bytes(spark, table_path(data_dir, name)) for name in self.feeds)
         partitions = min(task_count(spark), max(size // _BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism))
-        streams = [stream_table(spark, data_dir, name, batches, f"{self.folder}/feeds") for name in self.feeds]
+        streams = [
+            Feed(spark, f"{self.folder}/feeds", name, batches).catch_up(data_dir).stream() for name in self.feeds
+        ]
         self.start(*streams, partitions=partitions).awaitTermination()
         return self.result()
 

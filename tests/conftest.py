@@ -34,8 +34,8 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    """Small tables full of edge cases."""
-    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables.build())
+    """Small tables full of edge cases, each in several files."""
+    return data_folder(tmp_path_factory.mktemp("odd"), parts=4, **odd_tables.build())
 
 
 @pytest.fixture(scope="session")

@@ -232,6 +232,27 @@ def _meshes(random: Random) -> dict[str, list[tuple]]:
     }
 
 
+def _blocks(random: Random) -> dict[str, list[tuple]]:
+    elements, nodes = [(3, 0, 0, 0, [0] * 8, 1.0, 1.0)], [(4, 0, 0, 0, -5, 0, 2**31 - 1, *[None] * 6)]
+    for sim, cycle, rank in itertools.product((1, 2), range(5), range(3)):
+        damage = 0.1 if cycle in (0, 3) else 0.0
+
+        def value(usual: float) -> float | None:
+            return random.choice(NOT_FINITE) if random.random() < damage else usual
+
+        for number, (ix, iy, iz) in enumerate(itertools.product(range(3), (0, 1), (0, 1))):
+            place = (ix + 2 * rank, iy, iz)
+            motion = [index + random.uniform(0, 1e-3) for index in place] + [random.uniform(-1, 1) * (2 - sim)] * 3
+            if random.random() >= damage:
+                nodes.append((sim, cycle, rank, number, *place, *map(value, motion)))
+        for number in range(2):
+            whole = list(range(4 * number, 4 * number + 8))
+            broken = [None, [], whole[:5], whole + whole[:1], [None] + whole[1:], [99] + whole[1:], [1] * 8]
+            node_list = random.choice(broken) if random.random() < 5 * damage else whole
+            elements.append((sim, cycle, rank, number, node_list, value(1.5), value(random.random() * (2 - sim))))
+    return {"block_elements": _with_repeats(random, elements), "block_nodes": _with_repeats(random, nodes)}
+
+
 def build(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of every table."""
     random = Random(seed)
@@ -243,4 +264,5 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
         **_round_trips(random),
         **_printed_lines(random),
         **_meshes(random),
+        **_blocks(random),
     }

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import lookup, ordered
-from tallyworks.operators.corpus import folded, similarity
+from tallyworks.operators.corpus import candidates, folded, index
 from tallyworks.operators.latency import trials
 from tallyworks.operators.mesh import distance, grid
 from tallyworks.operators.series import grids
@@ -38,10 +38,11 @@ def write_rows(path: Path, name: str, rows: Sequence[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
 
 
-def data_folder(folder: Path, **tables: Sequence[tuple]) -> str:
-    """Make a data folder with every table; those not given are empty."""
+def data_folder(folder: Path, parts: int = 1, **tables: Sequence[tuple]) -> str:
+    """Make a data folder with every table, its rows dealt over some files. Tables not given are empty."""
     for name in SCHEMAS:
-        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
+        for part in range(parts):
+            write_rows(folder / f"{name}.parquet" / f"{part}.parquet", name, tables.get(name, [])[part::parts])
     return str(folder)
 
 
@@ -138,10 +139,12 @@ def small_limits(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, settings(spark, large_data):
         patch.setattr(ordered, "BLOCK_SIZE", 7)
         patch.setattr(lookup, "BROADCAST_BYTES", 200)
+        patch.setattr(lookup, "LEAST_HOT_ROWS", 1)
         patch.setattr(grids, "CHUNK_POINTS", 5)
         patch.setattr(grid, "TILE_SIDE", 3)
         patch.setattr(distance, "LINE_PIECE", 16)
         patch.setattr(trials, "CURVE_BLOCK_BITS", 7)
-        patch.setattr(similarity, "SLICE_SIZE", 2)
+        patch.setattr(candidates, "SLICE_SIZE", 2)
+        patch.setattr(index, "SORTED_NAMES", 5)
         patch.setattr(folded, "FAN_IN", 2)
         yield

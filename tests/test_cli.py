@@ -32,3 +32,8 @@ def test_scoring_a_folder_shows_its_rows(spark, tmp_path, capsys):
 def test_tabulating_an_expression(spark, tmp_path):
     main(["tabulate", "2", "--function", "3 * x", "--start", "0", "--end", "1", "--output", str(tmp_path)])
     assert written_lines(tmp_path / "fn-2.dat") == ["0.000000 0.000000 3.000000", "1.000000 3.000000 3.000000"]
+
+
+def test_studying_expressions_on_given_sizes(spark, tmp_path):
+    main(["study_functions", "12", "100", "--function", "cube", "x*x*x", "3*x*x", "--result", str(tmp_path / "rows")])
+    assert_rows(spark.read.parquet(str(tmp_path / "rows")).select("ngrid", "max_error"), [(12, 81.0), (100, 1.0)])

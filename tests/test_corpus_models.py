@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallyworks.operators.corpus import clusters
+from tallyworks.operators.corpus import axes, clusters
+from tallyworks.operators.corpus.folded import FoldedMatrix
 from tallyworks.plans import retrieval, retrieval_sql, scoring_sql, topics
 from tests.odd_tables import START
 from tests.support import data_folder, rows_of, sql_rows
@@ -77,17 +78,21 @@ def test_frequent_words_are_all_found(spark, data_dir):
     assert all(count == counts[word] >= 0.0005 * total and total == counts.total() for word, count, total in found)
 
 
-def test_related_files_are_the_true_nearest(spark, data_dir):
+@pytest.mark.parametrize("exact", [True, False])
+def test_related_files_are_the_true_nearest(spark, data_dir, exact):
     cosines, found = defaultdict(dict), defaultdict(list)
     for a, b, cosine in sql_rows(f"SELECT * FROM ({retrieval_sql.ALL_COSINES}) WHERE cosine >= 0.5", data_dir):
         cosines[a][b] = cosines[b][a] = cosine
-    related = rows_of(retrieval.approx_related_documents(spark, data_dir))
+    related = rows_of(retrieval.approx_related_documents(spark, data_dir, exact=exact))
     assert len({row[:2] for row in related}) == len(related)
     for name, other, cosine in related:
         assert cosine == pytest.approx(cosines[name][other])
         found[name].append(cosine)
-    for name, others in cosines.items():
-        assert sorted(found[name]) == pytest.approx(sorted(others.values())[-5:])
+    nearest = {name: sorted(others.values())[-5:] for name, others in cosines.items()}
+    hits = sum(cosine >= best[0] - 1e-9 for name, best in nearest.items() for cosine in found[name])
+    assert hits >= 0.9 * sum(map(len, nearest.values())) and max(map(len, found.values())) <= 5
+    for name, best in nearest.items() if exact else ():
+        assert sorted(found[name]) == pytest.approx(best)
 
 
 def test_clusters_are_stable_and_beat_chance(spark, data_dir):
@@ -154,3 +159,18 @@ def test_every_file_gets_a_mixture(spark, odd_dir, as_if_large):
     assert sorted(found) == sorted(name for (name,) in sql_rows("SELECT file_name FROM corpus_files", odd_dir))
     assert all(sum(row.mixture) == pytest.approx(1) and min(row.mixture) >= 0 for row in found.values())
     assert found["f0"].mixture == [1 / 8] * 8 and found["f0"].main_theme is None
+
+
+def test_themes_that_differ_only_in_rare_words_are_told_apart(spark, tmp_path):
+    """Nine thousand words are more frequent than any that belongs to a theme."""
+    random, common = np.random.default_rng(0), " ".join(f"common{n}" for n in range(9000))
+    texts = [f"{common} " + " ".join(f"t{n % 2}w{word}" for word in random.integers(300, size=900)) for n in range(12)]
+    found = topics.topic_mixtures(spark, corpus_of(tmp_path / "in", texts), str(tmp_path), count=2).collect()
+    assert len({(int(row.file_name[1:]) % 2, row.main_theme) for row in found}) == 2
+    assert all(word.startswith(f"t{int(row.file_name[1:]) % 2}") for row in found for word in row.theme_words)
+    assert spark.read.parquet(str(tmp_path / "word_themes")).count() == 9600
+
+
+def test_axes_settle_even_from_a_poor_start(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(axes, "FoldedMatrix", lambda vectors: FoldedMatrix(vectors, columns=16))
+    check_axes(spark, odd_dir, str(tmp_path))

@@ -4,9 +4,10 @@ import math
 
 import pytest
 
-from tallyworks.operators.series.grids import Interval
+from tallyworks.operators.series.grids import Interval, KnownFunction
 from tallyworks.plans import grids, grids_sql
-from tests.support import assert_rows, rows_of, sql_rows, write_files, written_lines
+from tests.odd_tables import START
+from tests.support import assert_rows, data_folder, rows_of, sql_rows, write_files, written_lines
 
 # The first, second and last line of the sine's data file, by grid size.
 KNOWN_LINES = {
@@ -61,3 +62,24 @@ def test_data_files_read_back_to_six_decimals(spark, odd_dir):
         for study, name, ngrid, _, *values in sql_rows(grids_sql.FUNCTION_DERIVATIVE, odd_dir)
     ]
     assert sorted(rows_of(grids.write_series(spark, odd_dir))) == sorted(expected)
+
+
+def test_a_callers_functions_are_measured_and_refined(spark, tmp_path):
+    """The central difference of a cube is off by exactly the square of the spacing, and that of a kink by a half."""
+    functions = {
+        "cube": KnownFunction(lambda x: x * x * x, lambda x: 3 * x * x),
+        "kink": KnownFunction(lambda x: (x - 1) * (x > 1).cast("double"), lambda x: x * 0 + 1),
+    }
+    folder = data_folder(tmp_path, grid_runs=[(n, 1, name, 12, 0, 0, START, 1.0) for n, name in enumerate(functions)])
+    accuracy = grids.derivative_accuracy(spark, folder, functions).select("fn_name", "dx", "max_error")
+    assert_rows(accuracy, [("cube", 9.0, 81.0), ("kink", 9.0, 0.5)])
+    refined = grids.grid_refinement(spark, folder, 0.4, functions).drop("study_id", "ngrid")
+    assert_rows(refined, [("cube", 4, 177, 81 / 256), ("kink", 12, 11 * 4096 + 1, 0.5)])
+    study = grids.study_functions(spark, [12, 12, 1], functions)
+    assert_rows(study, [("cube", 12, 9.0, 0, 81.0, 20.25), ("kink", 12, 9.0, 0, 0.5, 0.5)])
+
+
+def test_undefined_points_are_counted_and_a_jump_gets_worse(spark):
+    rows = {row.function_name: row for row in grids.study_functions(spark, [100]).collect()}
+    assert rows["log"][3:5] == (1, pytest.approx(math.log(3) / 2 - 1 / 2))
+    assert rows["step"][3:] == (0, 0.5, 1.0)

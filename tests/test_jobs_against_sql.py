@@ -14,6 +14,7 @@ ABSOLUTE_TOLERANCES = {
     "function_derivative": 1e-9,
     "derivative_accuracy": 1e-12,
     "grid_refinement": 1e-12,
+    "function_accuracy_study": 1e-10,
     "series_integral": 1e-9,
     "series_smoothed_slope": 1e-9,
     "config_effects": 1e-9,

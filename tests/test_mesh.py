@@ -1,7 +1,9 @@
-"""Paths and regions that wind through many tiles."""
+"""Paths and regions that wind through many tiles, and meshes assembled from blocks."""
 
 from tallyworks.plans import mesh
+from tallyworks.sources.store import Store
 from tests.support import assert_rows, data_folder
+from tests.test_worked_examples import two_cubes
 
 
 def winding_corridor(tmp_path, pressure_at):
@@ -21,3 +23,21 @@ def test_distances_follow_the_corridor_and_ties_go_to_the_lowest_id(spark, tmp_p
 def test_one_low_cell_cuts_the_corridor_in_two_regions(spark, tmp_path, as_if_large):
     folder, length = winding_corridor(tmp_path, lambda step: 0.9 if step == 70 else 2.0)
     assert_rows(mesh.mesh_pressure_regions(spark, folder), [(0, 1, 70, 2.0, 2.0), (71, 1, length - 71, 2.0, 2.0)])
+
+
+def test_elements_are_renumbered_or_quarantined_and_a_dump_can_be_assembled_again(spark, tmp_path):
+    elements, nodes = two_cubes(0, 1.0, 3.0)
+    output = str(tmp_path / "out")
+    store = Store(spark, output, mesh.MESH_TABLES)
+    left, right = (0, [0, 1, 3, 4, 6, 7, 9, 10]), (1, [1, 2, 4, 5, 7, 8, 10, 11])
+
+    damaged = data_folder(tmp_path / "damaged", block_elements=elements, block_nodes=nodes[:-1])
+    mesh.assemble_mesh_blocks(spark, damaged, output)
+    assert_rows(store.read("elements").select("rank_no", "node_list"), [left])
+    assert_rows(store.read("rejected_elements"), elements[1:])
+
+    whole = data_folder(tmp_path / "whole", block_elements=elements * 2, block_nodes=nodes)
+    mesh.assemble_mesh_blocks(spark, whole, output)
+    assert_rows(store.read("elements").select("rank_no", "node_list"), [left, right])
+    assert_rows(store.read("rejected_elements"), [])
+    assert_rows(store.read("points").groupBy("xd").count(), [(3.0, 12)])

@@ -7,7 +7,8 @@ from tallyworks.cli import jobs_of
 from tallyworks.plans import monitors, monitors_sql
 from tallyworks.sources.feeds import stream_folder
 from tallyworks.sources.store import Store
-from tallyworks.streaming.measurements import DerivativeMonitor
+from tallyworks.streaming.corpus import TermCountMonitor
+from tallyworks.streaming.measurements import DerivativeMonitor, RunProgressMonitor
 from tests.odd_tables import START
 from tests.support import assert_matches_sql, assert_rows, data_folder, write_rows
 
@@ -62,3 +63,30 @@ def test_the_stored_table_follows_each_arrival(spark, tmp_path, as_if_large):
 def test_texts_arriving_without_any_saved_search(spark, tmp_path):
     folder = data_folder(tmp_path, corpus_changes=[(n, "f", "put", START, "a") for n in range(3)])
     assert_rows(monitors.stream_search_alerts(spark, folder), [])
+
+
+def test_equal_times_in_several_files_have_no_deviation(spark, tmp_path, as_if_large):
+    trips = [
+        (1, n // 9, size, n % 9 + 1, "a", "b", START, size * 7e-6) for size in range(1, 31) for n in range(size + 20)
+    ]
+    hours = monitors.stream_hourly_latency(spark, data_folder(tmp_path, parts=4, rtt_samples=trips))
+    assert [row.stddev_s for row in hours.collect()] == [0.0] * 30
+
+
+def test_invalid_changes_are_quarantined_once(spark, tmp_path, as_if_large):
+    changes = [(1, "f", "put", START, "a"), (2, "f", "move", START, "b"), (3, "f", "put", START, None)]
+    monitor = TermCountMonitor(spark, str(tmp_path / "out"))
+    counts = monitor.replay(data_folder(tmp_path / "in", corpus_changes=changes * 2), batches=3)
+    assert_rows(counts, [("f", "a", 1, 1, 1)])
+    assert_rows(monitor.store.read("invalid_changes").select("change_id"), [(2,), (3,)])
+
+
+def test_state_has_a_row_per_block_of_lines(spark, tmp_path, as_if_large):
+    lines = [(1, "2ghz", number, START, "time = 1.0, dt=1.0, stop_time = 2.0") for number in range(1, 10_001)]
+    for name, rows in {"first": lines[::2] * 2, "second": lines}.items():
+        write_rows(tmp_path / "inbox" / name, "run_log_lines", rows)
+    monitor = RunProgressMonitor(spark, str(tmp_path / "out"))
+    query = monitor.start(stream_folder(spark, str(tmp_path / "inbox"), "run_log_lines", 1))
+    query.awaitTermination()
+    assert_rows(monitor.result().select("n_steps"), [(10_000,)])
+    assert sorted(operator.numRowsUpdated for operator in query.recentProgress[0].stateOperators) == [1, 3]

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus.scoring import term_counts
-from tallyworks.operators.lookup import Lookup
+from tallyworks.operators.lookup import HotKeyLookup, Lookup
 from tallyworks.operators.mesh.links import gather_positions
-from tallyworks.plans import latency, mesh, retrieval, runs, series
+from tallyworks.plans import latency, mesh, retrieval, runs, scoring, series
 from tallyworks.session import settings
 from tallyworks.sources.store import Store, Table
 from tallyworks.sources.tables import load_table
@@ -33,6 +33,18 @@ def test_words_are_counted_without_a_shuffle_or_a_second_split(spark, odd_dir, p
     assert "ReadSchema: struct<file_name:string,content:string>" in plan
 
 
+@pytest.mark.parametrize("job", [scoring.tfidf, scoring.tfidf_report, scoring.tfidf_variant_diff])
+def test_each_text_is_read_once_however_large_the_vocabulary(spark, odd_dir, monkeypatch, as_if_large, plan_of, job):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string")
+    corpus = load_table(spark, odd_dir, "corpus_files").select("file_name", counted("content").alias("content"))
+    monkeypatch.setattr(scoring, "load_corpus", lambda *_: corpus)
+    monkeypatch.setattr(scoring, "load_texts", lambda *_: corpus.toDF("doc_id", "text"))
+    plan = plan_of(job(spark, odd_dir))
+    assert reads.value == corpus.count()
+    assert "split(" not in plan and "FullOuter" not in plan
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(retrieval.top_documents_per_word(spark, odd_dir)))
 
@@ -64,9 +76,10 @@ def test_six_neighbours_take_one_shuffle(spark, odd_dir, plan_of):
     assert plan_of(mesh.grid_neighbors(spark, odd_dir)).count("Exchange") == 1
 
 
-def test_a_hot_key_stays_spread_when_its_summary_is_too_large_to_broadcast(spark, as_if_large):
+@pytest.mark.parametrize("lookup", [Lookup, HotKeyLookup])
+def test_a_hot_key_stays_spread_when_its_summary_is_too_large_to_broadcast(spark, as_if_large, lookup):
     facts = spark.range(0, 9000, numPartitions=6).select(F.expr("if(id % 3 > 0, -1, id)").alias("key"))
-    joined = Lookup(facts.groupBy("key").count(), ["key"], "count").attach(facts)
+    joined = lookup(facts.groupBy("key").count(), ["key"], "count").attach(facts)
     per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()]
     assert sum(per_task) == 9000 and max(per_task) < 1500
 

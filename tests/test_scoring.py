@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus import index
 from tallyworks.operators.corpus import scoring as operators
-from tallyworks.plans import retrieval, scoring, stages, stages_sql
-from tallyworks.session import settings
-from tallyworks.sources.corpus_folder import load_corpus_by_line
+from tallyworks.plans import retrieval, scoring, stages
 from tests.odd_tables import ODD_TEXTS, START
 from tests.support import (
     assert_matches_sql,
@@ -37,7 +35,7 @@ def report_in(folder):
     return [(key, float(score)) for key, score in (line.rsplit("\t", 1) for line in written_lines(folder))]
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -48,7 +46,7 @@ def test_the_known_report(spark, tmp_path, as_if_large, job):
     assert report_in(tmp_path / "out" / "TFIDF") == expected
 
 
-@pytest.mark.parametrize("job", [scoring.tfidf, stages.tfidf_staged, scoring.read_corpus_lines])
+@pytest.mark.parametrize("job", [scoring.tfidf, stages.tfidf_staged, scoring.read_corpus, scoring.read_corpus_lines])
 def test_the_sample_corpus_as_a_folder_of_files(spark, sample_dir, tmp_path, job):
     folder = write_files(tmp_path, dict(sql_rows("SELECT file_name, content FROM corpus_files", sample_dir)))
     assert_matches_sql(job(spark, folder), statement_of(job), sample_dir)
@@ -87,13 +85,23 @@ def test_stages_are_written_as_keyed_lines_and_replaced(spark, tmp_path, resume)
     assert_rows(scores, [("d", "a", 1, 3, math.log(2) / 3), ("d", "b", 2, 3, 2 * math.log(2) / 3)])
 
 
-def test_a_folder_read_in_small_splits_scores_like_its_packed_table(spark, tmp_path):
-    texts = {f"a+b %{number}": text * 9 for number, text in enumerate(ODD_TEXTS) if not text.startswith("\ufeff")}
+@pytest.mark.parametrize("job", [scoring.tfidf, stages.tfidf_staged, scoring.read_corpus_lines])
+def test_a_folder_of_odd_files_gives_what_its_packed_table_does(spark, tmp_path, job):
+    texts = {f"é+b %{number}.gz": text * 9 for number, text in enumerate(ODD_TEXTS)}
     packed = data_folder(tmp_path / "packed", corpus_files=[(name, START, None, text) for name, text in texts.items()])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
-        lines = load_corpus_by_line(spark, write_files(tmp_path / "files", texts))
-        assert_rows(lines, rows_of(load_corpus_by_line(spark, packed)))
-    assert_matches_sql(stages.tfidf_staged(spark, str(tmp_path / "files")), stages_sql.TFIDF_STAGED, packed)
+    assert_matches_sql(job(spark, write_files(tmp_path / "files", texts)), statement_of(job), packed)
+
+
+@pytest.mark.parametrize("job", [scoring.tfidf, stages.write_keyed_text])
+def test_hidden_files_are_listed(spark, tmp_path, job):
+    job(spark, write_files(tmp_path / "in", {"d": "a", "_notes": "b", ".empty": ""}), str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path / "skipped_files")), [("_notes",), (".empty",)])
+
+
+def test_resuming_after_the_corpus_changed_starts_afresh(spark, tmp_path):
+    for text in ("old", "new"):
+        scores = stages.tfidf_staged(spark, write_files(tmp_path / "in", {"d": text}), str(tmp_path), resume=True)
+    assert_rows(scores, [("d", "new", 1, 1, 0.0)])
 
 
 def test_resuming_trusts_only_the_stopped_runs_whole_stages(spark, tmp_path, monkeypatch):
@@ -107,6 +115,8 @@ def test_resuming_trusts_only_the_stopped_runs_whole_stages(spark, tmp_path, mon
     monkeypatch.setattr(operators, "term_counts", stop)
     scores = stages.tfidf_staged(spark, folder, str(output), resume=True)
     assert_rows(scores.select(F.concat_ws("@", "file_name", "word"), "tfidf"), SCORES.items())
+    with pytest.raises(InterruptedError):
+        stages.tfidf_staged(spark, folder, str(output))
 
 
 def test_the_numbered_report_is_written_in_order_without_loss(spark, odd_dir, tmp_path, as_if_large):

@@ -6,15 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.session import settings
-from tallyworks.sources import scratch
+from tallyworks.sources import files, scratch
 from tallyworks.sources import store as store_module
 from tallyworks.sources.corpus_folder import read_corpus
-from tallyworks.sources.feeds import table_loads
 from tallyworks.sources.keyed_text import read_counts, write_counts
 from tallyworks.sources.store import APPEND, REPLACE, Store, Table
 from tallyworks.sources.sweep_folders import read_sweep_folders
 from tallyworks.sources.tables import write_table
-from tests.support import assert_rows, write_files, write_rows
+from tests.support import assert_rows, write_files
 
 TABLES = {
     "parents": Table("id int, value string", ["id"]),
@@ -34,6 +33,16 @@ def test_a_corpus_folder_is_read_verbatim(spark, tmp_path):
     assert_rows(read_corpus(spark, folder), documents.items())
 
 
+def test_only_the_names_of_empty_files_are_held_by_the_application(spark, tmp_path):
+    folder = write_files(tmp_path, {"full": "a", "empty": "", "_SUCCESS": "", "below/inner": ""})
+    assert files.empty_files(spark, folder) == ["empty"]
+
+
+def test_a_name_with_a_colon_is_refused_clearly(spark, tmp_path):
+    with pytest.raises(ValueError, match="a:b.*colon"):
+        read_corpus(spark, write_files(tmp_path, {"a:b": "text"}))
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     # Deliberately corrupted for the test.
     (tmp_path / "latin").write_bytes(b"caf\xe9")
@@ -74,17 +83,10 @@ def test_unnumbered_sweep_folders_stay_apart(spark, tmp_path):
     assert len(sweep_ids) == 2 and max(sweep_ids) < 0
 
 
-def test_a_table_of_many_files_is_loaded_where_it_lies(spark, tmp_path):
-    for number in range(6):
-        write_rows(tmp_path / "search_requests.parquet" / f"{number}.parquet", "search_requests", [(number, "q")])
-    loads = table_loads(spark, str(tmp_path), "search_requests", 3, str(tmp_path / "spare"))
-    assert [sorted(row.request_id for row in load.collect()) for load in loads] == [[0, 1], [2, 3], [4, 5]]
-    assert not (tmp_path / "spare").exists()
-
-
 @pytest.mark.parametrize("loads_before_compaction", [1, 32])
 def test_loads_replace_rows_by_key(spark, tmp_path, monkeypatch, loads_before_compaction):
     monkeypatch.setattr(store_module, "LOADS_BEFORE_COMPACTION", loads_before_compaction)
+    monkeypatch.setattr(store_module, "GROWTH_BEFORE_COMPACTION", 0.1)
     store = Store(spark, str(tmp_path / "store [a]"), TABLES)
     assert_rows(store.read("parents"), [])
     store.commit(dict.fromkeys(TABLES, pairs(spark, (1, "a"), (2, "b"))))
@@ -96,7 +98,20 @@ def test_loads_replace_rows_by_key(spark, tmp_path, monkeypatch, loads_before_co
     assert_rows(store.read("log"), [(1, "a"), (2, "b"), (2, "c")])
     assert_rows(store.read("latest"), [(2, "c")])
     assert store.last_load() == 1
-    assert len(store.superseded_folders()) == (4 + 3 if loads_before_compaction == 1 else 0)
+    assert len(store.superseded_folders()) == (2 + 1 + 1 if loads_before_compaction == 1 else 1)
+
+
+def test_a_hundred_loads_write_little_more_than_they_bring(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "LOADS_BEFORE_COMPACTION", 4)
+    store = Store(spark, str(tmp_path), TABLES)
+    for load in range(100):
+        rows = spark.range(500 * load, 500 * (load + 1), numPartitions=1).selectExpr("id", "md5(string(id)) AS value")
+        store.commit({"parents": rows, "log": rows})
+    keyed, appended = ([part.stat().st_size for part in (tmp_path / n).rglob("part-*")] for n in ("parents", "log"))
+    assert sum(appended) < sum(keyed) < 4 * sum(appended)
+    assert len(appended) == 100
+    reopened = Store(spark, str(tmp_path), TABLES)
+    assert (reopened.last_load(), reopened.read("parents").count()) == (99, 50_000)
 
 
 def test_a_load_that_fails_halfway_changes_no_table(spark, tmp_path):

@@ -1,11 +1,14 @@
 """Stored tables end up the same however their changes are split, ordered or repeated."""
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.corpus.stored import FrozenWeights, StoredCorpus, StoredStatistics
 from tallyworks.operators.series.stored import StoredSeries
 from tallyworks.plans import corpus_updates_sql, monitors, series, series_sql
+from tallyworks.sources.feeds import Feed
 from tallyworks.sources.tables import load_table
 from tests.odd_tables import START
 from tests.support import assert_matches_sql, assert_rows, data_folder, sql_rows
@@ -60,10 +63,16 @@ def test_frozen_weights_stay_frozen(spark, tmp_path):
 
 
 def test_repeating_series_loads_changes_nothing(spark, odd_dir, tmp_path):
-    series.series_upsert(spark, odd_dir, str(tmp_path))
+    stored = StoredSeries(spark, str(tmp_path / "tables"))
+    feed = Feed(spark, str(tmp_path / "feeds"), "series_points", 3).catch_up(odd_dir)
+    # A run that stops before its delivery counts as loaded, so that the next run repeats these loads.
+    for samples in islice(feed.loads(), 3):
+        stored.merge(samples)
     assert_matches_sql(series.series_upsert(spark, odd_dir, str(tmp_path)), series_sql.SERIES_UPSERT, odd_dir)
-    store = StoredSeries(spark, str(tmp_path / "tables")).store
-    assert store.last_load() == 5
+    store, last_load = stored.store, stored.store.last_load()
+    assert last_load >= 5
+    series.series_upsert(spark, odd_dir, str(tmp_path))
+    assert store.last_load() == last_load
     points = f"SELECT series_id, i, x, y FROM ({series_sql.SERIES_DERIVATIVE})"
     assert_matches_sql(store.read("points").drop("received_at"), points, odd_dir)
     rejected = f"SELECT series_id, n_rejected FROM ({series_sql.SERIES_UPSERT}) WHERE n_rejected > 0"

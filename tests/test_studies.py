@@ -10,9 +10,14 @@ from tests.odd_tables import START
 from tests.support import assert_rows, data_folder, rows_of, sql_rows
 
 
-def study_of(tmp_path, timings):
-    launches = [(*configuration, START, float(value)) for configuration, values in timings.items() for value in values]
-    return data_folder(tmp_path, grid_runs=[(n, 1, "sin", 100, *launch) for n, launch in enumerate(launches)])
+def study_of(tmp_path, *timings):
+    launches = [
+        (study, "sin", 100, *configuration, START, float(value))
+        for study, of_study in enumerate(timings, start=1)
+        for configuration, values in of_study.items()
+        for value in values
+    ]
+    return data_folder(tmp_path, parts=4, grid_runs=[(n, *launch) for n, launch in enumerate(launches)])
 
 
 def check_win_chances(spark, data_dir):
@@ -57,3 +62,19 @@ def test_win_chances_of_a_large_study_with_outliers(spark, tmp_path):
         (1, 1): random.normal(2.03, 0.2, 70),
     }
     check_win_chances(spark, study_of(tmp_path, timings))
+
+
+def test_ties_share_the_win_in_large_studies_too(spark, tmp_path):
+    """The outlier is left out of a resample with a chance near 1/e, and then four configurations tie."""
+    timings = [
+        {(0, 0): [n / 7] * (195 + n) + [50], (0, 1): [n / 7] * 200, (1, 0): [n / 7] * 300, (1, 1): [n / 7] * 5}
+        for n in range(1, 13)
+    ]
+    chances = studies.config_win_chances(spark, study_of(tmp_path, *timings)).where("blocking_type + gather_type = 0")
+    assert [row.win_chance for row in chances.collect()] == pytest.approx([0.092] * 12, abs=0.02)
+
+
+def test_constant_timings_in_several_files_have_no_t_value(spark, tmp_path):
+    timings = [{(0, 0): [n / 7] * (9 + n), (1, 1): [n / 3] * (11 + n)} for n in range(1, 21)]
+    effects = studies.config_effects(spark, study_of(tmp_path, *timings))
+    assert [row.t_value for row in effects.collect()] == [None] * 40
