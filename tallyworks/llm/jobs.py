@@ -34,10 +34,10 @@ QUERY_EVERY = 100
 HELD_OUT_EVERY = 5
 
 
-def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table with all its columns, in a session that is set up for whole texts."""
     limit_arrow_batches(spark)
-    return load_whole_table(spark, data_dir, "documents")
+    return load_whole_table(spark, folder, "documents")
 
 
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
