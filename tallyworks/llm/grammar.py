@@ -52,7 +52,8 @@ def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _replace_pairs(sequence: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     """One pass: the shorter sequence, and the pair that each new symbol stands for."""
-    pairs = sequence[:-1].astype(np.uint64) << 32 | sequence[1:]
+    width, pair_type = (16, np.uint32) if next_symbol <= 1 << 16 else (32, np.uint64)
+    pairs = sequence[:-1].astype(pair_type, copy=False) << width | sequence[1:]
     frequent = _frequent_pairs(pairs)
     if not len(frequent):
         return sequence, np.empty((0, 2), np.uint32)
@@ -71,7 +72,7 @@ def _replace_pairs(sequence: np.ndarray, next_symbol: int) -> tuple[np.ndarray,
     replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
     replaced[places] = (next_symbol - 1 + np.cumsum(pays, dtype=np.uint32)).take(winners)
     stays[places + 1] = False
-    rules = np.column_stack([frequent[pays] >> 32, frequent[pays] & 0xFFFFFFFF]).astype(np.uint32)
+    rules = np.column_stack(np.divmod(frequent[pays], 1 << width)).astype(np.uint32)
     return replaced.take(np.flatnonzero(stays)), rules
 
 

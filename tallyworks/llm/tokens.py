@@ -12,15 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyworks.llm.batches import digests_of, offsets_of, slices_by_size, split_words
+from tallyworks.llm.batches import digests_of, lists_of, offsets_of, slices_by_size, split_words
 
 # Ids are handed on as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-# A worker remembers up to this many words, an even number, and this many of their ids: 56 MB in all.
+# A worker remembers up to this many words, an even number, at 16 bytes each, and this many bytes of their ids.
 CACHE_WORDS = 1 << 21
-CACHE_IDS = 6 << 20
+CACHE_BYTES = 24 << 20
 # Text per call of the library, whose results take about a hundred bytes a token.
 _CALL_BYTES = 2 << 10
+# A rare word that goes between others, so that many can be encoded as one text.
+_DIVIDER = "\x01"
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -63,7 +65,9 @@ class _Encoder:
         self._tokenizer.no_padding()
         # A taken slot has a word's nonzero mark, and the start and length of its ids in the pool.
         self._marks, self._spans = np.zeros(CACHE_WORDS, np.uint64), np.zeros((CACHE_WORDS, 2), np.int32)
-        self._pool, self._pooled = np.empty(CACHE_IDS, np.uint32), 0
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._pool, self._pooled = np.empty(CACHE_BYTES // id_type.itemsize, id_type), 0
+        self._divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, straight from the library, and the texts' offsets in them."""
@@ -83,7 +87,17 @@ class _Encoder:
         offsets = offsets_of(lengths)
         places = (starts - offsets[:-1]).astype(np.int32).repeat(lengths)
         places += np.arange(len(places), dtype=np.int32)
-        return pool[places], offsets[offsets_of(counts)]
+        return pool[places].astype(np.uint32), offsets[offsets_of(counts)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same as `whole`, but sparing the library's cost per text wherever the dividers can be told apart."""
+        sizes = [rows.stop - rows.start for rows in slices_by_size(pc.binary_length(words).to_numpy(), _CALL_BYTES)]
+        divided = pc.binary_join_element_wise(words.cast(pa.string()), _DIVIDER, " ")
+        ids, _ = self.whole(pc.binary_join(lists_of(divided, sizes), " "))
+        ends = np.flatnonzero(np.isin(ids, self._divider))
+        if len(self._divider) != 1 or len(ends) != len(words):
+            return self.whole(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
     def _spans_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A pool of ids, and the start and length in it of those of each distinct word."""
@@ -92,7 +106,7 @@ class _Encoder:
         # A word whose slot belongs to another tries the neighbouring one.
         slots ^= (self._marks[slots] != marks) & (self._marks[slots] != 0)
         spans, new = self._spans[slots], np.flatnonzero(self._marks[slots] != marks)
-        ids, offsets = self.whole(words.take(new))
+        ids, offsets = self._encode_words(words.take(new))
         spans[new] = np.column_stack([self._pooled + offsets[:-1], np.diff(offsets)])
         if self._pooled + len(ids) > len(self._pool):
             return np.concatenate([self._pool[: self._pooled], ids]), spans

@@ -23,7 +23,7 @@ def tight_limits(spark, monkeypatch):
     """Shrink every batch, shard and broadcast, so that a few rows take the paths of a large corpus."""
     monkeypatch.setattr(batches, "BATCH_BYTES", 3000)
     monkeypatch.setattr(tokens, "CACHE_WORDS", 256)
-    monkeypatch.setattr(tokens, "CACHE_IDS", 2500)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 5000)
     monkeypatch.setattr(hamming, "TRIE_LEAVES", 8)
     monkeypatch.setattr(language_model, "SHARD_NGRAMS", 4000)
     monkeypatch.setattr(line_dedup, "RESIDENT_KEYS", 2)

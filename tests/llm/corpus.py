@@ -50,7 +50,7 @@ def odd_rows() -> list[Row]:
         "",
         " \t\r\n\x0b\x0c",
         "one",
-        "Two Words",
+        "Two Words\x01",
         "\n\nÉ é İ ẞ ΣΑΣ no break \U0001f600 é ́ \x1c\x85\x00 it's <|endoftext|>\n",
         "spam " * 90,
         "a b c d e f g h a b c d e f g h x",

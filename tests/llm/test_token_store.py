@@ -30,6 +30,14 @@ def test_any_stretch_of_a_stored_grammar_gives_the_original_ids(phrases, data):
     assert grammar.extract(start, stop).tolist() == ids[start:stop]
 
 
+@pytest.mark.parametrize("n_ids", [60_000, 100_000])
+def test_grammars_with_more_symbols_than_sixteen_bits_hold(n_ids):
+    ids = np.tile(np.random.default_rng(0).permutation(n_ids).astype(np.uint32), 8)
+    grammar = Grammar.from_columns(Grammar.of(ids).to_columns())
+    assert len(grammar.expansions) > 1 << 16 and len(grammar.sequence) < len(ids) / 2
+    assert np.array_equal(grammar.extract(0, len(ids)), ids)
+
+
 def test_rules_nest_so_that_repeats_take_logarithmic_space():
     grammar = Grammar.of(np.array([5, 6, 7] * 4096 + [9] * 4096, np.uint32))
     assert len(grammar.sequence) + len(grammar.rules) < 120
