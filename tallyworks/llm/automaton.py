@@ -9,7 +9,6 @@ Probabilities have Dirichlet priors (MacKay and Peto, 1995):
 every word and of one unknown word. Every state's probabilities sum to one.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,35 +40,37 @@ class Ngrams(NamedTuple):
         """List them for a stream that uses every token up to its largest. None spans two texts."""
         n_tokens = int(stream.max()) + 1
         root, counts = np.full(n_tokens, ROOT), np.bincount(stream[is_training], minlength=n_tokens)
-        levels = [cls(np.ones(n_tokens, np.int8), np.arange(n_tokens), root, root, counts)]
+        levels = [_level(1, np.arange(n_tokens), root, root, counts)]
         # The n-gram of the previous length that ends at each token, and the one that ends before it.
         ending, before, first = stream, np.append(END, stream[:-1]), n_tokens
         for length in range(2, order + 1):
             places = np.flatnonzero(before != ROOT)
             arcs, numbers = np.unique(before[places] * n_tokens + stream[places], return_inverse=True)
-            suffixes = np.empty(len(arcs), np.int64)
+            suffixes = np.empty(len(arcs), np.int32)
             suffixes[numbers] = ending[places]
             counts = np.bincount(numbers[is_training[places]], minlength=len(arcs))
-            levels.append(cls(np.full(len(arcs), length, np.int8), arcs % n_tokens, arcs // n_tokens, suffixes, counts))
+            levels.append(_level(length, arcs % n_tokens, arcs // n_tokens, suffixes, counts))
             ending = np.full(len(stream), ROOT)
             ending[places] = first + numbers
             before, first = np.append(ROOT, np.where(stream == END, ROOT, ending)[:-1]), first + len(arcs)
         return cls(*map(np.concatenate, zip(*levels)))
 
-    def longer_levels(self) -> Iterator[slice]:
-        """Where the bigrams lie, then the trigrams, and so on."""
-        bounds = np.searchsorted(self.lengths, np.arange(2, self.lengths[-1] + 2, dtype=np.int8))
-        return map(slice, bounds[:-1], bounds[1:])
+    def level(self, length: int) -> slice:
+        """Where the n-grams of one length lie."""
+        return slice(*np.searchsorted(self.lengths, np.array([length, length + 1], np.int8)))
 
     def keys(self, token_hashes: np.ndarray) -> np.ndarray:
-        """A hash of each n-gram that is the same in every stream. It is odd just for unigrams."""
-        keys = np.empty(len(self.tokens), np.uint64)
-        keys[: len(token_hashes)] = token_hashes | 1
-        for level in self.longer_levels():
-            keys[level] = mix64(mix64(keys[self.histories[level]]) + token_hashes[self.tokens[level]]) << 1
+        """A hash of each n-gram that is the same in every stream."""
+        keys = token_hashes[self.tokens]
+        for level in map(self.level, range(2, self.lengths[-1] + 1)):
+            keys[level] = mix64(mix64(keys[self.histories[level]]) + keys[level])
         return keys
 
 
+def _level(length: int, *columns: np.ndarray) -> Ngrams:
+    return Ngrams(np.full(len(columns[0]), length, np.int8), *(column.astype(np.int32) for column in columns))
+
+
 class Automaton:
     """The part of the corpus's model that a stream with the given n-grams can reach.
 
@@ -80,12 +81,12 @@ class Automaton:
     def __init__(self, ngrams: Ngrams, counts: np.ndarray, root_mass: float, order: int, strength: float):
         self._order, self._n_tokens = order, np.count_nonzero(ngrams.lengths == 1)
         chances = (counts + 0.5) / root_mass
-        for level in ngrams.longer_levels():
+        for level in map(ngrams.level, range(2, order + 1)):
             prior = strength * chances[ngrams.suffixes[level]]
             chances[level] = (counts[level] + prior) / (counts[ngrams.histories[level]] + strength)
         # The root has an arc for every token, so a chain of failures ends there.
         arcs = np.flatnonzero((counts > 0) | (ngrams.lengths == 1))
-        self._arcs = ngrams.histories[arcs] * self._n_tokens + ngrams.tokens[arcs]
+        self._arcs = ngrams.histories[arcs].astype(np.int64) * self._n_tokens + ngrams.tokens[arcs]
         self._arc_weights = np.log10(chances[arcs])
         self._arc_targets = np.where(ngrams.lengths[arcs] < order, arcs, ngrams.suffixes[arcs])
         self._arc_targets[ngrams.tokens[arcs] == END] = END if order > 1 else ROOT
