@@ -61,11 +61,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut lines and passages that an earlier document holds, and report per document what went."""
     cleaned = repeats.remove_repeats(load_documents(spark, data_dir).select("doc_id", "text"))
     spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    removed_chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    lengths = F.transform("removed", lambda span: (span["end"] - span["start"]).cast("bigint"))
     return cleaned.select(
         "doc_id",
         F.size("removed").cast("bigint").alias("n_removed"),
-        removed_chars.alias("removed_chars"),
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length).alias("removed_chars"),
+        F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_removed"),
         F.array_join(spans, ",").alias("removed_spans"),
         F.sha2(text_or_empty(), 256).alias("kept_sha256"),
     )

@@ -30,6 +30,8 @@ from tallyworks.operators.lookup import HotKeyLookup
 LINES = r"\n"
 PARAGRAPHS = r"\n[ \t\r]*\n"
 
+# Overlapping passages are copied when they are searched, so a long text's go this many at a time.
+_CHUNK = 1 << 15
 _CUT = "struct<text string, removed array<struct<start int, end int>>>"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
@@ -59,7 +61,8 @@ class Units:
             return np.empty(0, np.int64)
         hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
         pairs = mix64(hashes[:-1] << 32 | hashes[1:])[: len(words) - self.run_words + 1]
-        least = sliding_window_view(pairs, self.passage_words - self.run_words + 1).argmin(axis=1)
+        passages = sliding_window_view(pairs, self.passage_words - self.run_words + 1)
+        least = np.concatenate([passages[at : at + _CHUNK].argmin(axis=1) for at in range(0, len(passages), _CHUNK)])
         return np.flatnonzero(np.bincount(least + np.arange(len(least))))
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
