@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLION = 10**6
+_MILLION, _BILLION = 1e6, 1e9
 
 
 def _as_column(value: Column | str) -> Column:
@@ -107,23 +107,26 @@ def array_median(values: Column) -> Column:
     return F.get(ordered, F.shiftright(count - 1, 1)) / 2 + F.get(ordered, F.shiftright(count, 1)) / 2
 
 
+def _six_decimals_of_large(value: Column) -> Column:
+    """From a billion on a double can't hold the rounded value, so its whole part and fraction are printed apart."""
+    fraction = value % 1
+    carry = F.signum(fraction) * (F.abs(fraction) > 1 - 0.5 / _MILLION).cast("int")
+    whole = (value - fraction + carry).cast("bigint")
+    return F.concat(whole.cast("string"), F.substring(F.format_number(fraction, 6), -7, 7))
+
+
 def six_decimals(value: Column | str) -> Column:
     """Format a double within a long's range as C's ``%f`` does: from its binary value, ties going to even.
 
-    Spark's formatter alone sends ties up, printing 0.0078125 as 0.007813. Where the fraction's
-    millionths only seem to end in a half, the error of their product tells which way to go; it is
-    exact because both parts of the split fraction have few enough bits.
+    Spark's formatter alone sends ties up, printing 0.0078125 as 0.007813. Where the millionths
+    only seem to end in a half, the error of their product tells which way to go; it is exact
+    because both parts of the split value have few enough bits.
     """
     column = _as_column(value)
-    whole = F.abs(column).try_cast("bigint")
-    fraction = F.abs(column) - whole
-    millionths, coarse = fraction * _MILLION, fraction.cast("float").cast("double")
-    error = (coarse * _MILLION - millionths) + (fraction - coarse) * _MILLION
-    nudge = F.when(F.abs(millionths - F.rint(millionths)) == 0.5, F.signum(error) / 4).otherwise(0.0)
-    # With a million added, the millionths keep their leading zeros and begin with their carry plus one.
-    padded = F.rint(millionths + nudge).cast("bigint") + _MILLION
-    # The reciprocal is negative for minus zero too.
-    sign = F.when(F.pow(column, -1) < 0, "-").otherwise("")
-    digits = (whole + quotient(padded, _MILLION) - 1).cast("string"), F.substring(padded.cast("string"), 2, 6)
-    exact = F.concat(sign, digits[0], F.lit("."), digits[1])
-    return F.when(F.abs(column) < 2.0**63, exact).when(column.isNotNull(), F.format_string("%f", column))
+    millionths, coarse = column * _MILLION, column.cast("float").cast("double")
+    error = (coarse * _MILLION - millionths) + (column - coarse) * _MILLION
+    nudge = F.when(F.abs(millionths - F.rint(millionths)) == 0.5, F.signum(error) / 4)
+    nearest = F.rint(F.coalesce(millionths + nudge, millionths)) / _MILLION
+    printed = F.format_string("%f", F.when(F.abs(column) < _BILLION, nearest).otherwise(column))
+    is_large = (F.abs(column) >= _BILLION) & (F.abs(column) < 2.0**63)
+    return F.when(is_large, _six_decimals_of_large(column)).when(column.isNotNull(), printed)

@@ -64,7 +64,8 @@ def test_tokenizers_on_random_texts(spark):
 def test_six_decimals_prints_as_c_does(spark):
     random = Random(2)
     values = [0.0, 0.0078125, 0.0234375, -1e-9, 0.9999995, 0.99999951, 5e-7, 1.5e-6, 1e15 + 0.5, 1e19]
-    values += [-0.0, -2.9999999, 2**30 + 0.0078125, 123456789012.3456, 2.0**62]
+    values += [-0.0, -2.9999999, 2**30 + 0.0078125, 123456789012.3456, 2.0**62, -1999999999.9999998]
+    values += [random.uniform(-1, 1) * 10 ** random.randint(9, 17) for _ in range(1000)]
     values += [(random.randrange(10 ** random.randint(1, 9)) + 0.5) / 1e6 for _ in range(3000)]
     values += [random.uniform(-1e4, 1e4) for _ in range(1000)]
     assert apply(spark, six_decimals, [*values, None], "double") == [*(f"{value:f}" for value in values), None]
