@@ -91,17 +91,20 @@ def hypergeometric(population: Column, marked: Column, draws: Column, salt: Colu
     least = F.greatest(F.floor(mean - reach), draws - (population - marked), F.lit(0))
     most = F.least(F.ceil(mean + reach), marked, draws)
 
-    def state(log_mass: Column, score: Column, value: Column) -> Column:
-        return F.struct(log_mass.alias("log_mass"), F.struct(score.alias("score"), value.alias("value")).alias("best"))
+    def scored(score: Column, value: Column) -> Column:
+        return F.struct(score.alias("score"), value.alias("value"))
+
+    def state(log_mass: Column, best: Column) -> Column:
+        return F.struct(log_mass.alias("log_mass"), best.alias("best"))
 
     def step(so_far: Column, value: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(salt, value), 12) + 0.5) / 2.0**52
-        rival = F.struct((so_far["log_mass"] - F.log(-F.log(uniform))).alias("score"), value.alias("value"))
+        rival = scored(so_far["log_mass"] - F.log(-F.log(uniform)), value)
         odds = (marked - value) / (value + 1) * (draws - value) / (population - marked - draws + value + 1)
-        best = F.greatest(so_far["best"], rival)
-        return F.struct((so_far["log_mass"] + F.log(odds)).alias("log_mass"), best.alias("best"))
+        return state(so_far["log_mass"] + F.log(odds), F.greatest(so_far["best"], rival))
 
-    return F.aggregate(F.sequence(least, most), state(F.lit(0.0), F.lit(-math.inf), least), step)["best"]["value"]
+    start = state(F.lit(0.0), scored(F.lit(-math.inf), least))
+    return F.aggregate(F.sequence(least, most), start, step)["best"]["value"]
 
 
 def _quota(source_no: Column, first: Column, count: Column) -> Column:

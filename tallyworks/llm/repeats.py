@@ -41,13 +41,14 @@ class Units:
     """What counts as a repeat.
 
     `separator` is a pattern of white space that ends a line or paragraph. Those with fewer than
-    `min_words` repeat by chance and are left alone. A repeated passage of `passage_words` is always
-    found, and none shorter than `run_words`; less than their difference may remain at either end.
+    `min_words`, such as headings and stock phrases, recur in unrelated texts and are left alone;
+    `line_dedup` removes the ones that are everywhere. A repeated passage of `passage_words` is always
+    found, and none shorter than `run_words`; up to their difference may remain at either end.
     Without `passage_words`, only whole lines or paragraphs are compared.
     """
 
     separator: str = LINES
-    min_words: int = 8
+    min_words: int = 20
     passage_words: int | None = 50
     run_words: int = 32
 

@@ -21,7 +21,7 @@ def test_lines_match_a_scan_in_id_order(spark, parts):
             first = seen.setdefault(words, (doc_id, line.start()))
             if len(words) >= 8 and first != (doc_id, line.start()):
                 expected.append((doc_id, *line.span()))
-    found = find_repeats(documents(spark, odd_rows()).repartition(parts), Units(passage_words=None))
+    found = find_repeats(documents(spark, odd_rows()).repartition(parts), Units(min_words=8, passage_words=None))
     assert_rows(found.select("key.doc_id", "start", "end"), expected)
 
 
@@ -45,12 +45,14 @@ def test_a_passage_inside_a_line_goes_and_the_rest_stays(spark):
 def test_rank_decides_who_keeps_a_paragraph(spark):
     paragraph = prose(1, 12, line_words=4)
     docs = numbered(spark, f"{paragraph}\n\nend", f"start\n \n{' '.join(paragraph.split())}", paragraph)
-    cleaned = remove_repeats(docs, Units(PARAGRAPHS), rank=F.when(F.col("doc_id") < 2, -F.col("doc_id")))
+    cleaned = remove_repeats(docs, Units(PARAGRAPHS, min_words=8), rank=F.when(F.col("doc_id") < 2, -F.col("doc_id")))
     assert_rows(cleaned.select("doc_id", "text"), [(0, "\nend"), (1, docs.collect()[1].text), (2, "")])
 
 
-def test_a_line_repeated_within_a_text_stays_once(spark):
-    (row,) = remove_repeats(numbered(spark, f"\U0001f600\n{FOOTER}\nmiddle\n{FOOTER}\n{FOOTER}\nend")).collect()
+def test_a_long_enough_line_repeated_within_a_text_stays_once(spark):
+    docs = numbered(spark, f"\U0001f600\n{FOOTER}\nmiddle\n{FOOTER}\n{FOOTER}\nend")
+    assert remove_repeats(docs).first().removed == []
+    (row,) = remove_repeats(docs, Units(min_words=8)).collect()
     assert row.text == f"\U0001f600\n{FOOTER}\nmiddle\nend"
     assert [tuple(span) for span in row.removed] == [(len(FOOTER) + 10, 3 * len(FOOTER) + 12)]
 
