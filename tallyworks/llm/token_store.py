@@ -1,7 +1,7 @@
 """A corpus's token ids as grammar-compressed shards, with random access by document.
 
 A store is a folder with two Parquet tables. ``shards`` has a row for every few million ids: its
-documents' ids and lengths, and its `Grammar`. ``parts`` tells where each task's shards begin in
+documents' ids and lengths, and its `Grammar`. ``parts`` tells where each range's shards begin in
 the whole stream of ids. It is written last, so a store without it is incomplete.
 """
 
@@ -18,9 +18,11 @@ from tallyworks.llm.batches import binaries_of, lists_of, offsets_of, text_batch
 from tallyworks.llm.grammar import Grammar
 from tallyworks.llm.rows import doc_id, row_key, text_or_empty
 from tallyworks.llm.tokens import ID_TYPE, Encode, Vocabulary
-from tallyworks.partitions import in_ordered_parts
+from tallyworks.partitions import in_ordered_parts, task_count
 from tallyworks.sources import files
 
+# A part shrinks to about a third of its text, so several share a file while the cores stay busy.
+_PARTS_PER_FILE = 4
 _SHARD = (
     "offset bigint, n_tokens bigint, first_id bigint, last_id bigint, doc_ids array<bigint>, lengths array<bigint>, "
     "terminals binary, rules binary, expansions binary, sequence binary"
@@ -63,7 +65,8 @@ def write_token_store(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> N
         raise FileExistsError(f"{folder!r} already holds a token store")
     ordered = in_ordered_parts(docs.select(row_key().alias("key"), doc_id(), text_or_empty()), ["key"])
     shards = ordered.drop("key").mapInArrow(partial(_compress, vocabulary.encoder(spark)), _SHARD)
-    shards.withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/shards")
+    n_files = max(task_count(spark) // _PARTS_PER_FILE, _PARTS_PER_FILE * spark.sparkContext.defaultParallelism)
+    shards.withColumn("part", F.spark_partition_id()).coalesce(n_files).write.parquet(f"{folder}/shards")
     # There are at most MOST_PARTS parts, so one task can add them up and readers can broadcast them.
     sizes = _table(spark, folder, "shards").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")

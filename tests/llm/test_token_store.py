@@ -4,9 +4,10 @@ import os
 import zlib
 from itertools import accumulate
 
+import hypothesis
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -14,13 +15,14 @@ from tallyworks.llm import jobs
 from tallyworks.llm.grammar import Grammar
 from tallyworks.llm.token_store import read_token_store, write_token_store
 from tallyworks.llm.tokens import Vocabulary
-from tests.llm.corpus import documents, odd_rows
+from tallyworks.session import settings
+from tests.llm.corpus import documents, numbered, odd_rows
 from tests.support import assert_rows
 
 PHRASES = st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 2, 70_000]), min_size=1), st.integers(1, 40)), min_size=1)
 
 
-@settings(deadline=None)
+@hypothesis.settings(deadline=None)
 @given(PHRASES, st.data())
 def test_any_stretch_of_a_stored_grammar_gives_the_original_ids(phrases, data):
     ids = [token for phrase, repeats in phrases for token in phrase * repeats]
@@ -54,6 +56,15 @@ def test_the_store_holds_the_tokenizers_ids_in_id_order(spark, corpus, token_ids
     assert [row.doc_id for row in stored] == sorted((row[0] for row in expected), key=lambda name: (name is None, name))
 
 
+def test_starts_are_right_when_several_ranges_share_a_file(spark, tmp_path, token_ids):
+    texts = [f"word {number}" for number in range(600)]
+    many_ranges = {"spark.sql.shuffle.partitions": "300", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_ranges):
+        write_token_store(numbered(spark, *texts), jobs.word_vocabulary(), str(tmp_path))
+    starts = [0, *accumulate(len(token_ids(text)) for text in texts)][:-1]
+    assert_rows(read_token_store(spark, str(tmp_path)).select("doc_id", "start"), enumerate(starts))
+
+
 def test_single_documents_are_read_back_with_a_tokenizer_that_keeps_spaces(spark, tmp_path, tight_limits):
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=50256)
     docs, folder = documents(spark, odd_rows()), str(tmp_path / "store [1]")
