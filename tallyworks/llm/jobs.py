@@ -1,6 +1,7 @@
 """Each operator applied to a whole table of a data folder, with the settings used in production.
 
 The jobs return counts and checksums in place of texts and ids, so two runs are cheap to compare.
+Such a report is tiny beside the texts, so one that comes out of a shuffle is gathered into few files.
 """
 
 import os
@@ -23,6 +24,7 @@ from tallyworks.llm import (
 from tallyworks.llm.batches import limit_arrow_batches
 from tallyworks.llm.rows import text_or_empty
 from tallyworks.llm.tokens import Vocabulary
+from tallyworks.partitions import in_few_parts
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_whole_table
 
@@ -54,7 +56,7 @@ def mix_recipe() -> mixing.Recipe:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with the checksum of its ids."""
     pieces = packing.token_pieces(docs, word_vocabulary(tokenizer_dir), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return in_few_parts(packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = repeats.remove_repeats(load_documents(spark, data_dir).select("doc_id", "text"))
     spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
     lengths = F.transform("removed", lambda span: (span["end"] - span["start"]).cast("bigint"))
-    return cleaned.select(
+    report = cleaned.select(
         "doc_id",
         F.size("removed").cast("bigint").alias("n_removed"),
         F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length).alias("removed_chars"),
@@ -70,6 +72,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(spans, ",").alias("removed_spans"),
         F.sha2(text_or_empty(), 256).alias("kept_sha256"),
     )
+    return in_few_parts(report)
 
 
 def grammar_token_store(
@@ -93,7 +96,7 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint, in hex, and the smallest id in its group of near-duplicates."""
     groups = simhash.near_duplicate_groups(load_documents(spark, data_dir))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return in_few_parts(groups).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = plan.documents.join(copies, "key", "left").fillna({"copies": 0, "places": ""})
     rows = documents.withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return rows.select("key.doc_id", "size", "source_size", "target", taken, "key.source", "places")
+    return in_few_parts(rows.select("key.doc_id", "size", "source_size", "target", taken, "key.source", "places"))
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
