@@ -71,6 +71,32 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> tuple[list[Page], float]
     return pages, math.sqrt(squares.max())
 
 
+def remote_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to `count` pivots: the origin, and then always the sampled vector farthest from all so far.
+
+    The origin takes in the vectors that lie in no cluster, which keeps the other pivots' radii small.
+    """
+    points = np.pad(sample, ((1, 0), (0, 0)))
+    chosen, gaps = [0], _distances(points, points[0])
+    while len(chosen) < count and gaps.max() > 0:
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, _distances(points, points[chosen[-1]]))
+    return points[chosen]
+
+
+def nearest_pivots(pivots: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each vector's nearest pivot, and its distance to it."""
+    pivots = pivots.astype(float)
+    nearest = (np.square(pivots).sum(axis=1) - 2 * vectors.astype(float) @ pivots.T).argmin(axis=1)
+    return nearest, _distances(vectors, pivots[nearest])
+
+
+def highest_products(pivots: np.ndarray, radii: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """For each query and pivot, a bound on the query's product with any vector within the pivot's radius."""
+    reaches = radii + _SLACK * (radii + np.linalg.norm(pivots, axis=1))
+    return queries.astype(float) @ pivots.T + np.outer(np.linalg.norm(queries, axis=1), reaches)
+
+
 class Search:
     """The search of one tree for one query. `n_products` counts the inner products that it needed."""
 
@@ -78,10 +104,14 @@ class Search:
         self._pages, self._query, self._k, self._skipped_id = pages, query, k, skipped_id
         length = float(np.linalg.norm(query))
         self._squares, self._slack = length**2 + sphere**2, _SLACK * (length + sphere)
-        # The best so far as a heap of (score, -id), and how low and far a rival may be.
-        self._best, self._least_score, self._reach = [], -math.inf, math.inf
+        # The best so far as a heap of (score, -id), the match that a rival must beat, and how far it may be.
+        self._best, self._least_score, self._last_id, self._reach = [], -math.inf, 0, math.inf
         self.n_products = 0
 
+    def beat(self, vec_id: int, score: int) -> None:
+        """From now on, look only for matches that rank before this one."""
+        self._last_id, self._least_score, self._reach = vec_id, score, self._distance(score) + self._slack
+
     def run(self) -> list[tuple[int, int]]:
         """The ids and scores of the `k` highest products, best first, ties going to the smaller id."""
         queue = [(0.0, len(self._pages) - 1, None)]
@@ -111,10 +141,12 @@ class Search:
 
     def _offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
         rivals = (scores >= self._least_score).nonzero()[0]
+        if not len(rivals):
+            return
+        rivals = rivals[(scores[rivals] > self._least_score) | (ids[rivals] < self._last_id)]
         for rival, score in zip(ids[rivals].tolist(), scores[rivals].tolist()):
             if rival != self._skipped_id:
                 add = heapq.heappush if len(self._best) < self._k else heapq.heappushpop
                 add(self._best, (score, -rival))
-        if len(rivals) and len(self._best) == self._k:
-            self._least_score = self._best[0][0]
-            self._reach = self._distance(self._least_score) + self._slack
+        if len(self._best) == self._k:
+            self.beat(-self._best[0][1], self._best[0][0])

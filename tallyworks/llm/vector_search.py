@@ -1,31 +1,63 @@
-"""Exact top-k search by integer inner product over a forest of M-trees.
+"""Exact top-k search by integer inner product in an M-tree whose subtrees are spread over tasks.
 
-Vectors are dealt by hash into trees of bounded size, whose pages are the rows of the index.
-Queries go in blocks. Each task searches one tree for one block, and the trees' answers are merged.
+The root divides the vectors into regions, each with a pivot and a covering radius. A region's
+vectors are dealt by hash into trees of bounded size, so a crowd of copies overloads no task.
+
+A query first searches one tree of the region that it lies in. Its k-th match there is the one to
+beat: the query goes on only to the regions that could hold a better one, and prunes their trees
+with it from the start. Each task searches one tree for one block of queries.
 """
 
-import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.metric_tree import Page, Search, build_tree
+from tallyworks.llm.batches import lists_of
+from tallyworks.llm.metric_tree import Page, Search, build_tree, highest_products, nearest_pivots, remote_pivots
 from tallyworks.operators.ranking import top_rows
 from tallyworks.partitions import in_few_parts, spread
 from tallyworks.sources.scratch import scratch_table
 
 TREE_VECTORS = 8192
 BLOCK_QUERIES = 8192
+# The root has a pivot for every so many vectors, and at most so many pivots.
+REGION_VECTORS = 1024
+MOST_REGIONS = 1024
+# Pivots come from a sample of at most this many components, which bounds the root by 16 MB.
+SAMPLE_VALUES = 1 << 21
+_SAMPLED_PER_REGION = 8
+# Vectors that are compared with all pivots at a time.
+_ROUTED_ROWS = 1024
 # No product of two vectors whose squared lengths are below this can overflow a long.
 _SQUARE_LIMIT = 9.2e18
 
 _PAGE = (
-    "tree bigint, page bigint, sphere double, is_leaf boolean, targets array<bigint>, vectors array<bigint>, "
-    "parent_distances array<double>, radii array<double>"
+    "region bigint, tree bigint, page bigint, sphere double, is_leaf boolean, targets array<bigint>, "
+    "vectors array<bigint>, parent_distances array<double>, radii array<double>"
 )
-_MATCH = pa.schema(dict.fromkeys(["query_id", "query_hash", "vec_id", "score"], pa.int64()))
+_QUERY = ["query_id", "query_hash"]
+_MATCH = pa.schema(dict.fromkeys([*_QUERY, "place", "vec_id", "score"], pa.int64()))
+
+
+class Index(NamedTuple):
+    """Two tables. `root` has each ``region`` with its ``pivot``, ``radius`` and ``n_trees``; `pages` has the trees."""
+
+    root: DataFrame
+    pages: DataFrame
+
+
+class _Root(NamedTuple):
+    """The root as tasks hold it."""
+
+    regions: np.ndarray
+    pivots: np.ndarray
+    radii: np.ndarray | None = None
 
 
 def quantized(embedding: Column, scale: int) -> Column:
@@ -39,46 +71,93 @@ def quantized(embedding: Column, scale: int) -> Column:
 
 
 def _usable(rows: DataFrame, identity: str) -> DataFrame:
-    """The distinct rows that take part, saved."""
+    """The rows that take part."""
     vector = F.col("vector").cast("array<bigint>")
     square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     valid = rows.where(F.col(identity).isNotNull() & (square < _SQUARE_LIMIT))
-    typed = valid.select(F.col(identity).cast("bigint").alias(identity), vector.alias("vector"))
-    return scratch_table(in_few_parts(typed.distinct()))
+    return valid.select(F.col(identity).cast("bigint").alias(identity), vector.alias("vector"))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """Vectors as rows of one width, cut or padded with zeros."""
-    vectors = vectors.combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=width or 0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix[:, :width]
 
 
+def _at_root(root: Broadcast, compute: Callable[..., pa.Array], result_type: str, *others: str) -> Column:
+    """A column with ``compute(root, vectors, *others)``, which is called on a few rows at a time."""
+
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROUTED_ROWS):
+                vectors, *rest = batch.slice(start, _ROUTED_ROWS).flatten()
+                yield compute(root.value, _matrix(vectors, root.value.pivots.shape[1]), *rest)
+
+    return F.arrow_udf(in_slices, result_type)(F.struct("vector", *others))
+
+
+def _homes(root: _Root, vectors: np.ndarray) -> pa.Array:
+    nearest, distances = nearest_pivots(root.pivots, vectors)
+    return pa.StructArray.from_arrays([root.regions[nearest], distances], ["region", "distance"])
+
+
+def _with_homes(rows: DataFrame, root: Broadcast) -> DataFrame:
+    """The distinct rows with their ``home``. They are saved, as rounding might move one on a retry."""
+    home = _at_root(root, _homes, "struct<region bigint, distance double>")
+    return scratch_table(in_few_parts(rows.distinct()).withColumn("home", home))
+
+
+def _pivots(rows: DataFrame) -> np.ndarray:
+    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_regions = min(count // REGION_VECTORS + 1, MOST_REGIONS)
+    size = min(n_regions * _SAMPLED_PER_REGION, SAMPLE_VALUES // (width or 1))
+    drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1))) < size).select("vector").distinct()
+    sample = drawn.orderBy(F.xxhash64("vector")).limit(size).toArrow()["vector"].combine_chunks()
+    return remote_pivots(_matrix(sample, width), n_regions)
+
+
 def _build(members: pa.Table) -> pa.Table:
     members = members.sort_by("vec_id")
-    pages, sphere = build_tree(members["vec_id"].to_numpy(), _matrix(members["vector"]))
-    tree = members["tree"][0].as_py()
+    pages, sphere = build_tree(members["vec_id"].to_numpy(), _matrix(members["vector"].combine_chunks()))
+    (tree,) = members.select(["region", "tree"])[:1].to_pylist()
     return pa.Table.from_pylist(
         [
-            {"tree": tree, "page": number, "sphere": sphere, **page._replace(vectors=page.vectors.ravel())._asdict()}
+            {**tree, "page": number, "sphere": sphere, **page._replace(vectors=page.vectors.ravel())._asdict()}
             for number, page in enumerate(pages)
         ]
     )
 
 
-def build_index(vectors: DataFrame) -> DataFrame:
-    """Index rows of ``vec_id`` and an integer ``vector``. The result has a row per page and is saved.
+def _with_tree_counts(rows: DataFrame, root: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(root.select("region", "n_trees")), "region")
+
+
+def build_index(vectors: DataFrame) -> Index:
+    """Index rows of ``vec_id`` and an integer ``vector``. The result is saved.
+
+    The pivots come from a sample, which `SAMPLE_VALUES` bounds. They decide how much a search can
+    skip, never what it finds: every row is indexed, and the radii cover them all.
 
     A row takes no part if its id or vector is null, or if the vector holds a null or is so long (over
     three billion) that a product could overflow. Shorter vectors, empty ones too, count as padded with
     zeros. Repeated rows count once, and other columns are ignored.
     """
-    rows = _usable(vectors, "vec_id")
-    n_trees = max(math.ceil(rows.count() / TREE_VECTORS), 1)
-    dealt = rows.withColumn("tree", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_trees)))
-    return scratch_table(spread(dealt, "tree").groupBy("tree").applyInArrow(_build, _PAGE))
+    spark, rows = vectors.sparkSession, _usable(vectors, "vec_id")
+    pivots = _pivots(rows)
+    regions = np.arange(len(pivots))
+    placed = _with_homes(rows, spark.sparkContext.broadcast(_Root(regions, pivots))).select(*rows.columns, "home.*")
+    extents = placed.groupBy("region").agg(
+        F.max("distance").alias("radius"), F.ceil(F.count("*") / TREE_VECTORS).alias("n_trees")
+    )
+    named = spark.createDataFrame(pa.table({"region": regions, "pivot": list(pivots)}))
+    root = scratch_table(extents.join(F.broadcast(named), "region").coalesce(1))
+    dealt = _with_tree_counts(placed, root).select(
+        "region", F.pmod(F.xxhash64("vec_id", "vector"), "n_trees").alias("tree"), *rows.columns
+    )
+    pages = spread(dealt, "region", "tree").groupBy("region", "tree").applyInArrow(_build, _PAGE)
+    return Index(root, scratch_table(pages))
 
 
 def _load_page(row: pa.StructScalar) -> Page:
@@ -88,39 +167,75 @@ def _load_page(row: pa.StructScalar) -> Page:
     return Page(row["is_leaf"].as_py(), **arrays)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool = False) -> DataFrame:
-    """The `k` highest products for each row of ``query_id`` and ``vector``, or all if there are fewer.
+def _search_tree(k: int, skip_own_id: bool, tree: pa.Table, block: pa.Table) -> Iterator[tuple[int, ...]]:
+    pages = [_load_page(row) for row in tree.sort_by("page").to_struct_array()]
+    sphere, vectors = tree["sphere"][0].as_py(), _matrix(block["vector"].combine_chunks(), pages[0].vectors.shape[1])
+    for query, vector in zip(block.select([*_QUERY, "last_id", "least_score"]).to_pylist(), vectors):
+        search = Search(pages, sphere, vector, k, query["query_id"] if skip_own_id else None)
+        if query["least_score"] is not None:
+            search.beat(query["last_id"], query["least_score"])
+        for place, match in enumerate(search.run(), start=1):
+            yield query["query_id"], query["query_hash"], place, *match
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``.
-    `skip_own_id` leaves out the vector whose id is the query's. Queries take part on the same terms
-    as vectors in `build_index`. Without vectors or queries there are no rows.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+
+def _matches(pages: DataFrame, k: int, skip_own_id: bool, visits: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each visit's best matches in its tree. `loads` has the ``queries_per_tree`` of every visited region."""
 
     def search_block(tree: pa.Table, block: pa.Table) -> pa.Table:
-        matches = []
-        if len(tree) and len(block):
-            pages = [_load_page(row) for row in tree.sort_by("page").to_struct_array()]
-            sphere, vectors = tree["sphere"][0].as_py(), _matrix(block["vector"], pages[0].vectors.shape[1])
-            for name, digest, vector in zip(block["query_id"].to_pylist(), block["query_hash"].to_pylist(), vectors):
-                search = Search(pages, sphere, vector, k, name if skip_own_id else None)
-                matches += [(name, digest, *match) for match in search.run()]
+        matches = list(_search_tree(k, skip_own_id, tree, block)) if len(tree) and len(block) else []
         return pa.table(list(np.array(matches, np.int64).reshape(-1, len(_MATCH)).T.copy()), schema=_MATCH)
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
-
-    asked = _usable(queries, "query_id").withColumn("query_hash", F.xxhash64("query_id", "vector"))
-    n_blocks = max(math.ceil(asked.count() / BLOCK_QUERIES), 1)
-    n_trees = (index.agg(F.max("tree")).first()[0] or 0) + 1
-    blocks = asked.withColumn("block", F.pmod("query_hash", F.lit(n_blocks))).withColumn("tree", every(n_trees))
-    trees, task = index.withColumn("block", every(n_blocks)), ["tree", "block"]
-    found = (
-        spread(trees, *task)
+    counts = F.broadcast(loads.select("region", F.ceil(F.col("queries_per_tree") / BLOCK_QUERIES).alias("n_blocks")))
+    trees, task = pages.join(counts, "region").withColumn("block", _every("n_blocks")), ["region", "tree", "block"]
+    blocks = visits.join(counts, "region").withColumn("block", F.pmod(F.xxhash64("query_hash"), "n_blocks"))
+    return (
+        spread(trees.drop("n_blocks"), *task)
         .groupBy(*task)
-        .cogroup(spread(blocks, *task).groupBy(*task))
+        .cogroup(spread(blocks.select(*task, *_QUERY, "vector", "last_id", "least_score"), *task).groupBy(*task))
         .applyInArrow(search_block, ", ".join(f"{name} bigint" for name in _MATCH.names))
     )
-    best = top_rows(found, ["query_id", "query_hash"], [F.desc("score"), "vec_id"], k)
+
+
+def _promising_regions(root: _Root, queries: np.ndarray, least_scores: pa.Array) -> pa.Array:
+    to_beat = least_scores.cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
+    may_win = highest_products(root.pivots, root.radii, queries) >= to_beat[:, None]
+    return lists_of(root.regions[may_win.nonzero()[1]], may_win.sum(axis=1))
+
+
+def search_index(index: Index, queries: DataFrame, k: int, *, skip_own_id: bool = False) -> DataFrame:
+    """The `k` highest products for each row of ``query_id`` and ``vector``, or all if there are fewer.
+
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``.
+    `skip_own_id` leaves out the vector whose id is the query's. Queries take part on the same terms
+    as vectors in `build_index`. Without vectors or queries there are no rows.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    spark, entries = queries.sparkSession, index.root.toArrow().sort_by("region")
+    if not len(entries):
+        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    pivots = _matrix(entries["pivot"].combine_chunks())
+    root = spark.sparkContext.broadcast(_Root(entries["region"].to_numpy(), pivots, entries["radius"].to_numpy()))
+    search = partial(_matches, index.pages, k, skip_own_id)
+    asked = _with_homes(_usable(queries, "query_id"), root).withColumn("query_hash", F.xxhash64("query_id", "vector"))
+    home_tree, unknown = F.pmod("query_hash", "n_trees"), F.lit(None).cast("bigint")
+
+    at_home = _with_tree_counts(asked.withColumn("region", F.col("home.region")), index.root)
+    visits = at_home.withColumns({"tree": home_tree, "last_id": unknown, "least_score": unknown})
+    loads = at_home.groupBy("region").agg((F.count("*") / F.max("n_trees")).alias("queries_per_tree"))
+    near = scratch_table(search(visits, loads))
+
+    last = near.where(F.col("place") == k).drop("place").toDF(*_QUERY, "last_id", "least_score")
+    regions = _at_root(root, _promising_regions, "array<bigint>", "least_score")
+    routed = scratch_table(in_few_parts(asked.join(last.hint("merge"), _QUERY, "left")).withColumn("regions", regions))
+    away = _with_tree_counts(routed.withColumn("region", F.explode("regions")), index.root)
+    is_home = (F.col("region") == F.col("home.region")) & (F.col("tree") == home_tree)
+    visits = away.withColumn("tree", _every("n_trees")).where(~is_home)
+    far = search(visits, away.groupBy("region").agg(F.count("*").alias("queries_per_tree")))
+
+    best = top_rows(near.unionByName(far), _QUERY, [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

@@ -21,6 +21,13 @@ def odd_embeddings() -> list[tuple]:
     return [*enumerate(vectors), *zip(range(-100, -2000, -100), odd), (None, vectors[0]), (0, vectors[0])]
 
 
+def clustered_vectors() -> np.ndarray:
+    chance = np.random.default_rng(2)
+    centres = chance.normal(size=(40, 16))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    return (centres.repeat(200, axis=0) + chance.normal(size=(8000, 16)) * 5).astype(np.int64)
+
+
 def plain_search(rows: list[tuple]) -> list[tuple]:
     vectors = {
         vec_id: [math.floor(1024 * x) for x in vector]
@@ -41,6 +48,7 @@ def test_results_match_a_full_scan(spark, tmp_path, monkeypatch, rows, is_large)
     if is_large:
         monkeypatch.setattr(metric_tree, "PAGE_ENTRIES", 4)
         monkeypatch.setattr(vector_search, "TREE_VECTORS", 150)
+        monkeypatch.setattr(vector_search, "REGION_VECTORS", 60)
         monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 3)
     table = pa.Table.from_pylist([dict(zip(EMBEDDINGS.names, row)) for row in rows], EMBEDDINGS)
     pq.write_table(table, tmp_path / "embeddings.parquet")
@@ -48,12 +56,51 @@ def test_results_match_a_full_scan(spark, tmp_path, monkeypatch, rows, is_large)
 
 
 def test_bounds_spare_most_products_on_clustered_vectors():
-    chance = np.random.default_rng(2)
-    centres = chance.normal(size=(40, 16))
-    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
-    vectors = (centres.repeat(200, axis=0) + chance.normal(size=(8000, 16)) * 5).astype(np.int64)
+    vectors = clustered_vectors()
     pages, sphere = metric_tree.build_tree(np.arange(8000), vectors)
     for query in vectors[::800]:
         search = metric_tree.Search(pages, sphere, query, 5, None)
         assert [name for name, _ in search.run()] == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
         assert search.n_products < len(vectors) / 4
+
+
+def test_queries_visit_few_trees_of_clustered_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TREE_VECTORS", 100)
+    monkeypatch.setattr(vector_search, "REGION_VECTORS", 150)
+    n_visits, matches = [], vector_search._matches
+
+    def counted(pages, k, skip_own_id, visits, loads):
+        n_visits.append(visits.count())
+        return matches(pages, k, skip_own_id, visits, loads)
+
+    monkeypatch.setattr(vector_search, "_matches", counted)
+    vectors = clustered_vectors()
+    # The last queries lie in no cluster, so their first matches are poor.
+    queries = np.vstack([vectors[::100], -vectors[0], vectors[0] + vectors[-1], vectors[0] // 300])
+    index = vector_search.build_index(spark.createDataFrame(pa.table({"vec_id": range(8000), "vector": list(vectors)})))
+    asked = spark.createDataFrame(pa.table({"query_id": range(len(queries)), "vector": list(queries)}))
+    expected = [
+        (query_id, rank, vec_id, int(scores[vec_id]))
+        for query_id, scores in enumerate(queries @ vectors.T)
+        for rank, vec_id in enumerate(np.argsort(-scores, kind="stable")[:5].tolist(), start=1)
+    ]
+    assert_rows(vector_search.search_index(index, asked, 5), expected)
+    assert sum(n_visits) < len(queries) * index.pages.select("region", "tree").distinct().count() / 10
+
+
+@pytest.mark.parametrize("scale", [1, 1000, 500_000_000])
+def test_no_product_exceeds_the_bound_of_its_region(scale):
+    chance = np.random.default_rng(scale)
+    vectors, queries = chance.integers(-scale, scale + 1, size=(2, 500, 3))
+    pivots = metric_tree.remote_pivots(vectors[:300], 200)
+    regions, distances = metric_tree.nearest_pivots(pivots, vectors)
+    radii = np.zeros(len(pivots))
+    np.maximum.at(radii, regions, distances)
+    assert (metric_tree.highest_products(pivots, radii, queries)[:, regions] >= queries @ vectors.T).all()
+
+
+def test_only_smaller_ids_beat_a_match_with_the_same_score():
+    pages, sphere = metric_tree.build_tree(np.arange(500), np.full((500, 2), 3))
+    search = metric_tree.Search(pages, sphere, np.array([1, 1]), 5, 1)
+    search.beat(3, 6)
+    assert search.run() == [(0, 6), (2, 6)]
