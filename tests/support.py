@@ -72,9 +72,8 @@ def statement_of(job: Callable) -> str | None:
 def sql_table(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
