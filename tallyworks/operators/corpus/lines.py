@@ -2,10 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import text_lines
+from tallyworks.operators.ordered import Sequences, running_sum, whole_sum
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _start_offsets(lengths: pa.Array) -> pa.Array:
@@ -16,16 +19,35 @@ def _start_offsets(lengths: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, before[:-1] - np.repeat(before[bounds[:-1]], np.diff(bounds)))
 
 
+def _lines(texts: DataFrame, text: Column, start: Column) -> DataFrame:
+    """The lines of texts that begin `start` bytes into their files."""
+    offsets = F.arrow_udf(_start_offsets, "array<bigint>")(F.transform("line", lambda line: F.octet_length(line)))
+    lines = F.coalesce(text_lines(text, keep_ends=True), F.array())
+    return (
+        texts.select("file_name", start.alias("start"), lines.alias("line"))
+        .withColumn("byte_offset", offsets)
+        .select("file_name", "start", F.inline(F.arrays_zip("byte_offset", "line")))
+        .withColumns({"byte_offset": F.col("start") + F.col("byte_offset"), "line": F.rtrim("line", F.lit("\r\n"))})
+        .drop("start")
+    )
+
+
 def corpus_lines(corpus: DataFrame) -> DataFrame:
     """One row per line: ``file_name``, the UTF-8 ``byte_offset`` of its start, and ``line``.
 
     Offsets are summed inside each file's row, which spares a window its shuffle of all the text.
     """
-    offsets = F.arrow_udf(_start_offsets, "array<bigint>")(F.transform("line", lambda line: F.octet_length(line)))
-    lines = F.coalesce(text_lines(F.col("content"), keep_ends=True), F.array())
-    return (
-        corpus.select("file_name", lines.alias("line"))
-        .withColumn("byte_offset", offsets)
-        .select("file_name", F.inline(F.arrays_zip("byte_offset", "line")))
-        .withColumn("line", F.rtrim("line", F.lit("\r\n")))
+    return _lines(corpus, F.col("content"), F.lit(0))
+
+
+def split_corpus_lines(short_files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """`corpus_lines` of a folder whose long files were read in splits. No task holds more than a split."""
+    text = F.concat(F.make_valid_utf8("piece"), F.lit("\n"))
+    placed = Sequences.by_block(pieces, ["file_name"], ["read_order"], F.col("split")).with_columns(
+        before=running_sum(F.octet_length(text), include_own=False), bytes_read=whole_sum(F.octet_length("piece") + 1)
     )
+    # Only a file whose byte-order mark was dropped is longer than its pieces with a line feed each.
+    mark, before = F.when(F.col("file_size") > F.col("bytes_read"), _BYTE_ORDER_MARK).otherwise(""), F.col("before")
+    marked = F.when(before == 0, F.concat(mark, text)).otherwise(text)
+    start = F.when(before == 0, 0).otherwise(before + F.octet_length(mark))
+    return corpus_lines(short_files).unionByName(_lines(placed.rows, marked, start))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.keyed_lines import TFIDF, joined_key, keyed_line
 from tallyworks.functions.text import space_tokens, whitespace_tokens
 from tallyworks.operators.corpus import scoring
-from tallyworks.operators.corpus.lines import corpus_lines
+from tallyworks.operators.corpus.lines import corpus_lines, split_corpus_lines
 from tallyworks.operators.ordered import numbered
 from tallyworks.session import run_together
-from tallyworks.sources.corpus_folder import load_corpus, skipped_files
+from tallyworks.sources.corpus_folder import is_packed, load_corpus, read_corpus_in_splits, skipped_files
 from tallyworks.sources.keyed_text import write_report
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_texts, write_table
@@ -66,7 +66,9 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a corpus folder as lines, each with its file and byte offset."""
-    return corpus_lines(load_corpus(spark, data_dir))
+    if is_packed(spark, data_dir):
+        return corpus_lines(load_corpus(spark, data_dir))
+    return split_corpus_lines(*read_corpus_in_splits(spark, data_dir))
 
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources import files
@@ -13,6 +13,10 @@ from tallyworks.sources.text_files import path_part
 _log = logging.getLogger(__name__)
 
 _TABLE = "corpus_files"
+# Where only its lines are wanted, a longer file is read in splits.
+WHOLE_FILE_BYTES = 32 << 20
+# The endings of the files that Spark's text reader would try to unpack.
+_ARCHIVE = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def _names(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -23,6 +27,20 @@ def _as_bytes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(files.literal(path))
 
 
+def _file_name() -> Column:
+    return path_part(F.col("_metadata.file_path"), -1).alias("file_name")
+
+
+def _whole_files(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    files.require_folder(spark, folder)
+    if unreadable := files.names_like(spark, folder, "*:*"):
+        raise ValueError(f"cannot read {unreadable[0]!r} in {folder!r}: file names must not hold a colon")
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    filled = _as_bytes(spark, folder).where(wanted).select(_file_name(), content)
+    # Scans skip zero-byte files, which are documents too.
+    return filled.unionByName(_names(spark, files.empty_files(spark, folder)).withColumn("content", F.lit("")))
+
+
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file of a folder as one ``(file_name, content)`` row.
 
@@ -30,15 +48,27 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     name. Bytes that are not UTF-8 become U+FFFD, and one file holds at most 2 GB. The
     `skipped_files` are left out. A name with a colon is refused, as Hadoop cannot open it.
     """
-    files.require_folder(spark, folder)
-    if unreadable := files.names_like(spark, folder, "*:*"):
-        raise ValueError(f"cannot read {unreadable[0]!r} in {folder!r}: file names must not hold a colon")
-    filled = _as_bytes(spark, folder).select(
-        path_part(F.col("_metadata.file_path"), -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-    # Scans skip zero-byte files, which are documents too.
-    return filled.unionByName(_names(spark, files.empty_files(spark, folder)).withColumn("content", F.lit("")))
+    return _whole_files(spark, folder, F.lit(True))
+
+
+def read_corpus_in_splits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A folder's short files as `read_corpus` gives them, and its long ones cut at every line feed.
+
+    Many tasks read one long file, which may have any size. Each ``piece`` comes without its line feed,
+    with its ``file_name``, the ``file_size``, the start of its ``split`` and its ``read_order`` there.
+    The reader drops a long file's byte-order mark. Files named like archives are always read whole.
+    """
+    size, split = F.col("_metadata.file_size"), F.col("_metadata.file_block_start").alias("split")
+    is_long = (size > WHOLE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_ARCHIVE)
+    short = _whole_files(spark, folder, ~is_long)
+    text = spark.read.text(files.literal(folder), lineSep="\n").where(is_long)
+    pieces = text.select(_file_name(), size, split, F.col("value").alias("piece"))
+    return short, pieces.withColumn("read_order", F.monotonically_increasing_id())
+
+
+def is_packed(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder keeps its corpus as a ``corpus_files`` table rather than as files."""
+    return has_table(spark, folder, _TABLE)
 
 
 def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +77,14 @@ def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
     A folder that holds a ``corpus_files`` table is the packed form; any other is read with
     `read_corpus`, one document per file.
     """
-    if has_table(spark, folder, _TABLE):
+    if is_packed(spark, folder):
         return load_texts(spark, folder, _TABLE).select("file_name", "content")
     return read_corpus(spark, folder)
 
 
 def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of all that Spark hides in a corpus folder, such as names starting with ``.`` or ``_``."""
-    hidden = [] if has_table(spark, folder, _TABLE) else files.names_like(spark, folder, files.HIDDEN)
+    hidden = [] if is_packed(spark, folder) else files.names_like(spark, folder, files.HIDDEN)
     if hidden:
         _log.warning("%d hidden files in %s are not documents, such as %r", len(hidden), folder, hidden[0])
     return _names(spark, hidden)
@@ -62,5 +92,5 @@ def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_fingerprint(spark: SparkSession, folder: str) -> int:
     """A number that changes with the place, size or modification time of any file that holds text."""
-    listing = _as_bytes(spark, table_path(folder, _TABLE) if has_table(spark, folder, _TABLE) else folder)
+    listing = _as_bytes(spark, table_path(folder, _TABLE) if is_packed(spark, folder) else folder)
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0

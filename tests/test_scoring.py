@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators.corpus import index
 from tallyworks.operators.corpus import scoring as operators
 from tallyworks.plans import retrieval, scoring, stages
+from tallyworks.session import settings
+from tallyworks.sources import corpus_folder
 from tests.odd_tables import ODD_TEXTS, START
 from tests.support import (
     assert_matches_sql,
@@ -92,6 +94,23 @@ def test_a_folder_of_odd_files_gives_what_its_packed_table_does(spark, tmp_path,
     assert_matches_sql(job(spark, write_files(tmp_path / "files", texts)), statement_of(job), packed)
 
 
+@pytest.mark.parametrize("split_bytes", [5, 16])
+def test_files_read_in_splits_give_the_lines_of_whole_ones(spark, tmp_path, monkeypatch, split_bytes):
+    body = "one\r\n\n\ufeffé two\rthree\r\r\n" + "\U0001f600" * 20
+    texts = [mark + body + end for mark in ("", "\ufeff", "\ufeff\n") for end in ("", "\n", "\r", "\r\n")]
+    named = {f"a+b %{number}": text for number, text in enumerate(texts)}
+    folder = write_files(tmp_path, {**named, "plain.gz": body, "short": "a\nb", "empty": ""})
+    # Made up for the test: bytes that are not UTF-8.
+    (tmp_path / "damaged").write_bytes(b"caf\xe9\nau lait\n\xff")
+    whole = rows_of(scoring.read_corpus_lines(spark, folder))
+    monkeypatch.setattr(corpus_folder, "WHOLE_FILE_BYTES", 8)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 7}):
+        short_files, pieces = corpus_folder.read_corpus_in_splits(spark, folder)
+        assert_rows(short_files.select("file_name"), [("plain.gz",), ("short",), ("empty",)])
+        assert pieces.where("split > 0").count() > 0
+        assert_rows(scoring.read_corpus_lines(spark, folder), whole)
+
+
 @pytest.mark.parametrize("job", [scoring.tfidf, stages.write_keyed_text])
 def test_hidden_files_are_listed(spark, tmp_path, job):
     job(spark, write_files(tmp_path / "in", {"d": "a", "_notes": "b", ".empty": ""}), str(tmp_path))
