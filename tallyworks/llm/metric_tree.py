@@ -85,16 +85,16 @@ def remote_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def nearest_pivots(pivots: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each vector's nearest pivot, and its distance to it."""
-    pivots = pivots.astype(float)
-    nearest = (np.square(pivots).sum(axis=1) - 2 * vectors.astype(float) @ pivots.T).argmin(axis=1)
-    return nearest, _distances(vectors, pivots[nearest])
+    """The number of each vector's nearest pivot, and its distance to it. Pivots may be the narrower."""
+    pivots, (heads, tails) = pivots.astype(float), np.hsplit(vectors.astype(float), [pivots.shape[1]])
+    nearest = (np.square(pivots).sum(axis=1) - 2 * heads @ pivots.T).argmin(axis=1)
+    return nearest, np.hypot(_distances(heads, pivots[nearest]), np.linalg.norm(tails, axis=1))
 
 
 def highest_products(pivots: np.ndarray, radii: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """For each query and pivot, a bound on the query's product with any vector within the pivot's radius."""
     reaches = radii + _SLACK * (radii + np.linalg.norm(pivots, axis=1))
-    return queries.astype(float) @ pivots.T + np.outer(np.linalg.norm(queries, axis=1), reaches)
+    return queries[:, : pivots.shape[1]].astype(float) @ pivots.T + np.outer(np.linalg.norm(queries, axis=1), reaches)
 
 
 class Search:

@@ -22,7 +22,7 @@ from tallyworks.llm.batches import lists_of
 from tallyworks.llm.metric_tree import Page, Search, build_tree, highest_products, nearest_pivots, remote_pivots
 from tallyworks.operators.ranking import top_rows
 from tallyworks.partitions import in_few_parts, spread
-from tallyworks.sources.scratch import scratch_table
+from tallyworks.sources.scratch import measured_checkpoint, scratch_table
 
 TREE_VECTORS = 8192
 BLOCK_QUERIES = 8192
@@ -78,12 +78,12 @@ def _usable(rows: DataFrame, identity: str) -> DataFrame:
     return valid.select(F.col(identity).cast("bigint").alias(identity), vector.alias("vector"))
 
 
-def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
-    """Vectors as rows of one width, cut or padded with zeros."""
+def _matrix(vectors: pa.Array, least_width: int = 0) -> np.ndarray:
+    """Vectors as rows of one width, padded with zeros."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=width or 0)), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    return matrix
 
 
 def _at_root(root: Broadcast, compute: Callable[..., pa.Array], result_type: str, *others: str) -> Column:
@@ -109,13 +109,16 @@ def _with_homes(rows: DataFrame, root: Broadcast) -> DataFrame:
     return scratch_table(in_few_parts(rows.distinct()).withColumn("home", home))
 
 
-def _pivots(rows: DataFrame) -> np.ndarray:
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+def _pivots(vectors: DataFrame) -> np.ndarray:
+    """Rows are drawn by their ids, so that only the sample's vectors are computed and checked."""
+    count = max(vectors.count(), 1)
     n_regions = min(count // REGION_VECTORS + 1, MOST_REGIONS)
-    size = min(n_regions * _SAMPLED_PER_REGION, SAMPLE_VALUES // (width or 1))
-    drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1))) < size).select("vector").distinct()
-    sample = drawn.orderBy(F.xxhash64("vector")).limit(size).toArrow()["vector"].combine_chunks()
-    return remote_pivots(_matrix(sample, width), n_regions)
+    size = n_regions * _SAMPLED_PER_REGION
+    drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < size)
+    distinct = _usable(drawn, "vec_id").select("vector").distinct()
+    saved, totals = measured_checkpoint(in_few_parts(distinct), width=F.max(F.size("vector")))
+    sample = saved.orderBy(F.xxhash64("vector")).limit(min(size, SAMPLE_VALUES // (totals["width"] or 1)))
+    return remote_pivots(_matrix(sample.toArrow()["vector"].combine_chunks()), n_regions)
 
 
 def _build(members: pa.Table) -> pa.Table:
@@ -145,7 +148,7 @@ def build_index(vectors: DataFrame) -> Index:
     zeros. Repeated rows count once, and other columns are ignored.
     """
     spark, rows = vectors.sparkSession, _usable(vectors, "vec_id")
-    pivots = _pivots(rows)
+    pivots = _pivots(vectors)
     regions = np.arange(len(pivots))
     placed = _with_homes(rows, spark.sparkContext.broadcast(_Root(regions, pivots))).select(*rows.columns, "home.*")
     extents = placed.groupBy("region").agg(
@@ -169,7 +172,8 @@ def _load_page(row: pa.StructScalar) -> Page:
 
 def _search_tree(k: int, skip_own_id: bool, tree: pa.Table, block: pa.Table) -> Iterator[tuple[int, ...]]:
     pages = [_load_page(row) for row in tree.sort_by("page").to_struct_array()]
-    sphere, vectors = tree["sphere"][0].as_py(), _matrix(block["vector"].combine_chunks(), pages[0].vectors.shape[1])
+    sphere, width = tree["sphere"][0].as_py(), pages[0].vectors.shape[1]
+    vectors = _matrix(block["vector"].combine_chunks(), width)[:, :width]
     for query, vector in zip(block.select([*_QUERY, "last_id", "least_score"]).to_pylist(), vectors):
         search = Search(pages, sphere, vector, k, query["query_id"] if skip_own_id else None)
         if query["least_score"] is not None:

@@ -89,10 +89,11 @@ def test_queries_visit_few_trees_of_clustered_vectors(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("scale", [1, 1000, 500_000_000])
-def test_no_product_exceeds_the_bound_of_its_region(scale):
+@pytest.mark.parametrize("pivot_width", [0, 2, 3])
+def test_no_product_exceeds_the_bound_of_its_region(scale, pivot_width):
     chance = np.random.default_rng(scale)
     vectors, queries = chance.integers(-scale, scale + 1, size=(2, 500, 3))
-    pivots = metric_tree.remote_pivots(vectors[:300], 200)
+    pivots = metric_tree.remote_pivots(vectors[:300, :pivot_width], 200)
     regions, distances = metric_tree.nearest_pivots(pivots, vectors)
     radii = np.zeros(len(pivots))
     np.maximum.at(radii, regions, distances)
