@@ -3,13 +3,17 @@
 Texts are cut into units, which are lower-cased, stripped of their spacing and hashed. Digests are
 grouped over the whole corpus, and every occurrence but the first in rank is cut from its text.
 
-A passage that was pasted into the middle of a line changes that line's digest. So runs of words
-are units too. They begin at words picked by winnowing (Schleimer et al., 2003), which depends only
-on the nearby words, so two copies of a passage pick the same runs wherever they stand.
+A passage that was pasted into the middle of a line changes that line's digest, so the passages that
+begin at every word are units too. They are compared in two steps, to spare a digest per word:
+
+1. Each passage picks a shorter run of its words, its *anchor*, by winnowing (Schleimer et al., 2003).
+   Neighbours with the same anchor form a *stretch*, which is hashed as one unit.
+2. Equal passages have equal anchors. So only where an anchor is seen in unequal stretches, as at the
+   ends of a copied part, are their passages hashed one by one.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -21,11 +25,13 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
-from tallyworks.llm.batches import map_texts, mix64, text_batches
+from tallyworks.llm.batches import map_texts, mix64, offsets_of, text_batches
 from tallyworks.llm.rows import boxed, row_key, text_or_empty, unboxed
 from tallyworks.operators.lookup import HotKeyLookup
+from tallyworks.partitions import in_few_parts
+from tallyworks.sources.scratch import scratch_table
 
 LINES = r"\n"
 PARAGRAPHS = r"\n[ \t\r]*\n"
@@ -34,6 +40,32 @@ PARAGRAPHS = r"\n[ \t\r]*\n"
 _CHUNK = 1 << 15
 _CUT = "struct<text string, removed array<struct<start int, end int>>>"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_UNIT = "start int, end int, anchor bigint, digest bigint"
+
+# Ranges of words: the number of the first, and of the one after the last.
+_Ranges = tuple[np.ndarray, np.ndarray]
+
+
+class _Words:
+    """A text's lower-cased words, and the code points at which each `starts` and `ends` in the original."""
+
+    def __init__(self, text: str):
+        points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+        is_space = (points == 32) | (points >= 9) & (points <= 13)
+        self.starts, self.ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+        self.all = text.lower().encode().split()
+        self._joined = b" ".join(self.all)
+        self._offsets = offsets_of(np.fromiter(map(len, self.all), np.int64, len(self.all)) + 1)
+
+    def _hashes(self, first: np.ndarray, stop: np.ndarray, seed: int) -> np.ndarray:
+        bounds = zip(self._offsets[first].tolist(), (self._offsets[stop] - 1).tolist())
+        return np.array([xxh3_64_intdigest(self._joined[a:b], seed) for a, b in bounds], np.uint64).view(np.int64)
+
+    def units(self, ranges: _Ranges, anchors: _Ranges | None = None) -> np.ndarray:
+        """A row of `_UNIT` for each range. Without `anchors`, each is its own."""
+        first, stop = ranges
+        hashes = self._hashes(*(anchors or ranges), seed=0), self._hashes(*ranges, seed=1)
+        return np.column_stack([self.starts[first], self.ends[stop - 1], *hashes])
 
 
 @dataclass(frozen=True)
@@ -42,42 +74,55 @@ class Units:
 
     `separator` is a pattern of white space that ends a line or paragraph. Those with fewer than
     `min_words`, such as headings and stock phrases, recur in unrelated texts and are left alone;
-    `line_dedup` removes the ones that are everywhere. A repeated passage of `passage_words` is always
-    found, and none shorter than `run_words`; up to their difference may remain at either end.
-    Without `passage_words`, only whole lines or paragraphs are compared.
+    `line_dedup` removes the ones that are everywhere. Any `passage_words` consecutive words count
+    too, so a copied part of that length or more goes from its first word to its last, and a shorter
+    one stays. Without `passage_words`, only whole lines or paragraphs are compared. `anchor_words`
+    changes the work done, never the result.
     """
 
     separator: str = LINES
     min_words: int = 20
     passage_words: int | None = 50
-    run_words: int = 32
+    anchor_words: int = 32
 
     def __post_init__(self):
-        if self.min_words < 1 or not 2 <= self.run_words <= (self.passage_words or self.run_words):
-            raise ValueError("a line needs a word, and a run from two words up to those of a passage")
-
-    def _run_starts(self, words: list[bytes]) -> np.ndarray:
-        """The least-hashed place among the possible starts inside each passage."""
-        if self.passage_words is None or len(words) < self.passage_words:
-            return np.empty(0, np.int64)
-        hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
-        pairs = mix64(hashes[:-1] << 32 | hashes[1:])[: len(words) - self.run_words + 1]
-        passages = sliding_window_view(pairs, self.passage_words - self.run_words + 1)
+        if self.min_words < 1 or not 2 <= self.anchor_words <= (self.passage_words or self.anchor_words):
+            raise ValueError("a line needs a word, and an anchor from two words up to those of a passage")
+
+    def _stretches(self, words: _Words) -> np.ndarray:
+        """The units of neighbouring passages whose least-hashed possible anchor is the same."""
+        hashes = np.fromiter(map(crc32, words.all), np.uint64, len(words.all))
+        pairs = mix64(hashes[:-1] << 32 | hashes[1:])[: len(hashes) - self.anchor_words + 1]
+        passages = sliding_window_view(pairs, self.passage_words - self.anchor_words + 1)
         least = np.concatenate([passages[at : at + _CHUNK].argmin(axis=1) for at in range(0, len(passages), _CHUNK)])
-        return np.flatnonzero(np.bincount(least + np.arange(len(least))))
-
-    def of(self, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """The starts, ends and digests of a text's units. Offsets count code points."""
-        points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
-        is_space = (points == 32) | (points >= 9) & (points <= 13)
-        starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
-        words = text.lower().encode().split()
-        bounds = np.searchsorted(starts, [0, *(found.end() for found in re.finditer(self.separator, text)), len(text)])
-        is_long, runs = np.diff(bounds) >= self.min_words, self._run_starts(words)
-        first = np.concatenate([bounds[:-1][is_long], runs])
-        stop = np.concatenate([bounds[1:][is_long], runs + self.run_words])
-        digests = [xxh3_128_digest(b" ".join(words[a:b])) for a, b in zip(first.tolist(), stop.tolist())]
-        return starts[first], ends[stop - 1], digests
+        anchors = least + np.arange(len(least))
+        first = np.flatnonzero(_changes(anchors))
+        stop = np.append(first[1:], len(anchors)) - 1 + self.passage_words
+        return words.units((first, stop), (anchors[first], anchors[first] + self.anchor_words))
+
+    def of(self, text: str) -> np.ndarray:
+        """The start, end, anchor hash and digest of each of a text's lines and stretches."""
+        words = _Words(text)
+        breaks = [0, *(found.end() for found in re.finditer(self.separator, text)), len(text)]
+        bounds = np.searchsorted(words.starts, breaks)
+        is_long = np.diff(bounds) >= self.min_words
+        lines = words.units((bounds[:-1][is_long], bounds[1:][is_long]))
+        if not self.passage_words or len(words.all) < self.passage_words:
+            return lines
+        return np.concatenate([lines, self._stretches(words)])
+
+    def passages_in(self, text: str, spans: list[dict]) -> np.ndarray:
+        """Like `of`, for every single passage inside one of the spans."""
+        words = _Words(text)
+        firsts = np.searchsorted(words.starts, [span["start"] for span in spans])
+        stops = np.searchsorted(words.starts, [span["end"] for span in spans])
+        first = np.concatenate(list(map(np.arange, firsts, stops - self.passage_words + 1)))
+        return words.units((first, first + self.passage_words))
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each integer differs from the one before it. The first does."""
+    return values != np.append(~values[:1], values[:-1])
 
 
 def _standings(docs: pa.RecordBatch) -> np.ndarray:
@@ -86,26 +131,60 @@ def _standings(docs: pa.RecordBatch) -> np.ndarray:
     return np.unique(np.column_stack(places), axis=0, return_inverse=True)[1].ravel()
 
 
-def _list_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every unit. One that an earlier unit of its batch already beats has no digest, as its fate is known."""
+def _list_units(units_of: Callable[..., np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every unit. In a batch only two unequal ones keep an anchor, enough to show other batches that it has several.
+
+    The others' fate is known. They repeat an earlier unit of the batch and have no digest, or are in doubt.
+    """
     for docs in text_batches(batches):
-        starts, ends, digests = zip(*map(units.of, docs["text"].to_pylist()))
-        rows = np.arange(len(docs)).repeat(list(map(len, starts)))
-        starts, ends = np.concatenate(starts).astype(np.int32), np.concatenate(ends).astype(np.int32)
-        digests = pa.array(list(chain(*digests)), pa.binary())
-        groups, order = digests.dictionary_encode().indices.to_numpy(), _standings(docs)[rows] << 32 | starts
-        earliest = np.full(len(order), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, groups, order)
+        found = list(map(units_of, *docs.drop_columns(["rank", "key"]).to_pydict().values()))
+        rows = np.arange(len(docs)).repeat(list(map(len, found)))
+        starts, ends, anchors, digests = np.concatenate(found).T
+        places = _standings(docs)[rows] << 32 | starts
+        order = np.lexsort((places, digests, anchors))
+        new_anchor = _changes(anchors[order])
+        new_unit = new_anchor | _changes(digests[order])
+        unit_no = np.cumsum(new_unit)
+        is_earliest, competes = np.empty((2, len(order)), bool)
+        is_earliest[order] = places[order] == places[order[new_unit]][unit_no - 1]
+        competes[order] = new_unit & (unit_no - np.maximum.accumulate(unit_no * new_anchor) < 2)
         yield pa.record_batch(
             {
                 **{name: docs[name].take(rows) for name in ("rank", "key")},
-                "start": starts,
-                "end": ends,
-                "digest": pc.if_else(order == earliest[groups], digests, None),
+                "start": starts.astype(np.int32),
+                "end": ends.astype(np.int32),
+                "anchor": pa.array(anchors, mask=~competes),
+                "digest": pa.array(digests, mask=~is_earliest),
             }
         )
 
 
+def _compare(texts: DataFrame, units_of: Callable[..., np.ndarray]) -> DataFrame:
+    """Save the units that repeat an earlier one, ``is_repeat``, or else share their anchor with an unequal one.
+
+    `units_of` is called with a row's columns other than ``rank`` and ``key``.
+    """
+    schema = f"{texts.select('rank', 'key').schema.toDDL()}, {_UNIT}"
+    is_settled = F.col("anchor").isNull()
+    found = texts.mapInArrow(partial(_list_units, units_of), schema)
+    # Both windows are served by one shuffle and one sort.
+    kin = Window.partitionBy("anchor", "salt").orderBy("digest", "rank", "key", "start")
+    kin = kin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rivals = Window.partitionBy("anchor", "salt", "digest").orderBy("rank", "key", "start")
+    judged = (
+        found.withColumn("salt", F.when(is_settled, F.xxhash64("key", "start")))
+        .withColumn("has_variants", F.first("digest").over(kin) != F.last("digest").over(kin))
+        .withColumn("is_repeat", F.col("digest").isNull() | (F.rank().over(rivals) > 1))
+        .where(is_settled | F.col("has_variants") | F.col("is_repeat"))
+    )
+    return scratch_table(in_few_parts(judged.select("key", "start", "end", "is_repeat")), free_shuffles=True)
+
+
+def _spans_by_document(units: DataFrame) -> HotKeyLookup:
+    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return HotKeyLookup(units.groupBy("key").agg(spans.alias("spans"), F.count("*").alias("n")), ["key"], "n")
+
+
 def _merged(spans: list[dict]) -> Iterator[tuple[int, int]]:
     """Join sorted spans that overlap or have a single separator between them."""
     start, end = spans[0]["start"], spans[0]["end"]
@@ -132,20 +211,20 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def find_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """The document ``key``, ``start`` and ``end`` of each unit that repeats an earlier one.
+    """The document ``key``, ``start`` and ``end`` of the parts that repeat an earlier one. They may overlap.
 
     Occurrences are ordered by `rank`, a number, string or time, then by id, both with nulls last,
-    then by a hash of the text and by place in it. Only each batch's earliest occurrence of a digest
-    competes with other batches', so a line that is in every document crowds no task.
+    then by a hash of the text and by place in it. Only two of each batch's occurrences of an anchor
+    compete with other batches', so a line or passage that is in every document crowds no task.
     """
     rank = F.lit(0) if rank is None else rank
-    standing = F.struct(rank.isNull().alias("missing"), rank.alias("value")).alias("rank"), row_key().alias("key")
-    schema = f"{docs.select(*standing).schema.toDDL()}, start int, end int, digest binary"
-    found = docs.select(*standing, text_or_empty()).mapInArrow(partial(_list_units, units), schema)
-    is_beaten = F.col("digest").isNull()
-    rivals = Window.partitionBy("digest", F.when(is_beaten, F.xxhash64("key", "start"))).orderBy("rank", "key", "start")
-    placed = found.withColumn("place", F.rank().over(rivals))
-    return placed.where(is_beaten | (F.col("place") > 1)).select("key", "start", "end")
+    standing = F.struct(rank.isNull().alias("missing"), rank.alias("value")).alias("rank")
+    texts = docs.select(standing, row_key().alias("key"), text_or_empty())
+    judged = _compare(texts, units.of)
+    if units.passage_words:
+        in_doubt = _spans_by_document(judged.where(~F.col("is_repeat"))).attach(texts)
+        judged = judged.union(_compare(in_doubt.select(*texts.columns, "spans"), units.passages_in))
+    return judged.where("is_repeat").drop("is_repeat")
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -155,9 +234,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     Every row is returned, even if nothing is left of it. Null and empty texts stay as they are, and
     long ones are searched whole. Rows with the same id and text are one document and are cut alike.
     """
-    spans = find_repeats(docs, units, rank).groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"), F.count("*").alias("n")
-    )
-    marked = HotKeyLookup(spans, ["key"], "n").attach(boxed(docs, key=row_key()), keep_unmatched=True)
+    spans = _spans_by_document(find_repeats(docs, units, rank))
+    marked = spans.attach(boxed(docs, key=row_key()), keep_unmatched=True)
     cut = map_texts(_cut_texts, _CUT, F.when(F.col("spans").isNotNull(), F.col("row.text")), F.col("spans"))
     return unboxed(marked.withColumn("cut", cut), text=F.coalesce("cut.text", "row.text"), removed=F.col("cut.removed"))

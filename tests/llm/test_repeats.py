@@ -1,6 +1,7 @@
 """Removing repeated lines and passages."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -26,11 +27,11 @@ def test_lines_match_a_scan_in_id_order(spark, parts):
 
 
 @pytest.mark.parametrize("seed", range(200))
-def test_two_copies_of_a_passage_share_a_unit_wherever_they_stand(seed):
+def test_two_copies_of_a_passage_share_an_anchor_wherever_they_stand(seed):
     passage = prose(seed, 50, line_words=7)
     one = f"{prose(seed + 1000, seed % 40)} {passage} {prose(seed + 2000, seed % 3)}"
     other = f"{prose(seed + 3000, seed % 7)} {' '.join(passage.split()).upper()} {prose(seed + 4000, 30)}"
-    assert set(Units().of(one)[2]) & set(Units().of(other)[2])
+    assert set(Units().of(one)[:, 2]) & set(Units().of(other)[:, 2])
 
 
 def test_a_passage_inside_a_line_goes_and_the_rest_stays(spark):
@@ -38,8 +39,43 @@ def test_a_passage_inside_a_line_goes_and_the_rest_stays(spark):
     texts = [f"{prose(4, 9)} {passage}", f"{before} {passage} {after}", prose(5, 300), passage[:120] + prose(6, 60)]
     rows = remove_repeats(numbered(spark, *texts)).orderBy("doc_id").collect()
     assert [row.text == text for row, text in zip(rows, texts)] == [True, False, True, True]
-    assert rows[1].text.startswith(before) and rows[1].text.endswith(after)
-    assert len(rows[1].text.split()) <= 80 + 2 * 18
+    assert rows[1].text == f"{before} {after}"
+
+
+def test_a_copied_part_goes_from_fifty_words_on(spark):
+    words = [f"w{number}" for number in range(200)]
+    texts = [" ".join(words), " ".join(["a", *words[10:59], "b"]), " ".join(["c", *words[100:150], "d"])]
+    cleaned = remove_repeats(numbered(spark, *texts))
+    assert_rows(cleaned.select("doc_id", "text"), [(0, texts[0]), (1, texts[1]), (2, "c d")])
+
+
+def patchwork(seed: int) -> list[str]:
+    """Texts sewn from overlapping cuts of one source, fresh words and stutters; some are copied whole."""
+    draw, source = random.Random(seed), prose(seed, 300).split()
+
+    def patch() -> list[str]:
+        start, size = draw.randrange(len(source)), draw.randrange(1, 120)
+        fresh, stutter = prose(draw.randrange(10**6), size).split(), ["la", "di"] * (size // 2)
+        return draw.choice([source[start : start + size], source[:size], source[40:90], fresh, stutter])
+
+    texts = [" ".join(word for _ in range(draw.randrange(5)) for word in patch()) for _ in range(60)]
+    return draw.sample(texts + texts[:10], 70)
+
+
+@pytest.mark.parametrize(("parts", "size", "anchor_words"), [(1, 50, 32), (9, 50, 32), (4, 12, 2), (4, 12, 12)])
+def test_passages_match_a_scan_of_every_window(spark, parts, size, anchor_words):
+    texts, seen, expected = patchwork(parts), set(), set()
+    for doc_id, text in enumerate(texts):
+        words = list(re.finditer(r"[^ ]+", text))
+        for first, last in zip(words, words[size - 1 :]):
+            passage = text[first.start() : last.end()].lower()
+            if passage in seen:
+                expected.update((doc_id, at) for at in range(first.start(), last.end()))
+            seen.add(passage)
+    docs = numbered(spark, *texts)
+    docs = docs.union(docs.where("doc_id % 4 = 0")).repartition(parts)
+    found = find_repeats(docs, Units(min_words=10**6, passage_words=size, anchor_words=anchor_words)).collect()
+    assert {(row.key.doc_id, at) for row in found for at in range(row.start, row.end)} == expected
 
 
 def test_rank_decides_who_keeps_a_paragraph(spark):
