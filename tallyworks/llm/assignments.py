@@ -1,7 +1,8 @@
 """Finding the literals that source code and configuration assign to sensitive names.
 
 The lexer knows what most languages share: ``name = value``, ``name: value``, ``"name" => value``,
-``name: type = value``, ``table["name"] = value``, ``#define NAME value`` and ``<name>value</name>``.
+``name: type = value``, ``table["name"] = value``, ``#define NAME value``, ``ENV NAME value``,
+``<name>value</name>``, ``setName(value)``, ``put("name", value)``, and records with a ``name`` and a ``value``.
 A value is a chain of strings, bare words and names. A name that was assigned earlier stands for
 that constant, so a literal is judged by the most sensitive name that it reaches.
 """
@@ -18,14 +19,18 @@ _TARGET = re.compile(
     (?<![\w.$-]) (?:--?|[$@])? (?P<name>[A-Za-z_][\w.-]*+) ["']?\]?
         (?:[ ]*:[ ]*[A-Za-z_][\w.\[\]]*+(?=[ ]+=))?
         [ \t]*+ (?P<operator>:=|=>|\+=|=(?!=)|:(?![:/])) [ \t]*+
-    | \#define [ \t]++ (?P<macro>\w++) [ \t]++
+    | (?:\#define|\bENV) [ \t]++ (?P<macro>\w++) [ \t]++ (?!=)
+    | \b (?P<setter>set[A-Z_]\w*+) \( (?!["'][\w.-]*+["'][ ]*+,|\w++=)
+    | ["'] (?: (?<=(?:env|get|set|put)\(.) | (?<=define\(.) | (?<=Property\(.) )
+        (?P<argument>[A-Za-z_][\w.-]*+) ["'] [ ]*+ , [ ]*+
     | <(?P<tag>[A-Za-z_][\w.-]*+)> (?=[^<\s]++</)
     """,
     re.VERBOSE | re.ASCII,
 )
 _TERM = re.compile(
     r"""
-    (?:\(\s*+)? [bfru]{0,2} (?P<quote>"{3}|'{3}|["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+    (?:\(\s*+)? [bfru]{0,2} (?P<quote>(?P<multiline>"{3}|'{3})|["'`])
+        (?P<string>(?:\\(?s:.)|(?!(?P=quote))(?(multiline)[^\\]|[^\\\n]))*+) (?P=quote)
     | \$[{(] (?P<variable>\w++) [})]
     | (?P<bare>[^\s"'`,;&<>(){}\[\]]++) (?P<call>[(\[])?
     """,
@@ -85,6 +90,8 @@ def _read_value(text: str, at: int, stop: int, assignment: _Assignment, known: d
                 assignment.spans.append(term.span("string"))
         else:
             names = (term["variable"] or term["bare"]).replace("$", "").rstrip("+").split("+")
+            # A constant may be reached through its class or module.
+            names = [name if name in known else name.rpartition(".")[2] for name in names]
             if term["bare"] and names[0] not in known and not _UNKNOWN_NAME.fullmatch(term["bare"]):
                 assignment.spans.append(term.span("bare"))
         assignment.constants += [known[name] for name in names if name in known]
@@ -96,14 +103,19 @@ def _read_value(text: str, at: int, stop: int, assignment: _Assignment, known: d
 
 def _lex(text: str, at: int, stop: int, known: dict[str, _Assignment]) -> Iterator[_Assignment]:
     """The assignments in a stretch of text, in order. `known` gets each name's latest."""
+    previous, previous_value = _Assignment(""), ""
     while target := _TARGET.search(text, at, stop):
-        assignment = _Assignment(target["name"] or target["macro"] or target["tag"])
+        assignment = _Assignment(next(filter(None, target.group("name", "macro", "setter", "argument", "tag"))))
+        if assignment.name.lower() == "value" and previous.name.lower() in ("name", "key"):
+            # The field before it only held this one's name.
+            assignment.name, previous.spans = previous_value.strip("\"'"), []
         if target["operator"] == "+=" and assignment.name in known:
             assignment.constants.append(known[assignment.name])
         at = _read_value(text, target.end(), stop, assignment, known)
         length = sum(end - start for start, end in assignment.spans) + sum(one.length for one in assignment.constants)
         assignment.length = min(length, _LONGEST_VALUE)
-        known[assignment.name] = assignment
+        known[assignment.name] = previous = assignment
+        previous_value = text[target.end() : at]
         yield assignment
 
 

@@ -42,7 +42,7 @@ SHAPES = (
 LITERAL = "literal"
 
 # A text without any of these holds no shape and no assignment, and needs no closer look.
-_CLUES = r"[:=]|#define|</|AKIA|[0-9a-f]{24}"
+_CLUES = r"""[:=]|#define|ENV|</|\(["']|set\w+\(|AKIA|[0-9a-f]{24}"""
 _SPANS = "array<struct<kind string, start int, end int, name string, score double>>"
 _SPAN = pa.struct(
     [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("name", pa.string()), ("score", pa.float64())]

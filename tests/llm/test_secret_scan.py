@@ -23,6 +23,7 @@ TEXTS = [
 ]
 ROWS = [*unruly_rows(), *((1000 + n, text, "web") for n, text in enumerate(TEXTS))]
 HOSTILE = ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a.", "a: ", "<a>", "a=b(", "a=b=c", '"a": "b" ']
+HOSTILE += ['a="""\n', "setA", 'get("a", ', "ENV a ", "name: a value: "]
 
 
 def plain_shapes(text: str) -> list[tuple[str, int, int]]:
@@ -68,12 +69,30 @@ def test_shapes_match_plain_patterns_and_stay_among_the_spans(spark, tmp_path, r
         (f'a = "{VALUE}"\nb = a\nconnect(user="ann", pwd=b)', "pwd"),
         (f'A={VALUE}\nDB_PASS="${{A}}"', "DB_PASS"),
         (f"$a = '{VALUE}'; $pwd = $a;", "pwd"),
+        (f'class Settings:\n    K1 = "{VALUE}"\nlogin(pwd=Settings.K1)', "pwd"),
+        (f"ENV DB_PASS {VALUE}", "DB_PASS"),
+        (f'source.setPassword("{VALUE}");', "setPassword"),
+        (f'System.setProperty("db.pwd", "{VALUE}");', "db.pwd"),
+        (f"define('DB_PASSWORD', '{VALUE}');", "DB_PASSWORD"),
+        (f'a = os.getenv("SMTP_PASS", "{VALUE}")', "SMTP_PASS"),
+        (f"env:\n  - name: DB_PASS\n    value: {VALUE}\n", "DB_PASS"),
+        (f'<add key="DatabasePassword" value="{VALUE}"/>', "DatabasePassword"),
     ],
 )
 def test_a_literal_is_found_under_the_name_that_it_reaches(text, name):
     assert flagged(text) == {VALUE: name}
 
 
+def test_a_string_may_span_lines():
+    assert flagged(f'private_key = """\n{VALUE}\n{VALUE}"""') == {f"\n{VALUE}\n{VALUE}": "private_key"}
+
+
+def test_texts_without_an_assignment_sign_are_lexed_too(spark):
+    texts = [f"ENV DB_PASS {VALUE}", f'a.setPassword("{VALUE}")', f"put('pwd', '{VALUE}')"]
+    redacted = secret_scan.redact_secrets(numbered(spark, *texts)).orderBy("doc_id").collect()
+    assert [row.text for row in redacted] == [text.replace(VALUE, "<SECRET>") for text in texts]
+
+
 def test_all_parts_of_a_joined_secret_are_found():
     text = 'head = "q7Z"\ntail = "p-4" "1xK"\ntail += "9vT"\npwd = head + tail'
     assert flagged(text) == dict.fromkeys(["q7Z", "p-4", "1xK", "9vT"], "pwd")
@@ -93,6 +112,9 @@ def test_all_parts_of_a_joined_secret_are_found():
         'password_file = "/etc/app/secret.txt"',
         'tokenizer = "byte-level-50k"',
         'secret: "there is none at all"',
+        'fields = require("password", "user_name_2")',
+        f"- name: DB_HOST\n  value: {VALUE}",
+        "source.setPassword(entered)",
     ],
 )
 def test_harmless_assignments_are_left_alone(text):
