@@ -17,12 +17,10 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -36,8 +34,6 @@ from tallyworks.sources.scratch import scratch_table
 LINES = r"\n"
 PARAGRAPHS = r"\n[ \t\r]*\n"
 
-# Overlapping passages are copied when they are searched, so a long text's go this many at a time.
-_CHUNK = 1 << 15
 _CUT = "struct<text string, removed array<struct<start int, end int>>>"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _UNIT = "start int, end int, anchor bigint, digest bigint"
@@ -46,26 +42,64 @@ _UNIT = "start int, end int, anchor bigint, digest bigint"
 _Ranges = tuple[np.ndarray, np.ndarray]
 
 
+def _is_space(codes: np.ndarray) -> np.ndarray:
+    return (codes == 32) | (codes >= 9) & (codes <= 13)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each integer differs from the one before it. The first does."""
+    return values != np.append(~values[:1], values[:-1])
+
+
+def _starts_within(ranges: _Ranges, size: int) -> np.ndarray:
+    """The first word of every run of `size` words inside one of the ranges."""
+    first, stop = ranges
+    counts = np.maximum(stop - first - size + 1, 0)
+    return (first - offsets_of(counts)[:-1]).repeat(counts) + np.arange(counts.sum())
+
+
+def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` consecutive hashes, the place of the first whose upper half is least."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(covered, width - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & 0xFFFFFFFF).view(np.int64)
+
+
 class _Words:
-    """A text's lower-cased words, and the code points at which each `starts` and `ends` in the original."""
+    """The words of some texts, which are laid end to end with a space after each.
+
+    `origins` has the code point at which each text begins there, and `starts` and `ends` those of the words.
+    """
 
-    def __init__(self, text: str):
-        points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
-        is_space = (points == 32) | (points >= 9) & (points <= 13)
-        self.starts, self.ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
-        self.all = text.lower().encode().split()
-        self._joined = b" ".join(self.all)
-        self._offsets = offsets_of(np.fromiter(map(len, self.all), np.int64, len(self.all)) + 1)
+    def __init__(self, texts: list[str]):
+        self.origins = offsets_of([len(text) + 1 for text in texts])
+        is_space = _is_space(np.frombuffer(" ".join(["", *texts, ""]).encode("ascii", "replace"), np.uint8))
+        self.starts, self.ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T.copy()
+        # What is hashed are the lower-cased words, each followed by one space.
+        lowered = np.frombuffer(b" ".join([b"", *(text.lower().encode() for text in texts), b""]), np.uint8)
+        is_space = _is_space(lowered)
+        stays = ~(is_space[1:] & is_space[:-1])
+        plain, gaps = lowered[1:][stays], np.flatnonzero(is_space[1:][stays])
+        plain[gaps] = 32
+        self._plain, self._offsets = plain.tobytes() + bytes(8), np.append(0, gaps + 1)
+
+    def lots(self, size: int) -> np.ndarray:
+        """A cheap hash of every run of `size` words, from its first eight bytes."""
+        begins, ends = self._offsets[:-size], self._offsets[size:]
+        heads = np.ndarray(len(self._plain) - 7, "<u8", self._plain, strides=1)[begins]
+        return mix64(heads << (8 * np.maximum(begins + 8 - ends, 0)).astype(np.uint64))
 
     def _hashes(self, first: np.ndarray, stop: np.ndarray, seed: int) -> np.ndarray:
         bounds = zip(self._offsets[first].tolist(), (self._offsets[stop] - 1).tolist())
-        return np.array([xxh3_64_intdigest(self._joined[a:b], seed) for a, b in bounds], np.uint64).view(np.int64)
+        return np.array([xxh3_64_intdigest(self._plain[a:b], seed) for a, b in bounds], np.uint64).view(np.int64)
 
     def units(self, ranges: _Ranges, anchors: _Ranges | None = None) -> np.ndarray:
-        """A row of `_UNIT` for each range. Without `anchors`, each is its own."""
-        first, stop = ranges
+        """For each range, the number of its text and the fields of `_UNIT`. Without `anchors`, each is its own."""
+        starts, ends = self.starts[ranges[0]], self.ends[ranges[1] - 1]
+        rows = np.searchsorted(self.origins, starts, "right") - 1
         hashes = self._hashes(*(anchors or ranges), seed=0), self._hashes(*ranges, seed=1)
-        return np.column_stack([self.starts[first], self.ends[stop - 1], *hashes])
+        return np.column_stack([rows, starts - self.origins[rows], ends - self.origins[rows], *hashes])
 
 
 @dataclass(frozen=True)
@@ -91,38 +125,29 @@ class Units:
 
     def _stretches(self, words: _Words) -> np.ndarray:
         """The units of neighbouring passages whose least-hashed possible anchor is the same."""
-        hashes = np.fromiter(map(crc32, words.all), np.uint64, len(words.all))
-        pairs = mix64(hashes[:-1] << 32 | hashes[1:])[: len(hashes) - self.anchor_words + 1]
-        passages = sliding_window_view(pairs, self.passage_words - self.anchor_words + 1)
-        least = np.concatenate([passages[at : at + _CHUNK].argmin(axis=1) for at in range(0, len(passages), _CHUNK)])
-        anchors = least + np.arange(len(least))
-        first = np.flatnonzero(_changes(anchors))
-        stop = np.append(first[1:], len(anchors)) - 1 + self.passage_words
-        return words.units((first, stop), (anchors[first], anchors[first] + self.anchor_words))
-
-    def of(self, text: str) -> np.ndarray:
-        """The start, end, anchor hash and digest of each of a text's lines and stretches."""
-        words = _Words(text)
-        breaks = [0, *(found.end() for found in re.finditer(self.separator, text)), len(text)]
-        bounds = np.searchsorted(words.starts, breaks)
+        bounds = np.searchsorted(words.starts, words.origins)
+        passages = _starts_within((bounds[:-1], bounds[1:]), self.passage_words)
+        anchors = _places_of_least(words.lots(self.anchor_words), self.passage_words - self.anchor_words + 1)[passages]
+        opens = _changes(anchors)
+        stretches = passages[opens], passages[np.roll(opens, -1)] + self.passage_words
+        return words.units(stretches, (anchors[opens], anchors[opens] + self.anchor_words))
+
+    def of(self, texts: list[str]) -> np.ndarray:
+        """The text's number, the start, end, anchor hash and digest of each line and stretch."""
+        words, separator, breaks = _Words(texts), re.compile(self.separator), []
+        for origin, text in zip(words.origins.tolist(), texts):
+            breaks += [origin, *(origin + found.end() for found in separator.finditer(text))]
+        bounds = np.searchsorted(words.starts, [*breaks, words.origins[-1]])
         is_long = np.diff(bounds) >= self.min_words
         lines = words.units((bounds[:-1][is_long], bounds[1:][is_long]))
-        if not self.passage_words or len(words.all) < self.passage_words:
-            return lines
-        return np.concatenate([lines, self._stretches(words)])
-
-    def passages_in(self, text: str, spans: list[dict]) -> np.ndarray:
-        """Like `of`, for every single passage inside one of the spans."""
-        words = _Words(text)
-        firsts = np.searchsorted(words.starts, [span["start"] for span in spans])
-        stops = np.searchsorted(words.starts, [span["end"] for span in spans])
-        first = np.concatenate(list(map(np.arange, firsts, stops - self.passage_words + 1)))
-        return words.units((first, first + self.passage_words))
-
+        return np.concatenate([lines, self._stretches(words)]) if self.passage_words else lines
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Whether each integer differs from the one before it. The first does."""
-    return values != np.append(~values[:1], values[:-1])
+    def passages_in(self, texts: list[str], spans: list[list[dict]]) -> np.ndarray:
+        """Like `of`, for every single passage inside one of its text's spans."""
+        words = _Words(texts)
+        edges = [(at + span["start"], at + span["end"]) for at, own in zip(words.origins, spans) for span in own]
+        first = _starts_within(np.searchsorted(words.starts, edges).T, self.passage_words)
+        return words.units((first, first + self.passage_words))
 
 
 def _standings(docs: pa.RecordBatch) -> np.ndarray:
@@ -137,9 +162,7 @@ def _list_units(units_of: Callable[..., np.ndarray], batches: Iterator[pa.Record
     The others' fate is known. They repeat an earlier unit of the batch and have no digest, or are in doubt.
     """
     for docs in text_batches(batches):
-        found = list(map(units_of, *docs.drop_columns(["rank", "key"]).to_pydict().values()))
-        rows = np.arange(len(docs)).repeat(list(map(len, found)))
-        starts, ends, anchors, digests = np.concatenate(found).T
+        rows, starts, ends, anchors, digests = units_of(*docs.drop_columns(["rank", "key"]).to_pydict().values()).T
         places = _standings(docs)[rows] << 32 | starts
         order = np.lexsort((places, digests, anchors))
         new_anchor = _changes(anchors[order])
@@ -162,7 +185,7 @@ def _list_units(units_of: Callable[..., np.ndarray], batches: Iterator[pa.Record
 def _compare(texts: DataFrame, units_of: Callable[..., np.ndarray]) -> DataFrame:
     """Save the units that repeat an earlier one, ``is_repeat``, or else share their anchor with an unequal one.
 
-    `units_of` is called with a row's columns other than ``rank`` and ``key``.
+    `units_of` is called with a batch's columns other than ``rank`` and ``key``.
     """
     schema = f"{texts.select('rank', 'key').schema.toDDL()}, {_UNIT}"
     is_settled = F.col("anchor").isNull()

@@ -31,7 +31,7 @@ def test_two_copies_of_a_passage_share_an_anchor_wherever_they_stand(seed):
     passage = prose(seed, 50, line_words=7)
     one = f"{prose(seed + 1000, seed % 40)} {passage} {prose(seed + 2000, seed % 3)}"
     other = f"{prose(seed + 3000, seed % 7)} {' '.join(passage.split()).upper()} {prose(seed + 4000, 30)}"
-    assert set(Units().of(one)[:, 2]) & set(Units().of(other)[:, 2])
+    assert set(Units().of([one])[:, 3]) & set(Units().of(["", other])[:, 3])
 
 
 def test_a_passage_inside_a_line_goes_and_the_rest_stays(spark):
