@@ -5,19 +5,25 @@ Such a report is tiny beside the texts, so one that comes out of a shuffle is ga
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import (
+    anchors,
     language_model,
     line_dedup,
+    manifest,
     mixing,
     packing,
+    personal_data,
+    proofs,
     quality,
     repeats,
     secret_scan,
     simhash,
+    spelling,
     token_store,
     vector_search,
 )
@@ -137,16 +143,48 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packed_pieces(load_documents(spark, data_dir), tokenizer_dir)
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan for secrets. Per document: counts and a checksum of those found by shape, and all spans."""
-
+def _span_report(found: DataFrame, spans: str, shapes: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
-    shapes = [shape.kind for shape in secret_scan.SHAPES]
-    return secret_scan.find_secrets(load_documents(spark, data_dir)).select(
+    return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in shapes),
         F.sha2(secret_scan.span_list(of_kinds(*shapes)), 256).alias("base_sha256"),
-        secret_scan.span_list(F.col("secrets")).alias("spans"),
+        secret_scan.span_list(F.col(spans)).alias("spans"),
     )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan for secrets. Per document: counts and a checksum of those found by shape, and all spans."""
+    found = secret_scan.find_secrets(load_documents(spark, data_dir))
+    return _span_report(found, "secrets", [shape.kind for shape in secret_scan.SHAPES])
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan for personal data. Per document: counts and a checksum of what its shape gives away, and all spans."""
+    found = personal_data.find_personal_data(load_documents(spark, data_dir))
+    return _span_report(found, "personal_data", [shape.name for shape in anchors.SHAPES])
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the corpus's frequent long words, each with the usual spelling that it is a variant of."""
+    return spelling.group_variants(spelling.letter_runs(load_documents(spark, data_dir)))
+
+
+def verification_report(published: manifest.Manifest, docs: DataFrame) -> DataFrame:
+    """Whether each document is as the manifest says, with a checksum in place of its proof."""
+    checked = proofs.verify_documents(published, docs).withColumn("proof", F.sha2(proofs.siblings(F.col("proof")), 256))
+    return checked.withColumnRenamed("proof", "proof_sha256")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the corpus's Merkle manifest to `output`, and return every document's leaf and inclusion proof."""
+    published = manifest.write_manifest(load_documents(spark, data_dir), output or scratch_folder(spark, "manifest"))
+    root = F.lit(published.root).cast("string").alias("root")
+    return proofs.inclusion_proofs(published).select("doc_id", "leaf", "subroot", root, "proof")
+
+
+def verify_dataset(spark: SparkSession, manifest_dir: str, data_dir: str) -> DataFrame:
+    """Check every document of a copy of the corpus against the manifest that `dataset_manifest` wrote."""
+    return verification_report(manifest.read_manifest(spark, manifest_dir), load_documents(spark, data_dir))

@@ -1,5 +1,6 @@
 """Column expressions that the operators share: words, row identity, and passing columns through."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,12 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with only A-Z lower-cased. ``lower`` does just that to ASCII, and far faster than ``translate``."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
+
+
 def row_key() -> Column:
     """What tells documents apart in a join. It is never null, and sorts by id with null ids last."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), doc_id(), F.xxhash64("text").alias("text_hash"))

@@ -4,6 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import jobs, language_model, line_dedup, mixing, packing, quality, repeats, secret_scan, simhash
+from tallyworks.llm.manifest import write_manifest
+from tallyworks.llm.personal_data import find_personal_data
+from tallyworks.llm.proofs import verify_documents
+from tallyworks.llm.spelling import letter_runs
 from tallyworks.llm.token_store import read_token_store, write_token_store
 from tests.llm.corpus import CLASHING, numbered, prose, with_clashing_columns
 
@@ -17,6 +21,7 @@ PASSING_ON = {
     "drop_common_lines": (line_dedup.drop_common_lines, ["n_lines", "n_dropped"]),
     "pack": (lambda docs: packing.pack(docs.withColumn("length", F.lit(3)), 8), ["length", "sequence_id", "offset"]),
     "find_secrets": (secret_scan.find_secrets, ["secrets"]),
+    "find_personal_data": (find_personal_data, ["personal_data"]),
 }
 
 
@@ -36,14 +41,16 @@ def test_other_columns_are_passed_on_and_added_ones_replace_their_namesakes(docs
 
 
 def test_the_other_operators_ignore_them(spark, docs, tmp_path):
-    write_token_store(docs, jobs.word_vocabulary(), str(tmp_path))
+    write_token_store(docs, jobs.word_vocabulary(), str(tmp_path / "tokens"))
     results = [
-        read_token_store(spark, str(tmp_path)),
+        read_token_store(spark, str(tmp_path / "tokens")),
+        letter_runs(docs).select("doc_id").distinct(),
+        verify_documents(write_manifest(docs, str(tmp_path / "manifest")), docs),
         packing.token_pieces(docs, jobs.word_vocabulary(), 4096),
         simhash.near_duplicate_groups(docs),
         language_model.score_documents(docs, F.col("n") == "n"),
     ]
-    assert [sorted(row.doc_id for row in result.collect()) for result in results] == [[0, 1]] * 4
+    assert [sorted(row.doc_id for row in result.collect()) for result in results] == [[0, 1]] * 6
 
 
 @pytest.mark.parametrize("name", ["judge", "keep_good", "mix_sources"])
