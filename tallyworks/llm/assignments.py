@@ -1,10 +1,12 @@
 """Finding the literals that source code and configuration assign to sensitive names.
 
-The lexer knows what most languages share: ``name = value``, ``name: value``, ``"name" => value``,
-``name: type = value``, ``table["name"] = value``, ``#define NAME value``, ``ENV NAME value``,
-``<name>value</name>``, ``setName(value)``, ``put("name", value)``, and records with a ``name`` and a ``value``.
-A value is a chain of strings, bare words and names. A name that was assigned earlier stands for
-that constant, so a literal is judged by the most sensitive name that it reaches.
+The parser knows what most languages share: ``name = value``, ``name: value``, ``"name" => value``,
+typed and parallel assignments, ``table["name"] = value``, ``#define NAME value``, ``ENV NAME value``,
+``<name>value</name>``, ``setName(value)``, ``put("name", value)``, records with a ``name`` and a ``value``,
+and the password in a URL. A value is a chain of strings, bare words and names, or a list of such chains.
+
+A name that was assigned earlier stands for that constant, so a literal is judged by the most sensitive
+name that it reaches. Strings, comments and blocks may hold code of their own, and are parsed in turn.
 """
 
 import math
@@ -14,49 +16,69 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from tallyworks.llm.lexer import BARE, BLOCK, COMMENT, SETTING, STRING, URL_PASSWORD, Token, tokens_of, unescaped
+
+# These patterns run over the kinds of tokens, one character each; see `lexer`.
 _TARGET = re.compile(
     r"""
-    (?<![\w.$-]) (?:--?|[$@])? (?P<name>[A-Za-z_][\w.-]*+) ["']?\]?
-        (?:[ ]*:[ ]*[A-Za-z_][\w.\[\]]*+(?=[ ]+=))?
-        [ \t]*+ (?P<operator>:=|=>|\+=|=(?!=)|:(?![:/])) [ \t]*+
-    | (?:\#define|\bENV) [ \t]++ (?P<macro>\w++) [ \t]++ (?!=)
-    | \b (?P<setter>set[A-Z_]\w*+) \( (?!["'][\w.-]*+["'][ ]*+,|\w++=)
-    | ["'] (?: (?<=(?:env|get|set|put)\(.) | (?<=define\(.) | (?<=Property\(.) )
-        (?P<argument>[A-Za-z_][\w.-]*+) ["'] [ ]*+ , [ ]*+
-    | <(?P<tag>[A-Za-z_][\w.-]*+)> (?=[^<\s]++</)
+      (?<=\n) v? (?P<several>w(?:,w)++) =
+    | (?P<typed>w:[bw]) (?:\[[w,]*+\])? =
+    | v (?P<declared>w(?:\[\])?w) =
+    | (?P<name>[ws]) \]? (?:\[w?\])? (?:[=:]|(?P<appends>a))
+    | (?P<callee>[wb]) \( (?:(?P<argument>s),)? (?!w=)
+    | (?=u)
     """,
-    re.VERBOSE | re.ASCII,
+    re.VERBOSE,
 )
-_TERM = re.compile(
-    r"""
-    (?:\(\s*+)? [bfru]{0,2} (?P<quote>(?P<multiline>"{3}|'{3})|["'`])
-        (?P<string>(?:\\(?s:.)|(?!(?P=quote))(?(multiline)[^\\]|[^\\\n]))*+) (?P=quote)
-    | \$[{(] (?P<variable>\w++) [})]
-    | (?P<bare>[^\s"'`,;&<>(){}\[\]]++) (?P<call>[(\[])?
+_TERM = r"(?:[stu]|[wbc](?![(\[]))"
+_CHAIN = re.compile(rf"{_TERM}(?:\++\n*+{_TERM}|s)*+")
+_ITEM = rf"{_CHAIN.pattern}(?![=:])"
+_VALUES = re.compile(
+    rf"""
+      {_CHAIN.pattern}
+    | \n++ (?=s) {_ITEM}
+    | \n*+ [(\[{{] \n*+ {_ITEM} (?:(?:,\n*+|\n++) {_ITEM})*+
+    | (?:\n++-{_ITEM})++
     """,
-    re.VERBOSE | re.ASCII,
+    re.VERBOSE,
 )
-_JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?(?!\w)|\|\|)\s*+|[ \t]*+(?=["'])|(?=\$)""")
+_PARALLEL_VALUES = re.compile(rf"{_ITEM}(?:,{_ITEM})++(?=[\n;])")
+
+_SETTER = re.compile(r"set[A-Z_]\w*")
+_KEYED_CALLS = ("env", "get", "set", "put", "define", "Property", "setdefault")
 _INTERPOLATED = re.compile(r"[$#]?\{\{? *([A-Za-z_][\w.]*+) *\}\}?|\$([A-Z_][A-Z_0-9]*+)\b")
-_UNKNOWN_NAME = re.compile(r"\$\w+|[A-Za-z_.]+[!?:]?")
+_VARIABLE = re.compile(r"\$[{(]?\w+[})]?")
+_IDENTIFIER = re.compile(r"[A-Za-z_.]+[!?:]?")
+# Letters that are too many for a word, and aren't cased as the words of a name would be.
+_RUN_OF_LETTERS = re.compile(r"[a-z]{12,}|(?![a-z]*+(?:[A-Z][a-z]{2,}+)++\Z)[A-Za-z]{12,}")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # Words of a name, joined by underscores, that say it holds a secret, may hold one, or only describes one.
+_PASSWORD = re.compile(r"(password|passwd|passphrase)s?(_|$)|(^|_)(pwd|pass)(_|$)")
 _SENSITIVE = re.compile(
-    r"(password|passwd|passphrase|secret|token|credential)s?(_|$)|(^|_)(pwd|pass)(_|$)"
-    r"|(api|access|private|signing|encryption|license|master)_?key"
+    r"(secrets?|token|credentials?)(_|$)|(api|access|private|signing|encryption|license|master)_?(key|tokens)"
+)
+_SUSPECT = re.compile(r"(^|_)(key|tokens|auth|authorization|bearer|salt|signature|cookie|session|dsn)(_|$)")
+_DESCRIPTIVE = re.compile(
+    r"_(name|path|file|dir|url|uri|type|length|size|count|field|label|prompt|env|header|ttl|limit|timeout|expiry)$"
+    r"|^(max|min|num|n)_"
 )
-_SUSPECT = re.compile(r"(^|_)(key|auth|authorization|bearer|salt|signature|cookie|session|dsn)(_|$)")
-_DESCRIPTIVE = re.compile(r"_(name|path|file|dir|url|uri|type|length|size|count|field|label|prompt|env|header|ttl)$")
+# Every name above holds one of these, and so does a URL.
+_CUES = "pass pwd secret token credential key auth bearer salt signature cookie session dsn ://".split()
 # Values that stand in for a secret.
 _PLACEHOLDER = re.compile(
-    r"(.)\1*|<.*>|%\(?\w*\)?s|none|null|nil|true|false|change_?me|todo|redacted|(your|example|dummy|placeholder).*",
+    r"(.)\1*+|<.*>|%\(?\w*\)?s|none|null|nil|true|false|change_?me|todo|redacted|required|optional|(en|dis)abled"
+    r"|(your|example|dummy|placeholder).*",
     re.IGNORECASE,
 )
 MIN_VALUE_CHARS = 6
+# A shorter number is a quantity, unless it is a password.
+_MIN_SECRET_DIGITS = 16
 # A value with this many bits of entropy looks fully random.
 _RANDOM_BITS = 80
 _LONGEST_VALUE = 1 << 20
+# Comments and blocks within this many others are read as plain code. Strings limit their own depth, by their escapes.
+_REGION_DEPTH = 3
 
 
 class Literal(NamedTuple):
@@ -68,7 +90,7 @@ class Literal(NamedTuple):
     score: float
 
 
-@dataclass
+@dataclass(slots=True)
 class _Assignment:
     name: str
     spans: list[tuple[int, int]] = field(default_factory=list)
@@ -78,75 +100,139 @@ class _Assignment:
     target: tuple[float, int, str] = (0.0, 0, "")
 
 
-def _read_value(text: str, at: int, stop: int, assignment: _Assignment, known: dict[str, _Assignment]) -> int:
-    """Add the terms from `at` on to the assignment, and return where they end."""
-    while term := _TERM.match(text, at, stop):
-        at = term.end()
-        if term["call"]:
-            break
-        if term["quote"]:
-            names = ["".join(found) for found in _INTERPOLATED.findall(term["string"])]
-            if _INTERPOLATED.sub("", term["string"]):
-                assignment.spans.append(term.span("string"))
+class _Parser:
+    """The assignments among the tokens of one text, which are referred to by their numbers."""
+
+    def __init__(self, text: str, tokens: list[Token]):
+        self._text, self._tokens = text, [token for token in tokens if token.kind != COMMENT]
+        self._kinds = "".join(token.kind for token in self._tokens)
+        self._known: dict[str, _Assignment] = {}
+
+    def assignments(self) -> Iterator[_Assignment]:
+        """Each value with its name, in order."""
+        previous, previous_value = _Assignment(""), range(0)
+        for target in _TARGET.finditer(self._kinds):
+            for name, value in self._pairs(target):
+                assignment = _Assignment(name)
+                if name.lower() == "value" and previous.name.lower() in ("name", "key") and previous_value:
+                    # The field before it only held this one's name.
+                    assignment.name, previous.spans = self._spelling(previous_value[0]), []
+                if target["appends"] and name in self._known:
+                    assignment.constants.append(self._known[name])
+                self._read(value, assignment)
+                self._known[assignment.name] = previous = assignment
+                previous_value = value
+                yield assignment
+
+    def _spelling(self, number: int) -> str:
+        return self._text[self._tokens[number].start : self._tokens[number].end]
+
+    def _names(self, target: re.Match, group: str) -> list[str]:
+        return [self._spelling(at).lstrip("-$@") for at in range(*target.span(group)) if self._kinds[at].isalpha()]
+
+    def _chains(self, values: re.Match | None) -> list[range]:
+        return [range(*chain.span()) for chain in _CHAIN.finditer(self._kinds, *values.span())] if values else []
+
+    def _pairs(self, target: re.Match) -> list[tuple[str, range]]:
+        """Each name that a target assigns to, with the tokens of a value. A value that is no constant has none."""
+        if target["several"]:
+            names = self._names(target, "several")
+            values = self._chains(_PARALLEL_VALUES.match(self._kinds, target.end()))
+            if len(names) == len(values):
+                return list(zip(names, values))
+            name = names[-1]
+        elif target["callee"]:
+            name = self._spelling(target.start()).rpartition(".")[2]
+            if target["argument"] and name.endswith(_KEYED_CALLS):
+                (name,) = self._names(target, "argument")
+            elif target["argument"] or not _SETTER.fullmatch(name):
+                return []
+        elif target["name"]:
+            (name,) = self._names(target, "name")
+        elif target.lastgroup:
+            # In prose, what looks like a type may be the name.
+            name = max(self._names(target, target.lastgroup), key=sensitivity)
         else:
-            names = (term["variable"] or term["bare"]).replace("$", "").rstrip("+").split("+")
-            # A constant may be reached through its class or module.
-            names = [name if name in known else name.rpartition(".")[2] for name in names]
-            if term["bare"] and names[0] not in known and not _UNKNOWN_NAME.fullmatch(term["bare"]):
-                assignment.spans.append(term.span("bare"))
-        assignment.constants += [known[name] for name in names if name in known]
-        if not (joiner := _JOINER.match(text, at, stop)):
-            break
-        at = joiner.end()
-    return at
-
-
-def _lex(text: str, at: int, stop: int, known: dict[str, _Assignment]) -> Iterator[_Assignment]:
-    """The assignments in a stretch of text, in order. `known` gets each name's latest."""
-    previous, previous_value = _Assignment(""), ""
-    while target := _TARGET.search(text, at, stop):
-        assignment = _Assignment(next(filter(None, target.group("name", "macro", "setter", "argument", "tag"))))
-        if assignment.name.lower() == "value" and previous.name.lower() in ("name", "key"):
-            # The field before it only held this one's name.
-            assignment.name, previous.spans = previous_value.strip("\"'"), []
-        if target["operator"] == "+=" and assignment.name in known:
-            assignment.constants.append(known[assignment.name])
-        at = _read_value(text, target.end(), stop, assignment, known)
+            name = "password"
+        return [(name, value) for value in self._chains(_VALUES.match(self._kinds, target.end())) or [range(0)]]
+
+    def _is_literal(self, number: int, word: str) -> bool:
+        """Whether an unquoted word that names no known constant is a value, rather than an unknown name."""
+        if _VARIABLE.fullmatch(word):
+            return False
+        if not _IDENTIFIER.fullmatch(word):
+            return True
+        if self._kinds[number] == SETTING:
+            return word.isalpha()
+        is_whole_line = self._kinds[number - 3] in "\n-" and self._kinds[number + 1] == "\n"
+        return is_whole_line and bool(_RUN_OF_LETTERS.fullmatch(word)) and not sensitivity(word)
+
+    def _read(self, value: range, assignment: _Assignment) -> None:
+        """Add a value's literals and constants to the assignment."""
+        for number in value:
+            (kind, start, end), spelling = self._tokens[number], self._spelling(number)
+            if kind in (STRING, BLOCK, URL_PASSWORD):
+                names = ["".join(found) for found in _INTERPOLATED.findall(spelling)]
+                is_literal = bool(_INTERPOLATED.sub("", spelling))
+            else:
+                names = [name.strip("${}()") for name in spelling.rstrip("+").split("+")]
+                # A constant may be reached through its class or module.
+                names = [name if name in self._known else name.rpartition(".")[2] for name in names]
+                is_literal = kind.isalpha() and names[0] not in self._known and self._is_literal(number, spelling)
+            assignment.spans += [(start, end)] * is_literal
+            assignment.constants += [self._known[name] for name in names if name and name in self._known]
         length = sum(end - start for start, end in assignment.spans) + sum(one.length for one in assignment.constants)
         assignment.length = min(length, _LONGEST_VALUE)
-        known[assignment.name] = previous = assignment
-        previous_value = text[target.end() : at]
-        yield assignment
+
+
+def _words_of(name: str) -> str:
+    return "_".join(_NAME_WORD.findall(name)).lower()
+
+
+def _has_cue(text: str) -> bool:
+    return any(map(text.lower().__contains__, _CUES))
 
 
 def sensitivity(name: str) -> float:
     """How strongly a name, in any casing style, suggests a secret."""
-    words = "_".join(_NAME_WORD.findall(name)).lower()
-    if _DESCRIPTIVE.search(words):
+    if not _has_cue(name) or _DESCRIPTIVE.search(words := _words_of(name)):
         return 0.0
-    return 1.0 if _SENSITIVE.search(words) else 0.625 if _SUSPECT.search(words) else 0.0
+    return 1.0 if _PASSWORD.search(words) or _SENSITIVE.search(words) else 0.625 if _SUSPECT.search(words) else 0.0
 
 
-def _plausibility(literal: str, value_length: int) -> float:
+def _plausibility(literal: str, value_length: int, name: str) -> float:
     """How much a literal, as part of a value of the given length, looks like a secret."""
+    is_quantity = literal.isdigit() and len(literal) == value_length < _MIN_SECRET_DIGITS
     if value_length < MIN_VALUE_CHARS or _PLACEHOLDER.fullmatch(literal):
         return 0.0
+    if is_quantity and not _PASSWORD.search(_words_of(name)):
+        return 0.0
     entropy = -sum(count * math.log2(count / len(literal)) for count in Counter(literal).values()) / len(literal)
     randomness = min(entropy * value_length / _RANDOM_BITS, 1.0)
-    is_prose = literal.count(" ") > 1
+    is_prose = sum(line.strip().count(" ") for line in literal.split("\n") if "-----" not in line) > 1
     return (0.5 + 0.5 * randomness) * (0.4 if is_prose else 1.0)
 
 
-def scored_literals(text: str) -> Iterator[Literal]:
-    """Every literal that reaches a sensitive name, the last first. Time is linear in the text."""
-    assignments = list(_lex(text, 0, len(text), {}))
-    # Connection strings and URLs hold settings of their own.
-    assignments += [inner for outer in assignments for span in outer.spans for inner in _lex(text, *span, {})]
-    for assignment in reversed(assignments):
+def _own_literals(text: str, tokens: list[Token]) -> Iterator[Literal]:
+    for assignment in reversed(list(_Parser(text, tokens).assignments())):
         own = (sensitivity(assignment.name), assignment.length, assignment.name)
         weight, length, name = best = max(assignment.target, own)
         for constant in assignment.constants:
             constant.target = max(constant.target, best)
         if weight:
             for start, end in assignment.spans:
-                yield Literal(start, end, name, weight * _plausibility(text[start:end], length))
+                yield Literal(start, end, name, weight * _plausibility(text[start:end], length, name))
+
+
+def scored_literals(text: str, depth: int = 0) -> Iterator[Literal]:
+    """Every literal that reaches a sensitive name, in no order. Each level of nesting takes linear time."""
+    if not _has_cue(text):
+        return
+    tokens = list(tokens_of(text, with_regions=depth < _REGION_DEPTH))
+    yield from _own_literals(text, tokens)
+    nesting = (STRING, COMMENT, BLOCK, BARE, SETTING) if depth < _REGION_DEPTH else (STRING,)
+    for kind, start, end in tokens:
+        if kind in nesting and end - start > MIN_VALUE_CHARS and _has_cue(body := text[start:end]):
+            inner, place_of = unescaped(body) if kind == STRING else (body, int)
+            for found in scored_literals(inner, depth + (kind != STRING)):
+                yield found._replace(start=start + place_of(found.start), end=start + place_of(found.end))

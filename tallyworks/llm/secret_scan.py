@@ -92,8 +92,8 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     `SHAPES` with literals last; those of different kinds may overlap. A shape always counts. A
     literal counts from `min_score`, and has the name that it is assigned to.
 
-    Texts are scanned whole and one by one, without a shuffle, so ids and repeated rows make no
-    difference. A null or empty text has no findings.
+    Texts of any length are scanned whole and one by one, without a shuffle, so ids and repeated rows
+    make no difference. A null or empty text has no findings.
     """
     return docs.withColumn("secrets", map_texts(partial(_scan, min_score), _SPANS, text_or_empty()))
 

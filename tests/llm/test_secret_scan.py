@@ -1,14 +1,17 @@
 """Finding secrets. Every credential here is made up for the test."""
 
 import hashlib
+import json
+import random
 import re
+import string
 import time
 
 import pytest
 
 from tallyworks.llm import jobs, secret_scan
 from tallyworks.llm.assignments import scored_literals
-from tests.llm.corpus import numbered, unruly_rows, write_documents
+from tests.llm.corpus import numbered, prose, unruly_rows, write_documents
 from tests.support import assert_rows
 
 VALUE = "q7Zp-41xK9vTm2Lw"
@@ -24,6 +27,7 @@ TEXTS = [
 ROWS = [*unruly_rows(), *((1000 + n, text, "web") for n, text in enumerate(TEXTS))]
 HOSTILE = ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a.", "a: ", "<a>", "a=b(", "a=b=c", '"a": "b" ']
 HOSTILE += ['a="""\n', "setA", 'get("a", ', "ENV a ", "name: a value: "]
+HOSTILE += ['\\"', ' "a\\"', "# ", " /* ", "<!--", "a,", "A_", "=:", "a: |\n ", "://a:", "a=&", "a=[", " \n", "' ", "`'\""]
 
 
 def plain_shapes(text: str) -> list[tuple[str, int, int]]:
@@ -51,34 +55,52 @@ def test_shapes_match_plain_patterns_and_stay_among_the_spans(spark, tmp_path, r
     assert_rows([(*row[:5], listed) for row, listed in zip(report, shapes)], expected)
 
 
-@pytest.mark.parametrize(
-    "text, name",
-    [
-        (f'dbPass = "{VALUE}"', "dbPass"),
-        (f"const signingKey: string = `{VALUE}`;", "signingKey"),
-        (f'privateKey := "{VALUE}"', "privateKey"),
-        (f'{{"user": "ann", "client_credentials": "{VALUE}"}}', "client_credentials"),
-        (f"'PWD' => '{VALUE}',", "PWD"),
-        (f'settings["passphrase"] = b"{VALUE}"', "passphrase"),
-        (f"export SMTP_PASS={VALUE} # mail", "SMTP_PASS"),
-        (f"db:\n  master-key: {VALUE}\n", "master-key"),
-        (f'#define LICENSE_KEY "{VALUE}"', "LICENSE_KEY"),
-        (f"<db><pwd>{VALUE}</pwd></db>", "pwd"),
-        (f"run --auth={VALUE}", "auth"),
-        (f'link = "Server=db;Pwd={VALUE};Port=1"', "Pwd"),
-        (f'a = "{VALUE}"\nb = a\nconnect(user="ann", pwd=b)', "pwd"),
-        (f'A={VALUE}\nDB_PASS="${{A}}"', "DB_PASS"),
-        (f"$a = '{VALUE}'; $pwd = $a;", "pwd"),
-        (f'class Settings:\n    K1 = "{VALUE}"\nlogin(pwd=Settings.K1)', "pwd"),
-        (f"ENV DB_PASS {VALUE}", "DB_PASS"),
-        (f'source.setPassword("{VALUE}");', "setPassword"),
-        (f'System.setProperty("db.pwd", "{VALUE}");', "db.pwd"),
-        (f"define('DB_PASSWORD', '{VALUE}');", "DB_PASSWORD"),
-        (f'a = os.getenv("SMTP_PASS", "{VALUE}")', "SMTP_PASS"),
-        (f"env:\n  - name: DB_PASS\n    value: {VALUE}\n", "DB_PASS"),
-        (f'<add key="DatabasePassword" value="{VALUE}"/>', "DatabasePassword"),
-    ],
-)
+FORMS = [
+    (f'dbPass = "{VALUE}"', "dbPass"),
+    (f"const signingKey: string = `{VALUE}`;", "signingKey"),
+    (f'privateKey := "{VALUE}"', "privateKey"),
+    (f'{{"user": "ann", "client_credentials": "{VALUE}"}}', "client_credentials"),
+    (f"'PWD' => '{VALUE}',", "PWD"),
+    (f'settings["passphrase"] = b"{VALUE}"', "passphrase"),
+    (f"export SMTP_PASS={VALUE} # mail", "SMTP_PASS"),
+    (f"db:\n  master-key: {VALUE}\n", "master-key"),
+    (f'#define LICENSE_KEY "{VALUE}"', "LICENSE_KEY"),
+    (f"<db><pwd>{VALUE}</pwd></db>", "pwd"),
+    (f"run --auth={VALUE}", "auth"),
+    (f'link = "Server=db;Pwd={VALUE};Port=1"', "Pwd"),
+    (f'a = "{VALUE}"\nb = a\nconnect(user="ann", pwd=b)', "pwd"),
+    (f'A={VALUE}\nDB_PASS="${{A}}"', "DB_PASS"),
+    (f"$a = '{VALUE}'; $pwd = $a;", "pwd"),
+    (f'class Settings:\n    K1 = "{VALUE}"\nlogin(pwd=Settings.K1)', "pwd"),
+    (f"ENV DB_PASS {VALUE}", "DB_PASS"),
+    (f'source.setPassword("{VALUE}");', "setPassword"),
+    (f'System.setProperty("db.pwd", "{VALUE}");', "db.pwd"),
+    (f"define('DB_PASSWORD', '{VALUE}');", "DB_PASSWORD"),
+    (f'a = os.getenv("SMTP_PASS", "{VALUE}")', "SMTP_PASS"),
+    (f"env:\n  - name: DB_PASS\n    value: {VALUE}\n", "DB_PASS"),
+    (f'<add key="DatabasePassword" value="{VALUE}"/>', "DatabasePassword"),
+    (f"url = postgres://ann:{VALUE}@db:5432/app", "password"),
+    (f'static char pwd[] = "{VALUE}";', "pwd"),
+    (f'var pwd string = "{VALUE}"', "pwd"),
+    (f'user, pwd = "ann-4711x", "{VALUE}"', "pwd"),
+    (f'login(user, pwd="{VALUE}", retries=3)', "pwd"),
+    (f'api_keys = [\n    "{VALUE}",\n]', "api_keys"),
+    (f"api_keys:\n  - {VALUE}\nhosts:\n  - db-4711x", "api_keys"),
+    (f'{{"password":\n    "{VALUE}"}}', "password"),
+    (f"password: |\n  {VALUE}\nuser: ann-4711x\n", "password"),
+    (f"config: |\n  db:\n    password: >-\n      {VALUE}\n    user: ann\n", "password"),
+    (f"a = 1  # don't keep pwd = '{VALUE}' here", "pwd"),
+    (f'pwd = /* for now */ "{VALUE}"', "pwd"),
+    (f"'Tis said that the password = '{VALUE}' isn't safe.", "password"),
+    (f"Settings: password = {VALUE}", "password"),
+    (f"OPTIONS=-Ddb.password={VALUE}", "Ddb.password"),
+    (f"see https://example.org/a?user=ann&token={VALUE}&page=2", "token"),
+    (json.dumps({"body": json.dumps({"note": 'a "b"\n', "inner": json.dumps({"secret": VALUE})})}), "secret"),
+    (f'cut off \\"secret\\": \\"{VALUE}\\", \\"us', "secret"),
+]
+
+
+@pytest.mark.parametrize("text, name", FORMS)
 def test_a_literal_is_found_under_the_name_that_it_reaches(text, name):
     assert flagged(text) == {VALUE: name}
 
@@ -98,34 +120,73 @@ def test_all_parts_of_a_joined_secret_are_found():
     assert flagged(text) == dict.fromkeys(["q7Z", "p-4", "1xK", "9vT"], "pwd")
 
 
+HARMLESS = [
+    f'title = "{VALUE}"',
+    f'a = "{VALUE}"\na = read()\npwd = a',
+    f'pwd = a\na = "{VALUE}"',
+    f'if pwd == "{VALUE}": pass',
+    'pwd = os.environ["DB_PASSWORD_2"]',
+    "pwd = config.password",
+    'pwd = "${DB_PASSWORD}"',
+    'pwd = "changeme"; passphrase = "xxxxxxxx"; key = "colour"; pass = ""',
+    'password_file = "/etc/app/secret.txt"',
+    'tokenizer = "byte-level-50k"',
+    'secret: "there is none at all"',
+    'fields = require("password", "user_name_2")',
+    f"- name: DB_HOST\n  value: {VALUE}",
+    "source.setPassword(entered)",
+    'max_tokens = 100000\n{"prompt_tokens": 123456, "eos_token_id": 128001}',
+    'tokens = ["quickly", "jumped"]',
+    "PASSWORD=$OTHER_ONE\nTOKEN=$(cat file)\nSECRET_KEY=DEFAULT_KEY\nAUTH=disabled",
+    "password: SecretString\ntoken = currentValue\npassword = newpasswords",
+    "postgres://ann:${DB_PASS}@db and https://example.org:8080/a@b",
+    'credentials = {\n  "user_name": "ann-4711x"\n}',
+]
+
+
+@pytest.mark.parametrize("text", HARMLESS)
+def test_harmless_assignments_are_left_alone(text):
+    assert flagged(text) == {}
+
+
 @pytest.mark.parametrize(
-    "text",
+    "form, value",
     [
-        f'title = "{VALUE}"',
-        f'a = "{VALUE}"\na = read()\npwd = a',
-        f'pwd = a\na = "{VALUE}"',
-        f'if pwd == "{VALUE}": pass',
-        'pwd = os.environ["DB_PASSWORD_2"]',
-        "pwd = config.password",
-        'pwd = "${DB_PASSWORD}"',
-        'pwd = "changeme"; passphrase = "xxxxxxxx"; key = "colour"; pass = ""',
-        'password_file = "/etc/app/secret.txt"',
-        'tokenizer = "byte-level-50k"',
-        'secret: "there is none at all"',
-        'fields = require("password", "user_name_2")',
-        f"- name: DB_HOST\n  value: {VALUE}",
-        "source.setPassword(entered)",
+        ("DB_PASS={}", "correcthorsebattery"),
+        ("export AWS_SECRET_ACCESS_KEY={}\n", "wJalrXUtnFEMIKMDENGbPxRfiCYmadeUPforTEST"),
+        ("DB_PASS={};USER=ann", "q7Zp&41x(K9,vTm2Lw"),
+        ("db:\n  password: {}\n", "correcthorsebattery"),
+        ("password = {}", "12345678"),
+        ("private_key: |\n  {}\nnext: 1", "-----BEGIN MADE UP KEY-----\n  bWFkZSB1cA==\n  -----END MADE UP KEY-----"),
     ],
 )
-def test_harmless_assignments_are_left_alone(text):
-    assert flagged(text) == {}
+def test_unquoted_values_are_found_whole(form, value):
+    assert list(flagged(form.format(value))) == [value]
+
+
+def test_planted_secrets_are_found_among_prose_and_harmless_code():
+    chance, planted, found = random.Random(1), set(), set()
+    for seed in range(400):
+        value = "".join(chance.choices(string.ascii_letters + string.digits * 3, k=chance.randint(20, 40)))
+        form, _ = chance.choice(FORMS)
+        harmless = chance.choice(HARMLESS).replace("a = ", "z = ").replace("= a", "= z")
+        planted.add(value)
+        found.update(flagged("\n".join([prose(seed, 60), harmless, form.replace(VALUE, value), prose(-seed, 60)])))
+    assert len(found & planted) >= 0.99 * max(len(found), len(planted))
+
+
+def test_a_megabyte_of_escaped_json_takes_seconds():
+    text = json.dumps({"html": '<a href="x" id="y">z</a>' * 36_000 + f'<input token="{VALUE}">'})
+    began = time.process_time()
+    assert len(text) > 1_000_000 and flagged(text) == {VALUE: "token"}
+    assert time.process_time() - began < 10
 
 
 @pytest.mark.parametrize("unit", HOSTILE)
 @pytest.mark.parametrize("ending", ["", "("])
 def test_hostile_texts_take_linear_time(unit, ending):
     began = time.process_time()
-    list(scored_literals(unit * 40_000 + ending))
+    list(scored_literals("pwd " + unit * 40_000 + " key" + ending))
     assert time.process_time() - began < 5
 
 
