@@ -3,9 +3,9 @@
 The inner product is no metric. So each vector gets one more coordinate that lifts it onto a sphere
 around the origin, and a query gets a zero there. The nearer a lifted vector is to the query, the
 larger is their product. Distances only steer and prune; scores are exact integers.
+A bound that overflows a double prunes nothing, so vectors may have any finite size.
 """
 
-import heapq
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -15,6 +15,11 @@ import numpy as np
 PAGE_ENTRIES = 64
 # Bounds are widened by this share of the largest distance, far more than rounding can cost them.
 _SLACK = 1e-6
+# Doubles multiply two vectors exactly if the product of their lengths is below this.
+_EXACT_PRODUCT = 2.0**52
+
+# A match is a tier, the complement of a score and an id, so that the best comes first. The tiers are:
+ABOVE_A_LONG, FITS, BELOW_A_LONG, NO_MATCH = range(4)
 
 
 class Page(NamedTuple):
@@ -97,56 +102,93 @@ def highest_products(pivots: np.ndarray, radii: np.ndarray, queries: np.ndarray)
     return queries.astype(float) @ pivots.T + np.outer(np.linalg.norm(queries, axis=1), reaches)
 
 
-class Search:
-    """The search of one tree for one query. `n_products` counts the inner products that it needed."""
+def _wide_score(query: np.ndarray, vector: np.ndarray) -> tuple[int, int]:
+    """The tier and complemented score of a product that is too large for doubles."""
+    score = sum(int(a) * int(b) for a, b in zip(query.tolist(), vector.tolist()))
+    return (ABOVE_A_LONG, 0) if score >= 1 << 63 else (BELOW_A_LONG, 0) if score < -(1 << 63) else (FITS, ~score)
+
+
+def least_scores(matches: np.ndarray) -> np.ndarray:
+    """The score that a rival of each match must reach."""
+    return np.choose(matches[:, 0], [2.0**63, ~matches[:, 1], -np.inf, -np.inf])
+
+
+def _precede(matches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each match ranks before the other in its row."""
+    return (matches < others)[np.arange(len(matches)), (matches != others).argmax(axis=1)]
+
+
+class BlockSearch:
+    """The `k` best matches of a block of queries in one tree after another.
+
+    Only matches that rank before a query's floor count. `n_products` counts the inner products taken.
+    """
 
-    def __init__(self, pages: Sequence[Page], sphere: float, query: np.ndarray, k: int, skipped_id: int | None):
-        self._pages, self._query, self._k, self._skipped_id = pages, query, k, skipped_id
-        length = float(np.linalg.norm(query))
-        self._squares, self._slack = length**2 + sphere**2, _SLACK * (length + sphere)
-        # The best so far as a heap of (score, -id), the match that a rival must beat, and how far it may be.
-        self._best, self._least_score, self._last_id, self._reach = [], -math.inf, 0, math.inf
+    def __init__(self, queries: np.ndarray, k: int, floors: np.ndarray, skipped_ids: np.ndarray | None = None):
+        self._queries, self._floors, self._skipped_ids = queries, floors, skipped_ids
+        self._points = queries.astype(float)
+        self._lengths = np.linalg.norm(self._points, axis=1)
+        self._best, self.to_beat = floors[:, None].repeat(k, axis=1), least_scores(floors)
         self.n_products = 0
 
-    def beat(self, vec_id: int, score: int) -> None:
-        """From now on, look only for matches that rank before this one."""
-        self._last_id, self._least_score, self._reach = vec_id, score, self._distance(score) + self._slack
-
-    def run(self) -> list[tuple[int, int]]:
-        """The ids and scores of the `k` highest products, best first, ties going to the smaller id."""
-        queue = [(0.0, len(self._pages) - 1, None)]
-        while queue and queue[0][0] <= self._reach:
-            _, number, to_router = heapq.heappop(queue)
-            page = self._pages[number]
-            entries = self._within_reach(page, to_router)
-            scores = page.vectors[entries] @ self._query
-            self.n_products += len(entries)
+    def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each match so far the number of its query, its place from 1, and the match itself."""
+        rows, places = (self._best != self._floors[:, None]).any(axis=2).nonzero()
+        return rows, places + 1, self._best[rows, places]
+
+    def run(self, pages: Sequence[Page], sphere: float, rows: np.ndarray) -> None:
+        """Search one tree for the queries with the given numbers.
+
+        Each query has its own frontier of pages, and takes its nearest ones first, twice as many in each
+        wave. A page is then multiplied by all the queries that took it at once.
+        """
+        is_open = np.zeros((len(rows), len(pages)), bool)
+        nearest, to_router = np.zeros(is_open.shape), np.full(is_open.shape, np.nan)
+        is_open[:, -1], wave = True, 0
+        squares, slack = self._lengths[rows] ** 2 + np.square(sphere), _SLACK * (self._lengths[rows] + sphere)
+
+        def distances(asking: np.ndarray | slice, scores: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(squares[asking, None] - 2 * scores, 0.0))
+
+        def reach(asking: np.ndarray | slice) -> np.ndarray:
+            return distances(asking, self.to_beat[rows[asking], None]) + slack[asking, None]
+
+        def visit(number: int, asking: np.ndarray) -> None:
+            page = pages[number]
+            # The triangle inequality rules entries out from stored distances alone.
+            needed = ~(np.abs(page.parent_distances - to_router[asking, number, None]) - page.radii > reach(asking))
+            asking, entries = asking[needed.any(axis=1)], np.flatnonzero(needed.any(axis=0))
+            scores = self._points[rows[asking], : page.vectors.shape[1]] @ page.vectors[entries].T.astype(float)
+            self.n_products += scores.size
             if page.is_leaf:
-                self._offer(page.targets[entries], scores)
-                continue
-            distances = self._distance(scores)
-            nearest = distances - page.radii[entries]
-            for child in zip(nearest.tolist(), page.targets[entries].tolist(), distances.tolist()):
-                heapq.heappush(queue, child)
-        return [(-negated_id, score) for score, negated_id in sorted(self._best, reverse=True)]
-
-    def _distance(self, scores: np.ndarray | int) -> np.ndarray:
-        return np.sqrt(np.maximum(self._squares - 2.0 * scores, 0.0))
-
-    def _within_reach(self, page: Page, to_router: float | None) -> np.ndarray:
-        """The entries that the triangle inequality can't rule out from stored distances alone."""
-        if to_router is None:
-            return np.arange(len(page.targets))
-        return (np.abs(page.parent_distances - to_router) - page.radii <= self._reach).nonzero()[0]
-
-    def _offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
-        rivals = (scores >= self._least_score).nonzero()[0]
-        if not len(rivals):
+                self._offer(rows[asking], page.targets[entries], page.vectors[entries], scores)
+            else:
+                children = np.ix_(asking, page.targets[entries])
+                is_open[children], to_router[children] = True, distances(asking, scores)
+                nearest[children] = to_router[children] - page.radii[entries]
+
+        while (is_open := is_open & ~(nearest > reach(slice(None)))).any():
+            last = min((1 << wave) - 1, len(pages) - 1)
+            taken = is_open & ~(nearest > np.partition(np.where(is_open, nearest, np.inf), last)[:, last, None])
+            is_open, wave = is_open & ~taken, wave + 1
+            for number in np.flatnonzero(taken.any(axis=0)):
+                visit(number, np.flatnonzero(taken[:, number]))
+
+    def _offer(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, scores: np.ndarray) -> None:
+        """Score exactly the pairs that may rank, and merge those that do into their queries' best."""
+        sizes = np.outer(self._lengths[rows], np.linalg.norm(vectors, axis=1))
+        may_rank = ~(scores + _SLACK * sizes < self.to_beat[rows, None])
+        if self._skipped_ids is not None:
+            may_rank &= ids != self._skipped_ids[rows, None]
+        (asking, entries), is_exact = may_rank.nonzero(), sizes[may_rank] < _EXACT_PRODUCT
+        owners, exact = rows[asking], np.where(is_exact, scores[may_rank], 0).astype(np.int64)
+        rivals = np.column_stack([np.full(len(owners), FITS), ~exact, ids[entries]])
+        for pair in np.flatnonzero(~is_exact):
+            rivals[pair, :2] = _wide_score(self._queries[owners[pair]], vectors[entries[pair]])
+        if not (ranks := _precede(rivals, self._best[owners, -1])).any():
             return
-        rivals = rivals[(scores[rivals] > self._least_score) | (ids[rivals] < self._last_id)]
-        for rival, score in zip(ids[rivals].tolist(), scores[rivals].tolist()):
-            if rival != self._skipped_id:
-                add = heapq.heappush if len(self._best) < self._k else heapq.heappushpop
-                add(self._best, (score, -rival))
-        if len(self._best) == self._k:
-            self.beat(-self._best[0][1], self._best[0][0])
+        (changed, counts), k = np.unique(owners[ranks], return_counts=True), self._best.shape[1]
+        pool = np.concatenate([self._best[changed].reshape(-1, 3), rivals[ranks]])
+        order = np.lexsort([*pool.T[::-1], np.concatenate([changed.repeat(k), owners[ranks]])])
+        self._best[changed] = pool[order[(np.cumsum(counts + k) - counts - k)[:, None] + np.arange(k)]]
+        self.to_beat[changed] = least_scores(self._best[changed, -1])

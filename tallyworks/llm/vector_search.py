@@ -3,29 +3,35 @@
 The root divides the vectors into regions, each with a pivot and a covering radius. A region's
 vectors are dealt by hash into trees of bounded size, so a crowd of copies overloads no task.
 
-A query first searches one tree of the region that it lies in. Its k-th match there is the one to
-beat: the query goes on only to the regions that could hold a better one, and prunes their trees
-with it from the start. Each task searches one tree for one block of queries.
+Consecutive trees form a *grove*, as many as one task can hold. A query first searches the grove that it
+lies in. Its k-th match there is the one to beat: the query goes on only to the groves that could hold a
+better one, and prunes their trees with it from the start. A task searches a grove for a block of queries.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import lists_of
-from tallyworks.llm.metric_tree import Page, Search, build_tree, highest_products, nearest_pivots, remote_pivots
+from tallyworks.functions.numeric import is_finite, quotient
+from tallyworks.llm import metric_tree
+from tallyworks.llm.batches import lists_of, offsets_of
+from tallyworks.llm.metric_tree import FITS, NO_MATCH, BlockSearch, Page
+from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ranking import top_rows
-from tallyworks.partitions import in_few_parts, spread
+from tallyworks.partitions import in_few_parts, spread, task_count
 from tallyworks.sources.scratch import scratch_table
 
 TREE_VECTORS = 8192
 BLOCK_QUERIES = 8192
+# A grove has about this many components, 32 MB, or else a single tree.
+GROVE_VALUES = 1 << 22
 # The root has a pivot for every so many vectors, and at most so many pivots.
 REGION_VECTORS = 1024
 MOST_REGIONS = 1024
@@ -34,19 +40,21 @@ SAMPLE_VALUES = 1 << 21
 _SAMPLED_PER_REGION = 8
 # Vectors that are compared with all pivots at a time.
 _ROUTED_ROWS = 1024
-# No product of two vectors whose squared lengths are below this can overflow a long.
-_SQUARE_LIMIT = 9.2e18
 
 _PAGE = (
     "region bigint, tree bigint, page bigint, sphere double, is_leaf boolean, targets array<bigint>, "
-    "vectors array<bigint>, parent_distances array<double>, radii array<double>"
+    "vectors {}, parent_distances array<double>, radii array<double>"
 )
 _QUERY = ["query_id", "query_hash"]
-_MATCH = pa.schema(dict.fromkeys([*_QUERY, "place", "vec_id", "score"], pa.int64()))
+_RANKING = ["tier", "complement", "vec_id"]
+_MATCH = pa.schema(dict.fromkeys([*_QUERY, "place", *_RANKING], pa.int64()))
 
 
 class Index(NamedTuple):
-    """Two tables. `root` has each ``region`` with its ``pivot``, ``radius`` and ``n_trees``; `pages` has the trees."""
+    """Two tables. `root` has each ``region`` with its ``pivot``, ``radius`` and ``n_trees``.
+
+    `pages` has the trees, which are numbered through the regions.
+    """
 
     root: DataFrame
     pages: DataFrame
@@ -58,31 +66,34 @@ class _Root(NamedTuple):
     regions: np.ndarray
     pivots: np.ndarray
     radii: np.ndarray | None = None
+    # The number of each region's first tree, and at last that of all trees.
+    first_trees: np.ndarray | None = None
+    grove_trees: int = 1
 
 
 def quantized(embedding: Column, scale: int) -> Column:
-    """Each component as ``floor(scale * x)``; null where it is null, not finite or beyond a long."""
+    """Each component as ``floor(scale * x)``. The result is a double, which holds any such integer exactly."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < _SQUARE_LIMIT, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     return F.transform(embedding, component)
 
 
 def _usable(rows: DataFrame, identity: str) -> DataFrame:
-    """The rows that take part."""
-    vector = F.col("vector").cast("array<bigint>")
-    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    valid = rows.where(F.col(identity).isNotNull() & (square < _SQUARE_LIMIT))
+    """The rows that take part, their vectors as longs unless they are doubles."""
+    is_wide = dict(rows.dtypes)["vector"] == "array<double>"
+    valid = rows.where(F.col(identity).isNotNull() & F.forall("vector", lambda x: is_finite(x)))
+    vector = F.col("vector").cast("array<double>" if is_wide else "array<bigint>")
     return valid.select(F.col(identity).cast("bigint").alias(identity), vector.alias("vector"))
 
 
 def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """Vectors as rows of one width, cut or padded with zeros."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=width or 0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=width or 0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix[:, :width]
 
 
@@ -99,7 +110,7 @@ def _at_root(root: Broadcast, compute: Callable[..., pa.Array], result_type: str
 
 
 def _homes(root: _Root, vectors: np.ndarray) -> pa.Array:
-    nearest, distances = nearest_pivots(root.pivots, vectors)
+    nearest, distances = metric_tree.nearest_pivots(root.pivots, vectors)
     return pa.StructArray.from_arrays([root.regions[nearest], distances], ["region", "distance"])
 
 
@@ -115,12 +126,12 @@ def _pivots(rows: DataFrame) -> np.ndarray:
     size = min(n_regions * _SAMPLED_PER_REGION, SAMPLE_VALUES // (width or 1))
     drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1))) < size).select("vector").distinct()
     sample = drawn.orderBy(F.xxhash64("vector")).limit(size).toArrow()["vector"].combine_chunks()
-    return remote_pivots(_matrix(sample, width), n_regions)
+    return metric_tree.remote_pivots(_matrix(sample, width), n_regions)
 
 
 def _build(members: pa.Table) -> pa.Table:
     members = members.sort_by("vec_id")
-    pages, sphere = build_tree(members["vec_id"].to_numpy(), _matrix(members["vector"].combine_chunks()))
+    pages, sphere = metric_tree.build_tree(members["vec_id"].to_numpy(), _matrix(members["vector"].combine_chunks()))
     (tree,) = members.select(["region", "tree"])[:1].to_pylist()
     return pa.Table.from_pylist(
         [
@@ -130,19 +141,21 @@ def _build(members: pa.Table) -> pa.Table:
     )
 
 
-def _with_tree_counts(rows: DataFrame, root: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(root.select("region", "n_trees")), "region")
+def _with_trees(rows: DataFrame, root: DataFrame, lot: Column) -> DataFrame:
+    """Give each row a ``tree`` of its ``region`` by lot. The root has at most `MOST_REGIONS` rows."""
+    counts = root.select("region", "n_trees", F.sum("n_trees").over(Window.orderBy("region")).alias("through"))
+    return rows.join(F.broadcast(counts), "region").withColumn("tree", F.col("through") - 1 - F.pmod(lot, "n_trees"))
 
 
 def build_index(vectors: DataFrame) -> Index:
-    """Index rows of ``vec_id`` and an integer ``vector``. The result is saved.
+    """Index rows of ``vec_id`` and a ``vector`` of integers, which may be doubles as `quantized` gives them.
 
     The pivots come from a sample, which `SAMPLE_VALUES` bounds. They decide how much a search can
-    skip, never what it finds: every row is indexed, and the radii cover them all.
+    skip, never what it finds: every row is indexed, and the radii cover them all. The result is saved.
 
-    A row takes no part if its id or vector is null, or if the vector holds a null or is so long (over
-    three billion) that a product could overflow. Shorter vectors, empty ones too, count as padded with
-    zeros. Repeated rows count once, and other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Vectors may
+    be of any size. Shorter ones, empty ones too, count as padded with zeros. Repeated rows count once,
+    and other columns are ignored.
     """
     spark, rows = vectors.sparkSession, _usable(vectors, "vec_id")
     pivots = _pivots(rows)
@@ -153,10 +166,8 @@ def build_index(vectors: DataFrame) -> Index:
     )
     named = spark.createDataFrame(pa.table({"region": regions, "pivot": list(pivots)}))
     root = scratch_table(extents.join(F.broadcast(named), "region").coalesce(1))
-    dealt = _with_tree_counts(placed, root).select(
-        "region", F.pmod(F.xxhash64("vec_id", "vector"), "n_trees").alias("tree"), *rows.columns
-    )
-    pages = spread(dealt, "region", "tree").groupBy("region", "tree").applyInArrow(_build, _PAGE)
+    dealt = _with_trees(placed, root, F.xxhash64("vec_id", "vector")).select("region", "tree", *rows.columns)
+    pages = spread(dealt, "tree").groupBy("tree").applyInArrow(_build, _PAGE.format(dict(rows.dtypes)["vector"]))
     return Index(root, scratch_table(pages))
 
 
@@ -167,43 +178,61 @@ def _load_page(row: pa.StructScalar) -> Page:
     return Page(row["is_leaf"].as_py(), **arrays)
 
 
-def _search_tree(k: int, skip_own_id: bool, tree: pa.Table, block: pa.Table) -> Iterator[tuple[int, ...]]:
-    pages = [_load_page(row) for row in tree.sort_by("page").to_struct_array()]
-    sphere, vectors = tree["sphere"][0].as_py(), _matrix(block["vector"].combine_chunks(), pages[0].vectors.shape[1])
-    for query, vector in zip(block.select([*_QUERY, "last_id", "least_score"]).to_pylist(), vectors):
-        search = Search(pages, sphere, vector, k, query["query_id"] if skip_own_id else None)
-        if query["least_score"] is not None:
-            search.beat(query["last_id"], query["least_score"])
-        for place, match in enumerate(search.run(), start=1):
-            yield query["query_id"], query["query_hash"], place, *match
+def _floors(*ranking: pa.Array) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in ranking])
 
 
-def _every(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+def _search_grove(root: _Root, k: int, skip_own_id: bool, grove: pa.Table, block: pa.Table) -> pa.Table:
+    """Every query begins with the tree whose pivot is nearest, and takes its best matches on to the others."""
+    grove = grove.sort_by([("tree", "ascending"), ("page", "ascending")])
+    starts, pages = np.flatnonzero(grove["page"].to_numpy() == 0), [_load_page(row) for row in grove.to_struct_array()]
+    trees = [(pages[a:b], grove["sphere"][a].as_py()) for a, b in pairwise([*starts, len(pages)])]
+    regions = np.searchsorted(root.regions, grove["region"].to_numpy()[starts])
+    queries, ids = _matrix(block["vector"].combine_chunks(), root.pivots.shape[1]), block["query_id"].to_numpy()
+    search = BlockSearch(queries, k, _floors(*block.select(_RANKING).columns), ids if skip_own_id else None)
+    nearest, _ = metric_tree.nearest_pivots(root.pivots[regions], queries)
+    for number, tree in enumerate(trees):
+        search.run(*tree, np.flatnonzero(nearest == number))
+    for number, (tree, region) in enumerate(zip(trees, regions[:, None])):
+        at_most = metric_tree.highest_products(root.pivots[region], root.radii[region], queries).ravel()
+        search.run(*tree, np.flatnonzero((nearest != number) & ~(at_most < search.to_beat)))
+    rows, places, matches = search.matches()
+    return pa.table([*block.select(_QUERY).take(rows).columns, places, *matches.T.copy()], schema=_MATCH)
 
 
-def _matches(pages: DataFrame, k: int, skip_own_id: bool, visits: DataFrame, loads: DataFrame) -> DataFrame:
-    """Each visit's best matches in its tree. `loads` has the ``queries_per_tree`` of every visited region."""
+def _matches(pages: DataFrame, root: Broadcast, k: int, skip_own_id: bool, visits: DataFrame) -> DataFrame:
+    """The best matches of each query in each ``grove`` that it visits. A much visited grove is searched in blocks."""
 
-    def search_block(tree: pa.Table, block: pa.Table) -> pa.Table:
-        matches = list(_search_tree(k, skip_own_id, tree, block)) if len(tree) and len(block) else []
-        return pa.table(list(np.array(matches, np.int64).reshape(-1, len(_MATCH)).T.copy()), schema=_MATCH)
+    def search_block(grove: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_grove(root.value, k, skip_own_id, grove, block) if grove and block else _MATCH.empty_table()
 
-    counts = F.broadcast(loads.select("region", F.ceil(F.col("queries_per_tree") / BLOCK_QUERIES).alias("n_blocks")))
-    trees, task = pages.join(counts, "region").withColumn("block", _every("n_blocks")), ["region", "tree", "block"]
-    blocks = visits.join(counts, "region").withColumn("block", F.pmod(F.xxhash64("query_hash"), "n_blocks"))
-    return (
-        spread(trees.drop("n_blocks"), *task)
-        .groupBy(*task)
-        .cogroup(spread(blocks.select(*task, *_QUERY, "vector", "last_id", "least_score"), *task).groupBy(*task))
-        .applyInArrow(search_block, ", ".join(f"{name} bigint" for name in _MATCH.names))
-    )
+    loads, task = Lookup(in_few_parts(visits.groupBy("grove").count()), ["grove"], "count"), ["grove", "block"]
+    n_blocks = F.ceil(F.col("count") / BLOCK_QUERIES)
+    groves = loads.attach(pages.withColumn("grove", quotient(F.col("tree"), root.value.grove_trees)))
+    groves = groves.select(*pages.columns, "grove", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
+    block = F.pmod(F.xxhash64("query_hash"), n_blocks).alias("block")
+    blocks = loads.attach(visits).select("grove", block, *_QUERY, "vector", *_RANKING)
+    paired = spread(groves, *task).groupBy(*task).cogroup(spread(blocks, *task).groupBy(*task))
+    return paired.applyInArrow(search_block, ", ".join(f"{name} bigint" for name in _MATCH.names))
+
+
+def _promising_groves(root: _Root, queries: np.ndarray, *ranking: pa.Array) -> pa.Array:
+    """For each query, disjoint ranges of the groves with a region that could beat its match."""
+    at_most = metric_tree.highest_products(root.pivots, root.radii, queries)
+    may_win = ~(at_most < metric_tree.least_scores(_floors(*ranking))[:, None])
+    stops = np.maximum.accumulate(np.where(may_win, -(-root.first_trees[1:] // root.grove_trees), 0), axis=1)
+    starts = np.maximum(root.first_trees[:-1] // root.grove_trees, np.pad(stops[:, :-1], ((0, 0), (1, 0))))
+    is_new = may_win & (starts < stops)
+    return lists_of(pa.StructArray.from_arrays([starts[is_new], stops[is_new]], ["start", "stop"]), is_new.sum(axis=1))
 
 
-def _promising_regions(root: _Root, queries: np.ndarray, least_scores: pa.Array) -> pa.Array:
-    to_beat = least_scores.cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
-    may_win = highest_products(root.pivots, root.radii, queries) >= to_beat[:, None]
-    return lists_of(root.regions[may_win.nonzero()[1]], may_win.sum(axis=1))
+def _shared_root(spark: SparkSession, entries: pa.Table) -> Broadcast:
+    """Groves are as large as a task can hold, unless that would leave tasks idle."""
+    pivots, first_trees = _matrix(entries["pivot"].combine_chunks()), offsets_of(entries["n_trees"].to_numpy())
+    fitting = GROVE_VALUES // (TREE_VECTORS * max(pivots.shape[1], 1))
+    grove_trees = max(min(fitting, int(first_trees[-1]) // task_count(spark)), 1)
+    regions, radii = entries["region"].to_numpy(), entries["radius"].to_numpy()
+    return spark.sparkContext.broadcast(_Root(regions, pivots, radii, first_trees, grove_trees))
 
 
 def search_index(index: Index, queries: DataFrame, k: int, *, skip_own_id: bool = False) -> DataFrame:
@@ -211,31 +240,28 @@ def search_index(index: Index, queries: DataFrame, k: int, *, skip_own_id: bool
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``.
     `skip_own_id` leaves out the vector whose id is the query's. Queries take part on the same terms
-    as vectors in `build_index`. Without vectors or queries there are no rows.
+    as vectors in `build_index`. Without vectors or queries there are no rows. Products are exact at any
+    size, and the job fails only if a score that it would return does not fit a long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark, entries = queries.sparkSession, index.root.toArrow().sort_by("region")
     if not len(entries):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    pivots = _matrix(entries["pivot"].combine_chunks())
-    root = spark.sparkContext.broadcast(_Root(entries["region"].to_numpy(), pivots, entries["radius"].to_numpy()))
-    search = partial(_matches, index.pages, k, skip_own_id)
+    root = _shared_root(spark, entries)
+    search, no_match = partial(_matches, index.pages, root, k, skip_own_id), F.lit(NO_MATCH).cast("bigint")
     asked = _with_homes(_usable(queries, "query_id"), root).withColumn("query_hash", F.xxhash64("query_id", "vector"))
-    home_tree, unknown = F.pmod("query_hash", "n_trees"), F.lit(None).cast("bigint")
-
-    at_home = _with_tree_counts(asked.withColumn("region", F.col("home.region")), index.root)
-    visits = at_home.withColumns({"tree": home_tree, "last_id": unknown, "least_score": unknown})
-    loads = at_home.groupBy("region").agg((F.count("*") / F.max("n_trees")).alias("queries_per_tree"))
-    near = scratch_table(search(visits, loads))
-
-    last = near.where(F.col("place") == k).drop("place").toDF(*_QUERY, "last_id", "least_score")
-    regions = _at_root(root, _promising_regions, "array<bigint>", "least_score")
-    routed = scratch_table(in_few_parts(asked.join(last.hint("merge"), _QUERY, "left")).withColumn("regions", regions))
-    away = _with_tree_counts(routed.withColumn("region", F.explode("regions")), index.root)
-    is_home = (F.col("region") == F.col("home.region")) & (F.col("tree") == home_tree)
-    visits = away.withColumn("tree", _every("n_trees")).where(~is_home)
-    far = search(visits, away.groupBy("region").agg(F.count("*").alias("queries_per_tree")))
-
-    best = top_rows(near.unionByName(far), _QUERY, [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    asked = _with_trees(asked.withColumn("region", F.col("home.region")), index.root, F.col("query_hash"))
+    asked = asked.select(*_QUERY, "vector", quotient(F.col("tree"), root.value.grove_trees).alias("home"))
+    near = scratch_table(search(asked.withColumns({"grove": F.col("home"), **dict.fromkeys(_RANKING, no_match)})))
+
+    floored = asked.join(near.where(F.col("place") == k).hint("merge"), _QUERY, "left").fillna(NO_MATCH, _RANKING)
+    ranges = _at_root(root, _promising_groves, "array<struct<start bigint, stop bigint>>", *_RANKING)
+    routed = scratch_table(in_few_parts(floored).withColumn("ranges", ranges)).select("*", F.inline("ranges"))
+    visits = routed.withColumn("grove", F.explode(F.sequence("start", F.col("stop") - 1)))
+    far = search(visits.where(F.col("grove") != F.col("home")))
+
+    overflow = F.format_string("the score of query %d and vector %d does not fit a long", "query_id", "vec_id")
+    score = F.when(F.col("tier") == FITS, F.bitwise_not("complement")).otherwise(F.raise_error(overflow))
+    best = top_rows(near.unionByName(far), _QUERY, _RANKING, k)
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))

@@ -17,7 +17,9 @@ def odd_embeddings() -> list[tuple]:
     chance = np.random.default_rng(1)
     vectors = (chance.normal(size=(700, 6)) * chance.uniform(0.01, 3, size=(700, 1))).astype(np.float32).tolist()
     vectors[100:330] = [vectors[100]] * 230
-    odd = [None, [], [0.0] * 6, [1.0], [0.5] * 9, [None] * 6, [math.nan] * 6, [math.inf] * 6, [3e38] * 6, [1e9] * 6]
+    odd = [None, [], [0.0] * 6, [1.0], [0.5] * 9, [None] * 6, [math.nan] * 6, [math.inf] * 6, [1e9] * 6]
+    # Far beyond a long, but at right angles to every query.
+    odd += [[0.0] * 9 + [3e38]]
     return [*enumerate(vectors), *zip(range(-100, -2000, -100), odd), (None, vectors[0]), (0, vectors[0])]
 
 
@@ -32,7 +34,7 @@ def plain_search(rows: list[tuple]) -> list[tuple]:
     vectors = {
         vec_id: [math.floor(1024 * x) for x in vector]
         for vec_id, vector in rows
-        if vec_id is not None and vector is not None and all(x is not None and abs(x) < 1e6 for x in vector)
+        if vec_id is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     }
     matches = []
     for query_id in (vec_id for vec_id in vectors if vec_id % 100 == 0):
@@ -42,36 +44,60 @@ def plain_search(rows: list[tuple]) -> list[tuple]:
     return matches
 
 
+def search(spark, folder, rows: list[tuple], schema: pa.Schema = EMBEDDINGS):
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / "embeddings.parquet")
+    return jobs.nearest_vectors(spark, str(folder))
+
+
+def no_floors(count: int) -> np.ndarray:
+    return np.full((count, 3), metric_tree.NO_MATCH)
+
+
 @pytest.mark.parametrize("rows", [odd_embeddings(), odd_embeddings()[:4], [(0, []), (1, [])], []], ids=len)
 @pytest.mark.parametrize("is_large", [False, True])
 def test_results_match_a_full_scan(spark, tmp_path, monkeypatch, rows, is_large):
     if is_large:
         monkeypatch.setattr(metric_tree, "PAGE_ENTRIES", 4)
-        monkeypatch.setattr(vector_search, "TREE_VECTORS", 150)
+        monkeypatch.setattr(vector_search, "TREE_VECTORS", 30)
         monkeypatch.setattr(vector_search, "REGION_VECTORS", 60)
         monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 3)
-    table = pa.Table.from_pylist([dict(zip(EMBEDDINGS.names, row)) for row in rows], EMBEDDINGS)
-    pq.write_table(table, tmp_path / "embeddings.parquet")
-    assert_rows(jobs.nearest_vectors(spark, str(tmp_path)), plain_search(rows))
+    assert_rows(search(spark, tmp_path, rows), plain_search(rows))
+
+
+def test_large_vectors_take_part_and_their_scores_keep_every_digit(spark, tmp_path):
+    rows = [(0, [1, 0]), (1, [4e6, 0]), (2, [0.5, 0.5]), (100, [0, 4e6]), (3, [2.0**-10, 2e6]), (200, [2.0**-10, 2e6])]
+    rows += [(4, [-1e300, -1e300]), (5, [-1e30, -1e30]), *((n, [0, 0]) for n in range(6, 11))]
+    expected = plain_search(rows)
+    assert {(0, 1, 1, 4_000_000 * 2**20), (200, 2, 3, 4 * 10**12 * 2**20 + 1)} <= set(expected)
+    doubles = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64()))])
+    assert_rows(search(spark, tmp_path, rows, doubles), expected)
+
+
+def test_a_returned_score_beyond_a_long_stops_the_job(spark, tmp_path):
+    with pytest.raises(Exception, match="query 0 and vector 1 does not fit a long"):
+        search(spark, tmp_path, [(0, [4e6]), (1, [4e6])]).collect()
 
 
 def test_bounds_spare_most_products_on_clustered_vectors():
     vectors = clustered_vectors()
-    pages, sphere = metric_tree.build_tree(np.arange(8000), vectors)
-    for query in vectors[::800]:
-        search = metric_tree.Search(pages, sphere, query, 5, None)
-        assert [name for name, _ in search.run()] == np.argsort(-(vectors @ query), kind="stable")[:5].tolist()
-        assert search.n_products < len(vectors) / 4
+    block = metric_tree.BlockSearch(vectors[::20], 5, no_floors(400))
+    block.run(*metric_tree.build_tree(np.arange(8000), vectors), np.arange(400))
+    expected = np.argsort(-(vectors[::20] @ vectors.T), kind="stable")[:, :5]
+    assert block.matches()[2][:, 2].tolist() == expected.ravel().tolist()
+    assert block.n_products < 400 * len(vectors) / 4
 
 
-def test_queries_visit_few_trees_of_clustered_vectors(spark, monkeypatch):
+@pytest.mark.parametrize("grove_trees", [1, 7])
+def test_queries_visit_few_trees_of_clustered_vectors(spark, monkeypatch, grove_trees):
     monkeypatch.setattr(vector_search, "TREE_VECTORS", 100)
     monkeypatch.setattr(vector_search, "REGION_VECTORS", 150)
+    monkeypatch.setattr(vector_search, "GROVE_VALUES", grove_trees * 100 * 16)
     n_visits, matches = [], vector_search._matches
 
-    def counted(pages, k, skip_own_id, visits, loads):
-        n_visits.append(visits.count())
-        return matches(pages, k, skip_own_id, visits, loads)
+    def counted(*arguments):
+        n_visits.append(arguments[-1].count())
+        return matches(*arguments)
 
     monkeypatch.setattr(vector_search, "_matches", counted)
     vectors = clustered_vectors()
@@ -101,6 +127,6 @@ def test_no_product_exceeds_the_bound_of_its_region(scale):
 
 def test_only_smaller_ids_beat_a_match_with_the_same_score():
     pages, sphere = metric_tree.build_tree(np.arange(500), np.full((500, 2), 3))
-    search = metric_tree.Search(pages, sphere, np.array([1, 1]), 5, 1)
-    search.beat(3, 6)
-    assert search.run() == [(0, 6), (2, 6)]
+    block = metric_tree.BlockSearch(np.array([[1, 1]]), 5, np.array([[metric_tree.FITS, ~6, 3]]), np.array([1]))
+    block.run(pages, sphere, np.arange(1))
+    assert [(vec_id, ~complement) for _, complement, vec_id in block.matches()[2]] == [(0, 6), (2, 6)]
