@@ -1,16 +1,15 @@
 """Scoring documents with an n-gram model that is learnt from the corpus and never held in one place.
 
 1. Texts are saved in blocks, as streams of small token numbers.
-2. Each block sends its distinct n-grams, with their counts in its training texts, to the shards
-   that own them. A frequent n-gram thus costs one entry per block.
-3. Each shard adds the counts up and answers every block in the order in which it asked. These two
-   steps run once per n-gram length, so only one length's shuffle is on disk at a time.
+2. Each block sends its distinct n-grams, with their counts in its training texts, into a
+   `count_exchange`. That combines equal n-grams on the way, so no task hears from all blocks.
+3. The totals come back to every block in the order in which it asked. These two steps run once
+   per n-gram length, so only one length's shuffle is on disk at a time.
 4. Each block builds the part of the backoff automaton that its texts can reach, and walks it.
 
-Nothing is pruned, sampled or broadcast. N-grams are told apart by their shard and 56 bits of a hash.
+Nothing is pruned, sampled or broadcast. N-grams are told apart by up to 64 bits of a hash.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -21,34 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.automaton import END, Automaton, Ngrams
-from tallyworks.llm.batches import (
-    binaries_of,
-    digests_of,
-    from_varints,
-    lists_of,
-    offsets_of,
-    split_words,
-    text_batches,
-    to_varints,
-)
+from tallyworks.llm.batches import digests_of, from_varints, lists_of, offsets_of, split_words, text_batches, to_varints
+from tallyworks.llm.count_exchange import QUESTION, Butterfly, exchange, totals_in
 from tallyworks.llm.rows import doc_id, text_or_empty
-from tallyworks.partitions import in_few_parts, spread, task_count
+from tallyworks.partitions import spread, task_count
 from tallyworks.sources.scratch import scratch_table
 
 ORDER = 3
 # A history's own counts outweigh the shorter history's once it was seen this often.
 STRENGTH = 1000.0
-# A shard is asked for at most about this many n-grams.
-SHARD_NGRAMS = 1 << 21
-# The high bits of a hash pick the shard, and this many of its low bytes are sent there.
-_KEY_BYTES = 7
 
 _BLOCK = (
-    "n_tokens bigint, n_training bigint, doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, "
+    "n_training bigint, doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, "
     "token_hashes binary, stream binary"
 )
-_QUESTION = "shard bigint, block bigint, keys binary, counts binary"
-_ANSWER = "shard bigint, block bigint, counts binary, n_seen bigint"
 _SCORE = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -62,7 +47,6 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spellings = pa.concat_arrays([pa.array([""], words.dictionary.type), words.dictionary.take(by_use)])
         yield pa.record_batch(
             {
-                "n_tokens": [len(stream)],
                 "n_training": [lengths[docs["trains"].to_numpy(zero_copy_only=False)].sum()],
                 "doc_ids": lists_of(docs["doc_id"], [len(docs)]),
                 "trains": lists_of(docs["trains"], [len(docs)]),
@@ -82,58 +66,30 @@ class _Block:
         self.keys = self.ngrams.keys(np.frombuffer(saved["token_hashes"], "<u8"))
 
     def asked(self, length: int) -> np.ndarray:
-        """The n-grams of one length by ascending hash. Shards own ranges of hashes, so they answer in this order."""
+        """The n-grams of one length by ascending hash, the order in which they are asked for and answered."""
         level = self.ngrams.level(length)
         return level.start + np.argsort(self.keys[level])
 
 
-def _ask(length: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(length: int, butterfly: Butterfly, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for saved in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
         block = _Block(saved, length)
         asked = block.asked(length)
-        keys = block.keys[asked]
-        owners = ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
-        offsets = np.flatnonzero(np.diff(owners, prepend=-1, append=n_shards))
-        yield pa.record_batch(
-            {
-                "shard": owners[offsets[:-1]],
-                "block": np.full(len(offsets) - 1, saved["block"]),
-                "keys": binaries_of(keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel(), offsets * _KEY_BYTES),
-                "counts": to_varints(block.ngrams.counts[asked], offsets),
-            }
-        )
-
-
-def _joined(binaries: pa.ChunkedArray) -> bytes:
-    return b"".join(binaries.to_numpy())
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """One shard's totals for every block. The first block's answer also counts those above zero."""
-    sent = np.frombuffer(_joined(questions["keys"]), np.uint8).reshape(-1, _KEY_BYTES)
-    keys, numbers = np.unique(np.pad(sent, ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel(), return_inverse=True)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, numbers, from_varints(_joined(questions["counts"])))
-    n_seen = np.zeros(len(questions), np.int64)
-    n_seen[questions["block"].to_numpy().argmin()] = np.count_nonzero(totals)
-    counts = to_varints(totals[numbers], offsets_of(pc.binary_length(questions["keys"]).to_numpy() // _KEY_BYTES))
-    return pa.table({"shard": questions["shard"], "block": questions["block"], "counts": counts, "n_seen": n_seen})
+        yield butterfly.questions(saved["block"], block.keys[asked], block.ngrams.counts[asked])
 
 
-def _corpus_counts(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
-    """Every shard's answer to every block, for the n-grams of one length."""
-    questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, length, n_shards), _QUESTION)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWER).withColumn("length", F.lit(length))
-    return scratch_table(in_few_parts(answers), free_shuffles=True)
+def _corpus_counts(blocks: DataFrame, length: int, butterfly: Butterfly) -> DataFrame:
+    """The answers to every ``block``, for the n-grams of one length."""
+    questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, length, butterfly), QUESTION)
+    return exchange(butterfly, questions).withColumnRenamed("sender", "block").withColumn("length", F.lit(length))
 
 
 def _score_block(order: int, strength: float, root_mass: float, blocks: pa.Table, answers: pa.Table) -> pa.Table:
     (saved,) = blocks.to_pylist()
-    block, answers = _Block(saved, order), answers.sort_by("shard")
+    block = _Block(saved, order)
     counts = np.empty(len(block.keys), np.int64)
     for length in range(1, order + 1):
-        of_length = answers["counts"].filter(pc.equal(answers["length"], length))
-        counts[block.asked(length)] = from_varints(_joined(of_length))
+        counts[block.asked(length)] = totals_in(answers.filter(pc.equal(answers["length"], length)))
     automaton = Automaton(block.ngrams, counts, root_mass, order, strength)
     starts = offsets_of(saved["lengths"])[:-1]
     return pa.table(
@@ -156,18 +112,18 @@ def score_documents(docs: DataFrame, trains: Column, order: int = ORDER, strengt
     ``n_known`` (tokens seen in training), ``train_tokens`` (of the corpus), and its log10
     probability by single words, ``base_score``, and by the automaton, ``score``.
 
-    Texts count whole and repeated rows each time. Where `trains` is null a row is held out. Without
-    training rows every token is the one unknown word and scores 0. Other columns are ignored.
+    Texts of any length count whole, and repeated rows each time. Where `trains` is null a row is held out.
+    Without training rows every token is the one unknown word and scores 0. Other columns are ignored.
     """
     if order < 1 or strength <= 0:
         raise ValueError("the order and the strength must be positive")
     texts = docs.select(doc_id(), F.coalesce(trains, F.lit(False)).alias("trains"), text_or_empty())
     # Answers refer to a block by position, so blocks are saved: a retried task might cut them elsewhere.
     blocks = scratch_table(texts.mapInArrow(_make_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
-    n_tokens, n_training = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first())
+    n_blocks, n_training = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_training"))).first()
 
-    n_shards = max(math.ceil(n_tokens * order / SHARD_NGRAMS), task_count(docs.sparkSession))
-    by_length = [_corpus_counts(blocks, length, n_shards) for length in range(1, order + 1)]
+    butterfly = Butterfly.sized_for(n_blocks, task_count(docs.sparkSession))
+    by_length = [_corpus_counts(blocks, length, butterfly) for length in range(1, order + 1)]
     root_mass = n_training + 0.5 * ((by_length[0].agg(F.sum("n_seen")).first()[0] or 0) + 1)
     answers = reduce(DataFrame.union, by_length)
 

@@ -198,6 +198,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     A-Z lower-cased. A key of `min_chars` code points that `min_docs` rows hold loses all its lines,
     except in the rows with the largest id among them; a null id is the smallest. Repeated rows count
     separately. Every row is returned. A null or empty text is one empty line and stays as it is.
+    A very long text is handled alone in its batch, and all of its lines count.
     """
     spark, lines = docs.sparkSession, scratch_table(in_few_parts(shared_lines(docs, min_chars)))
     resident_from, n_resident, n_routed = _tiers(lines)

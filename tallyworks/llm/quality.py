@@ -8,80 +8,19 @@ cost. The order changes only the time taken and which rule gets the credit, neve
 import inspect
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.rows import SPACE, WORD, let, text_or_empty, word_count
+from tallyworks.llm.measures import MEASURES, is_long, with_measures_in_pieces
+from tallyworks.llm.rows import boxed, let, text_or_empty, unboxed
 
 _log = logging.getLogger(__name__)
 
-WINDOW_WORDS = 8
 SAMPLE_ROWS = 2000
 
 
-def _matches(pattern: str, text: Column) -> Column:
-    return F.regexp_count(text, F.lit(pattern))
-
-
-def _worded_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-
-def _surplus(values: Column) -> Column:
-    """How many values of an array equal an earlier one."""
-    return F.size(values) - F.size(F.array_distinct(values))
-
-
-def _starts_of_repeats(windows: Column) -> Column:
-    """The places, in order, of the windows that occur more than once."""
-
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def is_repeated(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
-
-        return F.filter(ordered, is_repeated)
-
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    return F.sort_array(let(F.sort_array(numbered), with_equal_neighbour)["start"])
-
-
-def _covered_words(starts: Column) -> Column:
-    """The number of words in windows with these ascending starts."""
-    added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
-    return F.aggregate(added, F.lit(0), lambda total, words: total + words)
-
-
-def _repeated_words(text: Column) -> Column:
-    """The words inside any window of `WINDOW_WORDS` that the text holds twice."""
-
-    def of_windows(windows: Column) -> Column:
-        return F.when(_surplus(windows) > 0, let(_starts_of_repeats(windows), _covered_words))
-
-    def of_words(words: Column) -> Column:
-        def window_at(start: Column) -> Column:
-            return F.concat_ws(" ", *(F.get(words, start + step) for step in range(WINDOW_WORDS)))
-
-        windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_at)
-        return F.when(F.size(words) > WINDOW_WORDS, let(windows, of_windows))
-
-    return F.coalesce(let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words), F.lit(0))
-
-
-MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": word_count,
-    "word_chars": lambda text: F.length(F.regexp_replace(text, SPACE, "")),
-    "n_symbols": partial(_matches, r"[#*$%&|<>]"),
-    "n_capitals": partial(_matches, r"\p{Lu}"),
-    "n_letterless_words": partial(_matches, r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-    "n_lines": lambda text: F.size(_worded_lines(text)),
-    "n_dup_lines": lambda text: let(_worded_lines(text), _surplus),
-    "n_repeat_words": _repeated_words,
-}
-
-
 class Rule(NamedTuple):
     """A named reason to reject. The test's parameters are named for `MEASURES` or the ``text``; null passes."""
 
@@ -199,12 +138,25 @@ def judge(
     get them for free. About `sample_rows` rows decide the order, and every row is judged on its
     whole text. A null text counts as empty and is too short. Rows are judged one by one, so ids,
     repeats and other columns make no difference. An empty table leaves the rules in their order.
+
+    A text of over a megabyte gets the same verdict in bounded memory. All its measures are taken
+    in pieces before the cascade runs, and it is no part of the sample.
     """
-    sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    too_long = is_long(text_or_empty())
+    n_docs, n_long = docs.agg(F.count("*"), F.count_if(too_long)).first()
+    ordinary = docs.where(~too_long) if n_long else docs
+    sample = ordinary.select("text").sample(min(1.0, sample_rows / max(n_docs - n_long, 1)), seed=0)
     cascade = cascade_order(rules, _run_trials(sample, rules), report)
     _log.info("the cascade runs %s", ", ".join(rule.name for rule in cascade))
-    culprit = _first_broken(cascade, {"text": text_or_empty(), **{name: F.col(name) for name in report}})
-    judged = docs.withColumns({name: _measure(name) for name in report}).withColumn("rejected_by", culprit)
+
+    def culprit(known: Collection[str]) -> Column:
+        return _first_broken(cascade, {"text": text_or_empty(), **{name: F.col(name) for name in known}})
+
+    judged = ordinary.withColumns({name: _measure(name) for name in report}).withColumn("rejected_by", culprit(report))
+    if n_long:
+        measured = with_measures_in_pieces(boxed(docs.where(too_long), text=F.col("text")))
+        reported = {name: F.col(name) for name in report}
+        judged = judged.union(unboxed(measured, **reported, rejected_by=culprit(MEASURES)))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 

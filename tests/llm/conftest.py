@@ -6,7 +6,7 @@ from typing import NamedTuple
 import pytest
 from tokenizers import Tokenizer
 
-from tallyworks.llm import batches, hamming, jobs, language_model, line_dedup, mixing, tokens
+from tallyworks.llm import batches, count_exchange, hamming, jobs, line_dedup, measures, mixing, tokens
 from tests.llm.corpus import Row, odd_rows, unruly_rows, write_documents
 from tests.support import small_limits
 
@@ -25,7 +25,9 @@ def tight_limits(spark, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_WORDS", 256)
     monkeypatch.setattr(tokens, "CACHE_BYTES", 5000)
     monkeypatch.setattr(hamming, "TRIE_LEAVES", 8)
-    monkeypatch.setattr(language_model, "SHARD_NGRAMS", 4000)
+    monkeypatch.setattr(count_exchange, "FAN_BITS", 3)
+    monkeypatch.setattr(measures, "LONG_TEXT_BYTES", 30)
+    monkeypatch.setattr(measures, "PIECE_UNITS", 5)
     monkeypatch.setattr(line_dedup, "RESIDENT_KEYS", 2)
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", 2)
     monkeypatch.setattr(mixing, "LEVELS_PER_STAGE", 2)

@@ -5,11 +5,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import automaton, jobs, language_model
+from tallyworks.llm import automaton, count_exchange, jobs, language_model
 from tallyworks.llm.automaton import Automaton, Ngrams
+from tallyworks.llm.count_exchange import Butterfly
 from tests.llm.corpus import ascii_lower, documents, odd_rows, words_of
 from tests.support import assert_rows
 
@@ -68,3 +71,41 @@ def test_the_chances_after_any_history_sum_to_one(history):
 def test_context_helps_on_held_out_documents(spark, sample_dir):
     totals = jobs.backoff_scores(spark, sample_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert totals[1] < totals[0] < 0
+
+
+def test_a_very_long_text_is_scored_whole(spark):
+    rows = [(1, "to be or not to be " * 250_000, "web"), (2, "not to be", "web")]
+    scores = language_model.score_documents(documents(spark, rows), F.col("doc_id") == 1, 2)
+    assert_rows(scores.select("doc_id", "n_tokens", "n_known"), [(1, 1_500_001, 1_500_001), (2, 4, 4)])
+
+
+@pytest.mark.parametrize("n_blocks", [8, 64, 512])
+def test_an_exchange_sends_a_bounded_number_of_rows_from_and_to_every_node(monkeypatch, n_blocks):
+    monkeypatch.setattr(count_exchange, "FAN_BITS", 3)
+    butterfly, chance = Butterfly.sized_for(n_blocks, 4), np.random.default_rng(1)
+    common, *own = chance.integers(1 << 64, size=(n_blocks + 1, 100), dtype=np.uint64)
+    asked = (butterfly.questions(block, np.union1d(common, keys), np.ones(200, int)) for block, keys in enumerate(own))
+    rows = pa.Table.from_batches(asked)
+    for level in range(1, len(butterfly.widths) + 1):
+        nodes = [rows.filter(pc.equal(rows["receiver"], node)) for node in rows["receiver"].unique()]
+        assert len(rows) <= 8 * n_blocks and max(map(len, nodes)) <= 3 * 8
+        assert max(node["keys"].nbytes for node in nodes) <= 3 * 200 * 8
+        if level < len(butterfly.widths):
+            rows = pa.concat_tables(butterfly.relay(level, node) for node in nodes)
+
+
+def test_the_levels_of_an_exchange_grow_with_the_logarithm_of_the_blocks():
+    shapes = [Butterfly.sized_for(n_blocks, 20).widths for n_blocks in (0, 256, 257, 65_536, 25_000_000)]
+    assert shapes == [(5,), (8,), (5, 4), (8, 8), (7, 6, 6, 6)]
+
+
+def test_totals_come_back_through_many_levels(spark):
+    butterfly, chance = Butterfly((2, 1, 2, 1)), np.random.default_rng(2)
+    keys, counts = np.sort(chance.integers(1 << 64, size=500, dtype=np.uint64)), chance.poisson(0.05, (40, 500))
+    held = (counts > 0) | (chance.random((40, 500)) < 0.3)
+    asked = (butterfly.questions(block, keys[own], counts[block, own]) for block, own in enumerate(held))
+    answers = count_exchange.exchange(butterfly, spark.createDataFrame(pa.Table.from_batches(asked))).toArrow()
+    assert pc.sum(answers["n_seen"]).as_py() == np.count_nonzero(counts.sum(axis=0)) < 500
+    for block, own in enumerate(held):
+        totals = count_exchange.totals_in(answers.filter(pc.equal(answers["sender"], block)))
+        assert totals.tolist() == counts.sum(axis=0)[own].tolist()

@@ -1,13 +1,19 @@
 """The cascade of quality rules."""
 
+import json
+import random
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
+from textwrap import dedent
 
 from pyspark.sql import functions as F
 
-from tallyworks.llm import jobs, quality
+from tallyworks.llm import jobs, measures, quality
 from tallyworks.llm.quality import Rule, Trial
-from tests.llm.corpus import numbered, prose, words_of
-from tests.support import assert_rows
+from tests.llm.corpus import numbered, prose, words_of, write_documents
+from tests.support import assert_rows, rows_of
 
 
 def plain_verdict(text: str) -> tuple:
@@ -33,6 +39,32 @@ def test_measures_and_verdicts_match_plain_python(spark, corpus):
     assert_rows(jobs.quality_cascade(spark, corpus.folder), expected)
 
 
+def test_measures_taken_in_pieces_equal_those_taken_in_a_row(spark, monkeypatch):
+    chance = random.Random(1)
+    parts = ["a ", "a ", "a ", "a\n", "É# ", "\n\n", " \t", "7\r\n", "\U0001f600"]
+    docs = numbered(spark, *("".join(chance.choices(parts[: 4 + n % 6], k=n % 70)) for n in range(400)))
+    in_rows = rows_of(quality.judge(docs, [], list(measures.MEASURES)))
+    monkeypatch.setattr(measures, "LONG_TEXT_BYTES", 0)
+    monkeypatch.setattr(measures, "PIECE_UNITS", 3)
+    assert_rows(quality.judge(docs, [], list(measures.MEASURES)), in_rows)
+
+
+def test_a_text_of_34_megabytes_is_judged_exactly_with_a_small_heap(tmp_path):
+    lines = [" ".join(f"w{number:06x}" for number in range(start, start + 10)) for start in range(0, 4_000_000, 10)]
+    text = "\n".join(lines + lines[:30_000])
+    script = f"""
+        import json
+        from tallyworks.llm import jobs
+        from tallyworks.session import build_session
+        spark = build_session("local[2]", {{"spark.driver.memory": "1800m", "spark.sql.shuffle.partitions": "4"}})
+        print(json.dumps(jobs.quality_cascade(spark, {write_documents(tmp_path, [(1, text, "web")])!r}).collect()))
+    """
+    command, root = [sys.executable, "-c", dedent(script)], Path(__file__).parents[2]
+    run = subprocess.run(command, cwd=root, capture_output=True, timeout=600)
+    assert len(text) > 34_000_000 and run.returncode == 0, run.stderr[-2000:]
+    assert json.loads(run.stdout.splitlines()[-1]) == [[1, 4_300_000, 7 * 4_300_000, 0, 30_000, 600_000, False, True]]
+
+
 def test_each_rule_rejects_its_own_kind_of_junk(spark):
     clean = prose(1, 60)
     junk = {
