@@ -59,10 +59,11 @@ def mix_recipe() -> mixing.Recipe:
     return mixing.Recipe(mixing.cycled_weights(5, 2, 1), volume=1.5, max_epochs=2)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, shuffle_seed: int | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with the checksum of its ids."""
     pieces = packing.token_pieces(docs, word_vocabulary(tokenizer_dir), SEQUENCE_TOKENS)
-    return in_few_parts(packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS))
+    checksums = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return in_few_parts(packing.pack(checksums, SEQUENCE_TOKENS, shuffle_seed))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

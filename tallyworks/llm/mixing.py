@@ -29,6 +29,7 @@ from tallyworks.sources.scratch import scratch_table
 LEVELS_PER_STAGE = 12
 # A prime above any source's number of blocks, so multiplying by it permutes them.
 _STRIDE = 1_000_000_000_039
+_PLACES = ["epoch", "shard", "position"]
 
 
 @dataclass(frozen=True)
@@ -218,15 +219,23 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
     )
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, *, with_places: bool = True) -> DataFrame:
-    """The rows of `docs`, each as often as `plan_mix` takes it, with every shard whole and in order.
-
-    `with_places` adds the ``epoch``, ``shard`` and ``position`` of each copy.
-    """
-    places = ["epoch", "shard", "position"]
+def _copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each boxed row once for every draw of it. A text is shuffled once, however often it is drawn."""
     plan = plan_mix(docs, recipe)
-    copies = plan.draws.groupBy("key").agg(F.collect_list(F.struct(*places)).alias("copies"))
+    copies = plan.draws.groupBy("key").agg(F.collect_list(F.struct(*_PLACES)).alias("copies"))
     taken = HotKeyLookup(copies.join(plan.documents.select("key", "n_rows"), "key"), ["key"], "n_rows")
-    mixed = taken.attach(boxed(docs, key=_mix_key())).select("row", F.inline("copies"))
-    in_order = spread(mixed, "shard").sortWithinPartitions("shard", "position")
-    return unboxed(in_order, **{name: F.col(name) for name in places if with_places})
+    return taken.attach(boxed(docs, key=_mix_key())).select("row", F.inline("copies"))
+
+
+def drawn_rows(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows of `docs`, whole at any length, each as often as `plan_mix` takes it and with its copies beside it.
+
+    This spares `mix_sources`' second shuffle where a later step, such as packing, decides the order.
+    """
+    return unboxed(_copies(docs, recipe))
+
+
+def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The `drawn_rows` with each copy's ``epoch``, ``shard`` and ``position``, every shard whole and in order."""
+    in_order = spread(_copies(docs, recipe), "shard").sortWithinPartitions("shard", "position")
+    return unboxed(in_order, **{name: F.col(name) for name in _PLACES})

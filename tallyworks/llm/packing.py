@@ -3,47 +3,57 @@
 Spark counts the pieces of each length. The plan made from that histogram reserves numbered slots
 for every length. Spark then numbers the pieces within their lengths, and each finds its slot by
 arithmetic, so no task ever sees more than its own share of the pieces.
+
+Copies of a piece, as a mix has them, are equally long and would land side by side. When shuffling,
+they are dealt into lanes that are packed apart, and the sequences of all lanes are then permuted.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import quotient
-from tallyworks.llm.batches import binaries_of, offsets_of, text_batches
+from tallyworks.llm.batches import binaries_of, lists_of, offsets_of, text_batches
 from tallyworks.llm.patterns import Layout, plan_layouts
-from tallyworks.llm.rows import boxed, doc_id, text_or_empty, unboxed
+from tallyworks.llm.rows import boxed, doc_id, let, text_or_empty, unboxed
 from tallyworks.llm.tokens import Encode, Vocabulary
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import Sequences, row_number
-from tallyworks.partitions import task_count
+from tallyworks.partitions import in_few_parts, task_count
 from tallyworks.sources.scratch import scratch_table
 
+# Up to this many copies of a piece never share a sequence. Each lane may end in a sequence that isn't full.
+MOST_LANES = 16
+
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOT_FIELDS = ["length", "first", "stop", "each", "first_sequence", "offset"]
+_CLASS = ["lane", "length"]
+_SLOT_FIELDS = ["first", "stop", "each", "first_sequence", "offset"]
 
 
 def _cut(encode: Encode, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_batches(batches):
-        ids, sizes = encode(docs["text"])
+        texts = docs["text"].dictionary_encode()
+        ids, sizes = encode(texts.dictionary)
         n_pieces = -(-sizes // capacity)
-        rows = np.arange(len(docs)).repeat(n_pieces)
-        piece = np.arange(len(rows)) - offsets_of(n_pieces)[rows]
-        lengths = np.minimum(sizes[rows] - piece * capacity, capacity)
-        yield pa.record_batch(
+        owners = np.arange(len(sizes)).repeat(n_pieces)
+        piece = np.arange(len(owners)) - offsets_of(n_pieces)[owners]
+        lengths = np.minimum(sizes[owners] - piece * capacity, capacity)
+        distinct = pa.record_batch(
             {
-                "doc_id": docs["doc_id"].take(rows),
                 "piece": piece.astype(np.int32),
                 "start": piece * capacity,
                 "length": lengths,
                 "ids": binaries_of(ids, offsets_of(lengths)),
             }
         )
+        of_rows = lists_of(np.arange(len(owners)), n_pieces).take(texts.indices)
+        doc_ids = docs["doc_id"].take(of_rows.value_parent_indices())
+        yield distinct.take(of_rows.flatten()).add_column(0, "doc_id", doc_ids)
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -51,7 +61,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
 
     A piece has ``doc_id``, ``piece`` from 0, ``start`` (its document's ids before it), ``length`` and
     ``ids``, as little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every
-    row gets pieces, whatever its id and however often it is repeated. Other columns are ignored.
+    row gets pieces, whatever its id and however often it is repeated, but copies that lie together
+    are encoded once. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("the capacity must be at least 1")
@@ -59,44 +70,83 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     return docs.select(doc_id(), text_or_empty()).mapInArrow(partial(_cut, encode, capacity), _PIECE)
 
 
-def _slots(layouts: list[Layout]) -> pa.Table:
-    """A row per part of a layout: the pieces ``first`` up to ``stop`` of its length go there, ``each`` at a time."""
-    rows, used, first_sequence = [], Counter(), 0
-    for parts, repeats in layouts:
-        offset = 0
-        for length, each in parts:
-            rows.append((length, used[length], used[length] + each * repeats, each, first_sequence, offset))
-            used[length] += each * repeats
-            offset += each * length
-        first_sequence += repeats
-    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOT_FIELDS)).T.copy()), _SLOT_FIELDS)
+def _slots(lanes: Mapping[int, list[Layout]]) -> tuple[pa.Table, int]:
+    """A row per part of a layout, and the number of sequences.
+
+    The pieces ``first`` up to ``stop`` of the part's lane and length go there, ``each`` at a time.
+    """
+    rows, first_sequence, names = [], 0, [*_CLASS, *_SLOT_FIELDS]
+    for lane, layouts in sorted(lanes.items()):
+        used = Counter()
+        for parts, repeats in layouts:
+            offset = 0
+            for length, each in parts:
+                rows.append((lane, length, used[length], used[length] + each * repeats, each, first_sequence, offset))
+                used[length] += each * repeats
+                offset += each * length
+            first_sequence += repeats
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T.copy()), names), first_sequence
+
+
+def permuted(number: Column, count: int, seed: int) -> Column:
+    """A seeded permutation of the numbers below `count`, which needs no sort.
+
+    It is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012): each round pairs the numbers up at
+    random, and tosses a coin for every pair.
+    """
+    size = F.lit(max(count, 1))
+
+    def perhaps_swapped(own: Column, turn: Column) -> Column:
+        def tossed(partner: Column) -> Column:
+            return F.when(F.xxhash64(F.lit(seed), turn, F.greatest(own, partner)) < 0, partner).otherwise(own)
+
+        return let(F.pmod(F.shiftright(F.xxhash64(F.lit(seed), turn), 1) - own, size), tossed)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(2 * count.bit_length() + 8)), number, perhaps_swapped)
+
 
+def _in_lanes(rows: DataFrame, seed: int) -> DataFrame:
+    """Deal the copies of each row, which share their ``lot``, into different lanes, and give each its own lot."""
+    saved = scratch_table(rows.withColumn("place", F.monotonically_increasing_id()))
+    copies = Sequences.by_position(saved, ["lot"], "place").with_columns(copy=row_number())
+    numbered = scratch_table(in_few_parts(copies.rows))
+    n_lanes = F.lit(min(numbered.agg(F.max("copy")).first()[0] or 1, MOST_LANES))
+    lane = (F.pmod("lot", n_lanes) + F.col("copy")) % n_lanes
+    return numbered.withColumns({"lane": lane, "lot": F.xxhash64(F.lit(seed), "lot", "copy")})
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+
+def pack(pieces: DataFrame, capacity: int, shuffle_seed: int | None = None) -> DataFrame:
     """Give every row with a ``length`` a ``sequence_id`` from 0 and a gapless ``offset`` in that sequence.
 
     Other columns are passed on, and repeated rows each get a place of their own. A row whose length
     is null or not from 1 to `capacity` can't be packed and gets nulls. Rows of equal length take
     their slots in the order of a hash of their contents.
+
+    With a `shuffle_seed` the ids are an order to train in: sequences follow one another at random,
+    and repeated rows lie no closer than by chance.
     """
     spark, length = pieces.sparkSession, F.col("length")
     rows = boxed(pieces, length=F.when(length.between(1, capacity), length).otherwise(0).cast("bigint"))
-    rows = scratch_table(rows.withColumn("lot", F.xxhash64(F.to_json("row"))))
-    histogram = dict(rows.where(length > 0).groupBy("length").count().collect())
-
-    slots = spark.createDataFrame(_slots(plan_layouts(histogram, capacity)))
-    by_length = slots.coalesce(1).groupBy("length").agg(
-        F.collect_list(F.struct(*_SLOT_FIELDS[1:])).alias("slots"), F.max("stop").alias("n")
+    rows = rows.withColumns({"lot": F.xxhash64(F.to_json("row")), "lane": F.lit(0).cast("bigint")})
+    rows = scratch_table(rows) if shuffle_seed is None else _in_lanes(rows, shuffle_seed)
+    histograms = defaultdict(dict)
+    for lane, size, count in rows.where(length > 0).groupBy(*_CLASS).count().collect():
+        histograms[lane][size] = count
+
+    slots, n_sequences = _slots({lane: plan_layouts(histogram, capacity) for lane, histogram in histograms.items()})
+    by_class = spark.createDataFrame(slots).coalesce(1).groupBy(*_CLASS).agg(
+        F.collect_list(F.struct(*_SLOT_FIELDS)).alias("slots"), F.max("stop").alias("n")
     )
     # Full pieces and copies make some lengths very common, so each length is numbered in buckets.
     bucket = F.shiftright("lot", 64 - task_count(spark).bit_length())
-    numbered = Sequences.by_block(rows, ["length"], ["lot"], bucket).with_columns(number=row_number()).rows
+    numbered = Sequences.by_block(rows, _CLASS, ["lot"], bucket).with_columns(number=row_number()).rows
     number, slot = F.col("number") - 1, F.col("slot")
     own_slot = F.get(F.filter("slots", lambda one: (one["first"] <= number) & (number < one["stop"])), 0)
-    placed = Lookup(by_length, ["length"], "n").attach(numbered, keep_unmatched=True).withColumn("slot", own_slot)
+    placed = Lookup(by_class, _CLASS, "n").attach(numbered, keep_unmatched=True).withColumn("slot", own_slot)
+    sequence = slot["first_sequence"] + quotient(number - slot["first"], slot["each"])
     return unboxed(
         placed,
-        sequence_id=slot["first_sequence"] + quotient(number - slot["first"], slot["each"]),
+        sequence_id=sequence if shuffle_seed is None else permuted(sequence, n_sequences, shuffle_seed),
         offset=slot["offset"] + (number - slot["first"]) % slot["each"] * length,
     )
 

@@ -3,12 +3,14 @@
 import math
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyworks.llm import jobs, packing, patterns
 from tests.llm.corpus import documents, odd_rows
@@ -86,3 +88,35 @@ def test_rows_that_cannot_be_packed_get_nulls(spark):
     packed = packing.pack(pieces, 10).collect()
     assert Counter(row.length for row in packed if row.sequence_id is None) == Counter(lengths[:4])
     assert assert_gapless([row for row in packed if row.sequence_id is not None], 10) == 16
+
+
+@pytest.mark.parametrize("count", [1, 2, 1000])
+def test_sequence_numbers_are_permuted_by_the_seed(spark, count):
+    orders = spark.range(count).select(*(packing.permuted(F.col("id"), count, seed) for seed in (0, 1))).collect()
+    first, second = np.array(orders).T
+    assert sorted(first) == sorted(second) == list(range(count))
+    assert np.sum(first == second) < 10 and np.sum(np.abs(np.diff(first)) == 1) < 10
+
+
+def test_shuffled_copies_lie_no_closer_than_by_chance(spark, as_if_large):
+    lengths = np.random.default_rng(0).integers(1, 300, 2000).tolist()
+    rows = [(name, length) for name, length in enumerate(lengths) for _ in range(1 + name % 3)]
+    packed = packing.pack(spark.createDataFrame(rows, "name int, length int"), 512, shuffle_seed=7).collect()
+    n_sequences, homes = assert_gapless(packed, 512), defaultdict(list)
+    assert sorted(row[:2] for row in packed) == rows and n_sequences <= sum(row[1] for row in rows) / 512 * 1.005 + 3
+    for row in packed:
+        homes[row.name].append(row.sequence_id)
+    gaps = np.array([abs(a - b) for sequences in homes.values() for a, b in combinations(sequences, 2)])
+    assert gaps.min() > 0 and np.sum(gaps <= 10) < 1.5 * len(gaps) * 21 / n_sequences
+    assert gaps.mean() == pytest.approx(n_sequences / 3, rel=0.1)
+
+
+def test_copies_that_lie_together_are_encoded_once():
+    def encode(texts):
+        assert texts.to_pylist() == ["abcde", "f"]
+        return np.arange(6, dtype="<u4"), np.array([5, 1])
+
+    docs = pa.record_batch({"doc_id": [1, 1, 2, 3], "text": ["abcde", "abcde", "f", "abcde"]})
+    (pieces,) = packing._cut(encode, 3, iter([docs]))
+    found = [(row["doc_id"], row["start"], *np.frombuffer(row["ids"], "<u4")) for row in pieces.to_pylist()]
+    assert found == [*[(1, 0, 0, 1, 2), (1, 3, 3, 4)] * 2, (2, 0, 5), (3, 0, 0, 1, 2), (3, 3, 3, 4)]

@@ -1,6 +1,7 @@
 """The stages from raw documents to packed sequences."""
 
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
@@ -25,6 +26,15 @@ def test_every_stage_takes_effect(spark):
     assert {row.doc_id for row in trimmed} - {row.doc_id for row in distinct} == {41, 42}
     assert Counter(row.source for row in mixed)["a"] == 2 * Counter(row.source for row in distinct)["a"]
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) == len(packed)
+    assert len(list(groupby(row.doc_id for row in mixed))) == len({row.doc_id for row in mixed})
+
+
+def test_a_very_long_text_passes_through_all_stages_whole(spark, tmp_path, token_ids):
+    text = prose(1, 200_000)
+    pieces = corpus_pipeline.run(spark, write_documents(tmp_path, [(1, text, "web"), (2, text, "web")])).collect()
+    assert len(text) > 1 << 20 and {row.doc_id for row in pieces} == {1}
+    assert sum({row.piece: row.length for row in pieces}.values()) == len(token_ids(text))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
