@@ -2,6 +2,7 @@
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the
 session's shared folder and read back, so a lost executor never repeats an earlier stage.
+All stages pass other columns on or ignore them, take repeated rows, and turn no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,18 @@ from tallyworks.sources.scratch import scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, null and empty texts among them."""
+    """Drop the documents that break a quality rule, null and empty texts among them.
+
+    A very long text is judged whole, from measures that are taken in pieces.
+    """
     return quality.keep_good(docs)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines. Every row stays, and a shortened text's ``n_chars`` is brought up to date."""
+    """Remove boilerplate lines. Every row stays, and a shortened text's ``n_chars`` is brought up to date.
+
+    Null and empty texts stay as they are, and every line of a very long text is looked up.
+    """
     limit_arrow_batches(spark)
     cleaned = line_dedup.drop_common_lines(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     changed = {"text": F.col("text")}
@@ -30,20 +37,30 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each SimHash group. Texts without words are one group."""
+    """Keep one row, that of the smallest id, of each SimHash group. Texts without words are one group.
+
+    A very long text's fingerprint comes from all its shingles.
+    """
     limit_arrow_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows to meet the sources' targets. Copies keep their id; texts without words go."""
-    return mixing.mix_sources(docs, jobs.mix_recipe(), with_places=False)
+    """Repeat or leave out rows to meet the sources' targets. Copies keep their id; texts without words go.
+
+    A very long text is taken whole or not at all. Copies lie side by side, so the next stage encodes them once.
+    """
+    return mixing.drawn_rows(docs, jobs.mix_recipe())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row of the mix, each copy on its own, in sequences. A null text is the end id alone."""
+    """Place every row of the mix, each copy on its own, in sequences. A null text is the end id alone.
+
+    A very long text is cut into full pieces and a rest. Ascending sequence ids are the order to train
+    in: they are shuffled with the mix's seed, and the copies of a piece lie no closer than by chance.
+    """
     limit_arrow_batches(spark)
-    return jobs.packed_pieces(docs)
+    return jobs.packed_pieces(docs, shuffle_seed=jobs.mix_recipe().seed)
 
 
 STAGES = [
