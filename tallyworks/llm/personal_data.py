@@ -5,7 +5,7 @@ does a local parser look closer, to find the value's two ends and to validate it
 """
 
 from collections import defaultdict
-from functools import cache, partial
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -21,7 +21,6 @@ _SPANS = "array<struct<kind string, start int, end int>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
-@cache
 def _automaton() -> ahocorasick.Automaton:
     """Maps each anchor to how far back it starts and to the kinds that it may be part of."""
     kinds_of = defaultdict(list)
@@ -35,10 +34,13 @@ def _automaton() -> ahocorasick.Automaton:
     return automaton
 
 
+_AUTOMATON = _automaton()
+
+
 def personal_spans(text: str) -> list[tuple[str, int, int]]:
     """The kind, start and end of each finding in one text, as `find_personal_data` describes them."""
     found, ends = [], [0] * len(_KINDS)
-    for last, (back, numbers) in _automaton().iter(skeleton(text)):
+    for last, (back, numbers) in _AUTOMATON.iter(skeleton(text)):
         for number in numbers:
             if last - back >= ends[number] and (match := _KINDS[number].parser(text, last - back, ends[number])):
                 start, ends[number], is_valid = match
