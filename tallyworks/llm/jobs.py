@@ -134,9 +134,13 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model learnt from four fifths of them, picked by a checksum of the id."""
+    """Score every document with a model learnt from four fifths of them, picked by a checksum of the id.
+
+    A ``score`` mostly tells a text's length, so texts are best compared by their ``perplexity`` per token.
+    """
     trains = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_EVERY != 1
-    return language_model.score_documents(load_documents(spark, data_dir), trains)
+    scores = language_model.score_documents(load_documents(spark, data_dir), trains)
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -118,7 +118,7 @@ chances AS (
     FROM counted
 )
 SELECT doc_id, NOT trains AS held_out, count(*) AS n_tokens, count(*) FILTER (unigram > 0) AS n_known, train_tokens,
-    sum(log10(alone)) AS base_score, sum(log10(after_two)) AS score
+    sum(log10(alone)) AS base_score, sum(log10(after_two)) AS score, pow(10, -score / n_tokens) AS perplexity
 FROM chances
 GROUP BY row_no, doc_id, trains, train_tokens
 """

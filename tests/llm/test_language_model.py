@@ -48,7 +48,7 @@ def test_the_report_matches_the_formula(spark, corpus):
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 != 1
 
     expected = plain_scores(corpus.rows, trains, language_model.ORDER, language_model.STRENGTH)
-    assert_rows(jobs.backoff_scores(spark, corpus.folder), expected)
+    assert_rows(jobs.backoff_scores(spark, corpus.folder), [(*row, 10 ** (-row[6] / row[2])) for row in expected])
 
 
 @pytest.mark.parametrize("order, below", [(1, 300), (2, 300), (3, 300), (5, 300), (3, -100)])
