@@ -11,12 +11,14 @@ name that it reaches. Strings, comments and blocks may hold code of their own, a
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress
 from typing import NamedTuple
 
-from tallyworks.llm.lexer import BARE, BLOCK, COMMENT, SETTING, STRING, URL_PASSWORD, Token, tokens_of, unescaped
+from tallyworks.llm.lexer import BARE, BLOCK, COMMENT, SETTING, STRING, URL_PASSWORD, Tokens, tokens_of, unescaped
 
 # These patterns run over the kinds of tokens, one character each; see `lexer`.
 _TARGET = re.compile(
@@ -90,9 +92,10 @@ class Literal(NamedTuple):
     score: float
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Assignment:
     name: str
+    number: int = 0
     spans: list[tuple[int, int]] = field(default_factory=list)
     constants: list["_Assignment"] = field(default_factory=list)
     length: int = 0
@@ -103,9 +106,10 @@ class _Assignment:
 class _Parser:
     """The assignments among the tokens of one text, which are referred to by their numbers."""
 
-    def __init__(self, text: str, tokens: list[Token]):
-        self._text, self._tokens = text, [token for token in tokens if token.kind != COMMENT]
-        self._kinds = "".join(token.kind for token in self._tokens)
+    def __init__(self, text: str, tokens: Tokens):
+        self._text, self._kinds = text, tokens.kinds.replace(COMMENT, "")
+        is_code = bytes(kind != COMMENT for kind in tokens.kinds)
+        self._starts, self._ends = (array("i", compress(places, is_code)) for places in (tokens.starts, tokens.ends))
         self._known: dict[str, _Assignment] = {}
 
     def assignments(self) -> Iterator[_Assignment]:
@@ -113,7 +117,7 @@ class _Parser:
         previous, previous_value = _Assignment(""), range(0)
         for target in _TARGET.finditer(self._kinds):
             for name, value in self._pairs(target):
-                assignment = _Assignment(name)
+                assignment = _Assignment(name, previous.number + 1)
                 if name.lower() == "value" and previous.name.lower() in ("name", "key") and previous_value:
                     # The field before it only held this one's name.
                     assignment.name, previous.spans = self._spelling(previous_value[0]), []
@@ -125,7 +129,7 @@ class _Parser:
                 yield assignment
 
     def _spelling(self, number: int) -> str:
-        return self._text[self._tokens[number].start : self._tokens[number].end]
+        return self._text[self._starts[number] : self._ends[number]]
 
     def _names(self, target: re.Match, group: str) -> list[str]:
         return [self._spelling(at).lstrip("-$@") for at in range(*target.span(group)) if self._kinds[at].isalpha()]
@@ -170,7 +174,7 @@ class _Parser:
     def _read(self, value: range, assignment: _Assignment) -> None:
         """Add a value's literals and constants to the assignment."""
         for number in value:
-            (kind, start, end), spelling = self._tokens[number], self._spelling(number)
+            kind, spelling = self._kinds[number], self._spelling(number)
             if kind in (STRING, BLOCK, URL_PASSWORD):
                 names = ["".join(found) for found in _INTERPOLATED.findall(spelling)]
                 is_literal = bool(_INTERPOLATED.sub("", spelling))
@@ -179,7 +183,8 @@ class _Parser:
                 # A constant may be reached through its class or module.
                 names = [name if name in self._known else name.rpartition(".")[2] for name in names]
                 is_literal = kind.isalpha() and names[0] not in self._known and self._is_literal(number, spelling)
-            assignment.spans += [(start, end)] * is_literal
+            if is_literal:
+                assignment.spans.append((self._starts[number], self._ends[number]))
             assignment.constants += [self._known[name] for name in names if name and name in self._known]
         length = sum(end - start for start, end in assignment.spans) + sum(one.length for one in assignment.constants)
         assignment.length = min(length, _LONGEST_VALUE)
@@ -213,8 +218,14 @@ def _plausibility(literal: str, value_length: int, name: str) -> float:
     return (0.5 + 0.5 * randomness) * (0.4 if is_prose else 1.0)
 
 
-def _own_literals(text: str, tokens: list[Token]) -> Iterator[Literal]:
-    for assignment in reversed(list(_Parser(text, tokens).assignments())):
+def _own_literals(text: str, tokens: Tokens) -> Iterator[Literal]:
+    """Only sensitive assignments and the constants behind them are kept. The latest hand their target back first."""
+    waiting, reached = [one for one in _Parser(text, tokens).assignments() if sensitivity(one.name)], set()
+    while waiting:
+        if (assignment := waiting.pop()) not in reached:
+            reached.add(assignment)
+            waiting += assignment.constants
+    for assignment in sorted(reached, key=lambda one: -one.number):
         own = (sensitivity(assignment.name), assignment.length, assignment.name)
         weight, length, name = best = max(assignment.target, own)
         for constant in assignment.constants:
@@ -231,7 +242,7 @@ def scored_literals(text: str, depth: int = 0) -> Iterator[Literal]:
     tokens = list(tokens_of(text, with_regions=depth < _REGION_DEPTH))
     yield from _own_literals(text, tokens)
     nesting = (STRING, COMMENT, BLOCK, BARE, SETTING) if depth < _REGION_DEPTH else (STRING,)
-    for kind, start, end in tokens:
+    for kind, start, end in zip(*tokens):
         if kind in nesting and end - start > MIN_VALUE_CHARS and _has_cue(body := text[start:end]):
             inner, place_of = unescaped(body) if kind == STRING else (body, int)
             for found in scored_literals(inner, depth + (kind != STRING)):

@@ -6,6 +6,7 @@ stretch of text is searched twice for the same end, and the time is linear.
 """
 
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -18,12 +19,12 @@ ASSIGN, APPEND, JOIN, OTHER = "=", "a", "+", "?"
 BARE, SETTING = "b", "c"
 
 
-class Token(NamedTuple):
-    """A kind and a span. That of a string or comment leaves out its delimiters."""
+class Tokens(NamedTuple):
+    """Each token's kind and span, in nine bytes. The span of a string or comment leaves out its delimiters."""
 
-    kind: str
-    start: int
-    end: int
+    kinds: str
+    starts: array
+    ends: array
 
 
 _CODE = re.compile(
@@ -56,6 +57,7 @@ _BODIES = {
         ("<!--", r"(?:[^-]++|-(?!->))*+", "-->"),
     ]
 }
+_KINDS = {"line": "\n", "declarator": DECLARATOR, "password": URL_PASSWORD}
 _OPERATORS = {":": ":", "+=": APPEND}
 _SIGNS = {**{sign: sign for sign in ",;()[]{}"}, **dict.fromkeys("+.|", JOIN)}
 
@@ -71,50 +73,58 @@ _ESCAPE = re.compile(r"""\\([\\"'`/nrt])""")
 _ESCAPED = {"n": "\n", "r": "\r", "t": "\t"}
 
 
-def tokens_of(text: str, *, with_regions: bool = True) -> Iterator[Token]:
-    """The tokens of a text, between two line ends. Without regions, comments and blocks are read as code."""
+def _scan(text: str, with_regions: bool) -> Iterator[tuple[str, int, int]]:
     at, name_start, unclosed = 0, 0, dict.fromkeys(_BODIES, 0)
-    yield Token("\n", 0, 0)
+    yield "\n", 0, 0
     while at < len(text):
         found, value = _CODE.match(text, at), None
         group, at = found.lastgroup, found.end()
         spelling, (start, end) = found[group], found.span(group)
         if group == "word":
             name_start = start
-            yield Token(WORD, start, end)
+            yield WORD, start, end
         elif group == "quote" or group == "comment" and with_regions:
             body = start >= unclosed[spelling] and _BODIES[spelling].match(text, at)
             if body and body["closing"] is not None:
                 at = body.end()
-                yield Token(STRING if group == "quote" else COMMENT, *body.span("body"))
+                yield STRING if group == "quote" else COMMENT, *body.span("body")
             else:
                 unclosed[spelling] = body.end() if body else unclosed[spelling]
-                yield Token(OTHER, start, end)
+                yield OTHER, start, end
         elif group == "operator":
-            yield Token(_OPERATORS.get(spelling, ASSIGN), start, end)
+            yield _OPERATORS.get(spelling, ASSIGN), start, end
             if spelling == ":" and with_regions and (block := _BLOCK.match(text, at)):
                 at = block.end()
-                yield Token(BLOCK, *block.span(2))
+                yield BLOCK, *block.span(2)
             else:
                 value = (SETTING, _SETTING) if _SETTING_NAME.fullmatch(text, name_start, at) else (BARE, _BARE)
             name_start = at
         elif group in ("macro", "tag"):
-            yield from (Token(WORD, start, end), Token(ASSIGN, end, end))
+            yield from ((WORD, start, end), (ASSIGN, end, end))
             value = SETTING, _BARE
         elif group == "item":
-            yield from (Token("\n", start, start), Token("-", start, end))
+            yield from (("\n", start, start), ("-", start, end))
             value = BARE, _BARE
         else:
-            kinds = {"line": "\n", "declarator": DECLARATOR, "password": URL_PASSWORD}
-            yield Token(kinds.get(group) or _SIGNS.get(spelling, OTHER), start, end)
+            yield _KINDS.get(group) or _SIGNS.get(spelling, OTHER), start, end
         if value and (unquoted := value[1].match(text, at)):
             at = unquoted.end()
-            yield Token(value[0], *unquoted.span(1))
-    yield Token("\n", at, at)
+            yield value[0], *unquoted.span(1)
+    yield "\n", at, at
+
+
+def tokens_of(text: str, *, with_regions: bool = True) -> Tokens:
+    """The tokens of a text, between two line ends. Without regions, comments and blocks are read as code."""
+    kinds, starts, ends = bytearray(), array("i"), array("i")
+    for kind, start, end in _scan(text, with_regions):
+        kinds.append(ord(kind))
+        starts.append(start)
+        ends.append(end)
+    return Tokens(kinds.decode(), starts, ends)
 
 
 def unescaped(body: str) -> tuple[str, Callable[[int], int]]:
     """A string's body without its escapes, and a function from a place in that to the place in the body."""
-    shortened = [escape.start() - earlier for earlier, escape in enumerate(_ESCAPE.finditer(body))]
+    shortened = array("i", (escape.start() - earlier for earlier, escape in enumerate(_ESCAPE.finditer(body))))
     plain = _ESCAPE.sub(lambda escape: _ESCAPED.get(escape[1], escape[1]), body)
     return plain, lambda place: place + bisect_left(shortened, place)
