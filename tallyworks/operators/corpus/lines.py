@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import text_lines
 from tallyworks.operators.ordered import Sequences, running_sum, whole_sum
-
-_BYTE_ORDER_MARK = "\ufeff"
+from tallyworks.sources.listing import path_part
+from tallyworks.sources.text_files import BYTE_ORDER_MARK
 
 
 def _start_offsets(lengths: pa.Array) -> pa.Array:
@@ -42,12 +42,13 @@ def corpus_lines(corpus: DataFrame) -> DataFrame:
 
 def split_corpus_lines(short_files: DataFrame, pieces: DataFrame) -> DataFrame:
     """`corpus_lines` of a folder whose long files were read in splits. No task holds more than a split."""
-    text = F.concat(F.make_valid_utf8("piece"), F.lit("\n"))
-    placed = Sequences.by_block(pieces, ["file_name"], ["read_order"], F.col("split")).with_columns(
-        before=running_sum(F.octet_length(text), include_own=False), bytes_read=whole_sum(F.octet_length("piece") + 1)
+    text, name = F.concat("line", F.lit("\n")), path_part(F.col("path"), -1)
+    named = pieces.withColumns({"file_name": name, "read_order": F.monotonically_increasing_id()})
+    placed = Sequences.by_block(named, ["file_name"], ["read_order"], F.col("split")).with_columns(
+        before=running_sum(F.octet_length(text), include_own=False), bytes_read=whole_sum(F.col("n_bytes"))
     )
     # Only a file whose byte-order mark was dropped is longer than its pieces with a line feed each.
-    mark, before = F.when(F.col("file_size") > F.col("bytes_read"), _BYTE_ORDER_MARK).otherwise(""), F.col("before")
+    mark, before = F.when(F.col("file_size") > F.col("bytes_read"), BYTE_ORDER_MARK).otherwise(""), F.col("before")
     marked = F.when(before == 0, F.concat(mark, text)).otherwise(text)
     start = F.when(before == 0, 0).otherwise(before + F.octet_length(mark))
     return corpus_lines(short_files).unionByName(_lines(placed.rows, marked, start))

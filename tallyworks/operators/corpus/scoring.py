@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import is_finite
-from tallyworks.functions.text import Tokenizer, whitespace_tokens
+from tallyworks.functions.text import Tokenizer, split_at_spaces, whitespace_tokens
 from tallyworks.operators.lookup import Lookup
 from tallyworks.sources.scratch import scratch_table
 
@@ -69,6 +69,13 @@ def term_counts(
     )
 
 
+def line_term_counts(lines: DataFrame, tokenizer: Tokenizer = split_at_spaces) -> DataFrame:
+    """``word_count`` per document and ``word``, for documents that come as a row per ``line`` and fit no row."""
+    document = lines.drop("line").columns
+    words = lines.select(*document, F.explode_outer(tokenizer(F.col("line"))).alias("word"))
+    return words.where(F.col("word").isNotNull()).groupBy(*document, "word").agg(F.count("*").alias("word_count"))
+
+
 def with_doc_sizes(counts: DataFrame, document: Sequence[str]) -> DataFrame:
     """Add ``doc_size`` to word counts that were saved without it."""
     sizes = counts.groupBy(*document).agg(F.sum("word_count").alias("doc_size"), F.count("*").alias("_rows"))

@@ -122,10 +122,10 @@ def multiply_saved_scores(lines: DataFrame) -> DataFrame:
     return scoring.combine_scores([scores], _JOB_TERM, *counts)
 
 
-def folder_tables(lines: DataFrame, skipped: DataFrame) -> dict[str, DataFrame]:
+def folder_tables(lines: DataFrame, listed: DataFrame, skipped: DataFrame) -> dict[str, DataFrame]:
     """Split the lines of stage folders into ``entries`` and ``rejected_lines``, and sum up the ``folders``.
 
-    A key's last sound line is its entry. A folder with nothing but `skipped` files is listed as empty.
+    A key's last sound line is its entry. A `listed` folder without a line gets a row of zeros.
     """
     last = F.max_by(F.struct("word_count", "doc_size", "score"), "line_no").alias("last")
     parsed = checkpoint(parse_stage_lines(lines).withColumn("line", F.when(~is_sound(), F.col("line"))))
@@ -136,7 +136,7 @@ def folder_tables(lines: DataFrame, skipped: DataFrame) -> dict[str, DataFrame]:
         .select(*FOLDER, "num_docs", "doc", "word", "last.*", "n_lines")
     )
     rejected = parsed.where(~is_sound())
-    others = rejected.select(*FOLDER, "status").unionByName(skipped.select(*FOLDER), allowMissingColumns=True)
+    others = rejected.select(*FOLDER, "status").unionByName(listed, allowMissingColumns=True)
     folders = (
         entries.unionByName(others, allowMissingColumns=True)
         .groupBy(*FOLDER)

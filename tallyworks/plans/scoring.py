@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.keyed_lines import TFIDF, joined_key, keyed_line
 from tallyworks.functions.text import space_tokens, whitespace_tokens
 from tallyworks.operators.corpus import scoring
-from tallyworks.operators.corpus.lines import corpus_lines, split_corpus_lines
+from tallyworks.operators.corpus.lines import split_corpus_lines
 from tallyworks.operators.ordered import numbered
 from tallyworks.session import run_together
-from tallyworks.sources.corpus_folder import is_packed, load_corpus, read_corpus_in_splits, skipped_files
+from tallyworks.sources.corpus_folder import load_corpus, open_corpus
 from tallyworks.sources.keyed_text import write_report
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_texts, write_table
@@ -23,12 +23,13 @@ def tfidf(spark: SparkSession, data_dir: str, output: str | None = None) -> Data
     table. The report goes to ``<output>/TFIDF`` as ``file@word<TAB>score`` lines. Hidden files are
     no documents, and are listed in ``<output>/skipped_files``.
     """
-    scores, output = scoring.tfidf(load_corpus(spark, data_dir)), output or scratch_folder(spark, "tfidf")
+    corpus, output = open_corpus(spark, data_dir), output or scratch_folder(spark, "tfidf")
+    scores = scoring.tfidf(corpus.documents())
     run_together(
         spark,
         [
             lambda: write_report(scores, f"{output}/{TFIDF}"),
-            lambda: write_table(skipped_files(spark, data_dir), f"{output}/skipped_files"),
+            lambda: write_table(corpus.skipped_files(), f"{output}/skipped_files"),
         ],
     )
     return scores
@@ -66,9 +67,7 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a corpus folder as lines, each with its file and byte offset."""
-    if is_packed(spark, data_dir):
-        return corpus_lines(load_corpus(spark, data_dir))
-    return split_corpus_lines(*read_corpus_in_splits(spark, data_dir))
+    return split_corpus_lines(*open_corpus(spark, data_dir).in_splits())
 
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,13 +19,14 @@ from tallyworks.functions.text import space_tokens
 from tallyworks.operators.corpus import comparison, scoring, stages
 from tallyworks.session import run_together
 from tallyworks.sources import files
-from tallyworks.sources.corpus_folder import corpus_fingerprint, load_corpus, skipped_files
+from tallyworks.sources.corpus_folder import Corpus, open_corpus
 from tallyworks.sources.keyed_text import read_counts, write_counts, write_report
+from tallyworks.sources.listing import path_part
 from tallyworks.sources.scratch import checkpoint, scratch_folder, scratch_table
-from tallyworks.sources.stage_folders import CORPUS_SIZE_FILE, load_part_lines, load_stage_lines, skipped_parts
+from tallyworks.sources.stage_folders import CORPUS_SIZE_FILE, load_stage_folders, load_stage_lines
 from tallyworks.sources.store import Store, Table
 from tallyworks.sources.tables import write_table
-from tallyworks.sources.text_files import numbered_lines, read_lines, write_lines
+from tallyworks.sources.text_files import read_lines, read_numbered_lines, unordered_lines, write_lines
 
 _log = logging.getLogger(__name__)
 
@@ -48,14 +49,14 @@ FOLDER_TABLES = {
 }
 
 
-def _export_word_counts(source: str, corpus: DataFrame, counts: DataFrame, num_docs: int, output: str) -> None:
+def _export_word_counts(corpus: Corpus, counts: DataFrame, num_docs: int, output: str) -> None:
     """Write the first stage with all that another job needs to finish it, and list the files left out."""
-    spark, is_rejected = corpus.sparkSession, has_delimiter(F.col("file_name"))
+    spark, is_rejected = counts.sparkSession, has_delimiter(F.col("file_name"))
     run_together(
         spark,
         [
-            lambda: write_table(corpus.where(is_rejected).select("file_name"), f"{output}/rejected_files"),
-            lambda: write_table(skipped_files(spark, source), f"{output}/skipped_files"),
+            lambda: write_table(corpus.documents().select("file_name").where(is_rejected), f"{output}/rejected_files"),
+            lambda: write_table(corpus.skipped_files(), f"{output}/skipped_files"),
             lambda: write_counts(counts.where(~is_rejected), f"{output}/{WORD_COUNT}", _COUNT),
         ],
     )
@@ -72,9 +73,8 @@ class StagedScoring:
 
     def __init__(self, spark: SparkSession, source: str, folder: str):
         self._spark = spark
-        self._source = source
         self._folder = folder
-        self._corpus = load_corpus(spark, source)
+        self._corpus = open_corpus(spark, source)
 
     def run(self, *, resume: bool = False) -> DataFrame:
         """Write the stages, or with `resume` only the missing ones, and return the saved scores."""
@@ -95,7 +95,7 @@ class StagedScoring:
 
     def _begin(self, resume: bool) -> tuple[str, int]:
         spark, path = self._spark, f"{self._folder}/_RUN"
-        corpus = run_together(spark, [self._corpus.count, lambda: corpus_fingerprint(spark, self._source)])
+        corpus = run_together(spark, [self._corpus.count, self._corpus.fingerprint])
         run = json.loads(resume and files.read_marker(spark, path) or "{}")
         if run.get("corpus") != corpus:
             run = {"id": uuid.uuid4().hex, "corpus": corpus}
@@ -103,8 +103,12 @@ class StagedScoring:
         return run["id"], corpus[0]
 
     def _write_counts(self, num_docs: int) -> None:
-        counts = scoring.term_counts(self._corpus, tokenizer=space_tokens)
-        _export_word_counts(self._source, self._corpus, counts, num_docs, self._folder)
+        """Short files are counted inside their rows. Long ones are read in splits, and their counts added up."""
+        short_files, pieces = self._corpus.in_splits()
+        of_short = scoring.term_counts(short_files, tokenizer=space_tokens).drop("doc_size")
+        of_long = scoring.line_term_counts(unordered_lines(pieces))
+        counts = of_short.union(of_long.select(path_part(F.col("path"), -1), "word", *_COUNT))
+        _export_word_counts(self._corpus, counts, num_docs, self._folder)
 
     def _write_sizes(self) -> None:
         counts = read_counts(self._spark, f"{self._folder}/{WORD_COUNT}", _COUNT)
@@ -123,7 +127,7 @@ def tfidf_staged(
 
     Replaces ``WordCount``, ``DocSize`` and ``TFIDF`` below `output`; `resume` keeps the stages
     that a stopped run finished. Files whose names hold ``@``, a tab or a line end count towards
-    the corpus size but are only listed, in ``rejected_files``.
+    the corpus size but are only listed, in ``rejected_files``. A file may have any size.
     """
     return StagedScoring(spark, data_dir, output or scratch_folder(spark, "stages")).run(resume=resume)
 
@@ -133,8 +137,8 @@ def write_keyed_text(spark: SparkSession, data_dir: str, output: str | None = No
 
     Files whose names would make a line ambiguous are listed in ``<output>/rejected_files`` instead.
     """
-    corpus, output = load_corpus(spark, data_dir), output or scratch_folder(spark, "counts")
-    _export_word_counts(data_dir, corpus, scoring.term_counts(corpus), corpus.count(), output)
+    corpus, output = open_corpus(spark, data_dir), output or scratch_folder(spark, "counts")
+    _export_word_counts(corpus, scoring.term_counts(corpus.documents()), corpus.count(), output)
     return read_lines(spark, f"{output}/{WORD_COUNT}")
 
 
@@ -186,10 +190,10 @@ def stage_folder_load(spark: SparkSession, data_dir: str, output: str | None = N
 
     Sound lines become typed ``entries``, a key's last line winning. Other lines are kept in
     ``rejected_lines`` with their part file and position, and hidden files in ``skipped_files``.
-    Loading a folder again replaces its rows, and the folder itself is never changed.
+    Loading a folder again replaces its rows, also if it is empty by then, and never changes the folder.
     """
     store = Store(spark, output or scratch_folder(spark, "stages"), FOLDER_TABLES)
-    store.commit(stages.folder_tables(load_part_lines(spark, data_dir, num_docs), skipped_parts(spark, data_dir)))
+    store.commit(stages.folder_tables(*load_stage_folders(spark, data_dir, num_docs)))
     return store.read("folders")
 
 
@@ -248,7 +252,7 @@ def compare_reports(
     def side(name: str, path: str) -> DataFrame:
         if not files.exists(spark, path):
             raise FileNotFoundError(f"report not found: {path!r}")
-        return numbered_lines(spark.read.text(files.literal(path))).withColumn("side", F.lit(name))
+        return read_numbered_lines(spark, files.literal(path)).withColumn("side", F.lit(name))
 
     lines = side(comparison.ACTUAL, report).union(side(comparison.EXPECTED, known_good))
     sides = comparison.parse_report(_without_log_lines(lines, log_prefixes))

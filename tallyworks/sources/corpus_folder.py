@@ -1,96 +1,128 @@
-"""Corpora kept as a folder with one document per file."""
+"""Corpora kept as a folder with one document per file, or packed into that folder's ``corpus_files`` table."""
 
 import logging
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources import files
+from tallyworks.sources.listing import is_archive, is_hidden, list_folder, no_entries, path_part
 from tallyworks.sources.tables import has_table, load_texts, table_path
-from tallyworks.sources.text_files import path_part
+from tallyworks.sources.text_files import as_pieces
 
 _log = logging.getLogger(__name__)
 
 _TABLE = "corpus_files"
 # Where only its lines are wanted, a longer file is read in splits.
 WHOLE_FILE_BYTES = 32 << 20
-# The endings of the files that Spark's text reader would try to unpack.
-_ARCHIVE = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
-def _names(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def _names(entries: DataFrame) -> DataFrame:
+    return entries.select(F.col("name").alias("file_name"))
 
 
-def _as_bytes(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(files.literal(path))
+def _no_pieces(spark: SparkSession) -> DataFrame:
+    return as_pieces(spark.read.text([])).limit(0)
 
 
-def _file_name() -> Column:
-    return path_part(F.col("_metadata.file_path"), -1).alias("file_name")
+class CorpusFolder:
+    """A folder with one document per file. It is listed once, and all that a scan omits comes from that listing.
 
+    Files are read as bytes, so byte-order marks survive and a name ending in ``.gz`` is just a name.
+    Bytes that are not UTF-8 become U+FFFD. A name with a colon is refused, as Hadoop cannot open it.
+    """
 
-def _whole_files(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    files.require_folder(spark, folder)
-    if unreadable := files.names_like(spark, folder, "*:*"):
-        raise ValueError(f"cannot read {unreadable[0]!r} in {folder!r}: file names must not hold a colon")
-    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    filled = _as_bytes(spark, folder).where(wanted).select(_file_name(), content)
-    # Scans skip zero-byte files, which are documents too.
-    return filled.unionByName(_names(spark, files.empty_files(spark, folder)).withColumn("content", F.lit("")))
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._entries = spark, folder, list_folder(spark, folder)
+        name = F.col("name")
+        self._is_document = ~F.col("is_folder") & ~is_hidden(name)
+        self._totals = self._entries.agg(
+            F.count_if(self._is_document).alias("n_documents"),
+            F.max(F.when(self._is_document, F.col("size"))).alias("longest"),
+            F.bit_xor(F.when(self._is_document, F.xxhash64("path", "size", "modified"))).alias("fingerprint"),
+            F.count_if(is_hidden(name)).alias("n_hidden"),
+            F.min(F.when(name.contains(":"), name)).alias("unreadable"),
+        ).first()
+        if self._totals.unreadable:
+            raise ValueError(f"cannot read {self._totals.unreadable!r} in {folder!r}: file names must not hold a colon")
 
+    def documents(self) -> DataFrame:
+        """Every file as one ``(file_name, content)`` row, which holds at most 2 GB."""
+        return self._whole_files(F.lit(True))
 
-def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file of a folder as one ``(file_name, content)`` row.
+    def in_splits(self) -> tuple[DataFrame, DataFrame]:
+        """The short files as `documents` gives them, and the long ones `as_pieces`.
 
-    Files are read as bytes, so byte-order marks survive and a name ending in ``.gz`` is just a
-    name. Bytes that are not UTF-8 become U+FFFD, and one file holds at most 2 GB. The
-    `skipped_files` are left out. A name with a colon is refused, as Hadoop cannot open it.
-    """
-    return _whole_files(spark, folder, F.lit(True))
+        Many tasks read one long file, which may have any size. Files named like archives count as short.
+        """
+        if (self._totals.longest or 0) <= WHOLE_FILE_BYTES:
+            return self.documents(), _no_pieces(self._spark)
+        name = F.col("_metadata.file_name")
+        is_long = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) & ~is_archive(name)
+        text = self._spark.read.text(files.literal(self._folder), lineSep="\n")
+        return self._whole_files(~is_long), as_pieces(text.where(is_long & ~is_hidden(name)))
 
+    def skipped_files(self) -> DataFrame:
+        """The ``file_name`` of the hidden entries, such as those starting with ``.`` or ``_``."""
+        if self._totals.n_hidden:
+            _log.warning("%d hidden files in %s are not documents", self._totals.n_hidden, self._folder)
+        return _names(self._entries.where(is_hidden(F.col("name"))))
 
-def read_corpus_in_splits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """A folder's short files as `read_corpus` gives them, and its long ones cut at every line feed.
+    def count(self) -> int:
+        """The number of documents."""
+        return self._totals.n_documents
 
-    Many tasks read one long file, which may have any size. Each ``piece`` comes without its line feed,
-    with its ``file_name``, the ``file_size``, the start of its ``split`` and its ``read_order`` there.
-    The reader drops a long file's byte-order mark. Files named like archives are always read whole.
-    """
-    size, split = F.col("_metadata.file_size"), F.col("_metadata.file_block_start").alias("split")
-    is_long = (size > WHOLE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_ARCHIVE)
-    short = _whole_files(spark, folder, ~is_long)
-    text = spark.read.text(files.literal(folder), lineSep="\n").where(is_long)
-    pieces = text.select(_file_name(), size, split, F.col("value").alias("piece"))
-    return short, pieces.withColumn("read_order", F.monotonically_increasing_id())
+    def fingerprint(self) -> int:
+        """A number that changes with the place, size or modification time of any document."""
+        return self._totals.fingerprint or 0
 
+    def _whole_files(self, wanted: Column) -> DataFrame:
+        scan = self._spark.read.format("binaryFile").load(files.literal(self._folder))
+        filled = scan.where(wanted & ~is_hidden(F.col("_metadata.file_name"))).select(
+            path_part(F.col("_metadata.file_path"), -1).alias("file_name"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        )
+        # Scans skip zero-byte files, which are documents too.
+        empty = _names(self._entries.where(self._is_document & (F.col("size") == 0)))
+        return filled.unionByName(empty.withColumn("content", F.lit("")))
 
-def is_packed(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder keeps its corpus as a ``corpus_files`` table rather than as files."""
-    return has_table(spark, folder, _TABLE)
 
+class PackedCorpus:
+    """A ``corpus_files`` table, with the methods of a `CorpusFolder`."""
 
-def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a corpus as ``(file_name, content)``, whichever way the folder keeps it.
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
 
-    A folder that holds a ``corpus_files`` table is the packed form; any other is read with
-    `read_corpus`, one document per file.
-    """
-    if is_packed(spark, folder):
-        return load_texts(spark, folder, _TABLE).select("file_name", "content")
-    return read_corpus(spark, folder)
+    def documents(self) -> DataFrame:
+        return load_texts(self._spark, self._folder, _TABLE).select("file_name", "content")
+
+    def in_splits(self) -> tuple[DataFrame, DataFrame]:
+        return self.documents(), _no_pieces(self._spark)
+
+    def skipped_files(self) -> DataFrame:
+        return _names(no_entries(self._spark))
 
+    def count(self) -> int:
+        return self.documents().count()
 
-def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of all that Spark hides in a corpus folder, such as names starting with ``.`` or ``_``."""
-    hidden = [] if is_packed(spark, folder) else files.names_like(spark, folder, files.HIDDEN)
-    if hidden:
-        _log.warning("%d hidden files in %s are not documents, such as %r", len(hidden), folder, hidden[0])
-    return _names(spark, hidden)
+    def fingerprint(self) -> int:
+        parts = self._spark.read.format("binaryFile").load(files.literal(table_path(self._folder, _TABLE)))
+        return parts.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
-def corpus_fingerprint(spark: SparkSession, folder: str) -> int:
-    """A number that changes with the place, size or modification time of any file that holds text."""
-    listing = _as_bytes(spark, table_path(folder, _TABLE) if is_packed(spark, folder) else folder)
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+Corpus = CorpusFolder | PackedCorpus
+
+
+def open_corpus(spark: SparkSession, folder: str) -> Corpus:
+    """A folder's corpus: its ``corpus_files`` table if it has one, and else its files."""
+    return (PackedCorpus if has_table(spark, folder, _TABLE) else CorpusFolder)(spark, folder)
+
+
+def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every file of a folder as one ``(file_name, content)`` row; see `CorpusFolder`."""
+    return CorpusFolder(spark, folder).documents()
+
+
+def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a corpus as ``(file_name, content)``, whichever way the folder keeps it."""
+    return open_corpus(spark, folder).documents()

@@ -1,13 +1,11 @@
-"""Listings and small marker files, on any file system that the session can reach."""
+"""Checks, globs and small marker files, on any file system that the session can reach."""
 
 import re
-from itertools import takewhile
-from urllib.parse import quote
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The names that Spark's readers skip, as a glob.
-HIDDEN = "{[._]*,*._COPYING_}"
 _SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
 
 
@@ -15,7 +13,7 @@ def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves the path, and the path in Hadoop's form."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
@@ -28,14 +26,14 @@ def literal(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def require_folder(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` unless the path names an existing folder."""
     if path:
-        file_system, location = _locate(spark, path)
+        file_system, location = locate(spark, path)
         if file_system.isDirectory(location):
             return
     raise FileNotFoundError(f"input folder not found: {path!r}")
@@ -43,15 +41,15 @@ def require_folder(spark: SparkSession, path: str) -> None:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise `FileExistsError` if something other than a Spark job's output lies at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location) and len(file_system.listStatus(location)):
-        if not file_system.globStatus(_locate(spark, f"{literal(path)}/{_SIGNS_OF_OUTPUT}")[1]):
+        if not file_system.globStatus(locate(spark, f"{literal(path)}/{_SIGNS_OF_OUTPUT}")[1]):
             raise FileExistsError(f"will not replace {path!r}, which is not a job's output")
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -72,66 +70,43 @@ def _paths(spark: SparkSession, statuses) -> list[str]:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below the folder that match a glob."""
-    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return _paths(spark, file_system.globStatus(location))
 
 
-def names_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in the folder that match a glob. Unlike `matching`, it copes with colons."""
-    file_system, location = _locate(spark, folder)
-    statuses = file_system.listStatus(location, _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
-    return [path.rsplit("/", 1)[1] for path in _paths(spark, statuses)]
-
-
-def _by_length(spark: SparkSession):
-    """Java's ``Comparator.comparingLong(FileStatus::getLen)``."""
-    invoke, named = spark.sparkContext._jvm.java.lang.invoke, _java_class(spark, "java.lang.Class").forName
-    gives_long = invoke.MethodType.methodType(_java_class(spark, "java.lang.Long").TYPE)
-    length = invoke.MethodHandles.lookup().findVirtual(named("org.apache.hadoop.fs.FileStatus"), "getLen", gives_long)
-    function = invoke.MethodHandleProxies.asInterfaceInstance(named("java.util.function.ToLongFunction"), length)
-    return _java_class(spark, "java.util.Comparator").comparingLong(function)
-
-
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's zero-byte files that aren't hidden. No other name leaves the JVM."""
-    file_system, location = _locate(spark, folder)
-    statuses = _java_list(spark, file_system.listStatus(location))
-    _java_class(spark, "java.util.Collections").sort(statuses, _by_length(spark))
-    names = {one.getPath().getName() for one in takewhile(lambda one: not one.getLen(), statuses) if one.isFile()}
-    return sorted(names.difference(names_like(spark, folder, HIDDEN))) if names else []
-
-
-def as_uri(path: str) -> str:
-    """A listed path, escaped as the paths in Spark's file metadata are."""
-    return quote(path, safe="/:")
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Publish a finished file or folder under a path that is still free."""
-    file_system, location = _locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+    file_system, location = locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
         raise FileExistsError(f"could not publish {new_path!r}; is another job writing there?")
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short text file."""
-    file_system, location = _locate(spark, path)
+@contextmanager
+def created(spark: SparkSession, path: str) -> Iterator:
+    """The JVM's output stream of a new file, which replaces any at the path."""
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        yield stream
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a short text file."""
+    with created(spark, path) as stream:
+        stream.write(text.encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a short file, or None if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

@@ -1,6 +1,7 @@
 """The text stages that scoring jobs left, as ``<job>/<stage>/<part files>`` or as their packed table."""
 
-import pyarrow as pa
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,60 +10,80 @@ from tallyworks.functions.text import text_lines
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ordered import Sequences, running_sum
 from tallyworks.sources import files
+from tallyworks.sources.listing import is_hidden, list_folder, no_entries, path_part
 from tallyworks.sources.tables import has_table, load_table
-from tallyworks.sources.text_files import folder_number, numbered_lines, path_part
+from tallyworks.sources.text_files import folder_number, read_numbered_lines
 
 # The file beside a job's stages that holds its corpus size.
 CORPUS_SIZE_FILE = "num_docs"
 
 _TABLE = "stage_lines"
-_STAGES = f"{{{','.join(VALUE_FORMS)}}}"
 _COLUMNS = ["job_id", "stage", "line_no", "num_docs", "line"]
 
 
-def _jobs(spark: SparkSession, root: str) -> str:
-    """A glob for the jobs' folders: those below the root, or the root itself if it holds stages."""
-    for jobs in ("", "*/"):
-        if files.matching(spark, root, jobs + _STAGES):
-            return jobs
-    raise FileNotFoundError(f"no stage folders and no {_TABLE} table in {root!r}")
+class StageFolders(NamedTuple):
+    """What some stage folders hold.
+
+    `lines` are rows of ``stage_lines``, each with its ``part_file`` and ``position`` in it. `folders` has
+    the ``job_id`` and ``stage`` of every listed folder, also of those without a line. `skipped_files`
+    has the same and a ``file_name`` for the files that begin with ``_`` or a dot.
+    """
+
+    lines: DataFrame
+    folders: DataFrame
+    skipped_files: DataFrame
 
 
-def _folder_columns(path: Column) -> list[Column]:
-    return [folder_number(path, -3, "job").alias("job_id"), path_part(path, -2).alias("stage")]
+def _folder_columns(place: int) -> list[Column]:
+    """The job and stage of a ``path`` whose stage folder is at the place, counted from the end."""
+    path = F.col("path")
+    return [folder_number(path, place - 1, "job").alias("job_id"), path_part(path, place).alias("stage")]
 
 
-def _corpus_sizes(spark: SparkSession, root: str, jobs: str) -> DataFrame:
-    paths = [files.literal(path) for path in files.matching(spark, root, jobs + CORPUS_SIZE_FILE)]
-    job_id = folder_number(F.col("_metadata.file_path"), -2, "job").alias("job_id")
-    return spark.read.text(paths).groupBy(job_id).agg(F.max(F.col("value").try_cast("bigint")).alias("num_docs"))
+def _listed(entries: DataFrame, stage_depth: int) -> tuple[DataFrame, DataFrame]:
+    """The stage folders among a listing's entries, and the hidden files in them."""
+    depth, name, is_stage = F.col("depth"), F.col("name"), F.col("stage").isin(*VALUE_FORMS)
+    folders = entries.where((depth == stage_depth) & F.col("is_folder")).select(*_folder_columns(-1))
+    hidden = entries.where((depth > stage_depth) & is_hidden(name))
+    return folders.where(is_stage), hidden.select(*_folder_columns(-2), name.alias("file_name")).where(is_stage)
 
 
-def read_stage_folders(spark: SparkSession, root: str, num_docs: int = 0) -> DataFrame:
-    """Read stage folders as the rows of ``stage_lines``, each with its ``part_file`` and ``position`` in it.
+def read_stage_folders(spark: SparkSession, root: str, num_docs: int = 0) -> StageFolders:
+    """Read the stage folders of the jobs below the root, or those of the one job that the root is.
 
     A folder's parts are numbered through in name order. A job named like ``7`` or ``job_7`` is job 7,
     and any other gets a negative id from a hash of its path. Its corpus size is the number in its
-    ``num_docs`` file, or else `num_docs`.
+    ``num_docs`` file, or else `num_docs`. A root that holds something, but no stage, is refused.
     """
-    jobs = _jobs(spark, root)
-    lines = numbered_lines(spark.read.text(f"{files.literal(root)}/{jobs}{_STAGES}"))
-    named = lines.select(
-        *_folder_columns(F.col("path")), "line_no", "line", path_part(F.col("path"), -1).alias("part_file"), "position"
+    is_one_job = any(files.exists(spark, f"{root}/{stage}") for stage in VALUE_FORMS)
+    jobs, stage_depth = (files.literal(root), 1) if is_one_job else (f"{files.literal(root)}/*", 2)
+    entries, name = list_folder(spark, root, stage_depth + 1), F.col("name")
+    in_job = F.when((F.col("depth") == stage_depth) & name.isin(*VALUE_FORMS, CORPUS_SIZE_FILE), name)
+    n_entries, found = entries.agg(F.count("*"), F.collect_set(in_job)).first()
+    stages = [stage for stage in VALUE_FORMS if stage in found]
+    if n_entries and not stages:
+        raise FileNotFoundError(f"no stage folders and no {_TABLE} table in {root!r}")
+
+    lines = read_numbered_lines(spark, f"{jobs}/{{{','.join(stages)}}}" if stages else files.literal(root)).select(
+        *_folder_columns(-2), "line_no", "line", path_part(F.col("path"), -1).alias("part_file"), "position"
     )
-    sizes = named.groupBy("job_id").count().join(_corpus_sizes(spark, root, jobs), "job_id", "left")
-    sized = Lookup(sizes.fillna(num_docs), ["job_id"], "count").attach(named)
-    return sized.select(*_COLUMNS, "part_file", "position")
+    stated = (
+        spark.read.text([f"{jobs}/{CORPUS_SIZE_FILE}"] if CORPUS_SIZE_FILE in found else [])
+        .groupBy(folder_number(F.col("_metadata.file_path"), -2, "job").alias("job_id"))
+        .agg(F.max(F.col("value").try_cast("bigint")).alias("num_docs"))
+    )
+    sizes = Lookup(lines.groupBy("job_id").count().join(stated, "job_id", "left").fillna(num_docs), ["job_id"], "count")
+    return StageFolders(sizes.attach(lines).select(*_COLUMNS, "part_file", "position"), *_listed(entries, stage_depth))
 
 
 def load_stage_lines(spark: SparkSession, root: str, num_docs: int = 0) -> DataFrame:
     """The ``stage_lines`` table if the folder has one, else the lines of its stage folders."""
     if has_table(spark, root, _TABLE):
         return load_table(spark, root, _TABLE)
-    return read_stage_folders(spark, root, num_docs).select(*_COLUMNS)
+    return read_stage_folders(spark, root, num_docs).lines.select(*_COLUMNS)
 
 
-def load_part_lines(spark: SparkSession, root: str, num_docs: int = 0) -> DataFrame:
+def load_stage_folders(spark: SparkSession, root: str, num_docs: int = 0) -> StageFolders:
     """Like `read_stage_folders`, but a packed table is taken too, as folders of one nameless part.
 
     A packed line that holds line ends of its own is split there, as it would be in a file.
@@ -74,14 +95,7 @@ def load_part_lines(spark: SparkSession, root: str, num_docs: int = 0) -> DataFr
     folders = Sequences.by_position(packed, ["job_id", "stage"], "line_no")
     placed = folders.with_columns(before=running_sum(F.size("line"), include_own=False)).rows
     split = placed.select("job_id", "stage", "num_docs", "before", F.posexplode_outer("line").alias("place", "line"))
-    return split.withColumn("line_no", F.col("before") + F.col("place") + 1).select(
+    lines = split.withColumn("line_no", F.col("before") + F.col("place") + 1).select(
         *_COLUMNS, F.lit(None).cast("string").alias("part_file"), F.col("line_no").alias("position")
     )
-
-
-def skipped_parts(spark: SparkSession, root: str) -> DataFrame:
-    """``job_id``, ``stage`` and ``file_name`` of the files in stage folders that begin with ``_`` or a dot."""
-    is_packed = has_table(spark, root, _TABLE)
-    paths = [] if is_packed else files.matching(spark, root, f"{_jobs(spark, root)}{_STAGES}/{files.HIDDEN}")
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(files.as_uri, paths), pa.string())}))
-    return listed.select(*_folder_columns(F.col("path")), path_part(F.col("path"), -1).alias("file_name"))
+    return StageFolders(lines, *_listed(no_entries(spark), 1))

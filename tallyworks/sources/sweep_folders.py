@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources import files
+from tallyworks.sources.listing import path_part
 from tallyworks.sources.tables import has_table, load_lines
-from tallyworks.sources.text_files import folder_number, numbered_lines, path_part
+from tallyworks.sources.text_files import as_pieces, folder_number, numbered_lines
 
 # A run's files are named <prefix><run_name>.txt.
 FILE_PREFIXES = {"run_log_lines": "cycles_", "power_lines": "freq_"}
@@ -19,7 +20,7 @@ def read_sweep_folders(spark: SparkSession, folder: str, prefix: str) -> DataFra
     """
     files.require_folder(spark, folder)
     reader = spark.read.options(lineSep="\n", pathGlobFilter=f"{prefix}*.txt", recursiveFileLookup=True)
-    return numbered_lines(reader.text(files.literal(folder))).select(
+    return numbered_lines(as_pieces(reader.text(files.literal(folder))), keep_marks=False).select(
         folder_number(F.col("path"), -2, "sweep").alias("sweep_id"),
         F.regexp_extract(path_part(F.col("path"), -1), rf"(?s)\A{prefix}(.*)\.txt\z", 1).alias("run_name"),
         F.col("position").alias("line_no"),

@@ -1,34 +1,30 @@
-"""Folders of text part files: reports, data files and saved stages."""
+"""Folders of text part files: reports, data files and saved stages.
+
+Spark's line reader takes a U+FEFF at the start of a file for a byte-order mark and drops it, so a word
+that begins with one would change whenever it opens a part. Files are therefore cut at line feeds only.
+The *pieces* then account for every byte, and a file that is longer than its pieces gets its mark back.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import row_in_partition
 from tallyworks.functions.text import captured
 from tallyworks.operators.lookup import Lookup
 from tallyworks.partitions import in_ordered_parts
 from tallyworks.sources import files
-from tallyworks.sources.scratch import checkpoint
+from tallyworks.sources.listing import decoded, is_archive, is_hidden, path_part
+from tallyworks.sources.scratch import scratch_table
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "﻿"
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str, *, partition_by: Sequence[str] = ()) -> None:
-    """Replace a folder with one line per row, in the rows' present order.
-
-    Readers drop a byte-order mark at the start of a file, so a part whose own text begins with
-    U+FEFF gets one more.
-    """
+    """Replace a folder with one line per row, in the rows' present order."""
     files.require_replaceable(rows.sparkSession, folder)
-    lines = rows.select(*partition_by, line.alias("value"))
-    if not partition_by:
-        opens_part = row_in_partition() == 0
-        mark = F.when(opens_part & F.col("value").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-        lines = lines.select(F.concat_ws("", mark, "value"))
-    writer = lines.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.partitionBy(*partition_by).text(folder)
+    writer = rows.select(*partition_by, line.alias("value")).write.mode("overwrite")
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy(*partition_by).text(folder)
 
 
 def write_sorted_lines(
@@ -43,42 +39,85 @@ def write_sorted_lines(
     write_lines(ordered, line, folder, partition_by=partition_by)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of part files as one ``line`` column."""
-    return spark.read.text(files.literal(folder)).withColumnRenamed("value", "line")
-
+def folder_number(uri: Column, place: int, noun: str) -> Column:
+    """The number of a `path_part` named like ``7`` or ``<noun>_7``; for any other, a negative hash of its path."""
+    number = captured(path_part(uri, place), rf"\A(?:{noun}(?:_id)?[-_=]?)?(-?[0-9]{{1,19}})\z")
+    folder = decoded(F.regexp_replace(uri, rf"(/[^/]*){{{-place - 1}}}\z", ""))
+    # Listings and scans may spell an empty authority differently.
+    spelling = F.regexp_replace(folder, r"\A(\w+:)/+", "$1/")
+    return F.coalesce(number.try_cast("bigint"), -1 - F.shiftrightunsigned(F.xxhash64(spelling), 1))
 
-def _decoded(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
+def as_pieces(text: DataFrame) -> DataFrame:
+    """What Spark's text reader gives with ``lineSep="\\n"``, with all that is needed to put files together.
 
-def path_part(uri: Column, place: int) -> Column:
-    """One decoded part of a file URI, counted from the end: -1 is the base name."""
-    return _decoded(F.split_part(uri, F.lit("/"), F.lit(place)))
+    A piece has its file's ``path`` and ``file_size``, the start of its ``split``, its text as ``line``, and
+    its ``n_bytes`` with a line feed. An archive's unpacked size is unknown, and null.
+    """
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.when(~is_archive(F.col("_metadata.file_name")), F.col("_metadata.file_size")).alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (F.octet_length("value") + 1).alias("n_bytes"),
+        F.make_valid_utf8("value").alias("line"),
+    )
 
 
-def folder_number(uri: Column, place: int, noun: str) -> Column:
-    """The number of a `path_part` named like ``7`` or ``<noun>_7``; for any other, a negative hash of its path."""
-    number = captured(path_part(uri, place), rf"\A(?:{noun}(?:_id)?[-_=]?)?(-?[0-9]{{1,19}})\z")
-    folder = _decoded(F.regexp_replace(uri, rf"(/[^/]*){{{-place - 1}}}\z", ""))
-    return F.coalesce(number.try_cast("bigint"), -1 - F.shiftrightunsigned(F.xxhash64(folder), 1))
+def cut_at_carriage_returns(pieces: DataFrame) -> DataFrame:
+    """Let CRLF and a lone CR end lines too. A piece's first line stands for all its bytes."""
+    piece = F.col("line")
+    lines = F.when(piece.contains("\r"), F.split(F.regexp_replace(piece, r"\r\z", ""), "\r")).otherwise(F.array(piece))
+    cut = pieces.select(*pieces.drop("line").columns, F.posexplode_outer(lines).alias("place", "line"))
+    return cut.withColumn("n_bytes", F.when(F.col("place") == 0, F.col("n_bytes"))).drop("place")
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """Number what Spark's text reader gives, without shuffling the lines.
+def numbered_lines(pieces: DataFrame, *, keep_marks: bool = True) -> DataFrame:
+    """Number pieces without shuffling them, and unless told otherwise give each file its first bytes back.
 
     Each ``line`` gets its file's ``path``, its ``position`` in that file, and its ``line_no`` among all
     files of that folder, taken in name order. Both count from 1.
     """
-    path, split = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split")
-    read_order = F.monotonically_increasing_id().alias("read_order")
-    lines = checkpoint(text.select(path, split, read_order, F.make_valid_utf8("value").alias("line")))
+    lines, path = scratch_table(pieces.withColumn("read_order", F.monotonically_increasing_id())), F.col("path")
 
     def shift(together: Column) -> Column:
-        through = F.sum("n_lines").over(Window.partitionBy(together).orderBy(path_part(F.col("path"), -1), "split"))
+        through = F.sum("n_lines").over(Window.partitionBy(together).orderBy(path_part(path, -1), "split"))
         return through - F.col("last_read")
 
-    splits = lines.groupBy("path", "split").agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
-    shifts = {"position": shift(F.col("path")), "line_no": shift(F.regexp_replace("path", r"[^/]*\z", ""))}
-    placed = Lookup(splits.withColumns(shifts), ["path", "split"], "n_lines").attach(lines)
-    return placed.select("path", *((F.col(name) + F.col("read_order")).alias(name) for name in shifts), "line")
+    splits = lines.groupBy("path", "file_size", "split").agg(
+        F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"), F.sum("n_bytes").alias("bytes_read")
+    )
+    shifts = {"position": shift(path), "line_no": shift(F.regexp_replace(path, r"[^/]*\z", ""))}
+    lost_mark = F.lit(keep_marks) & (F.col("file_size") > F.sum("bytes_read").over(Window.partitionBy(path)))
+    placed = Lookup(splits.withColumns({**shifts, "lost_mark": lost_mark}), ["path", "split"], "n_lines").attach(lines)
+    mark = F.when(F.col("lost_mark") & (F.col("position") == 1), BYTE_ORDER_MARK)
+    numbers = {name: F.col(name) + F.col("read_order") for name in shifts}
+    return placed.withColumns(numbers).select("path", *numbers, F.concat_ws("", mark, "line").alias("line"))
+
+
+def unordered_lines(pieces: DataFrame) -> DataFrame:
+    """The ``path`` and ``line`` of every line, whatever ends it. Nothing is saved unless a file lost its mark."""
+    lines, sizes = cut_at_carriage_returns(pieces), pieces.groupBy("path", "file_size").agg(F.sum("n_bytes").alias("n"))
+    is_whole = sizes.where(F.col("file_size") > F.col("n")).isEmpty()
+    return (lines if is_whole else numbered_lines(lines)).select("path", "line")
+
+
+def _read_pieces(spark: SparkSession, pattern: str) -> DataFrame:
+    is_data = ~is_hidden(F.col("_metadata.file_name"))
+    # A file with nothing but the mark would give no piece at all.
+    is_mark = (F.col("_metadata.file_size") == len(BYTE_ORDER_MARK.encode())) & (F.col("value") == BYTE_ORDER_MARK)
+    lone_marks = spark.read.text(pattern, wholetext=True).where(is_data & is_mark)
+    return as_pieces(spark.read.text(pattern, lineSep="\n").where(is_data)).union(as_pieces(lone_marks))
+
+
+def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `numbered_lines` of the files and folders that match a glob. LF, CRLF and CR end lines.
+
+    Files of any size are read in splits, and however a text is divided into parts, its lines are the same.
+    Only a compressed part loses a U+FEFF that it begins with.
+    """
+    return numbered_lines(cut_at_carriage_returns(_read_pieces(spark, pattern)))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines of a folder of part files as one ``line`` column, in no order."""
+    return unordered_lines(_read_pieces(spark, files.literal(folder))).select("line")

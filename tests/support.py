@@ -58,9 +58,13 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    """A DataFrame's rows as plain tuples."""
-    return _tuples(result.toArrow())
+def _computed(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """A result's rows as plain tuples."""
+    return _tuples(_computed(result))
 
 
 def statement_of(job: Callable) -> str | None:
@@ -110,16 +114,16 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, f"list of {f.type.value_type}" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, absolute: float = 1e-15) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str, absolute: float = 1e-15) -> None:
     """Require the statement's column names, types and rows."""
-    actual, expected = result.toArrow(), sql_table(statement, data_dir)
+    actual, expected = _computed(result), sql_table(statement, data_dir)
     assert _columns(actual) == _columns(expected), f"found {_columns(actual)}, wanted {_columns(expected)}"
     assert_rows(_tuples(actual), _tuples(expected), absolute)
 
 
 def written_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, taken in name order."""
-    text = "".join(part.read_bytes().decode("utf-8-sig") for part in sorted(folder.glob("part-*")))
+    text = "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
     return text.split("\n")[:-1]
 
 

@@ -10,6 +10,7 @@ from tallyworks.operators.lookup import HotKeyLookup, Lookup
 from tallyworks.operators.mesh.links import gather_positions
 from tallyworks.plans import latency, mesh, retrieval, runs, scoring, series
 from tallyworks.session import settings
+from tallyworks.sources.corpus_folder import PackedCorpus
 from tallyworks.sources.store import Store, Table
 from tallyworks.sources.tables import load_table
 
@@ -38,7 +39,7 @@ def test_each_text_is_read_once_however_large_the_vocabulary(spark, odd_dir, mon
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda text: reads.add(1) or text, "string")
     corpus = load_table(spark, odd_dir, "corpus_files").select("file_name", counted("content").alias("content"))
-    monkeypatch.setattr(scoring, "load_corpus", lambda *_: corpus)
+    monkeypatch.setattr(PackedCorpus, "documents", lambda _: corpus)
     monkeypatch.setattr(scoring, "load_texts", lambda *_: corpus.toDF("doc_id", "text"))
     plan = plan_of(job(spark, odd_dir))
     assert reads.value == corpus.count()

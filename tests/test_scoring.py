@@ -94,21 +94,31 @@ def test_a_folder_of_odd_files_gives_what_its_packed_table_does(spark, tmp_path,
     assert_matches_sql(job(spark, write_files(tmp_path / "files", texts)), statement_of(job), packed)
 
 
-@pytest.mark.parametrize("split_bytes", [5, 16])
-def test_files_read_in_splits_give_the_lines_of_whole_ones(spark, tmp_path, monkeypatch, split_bytes):
+@pytest.mark.parametrize(
+    "job, split_bytes", [(scoring.read_corpus_lines, 5), (scoring.read_corpus_lines, 16), (stages.tfidf_staged, 16)]
+)
+def test_files_read_in_splits_give_the_rows_of_whole_ones(spark, tmp_path, monkeypatch, job, split_bytes):
     body = "one\r\n\n\ufeffé two\rthree\r\r\n" + "\U0001f600" * 20
     texts = [mark + body + end for mark in ("", "\ufeff", "\ufeff\n") for end in ("", "\n", "\r", "\r\n")]
     named = {f"a+b %{number}": text for number, text in enumerate(texts)}
     folder = write_files(tmp_path, {**named, "plain.gz": body, "short": "a\nb", "empty": ""})
     # Made up for the test: bytes that are not UTF-8.
     (tmp_path / "damaged").write_bytes(b"caf\xe9\nau lait\n\xff")
-    whole = rows_of(scoring.read_corpus_lines(spark, folder))
+    whole = rows_of(job(spark, folder))
     monkeypatch.setattr(corpus_folder, "WHOLE_FILE_BYTES", 8)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 7}):
-        short_files, pieces = corpus_folder.read_corpus_in_splits(spark, folder)
+        short_files, pieces = corpus_folder.open_corpus(spark, folder).in_splits()
         assert_rows(short_files.select("file_name"), [("plain.gz",), ("short",), ("empty",)])
         assert pieces.where("split > 0").count() > 0
-        assert_rows(scoring.read_corpus_lines(spark, folder), whole)
+        assert_rows(job(spark, folder), whole)
+
+
+def test_a_file_too_long_for_a_row_is_scored_in_stages(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"long": "a b a\n" * 1000, "x@y": "c\n" * 1000, "short": "b"})
+    monkeypatch.setattr(corpus_folder, "WHOLE_FILE_BYTES", 100)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 100}):
+        scores = stages.tfidf_staged(spark, folder).drop("tfidf")
+        assert_rows(scores, [("long", "a", 2000, 3000), ("long", "b", 1000, 3000), ("short", "b", 1, 1)])
 
 
 @pytest.mark.parametrize("job", [scoring.tfidf, stages.write_keyed_text])

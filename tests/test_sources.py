@@ -1,15 +1,17 @@
 """Folders, stored tables and scratch space."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.session import settings
-from tallyworks.sources import files, scratch
+from tallyworks.sources import corpus_folder, scratch
 from tallyworks.sources import store as store_module
 from tallyworks.sources.corpus_folder import read_corpus
 from tallyworks.sources.keyed_text import read_counts, write_counts
+from tallyworks.sources.listing import list_folder
 from tallyworks.sources.store import APPEND, REPLACE, Store, Table
 from tallyworks.sources.sweep_folders import read_sweep_folders
 from tallyworks.sources.tables import write_table
@@ -29,13 +31,29 @@ def pairs(spark, *rows):
 
 def test_a_corpus_folder_is_read_verbatim(spark, tmp_path):
     documents = {"doc1": "a\r\n", "empty": "", "a b+c%20 [1],=@": "\ufeffx", "Doc1": "\x00", "x.gz": "y", "e m+%": ""}
-    folder = write_files(tmp_path / "in [1]", {**documents, "_SUCCESS": "", ".hidden": "z", "below/inner": "z"})
+    others = {"_SUCCESS": "", ".hidden": "z", "_a=b": "z", "below/inner": "z"}
+    folder = write_files(tmp_path / "in [1]", documents | others)
     assert_rows(read_corpus(spark, folder), documents.items())
 
 
-def test_only_the_names_of_empty_files_are_held_by_the_application(spark, tmp_path):
-    folder = write_files(tmp_path, {"full": "a", "empty": "", "_SUCCESS": "", "below/inner": ""})
-    assert files.empty_files(spark, folder) == ["empty"]
+def test_a_listing_has_every_entry_down_to_its_depth(spark, tmp_path):
+    names = ["_SUCCESS", "a:b", 'line\nend\r "e\u0301" \\ %41+\u2028\U0001f600']
+    folder = write_files(tmp_path, {**dict.fromkeys(names, ""), "below/full": "abc", "below/deep/unseen": ""})
+    entries = list_folder(spark, folder, 2).select("depth", "name", F.when(~F.col("is_folder"), F.col("size")))
+    assert_rows(entries, [*((1, name, 0) for name in names), (1, "below", None), (2, "full", 3), (2, "deep", None)])
+
+
+def test_a_corpus_is_listed_once_and_without_a_call_per_file(spark, tmp_path, monkeypatch):
+    names = [f"{prefix}{number}" for prefix in ("empty", "_hidden") for number in range(2000)]
+    folder = write_files(tmp_path, dict.fromkeys(names, ""))
+    lister, client = Mock(wraps=list_folder), spark.sparkContext._gateway._gateway_client
+    monkeypatch.setattr(corpus_folder, "list_folder", lister)
+    with patch.object(client, "send_command", wraps=client.send_command) as sent:
+        corpus = corpus_folder.open_corpus(spark, folder)
+        documents, skipped = corpus.documents(), corpus.skipped_files()
+    method_calls = [call for call in sent.call_args_list if call.args[0].startswith("c")]
+    assert lister.call_count == 1 and len(method_calls) < 1000
+    assert (documents.count(), skipped.count(), corpus.count()) == (2000, 2000, 2000)
 
 
 def test_a_name_with_a_colon_is_refused_clearly(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Taking over the stage folders that other jobs left, and comparing reports. Broken lines are made up."""
 
+import gzip
 import math
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans import stages
 from tallyworks.session import settings
 from tallyworks.sources.store import Store
-from tests.support import assert_rows, data_folder, write_files
+from tests.support import assert_rows, data_folder, rows_of, write_files
 from tests.test_scoring import CORPUS, SCORES
 
 WORD_COUNTS = "".join(
@@ -68,6 +70,40 @@ def test_parts_are_read_in_name_order_and_loading_again_replaces_a_folder(spark,
     assert_rows(store.read("rejected_lines"), [])
 
 
+def test_any_division_into_parts_gives_the_same_rows(spark, tmp_path):
+    lines = ["\ufeffa@d\t1\r\n", "a@d\t2\r", "\ufeff\ufeffa@d\t5\n", "\ufeff\n", "\ufeff@d\t9\r\r\n", "\ufeff"]
+    cuts = [[0, *(at for at in range(1, 6) if job >> at - 1 & 1), 6] for job in range(32)]
+    parts = {f"{job}/WordCount/{a}": "".join(lines[a:b]) for job, own in enumerate(cuts) for a, b in pairwise(own)}
+    folder, words = write_files(tmp_path, parts), ["\ufeffa", "a", "\ufeff\ufeffa", None, "\ufeff", None, None]
+    parsed = stages.read_keyed_text(spark, folder).select("job_id", "line_no", "word")
+    assert_rows(parsed, [(job, *line) for job in range(32) for line in enumerate(words, start=1)])
+    assert_rows(stages.stage_folder_load(spark, folder), [(job, "WordCount", 4, 0, 3, 1, 4, 17.0) for job in range(32)])
+
+
+def test_a_long_part_keeps_its_first_bytes_and_a_compressed_one_gains_none(spark, tmp_path):
+    folder = write_files(tmp_path, {"WordCount/a": "\ufeffw@d\t1\r\n" * 500})
+    (tmp_path / "WordCount" / "b.gz").write_bytes(gzip.compress(b"x@d\t1\n"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
+        assert_rows(stages.read_keyed_text(spark, folder).groupBy("word").count(), [("\ufeffw", 500), ("x", 1)])
+
+
+def test_an_emptied_folder_gets_a_row_of_zeros_and_loses_its_entries(spark, tmp_path):
+    folder, output = write_files(tmp_path / "in", {"my job/TF/part": "w@d\t0.5\nbroken\n"}), str(tmp_path / "out")
+    [(job_id, *figures)] = rows_of(stages.stage_folder_load(spark, folder, output))
+    assert figures == ["TF", 1, 0, 1, 1, 1, 0.5]
+    write_files(tmp_path / "in", {"my job/TF/part": ""})
+    (tmp_path / "in" / "7" / "IDF").mkdir(parents=True)
+    zeros = [(*name, 0, 0, 0, 0, 0, 0.0) for name in [(job_id, "TF"), (7, "IDF")]]
+    assert_rows(stages.stage_folder_load(spark, folder, output), zeros)
+    store = Store(spark, output, stages.FOLDER_TABLES)
+    assert store.read("entries").isEmpty() and store.read("rejected_lines").isEmpty()
+
+
+def test_a_folder_of_other_things_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no stage folders"):
+        stages.read_keyed_text(spark, write_files(tmp_path, {"notes/today": "text"}))
+
+
 def test_saved_weights_are_checked_against_fresh_ones(spark, tmp_path):
     terms = ["a@d\t0.5", "b@d\t0.5", "b@e\t1.0"]
     weights = [f"a@d\t{math.log(2)}", "b@d\t0.0", "b@e\t0.0"]
