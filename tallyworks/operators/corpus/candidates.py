@@ -6,11 +6,18 @@ first words up to where the rest is shorter than the threshold. Two vectors can
 only if their prefixes share a word, so frequent words take no part.
 
 `by_signature` may miss a few. It draws words by their squared weights, with the same random numbers
-for every vector (Moulton and Jiang, 2018), and pairs vectors that drew the same few words in a band.
+for every vector (Moulton and Jiang, 2018), and pairs vectors that drew the same few words in two bands.
 Unrelated files share single rare words all the time but hardly ever a band, so it scales further.
+
+How often it misses depends on the cosine alone, however unevenly two vectors weigh their shared words.
+With squared weights ``p`` and ``q`` they agree on a draw with chance ``J = sum(p[i] * q[i] / D[i])``, where
+``D[i] = sum(max(p[j] * q[i], q[j] * p[i]) for all j)``. The ``D`` add up to at most 2, so by Cauchy and Schwarz
+``cosine**2 <= 2 * J``. The number of bands is chosen for that least chance.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,10 +35,12 @@ from tallyworks.sources.scratch import scratch_table
 SLICE_SIZE = 256
 # Bounds are loosened by this much so that floating-point error cannot cost a pair.
 SLACK = 1e-6
-# The words in a band, and the chance of missing a file that is barely enough of another.
-BAND_WORDS = 3
-_MISS_CHANCE = 0.05
-_CHUNK_WORDS = 256
+# A pair must share two bands. One that can expect 4.75 shares fewer with a chance below 0.05.
+SHARED_BANDS = 2
+_EXPECTED_BANDS = 4.75
+LEAST_BAND_WORDS = 2
+# Random numbers that a task holds at a time.
+_CHUNK_DRAWS = 1 << 17
 
 
 def _last_slice() -> Column:
@@ -53,15 +62,22 @@ def side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
 
 
-def meetings(members: DataFrame, key: str, condition: Column) -> DataFrame:
-    """A row for each two vectors that have a key in common and meet a condition, which the join applies."""
-    members = scratch_table(members)
-    lists = members.groupBy(key).agg(F.count("*").alias("list_size")).where(F.col("list_size") > 1)
-    shared, keys = Lookup(lists, [key], "list_size").attach(members), [key, "slice"]
-    left = spread(shared.withColumn("slice", every_slice()).drop("list_size"), *keys)
-    right = spread(shared.withColumn("slice", own_slice("vector")).drop("list_size"), *keys)
-    pairs = side(left, "a", *keys).join(side(right, "b", *keys).hint("merge"), keys)
-    return pairs.where((F.col("vector_a") < F.col("vector_b")) & condition)
+class _Lists:
+    """The vectors that have each value of a key, saved and measured. `n_meetings` is the work of joining them."""
+
+    def __init__(self, members: DataFrame, key: str):
+        self._members, self._key, size = scratch_table(members), key, F.col("list_size")
+        sizes = self._members.groupBy(key).agg(F.count("*").alias("list_size")).where(size > 1)
+        self._sizes = Lookup(sizes, [key], "list_size", n_meetings=F.sum(size / 2 * (size - 1)))
+        self.n_meetings = self._sizes.totals["n_meetings"] or 0
+
+    def meetings(self, condition: Column) -> DataFrame:
+        """A row for each two vectors in a list that meet a condition, which the join applies."""
+        shared, keys = self._sizes.attach(self._members), [self._key, "slice"]
+        left = spread(shared.withColumn("slice", every_slice()).drop("list_size"), *keys)
+        right = spread(shared.withColumn("slice", own_slice("vector")).drop("list_size"), *keys)
+        pairs = side(left, "a", *keys).join(side(right, "b", *keys).hint("merge"), keys)
+        return pairs.where((F.col("vector_a") < F.col("vector_b")) & condition)
 
 
 def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -92,41 +108,60 @@ def by_prefix(vectors: DataFrame, threshold: float) -> DataFrame:
     by_norms = F.least(*(F.col(a) * F.col(b) for a, b in norms))
     known = F.sum(F.col("weight_a") * F.col("weight_b"))
     return (
-        meetings(_prefixes(vectors, threshold), "word_id", by_norms >= threshold - SLACK)
+        _Lists(_prefixes(vectors, threshold), "word_id")
+        .meetings(by_norms >= threshold - SLACK)
         .groupBy("vector_a", "vector_b")
         .agg((known + threshold * F.greatest(F.min("rest_a"), F.min("rest_b"))).alias("at_most"))
         .where(F.col("at_most") >= threshold - SLACK)
     )
 
 
-def _bands(word_ids: np.ndarray, weights: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """One vector's band hashes. In each draw the words race, with exponential times over their squared weights."""
-    keys, draws = pd.util.hash_array(word_ids), np.arange(len(salts))
+def drawn_words(word_ids: np.ndarray, weights: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """A hash of the word that each salt draws. The words race, with exponential times over their squared weights."""
+    keys, draws, step = pd.util.hash_array(word_ids), np.arange(len(salts)), _CHUNK_DRAWS // len(salts) + 1
     best, winners = np.full(len(salts), np.inf), np.zeros(len(salts), np.uint64)
-    for start in range(0, len(keys), _CHUNK_WORDS):
-        chunk = slice(start, start + _CHUNK_WORDS)
+    for start in range(0, len(keys), step):
+        chunk = slice(start, start + step)
         uniform = ((keys[chunk, None] * salts >> 41).astype(np.float32) + 0.5) / 2**23
         times = np.log(uniform) / -np.square(weights[chunk, None])
         first = times.argmin(axis=0)
         winners = np.where(times[first, draws] < best, keys[chunk][first], winners)
         best = np.minimum(best, times[first, draws])
-    return (winners * salts).reshape(-1, BAND_WORDS).sum(axis=1).view(np.int64)
+    return winners
 
 
-def _signatures(n_bands: int, word_ids: pa.Array, weights: pa.Array) -> pa.Array:
-    salts = np.random.default_rng(0).integers(1 << 64, size=n_bands * BAND_WORDS, dtype=np.uint64) | 1
-    bands = (_bands(ids.values.to_numpy(), values.values.to_numpy(), salts) for ids, values in zip(word_ids, weights))
-    return pa.array(bands, pa.list_(pa.int64()))
+def _signatures(n_bands: int, band_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    salts = np.random.default_rng(0).integers(1 << 64, size=n_bands * band_words, dtype=np.uint64) | 1
+    step = _CHUNK_DRAWS // len(salts) + 1
+    for few in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        lists = zip(few["word_ids"], few["weights"])
+        winners = np.array([drawn_words(ids.values.to_numpy(), own.values.to_numpy(), salts) for ids, own in lists])
+        bands = (winners * salts).reshape(-1, band_words).sum(axis=1).view(np.int64)
+        yield pa.record_batch({"vector": few["vector"].to_numpy().repeat(n_bands), "band": bands})
+
+
+def band_count(threshold: float, band_words: int) -> int:
+    """Enough bands for any pair that reaches the threshold to be found at least 19 times in 20."""
+    return math.ceil(_EXPECTED_BANDS / (threshold**2 / 2) ** band_words)
 
 
 def by_signature(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of vectors that share a band, which nearly all that reach the threshold do."""
-    # A part of a file that just reaches the threshold wins a draw with the whole this often.
-    agreement = min(threshold**2, 1 - _MISS_CHANCE)
-    n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-(agreement**BAND_WORDS)))
+    """The pairs of vectors that share two bands, which nearly all that reach the threshold do.
 
-    def signatures(word_ids: pa.Array, weights: pa.Array) -> pa.Array:
-        return _signatures(n_bands, word_ids, weights)
+    Longer bands meet fewer strangers, but there must be more of them. They are lengthened while the
+    meetings outnumber the signatures that this would take, so the work stays below the corpus's square.
+    """
 
-    bands = F.explode(F.arrow_udf(signatures, "array<bigint>")("word_ids", "weights")).alias("band")
-    return meetings(vectors.select("vector", bands), "band", F.lit(True)).select("vector_a", "vector_b").distinct()
+    def signed(band_words: int) -> _Lists:
+        sign = partial(_signatures, band_count(threshold, band_words), band_words)
+        bands = vectors.select("vector", "word_ids", "weights").mapInArrow(sign, "vector bigint, band bigint")
+        return _Lists(bands, "band")
+
+    band_words, n_vectors, lists = LEAST_BAND_WORDS, vectors.count(), signed(LEAST_BAND_WORDS)
+    while lists.n_meetings > n_vectors * band_count(threshold, band_words + 1):
+        longer = signed(band_words + 1)
+        if longer.n_meetings >= lists.n_meetings:
+            break
+        band_words, lists = band_words + 1, longer
+    shared = lists.meetings(F.lit(True)).groupBy("vector_a", "vector_b").count()
+    return shared.where(F.col("count") >= SHARED_BANDS)

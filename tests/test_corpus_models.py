@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallyworks.operators.corpus import axes, clusters
+from tallyworks.operators.corpus import axes, candidates, clusters
 from tallyworks.operators.corpus.folded import FoldedMatrix
 from tallyworks.plans import retrieval, retrieval_sql, scoring_sql, topics
 from tests.odd_tables import START
@@ -95,6 +95,40 @@ def test_related_files_are_the_true_nearest(spark, data_dir, exact):
         assert sorted(found[name]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("often, seldom", [(7, 2), (3, 1)])
+def test_related_files_that_weigh_their_words_unevenly_are_found(spark, tmp_path, often, seldom):
+    counts = [(often, seldom), (seldom, often)]
+    texts = [f"a{n} b{n} c{n} " * first + f"x{n} y{n} z{n} " * second for n in range(300) for first, second in counts]
+    related = rows_of(retrieval.approx_related_documents(spark, corpus_of(tmp_path, texts)))
+    assert all(int(name[1:]) ^ 1 == int(other[1:]) for name, other, _ in related) and len(related) >= 0.93 * 600
+
+
+@pytest.mark.parametrize("spread", [0.1, 1, 2])
+def test_vectors_agree_on_a_draw_at_least_half_as_often_as_their_cosine_squared(spread):
+    chance = np.random.default_rng(1)
+    salts = chance.integers(1 << 64, size=20_000, dtype=np.uint64) | 1
+    for size in chance.integers(2, 30, 40):
+        a, b = (weights / np.linalg.norm(weights) for weights in chance.lognormal(0, spread, (2, size)))
+        drawn = [candidates.drawn_words(np.arange(1, size + 1), weights, salts) for weights in (a, b)]
+        assert np.equal(*drawn).mean() >= (a @ b) ** 2 / 2 - 0.005
+
+
+def test_bands_get_longer_where_strangers_often_meet(spark, tmp_path, monkeypatch):
+    joined, meetings = [], candidates._Lists.meetings
+
+    def counted(lists, condition):
+        joined.append(lists.n_meetings)
+        return meetings(lists, condition)
+
+    monkeypatch.setattr(candidates._Lists, "meetings", counted)
+    monkeypatch.setattr(candidates, "LEAST_BAND_WORDS", 1)
+    chance = np.random.default_rng(1)
+    texts = [" ".join(f"w{n}" for n in chance.choice(100, 10, replace=False)) for _ in range(1500)]
+    related = retrieval.approx_related_documents(spark, corpus_of(tmp_path, [*texts, texts[0] + " w1"]), threshold=0.9)
+    assert {row[:2] for row in rows_of(related)} == {("f0", "f1500"), ("f1500", "f0")}
+    assert joined[0] < 1500**2 / 2 / 5
+
+
 def test_clusters_are_stable_and_beat_chance(spark, data_dir):
     remaining, files = check_clusters(spark, data_dir)
     assert remaining <= 0.996 - 7 / (files - 1)
