@@ -120,7 +120,7 @@ def _add_command(commands, job: Job) -> None:
 def standard_jobs() -> list[Job]:
     """The jobs on data folders, and the few that take other arguments."""
     on_data_folders = (job for module in JOB_MODULES for job in jobs_of(module))
-    return [*on_data_folders, tabulate, grids.study_functions, stages.compare_reports]
+    return [*on_data_folders, tabulate, grids.study_functions, grids.adapt_functions, stages.compare_reports]
 
 
 def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:

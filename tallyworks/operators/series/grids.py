@@ -4,6 +4,7 @@ A grid is asked for by a row with an ``ngrid`` column. Its neighbours' values ar
 again rather than fetched, so no point is ever shuffled.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -16,14 +17,19 @@ from tallyworks.operators.lookup import Lookup
 from tallyworks.partitions import in_ordered_parts
 from tallyworks.sources.scratch import measured_checkpoint
 
+_log = logging.getLogger(__name__)
+
 Function = Callable[[Column], Column]
 
 # Points are generated in chunks of this many, which are dealt out to the tasks.
 CHUNK_POINTS = 1 << 9
 # Errors below the last decimal of the data files are reported as 0.
 FILE_PRECISION = 1e-6
-# Refining gives up on a function of unknown smoothness after this many halvings.
-MOST_HALVINGS = 12
+# After a grid has failed, so many finer ones are probed at once, within so many of its points of the worst.
+_PROBED_HALVINGS = 8
+_PROBE_REACH = 2
+# With more intervals than this, doubles could hardly tell neighbouring points apart.
+_RESOLVABLE_INTERVALS = 1 << 48
 REQUEST = ["study_id", "fn_name", "ngrid"]
 _GRID = ["fn_name", "ngrid"]
 
@@ -82,6 +88,17 @@ def named_function(x: Column, functions: Functions = KNOWN_FUNCTIONS) -> Column:
     return _by_name(functions, lambda known: known.value(x))
 
 
+def named_derivative(x: Column, functions: Functions) -> Column:
+    """The true derivative of the function that the row's ``fn_name`` names, at `x`."""
+    return _by_name(functions, lambda known: known.derivative(x))
+
+
+def every_function(sizes: DataFrame, functions: Functions) -> DataFrame:
+    """A row of ``ngrid`` and ``fn_name`` for each distinct size of at least 2 and each function."""
+    usable = sizes.where(F.col("ngrid") >= 2).select(F.col("ngrid").cast("bigint")).distinct()
+    return usable.withColumn("fn_name", F.explode(F.lit(list(functions))))
+
+
 def _refusal(functions: Functions) -> Column:
     name, ngrid = F.col("fn_name"), F.col("ngrid")
     return (
@@ -108,12 +125,13 @@ def _subdivided(spans: DataFrame, step: int) -> DataFrame:
     return starts.withColumn("_last", F.least("_last", F.col("i") + (step - 1)))
 
 
-def grid_indices(grids: DataFrame) -> DataFrame:
+def grid_indices(grids: DataFrame, first: Column | int = 1, last: Column | None = None) -> DataFrame:
     """One row for each grid's each ``i`` from 1, in order of the grids' columns and then of ``i``.
 
-    Only the chunks are range-partitioned, so one fine grid is shared by all tasks.
+    Only the chunks are range-partitioned, so one fine grid is shared by all tasks. `first` and `last`
+    may narrow each grid to a stretch of it.
     """
-    spans = grids.withColumns({"i": F.lit(1).cast("bigint"), "_last": F.col("ngrid")})
+    spans = grids.withColumns({"i": F.lit(first).cast("bigint"), "_last": F.col("ngrid") if last is None else last})
     chunks = _subdivided(_subdivided(spans, CHUNK_POINTS**2), CHUNK_POINTS)
     dealt = in_ordered_parts(chunks, [*grids.columns, "i"], merge_small=False)
     return _subdivided(dealt, 1).drop("_last")
@@ -137,25 +155,25 @@ def differentiate(indices: DataFrame, function: Function, interval: Interval = D
     return sample_function(indices, function, interval).withColumn("dydx", slope)
 
 
-def _with_errors(grids: DataFrame, functions: Functions) -> DataFrame:
-    """Every point of the grids with the ``error`` of its central difference; null where that is undefined."""
+def _with_errors(indices: DataFrame, functions: Functions) -> DataFrame:
+    """Add to some `grid_indices` the ``error`` of the central difference; null where that is undefined."""
     x, step = DEFAULT_INTERVAL.position(F.col("i")), DEFAULT_INTERVAL.spacing()
     estimate = (named_function(x + step, functions) - named_function(x - step, functions)) / (2 * step)
-    points = grid_indices(grids).withColumn("error", estimate - _by_name(functions, lambda known: known.derivative(x)))
+    points = indices.withColumn("error", estimate - named_derivative(x, functions))
     return points.withColumn("error", F.abs(finite_or_null("error")))
 
 
+def _visible(error: Column) -> Column:
+    return F.when(error < FILE_PRECISION, 0.0).otherwise(error)
+
+
 def _errors(grids: DataFrame, functions: Functions) -> DataFrame:
     """For each grid, how far its central difference is from the derivative, as far as a data file shows."""
     error = F.col("error")
-
-    def visible(figure: Column) -> Column:
-        return F.when(figure < FILE_PRECISION, 0.0).otherwise(figure)
-
     return (
-        _with_errors(grids, functions)
+        _with_errors(grid_indices(grids), functions)
         .groupBy(*grids.columns)
-        .agg(visible(F.max(error)).alias("max_error"), visible(F.sqrt(F.avg(error * error))).alias("rms_error"))
+        .agg(_visible(F.max(error)).alias("max_error"), _visible(F.sqrt(F.avg(error * error))).alias("rms_error"))
     )
 
 
@@ -180,11 +198,10 @@ def _halved(grids: DataFrame, halvings: Column) -> DataFrame:
 
 def accuracy_study(sizes: DataFrame, functions: Functions) -> DataFrame:
     """Each function's greatest error on each distinct ``ngrid`` of at least 2, and at half that spacing."""
-    starts = sizes.where(F.col("ngrid") >= 2).select(F.col("ngrid").cast("bigint").alias("_start")).distinct()
-    grids = _halved(starts.withColumn("fn_name", F.explode(F.lit(list(functions)))), F.lit([0, 1]))
+    grids = _halved(every_function(sizes, functions).withColumnRenamed("ngrid", "_start"), F.lit([0, 1]))
     is_given, error = F.col("rounds") == 0, F.col("error")
     return (
-        _with_errors(grids, functions)
+        _with_errors(grid_indices(grids), functions)
         .groupBy(F.col("fn_name").alias("function_name"), F.col("_start").alias("ngrid"))
         .agg(
             F.count_if(is_given & error.isNull()).alias("n_undefined"),
@@ -196,40 +213,73 @@ def accuracy_study(sizes: DataFrame, functions: Functions) -> DataFrame:
     )
 
 
+def _deciding_trials(trials: DataFrame, tolerance: float, functions: Functions) -> DataFrame:
+    """Measure stretches ``_from .. _to`` of halved grids, and keep each request's first that passes, else its last."""
+    request, halvings, passes = ["fn_name", "_start", "_asked"], F.col("rounds"), F.col("passes")
+    measured = (
+        _with_errors(grid_indices(trials, F.col("_from"), F.col("_to")), functions)
+        .groupBy(*request, "rounds", "ngrid")
+        .agg(
+            F.max("error").alias("max_error"),
+            F.coalesce(F.max("error") <= tolerance, F.lit(True)).alias("passes"),
+            (F.count("*") == F.col("ngrid")).alias("is_whole"),
+            F.max_by("i", "error").alias("worst"),
+        )
+    )
+    trial, rank = F.struct(*measured.drop(*request).columns), F.struct(~passes, F.when(passes, halvings), -halvings)
+    return measured.groupBy(*request).agg(F.min_by(trial, rank).alias("trial")).select(*request, "trial.*")
+
+
+def _next_trials(undecided: DataFrame) -> DataFrame:
+    """The whole of a grid whose stretch passed; else the stretches of finer grids around the worst point."""
+    passes, intervals, scale = F.col("passes"), F.col("ngrid") - 1, F.pow(2, "_further").cast("bigint")
+    resolvable = F.floor(F.log2(_RESOLVABLE_INTERVALS / intervals)).cast("int")
+    further = F.sequence(F.lit(1), F.greatest(F.least(resolvable, F.lit(_PROBED_HALVINGS)), F.lit(1)))
+    reach = F.when(passes, intervals).otherwise(_PROBE_REACH)
+    around = F.coalesce(F.col("worst") - 1, F.lit(0))
+    return undecided.withColumn("_further", F.explode(F.when(passes, F.lit([0])).otherwise(further))).select(
+        "fn_name",
+        "_start",
+        "_asked",
+        (F.col("rounds") + F.col("_further")).alias("rounds"),
+        (intervals * scale + 1).alias("ngrid"),
+        (F.greatest(around - reach, F.lit(0)) * scale + 1).alias("_from"),
+        (F.least(around + reach, intervals) * scale + 1).alias("_to"),
+    )
+
+
 def refine(requests: DataFrame, tolerance: float = 0.001, functions: Functions = KNOWN_FUNCTIONS) -> DataFrame:
     """Halve each grid's spacing until its greatest error is within the tolerance.
 
     The error is at most ``bound * dx**2 / 6``, which tells how many halvings can be needed. All
     those grids together have about twice the points of the last, so they are measured in one
-    pass and the first that is good enough is kept. A function without a bound is halved pass by
-    pass. It may never converge, so after `MOST_HALVINGS` it is returned with the error it has.
+    pass and the first that is good enough is kept.
+
+    Without a bound, a grid's worst point is followed into ever finer grids. One bad point rules a
+    grid out, so only the first that passes there is measured whole. If a point stays bad in every
+    grid that doubles can resolve, as at a jump or kink, no refinement helps: ``rounds``,
+    ``final_ngrid`` and ``max_error`` are then null, and a warning is logged.
     """
     if tolerance < FILE_PRECISION:
         raise ValueError(f"the tolerance must be at least {FILE_PRECISION}")
     bound = _by_name(functions, lambda known: known.third_derivative_bound).cast("double")
     enough = F.greatest(F.ceil(F.log(4.0, bound * DEFAULT_INTERVAL.spacing() ** 2 / 6 / tolerance)), F.lit(0))
-    halvings, grid = F.col("rounds"), ["fn_name", "_start", "_asked", "_enough"]
-    is_last = halvings == F.when(bound.isNotNull(), F.col("_enough")).otherwise(MOST_HALVINGS)
-    is_done = F.coalesce((F.col("max_error") <= tolerance) | is_last, F.lit(False))
-    goes_on = bound.isNull() & ~is_done
+    passes = F.col("passes")
+    is_hopeless = ~passes & (F.col("ngrid") - 1 > _RESOLVABLE_INTERVALS // 2)
+    is_decided = (passes & F.col("is_whole")) | is_hopeless
+    outcome = {"rounds": F.col("rounds"), "final_ngrid": F.col("ngrid"), "max_error": _visible(F.col("max_error"))}
 
     def first_good_grid(grids: DataFrame) -> DataFrame:
-        starts = grids.withColumns({"_start": F.col("ngrid"), "_enough": enough.cast("int")})
-        candidates, passes = _halved(starts, F.sequence(F.lit(0), "_enough")), []
-        while candidates is not None:
-            measured, found = measured_checkpoint(_errors(candidates, functions), open=F.count_if(goes_on))
-            passes.append(measured.where(is_done))
-            unfinished = measured.where(goes_on).select(*grid, "rounds")
-            candidates = _halved(unfinished, F.array(halvings + 1)) if found["open"] else None
-        return (
-            reduce(DataFrame.unionByName, passes)
-            .groupBy("fn_name", "_start", "_asked")
-            .agg(
-                F.min(halvings).alias("rounds"),
-                F.min("ngrid").alias("final_ngrid"),
-                F.min_by("max_error", halvings).alias("max_error"),
-            )
-            .withColumnRenamed("_start", "ngrid")
-        )
-
-    return _once_per_grid(requests, first_good_grid).select(*REQUEST, "rounds", "final_ngrid", "max_error")
+        starts = _halved(grids.withColumn("_start", F.col("ngrid")), F.sequence(F.lit(0), enough.cast("int")))
+        trials, decided = starts.withColumns({"_from": F.lit(1), "_to": F.col("ngrid")}), []
+        while trials is not None:
+            counts = {"open": F.count_if(~is_decided), "hopeless": F.count_if(is_hopeless)}
+            tried, found = measured_checkpoint(_deciding_trials(trials, tolerance, functions), **counts)
+            if found["hopeless"]:
+                _log.warning("no refinement makes %d grids accurate to %g", found["hopeless"], tolerance)
+            decided.append(tried.where(is_decided))
+            trials = _next_trials(tried.where(~is_decided)) if found["open"] else None
+        figures = (F.when(passes, value).alias(name) for name, value in outcome.items())
+        return reduce(DataFrame.union, decided).select("fn_name", F.col("_start").alias("ngrid"), "_asked", *figures)
+
+    return _once_per_grid(requests, first_good_grid).select(*REQUEST, *outcome)

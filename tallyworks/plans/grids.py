@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import six_decimals
-from tallyworks.operators.series import grids
+from tallyworks.operators.series import adaptive, grids
 from tallyworks.partitions import MOST_PARTS, task_count
 from tallyworks.session import run_together
 from tallyworks.sources import files
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.tables import load_table, write_table
-from tallyworks.sources.text_files import write_lines
+from tallyworks.sources.text_files import write_lines, write_sorted_lines
 
 _DATA_FILE = ["study_id", "fn_name", "file"]
+_ADAPTED_FILE = ["function_name", "file"]
 _LEAST_POINTS_PER_PART = 10_000
 
 
@@ -23,6 +24,14 @@ def _data_line() -> Column:
     return F.concat_ws(" ", *(six_decimals(name) for name in ("x", "y", "dydx")))
 
 
+def _file_name() -> Column:
+    return F.concat(F.lit("fn-"), F.col("ngrid").cast("string"), F.lit(".dat"))
+
+
+def _listed(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
+    return spark.range(1).select(F.explode(F.lit(list(sizes)).cast("array<bigint>")).alias("ngrid"))
+
+
 def _requests(spark: SparkSession, data_dir: str, functions: grids.Functions = grids.KNOWN_FUNCTIONS) -> DataFrame:
     return grids.accepted_requests(load_table(spark, data_dir, "grid_runs"), functions)
 
@@ -62,7 +71,7 @@ def function_derivative(spark: SparkSession, data_dir: str, output: str | None =
     output = output or scratch_folder(spark, "derivatives")
     runs = load_table(spark, data_dir, "grid_runs")
     points = grids.differentiate(grids.grid_indices(grids.accepted_requests(runs)), grids.named_function)
-    named = points.withColumn("file", F.concat(F.lit("fn-"), F.col("ngrid").cast("string"), F.lit(".dat")))
+    named = points.withColumn("file", _file_name())
     ordered = named.sortWithinPartitions(*_DATA_FILE, "i")
     run_together(
         spark,
@@ -97,7 +106,8 @@ def grid_refinement(
 ) -> DataFrame:
     """Halve each requested grid's spacing until its derivative is accurate to the tolerance.
 
-    Requests name one of the `functions`, which may be the caller's own.
+    Requests name one of the `functions`, which may be the caller's own. One that no spacing makes accurate
+    gets nulls.
     """
     return grids.refine(_requests(spark, data_dir, functions), tolerance, functions)
 
@@ -116,5 +126,43 @@ def study_functions(
     spark: SparkSession, sizes: Sequence[int], functions: grids.Functions = grids.STUDY_FUNCTIONS
 ) -> DataFrame:
     """Run `function_accuracy_study` on the given grid sizes."""
-    listed = spark.range(1).select(F.explode(F.lit(list(sizes)).cast("array<bigint>")).alias("ngrid"))
-    return grids.accuracy_study(listed, functions)
+    return grids.accuracy_study(_listed(spark, sizes), functions)
+
+
+def _adapt(sizes: DataFrame, output: str | None, tolerance: float, functions: grids.Functions) -> DataFrame:
+    spark, cells = sizes.sparkSession, adaptive.adaptive_cells(sizes, functions, tolerance)
+    output, named = output or scratch_folder(spark, "adaptive"), cells.withColumn("file", _file_name())
+    run_together(
+        spark,
+        [
+            lambda: write_table(adaptive.outcomes(cells), f"{output}/outcomes"),
+            lambda: write_sorted_lines(named, _data_line(), ["x"], f"{output}/data", partition_by=_ADAPTED_FILE),
+        ],
+    )
+    return cells.drop("y")
+
+
+def adaptive_derivative(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tolerance: float = 0.001,
+    functions: grids.Functions = adaptive.UNEVEN_FUNCTIONS,
+) -> DataFrame:
+    """Differentiate each function on every grid size in use, halving only the cells that are inaccurate.
+
+    The cells' ``x y dydx`` lines go, in order of x, to ``<output>/data/function_name=<name>/file=fn-<ngrid>.dat``,
+    and ``<output>/outcomes`` tells for each whether all became accurate. Both replace earlier output.
+    """
+    return _adapt(load_table(spark, data_dir, "grid_runs"), output, tolerance, functions)
+
+
+def adapt_functions(
+    spark: SparkSession,
+    sizes: Sequence[int],
+    output: str | None = None,
+    tolerance: float = 0.001,
+    functions: grids.Functions = adaptive.UNEVEN_FUNCTIONS,
+) -> DataFrame:
+    """Run `adaptive_derivative` on the given grid sizes."""
+    return _adapt(_listed(spark, sizes), output, tolerance, functions)

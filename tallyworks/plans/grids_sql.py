@@ -67,3 +67,25 @@ FUNCTION_ACCURACY_STUDY = f"""
     SELECT function_name, ngrid, 99 / (ngrid - 1) AS dx, count(*) FILTER (size = ngrid AND miss IS NULL) AS n_undefined,
            max(miss) FILTER (size = ngrid) AS max_error, max(miss) FILTER (size > ngrid) AS refined_error
     FROM points GROUP BY function_name, ngrid"""
+
+
+def _uneven(x: str) -> str:
+    return f"""
+        CASE function_name WHEN 'wave' THEN sin(5 * {x}) WHEN 'log' THEN ln({x}) ELSE ({x} * {x} > 2000)::DOUBLE END"""
+
+
+_JUDGED_CELLS = f"""
+    SELECT *, (ngrid - 1) * pow(2, depth) AS n, 1 + 99 * cell_no / n AS a, 1 + 99 * (cell_no + 1) / n AS b,
+           (a + b) / 2 AS x, ({_uneven("b")} - {_uneven("a")}) / (b - a) AS dydx,
+           abs(dydx - CASE function_name WHEN 'wave' THEN 5 * cos(5 * x) WHEN 'log' THEN 1 / x ELSE 0 END) <= 0.001
+               AS accurate,
+           NOT accurate AND 99 / n / 2 >= 1e-6 AS is_halved
+    FROM cells"""
+
+ADAPTIVE_DERIVATIVE = f"""
+    WITH RECURSIVE cells(ngrid, function_name, depth, cell_no) AS (
+        SELECT *, 0, unnest(range(ngrid - 1))
+        FROM (SELECT DISTINCT ngrid, unnest(['wave', 'log', 'step']) FROM grid_runs WHERE ngrid >= 2)
+        UNION ALL
+        SELECT ngrid, function_name, depth + 1, 2 * cell_no + unnest([0, 1]) FROM ({_JUDGED_CELLS}) WHERE is_halved)
+    SELECT function_name, ngrid, depth, cell_no, x, dydx, accurate FROM ({_JUDGED_CELLS}) WHERE NOT is_halved"""

@@ -1,9 +1,14 @@
 """Tabulated derivatives and their data files."""
 
 import math
+from fractions import Fraction
+from itertools import product
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallyworks.operators.series.adaptive import UNEVEN_FUNCTIONS
 from tallyworks.operators.series.grids import Interval, KnownFunction
 from tallyworks.plans import grids, grids_sql
 from tests.odd_tables import START
@@ -74,7 +79,7 @@ def test_a_callers_functions_are_measured_and_refined(spark, tmp_path):
     accuracy = grids.derivative_accuracy(spark, folder, functions).select("fn_name", "dx", "max_error")
     assert_rows(accuracy, [("cube", 9.0, 81.0), ("kink", 9.0, 0.5)])
     refined = grids.grid_refinement(spark, folder, 0.4, functions).drop("study_id", "ngrid")
-    assert_rows(refined, [("cube", 4, 177, 81 / 256), ("kink", 12, 11 * 4096 + 1, 0.5)])
+    assert_rows(refined, [("cube", 4, 177, 81 / 256), ("kink", None, None, None)])
     study = grids.study_functions(spark, [12, 12, 1], functions)
     assert_rows(study, [("cube", 12, 9.0, 0, 81.0, 20.25), ("kink", 12, 9.0, 0, 0.5, 0.5)])
 
@@ -83,3 +88,46 @@ def test_undefined_points_are_counted_and_a_jump_gets_worse(spark):
     rows = {row.function_name: row for row in grids.study_functions(spark, [100]).collect()}
     assert rows["log"][3:5] == (1, pytest.approx(math.log(3) / 2 - 1 / 2))
     assert rows["step"][3:] == (0, 0.5, 1.0)
+
+
+def plain_refinement(function, derivative, ngrid: int, rounds: int = 0) -> tuple:
+    x, step = 1 + 99 * np.arange(ngrid) / (ngrid - 1), 99 / (ngrid - 1)
+    error = float(np.abs((function(x + step) - function(x - step)) / (2 * step) - derivative(x)).max())
+    if error > 0.001:
+        return plain_refinement(function, derivative, 2 * ngrid - 1, rounds + 1)
+    return rounds, ngrid, error
+
+
+def test_refining_goes_on_for_as_long_as_it_helps_and_reports_when_it_never_does(spark, tmp_path, caplog):
+    def smooth(maths) -> dict:
+        """The cliff's error grows for many halvings before it falls."""
+        return {
+            "wave": (lambda x: maths.sin(5 * x), lambda x: 5 * maths.cos(5 * x)),
+            "cliff": (lambda x: maths.tanh(30 * (x - 41.3)), lambda x: 30 - 30 * maths.tanh(30 * (x - 41.3)) ** 2),
+        }
+
+    hopeless = {"step": UNEVEN_FUNCTIONS["step"], "wrong": KnownFunction(F.sin, F.sin)}
+    functions = {name: KnownFunction(*pair) for name, pair in smooth(F).items()} | hopeless
+    folder = data_folder(tmp_path, grid_runs=[(n, 1, name, 2, 0, 0, START, 1.0) for n, name in enumerate(functions)])
+    expected = [(name, *plain_refinement(*pair, 2)) for name, pair in smooth(np).items()]
+    assert [row[1] for row in expected] == [14, 19]
+    refined = grids.grid_refinement(spark, folder, functions=functions).drop("study_id", "ngrid")
+    assert_rows(refined, [*expected, *((name, None, None, None) for name in hopeless)], absolute=1e-9)
+    assert "no refinement makes 2 grids accurate" in caplog.text
+
+
+def test_adapted_cells_cover_the_interval_and_only_a_jump_stays_inaccurate(spark, tmp_path, as_if_large):
+    write_files(tmp_path, {"data/function_name=earlier/part": ""})
+    cells = grids.adapt_functions(spark, [2, 12, 12, 1], str(tmp_path), 0.01).orderBy("x").collect()
+    values = {"wave": lambda x: math.sin(5 * x), "log": math.log, "step": lambda x: float(x * x > 2000)}
+    for name, ngrid in product(values, [2, 12]):
+        own = [cell for cell in cells if cell[:2] == (name, ngrid)]
+        starts, ends = ([Fraction(cell.cell_no + end, 2**cell.depth) for cell in own] for end in (0, 1))
+        assert [*starts, ngrid - 1] == [0, *ends]
+        lines = written_lines(tmp_path / "data" / f"function_name={name}" / f"file=fn-{ngrid}.dat")
+        assert lines == [f"{cell.x:f} {values[name](cell.x):f} {cell.dydx:f}" for cell in own]
+    jump = pytest.approx(math.sqrt(2000), abs=1e-6)
+    inaccurate = sorted((*cell[:3], cell.x) for cell in cells if not cell.accurate)
+    assert inaccurate == [("step", 2, 26, jump), ("step", 12, 23, jump)]
+    outcomes = spark.read.parquet(str(tmp_path / "outcomes")).select("function_name", "ngrid", "all_accurate")
+    assert_rows(outcomes, [(name, ngrid, name != "step") for name, ngrid in product(values, [2, 12])])
