@@ -31,7 +31,10 @@ def _pass_unseen(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
 
 
 def first_arrivals(rows: DataFrame, block: Sequence[str], position: Column) -> DataFrame:
-    """Keep a row only the first time that its block has its position, a long. A block must be small."""
+    """Keep a row only the first time that its block has its position, a long. A block must be small.
+
+    The rows pass through pandas, so they must carry times as numbers.
+    """
     placed, identity = rows.withColumn("_position", position), [*block, "_position"]
     # Copies that one task reads are dropped before the shuffle, so a storm of them crowds no task.
     distinct = placed.mapInPandas(lambda batches: (batch.drop_duplicates(identity) for batch in batches), placed.schema)

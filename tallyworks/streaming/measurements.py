@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.log_lines import ELAPSED, PROGRESS, READING
 from tallyworks.functions.numeric import is_positive, zero_if_constant
 from tallyworks.operators.latency.trials import GROUP, is_measured
-from tallyworks.operators.runs import LINE, RUN, logs, power
+from tallyworks.operators.runs import RUN, logs, power
 from tallyworks.operators.series import points
 from tallyworks.operators.series.points import POINT
 from tallyworks.sources.store import Table
@@ -15,6 +15,8 @@ from tallyworks.streaming.monitor import Monitor
 
 # One state row holds eight indices of a series.
 _STRETCH_BITS = 3
+# Spark's bitmaps have 32,768 positions.
+_BITMAP_BITS = 15
 
 
 class DerivativeMonitor(Monitor):
@@ -61,12 +63,15 @@ class HourlyLatencyMonitor(Monitor):
     }
 
     def updates(self, samples: DataFrame) -> DataFrame:
-        # `date_trunc` would pass through the session's time zone and its daylight-saving gaps.
-        hour = F.col("sent_at").cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("sent_at"))
+        # Resent rows are dropped in pandas, whose timestamps end in 2262, so the hour passes it as two numbers.
+        # `date_trunc` would also pass through the session's time zone and its daylight-saving gaps.
+        day, hour = F.unix_date(F.col("sent_at").cast("date")).alias("day"), F.hour("sent_at").alias("hour")
+        hour_start = F.date_from_unix_date("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))
         timed = F.when(is_positive("seconds"), F.col("seconds"))
-        trips = samples.where(is_measured()).select(*GROUP, "trial", hour.alias("hour_start"), timed.alias("seconds"))
+        trips = samples.where(is_measured()).select(*GROUP, "trial", day, hour, timed.alias("seconds"))
         return (
             first_arrivals(trips, ["probe_id", "pair_no"], F.shiftright(F.xxhash64("size_bytes"), 1) + F.col("trial"))
+            .withColumn("hour_start", hour_start)
             .groupBy("hour_start", "size_bytes")
             .agg(
                 F.count("seconds").alias("n_timed"),
@@ -87,35 +92,46 @@ class RunProgressMonitor(Monitor):
     feeds = ["run_log_lines"]
     tables = {
         "status": Table(
-            "sweep_id bigint, run_name string, status string, n_steps bigint, sim_time double, "
-            "progress double, last_seen timestamp_ntz",
-            RUN,
+            "sweep_id bigint, run_name string, block bigint, n_steps bigint, last_step bigint, last_end bigint, "
+            "sim_time double, stop_time double, last_seen timestamp_ntz",
+            [*RUN, "block"],
         )
     }
 
     def updates(self, lines: DataFrame) -> DataFrame:
-        last_step, last_end = (F.max(F.when(F.isnotnull(name), F.col("line_no"))) for name in ("sim_time", "elapsed_s"))
-        status = (
-            F.when(last_end == F.greatest(last_step, last_end), "finished")
-            .when(last_step.isNotNull(), "running")
-            .otherwise("starting")
-        )
-        parsed = logs.parse_lines(lines, [PROGRESS, ELAPSED])
+        """A run has a row per block of its lines, so most have one. A bitmap there marks the steps seen.
+
+        Setting a bit or taking a maximum twice changes nothing, so resent lines need no state of their own.
+        """
+        number = F.col("line_no")
+        step, end = (F.when(F.isnotnull(name), number) for name in ("sim_time", "elapsed_s"))
         return (
-            first_numbered(parsed.select(*LINE, "collected_at", "sim_time", "stop_time", "elapsed_s"), RUN, "line_no")
-            .groupBy(*RUN)
+            logs.parse_lines(lines, [PROGRESS, ELAPSED])
+            .groupBy(*RUN, F.shiftright(number, _BITMAP_BITS).alias("block"))
             .agg(
-                status.alias("status"),
-                F.count("sim_time").alias("n_steps"),
+                F.bitmap_count(F.bitmap_construct_agg(F.pmod(step, F.lit(1 << _BITMAP_BITS)))).alias("n_steps"),
+                F.max(step).alias("last_step"),
+                F.max(end).alias("last_end"),
                 logs.last_value("sim_time"),
                 logs.last_value("stop_time"),
                 F.max("collected_at").alias("last_seen"),
             )
-            .withColumn("progress", F.try_divide("sim_time", "stop_time"))
         )
 
     def result(self) -> DataFrame:
-        return self.store.read("status")
+        last_step, last_end = F.max("last_step"), F.max("last_end")
+        status = (
+            F.when(last_end == F.greatest(last_step, last_end), "finished")
+            .when(last_step.isNotNull(), "running")
+            .otherwise("starting")
+        )
+        return self.store.read("status").groupBy(*RUN).agg(
+            status.alias("status"),
+            F.sum("n_steps").alias("n_steps"),
+            F.max_by("sim_time", "last_step").alias("sim_time"),
+            F.max_by(F.try_divide("sim_time", "stop_time"), "last_step").alias("progress"),
+            F.max("last_seen").alias("last_seen"),
+        )
 
 
 class RunEnergyMonitor(Monitor):

@@ -1,5 +1,7 @@
 """Streaming jobs that are stopped and restarted."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -82,11 +84,21 @@ def test_invalid_changes_are_quarantined_once(spark, tmp_path, as_if_large):
 
 
 def test_state_has_a_row_per_block_of_lines(spark, tmp_path, as_if_large):
-    lines = [(1, "2ghz", number, START, "time = 1.0, dt=1.0, stop_time = 2.0") for number in range(1, 10_001)]
+    lines = [(1, "2ghz", number, START, "time = 1.0, dt=1.0, stop_time = 2.0") for number in range(1, 80_001, 8)]
     for name, rows in {"first": lines[::2] * 2, "second": lines}.items():
         write_rows(tmp_path / "inbox" / name, "run_log_lines", rows)
     monitor = RunProgressMonitor(spark, str(tmp_path / "out"))
     query = monitor.start(stream_folder(spark, str(tmp_path / "inbox"), "run_log_lines", 1))
     query.awaitTermination()
     assert_rows(monitor.result().select("n_steps"), [(10_000,)])
-    assert sorted(operator.numRowsUpdated for operator in query.recentProgress[0].stateOperators) == [1, 3]
+    assert [operator.numRowsUpdated for operator in query.recentProgress[0].stateOperators] == [3]
+
+
+def test_rows_of_the_years_1_and_9999_pass(spark, tmp_path, as_if_large):
+    times = [datetime(1, 1, 1, 0, 30), datetime.max]
+    lines = [(1, str(time.year), 1, time, "x") for time in times]
+    trips = [(time.year, 0, 32, 1, "a", "b", time, 1.0) for time in times]
+    folder = data_folder(tmp_path, run_log_lines=lines, rtt_samples=trips)
+    assert_rows(monitors.stream_run_progress(spark, folder).select("last_seen"), zip(times))
+    hours = [(datetime(1, 1, 1),), (datetime(9999, 12, 31, 23),)]
+    assert_rows(monitors.stream_hourly_latency(spark, folder).select("hour_start"), hours)
