@@ -15,8 +15,8 @@ from tallyworks.sources.scratch import checkpoint
 
 DUMP = ["sim_id", "cycle_no"]
 PLACE = ["ix", "iy", "iz"]
-_NODE = [*DUMP, "rank_no", "node_no"]
-_ELEMENT = [*DUMP, "rank_no", "elem_no"]
+NODE = [*DUMP, "rank_no", "node_no"]
+ELEMENT = [*DUMP, "rank_no", "elem_no"]
 
 
 def shared_points(nodes: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def shared_points(nodes: DataFrame) -> DataFrame:
     return numbered.select(*DUMP, point_no, *PLACE, n_copies, "owner.*", "max_gap", "copies")
 
 
-def _corners(elements: DataFrame, *carried: str) -> DataFrame:
+def whole_corners(elements: DataFrame, *carried: str) -> DataFrame:
     """A row per ``slot`` of each element with eight entries. Any other element keeps one row of nulls."""
     whole_list = F.when(F.array_size("node_list") == CORNERS, F.col("node_list"))
-    return elements.select(*_ELEMENT, *carried, F.posexplode_outer(whole_list).alias("slot", "node_no"))
+    return elements.select(*ELEMENT, *carried, F.posexplode_outer(whole_list).alias("slot", "node_no"))
 
 
 def assemble(elements: DataFrame, nodes: DataFrame) -> dict[str, DataFrame]:
@@ -51,8 +51,8 @@ def assemble(elements: DataFrame, nodes: DataFrame) -> dict[str, DataFrame]:
     numbers = points.select(*DUMP, "point_no", F.inline("copies"))
     resolved = F.when(F.col("point_no").isNotNull(), F.struct("slot", "point_no"))
     linked = checkpoint(
-        _corners(elements, "node_list", "mass", "energy")
-        .join(numbers, _NODE, "left")
+        whole_corners(elements, "node_list", "mass", "energy")
+        .join(numbers, NODE, "left")
         .groupBy(*elements.columns)
         .agg(F.sort_array(F.collect_set(resolved))["point_no"].alias("point_list"))
     )
@@ -68,13 +68,13 @@ def assemble(elements: DataFrame, nodes: DataFrame) -> dict[str, DataFrame]:
 def _sound_elements(elements: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``mass`` and whole ``energy`` of each element whose values and eight velocities are all finite."""
     motion = sum_of(F.col(name) * F.col(name) for name in VELOCITY) / 2
-    moving = nodes.where(all_of(map(is_finite, VELOCITY))).select(*_NODE, motion.alias("motion"))
+    moving = nodes.where(all_of(map(is_finite, VELOCITY))).select(*NODE, motion.alias("motion"))
     # One value per slot makes resent elements and nodes harmless, and a missing one gives null.
     per_slot = (F.max(F.when(F.col("slot") == slot, F.col("motion"))) for slot in range(CORNERS))
     return (
-        _corners(elements.where(is_finite("mass") & is_finite("energy")), "mass", "energy")
-        .join(moving, _NODE)
-        .groupBy(*_ELEMENT, "mass", "energy")
+        whole_corners(elements.where(is_finite("mass") & is_finite("energy")), "mass", "energy")
+        .join(moving, NODE)
+        .groupBy(*ELEMENT, "mass", "energy")
         .agg((sum_of(per_slot) / CORNERS).alias("motion"))
         .where(F.col("motion").isNotNull())
         .select(*DUMP, "mass", (F.col("mass") * (F.col("energy") + F.col("motion"))).alias("energy"))

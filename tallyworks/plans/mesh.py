@@ -1,11 +1,12 @@
 """Jobs on the saved meshes in ``mesh_elements`` and ``mesh_nodes``, and on those saved in blocks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.operators.mesh import blocks, distance, grid, limits, links
+from tallyworks.operators.mesh import blocks, distance, grid, limits, links, shapes, splitting
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.store import Store, Table
-from tallyworks.sources.tables import SCHEMAS, load_table
+from tallyworks.sources.tables import SCHEMAS, load_table, write_table
 
 MESH_TABLES = {
     "dumps": Table("sim_id bigint, cycle_no bigint", blocks.DUMP),
@@ -19,6 +20,25 @@ MESH_TABLES = {
     "rejected_elements": Table(SCHEMAS["block_elements"], blocks.DUMP, owner="dumps"),
 }
 
+_CELL_VALUES = (
+    "elem_no bigint, elem_id bigint, ix int, iy int, iz int, mass double, energy double, pressure double, "
+    "viscosity double, rel_volume double, volume_rate double"
+)
+
+
+def _of_blocks(columns: str) -> Table:
+    return Table(f"mesh_id bigint, rank_no bigint, {columns}", ["mesh_id"], owner="meshes")
+
+
+BLOCK_TABLES = {
+    "meshes": Table("mesh_id bigint, n_processes bigint", ["mesh_id"]),
+    "elements": _of_blocks(f"{_CELL_VALUES}, local_nodes array<bigint>, ghost_ranks array<bigint>"),
+    "nodes": _of_blocks(
+        "local_no bigint, node_no bigint, x double, y double, z double, xd double, yd double, zd double"
+    ),
+    "ghost_cells": _of_blocks(f"owner_rank bigint, {_CELL_VALUES}"),
+}
+
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "mesh_elements")
@@ -112,3 +132,25 @@ def assemble_mesh_blocks(spark: SparkSession, data_dir: str, output: str | None
 def mesh_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each simulation's mass and energy over its saved steps, telling drift from incomplete dumps."""
     return blocks.conservation(*_blocks(spark, data_dir))
+
+
+def mesh_deformation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Measure every cell's volume, thickness and compression at each saved step.
+
+    The cells that collapsed or turned inside out stop nothing, and replace ``<output>/collapsed_cells``.
+    """
+    cells, output = shapes.deformation(*_blocks(spark, data_dir)), output or scratch_folder(spark, "deformation")
+    write_table(cells.where(F.col("volume") <= 0), f"{output}/collapsed_cells")
+    return cells
+
+
+def split_mesh_blocks(spark: SparkSession, data_dir: str, output: str | None = None, processes: int = 8) -> DataFrame:
+    """Cut each mesh into one block per process, with its own numbering and the ghost cells that it needs.
+
+    The number of `processes` must be a cube. The tables stored in `output` get each block's ``elements``,
+    its copies of their ``nodes`` and its ``ghost_cells``; splitting a mesh again replaces its rows in all of
+    them. Returns where each element went.
+    """
+    store = Store(spark, output or scratch_folder(spark, "blocks"), BLOCK_TABLES)
+    store.commit(splitting.split(_elements(spark, data_dir), _nodes(spark, data_dir), processes))
+    return store.read("elements").select("elem_id", *splitting.BLOCK, "elem_no", "local_nodes", "ghost_ranks")

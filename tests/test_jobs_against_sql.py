@@ -1,4 +1,4 @@
-"""Every job with an exact result, compared with the plain SQL statement beside it."""
+"""Every job with an exact result, compared with the SQL statement beside it and with any plain Python version."""
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
@@ -6,7 +6,8 @@ from contextlib import nullcontext
 import pytest
 
 from tallyworks.cli import JOB_MODULES, jobs_of
-from tests.support import assert_matches_sql, small_limits, statement_of
+from tests.plain import Tables, corpus, latency, mesh, runs, series
+from tests.support import assert_matches_sql, assert_rows, rows_of, small_limits, statement_of
 
 # Results that are differences of nearly equal numbers keep fewer digits near zero.
 ABSOLUTE_TOLERANCES = {
@@ -15,6 +16,7 @@ ABSOLUTE_TOLERANCES = {
     "derivative_accuracy": 1e-12,
     "grid_refinement": 1e-12,
     "function_accuracy_study": 1e-10,
+    "adaptive_derivative": 1e-9,
     "series_integral": 1e-9,
     "series_smoothed_slope": 1e-9,
     "config_effects": 1e-9,
@@ -22,28 +24,38 @@ ABSOLUTE_TOLERANCES = {
 }
 
 JOBS = [job for module in JOB_MODULES for job in jobs_of(module)]
-
-
-def check(job, spark, data_dir):
-    assert_matches_sql(job(spark, data_dir), statement_of(job), data_dir, ABSOLUTE_TOLERANCES.get(job.__name__, 1e-15))
+PLAIN_JOBS = {
+    job: getattr(module, job.__name__)
+    for module in (corpus, series, latency, runs, mesh)
+    for job in JOBS
+    if hasattr(module, job.__name__)
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def checks(request, spark):
-    """The finished checks of all selected jobs on one data folder, the odd one being cut into many pieces.
+def results(request, spark):
+    """A data folder, and the results of all selected jobs on it. The odd one is cut into many pieces.
 
     Small jobs mostly wait for planning, so several run at once.
     """
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    jobs = [case["job"] for case in cases if case["checks"] == request.param]
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    jobs = dict.fromkeys(case["job"] for case in cases if case["results"] == request.param)
     with small_limits(spark) if request.param == "odd" else nullcontext(), ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(check, job, spark, data_dir) for job in jobs}
+        return data_dir, {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job) for job in jobs}
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
-def test_exact_jobs_match_their_sql(checks, job):
-    checks[job].result()
+def test_exact_jobs_match_their_sql(results, job):
+    data_dir, tables = results
+    assert_matches_sql(tables[job].result(), statement_of(job), data_dir, ABSOLUTE_TOLERANCES.get(job.__name__, 1e-15))
+
+
+@pytest.mark.parametrize("job", PLAIN_JOBS)
+def test_jobs_match_plain_python(results, job):
+    data_dir, tables = results
+    expected = PLAIN_JOBS[job](Tables(data_dir))
+    assert_rows(rows_of(tables[job].result()), expected, ABSOLUTE_TOLERANCES.get(job.__name__, 1e-13))
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if not statement_of(job)])

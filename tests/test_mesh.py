@@ -1,7 +1,14 @@
-"""Paths and regions that wind through many tiles, and meshes assembled from blocks."""
+"""Paths and regions that wind through many tiles, meshes assembled from blocks or cut into them, and shapes."""
+
+from itertools import product
+
+import numpy as np
+import pytest
 
 from tallyworks.plans import mesh
 from tallyworks.sources.store import Store
+from tests.plain import Tables
+from tests.plain import mesh as plain
 from tests.support import assert_rows, data_folder
 from tests.test_worked_examples import two_cubes
 
@@ -41,3 +48,41 @@ def test_elements_are_renumbered_or_quarantined_and_a_dump_can_be_assembled_agai
     assert_rows(store.read("elements").select("rank_no", "node_list"), [left, right])
     assert_rows(store.read("rejected_elements"), [])
     assert_rows(store.read("points").groupBy("xd").count(), [(3.0, 12)])
+
+
+def test_a_cube_that_is_moved_squeezed_warped_flattened_and_turned_inside_out(spark, tmp_path):
+    cube = np.array([(0, 0, 0), (1, 0, 0), (1, 1, 0), (0, 1, 0), (0, 0, 1), (1, 0, 1), (1, 1, 1), (0, 1, 1)]) * 2.0
+    turned, warped = cube @ [[0.6, 0.8, 0], [-0.8, 0.6, 0], [0, 0, 1]] + 1000, cube.copy()
+    warped[6, 2] += 1
+    steps = [cube, turned, cube * [1, 1, 0.25], warped, turned * [1, 1, 0], cube * [1, 1, -1], cube[:7]]
+    nodes = [(1, cycle, 0, n, 0, 0, 0, *at) for cycle, corners in enumerate(steps) for n, at in enumerate(corners)]
+    elements = [(1, cycle, 0, 0, list(range(8))) for cycle in range(7)] + [(1, 1, 0, 1, list(range(8)))]
+    folder = data_folder(tmp_path / "in", block_elements=elements * 2, block_nodes=nodes * 2)
+    shapes = [(8.0, 2.0, 1.0)] * 2 + [(2.0, 0.5, 0.25), (9.0, 1.8, 1.125), (0.0, 0.0, 0.0), (-8.0, -2.0, -1.0)]
+    expected = [(1, cycle, 0, 0, *shape) for cycle, shape in enumerate([*shapes, (None, None, None)])]
+    assert_rows(mesh.mesh_deformation(spark, folder, str(tmp_path)), [*expected, (1, 1, 0, 1, 8.0, 2.0, None)])
+    assert_rows(spark.read.parquet(str(tmp_path / "collapsed_cells")), expected[4:6])
+
+
+def test_blocks_get_their_own_nodes_and_ghost_cells_and_a_mesh_can_be_split_again(spark, tmp_path):
+    elements = [(10 + x, 1, x + 5, 0, 0, [x + 1, x], 1.0, 1.0, float(x)) for x in range(3)]
+    nodes = [(1, x, float(x), 0.0, 0.0, 0.5 * x) for x in range(5)]
+    folder, output = data_folder(tmp_path / "in", mesh_elements=elements, mesh_nodes=nodes), str(tmp_path / "out")
+    store = Store(spark, output, mesh.BLOCK_TABLES)
+    expected = [(10, 1, 0, 0, [1, 0], []), (11, 1, 0, 1, [2, 1], [1]), (12, 1, 1, 0, [1, 0], [0])]
+    assert_rows(mesh.split_mesh_blocks(spark, folder, output), expected)
+    copies = [(rank, x - 2 * rank, x, float(x), 0.5 * x) for rank, x in [(0, 0), (0, 1), (0, 2), (1, 2), (1, 3)]]
+    assert_rows(store.read("nodes").select("rank_no", "local_no", "node_no", "x", "xd"), copies)
+    ghosts = store.read("ghost_cells").select("rank_no", "owner_rank", "elem_no", "pressure")
+    assert_rows(ghosts, [(1, 0, 1, 1.0), (0, 1, 0, 2.0)])
+
+    cells = [(number, 1, *place, [number % 5]) for number, place in enumerate(product(range(3), repeat=3))]
+    folder = data_folder(tmp_path / "again", mesh_elements=cells, mesh_nodes=nodes)
+    assert_rows(mesh.split_mesh_blocks(spark, folder, output, 27), plain.split_mesh_blocks(Tables(folder), 3))
+    assert (store.read("nodes").count(), store.read("ghost_cells").count()) == (27, 108)
+
+
+@pytest.mark.parametrize("processes", [-8, 0, 4, 28])
+def test_the_number_of_processes_must_be_a_cube(spark, empty_dir, processes):
+    with pytest.raises(ValueError, match="cube"):
+        mesh.split_mesh_blocks(spark, empty_dir, processes=processes)
