@@ -239,7 +239,7 @@ def scored_literals(text: str, depth: int = 0) -> Iterator[Literal]:
     """Every literal that reaches a sensitive name, in no order. Each level of nesting takes linear time."""
     if not _has_cue(text):
         return
-    tokens = list(tokens_of(text, with_regions=depth < _REGION_DEPTH))
+    tokens = tokens_of(text, with_regions=depth < _REGION_DEPTH)
     yield from _own_literals(text, tokens)
     nesting = (STRING, COMMENT, BLOCK, BARE, SETTING) if depth < _REGION_DEPTH else (STRING,)
     for kind, start, end in zip(*tokens):
