@@ -67,7 +67,10 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, shuffle_see
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut lines and passages that an earlier document holds, and report per document what went."""
+    """Cut lines and passages that an earlier document holds, and report per document what went.
+
+    Of the ``removed_chars``, whole lines account for ``line_chars``, and passages add ``passage_chars``.
+    """
     cleaned = repeats.remove_repeats(load_documents(spark, data_dir).select("doc_id", "text"))
     spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
     lengths = F.transform("removed", lambda span: (span["end"] - span["start"]).cast("bigint"))
@@ -78,8 +81,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_removed"),
         F.array_join(spans, ",").alias("removed_spans"),
         F.sha2(text_or_empty(), 256).alias("kept_sha256"),
+        "line_chars",
     )
-    return in_few_parts(report)
+    return in_few_parts(report).withColumn("passage_chars", F.col("removed_chars") - F.col("line_chars"))
 
 
 def grammar_token_store(

@@ -34,9 +34,10 @@ from tallyworks.sources.scratch import scratch_table
 LINES = r"\n"
 PARAGRAPHS = r"\n[ \t\r]*\n"
 
-_CUT = "struct<text string, removed array<struct<start int, end int>>>"
+_CUT = "struct<text string, removed array<struct<start int, end int>>, line_chars bigint>"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-_UNIT = "start int, end int, anchor bigint, digest bigint"
+_UNIT = "start int, end int, anchor bigint, digest bigint, is_line boolean"
+_PLACE = ["start", "end", "is_line"]
 
 # Ranges of words: the number of the first, and of the one after the last.
 _Ranges = tuple[np.ndarray, np.ndarray]
@@ -94,12 +95,13 @@ class _Words:
         bounds = zip(self._offsets[first].tolist(), (self._offsets[stop] - 1).tolist())
         return np.array([xxh3_64_intdigest(self._plain[a:b], seed) for a, b in bounds], np.uint64).view(np.int64)
 
-    def units(self, ranges: _Ranges, anchors: _Ranges | None = None) -> np.ndarray:
+    def units(self, ranges: _Ranges, anchors: _Ranges | None = None, *, are_lines: bool = False) -> np.ndarray:
         """For each range, the number of its text and the fields of `_UNIT`. Without `anchors`, each is its own."""
         starts, ends = self.starts[ranges[0]], self.ends[ranges[1] - 1]
         rows = np.searchsorted(self.origins, starts, "right") - 1
         hashes = self._hashes(*(anchors or ranges), seed=0), self._hashes(*ranges, seed=1)
-        return np.column_stack([rows, starts - self.origins[rows], ends - self.origins[rows], *hashes])
+        origins = self.origins[rows]
+        return np.column_stack([rows, starts - origins, ends - origins, *hashes, np.full(len(rows), are_lines)])
 
 
 @dataclass(frozen=True)
@@ -133,13 +135,13 @@ class Units:
         return words.units(stretches, (anchors[opens], anchors[opens] + self.anchor_words))
 
     def of(self, texts: list[str]) -> np.ndarray:
-        """The text's number, the start, end, anchor hash and digest of each line and stretch."""
+        """The text's number and the fields of `_UNIT` for each line and stretch."""
         words, separator, breaks = _Words(texts), re.compile(self.separator), []
         for origin, text in zip(words.origins.tolist(), texts):
             breaks += [origin, *(origin + found.end() for found in separator.finditer(text))]
         bounds = np.searchsorted(words.starts, [*breaks, words.origins[-1]])
         is_long = np.diff(bounds) >= self.min_words
-        lines = words.units((bounds[:-1][is_long], bounds[1:][is_long]))
+        lines = words.units((bounds[:-1][is_long], bounds[1:][is_long]), are_lines=True)
         return np.concatenate([lines, self._stretches(words)]) if self.passage_words else lines
 
     def passages_in(self, texts: list[str], spans: list[list[dict]]) -> np.ndarray:
@@ -162,7 +164,8 @@ def _list_units(units_of: Callable[..., np.ndarray], batches: Iterator[pa.Record
     The others' fate is known. They repeat an earlier unit of the batch and have no digest, or are in doubt.
     """
     for docs in text_batches(batches):
-        rows, starts, ends, anchors, digests = units_of(*docs.drop_columns(["rank", "key"]).to_pydict().values()).T
+        columns = docs.drop_columns(["rank", "key"]).to_pydict().values()
+        rows, starts, ends, anchors, digests, is_line = units_of(*columns).T
         places = _standings(docs)[rows] << 32 | starts
         order = np.lexsort((places, digests, anchors))
         new_anchor = _changes(anchors[order])
@@ -178,6 +181,7 @@ def _list_units(units_of: Callable[..., np.ndarray], batches: Iterator[pa.Record
                 "end": ends.astype(np.int32),
                 "anchor": pa.array(anchors, mask=~competes),
                 "digest": pa.array(digests, mask=~is_earliest),
+                "is_line": is_line.astype(bool),
             }
         )
 
@@ -200,11 +204,11 @@ def _compare(texts: DataFrame, units_of: Callable[..., np.ndarray]) -> DataFrame
         .withColumn("is_repeat", F.col("digest").isNull() | (F.rank().over(rivals) > 1))
         .where(is_settled | F.col("has_variants") | F.col("is_repeat"))
     )
-    return scratch_table(in_few_parts(judged.select("key", "start", "end", "is_repeat")), free_shuffles=True)
+    return scratch_table(in_few_parts(judged.select("key", *_PLACE, "is_repeat")), free_shuffles=True)
 
 
 def _spans_by_document(units: DataFrame) -> HotKeyLookup:
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    spans = F.sort_array(F.collect_set(F.struct(*_PLACE)))
     return HotKeyLookup(units.groupBy("key").agg(spans.alias("spans"), F.count("*").alias("n")), ["key"], "n")
 
 
@@ -219,24 +223,29 @@ def _merged(spans: list[dict]) -> Iterator[tuple[int, int]]:
     yield start, end
 
 
-def _cut_text(text: str | None, spans: list[dict] | None) -> tuple[str | None, list[tuple[int, int]]]:
+def _gaps(text: str, spans: list[dict]) -> list[tuple[int, int]]:
+    """The separator after a span goes with it, so that no empty line or doubled space is left."""
+    return [(start, min(end + 1, len(text))) for start, end in _merged(spans)] if spans else []
+
+
+def _cut_text(text: str | None, spans: list[dict] | None) -> tuple[str | None, list[tuple[int, int]], int]:
     if not spans:
-        return None, []
-    # The separator after a span goes with it, so that no empty line or doubled space is left.
-    removed = [(start, min(end + 1, len(text))) for start, end in _merged(spans)]
+        return None, [], 0
+    removed, of_lines = _gaps(text, spans), _gaps(text, [span for span in spans if span["is_line"]])
     edges = [0, *chain(*removed), len(text)]
-    return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), removed
+    kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return kept, removed, sum(end - start for start, end in of_lines)
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     cut = list(map(_cut_text, texts.to_pylist(), spans.to_pylist()))
-    return pa.array(cut, pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))]))
+    return pa.array(cut, pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN)), ("line_chars", pa.int64())]))
 
 
 def find_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """The document ``key``, ``start`` and ``end`` of the parts that repeat an earlier one. They may overlap.
+    """The document ``key``, ``start``, ``end`` and ``is_line`` of the parts that repeat an earlier one.
 
-    Occurrences are ordered by `rank`, a number, string or time, then by id, both with nulls last,
+    They may overlap. Occurrences are ordered by `rank`, a number, string or time, then by id, both with nulls last,
     then by a hash of the text and by place in it. Only two of each batch's occurrences of an anchor
     compete with other batches', so a line or passage that is in every document crowds no task.
     """
@@ -254,10 +263,12 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     """Cut what `find_repeats` finds out of each ``text``, and list it in ``removed``.
 
     ``removed`` holds disjoint spans of the original text, in code points and with exclusive ends.
+    ``line_chars`` tells how many of their code points whole lines or paragraphs alone would have removed.
     Every row is returned, even if nothing is left of it. Null and empty texts stay as they are, and
     long ones are searched whole. Rows with the same id and text are one document and are cut alike.
     """
     spans = _spans_by_document(find_repeats(docs, units, rank))
     marked = spans.attach(boxed(docs, key=row_key()), keep_unmatched=True)
     cut = map_texts(_cut_texts, _CUT, F.when(F.col("spans").isNotNull(), F.col("row.text")), F.col("spans"))
-    return unboxed(marked.withColumn("cut", cut), text=F.coalesce("cut.text", "row.text"), removed=F.col("cut.removed"))
+    added = {name: F.col("cut")[name] for name in ("removed", "line_chars")}
+    return unboxed(marked.withColumn("cut", cut), text=F.coalesce("cut.text", "row.text"), **added)

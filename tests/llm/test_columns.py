@@ -13,7 +13,7 @@ from tests.llm.corpus import CLASHING, numbered, prose, with_clashing_columns
 
 # Each operator that returns its input's columns, and the columns that it adds.
 PASSING_ON = {
-    "remove_repeats": (repeats.remove_repeats, ["removed"]),
+    "remove_repeats": (repeats.remove_repeats, ["removed", "line_chars"]),
     "judge": (lambda docs: quality.judge(docs, report=["n_words"]), ["n_words", "rejected_by", "kept"]),
     "keep_good": (quality.keep_good, []),
     "drop_near_duplicates": (simhash.drop_near_duplicates, []),

@@ -3,14 +3,15 @@
 import hashlib
 import random
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import jobs
 from tallyworks.llm.repeats import PARAGRAPHS, Units, find_repeats, remove_repeats
-from tests.llm.corpus import FOOTER, documents, numbered, odd_rows, prose, words_of
-from tests.support import assert_rows
+from tests.llm.corpus import FOOTER, documents, numbered, odd_rows, prose, words_of, write_documents
+from tests.support import assert_rows, sql_rows
 
 
 @pytest.mark.parametrize("parts", [1, 9])
@@ -104,3 +105,33 @@ def test_the_reported_spans_turn_each_original_into_what_is_kept(spark, corpus):
     copies = sorted({doc_id for doc_id, text, _ in corpus.rows if text == prose(1, 400)})
     removed = {row.doc_id: row.removed_chars for row in report}
     assert [removed[doc_id] for doc_id in copies] == [0, *[len(prose(1, 400))] * 3][: len(copies)]
+
+
+def plain_report(texts: list[str]) -> list[tuple]:
+    """Mark, in id order, every line of 20 words and every window of 50 that was seen before, and what follows it."""
+    seen, report = set(), []
+    for doc_id, text in enumerate(texts):
+        words = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
+        lines = [list(line) for _, line in groupby(words, lambda word: text.count("\n", 0, word.start()))]
+        windows = [words[at : at + 50] for at in range(len(words) - 49)]
+        goes, totals = bytearray(len(text) + 1), []
+        for units in ([line for line in lines if len(line) >= 20], windows):
+            for unit in units:
+                if (key := (len(totals), *(word[0].lower() for word in unit))) in seen:
+                    goes[unit[0].start() : unit[-1].end() + 1] = b"x" * (unit[-1].end() + 1 - unit[0].start())
+                seen.add(key)
+            totals.append(goes[:-1].count(b"x"))
+        spans = [run.span() for run in re.finditer(b"x+", goes[:-1])]
+        kept = hashlib.sha256("".join(one for one, mark in zip(text, goes) if not mark).encode()).hexdigest()
+        longest, listed = max((b - a for a, b in spans), default=0), ",".join(f"{a}:{b}" for a, b in spans)
+        report.append((doc_id, len(spans), totals[1], longest, listed, kept, totals[0], totals[1] - totals[0]))
+    return report
+
+
+def test_the_report_matches_a_plain_scan_of_every_line_and_window(spark, sample_dir, tmp_path):
+    texts = [text for (text,) in sql_rows("SELECT coalesce(text, '') FROM documents ORDER BY doc_id", sample_dir)]
+    texts += [text or "" for _, text, _ in odd_rows()] + patchwork(1) + [prose(99, 50, 50)] * 2
+    expected = plain_report(texts)
+    assert sum(row[-2] for row in expected) > 0 < sum(row[-1] for row in expected)
+    folder = write_documents(tmp_path, [(doc_id, text, "web") for doc_id, text in enumerate(texts)])
+    assert_rows(jobs.repeated_passages(spark, folder), expected)
