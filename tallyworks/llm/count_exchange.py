@@ -10,7 +10,6 @@ At any size a node thus sends at most ``2**FAN_BITS`` rows, receives about as ma
 block's keys. One level serves 256 blocks, two serve 65,536, and so on.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -104,19 +103,22 @@ def totals_in(answers: pa.Table) -> np.ndarray:
     return from_varints(_joined(answers.sort_by("receiver")["counts"]))
 
 
-def exchange(butterfly: Butterfly, questions: DataFrame, level: int = 0) -> DataFrame:
-    """The saved answers to all blocks' `Butterfly.questions`.
-
-    Each has its question's ``sender``, and ``n_seen`` adds up to the number of keys with a total above zero.
-    Every step is saved and frees its shuffle, so a lost executor repeats only a part of one step.
-    """
-    save = partial(scratch_table, free_shuffles=True)
+def _answers(butterfly: Butterfly, questions: DataFrame, level: int) -> DataFrame:
+    """A level's shuffle is read twice: to send its keys on, and to hand their totals back."""
+    nodes = questions.groupBy("receiver")
     if level + 1 == len(butterfly.widths):
-        return save(in_few_parts(questions.groupBy("receiver").applyInArrow(_answer, _ANSWER)))
+        return nodes.applyInArrow(_answer, _ANSWER)
 
     def relay(received: pa.Table) -> pa.Table:
         return butterfly.relay(level + 1, received)
 
-    nodes = save(questions).groupBy("receiver")
-    answers = exchange(butterfly, nodes.applyInArrow(relay, QUESTION), level + 1)
-    return save(nodes.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, _ANSWER))
+    answers = _answers(butterfly, nodes.applyInArrow(relay, QUESTION), level + 1)
+    return nodes.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, _ANSWER)
+
+
+def exchange(butterfly: Butterfly, questions: DataFrame) -> DataFrame:
+    """The saved answers to all blocks' `Butterfly.questions`. They are the same however often a task is retried.
+
+    Each has its question's ``sender``, and ``n_seen`` adds up to the number of keys with a total above zero.
+    """
+    return scratch_table(in_few_parts(_answers(butterfly, questions, 0)), free_shuffles=True)

@@ -99,12 +99,19 @@ def test_the_levels_of_an_exchange_grow_with_the_logarithm_of_the_blocks():
     assert shapes == [(5,), (8,), (5, 4), (8, 8), (7, 6, 6, 6)]
 
 
-def test_totals_come_back_through_many_levels(spark):
+def test_blocks_ask_once_and_get_their_totals_back_through_many_levels(spark):
     butterfly, chance = Butterfly((2, 1, 2, 1)), np.random.default_rng(2)
     keys, counts = np.sort(chance.integers(1 << 64, size=500, dtype=np.uint64)), chance.poisson(0.05, (40, 500))
     held = (counts > 0) | (chance.random((40, 500)) < 0.3)
-    asked = (butterfly.questions(block, keys[own], counts[block, own]) for block, own in enumerate(held))
-    answers = count_exchange.exchange(butterfly, spark.createDataFrame(pa.Table.from_batches(asked))).toArrow()
+    n_asked = spark.sparkContext.accumulator(0)
+
+    def ask(batches):
+        for block in (block for batch in batches for block in batch["id"].to_pylist()):
+            n_asked.add(1)
+            yield butterfly.questions(block, keys[held[block]], counts[block, held[block]])
+
+    answers = count_exchange.exchange(butterfly, spark.range(40).mapInArrow(ask, count_exchange.QUESTION)).toArrow()
+    assert n_asked.value == 40
     assert pc.sum(answers["n_seen"]).as_py() == np.count_nonzero(counts.sum(axis=0)) < 500
     for block, own in enumerate(held):
         totals = count_exchange.totals_in(answers.filter(pc.equal(answers["sender"], block)))
