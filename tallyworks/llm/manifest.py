@@ -83,14 +83,18 @@ def _with_ancestors(nodes: DataFrame, widest: int) -> DataFrame:
 
 
 def write_manifest(docs: DataFrame, folder: str, fields: Sequence[str] = FIELDS) -> Manifest:
-    """Hash the `fields` of every row, and replace the manifest in a folder. `docs` needs a ``source`` too.
+    """Hash the `fields` of every row, and write the manifest to a folder. `docs` needs a ``source`` too.
 
     Texts are read once, are hashed whole whatever their length, and are never shuffled. Null differs
     from empty in every field. The null source comes first, and the others in UTF-8 byte order. Null
     ids come first too, rows of one id are ordered by their hash, and a repeated row is a leaf each time.
     Sources may be of any size and number. Other columns are ignored.
+
+    A manifest is never replaced, and counts only once its header is written, which comes last.
     """
     spark, source = docs.sparkSession, F.col("source").cast("string").alias("source")
+    if any(files.exists(spark, f"{folder}/{name}") for name in (*_TABLES, _HEADER)):
+        raise FileExistsError(f"{folder!r} already holds a manifest, or a part of one")
     # Numbering the copies lets a sort spread any number of equal rows over its ranges.
     copy = F.monotonically_increasing_id().alias("copy")
     hashed = docs.select(source, doc_id(), leaf_hash(fields).alias("leaf"), copy)
@@ -100,10 +104,6 @@ def write_manifest(docs: DataFrame, folder: str, fields: Sequence[str] = FIELDS)
     sources = Lookup(trees, ["origin"], "width", widest=F.max("width"), count=F.count("*"))
     n_sources, index = sources.totals["count"], (F.col("place") - F.col("first")).alias("index")
 
-    for name in _TABLES:
-        files.require_replaceable(spark, f"{folder}/{name}")
-    # An empty header marks the manifest as unfinished, so tables of two runs are never read together.
-    files.write_marker(spark, f"{folder}/{_HEADER}")
     indexed = sources.attach(placed).select("doc_id", "source", "leaf", "tree", index, "width")
     leaves = write_table(in_few_parts(indexed, shuffle=False), f"{folder}/leaves")
     below = _with_ancestors(_lowest_level(leaves), sources.totals["widest"] or 0)

@@ -3,6 +3,7 @@
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,11 +93,11 @@ def test_a_part_of_the_corpus_with_strangers_and_a_long_text(spark, tmp_path):
     assert_rows(checked.select("doc_id", F.col("proof").isNull(), "verified"), expected)
 
 
-def test_an_unfinished_manifest_is_not_read(spark, tmp_path, monkeypatch):
+def test_an_unfinished_manifest_is_neither_read_nor_written_over(spark, tmp_path, monkeypatch):
     folder, output = write_documents(tmp_path, [(1, "a", "web")]), str(tmp_path / "manifest")
-    jobs.dataset_manifest(spark, folder, output)
-    monkeypatch.setattr(manifest, "_with_ancestors", None)
-    with pytest.raises(TypeError):
-        jobs.dataset_manifest(spark, folder, output)
+    monkeypatch.setattr(manifest, "_with_ancestors", Mock(side_effect=InterruptedError))
+    for failure in (InterruptedError, FileExistsError):
+        with pytest.raises(failure):
+            jobs.dataset_manifest(spark, folder, output)
     with pytest.raises(FileNotFoundError):
         manifest.read_manifest(spark, output)
