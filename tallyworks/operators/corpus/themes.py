@@ -37,7 +37,7 @@ SETTLED_SHARE = 1e-3
 SETTLED_LIKELIHOOD = 1e-3
 _PSEUDO_COUNT = 0.01
 _WORDS_SHOWN = 10
-_FITTED = "file_name string, shares array<double>, log_likelihood double, word_ids array<bigint>"
+_FITTED = "file_name string, shares array<double>, log_likelihood double, word_id bigint, files bigint"
 
 
 class Themes(NamedTuple):
@@ -70,7 +70,7 @@ def _fit_mixtures(chances: np.ndarray, counts: np.ndarray, lengths: np.ndarray)
 
 
 def _fit_files(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file's mixture and log-likelihood, and its word counts divided among the themes."""
+    """A row with each file's mixture and log-likelihood, and one with each word's counts by theme in the batch."""
     names = matrix.components(len(totals))
     for files in batches:
         words, lengths = files["words"].flatten(), files["words"].value_lengths().to_numpy()
@@ -78,21 +78,18 @@ def _fit_files(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         chances = (np.array([words.field(name) for name in names]) + _PSEUDO_COUNT) / totals[:, None]
         mixtures = _fit_mixtures(chances, counts, lengths)
         joint = np.repeat(mixtures, lengths, axis=1) * chances
-        per_word = {"word_ids": words.field("word_id"), **dict(zip(names, joint * (counts / joint.sum(axis=0))))}
-        yield pa.record_batch(
-            {
-                "file_name": files["file_name"],
-                "shares": list(mixtures.T),
-                "log_likelihood": np.add.reduceat(counts * np.log(joint.sum(axis=0)), offsets[:-1]),
-                **{name: pa.ListArray.from_arrays(offsets, values) for name, values in per_word.items()},
-            }
-        )
+        likelihoods = np.add.reduceat(counts * np.log(joint.sum(axis=0)), offsets[:-1])
+        of_files = {"file_name": files["file_name"], "shares": list(mixtures.T), "log_likelihood": likelihoods}
+        distinct, divided = words.field("word_id").dictionary_encode(), joint * (counts / joint.sum(axis=0))
+        sums = {name: np.bincount(distinct.indices, own) for name, own in zip(["files", *names], [None, *divided])}
+        both = pa.table(of_files), pa.table({"word_id": distinct.dictionary, **sums})
+        yield from pa.concat_tables(both, promote_options="default").to_batches()
 
 
 def _model(divided: DataFrame, count: int) -> Lookup:
     """Each ``word_id``'s count in each theme, with the themes' totals."""
     sums = {name: F.sum(name).alias(name) for name in matrix.components(count)}
-    words = divided.groupBy("word_id").agg(F.count("*").alias("files"), *sums.values())
+    words = divided.groupBy("word_id").agg(F.sum("files").alias("files"), *sums.values())
     return Lookup(words, ["word_id"], "files", words=F.count("*"), **sums)
 
 
@@ -104,7 +101,7 @@ def _smoothed_totals(model: Lookup, count: int) -> np.ndarray:
 def _fit(vectors: DataFrame, model: Lookup, count: int) -> tuple[DataFrame, Lookup]:
     """Improve a model until it settles. Returns each file's ``shares`` under the final model, and that."""
     names, before = matrix.components(count), -math.inf
-    schema = ", ".join([_FITTED, *(f"{name} array<double>" for name in names)])
+    schema = ", ".join([_FITTED, *(f"{name} double" for name in names)])
     while True:
         weighted = spread(model.attach(vectors.select("file_name", entries())), "file_name")
         files = weighted.groupBy("file_name").agg(F.collect_list(F.struct("word_id", "weight", *names)).alias("words"))
@@ -112,9 +109,8 @@ def _fit(vectors: DataFrame, model: Lookup, count: int) -> tuple[DataFrame, Look
         likelihood = fitted.agg(F.sum("log_likelihood")).first()[0] or 0.0
         _log.info("the themes' log-likelihood is %.6g", likelihood)
         if likelihood - before <= SETTLED_LIKELIHOOD * abs(likelihood):
-            return fitted.select("file_name", "shares"), model
-        divided = fitted.select(F.inline(F.arrays_zip(F.col("word_ids").alias("word_id"), *names)))
-        model, before = _model(divided, count), likelihood
+            return fitted.where(F.col("word_id").isNull()).select("file_name", "shares"), model
+        model, before = _model(fitted.where(F.col("word_id").isNotNull()), count), likelihood
 
 
 def _count_vectors(counts: DataFrame, vocabulary: Lookup) -> DataFrame:
@@ -153,7 +149,7 @@ def _starting_model(vectors: DataFrame, count: int, seed: int) -> Lookup:
         leanings = folded.of_each_row(_leanings, np.pad(directions, ((0, count - len(directions)), (0, 0))))
     leaning = telling.select("word_ids", F.col("counts").alias("weights"), leanings.alias("leanings"))
     shares = {name: F.col("leanings")[at] * F.col("weight") for at, name in enumerate(matrix.components(count))}
-    return _model(leaning.select("leanings", entries()).withColumns(shares), count)
+    return _model(leaning.select("leanings", entries()).withColumns({**shares, "files": F.lit(1)}), count)
 
 
 def _describe(words: DataFrame) -> DataFrame:
