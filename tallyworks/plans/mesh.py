@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.mesh import blocks, distance, grid, limits, links, shapes, splitting
 from tallyworks.sources.scratch import scratch_folder
-from tallyworks.sources.store import Store, Table
-from tallyworks.sources.tables import SCHEMAS, load_table, write_table
+from tallyworks.sources.store import REPLACE, Store, Table
+from tallyworks.sources.tables import SCHEMAS, load_table
 
 MESH_TABLES = {
     "dumps": Table("sim_id bigint, cycle_no bigint", blocks.DUMP),
@@ -38,6 +38,9 @@ BLOCK_TABLES = {
     ),
     "ghost_cells": _of_blocks(f"owner_rank bigint, {_CELL_VALUES}"),
 }
+SHAPE_TABLES = {
+    "collapsed_cells": Table("sim_id bigint, cycle_no bigint, rank_no bigint, elem_no bigint, volume double", REPLACE)
+}
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +140,12 @@ def mesh_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
 def mesh_deformation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure every cell's volume, thickness and compression at each saved step.
 
-    The cells that collapsed or turned inside out stop nothing, and replace ``<output>/collapsed_cells``.
+    The cells that collapsed or turned inside out stop nothing. They replace the table ``collapsed_cells``
+    stored in `output`.
     """
-    cells, output = shapes.deformation(*_blocks(spark, data_dir)), output or scratch_folder(spark, "deformation")
-    write_table(cells.where(F.col("volume") <= 0), f"{output}/collapsed_cells")
+    cells = shapes.deformation(*_blocks(spark, data_dir))
+    store = Store(spark, output or scratch_folder(spark, "shapes"), SHAPE_TABLES)
+    store.commit({"collapsed_cells": cells.where(F.col("volume") <= 0)})
     return cells
 
 

@@ -61,7 +61,8 @@ def test_a_cube_that_is_moved_squeezed_warped_flattened_and_turned_inside_out(sp
     shapes = [(8.0, 2.0, 1.0)] * 2 + [(2.0, 0.5, 0.25), (9.0, 1.8, 1.125), (0.0, 0.0, 0.0), (-8.0, -2.0, -1.0)]
     expected = [(1, cycle, 0, 0, *shape) for cycle, shape in enumerate([*shapes, (None, None, None)])]
     assert_rows(mesh.mesh_deformation(spark, folder, str(tmp_path)), [*expected, (1, 1, 0, 1, 8.0, 2.0, None)])
-    assert_rows(spark.read.parquet(str(tmp_path / "collapsed_cells")), expected[4:6])
+    collapsed = Store(spark, str(tmp_path), mesh.SHAPE_TABLES).read("collapsed_cells")
+    assert_rows(collapsed, [row[:5] for row in expected[4:6]])
 
 
 def test_blocks_get_their_own_nodes_and_ghost_cells_and_a_mesh_can_be_split_again(spark, tmp_path):
