@@ -15,10 +15,11 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import compress
 from typing import NamedTuple
 
-from tallyworks.llm.lexer import BARE, BLOCK, COMMENT, SETTING, STRING, URL_PASSWORD, Tokens, tokens_of, unescaped
+from tallyworks.llm.lexer import BARE, BLOCK, COMMENT, JOIN, SETTING, STRING, URL_PASSWORD, Tokens, tokens_of, unescaped
 
 # These patterns run over the kinds of tokens, one character each; see `lexer`.
 _TARGET = re.compile(
@@ -108,7 +109,7 @@ class _Parser:
 
     def __init__(self, text: str, tokens: Tokens):
         self._text, self._kinds = text, tokens.kinds.replace(COMMENT, "")
-        is_code = bytes(kind != COMMENT for kind in tokens.kinds)
+        is_code = tokens.kinds.replace(COMMENT, "\0").encode()
         self._starts, self._ends = (array("i", compress(places, is_code)) for places in (tokens.starts, tokens.ends))
         self._known: dict[str, _Assignment] = {}
 
@@ -174,15 +175,19 @@ class _Parser:
     def _read(self, value: range, assignment: _Assignment) -> None:
         """Add a value's literals and constants to the assignment."""
         for number in value:
-            kind, spelling = self._kinds[number], self._spelling(number)
+            if (kind := self._kinds[number]) == JOIN:
+                continue
+            spelling = self._spelling(number)
             if kind in (STRING, BLOCK, URL_PASSWORD):
                 names = ["".join(found) for found in _INTERPOLATED.findall(spelling)]
-                is_literal = bool(_INTERPOLATED.sub("", spelling))
+                is_literal = bool(_INTERPOLATED.sub("", spelling) if names else spelling)
+            elif spelling in self._known:
+                names, is_literal = [spelling], False
             else:
                 names = [name.strip("${}()") for name in spelling.rstrip("+").split("+")]
                 # A constant may be reached through its class or module.
                 names = [name if name in self._known else name.rpartition(".")[2] for name in names]
-                is_literal = kind.isalpha() and names[0] not in self._known and self._is_literal(number, spelling)
+                is_literal = names[0] not in self._known and self._is_literal(number, spelling)
             if is_literal:
                 assignment.spans.append((self._starts[number], self._ends[number]))
             assignment.constants += [self._known[name] for name in names if name and name in self._known]
@@ -220,19 +225,20 @@ def _plausibility(literal: str, value_length: int, name: str) -> float:
 
 def _own_literals(text: str, tokens: Tokens) -> Iterator[Literal]:
     """Only sensitive assignments and the constants behind them are kept. The latest hand their target back first."""
-    waiting, reached = [one for one in _Parser(text, tokens).assignments() if sensitivity(one.name)], set()
+    weight_of, plausibility = cache(sensitivity), cache(_plausibility)
+    waiting, reached = [one for one in _Parser(text, tokens).assignments() if weight_of(one.name)], set()
     while waiting:
         if (assignment := waiting.pop()) not in reached:
             reached.add(assignment)
             waiting += assignment.constants
     for assignment in sorted(reached, key=lambda one: -one.number):
-        own = (sensitivity(assignment.name), assignment.length, assignment.name)
+        own = (weight_of(assignment.name), assignment.length, assignment.name)
         weight, length, name = best = max(assignment.target, own)
         for constant in assignment.constants:
             constant.target = max(constant.target, best)
         if weight:
             for start, end in assignment.spans:
-                yield Literal(start, end, name, weight * _plausibility(text[start:end], length, name))
+                yield Literal(start, end, name, weight * plausibility(text[start:end], length, name))
 
 
 def scored_literals(text: str, depth: int = 0) -> Iterator[Literal]:

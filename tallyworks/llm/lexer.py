@@ -79,10 +79,13 @@ def _scan(text: str, with_regions: bool) -> Iterator[tuple[str, int, int]]:
     while at < len(text):
         found, value = _CODE.match(text, at), None
         group, at = found.lastgroup, found.end()
-        spelling, (start, end) = found[group], found.span(group)
+        start, end = found.span(group)
+        spelling = text[start:end]
         if group == "word":
             name_start = start
             yield WORD, start, end
+        elif group == "sign":
+            yield _SIGNS.get(spelling, OTHER), start, end
         elif group == "quote" or group == "comment" and with_regions:
             body = start >= unclosed[spelling] and _BODIES[spelling].match(text, at)
             if body and body["closing"] is not None:
@@ -106,7 +109,7 @@ def _scan(text: str, with_regions: bool) -> Iterator[tuple[str, int, int]]:
             yield from (("\n", start, start), ("-", start, end))
             value = BARE, _BARE
         else:
-            yield _KINDS.get(group) or _SIGNS.get(spelling, OTHER), start, end
+            yield _KINDS.get(group, OTHER), start, end
         if value and (unquoted := value[1].match(text, at)):
             at = unquoted.end()
             yield value[0], *unquoted.span(1)

@@ -27,7 +27,8 @@ TEXTS = [
 ROWS = [*unruly_rows(), *((1000 + n, text, "web") for n, text in enumerate(TEXTS))]
 HOSTILE = ["a=", 'a="', "pwd = pwd + pwd + 'x1'\n", "a.", "a: ", "<a>", "a=b(", "a=b=c", '"a": "b" ']
 HOSTILE += ['a="""\n', "setA", 'get("a", ', "ENV a ", "name: a value: "]
-HOSTILE += ['\\"', ' "a\\"', "# ", " /* ", "<!--", "a,", "A_", "=:", "a: |\n ", "://a:", "a=&", "a=[", " \n", "' ", "`'\""]
+HOSTILE += ['\\"', ' "a\\"', "# ", " /* ", "<!--", "a,", "A_", "=:", "a: |\n "]
+HOSTILE += ["://a:", "a=&", "a=[", " \n", "' ", "`'\""]
 
 
 def plain_shapes(text: str) -> list[tuple[str, int, int]]:
@@ -175,11 +176,14 @@ def test_planted_secrets_are_found_among_prose_and_harmless_code():
     assert len(found & planted) >= 0.99 * max(len(found), len(planted))
 
 
-def test_a_megabyte_of_escaped_json_takes_seconds():
-    text = json.dumps({"html": '<a href="x" id="y">z</a>' * 36_000 + f'<input token="{VALUE}">'})
-    began = time.process_time()
-    assert len(text) > 1_000_000 and flagged(text) == {VALUE: "token"}
-    assert time.process_time() - began < 10
+def test_a_megabyte_of_escaped_json_takes_linear_time():
+    def seconds_for(n_links: int) -> float:
+        text = json.dumps({"html": '<a href="x" id="y">z</a>' * n_links + f'<input token="{VALUE}">'})
+        began = time.process_time()
+        assert flagged(text) == {VALUE: "token"}
+        return time.process_time() - began
+
+    assert seconds_for(36_000) < 40 * seconds_for(3600)
 
 
 @pytest.mark.parametrize("unit", HOSTILE)
