@@ -36,10 +36,10 @@ _TARGET = re.compile(
 _TERM = r"(?:[stu]|[wbc](?![(\[]))"
 _CHAIN = re.compile(rf"{_TERM}(?:\++\n*+{_TERM}|s)*+")
 _ITEM = rf"{_CHAIN.pattern}(?![=:])"
-_VALUES = re.compile(
+# A string on a later line, values in brackets, or a list with dashes.
+_LISTED = re.compile(
     rf"""
-      {_CHAIN.pattern}
-    | \n++ (?=s) {_ITEM}
+      \n++ (?=s) {_ITEM}
     | \n*+ [(\[{{] \n*+ {_ITEM} (?:(?:,\n*+|\n++) {_ITEM})*+
     | (?:\n++-{_ITEM})++
     """,
@@ -47,6 +47,8 @@ _VALUES = re.compile(
 )
 _PARALLEL_VALUES = re.compile(rf"{_ITEM}(?:,{_ITEM})++(?=[\n;])")
 
+_QUOTED = STRING + BLOCK + URL_PASSWORD
+_SIGILS = "-$@"
 _SETTER = re.compile(r"set[A-Z_]\w*")
 _KEYED_CALLS = ("env", "get", "set", "put", "define", "Property", "setdefault")
 _INTERPOLATED = re.compile(r"[$#]?\{\{? *([A-Za-z_][\w.]*+) *\}\}?|\$([A-Z_][A-Z_0-9]*+)\b")
@@ -133,14 +135,16 @@ class _Parser:
         return self._text[self._starts[number] : self._ends[number]]
 
     def _names(self, target: re.Match, group: str) -> list[str]:
-        return [self._spelling(at).lstrip("-$@") for at in range(*target.span(group)) if self._kinds[at].isalpha()]
+        return [self._spelling(at).lstrip(_SIGILS) for at in range(*target.span(group)) if self._kinds[at].isalpha()]
 
     def _chains(self, values: re.Match | None) -> list[range]:
         return [range(*chain.span()) for chain in _CHAIN.finditer(self._kinds, *values.span())] if values else []
 
     def _pairs(self, target: re.Match) -> list[tuple[str, range]]:
         """Each name that a target assigns to, with the tokens of a value. A value that is no constant has none."""
-        if target["several"]:
+        if target["name"]:
+            name = self._spelling(target.start()).lstrip(_SIGILS)
+        elif target["several"]:
             names = self._names(target, "several")
             values = self._chains(_PARALLEL_VALUES.match(self._kinds, target.end()))
             if len(names) == len(values):
@@ -152,14 +156,14 @@ class _Parser:
                 (name,) = self._names(target, "argument")
             elif target["argument"] or not _SETTER.fullmatch(name):
                 return []
-        elif target["name"]:
-            (name,) = self._names(target, "name")
         elif target.lastgroup:
             # In prose, what looks like a type may be the name.
             name = max(self._names(target, target.lastgroup), key=sensitivity)
         else:
             name = "password"
-        return [(name, value) for value in self._chains(_VALUES.match(self._kinds, target.end())) or [range(0)]]
+        if single := _CHAIN.match(self._kinds, target.end()):
+            return [(name, range(*single.span()))]
+        return [(name, value) for value in self._chains(_LISTED.match(self._kinds, target.end())) or [range(0)]]
 
     def _is_literal(self, number: int, word: str) -> bool:
         """Whether an unquoted word that names no known constant is a value, rather than an unknown name."""
@@ -174,25 +178,26 @@ class _Parser:
 
     def _read(self, value: range, assignment: _Assignment) -> None:
         """Add a value's literals and constants to the assignment."""
+        known, length = self._known, 0
         for number in value:
             if (kind := self._kinds[number]) == JOIN:
                 continue
             spelling = self._spelling(number)
-            if kind in (STRING, BLOCK, URL_PASSWORD):
-                names = ["".join(found) for found in _INTERPOLATED.findall(spelling)]
-                is_literal = bool(_INTERPOLATED.sub("", spelling) if names else spelling)
-            elif spelling in self._known:
+            if kind in _QUOTED:
+                names = list(map("".join, _INTERPOLATED.findall(spelling)))
+                is_literal = _INTERPOLATED.sub("", spelling) if names else spelling
+            elif spelling in known:
                 names, is_literal = [spelling], False
             else:
                 names = [name.strip("${}()") for name in spelling.rstrip("+").split("+")]
                 # A constant may be reached through its class or module.
-                names = [name if name in self._known else name.rpartition(".")[2] for name in names]
-                is_literal = names[0] not in self._known and self._is_literal(number, spelling)
+                names = [name if name in known else name.rpartition(".")[2] for name in names]
+                is_literal = names[0] not in known and self._is_literal(number, spelling)
             if is_literal:
                 assignment.spans.append((self._starts[number], self._ends[number]))
-            assignment.constants += [self._known[name] for name in names if name and name in self._known]
-        length = sum(end - start for start, end in assignment.spans) + sum(one.length for one in assignment.constants)
-        assignment.length = min(length, _LONGEST_VALUE)
+                length += len(spelling)
+            assignment.constants += [known[name] for name in names if name and name in known]
+        assignment.length = min(length + sum([one.length for one in assignment.constants]), _LONGEST_VALUE)
 
 
 def _words_of(name: str) -> str:

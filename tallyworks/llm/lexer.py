@@ -27,19 +27,21 @@ class Tokens(NamedTuple):
     ends: array
 
 
+# Of a run of plain words only the last three can matter, so the others are skipped.
 _CODE = re.compile(
     r"""
-    [^\S\n]*+ (?:[a-z]++[ ](?=(?:[a-z]++[ ]){3}))*+ (?:
-        (?P<line>\n) (?:[ ]*+(?P<item>-)[ ])?
+    [^\S\n]*+ (?:
+        (?P<sign>[\n,;()\[\]{}+.|](?<!\n(?=[ ]*+-[ ]))(?<!\+(?==)))
+      | \n [ ]*+ (?P<item>-) [ ]
       | (?:\#define|ENV) [ \t]++ (?P<macro>\w++) [ \t]++ (?!=)
       | < (?P<tag>[A-Za-z_][\w.-]*+) > (?=[^<\s]++</)
       | :// [^\s:/@]*+ : (?P<password>[^\s/@"']++) @
-      | (?P<comment>(?<!\S)(?:\#|//|/\*)|<!--)
-      | (?<!\w) [bfru@]{0,2} (?P<quote>"{3}|'{3}|\\?"|['`])
-      | (?P<declarator>(?:var|const|let)(?=[ ]\w))
-      | (?P<word>[\w$@-][\w$.-]*+)
       | (?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))
-      | (?P<sign>[=!<>]=++|::|\\?.|\Z)
+      | (?<!\w) [bfru@]{0,2}+ (?P<quote>"{3}|'{3}|\\?"|['`])
+      | (?P<declarator>(?:var|const|let)(?=[ ]\w))
+      | (?:[a-z]++[ ](?=(?:[a-z]++[ ]){3}))*+ (?P<word>[\w$@-][\w$.-]*+)
+      | (?P<comment>(?<!\S)(?:\#|//|/\*)|<!--)
+      | (?P<other>[=!<>]=++|::|\\?.|\Z)
     )
     """,
     re.VERBOSE,
@@ -57,9 +59,8 @@ _BODIES = {
         ("<!--", r"(?:[^-]++|-(?!->))*+", "-->"),
     ]
 }
-_KINDS = {"line": "\n", "declarator": DECLARATOR, "password": URL_PASSWORD}
+_KINDS = {"declarator": DECLARATOR, "password": URL_PASSWORD}
 _OPERATORS = {":": ":", "+=": APPEND}
-_SIGNS = {**{sign: sign for sign in ",;()[]{}"}, **dict.fromkeys("+.|", JOIN)}
 
 # A value is no string, no call and no further key. A separator ends it only where another setting follows.
 _VALUE_START = r"""[ \t]*+(?![bfru@]{0,2}\\?["'`]|[\w.-]++:(?!\S)|[A-Za-z_.]++[(\[]|\#\s|/\*)"""
@@ -81,11 +82,11 @@ def _scan(text: str, with_regions: bool) -> Iterator[tuple[str, int, int]]:
         group, at = found.lastgroup, found.end()
         start, end = found.span(group)
         spelling = text[start:end]
-        if group == "word":
+        if group == "sign":
+            yield JOIN if spelling in ".|" else spelling, start, end
+        elif group == "word":
             name_start = start
             yield WORD, start, end
-        elif group == "sign":
-            yield _SIGNS.get(spelling, OTHER), start, end
         elif group == "quote" or group == "comment" and with_regions:
             body = start >= unclosed[spelling] and _BODIES[spelling].match(text, at)
             if body and body["closing"] is not None:
