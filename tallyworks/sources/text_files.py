@@ -88,7 +88,8 @@ def numbered_lines(pieces: DataFrame, *, keep_marks: bool = True) -> DataFrame:
     )
     shifts = {"position": shift(path), "line_no": shift(F.regexp_replace(path, r"[^/]*\z", ""))}
     lost_mark = F.lit(keep_marks) & (F.col("file_size") > F.sum("bytes_read").over(Window.partitionBy(path)))
-    placed = Lookup(splits.withColumns({**shifts, "lost_mark": lost_mark}), ["path", "split"], "n_lines").attach(lines)
+    summary = splits.withColumns({**shifts, "lost_mark": lost_mark}).drop("file_size")
+    placed = Lookup(summary, ["path", "split"], "n_lines").attach(lines)
     mark = F.when(F.col("lost_mark") & (F.col("position") == 1), BYTE_ORDER_MARK)
     numbers = {name: F.col(name) + F.col("read_order") for name in shifts}
     return placed.withColumns(numbers).select("path", *numbers, F.concat_ws("", mark, "line").alias("line"))
