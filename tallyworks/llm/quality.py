@@ -162,4 +162,6 @@ def judge(
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that `judge` keeps, with their columns unchanged."""
-    return judge(docs.select(F.struct("*").alias("row"), "text"), rules).where("kept").select("row.*")
+    judged = judge(docs.select(F.struct("*").alias("row"), "text"), rules)
+    # A filter would be pushed below any shuffle that spread the texts, and run the cascade in fewer tasks.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
