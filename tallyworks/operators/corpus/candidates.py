@@ -164,4 +164,4 @@ def by_signature(vectors: DataFrame, threshold: float) -> DataFrame:
             break
         band_words, lists = band_words + 1, longer
     shared = lists.meetings(F.lit(True)).groupBy("vector_a", "vector_b").count()
-    return shared.where(F.col("count") >= SHARED_BANDS)
+    return spread(shared.where(F.col("count") >= SHARED_BANDS), "vector_a")

@@ -52,11 +52,11 @@ def as_pieces(text: DataFrame) -> DataFrame:
     """What Spark's text reader gives with ``lineSep="\\n"``, with all that is needed to put files together.
 
     A piece has its file's ``path`` and ``file_size``, the start of its ``split``, its text as ``line``, and
-    its ``n_bytes`` with a line feed. An archive's unpacked size is unknown, and null.
+    its ``n_bytes`` with a line feed.
     """
     return text.select(
         F.col("_metadata.file_path").alias("path"),
-        F.when(~is_archive(F.col("_metadata.file_name")), F.col("_metadata.file_size")).alias("file_size"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         (F.octet_length("value") + 1).alias("n_bytes"),
         F.make_valid_utf8("value").alias("line"),
@@ -71,6 +71,11 @@ def cut_at_carriage_returns(pieces: DataFrame) -> DataFrame:
     return cut.withColumn("n_bytes", F.when(F.col("place") == 0, F.col("n_bytes"))).drop("place")
 
 
+def _lost_mark(bytes_read: Column) -> Column:
+    """Whether a file is longer than its pieces. An archive's size tells nothing."""
+    return (F.col("file_size") > bytes_read) & ~is_archive(F.col("path"))
+
+
 def numbered_lines(pieces: DataFrame, *, keep_marks: bool = True) -> DataFrame:
     """Number pieces without shuffling them, and unless told otherwise give each file its first bytes back.
 
@@ -87,7 +92,7 @@ def numbered_lines(pieces: DataFrame, *, keep_marks: bool = True) -> DataFrame:
         F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"), F.sum("n_bytes").alias("bytes_read")
     )
     shifts = {"position": shift(path), "line_no": shift(F.regexp_replace(path, r"[^/]*\z", ""))}
-    lost_mark = F.lit(keep_marks) & (F.col("file_size") > F.sum("bytes_read").over(Window.partitionBy(path)))
+    lost_mark = F.lit(keep_marks) & _lost_mark(F.sum("bytes_read").over(Window.partitionBy(path)))
     summary = splits.withColumns({**shifts, "lost_mark": lost_mark}).drop("file_size")
     placed = Lookup(summary, ["path", "split"], "n_lines").attach(lines)
     mark = F.when(F.col("lost_mark") & (F.col("position") == 1), BYTE_ORDER_MARK)
@@ -98,8 +103,8 @@ def numbered_lines(pieces: DataFrame, *, keep_marks: bool = True) -> DataFrame:
 def unordered_lines(pieces: DataFrame) -> DataFrame:
     """The ``path`` and ``line`` of every line, whatever ends it. Nothing is saved unless a file lost its mark."""
     lines, sizes = cut_at_carriage_returns(pieces), pieces.groupBy("path", "file_size").agg(F.sum("n_bytes").alias("n"))
-    is_whole = sizes.where(F.col("file_size") > F.col("n")).isEmpty()
-    return (lines if is_whole else numbered_lines(lines)).select("path", "line")
+    (any_lost,) = sizes.agg(F.bool_or(_lost_mark(F.col("n")))).first()
+    return (numbered_lines(lines) if any_lost else lines).select("path", "line")
 
 
 def _read_pieces(spark: SparkSession, pattern: str) -> DataFrame:
