@@ -7,7 +7,9 @@
    shuffle of the blocks would give them, and every quota is met exactly.
 4. Each shard takes its disjoint share of the permuted blocks and shuffles their documents.
 
-All chance comes from hashes of the seed and the data, so reruns and retried tasks agree.
+All chance comes from hashes of the seed and the data, so reruns and retried tasks agree. That also lets
+the sources go down the tree in bundles that never meet: each bundle repeats the few draws that it shares
+with the others.
 """
 
 import math
@@ -18,15 +20,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import quotient
+from tallyworks.functions.numeric import is_positive, quotient
 from tallyworks.llm.rows import boxed, let, row_key, text_or_empty, unboxed, word_count
 from tallyworks.operators.lookup import HotKeyLookup, Lookup
-from tallyworks.operators.ordered import Sequences, running_sum
+from tallyworks.operators.ordered import Sequences, numbered, running_sum
 from tallyworks.partitions import in_few_parts, spread, task_count
 from tallyworks.sources.scratch import scratch_table
 
 # Nodes are dealt out to tasks anew after this many levels of the tree.
 LEVELS_PER_STAGE = 12
+# At most this many sources go down the tree in one row.
+BUNDLE_SOURCES = 512
 # A prime above any source's number of blocks, so multiplying by it permutes them.
 _STRIDE = 1_000_000_000_039
 _PLACES = ["epoch", "shard", "position"]
@@ -36,8 +40,9 @@ _PLACES = ["epoch", "shard", "position"]
 class Recipe:
     """How to mix.
 
-    `weight` is evaluated on a table with a row per ``source`` and its ``source_size``; null or
-    negative counts as zero. The mix holds `volume` times the corpus's words, and no source is read
+    `weight` is evaluated on a table with a row per ``source``, its ``source_size`` and its ``source_no``,
+    which counts from 1 in code point order with the null source last. A weight that is null, negative or
+    not finite counts as zero. The mix holds `volume` times the corpus's words, and no source is read
     more than `max_epochs` times.
     """
 
@@ -61,25 +66,29 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def cycled_weights(*weights: float) -> Column:
     """The weights, repeating, for the sources in code point order with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    return F.lit([float(weight) for weight in weights])[(F.col("source_no") - 1) % len(weights)]
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each source's ``target``: a share by weight, with whatever exceeds a cap shared out again."""
-    weight, cap = F.col("weight"), F.col("source_size") * float(recipe.max_epochs)
-    everyone, by_strain = Window.partitionBy(), Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    # Were just the earlier sources capped, the others would get this much per unit of weight. Any
-    # wrong guess of who is capped gives too little, so the largest rate is the true one.
-    taken = F.sum(cap).over(by_strain.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - cap
-    earlier = F.sum(weight).over(by_strain.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight
-    left = F.sum("source_size").over(everyone) * float(recipe.volume) - taken
-    rate = F.when(weight > 0, left / F.greatest(F.sum(weight).over(everyone) - earlier, weight))
-    return (
-        sources.withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
-        .withColumn("rate", rate)
-        .withColumn("target", F.least(cap, weight * F.coalesce(F.max("rate").over(everyone), F.lit(0.0))))
-    )
+    """Add each source's ``target``: a share by weight, with whatever exceeds a cap shared out again.
+
+    Each pass at least halves the excess or the weight of the uncapped sources, so there are few of them.
+    """
+    size, weight, given = F.col("source_size"), F.col("weight"), recipe.weight.cast("double")
+    weighed = sources.withColumn("weight", F.when(is_positive(given), given).otherwise(0.0))
+    total, heaviest = weighed.agg(F.sum(size), F.max(weight)).first()
+    # Scaled to below 1, weights can be added as decimals, whose sum doesn't depend on the order.
+    weighed = weighed.withColumn("weight", weight / 2.0 ** (math.frexp(heaviest or 1)[1] - 1) / 2)
+    cap, rate = size * float(recipe.max_epochs), 0.0
+    while True:
+        is_capped = cap < weight * rate
+        capped_size, free_weight = weighed.agg(
+            F.sum(F.when(is_capped, size)), F.sum(F.when(~is_capped, weight).cast("decimal(28, 27)"))
+        ).first()
+        higher = free_weight and (recipe.volume * total - recipe.max_epochs * (capped_size or 0)) / float(free_weight)
+        if not higher or higher <= rate:
+            return weighed.withColumn("target", F.least(cap, weight * rate))
+        rate = higher
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, salt: Column) -> Column:
@@ -121,11 +130,17 @@ def _children(shard_blocks: int, seed: int) -> Column:
         return F.struct(size.alias("size"), wanted.alias("wanted"), drawn.alias("drawn"))
 
     def draw(rest: Column, quota: Column) -> Column:
-        salt = F.xxhash64(F.lit(seed), low, high, quota["source_no"])
-        return let(
-            hypergeometric(rest["size"], quota["count"], rest["wanted"], salt),
-            lambda got: urn(rest["size"] - quota["count"], rest["wanted"] - got, F.array_append(rest["drawn"], got)),
-        )
+        # Two sibling branches make the very same draw, that of the even one. The odd one gets the remainder.
+        number, others = quota["source_no"], rest["size"] - quota["count"]
+        is_odd_branch = number % 2 == -1
+        salt = F.xxhash64(F.lit(seed), low, high, F.when(number < 0, quotient(number, 2)).otherwise(number))
+
+        def without(drawn: Column) -> Column:
+            got = F.when(is_odd_branch, rest["wanted"] - drawn).otherwise(drawn)
+            return urn(others, rest["wanted"] - got, F.array_append(rest["drawn"], got))
+
+        marked = F.when(is_odd_branch, others).otherwise(quota["count"])
+        return let(hypergeometric(rest["size"], marked, rest["wanted"], salt), without)
 
     def node(start: Column, stop: Column, shares: Column) -> Column:
         held = F.filter(shares, lambda quota: quota["count"] > 0)
@@ -134,7 +149,8 @@ def _children(shard_blocks: int, seed: int) -> Column:
     def halves(drawn: Column) -> Column:
         left = F.zip_with(quotas, drawn, lambda q, got: _quota(q["source_no"], q["first"], got))
         right = F.zip_with(quotas, drawn, lambda q, got: _quota(q["source_no"], q["first"] + got, q["count"] - got))
-        return F.array(node(low, middle, left), node(middle, high, right))
+        both = F.array(node(low, middle, left), node(middle, high, right))
+        return F.filter(both, lambda half: F.exists(half["quotas"], lambda quota: quota["source_no"] >= 0))
 
     size = F.aggregate(quotas["count"], F.lit(0).cast("bigint"), lambda total, count: total + count)
     full = urn(size, (middle - low) * shard_blocks, F.array().cast("array<bigint>"))
@@ -142,20 +158,39 @@ def _children(shard_blocks: int, seed: int) -> Column:
     return F.when(high - low > 1, split).otherwise(F.array(node(low, high, quotas)))
 
 
+def _bundles(sources: DataFrame, last_source: int) -> DataFrame:
+    """Each ``bundle``'s ``quotas``, which account for the blocks of all sources.
+
+    Bundles are the leaves of a binary tree whose branches are numbered as in a heap. A bundle's own
+    sources come last. Before them, from the top down, comes the total of each branch beside its path,
+    with minus the branch's number in place of a source's.
+    """
+    zero, depth = F.lit(0).cast("bigint"), (last_source // BUNDLE_SOURCES).bit_length()
+    own = F.sort_array(F.collect_list(_quota(F.col("source_no").cast("bigint"), zero, F.col("n_blocks"))))
+    bundled = sources.groupBy(quotient(F.col("source_no"), BUNDLE_SOURCES).alias("bundle"))
+    bundles = bundled.agg(own.alias("quotas"))
+    if not depth:
+        return bundles
+    branch, path = F.col("branch"), (F.shiftright(F.col("bundle") + (1 << depth), up) for up in range(depth))
+    paths = bundled.agg(F.sum("n_blocks").alias("n_blocks")).withColumn("branch", F.explode(F.array(*path)))
+    totals = paths.groupBy(branch).agg(F.sum("n_blocks").alias("total"), F.count("*").alias("n_bundles"))
+    beside = Lookup(totals, ["branch"], "n_bundles").attach(paths.withColumn("branch", branch.bitwiseXOR(1)))
+    others = F.sort_array(F.collect_list(_quota(-branch, zero, F.col("total"))), asc=False).alias("others")
+    joined = bundles.join(beside.groupBy("bundle").agg(others).hint("merge"), "bundle", "left")
+    return spread(joined.select("bundle", F.coalesce(F.concat("others", "quotas"), "quotas").alias("quotas")), "bundle")
+
+
 def deal_blocks(sources: DataFrame, n_shards: int, shard_blocks: int, seed: int) -> DataFrame:
     """Give a ``shard`` to each ``block`` of each ``source_no``, which has ``n_blocks`` of them."""
-    zero = F.lit(0).cast("bigint")
-    quotas = F.sort_array(F.collect_list(_quota(F.col("source_no"), zero, F.col("n_blocks"))))
-    nodes = sources.where(F.col("n_blocks") > 0).agg(
-        zero.alias("low"), F.lit(n_shards).cast("bigint").alias("high"), quotas.alias("quotas")
-    )
-    children = _children(shard_blocks, seed)
+    filled = sources.where(F.col("n_blocks") > 0).select("source_no", "n_blocks")
+    sizes = Lookup(filled, ["source_no"], "n_blocks", last=F.max("source_no"))
+    root = {"low": F.lit(0).cast("bigint"), "high": F.lit(n_shards).cast("bigint")}
+    nodes, children = _bundles(sizes.rows, sizes.totals["last"] or 0).withColumns(root), _children(shard_blocks, seed)
     for level in range(1, max(n_shards - 1, 0).bit_length() + 1):
-        nodes = nodes.select(F.inline(children))
+        nodes = nodes.select("bundle", F.inline(children))
         if level % LEVELS_PER_STAGE == 0:
-            nodes = spread(nodes, "low")
-    shares = nodes.select(F.col("low").alias("shard"), F.inline("quotas"))
-    shares = Lookup(sources.select("source_no", "n_blocks"), ["source_no"], "n_blocks").attach(shares)
+            nodes = spread(nodes, "bundle", "low")
+    shares = sizes.attach(nodes.select(F.col("low").alias("shard"), F.inline("quotas")).where(F.col("source_no") >= 0))
     slots = shares.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
     scattered = F.col("slot").cast("decimal(19, 0)") * _STRIDE + F.xxhash64(F.lit(seed), "source_no")
     return slots.select("source_no", F.pmod(scattered, "n_blocks").cast("bigint").alias("block"), "shard")
@@ -182,18 +217,18 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
     A document's size is its number of words, and it is never cut, so a source's words are within
     half a document of its target. Null, empty and blank texts have size 0 and are never taken. The
     null source is a source like any other. Rows equal in id, source and text are taken together.
-    Sources may be of any size, but their list must fit one task.
+    Sources may be of any size and number.
     """
     sized = docs.select(_mix_key().alias("key"), word_count(text_or_empty()).alias("size"))
     units = scratch_table(in_few_parts(sized.groupBy("key", "size").agg(F.count("*").alias("n_rows"))))
     words, origin = F.col("size") * F.col("n_rows"), F.struct("source").alias("origin")
 
     totals = units.groupBy("key.source").agg(F.sum(words).alias("source_size"), F.count("*").alias("n_units"))
-    quotas = _targets(totals, recipe).select(
+    ranked = numbered(totals.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"], "source_no")
+    quotas = _targets(ranked, recipe).select(
         origin,
-        F.row_number().over(Window.orderBy("source")).alias("source_no"),
         F.ceil(F.col("target") / recipe.block_words).alias("n_blocks"),
-        *("source_size", "target", "n_units"),
+        *("source_no", "source_size", "target", "n_units"),
     )
     sources = Lookup(quotas, ["origin"], "n_units", n_blocks=F.sum("n_blocks"))
     documents = sources.attach(units.withColumn("origin", F.struct("key.source")))

@@ -31,6 +31,7 @@ def tight_limits(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "RESIDENT_KEYS", 2)
     monkeypatch.setattr(line_dedup, "SHARD_KEYS", 2)
     monkeypatch.setattr(mixing, "LEVELS_PER_STAGE", 2)
+    monkeypatch.setattr(mixing, "BUNDLE_SOURCES", 2)
     with small_limits(spark):
         yield
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from itertools import cycle
+from statistics import pvariance
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,53 @@ def test_the_tree_deals_every_block_once_and_fills_each_shard_exactly(spark, tig
     assert len(set(shares.values())) > 3 and all(50 < share < 85 for share in shares.values())
 
 
+def test_bundles_that_never_meet_fill_the_shards_as_one_shuffle_would(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUNDLE_SOURCES", 4)
+    quotas = {**dict.fromkeys([*range(1, 31), *range(90, 100)], 100), 57: 2000}
+    sources = spark.createDataFrame(list(quotas.items()), "source_no int, n_blocks bigint")
+    dealt = mixing.deal_blocks(sources, n_shards=200, shard_blocks=30, seed=1).collect()
+    assert sorted(row[:2] for row in dealt) == sorted((source, at) for source, n in quotas.items() for at in range(n))
+    assert Counter(row.shard for row in dealt) == dict.fromkeys(range(200), 30)
+    for chosen in ({57}, set(range(3, 23)), set(range(2, 100, 2))):
+        counts = Counter(row.shard for row in dealt if row.source_no in chosen)
+        assert pvariance(counts[shard] for shard in range(200)) == pytest.approx(30 * (1 / 3) * (2 / 3), rel=0.3)
+
+
+def test_no_row_of_the_tree_grows_with_the_number_of_sources(spark):
+    sources = spark.range(1, 100_001).select(F.col("id").alias("source_no"), F.lit(3).cast("bigint").alias("n_blocks"))
+    blocks = F.aggregate("quotas.count", F.lit(0).cast("bigint"), lambda total, count: total + count)
+    widest, totals = mixing._bundles(sources, 100_000).agg(F.max(F.size("quotas")), F.collect_set(blocks)).first()
+    assert widest == mixing.BUNDLE_SOURCES + 8 and totals == [300_000]
+
+
+def test_thousands_of_sources_get_their_targets(spark):
+    rows = [(doc_id, "word " * (1 + doc_id**2 % 97), f"site {doc_id % 1500}") for doc_id in range(3000)]
+    rows += [(doc_id, "word " * 40, None) for doc_id in range(3000, 4500)]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    plan = mixing.plan_mix(documents(spark, rows), jobs.mix_recipe())
+    targets = dict(plan.documents.select("key.source", "target").distinct().collect())
+    assert targets == pytest.approx(plain_targets(sizes))
+    taken = Counter(dict(plan.draws.join(plan.documents, "key").groupBy("key.source").sum("size").collect()))
+    assert all(abs(taken[source] - target) <= 97 / 2 for source, target in targets.items())
+
+
+@pytest.mark.parametrize(
+    "weights, targets",
+    [
+        ([3e300, 1e300, math.nan, math.inf], [150, 50, 0, 0]),
+        ([9e-300, 1e-300, None, -1.0], [150, 50, 0, 0]),
+        ([1.0, 0.0, 0.0, 0.0], [150, 0, 0, 0]),
+        ([0.0, 0.0, 0.0, 0.0], [0, 0, 0, 0]),
+    ],
+)
+def test_weights_of_any_scale_count_and_unusable_ones_do_not(spark, weights, targets):
+    sources = spark.createDataFrame([(100, weight) for weight in weights], "source_size bigint, given double")
+    shared = mixing._targets(sources.coalesce(1), mixing.Recipe(F.col("given"), volume=0.5, max_epochs=1.5))
+    assert [row.target for row in shared.collect()] == pytest.approx(targets)
+
+
 def test_shards_are_whole_shuffled_and_the_same_for_any_partitioning(spark):
     rows = [(doc_id, prose(doc_id, 10), "abbbc"[doc_id % 5]) for doc_id in range(500)]
     weights = mixing.named_weights({"a": 1, "b": 1})
