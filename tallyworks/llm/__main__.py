@@ -4,4 +4,4 @@ from tallyworks import cli
 from tallyworks.llm import jobs
 
 if __name__ == "__main__":
-    cli.main(jobs=[*cli.jobs_of(jobs), jobs.verify_dataset])
+    cli.main(jobs=[*cli.jobs_of(jobs), jobs.verify_dataset, jobs.dataset_differences])

@@ -194,6 +194,16 @@ def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = No
     return proofs.inclusion_proofs(published).select("doc_id", "leaf", "subroot", root, "proof")
 
 
-def verify_dataset(spark: SparkSession, manifest_dir: str, data_dir: str) -> DataFrame:
-    """Check every document of a copy of the corpus against the manifest that `dataset_manifest` wrote."""
-    return verification_report(manifest.read_manifest(spark, manifest_dir), load_documents(spark, data_dir))
+def verify_dataset(spark: SparkSession, manifest_dir: str, data_dir: str, root: str | None = None) -> DataFrame:
+    """Check every document of a copy of the corpus against the manifest that `dataset_manifest` wrote.
+
+    Give the `root` that was published apart from it, and a manifest that was forged with the copy fails too.
+    """
+    published = manifest.read_manifest(spark, manifest_dir)
+    trusted = published if root is None else published._replace(root=root.lower())
+    return verification_report(trusted, load_documents(spark, data_dir))
+
+
+def dataset_differences(spark: SparkSession, manifest_dir: str, data_dir: str) -> DataFrame:
+    """List the documents that a copy of the corpus has lost, gained or altered since the manifest was written."""
+    return manifest.differences(manifest.read_manifest(spark, manifest_dir), load_documents(spark, data_dir))

@@ -126,3 +126,29 @@ def read_manifest(spark: SparkSession, folder: str) -> Manifest:
         raise FileNotFoundError(f"no finished manifest in {folder!r}")
     tables = (spark.read.schema(schema).parquet(files.literal(f"{folder}/{name}")) for name, schema in _TABLES.items())
     return Manifest(*tables, **json.loads(header))
+
+
+def differences(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """The ids on which a copy of the corpus and the manifest disagree. Proofs alone can't show a lost row.
+
+    Each ``doc_id`` has its rows in the manifest, ``n_listed``, those in the copy, ``n_found``, and how many
+    of them match one for one, ``n_intact``. Its ``problem`` is ``unlisted`` if the manifest lacks the id,
+    ``missing`` or ``surplus`` if the copy only lost or only gained rows of it, and else ``altered``.
+
+    Texts of any length are hashed whole, and only counts of hashes are shuffled. The null id is an id like
+    any other, and other columns are ignored. A faithful copy gives no rows, in whatever order it is.
+    """
+    listed, found, intact = F.col("n_listed"), F.col("n_found"), F.col("n_intact")
+    promised = manifest.leaves.select("doc_id", "leaf", F.lit(True).alias("is_listed"))
+    present = docs.select(doc_id(), leaf_hash(manifest.fields).alias("leaf"), F.lit(False).alias("is_listed"))
+    problem = F.when(listed == 0, "unlisted").when(intact == found, "missing").when(intact == listed, "surplus")
+    return (
+        promised.unionByName(present)
+        .groupBy("doc_id", "leaf")
+        .agg(F.count_if("is_listed").alias("n_listed"), F.count_if(~F.col("is_listed")).alias("n_found"))
+        .withColumn("n_intact", F.least(listed, found))
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(name) for name in ("n_listed", "n_found", "n_intact")))
+        .where(intact < F.greatest(listed, found))
+        .withColumn("problem", problem.otherwise("altered"))
+    )

@@ -56,6 +56,7 @@ def test_an_unchanged_copy_is_verified(spark, corpus, tmp_path):
     expected = plain_report(corpus.rows, lambda _, text: text)
     assert_rows(listed.withColumn("proof", F.sha2(proofs.siblings(F.col("proof")), 256)), [row[:5] for row in expected])
     assert_rows(jobs.verify_dataset(spark, str(tmp_path / "manifest"), corpus.folder), expected)
+    assert_rows(jobs.dataset_differences(spark, str(tmp_path / "manifest"), corpus.folder), [])
 
 
 @pytest.mark.parametrize("widths", [[1], [2, 16, 17, 1, 256, 257, 4097], [1] * 257], ids=len)
@@ -93,6 +94,26 @@ def test_a_part_of_the_corpus_with_strangers_and_a_long_text(spark, tmp_path):
     assert_rows(checked.select("doc_id", F.col("proof").isNull(), "verified"), expected)
 
 
+def test_lost_gained_and_altered_rows_are_told_apart(spark, tmp_path):
+    kept = [(1, "same", "web"), (2, "twice", "web"), (3, "once", None)]
+    original = [*kept, (2, "twice", "web"), (4, None, "web"), (None, "lost", "web")]
+    copy = [*kept, (3, "once", None), (4, "", "web"), (5, "new", "web")]
+    published = manifest.write_manifest(documents(spark, original), str(tmp_path))
+    clashing = documents(spark, copy).withColumns({"leaf": F.lit(1), "is_listed": F.lit(True)})
+    lost = [(2, 2, 1, 1, "missing"), (None, 1, 0, 0, "missing")]
+    others = [(3, 1, 2, 1, "surplus"), (4, 1, 1, 0, "altered"), (5, 0, 1, 0, "unlisted")]
+    assert_rows(manifest.differences(published, clashing), lost + others)
+
+
+def test_a_manifest_forged_with_its_copy_fails_against_the_published_root(spark, tmp_path):
+    honest, forged = ([(1, "a", "web"), (2, text, "web")] for text in ("b", "forged"))
+    folder, output = write_documents(tmp_path, forged), str(tmp_path / "manifest")
+    manifest.write_manifest(jobs.load_documents(spark, folder), output)
+    for rows in (honest, forged):
+        root = plain_report(rows, lambda _, text: text)[0][3]
+        assert_rows(jobs.verify_dataset(spark, output, folder, root).select("verified"), [(rows is forged,)] * 2)
+
+
 def test_an_unfinished_manifest_is_neither_read_nor_written_over(spark, tmp_path, monkeypatch):
     folder, output = write_documents(tmp_path, [(1, "a", "web")]), str(tmp_path / "manifest")
     monkeypatch.setattr(manifest, "_with_ancestors", Mock(side_effect=InterruptedError))
