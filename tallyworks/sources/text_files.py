@@ -3,6 +3,7 @@
 Spark's line reader takes a U+FEFF at the start of a file for a byte-order mark and drops it, so a word
 that begins with one would change whenever it opens a part. Files are therefore cut at line feeds only.
 The *pieces* then account for every byte, and a file that is longer than its pieces gets its mark back.
+A compressed file's size tells nothing of its text, so there the marks themselves are counted.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,9 @@ from tallyworks.sources import files
 from tallyworks.sources.listing import decoded, is_archive, is_hidden, path_part
 from tallyworks.sources.scratch import scratch_table
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
+# A compressed file with nothing but the mark is no longer than this, even with its name in its header.
+_PACKED_MARK_BYTES = 320
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str, *, partition_by: Sequence[str] = ()) -> None:
@@ -72,8 +75,8 @@ def cut_at_carriage_returns(pieces: DataFrame) -> DataFrame:
 
 
 def _lost_mark(bytes_read: Column) -> Column:
-    """Whether a file is longer than its pieces. An archive's size tells nothing."""
-    return (F.col("file_size") > bytes_read) & ~is_archive(F.col("path"))
+    """Whether a file is longer than its pieces."""
+    return F.col("file_size") > bytes_read
 
 
 def numbered_lines(pieces: DataFrame, *, keep_marks: bool = True) -> DataFrame:
@@ -107,19 +110,40 @@ def unordered_lines(pieces: DataFrame) -> DataFrame:
     return (numbered_lines(lines) if any_lost else lines).select("path", "line")
 
 
+def _measured_in_marks(pieces: DataFrame, pattern: str) -> DataFrame:
+    """The pieces of compressed files, with ``file_size`` and ``n_bytes`` counting marks instead of bytes.
+
+    Read as Latin-1, a mark is three plain characters that no reader drops, and nothing beyond U+00FF
+    occurs. With such characters as its separator and quote, the CSV reader streams the lines untouched.
+    """
+    reader = pieces.sparkSession.read.options(multiLine=True, encoding="ISO-8859-1", sep="\u0100", quote="\u0101")
+    lines = reader.csv(pattern, "line string", lineSep="\n").where(is_archive(F.col("_metadata.file_name")))
+    marks = F.regexp_count("line", F.lit(BYTE_ORDER_MARK.encode().decode("latin-1")))
+    counts = lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.sum(marks).alias("n_marks"), F.count("*").alias("n_lines")
+    )
+    measures = {"file_size": F.zeroifnull("n_marks"), "n_bytes": F.regexp_count("line", F.lit(BYTE_ORDER_MARK))}
+    measured = Lookup(counts, ["path"], "n_lines").attach(pieces, keep_unmatched=True).withColumns(measures)
+    return measured.select(*pieces.columns)
+
+
 def _read_pieces(spark: SparkSession, pattern: str) -> DataFrame:
-    is_data = ~is_hidden(F.col("_metadata.file_name"))
+    name, size, mark_bytes = F.col("_metadata.file_name"), F.col("_metadata.file_size"), len(BYTE_ORDER_MARK.encode())
+    text = spark.read.text(pattern, lineSep="\n").where(~is_hidden(name))
     # A file with nothing but the mark would give no piece at all.
-    is_mark = (F.col("_metadata.file_size") == len(BYTE_ORDER_MARK.encode())) & (F.col("value") == BYTE_ORDER_MARK)
-    lone_marks = spark.read.text(pattern, wholetext=True).where(is_data & is_mark)
-    return as_pieces(spark.read.text(pattern, lineSep="\n").where(is_data)).union(as_pieces(lone_marks))
+    is_tiny = ~is_hidden(name) & ((size == mark_bytes) | is_archive(name) & (size <= _PACKED_MARK_BYTES))
+    lone_marks = spark.read.text(pattern, wholetext=True).where(is_tiny & (F.col("value") == BYTE_ORDER_MARK))
+    restored = as_pieces(lone_marks).withColumn("file_size", F.lit(mark_bytes))
+    pieces = as_pieces(text.where(~is_archive(name))).union(restored)
+    packed = as_pieces(text.where(is_archive(name)))
+    return pieces if packed.isEmpty() else pieces.union(_measured_in_marks(packed, pattern))
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """The `numbered_lines` of the files and folders that match a glob. LF, CRLF and CR end lines.
 
-    Files of any size are read in splits, and however a text is divided into parts, its lines are the same.
-    Only a compressed part loses a U+FEFF that it begins with.
+    Files of any size are read in splits, and however a text is divided into parts, plain or compressed,
+    its lines are the same.
     """
     return numbered_lines(cut_at_carriage_returns(_read_pieces(spark, pattern)))
 

@@ -1,7 +1,9 @@
 """Taking over the stage folders that other jobs left, and comparing reports. Broken lines are made up."""
 
+import bz2
 import gzip
 import math
+import zlib
 from itertools import pairwise
 
 import pytest
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans import stages
 from tallyworks.session import settings
+from tallyworks.sources.listing import path_part
 from tallyworks.sources.store import Store
+from tallyworks.sources.text_files import read_lines, read_numbered_lines
 from tests.support import assert_rows, data_folder, rows_of, write_files
 from tests.test_scoring import CORPUS, SCORES
 
@@ -87,6 +91,21 @@ def test_a_long_part_keeps_its_first_bytes_and_a_compressed_one_gains_none(spark
         assert_rows(stages.read_keyed_text(spark, folder).groupBy("word").count(), [("\ufeffw", 500), ("x", 1)])
 
 
+def test_compressed_parts_give_the_lines_of_plain_ones(spark, tmp_path):
+    texts = ["\ufeffa\r\nb\rc", "\ufeff\ufeff", "\ufeff", "\ufeff\n", "\n\ufeffa", "\n\n", ""]
+    texts += ['#\ufeff"a,\\\x00\n\x00\ufeff', "\xef\xbb\xbf\u0100\u0101\n"]
+    texts += ["\ufeff" + "long \ufeff" * 100_000, "\ufeffw@d\t1\n" * 500]
+    packers, expected = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}, []
+    for ending, pack in packers.items():
+        for number, text in enumerate(texts):
+            (tmp_path / f"{number}{ending}").write_bytes(pack(text.encode()))
+            lines = enumerate(text.encode().splitlines(), start=1)
+            expected += [(f"{number}{ending}", position, line.decode()) for position, line in lines]
+    numbered = read_numbered_lines(spark, str(tmp_path))
+    assert_rows(numbered.select(path_part(F.col("path"), -1), "position", "line"), expected)
+    assert_rows(read_lines(spark, str(tmp_path)), [row[2:] for row in expected])
+
+
 def test_an_emptied_folder_gets_a_row_of_zeros_and_loses_its_entries(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", {"my job/TF/part": "w@d\t0.5\nbroken\n"}), str(tmp_path / "out")
     [(job_id, *figures)] = rows_of(stages.stage_folder_load(spark, folder, output))
