@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*}"
+_SIGNS_OF_OUTPUT = "{_temporary,part-*,*=*}"
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -42,7 +42,10 @@ def require_folder(spark: SparkSession, path: str) -> None:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise `FileExistsError` if something other than a Spark job's output lies at the path."""
     file_system, location = locate(spark, path)
-    if file_system.exists(location) and len(file_system.listStatus(location)):
+    # Finished output is known by its marker, so its parts are never listed.
+    if not file_system.exists(location) or file_system.isDirectory(location) and exists(spark, f"{path}/_SUCCESS"):
+        return
+    if file_system.listStatusIterator(location).hasNext():
         if not file_system.globStatus(locate(spark, f"{literal(path)}/{_SIGNS_OF_OUTPUT}")[1]):
             raise FileExistsError(f"will not replace {path!r}, which is not a job's output")
 
