@@ -3,6 +3,7 @@
 import math
 import operator
 from collections.abc import Callable, Iterable
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -126,7 +127,11 @@ def six_decimals(value: Column | str) -> Column:
     millionths, coarse = column * _MILLION, column.cast("float").cast("double")
     error = (coarse * _MILLION - millionths) + (column - coarse) * _MILLION
     nudge = F.when(F.abs(millionths - F.rint(millionths)) == 0.5, F.signum(error) / 4)
-    nearest = F.rint(F.coalesce(millionths + nudge, millionths)) / _MILLION
-    printed = F.format_string("%f", F.when(F.abs(column) < _BILLION, nearest).otherwise(column))
-    is_large = (F.abs(column) >= _BILLION) & (F.abs(column) < 2.0**63)
-    return F.when(is_large, _six_decimals_of_large(column)).when(column.isNotNull(), printed)
+    # A decimal prints its digits directly, whereas a format string is parsed anew for every value.
+    digits = F.abs(F.rint(F.coalesce(millionths + nudge, millionths))).cast("bigint") * F.lit(Decimal("0.000001"))
+    printed = F.concat(F.when(column < 0, "-").otherwise(""), digits.cast("string"))
+    return (
+        F.when((column == 0) | (F.abs(column) >= 2.0**63), F.format_string("%f", column))
+        .when(F.abs(column) >= _BILLION, _six_decimals_of_large(column))
+        .otherwise(printed)
+    )
