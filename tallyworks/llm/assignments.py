@@ -2,8 +2,10 @@
 
 The parser knows what most languages share: ``name = value``, ``name: value``, ``"name" => value``,
 typed and parallel assignments, ``table["name"] = value``, ``#define NAME value``, ``ENV NAME value``,
-``<name>value</name>``, ``setName(value)``, ``put("name", value)``, records with a ``name`` and a ``value``,
-and the password in a URL. A value is a chain of strings, bare words and names, or a list of such chains.
+``<name>value</name>``, ``--name value``, ``setName(value)``, ``put("name", value)``, records with a ``name``
+and a ``value``, and the password in a URL or an SQL statement. A value is a chain of strings, bare words and
+names, or a list of such chains. An expression has as its values all chains that it may evaluate to: each branch
+of a condition, a fallback, the default of a lookup, and what a constructor or a decoder is given.
 
 A name that was assigned earlier stands for that constant, so a literal is judged by the most sensitive
 name that it reaches. Strings, comments and blocks may hold code of their own, and are parsed in turn.
@@ -15,19 +17,20 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, reduce
 from itertools import compress
 from typing import NamedTuple
 
-from tallyworks.llm.lexer import BARE, BLOCK, COMMENT, JOIN, SETTING, STRING, URL_PASSWORD, Tokens, tokens_of, unescaped
+from tallyworks.llm.lexer import BARE, BLOCK, COMMENT, JOIN, PASSWORD, SETTING, STRING, Tokens, tokens_of, unescaped
 
 # These patterns run over the kinds of tokens, one character each; see `lexer`.
 _TARGET = re.compile(
     r"""
       (?<=\n) v? (?P<several>w(?:,w)++) =
-    | (?P<typed>w:[bw]) (?:\[[w,]*+\])? =
-    | v (?P<declared>w(?:\[\])?w) =
-    | (?P<name>[ws]) \]? (?:\[w?\])? (?:[=:]|(?P<appends>a))
+    | (?P<typed>w:(?:b|w(?!=))) (?:\[[w,]*+\]|\+w|\?ww)*+ =
+    | v (?P<declared>w(?:\[\])?ww?) =
+    | w (?P<label>s) \{
+    | (?P<name>[ws]|b(?==)) \]? (?:\[w?\])? (?:[=:]|(?P<appends>a))
     | (?P<callee>[wb]) \( (?:(?P<argument>s),)? (?!w=)
     | (?=u)
     """,
@@ -46,13 +49,27 @@ _LISTED = re.compile(
     re.VERBOSE,
 )
 _PARALLEL_VALUES = re.compile(rf"{_ITEM}(?:,{_ITEM})++(?=[\n;])")
+# Brackets are followed three deep, so no token is read for more than three calls around it.
+_BRACKETS = reduce(lambda inner, _: rf"[(\[](?:[^()\[\]]++|{inner})*+[)\]]", range(3), "(?!)")
+# After any further names that get the same value: calls and subscripts in a row, or a chain.
+_OPERAND = re.compile(
+    rf"(?:[wb]=(?=[bst])){{0,3}}(?:(?:w|\[\])?[wb]{_BRACKETS}(?:(?:\+w)?{_BRACKETS})*+|(?P<chain>{_CHAIN.pattern}))"
+)
+_CALL = re.compile(rf"[wb]\((?=\n*+(?P<first>{_ITEM})(?:,\n*+(?:w=)?(?P<second>{_ITEM}))?)")
+# What leads to an expression's next result, past any condition. A colon does so only after the first such sign.
+_BRANCH, _LATER_BRANCH = (re.compile(rf"(?:w|\?s?)*+{sign}\n*+") for sign in (r"\|", "[|:]"))
+# The settings of a section like ``variable "name" { ... }``, whose ``default`` is a value of that name.
+_SECTION = re.compile(r"[^{}]*+")
 
-_QUOTED = STRING + BLOCK + URL_PASSWORD
+_QUOTED = STRING + BLOCK + PASSWORD
 _SIGILS = "-$@"
-_SETTER = re.compile(r"set[A-Z_]\w*")
+_SETTER = re.compile(r"(set|with)[A-Z_]\w*|(?i:pwd|passw(or)?d|(api|secret)_?key|client_?secret)")
+# The calls that may return their first argument in another form, and those that may return their second.
+_WRAPPER = re.compile(r"(?i)(secret)?(str|string|bytes?)|from(hex)?|valueof|atob|b(ase)?64_?decode|unwrap_or|orelse")
+_DEFAULTED = re.compile(r"(?i)(get_?)?env|get|getproperty|getordefault|fetch|config|coalesce")
 _KEYED_CALLS = ("env", "get", "set", "put", "define", "Property", "setdefault")
 _INTERPOLATED = re.compile(r"[$#]?\{\{? *([A-Za-z_][\w.]*+) *\}\}?|\$([A-Z_][A-Z_0-9]*+)\b")
-_VARIABLE = re.compile(r"\$[{(]?\w+[})]?")
+_VARIABLE = re.compile(r"\$[{(]?\w+[})]?|\*[A-Za-z_-]+")
 _IDENTIFIER = re.compile(r"[A-Za-z_.]+[!?:]?")
 # Letters that are too many for a word, and aren't cased as the words of a name would be.
 _RUN_OF_LETTERS = re.compile(r"[a-z]{12,}|(?![a-z]*+(?:[A-Z][a-z]{2,}+)++\Z)[A-Za-z]{12,}")
@@ -68,8 +85,8 @@ _DESCRIPTIVE = re.compile(
     r"_(name|path|file|dir|url|uri|type|length|size|count|field|label|prompt|env|header|ttl|limit|timeout|expiry)$"
     r"|^(max|min|num|n)_"
 )
-# Every name above holds one of these, and so does a URL.
-_CUES = "pass pwd secret token credential key auth bearer salt signature cookie session dsn ://".split()
+# Every name above holds one of these, in some case, and so does all syntax that makes a password.
+CUES = "pass pwd secret token credential key auth bearer salt signature cookie session dsn :// identified".split()
 # Values that stand in for a secret.
 _PLACEHOLDER = re.compile(
     r"(.)\1*+|<.*>|%\(?\w*\)?s|none|null|nil|true|false|change_?me|todo|redacted|required|optional|(en|dis)abled"
@@ -114,13 +131,19 @@ class _Parser:
         is_code = tokens.kinds.replace(COMMENT, "\0").encode()
         self._starts, self._ends = (array("i", compress(places, is_code)) for places in (tokens.starts, tokens.ends))
         self._known: dict[str, _Assignment] = {}
+        # A branch belongs to the first expression that reaches it, so a long condition is read only once.
+        self._branches_end = 0
 
     def assignments(self) -> Iterator[_Assignment]:
         """Each value with its name, in order."""
-        previous, previous_value = _Assignment(""), range(0)
+        previous, previous_value, label, label_end = _Assignment(""), range(0), "", 0
         for target in _TARGET.finditer(self._kinds):
+            if target["label"]:
+                (label,), label_end = self._names(target, "label"), _SECTION.match(self._kinds, target.end()).end()
+                continue
             for name, value in self._pairs(target):
-                assignment = _Assignment(name, previous.number + 1)
+                is_labelled = name == "default" and target.end() <= label_end
+                assignment = _Assignment(label if is_labelled else name, previous.number + 1)
                 if name.lower() == "value" and previous.name.lower() in ("name", "key") and previous_value:
                     # The field before it only held this one's name.
                     assignment.name, previous.spans = self._spelling(previous_value[0]), []
@@ -140,6 +163,27 @@ class _Parser:
     def _chains(self, values: re.Match | None) -> list[range]:
         return [range(*chain.span()) for chain in _CHAIN.finditer(self._kinds, *values.span())] if values else []
 
+    def _callee(self, number: int) -> str:
+        return self._spelling(number).replace("::", ".").rpartition(".")[2]
+
+    def _results(self, at: int) -> Iterator[range]:
+        """The chains that the expression at a token may evaluate to."""
+        branch = _BRANCH
+        while operand := _OPERAND.match(self._kinds, at):
+            if operand["chain"]:
+                yield range(*operand.span("chain"))
+            for call in _CALL.finditer(self._kinds, *operand.span()):
+                if _WRAPPER.fullmatch(callee := self._callee(call.start())):
+                    yield range(*call.span("first"))
+                elif call["second"] and _DEFAULTED.fullmatch(callee):
+                    # In ``get("database", "password")`` the second argument is a name too.
+                    second = self._spelling(call.start("second"))
+                    if not (_IDENTIFIER.fullmatch(second) and sensitivity(second)):
+                        yield range(*call.span("second"))
+            if not (sign := branch.match(self._kinds, operand.end())) or sign.end() <= self._branches_end:
+                return
+            branch, at, self._branches_end = _LATER_BRANCH, sign.end(), sign.end()
+
     def _pairs(self, target: re.Match) -> list[tuple[str, range]]:
         """Each name that a target assigns to, with the tokens of a value. A value that is no constant has none."""
         if target["name"]:
@@ -151,7 +195,7 @@ class _Parser:
                 return list(zip(names, values))
             name = names[-1]
         elif target["callee"]:
-            name = self._spelling(target.start()).rpartition(".")[2]
+            name = self._callee(target.start())
             if target["argument"] and name.endswith(_KEYED_CALLS):
                 (name,) = self._names(target, "argument")
             elif target["argument"] or not _SETTER.fullmatch(name):
@@ -161,9 +205,8 @@ class _Parser:
             name = max(self._names(target, target.lastgroup), key=sensitivity)
         else:
             name = "password"
-        if single := _CHAIN.match(self._kinds, target.end()):
-            return [(name, range(*single.span()))]
-        return [(name, value) for value in self._chains(_LISTED.match(self._kinds, target.end())) or [range(0)]]
+        values = list(self._results(target.end())) or self._chains(_LISTED.match(self._kinds, target.end()))
+        return [(name, value) for value in values or [range(0)]]
 
     def _is_literal(self, number: int, word: str) -> bool:
         """Whether an unquoted word that names no known constant is a value, rather than an unknown name."""
@@ -189,7 +232,7 @@ class _Parser:
             elif spelling in known:
                 names, is_literal = [spelling], False
             else:
-                names = [name.strip("${}()") for name in spelling.rstrip("+").split("+")]
+                names = [name.strip("${}()*") for name in spelling.rstrip("+").split("+")]
                 # A constant may be reached through its class or module.
                 names = [name if name in known else name.rpartition(".")[2] for name in names]
                 is_literal = names[0] not in known and self._is_literal(number, spelling)
@@ -205,7 +248,7 @@ def _words_of(name: str) -> str:
 
 
 def _has_cue(text: str) -> bool:
-    return any(map(text.lower().__contains__, _CUES))
+    return any(map(text.lower().__contains__, CUES))
 
 
 def sensitivity(name: str) -> float:
@@ -236,14 +279,16 @@ def _own_literals(text: str, tokens: Tokens) -> Iterator[Literal]:
         if (assignment := waiting.pop()) not in reached:
             reached.add(assignment)
             waiting += assignment.constants
+    best_of: dict[tuple[int, int], tuple[float, str]] = {}
     for assignment in sorted(reached, key=lambda one: -one.number):
         own = (weight_of(assignment.name), assignment.length, assignment.name)
         weight, length, name = best = max(assignment.target, own)
         for constant in assignment.constants:
             constant.target = max(constant.target, best)
-        if weight:
-            for start, end in assignment.spans:
-                yield Literal(start, end, name, weight * plausibility(text[start:end], length, name))
+        for span in assignment.spans:
+            scored = weight * plausibility(text[slice(*span)], length, name), name
+            best_of[span] = max(scored, best_of.get(span, scored))
+    return (Literal(*span, name, score) for span, (score, name) in best_of.items())
 
 
 def scored_literals(text: str, depth: int = 0) -> Iterator[Literal]:

@@ -1,8 +1,8 @@
 """One left-to-right pass that cuts source code, configuration and the prose around them into tokens.
 
-Besides plain code the lexer has a state for strings, for comments, for indented blocks, and for the
-unquoted value after an assignment sign. A string or comment that never closes is remembered, so no
-stretch of text is searched twice for the same end, and the time is linear.
+Besides plain code the lexer has a state for strings, for comments, for indented blocks and here-documents,
+and for the unquoted value after an assignment sign. A string or comment that never closes is remembered,
+so no stretch of text is searched twice for the same end, and the time is linear.
 """
 
 import re
@@ -13,8 +13,10 @@ from typing import NamedTuple
 
 # A token's kind is one character, so that a parser can match patterns of tokens. Brackets, commas,
 # semicolons, colons, line ends and the dash of a list item stand for themselves.
-WORD, DECLARATOR, STRING, BLOCK, COMMENT, URL_PASSWORD = "w", "v", "s", "t", "#", "u"
-ASSIGN, APPEND, JOIN, OTHER = "=", "a", "+", "?"
+WORD, DECLARATOR, STRING, BLOCK, COMMENT = "w", "v", "s", "t", "#"
+ASSIGN, APPEND, JOIN, OTHERWISE, OTHER = "=", "a", "+", "|", "?"
+# A value that the syntax around it makes a password, as in a URL.
+PASSWORD = "u"
 # An unquoted value, and one in a place where it cannot be code.
 BARE, SETTING = "b", "c"
 
@@ -30,15 +32,22 @@ class Tokens(NamedTuple):
 # Of a run of plain words only the last three can matter, so the others are skipped.
 _CODE = re.compile(
     r"""
-    [^\S\n]*+ (?:
-        (?P<sign>[\n,;()\[\]{}+.|](?<!\n(?=[ ]*+-[ ]))(?<!\+(?==)))
+    [^\S\n]*+ (?:\\\r?\n[^\S\n]*+)*+ (?:
+        (?P<sign>[\n,;()\[\]{}+.|](?<!\n(?=[ ]*+-[ ]))(?<!\+(?==))(?<!\|(?=\|)))
       | \n [ ]*+ (?P<item>-) [ ]
-      | (?:\#define|ENV) [ \t]++ (?P<macro>\w++) [ \t]++ (?!=)
-      | < (?P<tag>[A-Za-z_][\w.-]*+) > (?=[^<\s]++</)
+      | (?:\#define|ENV|(?i:setenv)) [ \t]++ (?P<macro>\w++) [ \t]++ (?!=)
+      | (?:(?<=\()(?:def[a-z]*+|setq)[ ]|set[ ]\$?|(?<![^\s{]):) (?P<symbol>[\w-]++) [ ]++ (?=")
+      | (?P<option>--\w[\w-]*+(?=[ ]++[^\s=:-])|PASSWORD(?=[ ]'))
+      | (?<=:[ ]) & (?P<anchor>[\w-]++) (?=[ ])
+      | < (?:\w++[ ](?:name|key)=")? (?P<tag>[A-Za-z_][\w.-]*+) "? > (?:<!\[CDATA\[|(?=[^<\s]++</))
+      | (?P<heredoc><<) [<~-]? ["']? [A-Z_]++ ["']? \r?\n
       | :// [^\s:/@]*+ : (?P<password>[^\s/@"']++) @
-      | (?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))
-      | (?<!\w) [bfru@]{0,2}+ (?P<quote>"{3}|'{3}|\\?"|['`])
-      | (?P<declarator>(?:var|const|let)(?=[ ]\w))
+      | (?:IDENTIFIED[ ](?:WITH[ ]\w++[ ])?BY[ ]['"] | (?<![^\n])(?:requirepass|masterauth)[ ]"?
+          | machine[ ]\S++\s++login[ ]\S++\s++password[ ]) (?P<directive>[^\s"']++)
+      | (?P<operator>:=|=>|\+=|\|\|=|\?\??=|<<?-(?=[ ])|=(?!=)|:(?![:/]))
+      | (?P<otherwise>\|\||\?[?:]|(?<=[ ])(?:\?|or|else)(?=[ ]))
+      | (?<!\w) [bfruL@]{0,2}+ (?P<quote>"{3}|'{3}|\\?"|['`])
+      | (?P<declarator>(?:var|const|let|Dim|Const)(?=[ ]\w))
       | (?:[a-z]++[ ](?=(?:[a-z]++[ ]){3}))*+ (?P<word>[\w$@-][\w$.-]*+)
       | (?P<comment>(?<!\S)(?:\#|//|/\*)|<!--)
       | (?P<other>[=!<>]=++|::|\\?.|\Z)
@@ -46,6 +55,7 @@ _CODE = re.compile(
     """,
     re.VERBOSE,
 )
+_LABEL_LINE = r"\r?\n[ \t]*+[A-Z_]++(?![^;\r\n])"
 # What each opening may be followed by, and what closes it. A quote before a letter opens a string, if anything.
 _BODIES = {
     opening: re.compile(f"(?P<body>{body})(?P<closing>{closing})?")
@@ -57,13 +67,21 @@ _BODIES = {
         ("//", ".*", ""),
         ("/*", r"(?:[^*]++|\*(?!/))*+", r"\*/"),
         ("<!--", r"(?:[^-]++|-(?!->))*+", "-->"),
+        ("<<", rf"(?:[^\r\n]++|(?!{_LABEL_LINE})\s)*+", _LABEL_LINE),
     ]
 }
-_KINDS = {"declarator": DECLARATOR, "password": URL_PASSWORD}
+_KINDS = {"declarator": DECLARATOR, "password": PASSWORD, "directive": PASSWORD, "otherwise": OTHERWISE}
+_REGIONS = {"comment": COMMENT, "heredoc": BLOCK}
+# The names that are given a value without a sign, and the kind of that value if it is unquoted.
+_SIGNLESS = {"macro": SETTING, "tag": SETTING, "symbol": BARE, "option": BARE, "anchor": BARE}
 _OPERATORS = {":": ":", "+=": APPEND}
 
-# A value is no string, no call and no further key. A separator ends it only where another setting follows.
-_VALUE_START = r"""[ \t]*+(?![bfru@]{0,2}\\?["'`]|[\w.-]++:(?!\S)|[A-Za-z_.]++[(\[]|\#\s|/\*)"""
+# A value follows any scheme of authorization, and is no string, no call and no further key.
+# A separator ends it only where another setting follows.
+_VALUE_START = (
+    r"[ \t]*+(?:(?:Bearer|Basic|Token) )?"
+    r"""(?![bfruL@]{0,2}\\?["'`]|[\w.-]++:(?!\S)|(?:new |await )?[A-Za-z_.]++[(\[]|\#\s|/\*|\\\r?\n|&[\w-]++ )"""
+)
 _BARE = re.compile(
     _VALUE_START + r"""((?:\$[{(]\w++[})]|[^\s"'`,;&=<>(){}\[\]]|=(?!["'])|&(?![\w.-]++=|[&\s]|amp;))++)"""
 )
@@ -87,11 +105,11 @@ def _scan(text: str, with_regions: bool) -> Iterator[tuple[str, int, int]]:
         elif group == "word":
             name_start = start
             yield WORD, start, end
-        elif group == "quote" or group == "comment" and with_regions:
+        elif group == "quote" or group in _REGIONS and with_regions:
             body = start >= unclosed[spelling] and _BODIES[spelling].match(text, at)
             if body and body["closing"] is not None:
                 at = body.end()
-                yield STRING if group == "quote" else COMMENT, *body.span("body")
+                yield _REGIONS.get(group, STRING), *body.span("body")
             else:
                 unclosed[spelling] = body.end() if body else unclosed[spelling]
                 yield OTHER, start, end
@@ -103,9 +121,9 @@ def _scan(text: str, with_regions: bool) -> Iterator[tuple[str, int, int]]:
             else:
                 value = (SETTING, _SETTING) if _SETTING_NAME.fullmatch(text, name_start, at) else (BARE, _BARE)
             name_start = at
-        elif group in ("macro", "tag"):
+        elif group in _SIGNLESS:
             yield from ((WORD, start, end), (ASSIGN, end, end))
-            value = SETTING, _BARE
+            value = _SIGNLESS[group], _BARE
         elif group == "item":
             yield from (("\n", start, start), ("-", start, end))
             value = BARE, _BARE

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.assignments import scored_literals
+from tallyworks.llm.assignments import CUES, scored_literals
 from tallyworks.llm.batches import map_texts
 from tallyworks.llm.rows import text_or_empty
 
@@ -41,8 +41,8 @@ SHAPES = (
 # The kind of the spans that the assignment lexer adds.
 LITERAL = "literal"
 
-# A text without any of these holds no shape and no assignment, and needs no closer look.
-_CLUES = r"""[:=]|#define|ENV|</|\(["']|set\w+\(|AKIA|[0-9a-f]{24}"""
+# A text without any of these holds no shape and no sensitive name, and needs no closer look.
+_CLUES = f"(?i:{'|'.join(CUES)})|AKIA|[0-9a-f]{{24}}"
 _SPANS = "array<struct<kind string, start int, end int, name string, score double>>"
 _SPAN = pa.struct(
     [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("name", pa.string()), ("score", pa.float64())]

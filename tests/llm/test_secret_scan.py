@@ -30,6 +30,9 @@ HOSTILE += ['a="""\n', "setA", 'get("a", ', "ENV a ", "name: a value: "]
 HOSTILE += ['\\"', ' "a\\"', "# ", " /* ", "<!--", "a,", "A_", "=:", "a: |\n "]
 HOSTILE += ["://a:", "a=&", "a=[", " \n", "' ", "`'\""]
 
+HOSTILE += ['"a" ? "b" : ', "a = b or ", "a = ", "a = <<A\nb ", "\\\n", "--a b ", "machine a ", 'a "b" { ']
+HOSTILE += ["a=b(c).d(", "a: &b ", "a = b ? c = ", "a: b | "]
+
 
 def plain_shapes(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -98,7 +101,51 @@ FORMS = [
     (f"see https://example.org/a?user=ann&token={VALUE}&page=2", "token"),
     (json.dumps({"body": json.dumps({"note": 'a "b"\n', "inner": json.dumps({"secret": VALUE})})}), "secret"),
     (f'cut off \\"secret\\": \\"{VALUE}\\", \\"us', "secret"),
+    (f"mysql --user ann-4711x --password {VALUE} shop", "password"),
+    (f"CREATE USER 'ann-4711x' IDENTIFIED BY '{VALUE}';", "password"),
+    (f"ALTER ROLE ann WITH PASSWORD '{VALUE}';", "PASSWORD"),
+    (f"machine db.example.org\n  login ann\n  password {VALUE}\n", "password"),
+    (f"port 6379\nrequirepass {VALUE}\n", "password"),
+    (f'curl -H "Authorization: Bearer {VALUE}" example.org', "Authorization"),
+    (f'client.user("ann-4711x").password("{VALUE}").build()', "password"),
+    (f'variable "pwd" {{\n  type = string\n  default = "{VALUE}"\n}}\ndefault = "ann-4711x"', "pwd"),
+]
+# Ways to give a value to ``pwd``.
+EXPRESSIONS = [
+    'pwd <- "{}"',
+    "pwd ?= {}",
+    'pwd ||= "{}"',
+    '(def pwd "{}")',
+    '{{:user "ann-4711x" :pwd "{}"}}',
+    'set $pwd "{}";',
+    'pwd = os.environ.get("SETTING_17") or "{}"',
+    'a = "{}"\npwd = os.environ["SETTING_17"] or a',
+    'pwd = os.getenv("SETTING_17", "{}")',
+    'pwd = config(\n    "SETTING_17",\n    default="{}",\n)',
+    'const pwd = process.env.X ?? "{}";',
+    'const pwd = read("SETTING_17") || "{}";',
+    'let pwd = env::var("SETTING_17").unwrap_or("{}");',
+    'pwd = stage == "release-17" ? read() : "{}"',
+    'pwd = "" if stage == "release-17" else "{}"',
+    'pwd = new String("{}")',
+    'let pwd = String::from("{}");',
+    'pwd := []byte("{}")',
+    'pwd = base64.b64decode("{}").strip()',
+    "const pwd: &'static str = \"{}\";",
+    'pwd: str | None = "{}"',
+    'Dim pwd As String = "{}"',
+    'std::string pwd("{}");',
+    'wchar_t *pwd = L"{}";',
+    'a = pwd = "{}"',
+    'pwd = a = "{}"',
+    'pwd = \\\n    "{}"',
+    '<property name="pwd">{}</property>',
+    "<pwd><![CDATA[{}]]></pwd>",
+    "pwd = <<-EOT\n{}\n  EOT\nuser = ann-4711x",
+    "shared: &first {}\npwd: *first",
+    "pwd: &first {}",
 ]
+FORMS += [(form.format(VALUE), "pwd") for form in EXPRESSIONS]
 
 
 @pytest.mark.parametrize("text, name", FORMS)
@@ -116,6 +163,19 @@ def test_texts_without_an_assignment_sign_are_lexed_too(spark):
     assert [row.text for row in redacted] == [text.replace(VALUE, "<SECRET>") for text in texts]
 
 
+def test_a_literal_that_reaches_two_names_is_reported_once():
+    assert len(list(scored_literals(f'pwd = os.getenv("DB_PASS", "{VALUE}")'))) == 1
+
+
+def test_every_branch_of_a_condition_is_a_value():
+    assert list(flagged(f'pwd = a ? "{VALUE}" : b ? "{HEX}" : null')) == [HEX, VALUE]
+
+
+def test_no_form_is_lost_before_it_reaches_the_lexer(spark):
+    redacted = secret_scan.redact_secrets(numbered(spark, *(text for text, _ in FORMS))).collect()
+    assert [row.text for row in redacted if VALUE in row.text] == []
+
+
 def test_all_parts_of_a_joined_secret_are_found():
     text = 'head = "q7Z"\ntail = "p-4" "1xK"\ntail += "9vT"\npwd = head + tail'
     assert flagged(text) == dict.fromkeys(["q7Z", "p-4", "1xK", "9vT"], "pwd")
@@ -142,6 +202,11 @@ HARMLESS = [
     "password: SecretString\ntoken = currentValue\npassword = newpasswords",
     "postgres://ann:${DB_PASS}@db and https://example.org:8080/a@b",
     'credentials = {\n  "user_name": "ann-4711x"\n}',
+    'pwd = input("Password-4711:")\npwd = vault.read("shop/db-4711")\npwd = os.getenv("SETTING_17")',
+    'pwd = settings.get("database", "password")\npwd = raw.decode("iso-8859-1")\npwd = raw.encode("latin-1")',
+    "Use the --password option, or --token TOKEN_VALUE, or --secret --verbose-output.",
+    "password: *shared_password",
+    'token = get_token("service-17")\nThe token "quickly" is an adverb.',
 ]
 
 
