@@ -5,10 +5,12 @@ never reads to the left of where its last match ended, and anchors inside that m
 so the matches of a kind are leftmost, don't overlap, and take time linear in the text.
 """
 
+import hashlib
 import ipaddress
 import re
 import string
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -107,6 +109,19 @@ def _is_iban(value: str) -> bool:
     return int("".join(str(int(character, 36)) for character in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _is_wallet(value: str) -> bool:
+    """Base58Check: of the 25 bytes, the last four begin the double SHA-256 of the others."""
+    number = reduce(lambda high, digit: high * 58 + _BASE_58.index(digit), value, 0)
+    raw = number.to_bytes(26)[1:]
+    return hashlib.sha256(hashlib.sha256(raw[:-4]).digest()).digest().startswith(raw[-4:])
+
+
+def _is_on_earth(value: str) -> bool:
+    latitude, longitude = map(float, value.split(","))
+    return abs(latitude) <= 90 and abs(longitude) <= 180
+
+
+_BASE_58 = re.sub("[0IOl]", "", string.digits + string.ascii_uppercase + string.ascii_lowercase)
 _MAILBOX = string.ascii_letters + string.digits + "._%+-"
 # Found by their shape alone. Eight digits in a row, perhaps with separators, anchor a card at its start.
 SHAPES = (
@@ -149,10 +164,25 @@ _LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x530))))
 _LABEL = rf"[A-Za-z0-9{_LETTERS}-]++"
 _HEX_PAIRS = _spelled("0abcdef", ":", "0abcdef:")
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot )"
+_DOMAIN = rf"{_LABEL}(?:\.{_LABEL})++"
+# An at-sign as URLs, HTML and JSON escape it.
+_ESCAPED_ATS = ["%40", "&#64;", "&#064;", "&#x40;", "&commat;", r"\u0040"]
+# What follows a street: a town with a state and ZIP code, or with a British postcode.
+_POST_TOWN = rf"(?:\.?,(?: {_NAME}){{1,3}},? (?:[A-Z]{{2}} [0-9]{{5}}(?:-[0-9]{{4}})?|[A-Z]\w{{1,3}} [0-9][A-Z]{{2}}))?"
+# The beginnings of links that go on with the name or number of a person's account.
+_PROFILES = "skype: callto: facetime: linkedin.com/in/ xing.com/profile/ reddit.com/user/ paypal.me/ wa.me/".split()
+# The leading digits of the issuers' 16-digit cards. Those with 15 digits begin with 34 or 37.
+_ISSUERS = "4[0-9]{3}|5[1-5][0-9]{2}|6011|65[0-9]{2}|35[2-8][0-9]"
 
 # Found by their shape and their surroundings.
 CONTEXTS = (
-    Kind("intl_email", ["@"], _grown(_MAILBOX + _LETTERS, rf"[^@]++@{_LABEL}(?:\.{_LABEL})++")),
+    Kind("intl_email", ["@"], _grown(_MAILBOX + _LETTERS, rf"[^@]++@{_DOMAIN}")),
+    Kind("quoted_email", ["@"], _around(r"""(?:\w++[.-])?[DOdo]['’][\w.-]++|"[^"\n]++\"""", f"@{_DOMAIN}")),
+    Kind(
+        "escaped_email",
+        list(map(skeleton, _ESCAPED_ATS)),
+        _grown(_MAILBOX.replace("%", ""), rf"[\w.+-]++(?:{'|'.join(map(re.escape, _ESCAPED_ATS))})(?![0-9]){_DOMAIN}"),
+    ),
     Kind(
         "spelled_email",
         [" at ", *_spelled(["", " "], ["[at]", "(at)", "{at}"])],
@@ -163,6 +193,25 @@ CONTEXTS = (
         ),
     ),
     Kind("url_user", ["://"], _grown("", r"(?<=[A-Za-z0-9])://(?P<value>[^\s/?#@\"'<>]++)@[\w\[]")),
+    Kind(
+        "profile",
+        _PROFILES,
+        _grown("", rf"\b(?i:{'|'.join(map(re.escape, _PROFILES))})(?://)?(?P<value>[\w+][\w.%-]+\w)"),
+    ),
+    _cued("wallet", ["bitcoin", "btc", "wallet"], f"[13][{_BASE_58}]{{25,33}}", _is_wallet),
+    _cued("location", ["geo", "gps"], r"(?<!-)-?[0-9]{1,2}\.[0-9]{4,15}, ?-?[0-9]{1,3}\.[0-9]{4,15}", _is_on_earth),
+    # A number that runs on into an expiry date or another number fails as a shape, but its groups show its end.
+    Kind(
+        "grouped_card",
+        _spelled(["0000"], ["", " ", "."], ["0000"]),
+        _grown(
+            "",
+            rf"(?<![\w.])(?:(?:{_ISSUERS})([ .-]?)[0-9]{{4}}(?:\1[0-9]{{4}}){{2}}"
+            r"|3[47][0-9]{2}([ .-]?)[0-9]{6}\2[0-9]{5})(?!\w)",
+            _is_card,
+        ),
+    ),
+    Kind("grouped_phone", ["+0 "], _grown("", r"\+1[ -]\(?[2-9][0-9]{2}\)?[ -][0-9]{3}[ -][0-9]{4}(?!\w)")),
     Kind(
         "ipv6",
         _HEX_PAIRS,
@@ -185,6 +234,13 @@ CONTEXTS = (
         r"[A-Z]{0,3}[0-9](?:[ -]?[0-9]|[A-Z]){5,18}",
         _has_digits(6, 15),
     ),
+    _cued(
+        "national_id",
+        [*_spelled(["driver's ", "drivers ", "driving "], ["license", "licence"]), "nhs", "medicare", "steuer id"],
+        r"[A-Z]{0,5}[0-9](?:[ -]?[0-9]|[A-Z]){5,18}",
+        _has_digits(6, 15),
+    ),
+    _cued("account", ["sort code"], r"[0-9]{2}(?:[ -]?[0-9]{2}){2}"),
     _cued(
         "account",
         ["account", "acct", "routing", "konto", "kontonummer", "compte", "cuenta", "customer", "patient", "policy"],
@@ -211,10 +267,14 @@ CONTEXTS = (
         _spelled(" ", [street.lower() for street in _STREETS]),
         _around(
             rf"[0-9]{{1,5}}[A-Za-z]?(?: (?:{_NAME}\.?|[0-9]{{1,3}}(?:st|nd|rd|th))){{1,4}}",
-            rf" (?:{'|'.join(_STREETS)})\b(?:\.?,? (?:Apt|Suite|Unit|Flat)\.? \w{{1,5}})?"
-            rf"(?:\.?,(?: {_NAME}){{1,3}},? [A-Z]{{2}} [0-9]{{5}}(?:-[0-9]{{4}})?)?",
+            rf" (?:{'|'.join(_STREETS)})\b(?:\.?,? (?:Apt|Suite|Unit|Flat)\.? \w{{1,5}})?{_POST_TOWN}",
         ),
     ),
+    Kind(
+        "address",
+        _spelled(["p.o. box", "po box", "postfach"], [" 0"]),
+        _grown("", rf"\b[^0-9]++[0-9]{{1,8}}\b{_POST_TOWN}{_TOWN}"),
+    ),
     Kind("address", _spelled(_STREET_ENDINGS, [" 0"]), _around(rf"{_NAME} ?", rf"\S+ [0-9]{{1,3}}[a-z]?\b{_TOWN}")),
     Kind(
         "address",

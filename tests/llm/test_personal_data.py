@@ -25,6 +25,8 @@ ROWS = [*unruly_rows(), *((1000 + n, text, "web") for n, text in enumerate(TEXTS
 PIECES = [*"@.+- ()a_%é٣\n:09", "25", "1.2", ".3.4", "b.c", "0000000", "555 010", CARD]
 HOSTILE = ["a", "@", "a@", "a@a.", "1", "1.", "1 ", "+1", "+1 ", "a:", "1:g", "é:a:", "://", "a at a dot ", "1 A St"]
 
+HOSTILE += ["a%40", "o'a@b.", '"@a.b', "skype:", "skype:a.", "btc 1", "geo:1.", "po box 1", "4111 "]
+
 
 def digits_of(value: str) -> list[int]:
     return [int(character) for character in value if character.isdigit()]
@@ -79,6 +81,19 @@ def test_growing_from_anchors_finds_what_a_scan_from_every_place_does(pieces):
         ("Write to ", "ann.lee [at] example [dot] org", "spelled_email"),
         ("Write to ", "ann(AT)example.org", "spelled_email"),
         ("Write to ", "ann at mail dot example dot com", "spelled_email"),
+        ("Write to ", '"ann lee"@example.org', "quoted_email"),
+        ("https://example.org/join?mail=", "ann.lee%40example.org", "escaped_email"),
+        ('{"to": "', r"ann\u0040example.org", "escaped_email"),
+        ("<p>", "ann&#64;example.org", "escaped_email"),
+        ("https://www.linkedin.com/in/", "ann-lee-made-up", "profile"),
+        ("skype:", "ann.lee", "profile"),
+        ("bitcoin:", "1111111111111111111114oLvT2", "wallet"),
+        ("geo:", "-12.34567,123.45678", "location"),
+        ("Paid with ", CARD.replace(" ", "."), "grouped_card"),
+        ("Driver's licence: ", "D1234567", "national_id"),
+        ("Sort code ", "12-34-56", "account"),
+        ("Send it to ", "P.O. Box 1234, Little Town, ZZ 12345", "address"),
+        ("Come to ", "10 Old Mill Street, Little Town ZZ1A 2BC", "address"),
         ("ftp://", "ann:pw", "url_user"),
         ("From ", "2001:db8::8a2e:370:7334", "ipv6"),
         ("From ", "00:1A:2b:3c:4d:5e", "mac"),
@@ -104,6 +119,23 @@ def test_anchors_grow_to_the_whole_value(before, value, kind):
     assert personal_spans(text) == [(kind, len(before), len(before) + len(value))]
 
 
+def test_an_apostrophe_does_not_leave_the_start_of_an_address_behind():
+    assert personal_spans("'ann.o'lee@example.org'") == [("quoted_email", 1, 22), ("email", 7, 22)]
+
+
+@pytest.mark.parametrize(
+    "value, rest, kind",
+    [
+        (CARD, " 12 29 123", "grouped_card"),
+        (CARD.replace(" ", ""), " 1229", "grouped_card"),
+        ("3782 822463 10005", " 12 29 1234", "grouped_card"),
+        ("+1 555 010 9999", " 2024-03-05", "grouped_phone"),
+    ],
+)
+def test_a_number_that_runs_into_other_digits_is_still_found(value, rest, kind):
+    assert personal_spans(value + rest) == [(kind, 0, len(value))]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -112,6 +144,8 @@ def test_anchors_grow_to_the_whole_value(before, value, kind):
         "@property std::vector a::b dead:beef https://example.org/a@b see 1 Kings 2:3",
         "The account of 1066 tells of 20 Roman roads. Call 911. Policy 12. A hotel 1234567.",
         "DE89 3704 0044 0532 0130 01, 000-12-3456, ISBN 978-3-16-148410-0, 100 200 3000",
+        "pkg%401.2.3 up 5%40 Skype: a program. BTC 1111111111111111111114oLvT3 geo:95.00000,1.00000 a tempo box 12",
+        "2016 2017 2018 2019 2020 2021 2022 2023 2024 2025 2026 2027 2028 2029 and 4111.1111.1111.1112",
     ],
     ids=len,
 )
