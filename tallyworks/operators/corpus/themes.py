@@ -1,8 +1,11 @@
 """Themes found without labels: each is a distribution over words, and each file a mixture of them.
 
 This is probabilistic latent semantic analysis (Hofmann, 1999) over every word. The model is a table
-with a row per word. A pass joins it to the files, fits each file's mixture, and adds up the counts
-that the files then ascribe to each theme. Passes end when the likelihood settles.
+with a row per word. A pass fits each file's mixture under it, and adds up the counts that the files
+then ascribe to each theme. Passes end when the likelihood settles.
+
+The model comes to the files, so no pass shuffles the term matrix. The rows of the common words are
+broadcast, up to a fixed size, and those of any rarer words are joined to just the files that hold them.
 
 From a random start that takes dozens of passes and often merges two subjects. Started from the
 leading singular directions, turned so that each leans on its own words, it takes only a few.
@@ -11,11 +14,14 @@ leading singular directions, turned so that each leans on its own words, it take
 import logging
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,18 +75,22 @@ def _fit_mixtures(chances: np.ndarray, counts: np.ndarray, lengths: np.ndarray)
     return mixtures
 
 
-def _fit_files(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_files(totals: np.ndarray, common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row with each file's mixture and log-likelihood, and one with each word's counts by theme in the batch."""
     names = matrix.components(len(totals))
     for files in batches:
-        words, lengths = files["words"].flatten(), files["words"].value_lengths().to_numpy()
-        counts, offsets = words.field("weight").to_numpy(), np.append(0, np.cumsum(lengths))
-        chances = (np.array([words.field(name) for name in names]) + _PSEUDO_COUNT) / totals[:, None]
+        distinct, counts = files["word_ids"].flatten().dictionary_encode(), files["weights"].flatten().to_numpy()
+        lengths = files["weights"].value_lengths().to_numpy()
+        rare = [pa.Table.from_struct_array(files["rare"].flatten())] if "rare" in files.column_names else []
+        known = pa.concat_tables([common.value, *rare], promote_options="default")
+        words = known.take(pc.index_in(distinct.dictionary, known["word_id"]))
+        of_words = (np.array([words[name].to_numpy() for name in names]) + _PSEUDO_COUNT) / totals[:, None]
+        chances = of_words.take(distinct.indices, axis=1)
         mixtures = _fit_mixtures(chances, counts, lengths)
         joint = np.repeat(mixtures, lengths, axis=1) * chances
-        likelihoods = np.add.reduceat(counts * np.log(joint.sum(axis=0)), offsets[:-1])
+        likelihoods = np.add.reduceat(counts * np.log(joint.sum(axis=0)), np.cumsum(lengths) - lengths)
         of_files = {"file_name": files["file_name"], "shares": list(mixtures.T), "log_likelihood": likelihoods}
-        distinct, divided = words.field("word_id").dictionary_encode(), joint * (counts / joint.sum(axis=0))
+        divided = joint * (counts / joint.sum(axis=0))
         sums = {name: np.bincount(distinct.indices, own) for name, own in zip(["files", *names], [None, *divided])}
         both = pa.table(of_files), pa.table({"word_id": distinct.dictionary, **sums})
         yield from pa.concat_tables(both, promote_options="default").to_batches()
@@ -98,14 +108,46 @@ def _smoothed_totals(model: Lookup, count: int) -> np.ndarray:
     return totals + _PSEUDO_COUNT * model.totals["words"]
 
 
+def _with_rare_words(vectors: DataFrame, model: Lookup, count: int) -> DataFrame:
+    """List in ``rare`` the model's rows for those of each file's words that aren't broadcast, if it has such."""
+    if model.fits_broadcast:
+        return vectors
+    common, rare = model.divided()
+    words = vectors.select("file_name", F.explode("word_ids").alias("word_id"))
+    wanted = words.join(F.broadcast(common.select("word_id")), "word_id", "left_anti")
+    fetched = spread(wanted.join(rare.hint("merge"), "word_id"), "file_name").groupBy("file_name")
+    lists = fetched.agg(F.collect_list(F.struct("word_id", *matrix.components(count))).alias("rare"))
+    return vectors.join(lists.hint("merge"), "file_name", "left")
+
+
+def _one_pass(vectors: DataFrame, model: Lookup, count: int) -> DataFrame:
+    """The saved rows of `_fit_files` for all files."""
+    names, (common, _) = matrix.components(count), model.divided()
+    shared = vectors.sparkSession.sparkContext.broadcast(common.select("word_id", *names).toArrow().combine_chunks())
+    schema = ", ".join([_FITTED, *(f"{name} double" for name in names)])
+    fit = partial(_fit_files, _smoothed_totals(model, count), shared)
+    fitted = scratch_table(_with_rare_words(vectors, model, count).mapInArrow(fit, schema))
+    shared.destroy()
+    return fitted
+
+
+@contextmanager
+def _held_in_place(vectors: DataFrame) -> Iterator[DataFrame]:
+    """The vectors, dealt out by file once for all joins. A lost partition is made again from their checkpoint."""
+    held = spread(vectors, "file_name").sortWithinPartitions("file_name").persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner knows how cached rows are partitioned only once they are there.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _fit(vectors: DataFrame, model: Lookup, count: int) -> tuple[DataFrame, Lookup]:
     """Improve a model until it settles. Returns each file's ``shares`` under the final model, and that."""
-    names, before = matrix.components(count), -math.inf
-    schema = ", ".join([_FITTED, *(f"{name} double" for name in names)])
+    before = -math.inf
     while True:
-        weighted = spread(model.attach(vectors.select("file_name", entries())), "file_name")
-        files = weighted.groupBy("file_name").agg(F.collect_list(F.struct("word_id", "weight", *names)).alias("words"))
-        fitted = scratch_table(files.mapInArrow(partial(_fit_files, _smoothed_totals(model, count)), schema))
+        fitted = _one_pass(vectors, model, count)
         likelihood = fitted.agg(F.sum("log_likelihood")).first()[0] or 0.0
         _log.info("the themes' log-likelihood is %.6g", likelihood)
         if likelihood - before <= SETTLED_LIKELIHOOD * abs(likelihood):
@@ -171,7 +213,9 @@ def discover_themes(corpus: DataFrame, count: int = 8, seed: int = 0) -> Themes:
     frequencies = scoring.with_idf(scoring.document_frequencies(counts), scoring.count_documents(corpus))
     vocabulary = scoring.word_weights(hashed_ids(frequencies), "word_id")
     vectors = checkpoint(_count_vectors(counts, vocabulary))
-    fitted, model = _fit(vectors, _starting_model(vectors, count, seed), count)
+    start, counted = _starting_model(vectors, count, seed), vectors.drop("telling")
+    with nullcontext(counted) if start.fits_broadcast else _held_in_place(counted) as placed:
+        fitted, model = _fit(placed, start, count)
 
     names, totals, shares = matrix.components(count), _smoothed_totals(model, count).tolist(), F.col("shares")
     words = vocabulary.rows.join(model.rows, "word_id").select(

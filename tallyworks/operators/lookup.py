@@ -52,10 +52,20 @@ class Lookup:
         )
         _log.info("the summary by %s holds %d bytes", ", ".join(keys), self.totals["size"] or 0)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the whole summary is within `BROADCAST_BYTES`."""
+        return (self.totals["size"] or 0) <= BROADCAST_BYTES
+
+    def divided(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that every task may hold, which are within `BROADCAST_BYTES`, and the others."""
+        is_hot = F.lit(True) if self.fits_broadcast else self._earns_broadcast()
+        return self.rows.where(is_hot), self.rows.where(~is_hot)
+
     def attach(self, facts: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
         """Add the summary's columns to each row of `facts`, which may be read twice."""
         how = "left" if keep_unmatched else "inner"
-        if (self.totals["size"] or 0) <= BROADCAST_BYTES:
+        if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return self._attach_in_two(facts, self._earns_broadcast(), how)
 

@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallyworks.operators.corpus import axes, candidates, clusters
+from tallyworks.operators import lookup
+from tallyworks.operators.corpus import axes, candidates, clusters, themes
 from tallyworks.operators.corpus.folded import FoldedMatrix
 from tallyworks.plans import retrieval, retrieval_sql, scoring_sql, topics
+from tallyworks.sources.scratch import scratch_table
 from tests.odd_tables import START
-from tests.support import data_folder, rows_of, sql_rows
+from tests.support import assert_rows, data_folder, rows_of, sql_rows
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -205,6 +207,32 @@ def test_themes_that_differ_only_in_rare_words_are_told_apart(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "word_themes")).count() == 9600
 
 
+def shuffled_columns(plan) -> set[str]:
+    """The names of the columns that pass through any shuffle of a physical plan."""
+    columns, children = ([items.apply(n) for n in range(items.size())] for items in (plan.output(), plan.children()))
+    own = {column.name() for column in columns if plan.nodeName() == "Exchange"}
+    return own.union(*map(shuffled_columns, children))
+
+
+def test_themes_shuffle_no_word_counts_and_do_not_depend_on_what_is_broadcast(spark, tmp_path, monkeypatch):
+    random, shuffled = np.random.default_rng(0), set()
+    texts = [" ".join(["the", *(f"t{n % 2}w{word}" for word in random.zipf(1.5, 60))]) for n in range(40)]
+    folder = corpus_of(tmp_path, [*texts, "the", ""])
+
+    def watched(rows):
+        if "shares" in rows.columns:
+            plan = rows._jdf.queryExecution().executedPlan()
+            shuffled.update(shuffled_columns(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+        return scratch_table(rows)
+
+    monkeypatch.setattr(themes, "scratch_table", watched)
+    expected = rows_of(topics.topic_mixtures(spark, folder, count=2).select("file_name", "mixture"))
+    assert not shuffled
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 2000)
+    assert_rows(topics.topic_mixtures(spark, folder, count=2).select("file_name", "mixture"), expected, 1e-6)
+    assert "word_id" in shuffled and not shuffled & {"word_ids", "weights", "weight"}
+
+
 def test_axes_settle_even_from_a_poor_start(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(axes, "FoldedMatrix", lambda vectors: FoldedMatrix(vectors, columns=16))
     check_axes(spark, odd_dir, str(tmp_path))
