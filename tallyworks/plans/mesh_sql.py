@@ -5,6 +5,24 @@ def _finite(value: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
+def _edge(ends: str, axis: int) -> str:
+    return f"(corner[{ends[1]} + 1][{axis}] - corner[{ends[0]} + 1][{axis}])"
+
+
+def _tangent(edges: str, s: str, t: str) -> str:
+    """The blend of four parallel edges of a cell, each given by its corners, at the place `s`, `t` between them."""
+    weights = [f"{first} * {second}" for second in (f"(1 - {t})", t) for first in (f"(1 - {s})", s)]
+    weighted = list(zip(weights, edges.split()))
+    along = (" + ".join(f"{weight} * {_edge(ends, axis)}" for weight, ends in weighted) for axis in (1, 2, 3))
+    return f"array_value({', '.join(along)})"
+
+
+def _area(face: str) -> str:
+    diagonals = (", ".join(_edge(ends, axis) for axis in (1, 2, 3)) for ends in (face[::2], face[1::2]))
+    normal = "array_cross_product(array_value({}), array_value({}))".format(*diagonals)
+    return f"sqrt(array_inner_product({normal}, {normal})) / 2"
+
+
 def _beside(name: str, dx: int, dy: int, dz: int) -> str:
     return f"""
         LEFT JOIN cells {name} ON {name}.mesh_id = own.mesh_id
@@ -185,3 +203,54 @@ MESH_CONSERVATION = """
     SELECT *, CASE WHEN complete THEN total_mass / nullif(first(total_mass) OVER alike, 0) END AS mass_ratio,
            CASE WHEN complete THEN total_energy / nullif(first(total_energy) OVER alike, 0) END AS energy_ratio
     FROM dumps WINDOW alike AS (PARTITION BY sim_id, complete ORDER BY cycle_no)"""
+
+# The Jacobian determinant is at most quadratic along each axis, so two Gauss points per axis integrate it exactly.
+MESH_DEFORMATION = f"""
+    WITH cells AS (SELECT DISTINCT sim_id, cycle_no, rank_no, elem_no, node_list FROM block_elements),
+    corners AS (
+        SELECT sim_id, cycle_no, rank_no, elem_no, list([x, y, z] ORDER BY slot) AS corner
+        FROM (SELECT *, unnest(node_list) AS node_no, unnest(range(8)) AS slot FROM cells WHERE len(node_list) = 8)
+        JOIN (SELECT DISTINCT * FROM block_nodes WHERE isfinite(x) AND isfinite(y) AND isfinite(z))
+             USING (sim_id, cycle_no, rank_no, node_no)
+        GROUP BY sim_id, cycle_no, rank_no, elem_no HAVING count(*) = 8),
+    gauss AS (SELECT 0.5 + unnest([-0.5, 0.5]) / sqrt(3)),
+    measured AS (
+        SELECT sim_id, cycle_no, rank_no, elem_no,
+               avg(array_inner_product({_tangent("01 32 45 76", "v", "w")}, array_cross_product(
+                   {_tangent("03 12 47 56", "u", "w")}, {_tangent("04 15 37 26", "u", "v")}))) AS integral,
+               max(greatest({", ".join(map(_area, ["0123", "4567", "0154", "1265", "2376", "3047"]))})) AS area
+        FROM corners, gauss across(u), gauss along(v), gauss upwards(w) GROUP BY ALL),
+    shapes AS (
+        SELECT *, CASE WHEN abs(integral) < 1e-12 THEN 0 ELSE integral END AS volume,
+               cycle_no = min(cycle_no) OVER (PARTITION BY sim_id) AS is_first
+        FROM cells LEFT JOIN measured USING (sim_id, cycle_no, rank_no, elem_no))
+    SELECT sim_id, cycle_no, rank_no, elem_no, volume, volume / nullif(area, 0) AS thickness,
+           volume / max(volume) FILTER (is_first AND volume > 0) OVER same_cell AS rel_volume
+    FROM shapes WINDOW same_cell AS (PARTITION BY sim_id, rank_no, elem_no)"""
+
+SPLIT_MESH_BLOCKS = f"""
+    WITH offsets AS (
+        SELECT *, ix::BIGINT - min(ix) OVER mesh AS dx, iy::BIGINT - min(iy) OVER mesh AS dy,
+               iz::BIGINT - min(iz) OVER mesh AS dz
+        FROM mesh_elements WINDOW mesh AS (PARTITION BY mesh_id)),
+    cells AS (
+        SELECT *, dx // edge + 2 * (dy // edge) + 4 * (dz // edge) AS rank_no
+        FROM (SELECT *, (max(greatest(dx, dy, dz)) OVER (PARTITION BY mesh_id) + 2) // 2 AS edge FROM offsets)),
+    named AS (
+        SELECT elem_id, mesh_id, rank_no, unnest(node_list) AS node_no, generate_subscripts(node_list, 1) AS slot
+        FROM cells),
+    copies AS (
+        SELECT *, row_number() OVER (PARTITION BY mesh_id, rank_no ORDER BY node_no) - 1 AS local_no
+        FROM (SELECT DISTINCT mesh_id, rank_no, node_no FROM named JOIN mesh_nodes USING (mesh_id, node_no))),
+    lists AS (
+        SELECT elem_id, list(local_no ORDER BY slot) AS numbers
+        FROM named LEFT JOIN copies USING (mesh_id, rank_no, node_no) GROUP BY elem_id),
+    ghosts AS (
+        SELECT own.elem_id, list_sort(list(DISTINCT other.rank_no)) AS ranks
+        FROM ({_TOUCHING}) JOIN cells own ON own.elem_id = a JOIN cells other ON other.elem_id = b
+        WHERE other.rank_no <> own.rank_no GROUP BY own.elem_id)
+    SELECT elem_id, mesh_id, rank_no,
+           row_number() OVER (PARTITION BY mesh_id, rank_no ORDER BY iz, iy, ix, elem_id) - 1 AS elem_no,
+           CASE WHEN node_list IS NOT NULL THEN coalesce(numbers, []) END AS local_nodes,
+           coalesce(ranks, []) AS ghost_ranks
+    FROM cells LEFT JOIN lists USING (elem_id) LEFT JOIN ghosts USING (elem_id)"""
