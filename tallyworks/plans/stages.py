@@ -21,7 +21,7 @@ from tallyworks.session import run_together
 from tallyworks.sources import files
 from tallyworks.sources.corpus_folder import Corpus, open_corpus
 from tallyworks.sources.keyed_text import read_counts, write_counts, write_report
-from tallyworks.sources.listing import path_part
+from tallyworks.sources.listing import list_folder, path_part
 from tallyworks.sources.scratch import checkpoint, scratch_folder, scratch_table
 from tallyworks.sources.stage_folders import CORPUS_SIZE_FILE, load_stage_folders, load_stage_lines
 from tallyworks.sources.store import Store, Table
@@ -157,6 +157,11 @@ def combine_scores(spark: SparkSession, data_dir: str, num_docs: int = 0) -> Dat
     return stages.multiply_saved_scores(load_stage_lines(spark, data_dir, num_docs))
 
 
+def _holds_parts(spark: SparkSession, folder: str) -> bool:
+    is_part = F.col("name").startswith("part-")
+    return files.exists(spark, folder) and not list_folder(spark, folder).where(is_part).isEmpty()
+
+
 def tfidf_resume(spark: SparkSession, data_dir: str, output: str | None = None, num_docs: int = 0) -> DataFrame:
     """Finish stopped scoring jobs from the last stage that each one saved, without their corpora.
 
@@ -165,7 +170,7 @@ def tfidf_resume(spark: SparkSession, data_dir: str, output: str | None = None,
     scores, which its report leaves blank.
     """
     output = output or scratch_folder(spark, "resumed")
-    if any(files.matching(spark, output, f"{stage}/part-*") for stage in (WORD_COUNT, DOC_SIZE)):
+    if any(_holds_parts(spark, f"{output}/{stage}") for stage in (WORD_COUNT, DOC_SIZE)):
         raise FileExistsError(f"{output!r} holds a job's own stages; resume into another folder")
     parsed = stages.parse_stage_lines(load_stage_lines(spark, data_dir, num_docs))
     rejected = parsed.where(F.col("stage").isin(WORD_COUNT, DOC_SIZE) & ~stages.is_sound()).select(

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources import files
-from tallyworks.sources.listing import is_archive, is_hidden, list_folder, no_entries, path_part
+from tallyworks.sources.listing import is_archive, is_hidden, list_folder, no_entries, path_part, scan_files
 from tallyworks.sources.tables import has_table, load_texts, table_path
 from tallyworks.sources.text_files import as_pieces
 
 _log = logging.getLogger(__name__)
 
 _TABLE = "corpus_files"
+# Given a folder with this log of a streaming job, Spark reads only the files that the log names.
+_SINK_LOG = "_spark_metadata"
 # Where only its lines are wanted, a longer file is read in splits.
 WHOLE_FILE_BYTES = 32 << 20
 
@@ -30,6 +32,7 @@ class CorpusFolder:
 
     Files are read as bytes, so byte-order marks survive and a name ending in ``.gz`` is just a name.
     Bytes that are not UTF-8 become U+FFFD. A name with a colon is refused, as Hadoop cannot open it.
+    Subfolders hold no documents, whatever they are named.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,7 +44,8 @@ class CorpusFolder:
             F.max(F.when(self._is_document, F.col("size"))).alias("longest"),
             F.bit_xor(F.when(self._is_document, F.xxhash64("path", "size", "modified"))).alias("fingerprint"),
             F.count_if(is_hidden(name)).alias("n_hidden"),
-            F.min(F.when(name.contains(":"), name)).alias("unreadable"),
+            F.min(F.when(name.contains(":") & ~is_hidden(name), name)).alias("unreadable"),
+            F.bool_or(name == _SINK_LOG).alias("has_sink_log"),
         ).first()
         if self._totals.unreadable:
             raise ValueError(f"cannot read {self._totals.unreadable!r} in {folder!r}: file names must not hold a colon")
@@ -57,10 +61,8 @@ class CorpusFolder:
         """
         if (self._totals.longest or 0) <= WHOLE_FILE_BYTES:
             return self.documents(), _no_pieces(self._spark)
-        name = F.col("_metadata.file_name")
-        is_long = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) & ~is_archive(name)
-        text = self._spark.read.text(files.literal(self._folder), lineSep="\n")
-        return self._whole_files(~is_long), as_pieces(text.where(is_long & ~is_hidden(name)))
+        is_long = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) & ~is_archive(F.col("_metadata.file_name"))
+        return self._whole_files(~is_long), as_pieces(self._scan("text", lineSep="\n").where(is_long))
 
     def skipped_files(self) -> DataFrame:
         """The ``file_name`` of the hidden entries, such as those starting with ``.`` or ``_``."""
@@ -76,9 +78,14 @@ class CorpusFolder:
         """A number that changes with the place, size or modification time of any document."""
         return self._totals.fingerprint or 0
 
+    def _scan(self, source: str, **options) -> DataFrame:
+        pattern = files.literal(self._folder)
+        # An empty choice makes the folder's name a glob, for which Spark looks at no log.
+        pattern = pattern.rstrip("/") + "{}" if self._totals.has_sink_log else pattern
+        return scan_files(self._spark, pattern, source, **options)
+
     def _whole_files(self, wanted: Column) -> DataFrame:
-        scan = self._spark.read.format("binaryFile").load(files.literal(self._folder))
-        filled = scan.where(wanted & ~is_hidden(F.col("_metadata.file_name"))).select(
+        filled = self._scan("binaryFile").where(wanted).select(
             path_part(F.col("_metadata.file_path"), -1).alias("file_name"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         )

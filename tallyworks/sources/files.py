@@ -24,6 +24,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from its file system's root to the path, which may be relative."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
     file_system, location = locate(spark, path)

@@ -5,6 +5,7 @@ iterator is streamed into shared storage, so the application holds one page of i
 nothing. Every question about the entries is then a Spark query.
 """
 
+import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ public void list(FileSystem files, Path folder, int depth, int deepest, OutputSt
 def _lister(gateway):
     """The loop, built by the compiler that Spark brings for its own generated code."""
     compiler = gateway.jvm.org.codehaus.janino.ClassBodyEvaluator()
+    # Py4J remembers methods by their class's name, and threads that start together each build a class.
+    compiler.setClassName(f"Lister{uuid.uuid4().hex}")
     compiler.cook(_LISTER)
     return compiler.getClazz().newInstance()
 
@@ -59,6 +62,18 @@ def is_archive(name: Column) -> Column:
     return name.rlike(r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z")
 
 
+def scan_files(spark: SparkSession, pattern: str, source: str, schema: str | None = None, **options) -> DataFrame:
+    """Scan the files that match a glob or lie right in a folder that does, but for the hidden ones.
+
+    Left to itself, Spark takes a subfolder named like ``a=b`` for a partition, and reads it in place of them.
+    """
+    scan = spark.read.load(pattern, source, schema, recursiveFileLookup=True, **options)
+    path, parts = F.col("_metadata.file_path"), files.depth(spark, pattern) + 2
+    with_authority, without = (F.substring_index(path, "/", count) == path for count in (parts + 2, parts))
+    is_own = F.when(path.contains("://"), with_authority).otherwise(without)
+    return scan.where(is_own & ~is_hidden(F.col("_metadata.file_name")))
+
+
 def _entries(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.csv(paths, _ENTRY, sep=" ").withColumn("name", path_part(F.col("path"), -1))
 

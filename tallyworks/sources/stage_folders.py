@@ -40,12 +40,18 @@ def _folder_columns(place: int) -> list[Column]:
     return [folder_number(path, place - 1, "job").alias("job_id"), path_part(path, place).alias("stage")]
 
 
+def _is_in_stage(place: int, stage_depth: int) -> Column:
+    """Whether a ``path`` has a stage's folder at the place. Hidden folders below the root are no jobs."""
+    is_stage, job = path_part(F.col("path"), place).isin(*VALUE_FORMS), path_part(F.col("path"), place - 1)
+    return is_stage if stage_depth == 1 else is_stage & ~is_hidden(job)
+
+
 def _listed(entries: DataFrame, stage_depth: int) -> tuple[DataFrame, DataFrame]:
     """The stage folders among a listing's entries, and the hidden files in them."""
-    depth, name, is_stage = F.col("depth"), F.col("name"), F.col("stage").isin(*VALUE_FORMS)
-    folders = entries.where((depth == stage_depth) & F.col("is_folder")).select(*_folder_columns(-1))
-    hidden = entries.where((depth > stage_depth) & is_hidden(name))
-    return folders.where(is_stage), hidden.select(*_folder_columns(-2), name.alias("file_name")).where(is_stage)
+    depth, name = F.col("depth"), F.col("name")
+    folders = entries.where((depth == stage_depth) & F.col("is_folder") & _is_in_stage(-1, stage_depth))
+    hidden = entries.where((depth > stage_depth) & is_hidden(name) & _is_in_stage(-2, stage_depth))
+    return folders.select(*_folder_columns(-1)), hidden.select(*_folder_columns(-2), name.alias("file_name"))
 
 
 def read_stage_folders(spark: SparkSession, root: str, num_docs: int = 0) -> StageFolders:
@@ -54,6 +60,7 @@ def read_stage_folders(spark: SparkSession, root: str, num_docs: int = 0) -> Sta
     A folder's parts are numbered through in name order. A job named like ``7`` or ``job_7`` is job 7,
     and any other gets a negative id from a hash of its path. Its corpus size is the number in its
     ``num_docs`` file, or else `num_docs`. A root that holds something, but no stage, is refused.
+    Hidden folders such as ``_temporary`` are no jobs, and the subfolders of a stage hold none of its parts.
     """
     is_one_job = any(files.exists(spark, f"{root}/{stage}") for stage in VALUE_FORMS)
     jobs, stage_depth = (files.literal(root), 1) if is_one_job else (f"{files.literal(root)}/*", 2)
@@ -64,7 +71,8 @@ def read_stage_folders(spark: SparkSession, root: str, num_docs: int = 0) -> Sta
     if n_entries and not stages:
         raise FileNotFoundError(f"no stage folders and no {_TABLE} table in {root!r}")
 
-    lines = read_numbered_lines(spark, f"{jobs}/{{{','.join(stages)}}}" if stages else files.literal(root)).select(
+    numbered = read_numbered_lines(spark, f"{jobs}/{{{','.join(stages)}}}" if stages else files.literal(root))
+    lines = numbered.where(_is_in_stage(-2, stage_depth)).select(
         *_folder_columns(-2), "line_no", "line", path_part(F.col("path"), -1).alias("part_file"), "position"
     )
     stated = (

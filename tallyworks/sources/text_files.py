@@ -15,7 +15,7 @@ from tallyworks.functions.text import captured
 from tallyworks.operators.lookup import Lookup
 from tallyworks.partitions import in_ordered_parts
 from tallyworks.sources import files
-from tallyworks.sources.listing import decoded, is_archive, is_hidden, path_part
+from tallyworks.sources.listing import decoded, is_archive, path_part, scan_files
 from tallyworks.sources.scratch import scratch_table
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -116,8 +116,9 @@ def _measured_in_marks(pieces: DataFrame, pattern: str) -> DataFrame:
     Read as Latin-1, a mark is three plain characters that no reader drops, and nothing beyond U+00FF
     occurs. With such characters as its separator and quote, the CSV reader streams the lines untouched.
     """
-    reader = pieces.sparkSession.read.options(multiLine=True, encoding="ISO-8859-1", sep="\u0100", quote="\u0101")
-    lines = reader.csv(pattern, "line string", lineSep="\n").where(is_archive(F.col("_metadata.file_name")))
+    options = {"multiLine": True, "encoding": "ISO-8859-1", "sep": "\u0100", "quote": "\u0101", "lineSep": "\n"}
+    scan = scan_files(pieces.sparkSession, pattern, "csv", "line string", **options)
+    lines = scan.where(is_archive(F.col("_metadata.file_name")))
     marks = F.regexp_count("line", F.lit(BYTE_ORDER_MARK.encode().decode("latin-1")))
     counts = lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(
         F.sum(marks).alias("n_marks"), F.count("*").alias("n_lines")
@@ -129,10 +130,10 @@ def _measured_in_marks(pieces: DataFrame, pattern: str) -> DataFrame:
 
 def _read_pieces(spark: SparkSession, pattern: str) -> DataFrame:
     name, size, mark_bytes = F.col("_metadata.file_name"), F.col("_metadata.file_size"), len(BYTE_ORDER_MARK.encode())
-    text = spark.read.text(pattern, lineSep="\n").where(~is_hidden(name))
+    text = scan_files(spark, pattern, "text", lineSep="\n")
     # A file with nothing but the mark would give no piece at all.
-    is_tiny = ~is_hidden(name) & ((size == mark_bytes) | is_archive(name) & (size <= _PACKED_MARK_BYTES))
-    lone_marks = spark.read.text(pattern, wholetext=True).where(is_tiny & (F.col("value") == BYTE_ORDER_MARK))
+    is_tiny = (size == mark_bytes) | is_archive(name) & (size <= _PACKED_MARK_BYTES)
+    lone_marks = scan_files(spark, pattern, "text", wholetext=True).where(is_tiny & (F.col("value") == BYTE_ORDER_MARK))
     restored = as_pieces(lone_marks).withColumn("file_size", F.lit(mark_bytes))
     pieces = as_pieces(text.where(~is_archive(name))).union(restored)
     packed = as_pieces(text.where(is_archive(name)))
