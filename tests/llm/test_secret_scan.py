@@ -36,7 +36,7 @@ HOSTILE += ["a=b(c).d(", "a: &b ", "a = b ? c = ", "a: b | "]
 
 def plain_shapes(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -59,6 +59,14 @@ def test_shapes_match_plain_patterns_and_stay_among_the_spans(spark, tmp_path, r
     assert_rows([(*row[:5], listed) for row, listed in zip(report, shapes)], expected)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_masked(spark):
+    docs = numbered(spark, f"\U0001f600 my_Token' : '{HEX}'", "secret=short")
+    found = [row.secrets for row in secret_scan.find_secrets(docs).orderBy("doc_id").collect()]
+    shapes = [[span[:3] for span in spans if span.kind != secret_scan.LITERAL] for spans in found]
+    assert shapes == [[("assign", 5, 47), ("hex", 15, 47)], []]
+    assert secret_scan.redact_secrets(docs).orderBy("doc_id").first().text == "\U0001f600 my_Token' : '<SECRET>'"
+
+
 FORMS = [
     (f'dbPass = "{VALUE}"', "dbPass"),
     (f"const signingKey: string = `{VALUE}`;", "signingKey"),
