@@ -1,13 +1,17 @@
 """The pairs of vectors worth comparing, found without comparing every vector with every other.
 
+Vectors are shuffled into lists, each with a small summary of itself. Unrelated vectors meet in lists ever
+more often as a corpus grows, but their summaries rule them out inside the task, so they never become rows.
+
 `by_prefix` misses no pair. It is prefix filtering with Euclidean bounds (Bayardo, Ma and Srikant,
 2007; Anastasiu and Karypis, 2014). Words are ordered rarest first, and a vector's *prefix* is its
 first words up to where the rest is shorter than the threshold. Two vectors can reach the threshold
 only if their prefixes share a word, so frequent words take no part.
 
 `by_signature` may miss a few. It draws words by their squared weights, with the same random numbers
-for every vector (Moulton and Jiang, 2018), and pairs vectors that drew the same few words in two bands.
-Unrelated files share single rare words all the time but hardly ever a band, so it scales further.
+for every vector (Moulton and Jiang, 2018), and pairs vectors that drew the same few words in a band and
+lie on the same side of enough random planes (Charikar, 2002). Unrelated files share single rare words all
+the time but hardly ever a band, so it scales further.
 
 How often it misses depends on the cosine alone, however unevenly two vectors weigh their shared words.
 With squared weights ``p`` and ``q`` they agree on a draw with chance ``J = sum(p[i] * q[i] / D[i])``, where
@@ -16,8 +20,10 @@ With squared weights ``p`` and ``q`` they agree on a draw with chance ``J = sum(
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
+from itertools import combinations_with_replacement, product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,33 +34,45 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numeric import array_sum, quotient
 from tallyworks.operators.corpus.vectors import entries
 from tallyworks.operators.lookup import Lookup
-from tallyworks.partitions import spread
+from tallyworks.partitions import spread, task_count
 from tallyworks.sources.scratch import scratch_table
 
 # A long list of files is joined in slices of about this many, each under its own shuffle key.
 SLICE_SIZE = 256
+# Likewise for a list whose members are compared inside tasks, which hold two such slices at a time.
+HELD_MEMBERS = 1 << 16
 # Bounds are loosened by this much so that floating-point error cannot cost a pair.
 SLACK = 1e-6
-# A pair must share two bands. One that can expect 4.75 shares fewer with a chance below 0.05.
-SHARED_BANDS = 2
-_EXPECTED_BANDS = 4.75
 LEAST_BAND_WORDS = 2
-# Random numbers that a task holds at a time.
+# A vector is shuffled once per stem. Bands stay short rather than take more stems, which costs time but no pair.
+_MOST_STEMS = 64
+# A pair at the threshold that shares a stem can expect to share this many of its endings.
+_EXPECTED_ENDINGS = 1.5
+# The chance that such a pair shares no band, and that it fails each of the looks at its signs.
+_BAND_MISS = 0.03
+_LOOK_MISS = 0.003
+_PLANES = 1024
+_PLANES_PER_LOOK = 256
+_NORMAL_NUMBERS = 1 << 20
+# Members that are compared with as many others at a time, and random numbers that a task holds at a time.
+_TILE_MEMBERS = 512
 _CHUNK_DRAWS = 1 << 17
 
+_Members = dict[str, np.ndarray]
+
 
-def _last_slice() -> Column:
-    return quotient(F.col("list_size") - 1, SLICE_SIZE)
+def _last_slice(size: int) -> Column:
+    return quotient(F.col("list_size") - 1, size)
 
 
-def own_slice(member: str) -> Column:
+def own_slice(member: str, size: int | None = None) -> Column:
     """The slice that a member of a list of ``list_size`` belongs to."""
-    return F.pmod(F.xxhash64(member), _last_slice() + 1)
+    return F.pmod(F.xxhash64(member), _last_slice(size or SLICE_SIZE) + 1)
 
 
-def every_slice() -> Column:
+def every_slice(size: int | None = None) -> Column:
     """A generator of all slices of a list of ``list_size``."""
-    return F.explode(F.sequence(F.lit(0), _last_slice()))
+    return F.explode(F.sequence(F.lit(0), _last_slice(size or SLICE_SIZE)))
 
 
 def side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
@@ -62,7 +80,110 @@ def side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
 
 
+class _Condition(NamedTuple):
+    """`places` gives the places in two tiles of the pairs that pass. Their `reported` columns are returned."""
+
+    places: Callable[[_Members, _Members], tuple[np.ndarray, np.ndarray]]
+    reported: tuple[str, ...] = ("vector",)
+
+
+def _as_numpy(column: pa.ChunkedArray) -> np.ndarray:
+    """Numbers as they are, and binaries of one length as the rows of a matrix of bytes."""
+    values = column.to_numpy()
+    return np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1) if values.dtype == object else values
+
+
+def _tiles(start: int, stop: int) -> list[slice]:
+    return [slice(at, min(at + _TILE_MEMBERS, stop)) for at in range(start, stop, _TILE_MEMBERS)]
+
+
+def _tile_pairs(cells: np.ndarray, is_guest: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """The sorted rows to compare. A cell holds one slice of a list, or one slice followed by another as its guest."""
+    bounds = np.flatnonzero(np.r_[True, (cells[:, 1:] != cells[:, :-1]).any(axis=0), True])
+    for cell in np.flatnonzero(np.diff(bounds) > 1):
+        start, stop = bounds[cell : cell + 2].tolist()
+        _, low, high = cells[:, start]
+        if low == high:
+            yield from combinations_with_replacement(_tiles(start, stop), 2)
+        else:
+            middle = stop - np.count_nonzero(is_guest[start:stop])
+            yield from product(_tiles(start, middle), _tiles(middle, stop))
+
+
+def _passing_pairs(table: pa.Table, key: str, condition: _Condition) -> Iterator[pa.RecordBatch]:
+    table = table.sort_by([(name, "ascending") for name in (key, "low", "high", "is_guest")])
+    members = {name: _as_numpy(table[name]) for name in table.column_names}
+    cells, vector = np.array([members.pop(name) for name in (key, "low", "high")]), members["vector"]
+
+    def as_batch(places: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = np.hstack(places)
+        sides = zip("ab", np.where(vector[pairs[0]] < vector[pairs[1]], pairs, pairs[::-1]))
+        return pa.record_batch({f"{name}_{end}": members[name][at] for end, at in sides for name in condition.reported})
+
+    found, n_found = [], 0
+    for left, right in _tile_pairs(cells, members.pop("is_guest")):
+        a, b = condition.places(*({name: values[tile] for name, values in members.items()} for tile in (left, right)))
+        if len(a):
+            found.append(np.array([a + left.start, b + right.start])[:, (a < b) | (left != right)])
+            n_found += len(a)
+        if n_found >= _TILE_MEMBERS**2:
+            yield as_batch(found)
+            found, n_found = [], 0
+    if found:
+        yield as_batch(found)
+
+
 class _Lists:
+    """The vectors that have each value of a key. The members are read several times, so should come from a table."""
+
+    def __init__(self, members: DataFrame, key: str):
+        self._members, self._key = members, key
+
+    def meetings(self, condition: _Condition) -> DataFrame:
+        """A row for each two vectors in a list that meet a condition, with ``vector_a < vector_b``."""
+        members, key = self._members, self._key
+        long_lists = members.groupBy(key).agg(F.count("*").alias("list_size")).where(F.col("list_size") > HELD_MEMBERS)
+        own, other = own_slice("vector", HELD_MEMBERS), F.col("other")
+        cell = {"low": F.least(own, other), "high": F.greatest(own, other), "is_guest": own > other}
+        n_bundles = max(members.count() // HELD_MEMBERS, 4 * task_count(members.sparkSession))
+        placed = (
+            Lookup(long_lists, [key], "list_size")
+            .attach(members, keep_unmatched=True)
+            .fillna(1, "list_size")
+            .withColumn("other", every_slice(HELD_MEMBERS))
+            .withColumns(cell)
+            .select(*members.columns, *cell, F.pmod(F.xxhash64(key, "low", "high"), n_bundles).alias("bundle"))
+        )
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _passing_pairs(pa.Table.from_batches(batches).drop_columns("bundle"), key, condition)
+
+        kinds = dict(members.dtypes)
+        schema = ", ".join(f"{name}_{end} {kinds[name]}" for end in "ab" for name in condition.reported)
+        return spread(placed, "bundle").groupBy("bundle").applyInArrow(compare, schema)
+
+
+def _summaries(vectors: DataFrame, summarizer: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:
+    """Save each ``vector`` with the columns that a function, made once per task, gives for its ids and weights."""
+
+    def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summarize = summarizer()
+        for few in (batch[tile] for batch in batches for tile in _tiles(0, len(batch))):
+            lists = zip(few["word_ids"], few["weights"])
+            rows = [summarize(word_ids.values.to_numpy(), weights.values.to_numpy()) for word_ids, weights in lists]
+            yield pa.RecordBatch.from_pylist(rows).append_column("vector", few["vector"])
+
+    with_words = vectors.select("vector", "word_ids", "weights").where(F.size("weights") > 0)
+    return scratch_table(with_words.mapInArrow(summarize_all, f"{schema}, vector bigint"))
+
+
+def _other_than_itself(passes: np.ndarray, a: _Members, b: _Members) -> tuple[np.ndarray, np.ndarray]:
+    rows, columns = np.divmod(np.flatnonzero(passes), passes.shape[1])
+    differ = a["vector"][rows] != b["vector"][columns]
+    return rows[differ], columns[differ]
+
+
+class _JoinedLists:
     """The vectors that have each value of a key, saved and measured. `n_meetings` is the work of joining them."""
 
     def __init__(self, members: DataFrame, key: str):
@@ -108,7 +229,7 @@ def by_prefix(vectors: DataFrame, threshold: float) -> DataFrame:
     by_norms = F.least(*(F.col(a) * F.col(b) for a, b in norms))
     known = F.sum(F.col("weight_a") * F.col("weight_b"))
     return (
-        _Lists(_prefixes(vectors, threshold), "word_id")
+        _JoinedLists(_prefixes(vectors, threshold), "word_id")
         .meetings(by_norms >= threshold - SLACK)
         .groupBy("vector_a", "vector_b")
         .agg((known + threshold * F.greatest(F.min("rest_a"), F.min("rest_b"))).alias("at_most"))
@@ -122,46 +243,111 @@ def drawn_words(word_ids: np.ndarray, weights: np.ndarray, salts: np.ndarray) ->
     best, winners = np.full(len(salts), np.inf), np.zeros(len(salts), np.uint64)
     for start in range(0, len(keys), step):
         chunk = slice(start, start + step)
-        uniform = ((keys[chunk, None] * salts >> 41).astype(np.float32) + 0.5) / 2**23
-        times = np.log(uniform) / -np.square(weights[chunk, None])
-        first = times.argmin(axis=0)
-        winners = np.where(times[first, draws] < best, keys[chunk][first], winners)
-        best = np.minimum(best, times[first, draws])
+        mixed = salts[:, None] * keys[chunk]
+        mixed >>= 41
+        times = mixed.view(np.int64).astype(np.float32)
+        times += 0.5
+        times /= 2**23
+        np.log(times, out=times)
+        times /= -np.square(weights[chunk], dtype=np.float32)
+        first = times.argmin(axis=1)
+        winners = np.where(times[draws, first] < best, keys[chunk][first], winners)
+        best = np.minimum(best, times[draws, first])
     return winners
 
 
-def _signatures(n_bands: int, band_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salts = np.random.default_rng(0).integers(1 << 64, size=n_bands * band_words, dtype=np.uint64) | 1
-    step = _CHUNK_DRAWS // len(salts) + 1
-    for few in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        lists = zip(few["word_ids"], few["weights"])
-        winners = np.array([drawn_words(ids.values.to_numpy(), own.values.to_numpy(), salts) for ids, own in lists])
-        bands = (winners * salts).reshape(-1, band_words).sum(axis=1).view(np.int64)
-        yield pa.record_batch({"vector": few["vector"].to_numpy().repeat(n_bands), "band": bands})
-
-
-def band_count(threshold: float, band_words: int) -> int:
-    """Enough bands for any pair that reaches the threshold to be found at least 19 times in 20."""
-    return math.ceil(_EXPECTED_BANDS / (threshold**2 / 2) ** band_words)
+def _signs(word_ids: np.ndarray, weights: np.ndarray, normals: np.ndarray) -> bytes:
+    """A bit for the side of each random plane that a vector lies on. A word's hash picks its row of `normals`."""
+    rows, weights = pd.util.hash_array(word_ids) % len(normals), weights.astype(np.float32)
+    step = _CHUNK_DRAWS // _PLANES
+    heights = sum(weights[at : at + step] @ normals[rows[at : at + step]] for at in range(0, len(rows), step))
+    return np.packbits(heights > 0).tobytes()
+
+
+def _signer(n_stems: int, n_endings: int, band_words: int) -> Callable[..., dict]:
+    chance = np.random.default_rng(0)
+    salts = chance.integers(1 << 64, size=(n_stems, n_endings + band_words - 1), dtype=np.uint64) | 1
+    normals = np.lib.stride_tricks.sliding_window_view(chance.standard_normal(_NORMAL_NUMBERS, np.float32), _PLANES)
+
+    def sign(word_ids: np.ndarray, weights: np.ndarray) -> dict:
+        hashes = drawn_words(word_ids, weights, salts.ravel()).reshape(salts.shape) * salts
+        return {
+            "stems": (hashes[:, n_endings:].sum(axis=1) + salts[:, 0]).view(np.int64),
+            "endings": (hashes[:, :n_endings] >> 48).astype(np.uint16).tobytes(),
+            "signs": _signs(word_ids, weights, normals),
+        }
+
+    return sign
+
+
+def band_shape(threshold: float, band_words: int) -> tuple[int, int]:
+    """Enough stems, and endings for each, that a pair at the threshold shares no band with chance `_BAND_MISS`."""
+    per_draw = threshold**2 / 2
+    n_endings = math.ceil(_EXPECTED_ENDINGS / per_draw)
+    per_stem = per_draw ** (band_words - 1) * (1 - (1 - per_draw) ** n_endings)
+    return math.ceil(math.log(_BAND_MISS) / math.log1p(-per_stem)), n_endings
+
+
+def _sign_limits(threshold: float) -> list[int]:
+    """How many signs may differ after each look. A plane parts two vectors with the chance of their angle over pi."""
+    apart, chances, limits = math.acos(threshold) / math.pi, np.ones(1), []
+    for plane in range(1, _PLANES + 1):
+        chances = np.convolve(chances, [1 - apart, apart])
+        if plane % _PLANES_PER_LOOK == 0:
+            limits.append(int(np.searchsorted(np.cumsum(chances), 1 - _LOOK_MISS)))
+    return limits
+
+
+def _alike(limits: list[int], a: _Members, b: _Members) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in a stem's list that share an ending, and whose signs stay within the limits."""
+    ends_a, ends_b = (tile["endings"].view(np.uint16).T.copy() for tile in (a, b))
+    rows, columns = _other_than_itself((ends_a[:, :, None] == ends_b[:, None]).any(axis=0), a, b)
+    signs_a, signs_b = (tile["signs"].view(np.uint64).T for tile in (a, b))
+    differing, width = np.zeros(len(rows), np.uint16), _PLANES_PER_LOOK // 64
+    for look, limit in enumerate(limits):
+        if not len(rows):
+            break
+        part = slice(look * width, (look + 1) * width)
+        differences = signs_a[part].take(rows, axis=1) ^ signs_b[part].take(columns, axis=1)
+        differing += np.bitwise_count(differences).sum(axis=0, dtype=np.uint16)
+        kept = np.flatnonzero(differing <= limit)
+        rows, columns, differing = rows[kept], columns[kept], differing[kept]
+    return rows, columns
+
+
+class _Bands(_Lists):
+    """The vectors that drew each *stem*: the words that several bands have in common before their own *ending*."""
+
+    def __init__(self, vectors: DataFrame, threshold: float, band_words: int):
+        n_stems, self._n_endings = band_shape(threshold, band_words)
+        signer, width = partial(_signer, n_stems, self._n_endings, band_words), 2 * self._n_endings
+        members = (
+            _summaries(vectors, signer, "stems array<bigint>, endings binary, signs binary")
+            .select("*", F.posexplode("stems").alias("place", "stem"))
+            .withColumn("endings", F.substring("endings", F.col("place") * width + 1, width))
+        )
+        super().__init__(members.drop("stems", "place"), "stem")
+
+    @cached_property
+    def n_meetings(self) -> float:
+        """About how often two vectors share a band, judging by each stem's first ending."""
+        sizes, size = self._members.groupBy("stem", F.substring("endings", 1, 2)).count(), F.col("count")
+        return self._n_endings * (sizes.agg(F.sum(size / 2 * (size - 1))).first()[0] or 0)
 
 
 def by_signature(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of vectors that share two bands, which nearly all that reach the threshold do.
+    """The pairs that share a band and enough signs, as any that reaches the threshold does over 19 times in 20.
 
     Longer bands meet fewer strangers, but there must be more of them. They are lengthened while the
-    meetings outnumber the signatures that this would take, so the work stays below the corpus's square.
+    meetings outnumber the bands that this would take, and their stems stay few enough to shuffle.
     """
-
-    def signed(band_words: int) -> _Lists:
-        sign = partial(_signatures, band_count(threshold, band_words), band_words)
-        bands = vectors.select("vector", "word_ids", "weights").mapInArrow(sign, "vector bigint, band bigint")
-        return _Lists(bands, "band")
-
-    band_words, n_vectors, lists = LEAST_BAND_WORDS, vectors.count(), signed(LEAST_BAND_WORDS)
-    while lists.n_meetings > n_vectors * band_count(threshold, band_words + 1):
-        longer = signed(band_words + 1)
+    band_words, n_vectors, lists = LEAST_BAND_WORDS, vectors.count(), _Bands(vectors, threshold, LEAST_BAND_WORDS)
+    while True:
+        n_stems, n_endings = band_shape(threshold, band_words + 1)
+        if n_stems > _MOST_STEMS or lists.n_meetings <= n_vectors * n_stems * n_endings:
+            break
+        longer = _Bands(vectors, threshold, band_words + 1)
         if longer.n_meetings >= lists.n_meetings:
             break
         band_words, lists = band_words + 1, longer
-    shared = lists.meetings(F.lit(True)).groupBy("vector_a", "vector_b").count()
-    return spread(shared.where(F.col("count") >= SHARED_BANDS), "vector_a")
+    return spread(lists.meetings(_Condition(partial(_alike, _sign_limits(threshold)))).distinct(), "vector_a")

@@ -22,6 +22,7 @@ from tallyworks.sources.scratch import checkpoint
 _COSINE_DECIMALS = 9
 _PROPORTION_DECIMALS = 11
 _REPORTED_DECIMALS = 13
+_SIZE_SHIFT = 56
 
 
 def _shared_parts(corpus: DataFrame, threshold: float, exact: bool = True) -> DataFrame:
@@ -42,9 +43,11 @@ def _shared_parts(corpus: DataFrame, threshold: float, exact: bool = True) -> Da
 
 def _aligned_groups(parts: DataFrame, threshold: float, exact: bool = True) -> DataFrame:
     """``group_a``, ``group_b`` and their exact ``alignment``, for the groups whose longest members are similar."""
+    # A pair's first vector travels to its second, so the ids rise with the number of words.
+    size_class = F.shiftleft(F.floor(F.log2(F.size("weights") + 1)), _SIZE_SHIFT)
     longest = checkpoint(
         top_rows(parts, ["group"], [F.desc("length")], 1).select(
-            "group", "length", "word_ids", "weights", F.monotonically_increasing_id().alias("vector")
+            "group", "length", "word_ids", "weights", (size_class + F.monotonically_increasing_id()).alias("vector")
         )
     )
     products = F.map_zip_with(

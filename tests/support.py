@@ -148,6 +148,7 @@ def small_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(distance, "LINE_PIECE", 16)
         patch.setattr(trials, "CURVE_BLOCK_BITS", 7)
         patch.setattr(candidates, "SLICE_SIZE", 2)
+        patch.setattr(candidates, "HELD_MEMBERS", 4)
         patch.setattr(index, "SORTED_NAMES", 5)
         patch.setattr(folded, "FAN_IN", 2)
         yield
