@@ -28,11 +28,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import array_sum, quotient
-from tallyworks.operators.corpus.vectors import entries
+from tallyworks.functions.numeric import quotient
 from tallyworks.operators.lookup import Lookup
 from tallyworks.partitions import spread, task_count
 from tallyworks.sources.scratch import scratch_table
@@ -54,6 +53,8 @@ _LOOK_MISS = 0.003
 _PLANES = 1024
 _PLANES_PER_LOOK = 256
 _NORMAL_NUMBERS = 1 << 20
+# Products of this many bytes add up exactly in single precision.
+_OUTLINE_BINS = 256
 # Members that are compared with as many others at a time, and random numbers that a task holds at a time.
 _TILE_MEMBERS = 512
 _CHUNK_DRAWS = 1 << 17
@@ -183,56 +184,55 @@ def _other_than_itself(passes: np.ndarray, a: _Members, b: _Members) -> tuple[np
     return rows[differ], columns[differ]
 
 
-class _JoinedLists:
-    """The vectors that have each value of a key, saved and measured. `n_meetings` is the work of joining them."""
+def _prefix(threshold: float, word_ids: np.ndarray, weights: np.ndarray) -> dict:
+    """A vector's prefix with the length of all that follows each entry, its norms, and its outline.
 
-    def __init__(self, members: DataFrame, key: str):
-        self._members, self._key, size = scratch_table(members), key, F.col("list_size")
-        sizes = self._members.groupBy(key).agg(F.count("*").alias("list_size")).where(size > 1)
-        self._sizes = Lookup(sizes, [key], "list_size", n_meetings=F.sum(size / 2 * (size - 1)))
-        self.n_meetings = self._sizes.totals["n_meetings"] or 0
-
-    def meetings(self, condition: Column) -> DataFrame:
-        """A row for each two vectors in a list that meet a condition, which the join applies."""
-        shared, keys = self._sizes.attach(self._members), [self._key, "slice"]
-        left = spread(shared.withColumn("slice", every_slice()).drop("list_size"), *keys)
-        right = spread(shared.withColumn("slice", own_slice("vector")).drop("list_size"), *keys)
-        pairs = side(left, "a", *keys).join(side(right, "b", *keys).hint("merge"), keys)
-        return pairs.where((F.col("vector_a") < F.col("vector_b")) & condition)
-
-
-def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The entries of each vector's prefix, with its norms; ``rest`` is the length of all that follows the entry."""
-
-    def take_if_needed(so_far: Column, weight: Column) -> Column:
-        taken = so_far["taken"] + (so_far["left"] >= threshold**2 - SLACK).cast("int")
-        return F.struct(taken.alias("taken"), (so_far["left"] - weight * weight).alias("left"))
-
-    whole = F.col("length") * F.col("length")
-    size = F.aggregate("weights", F.struct(F.lit(0).alias("taken"), whole.alias("left")), take_if_needed)["taken"]
-    used = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("vector").orderBy("word_id"))
-    cut = {name: F.slice(name, 1, size) for name in ("word_ids", "weights")}
-    return (
-        vectors.withColumns({**cut, "peak": F.array_max("weights"), "total": array_sum(F.col("weights"))})
-        .select("vector", "length", "peak", "total", entries())
-        .withColumn("rest", F.sqrt(F.greatest(whole - used, F.lit(0.0))))
-    )
+    The *outline* deals the words into bins, and holds the vector's length in each, rounded up to whole steps.
+    By Cauchy and Schwarz, the product of two outlines is never below that of their vectors.
+    """
+    squares = weights * weights
+    left = np.r_[np.cumsum(squares[::-1])[::-1], 0.0]
+    size = np.count_nonzero(left[:-1] >= threshold**2 - SLACK)
+    lengths = np.sqrt(np.bincount((pd.util.hash_array(word_ids) % _OUTLINE_BINS).astype(int), squares, _OUTLINE_BINS))
+    step = lengths.max() / 255
+    return {
+        "word_id": word_ids[:size],
+        "weight": weights[:size],
+        "rest": np.sqrt(left[1 : size + 1]),
+        "peak": weights.max(),
+        "total": weights.sum(),
+        "step": step,
+        "outline": np.minimum(np.ceil(lengths / step), 255).astype(np.uint8).tobytes(),
+    }
+
+
+def _within_reach(threshold: float, a: _Members, b: _Members) -> tuple[np.ndarray, np.ndarray]:
+    by_outlines = a["outline"].astype(np.float32) @ b["outline"].astype(np.float32).T * a["step"][:, None] * b["step"]
+    rows, columns = _other_than_itself(by_outlines >= threshold - SLACK, a, b)
+    by_norms = np.minimum(a["peak"][rows] * b["total"][columns], a["total"][rows] * b["peak"][columns])
+    kept = by_norms >= threshold - SLACK
+    return rows[kept], columns[kept]
 
 
 def by_prefix(vectors: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of vectors that could still reach the threshold, judging by their norms and prefixes.
+    """All pairs of vectors that could still reach the threshold, judging by their outlines, norms and prefixes.
 
-    Beyond the prefix that ends first, that vector is shorter than the threshold, and the other
-    is no longer than it was after the last word that they shared.
+    Beyond the prefix that ends first, that vector is shorter than the threshold, and neither
+    is longer than it was after the last word that they shared.
     """
-    norms = [("length_a", "length_b"), ("peak_a", "total_b"), ("total_a", "peak_b")]
-    by_norms = F.least(*(F.col(a) * F.col(b) for a, b in norms))
-    known = F.sum(F.col("weight_a") * F.col("weight_b"))
+    entry = ["word_id", "weight", "rest"]
+    prefixes = _summaries(
+        vectors,
+        lambda: partial(_prefix, threshold),
+        "word_id array<bigint>, weight array<double>, rest array<double>, "
+        "peak double, total double, step double, outline binary",
+    )
+    known, rest_a, rest_b = F.sum(F.col("weight_a") * F.col("weight_b")), F.min("rest_a"), F.min("rest_b")
     return (
-        _JoinedLists(_prefixes(vectors, threshold), "word_id")
-        .meetings(by_norms >= threshold - SLACK)
+        _Lists(prefixes.select(*prefixes.drop(*entry).columns, F.inline(F.arrays_zip(*entry))), "word_id")
+        .meetings(_Condition(partial(_within_reach, threshold), ("vector", "weight", "rest")))
         .groupBy("vector_a", "vector_b")
-        .agg((known + threshold * F.greatest(F.min("rest_a"), F.min("rest_b"))).alias("at_most"))
+        .agg((known + F.least(threshold * F.greatest(rest_a, rest_b), rest_a * rest_b)).alias("at_most"))
         .where(F.col("at_most") >= threshold - SLACK)
     )
 

@@ -36,3 +36,11 @@ def test_pairs_right_at_the_threshold_are_proposed(spark):
     vectors = [([2 * n, 2 * n + 1], [first, 1 - first]) for n in range(1000) for first in (heavy, 1 - heavy)]
     pairs = proposed(spark, candidates.by_signature, vectors, 0.5)
     assert len(pairs & {(2 * n, 2 * n + 1) for n in range(1000)}) >= 950
+
+
+def test_strangers_that_share_a_rare_word_are_not_proposed(spark, strangers):
+    assert proposed(spark, candidates.by_prefix, strangers, 0.8) == TWINS
+
+
+def test_prefixes_lose_no_pair_right_at_the_threshold(spark, strangers):
+    assert len(proposed(spark, candidates.by_prefix, strangers, 0.15)) == 220 * 219 // 2
