@@ -39,7 +39,8 @@ def results(request, spark):
     Small jobs mostly wait for planning, so several run at once.
     """
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own_items = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in own_items if "results" in item.fixturenames]
     jobs = dict.fromkeys(case["job"] for case in cases if case["results"] == request.param)
     with small_limits(spark) if request.param == "odd" else nullcontext(), ThreadPoolExecutor(4) as pool:
         return data_dir, {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job) for job in jobs}
