@@ -125,10 +125,14 @@ def word_weights(words: DataFrame, *extra: str) -> Lookup:
     return Lookup(words.select("word", "doc_freq", "idf", *extra), ["word"], "doc_freq")
 
 
+def with_tfidf(weighted: DataFrame) -> DataFrame:
+    """Add ``tf`` and ``tfidf`` to word counts that have an ``idf``."""
+    return with_term_frequency(weighted).withColumn("tfidf", F.col("tf") * F.col("idf"))
+
+
 def score(counts: DataFrame, weights: Lookup, *, keep_unknown: bool = False) -> DataFrame:
     """Add the weights' columns, ``tf`` and ``tfidf`` to word counts."""
-    weighted = with_term_frequency(weights.attach(counts, keep_unmatched=keep_unknown))
-    return weighted.withColumn("tfidf", F.col("tf") * F.col("idf"))
+    return with_tfidf(weights.attach(counts, keep_unmatched=keep_unknown))
 
 
 def score_counts(counts: DataFrame, num_docs: Column | int, frequencies: DataFrame) -> DataFrame:
@@ -148,7 +152,7 @@ def tfidf(
     The texts are tokenized once. Their word counts are saved, and the result is cheap to read again.
     """
     size = count_documents(texts) if num_docs is None else num_docs
-    counts = scratch_table(term_counts(texts, text, tokenizer))
+    counts = scratch_table(term_counts(texts, text, tokenizer), compression="zstd")
     return score_counts(counts, size, document_frequencies(counts))
 
 

@@ -7,7 +7,7 @@ from tallyworks.functions.keyed_lines import TFIDF, joined_key, keyed_line
 from tallyworks.functions.text import space_tokens, whitespace_tokens
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.corpus.lines import split_corpus_lines
-from tallyworks.operators.ordered import numbered
+from tallyworks.operators.packed_sort import numbered_in_packs
 from tallyworks.session import run_together
 from tallyworks.sources.corpus_folder import load_corpus, open_corpus
 from tallyworks.sources.keyed_text import write_report
@@ -38,11 +38,14 @@ def tfidf(spark: SparkSession, data_dir: str, output: str | None = None) -> Data
 def tfidf_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the scores of the ``documents`` table as one sorted report, and number its lines.
 
-    A single range shuffle serves both the numbering and the files in ``<output>/TFIDF``.
+    A single shuffle of compressed ranges serves both the numbering and the files in ``<output>/TFIDF``.
+    A score passes it as its three counts, which compress far better than a double and give the same digits.
     """
-    scores = scoring.tfidf(load_texts(spark, data_dir, "documents"), "text")
-    keyed = scores.select(joined_key("doc_id", "word").alias("report_key"), "tfidf")
-    report = numbered(keyed, ["report_key"], "line_no")
+    documents = load_texts(spark, data_dir, "documents")
+    scores = scoring.tfidf(documents, "text")
+    keyed = scores.select(joined_key("doc_id", "word").alias("report_key"), "word_count", "doc_size", "doc_freq")
+    lines = scoring.with_idf(numbered_in_packs(keyed, "report_key", "line_no"), scoring.count_documents(documents))
+    report = scoring.with_tfidf(lines).select("line_no", "report_key", "tfidf")
     folder = f"{output or scratch_folder(spark, 'report')}/{TFIDF}"
     write_lines(report, keyed_line(F.col("report_key"), "tfidf"), folder)
     return report

@@ -48,7 +48,7 @@ def measured_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFram
     return saved, totals.asDict()
 
 
-def scratch_table(rows: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
+def scratch_table(rows: DataFrame, *, free_shuffles: bool = False, compression: str | None = None) -> DataFrame:
     """Cut lineage with a written table.
 
     Loops with joins need this rather than `checkpoint`, which keeps the planner's size estimate
@@ -56,4 +56,4 @@ def scratch_table(rows: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
     shuffle files as soon as it ends, rather than at some later garbage collection.
     """
     with settings(rows.sparkSession, _FREE_SHUFFLES if free_shuffles else {}):
-        return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+        return write_table(rows, scratch_folder(rows.sparkSession, "table"), compression)
