Stop scanning the stages of tfidf_staged for byte-order marks

Symptom: tfidf_staged read the saved WordCount text three times and the saved DocSize text twice.
Evidence: On 30,000 files, two scans of 5,007,614 lines each only added up line lengths, to learn whether Spark had dropped a U+FEFF at the start of a part.
Fix: read_lines looks at the first three bytes of each part, and measures the lines only if a part begins with a mark or is not plain text.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1809 -> 1254 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.38 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 8920 -> 7936 s, shuffle 7.48 -> 7.48 GB, spill 2.91 -> 2.91 GB, read 47.27 -> 32.91 GB, longest task 46 -> 45 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1574 -> 1589 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.38 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -2,7 +2,8 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,6 +84,20 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return _paths(spark, file_system.globStatus(location))
 
 
+def first_bytes(spark: SparkSession, folder: str, count: int) -> dict[str, bytes]:
+    """How each of a folder's own files begins, by its name. Names that start with ``.`` or ``_`` are left out."""
+    file_system, location = locate(spark, folder)
+    paths = (entry.getPath() for entry in file_system.listStatus(location) if entry.isFile())
+    visible = {name: path for path in paths if not (name := path.getName()).startswith((".", "_"))}
+
+    def read(path) -> bytes:
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readNBytes(count))
+
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(visible, pool.map(read, visible.values())))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
     file_system, location = locate(spark, path)

@@ -103,10 +103,13 @@ def numbered_lines(pieces: DataFrame, *, keep_marks: bool = True) -> DataFrame:
     return placed.withColumns(numbers).select("path", *numbers, F.concat_ws("", mark, "line").alias("line"))
 
 
-def unordered_lines(pieces: DataFrame) -> DataFrame:
-    """The ``path`` and ``line`` of every line, whatever ends it. Nothing is saved unless a file lost its mark."""
+def unordered_lines(pieces: DataFrame, *, unmarked: bool = False) -> DataFrame:
+    """The ``path`` and ``line`` of every line, whatever ends it. Nothing is saved unless a file lost its mark.
+
+    Finding that out takes a pass over all pieces, unless their files are known to be `unmarked`.
+    """
     lines, sizes = cut_at_carriage_returns(pieces), pieces.groupBy("path", "file_size").agg(F.sum("n_bytes").alias("n"))
-    (any_lost,) = sizes.agg(F.bool_or(_lost_mark(F.col("n")))).first()
+    any_lost = not unmarked and sizes.agg(F.bool_or(_lost_mark(F.col("n")))).first()[0]
     return (numbered_lines(lines) if any_lost else lines).select("path", "line")
 
 
@@ -140,6 +143,13 @@ def _read_pieces(spark: SparkSession, pattern: str) -> DataFrame:
     return pieces if packed.isEmpty() else pieces.union(_measured_in_marks(packed, pattern))
 
 
+def _is_unmarked(spark: SparkSession, folder: str) -> bool:
+    """Whether all parts are plain ``.txt`` files, as Spark writes them, and none begins with a mark."""
+    mark = BYTE_ORDER_MARK.encode()
+    starts = files.first_bytes(spark, folder, len(mark))
+    return all(name.endswith(".txt") and start != mark for name, start in starts.items())
+
+
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """The `numbered_lines` of the files and folders that match a glob. LF, CRLF and CR end lines.
 
@@ -151,4 +161,5 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The same lines of a folder of part files as one ``line`` column, in no order."""
-    return unordered_lines(_read_pieces(spark, files.literal(folder))).select("line")
+    pieces = _read_pieces(spark, files.literal(folder))
+    return unordered_lines(pieces, unmarked=_is_unmarked(spark, folder)).select("line")

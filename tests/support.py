@@ -2,9 +2,11 @@
 
 import importlib.util
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -127,6 +129,28 @@ def written_lines(folder: Path) -> list[str]:
     return text.split("\n")[:-1]
 
 
+class Work(NamedTuple):
+    """What Spark's tasks did for an action."""
+
+    rows_read: int
+    bytes_shuffled: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run an action, and add up the counters of the stages that it took."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    return Work(sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages))
+
+
 @contextmanager
 def small_limits(spark: SparkSession) -> Iterator[None]:
     """Shrink every block, tile and broadcast limit, so that a few rows take the paths of a large table.

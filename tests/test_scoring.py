@@ -18,6 +18,7 @@ from tests.support import (
     rows_of,
     sql_rows,
     statement_of,
+    work_of,
     write_files,
     written_lines,
 )
@@ -87,6 +88,20 @@ def test_stages_are_written_as_keyed_lines_and_replaced(spark, tmp_path, resume)
     assert_rows(scores, [("d", "a", 1, 3, math.log(2) / 3), ("d", "b", 2, 3, 2 * math.log(2) / 3)])
 
 
+def test_saved_stages_are_not_scanned_for_byte_order_marks(spark, tmp_path):
+    words = ["\ufeffmarked", *(f"w{n}" for n in range(500))]
+    folder = data_folder(tmp_path, corpus_files=[(name, START, None, " ".join(words)) for name in "abcd"])
+    work = work_of(spark, lambda: rows_of(stages.tfidf_staged(spark, folder)))
+    assert 0 < work.rows_read // (4 * len(words)) <= 7
+
+
+def test_stages_keep_leading_marks_and_cope_with_null_and_repeated_files(spark, tmp_path):
+    texts = [("d", "\ufeffa"), ("e", "b"), ("e", "b"), ("f", None), ("g", ""), (None, "b")]
+    folder = data_folder(tmp_path, corpus_files=[(name, START, None, text) for name, text in texts])
+    expected = [("d", "\ufeffa", 1, 1, math.log(6)), *[("e", "b", 1, 2, math.log(3) / 2)] * 2]
+    assert_rows(stages.tfidf_staged(spark, folder), expected)
+
+
 @pytest.mark.parametrize("job", [scoring.tfidf, stages.tfidf_staged, scoring.read_corpus_lines])
 def test_a_folder_of_odd_files_gives_what_its_packed_table_does(spark, tmp_path, job):
     texts = {f"é+b %{number}.gz": text * 9 for number, text in enumerate(ODD_TEXTS)}

@@ -14,7 +14,7 @@ from tallyworks.session import settings
 from tallyworks.sources.listing import path_part
 from tallyworks.sources.store import Store
 from tallyworks.sources.text_files import read_lines, read_numbered_lines
-from tests.support import assert_rows, data_folder, rows_of, write_files
+from tests.support import assert_rows, data_folder, rows_of, work_of, write_files
 from tests.test_scoring import CORPUS, SCORES
 
 WORD_COUNTS = "".join(
@@ -106,6 +106,21 @@ def test_compressed_parts_give_the_lines_of_plain_ones(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path)), [row[2:] for row in expected])
 
 
+def test_parts_that_begin_with_no_mark_are_read_once(spark, tmp_path):
+    parts = {"0.txt": "a\n\ufeffb\r\nc\n", "1.txt": "", "2.txt": "d"}
+    folder = write_files(tmp_path, {**parts, "_notes": "\ufeffhidden", "old.txt/0.txt": "\ufeffnested"})
+    expected = [("a",), ("\ufeffb",), ("c",), ("d",)]
+    assert work_of(spark, lambda: assert_rows(read_lines(spark, folder), expected)).rows_read == len(expected)
+
+
+@pytest.mark.parametrize("name, pack", [("1.txt", bytes), ("1.txt.gz", gzip.compress)])
+@pytest.mark.parametrize("line", ["\ufeffb", "\ufeff"])
+def test_one_marked_part_among_others_keeps_its_mark(spark, tmp_path, name, pack, line):
+    folder = write_files(tmp_path, {"0.txt": "a\n"})
+    (tmp_path / name).write_bytes(pack(line.encode()))
+    assert_rows(read_lines(spark, folder), [("a",), (line,)])
+
+
 def test_an_emptied_folder_gets_a_row_of_zeros_and_loses_its_entries(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", {"my job/TF/part": "w@d\t0.5\nbroken\n"}), str(tmp_path / "out")
     [(job_id, *figures)] = rows_of(stages.stage_folder_load(spark, folder, output))
