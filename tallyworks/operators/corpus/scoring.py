@@ -146,13 +146,16 @@ def tfidf(
     text: str = "content",
     tokenizer: Tokenizer = whitespace_tokens,
     num_docs: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Score every word of every document. `num_docs` overrides the corpus size.
 
     The texts are tokenized once. Their word counts are saved, and the result is cheap to read again.
+    A caller that has saved their `term_counts` for another use passes those as `counts`.
     """
     size = count_documents(texts) if num_docs is None else num_docs
-    counts = scratch_table(term_counts(texts, text, tokenizer), compression="zstd")
+    if counts is None:
+        counts = scratch_table(term_counts(texts, text, tokenizer), compression="zstd")
     return score_counts(counts, size, document_frequencies(counts))
 
 

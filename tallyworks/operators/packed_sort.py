@@ -14,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.operators import ordered
 from tallyworks.partitions import MOST_PARTS, task_count
-from tallyworks.sources.scratch import checkpoint
+from tallyworks.sources.scratch import checkpoint, scratch_table
 
 # One key in `ordered.BLOCK_SIZE` is sampled, and a block spans up to this many of those.
 _SAMPLES_PER_BLOCK = 32
@@ -29,11 +29,23 @@ _GATHERED_BYTES = 32 << 20
 _BATCH_ROWS = 1 << 14
 
 
-def _block_starts(rows: DataFrame, key: str) -> list[bytes]:
+def _is_sampled(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), ordered.BLOCK_SIZE) == 0
+
+
+def saved_with_sample(rows: DataFrame, *key_parts: str) -> tuple[DataFrame, DataFrame]:
+    """Save rows whose sort key will be made of the given columns. Returns them, and a sample for `numbered_in_packs`.
+
+    The sampled rows lie in files of their own, so reading them takes no pass over the others.
+    """
+    saved = scratch_table(rows.withColumn("_sampled", _is_sampled(*key_parts)), compression="zstd", split_by="_sampled")
+    return saved.drop("_sampled"), saved.where("_sampled").drop("_sampled")
+
+
+def _block_starts(sampled: DataFrame, key: str) -> list[bytes]:
     """The least key of each block but the first."""
-    is_sampled = F.col(key).isNotNull() & (F.pmod(F.xxhash64(key), ordered.BLOCK_SIZE) == 0)
-    sample = checkpoint(rows.where(is_sampled).select(key))
-    step = min(sample.count() // task_count(rows.sparkSession) + 1, _SAMPLES_PER_BLOCK)
+    sample = checkpoint(sampled.select(key).where(F.col(key).isNotNull()))
+    step = min(sample.count() // task_count(sample.sparkSession) + 1, _SAMPLES_PER_BLOCK)
     starts = ordered.numbered(sample, [key], "_place").where(F.col("_place") % step == 0)
     return sorted({bytes(start) for (start,) in starts.select(F.col(key).cast("binary")).collect()})
 
@@ -82,12 +94,13 @@ def _unpack(key: str, name: str, firsts: dict[int, int], batches: Iterator[pa.Re
         yield from (rows.slice(at, _BATCH_ROWS) for at in range(0, len(rows), _BATCH_ROWS))
 
 
-def numbered_in_packs(rows: DataFrame, key: str, name: str) -> DataFrame:
+def numbered_in_packs(rows: DataFrame, key: str, name: str, sample: DataFrame | None = None) -> DataFrame:
     """What `ordered.numbered` gives for one string key. Rows with equal keys share a block, so must be few.
 
-    Only the first key and the row count of each block are collected.
+    Only the first key and the row count of each block are collected. The rows are read once if the keys
+    of a `sample` from `saved_with_sample` are given, and otherwise twice.
     """
-    starts = _block_starts(rows, key)
+    starts = _block_starts(rows.where(_is_sampled(key)) if sample is None else sample, key)
     n_blocks = len(starts) + 1
     n_parts = min(n_blocks, task_count(rows.sparkSession), MOST_PARTS)
     packs = checkpoint(

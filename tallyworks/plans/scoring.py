@@ -7,7 +7,7 @@ from tallyworks.functions.keyed_lines import TFIDF, joined_key, keyed_line
 from tallyworks.functions.text import space_tokens, whitespace_tokens
 from tallyworks.operators.corpus import scoring
 from tallyworks.operators.corpus.lines import split_corpus_lines
-from tallyworks.operators.packed_sort import numbered_in_packs
+from tallyworks.operators.packed_sort import numbered_in_packs, saved_with_sample
 from tallyworks.session import run_together
 from tallyworks.sources.corpus_folder import load_corpus, open_corpus
 from tallyworks.sources.keyed_text import write_report
@@ -42,9 +42,13 @@ def tfidf_report(spark: SparkSession, data_dir: str, output: str | None = None)
     A score passes it as its three counts, which compress far better than a double and give the same digits.
     """
     documents = load_texts(spark, data_dir, "documents")
-    scores = scoring.tfidf(documents, "text")
-    keyed = scores.select(joined_key("doc_id", "word").alias("report_key"), "word_count", "doc_size", "doc_freq")
-    lines = scoring.with_idf(numbered_in_packs(keyed, "report_key", "line_no"), scoring.count_documents(documents))
+    # Left lazy, the count would scan the table again for every action.
+    (num_docs,) = spark.range(1, numPartitions=1).select(scoring.count_documents(documents)).first()
+    counts, sample = saved_with_sample(scoring.term_counts(documents, "text"), "doc_id", "word")
+    scores = scoring.tfidf(documents, "text", num_docs=num_docs, counts=counts)
+    key = joined_key("doc_id", "word").alias("report_key")
+    keyed = scores.select(key, "word_count", "doc_size", "doc_freq")
+    lines = scoring.with_idf(numbered_in_packs(keyed, "report_key", "line_no", sample.select(key)), num_docs)
     report = scoring.with_tfidf(lines).select("line_no", "report_key", "tfidf")
     folder = f"{output or scratch_folder(spark, 'report')}/{TFIDF}"
     write_lines(report, keyed_line(F.col("report_key"), "tfidf"), folder)

@@ -13,6 +13,8 @@ from tallyworks.session import settings
 from tallyworks.sources.tables import write_table
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task sorts its rows by partition once it has this many files open, which two partitions never reach.
+_UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -48,12 +50,16 @@ def measured_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFram
     return saved, totals.asDict()
 
 
-def scratch_table(rows: DataFrame, *, free_shuffles: bool = False, compression: str | None = None) -> DataFrame:
+def scratch_table(
+    rows: DataFrame, *, free_shuffles: bool = False, compression: str | None = None, split_by: str | None = None
+) -> DataFrame:
     """Cut lineage with a written table.
 
     Loops with joins need this rather than `checkpoint`, which keeps the planner's size estimate
     and lets it grow from one iteration to the next. With `free_shuffles`, Spark drops this write's
-    shuffle files as soon as it ends, rather than at some later garbage collection.
+    shuffle files as soon as it ends, rather than at some later garbage collection. `split_by` names a
+    boolean column to partition by, so that a filter on it reads no other rows.
     """
-    with settings(rows.sparkSession, _FREE_SHUFFLES if free_shuffles else {}):
-        return write_table(rows, scratch_folder(rows.sparkSession, "table"), compression)
+    values = (_FREE_SHUFFLES if free_shuffles else {}) | (_UNSORTED_PARTITIONS if split_by else {})
+    with settings(rows.sparkSession, values):
+        return write_table(rows, scratch_folder(rows.sparkSession, "table"), compression, split_by)

@@ -73,10 +73,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.literal(_existing_table(spark, data_dir, name)))
 
 
-def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None, split_by: str | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return the written copy."""
     files.require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path, compression=compression)
+    rows.write.mode("overwrite").parquet(path, partitionBy=split_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 

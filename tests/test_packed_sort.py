@@ -1,15 +1,16 @@
 """Sorting and numbering rows in compressed packs."""
 
+import math
 import random
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from tallyworks.operators import packed_sort
+from tallyworks.operators import ordered, packed_sort
 from tallyworks.plans import scoring
 from tallyworks.sources.scratch import checkpoint
-from tests.support import data_folder, rows_of
+from tests.support import assert_rows, data_folder, rows_of, work_of
 
 KEYS = [None, None, "", "\0", "\uffff", "\U0001f600", "é", "Z", *(f"{n % 700}@w" for n in range(1000))]
 
@@ -35,3 +36,24 @@ def test_the_sorted_scores_are_kept_in_a_fraction_of_the_space_of_their_report(s
     kept = sum(part.stat().st_size for folder in set(saved.iterdir()) - earlier for part in folder.glob("part-*"))
     assert 0 < kept < sum(part.stat().st_size for part in (tmp_path / "TFIDF").glob("part-*")) / 4
     assert report.count() == sum(len(set(text.split())) for text in texts)
+
+
+def test_the_report_reads_its_documents_and_its_word_counts_twice_each(spark, tmp_path):
+    n_documents, words = 400, [f"w{n}" for n in range(20)]
+    folder = data_folder(tmp_path, documents=[(n, " ".join(words)) for n in range(n_documents)])
+    work = work_of(spark, lambda: rows_of(scoring.tfidf_report(spark, folder)))
+    assert 0 < work.rows_read // n_documents <= 2 + 2 * len(words)
+
+
+def test_the_sample_reaches_inside_one_long_document_and_is_read_alone(spark, as_if_large):
+    rows = spark.range(7000).selectExpr("1L AS doc_id", "string(id) AS word")
+    saved, sample = packed_sort.saved_with_sample(rows, "doc_id", "word")
+    assert_rows(saved, rows_of(rows))
+    assert work_of(spark, sample.collect).rows_read == pytest.approx(7000 / ordered.BLOCK_SIZE, rel=0.2)
+
+
+def test_the_report_keeps_null_and_repeated_ids_and_counts_null_texts(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(ordered, "BLOCK_SIZE", 1)
+    folder = data_folder(tmp_path, documents=[(None, "a"), (1, "b"), (1, "b"), (2, None), (3, ""), (10, " ")])
+    expected = [(1, None, math.log(6)), (2, "1@b", math.log(3)), (3, "1@b", math.log(3)), (4, "3@", math.log(6))]
+    assert_rows(scoring.tfidf_report(spark, folder), expected)
