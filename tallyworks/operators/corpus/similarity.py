@@ -16,7 +16,7 @@ from tallyworks.operators.corpus.vectors import FIRST_SHARED_ID, rarest_first_id
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ranking import top_rows
 from tallyworks.partitions import spread
-from tallyworks.sources.scratch import checkpoint
+from tallyworks.sources.scratch import checkpoint, partitioned_checkpoint
 
 # The decimals to which a cosine meets the threshold, two proportions tie, and a cosine is reported.
 _COSINE_DECIMALS = 9
@@ -26,39 +26,56 @@ _SIZE_SHIFT = 56
 
 
 def _shared_parts(corpus: DataFrame, threshold: float, exact: bool = True) -> DataFrame:
-    """Each file's vector without its private words, if long enough, with its ``length`` and 128-bit ``group``."""
+    """Each file's vector without its private words, if long enough, with its ``length`` and 128-bit ``group``.
+
+    The vectors stay partitioned as they were built, so a join on ``file_key`` does not shuffle them.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")
     private = F.size(F.filter("word_ids", lambda word_id: word_id < FIRST_SHARED_ID))
     weights = F.col("weights")
     proportions = F.transform(weights, lambda weight: in_units_of(F.log(weight / weights[0]), _PROPORTION_DECIMALS))
     group = F.array(F.xxhash64("word_ids", proportions), F.xxhash64(proportions, "word_ids"))
+    # Joins match no null, so a file's key is a slash and its name, or empty if it has none.
+    keyed, key = corpus.withColumn("file_name", F.concat_ws("/", F.lit(""), "file_name")), F.col("file_key")
     parts = (
-        vector_space(corpus, partial(rarest_first_ids, stable=not exact))
+        vector_space(keyed, partial(rarest_first_ids, stable=not exact))
         .vectors.withColumns({name: F.slice(name, private + 1, F.size(name)) for name in ("word_ids", "weights")})
         .withColumns({"length": F.sqrt(array_sum(F.transform(weights, lambda w: w * w))), "group": group})
+        .withColumnRenamed("file_name", "file_key")
+        .withColumn("file_name", F.when(key != "", F.substr(key, F.lit(2))))
     )
-    return checkpoint(parts).where(F.col("length") >= threshold - SLACK)
+    return partitioned_checkpoint(parts).where(F.col("length") >= threshold - SLACK)
 
 
 def _aligned_groups(parts: DataFrame, threshold: float, exact: bool = True) -> DataFrame:
-    """``group_a``, ``group_b`` and their exact ``alignment``, for the groups whose longest members are similar."""
+    """``group_a``, ``group_b`` and their exact ``alignment``, for the groups whose longest members are similar.
+
+    Files are chosen by name, and the names are brought to the vectors. Only the vectors of proposed pairs are shuffled.
+    """
     # A pair's first vector travels to its second, so the ids rise with the number of words.
     size_class = F.shiftleft(F.floor(F.log2(F.size("weights") + 1)), _SIZE_SHIFT)
+    members = parts.select("group", "file_key", "length", size_class.alias("size_class"))
     longest = checkpoint(
-        top_rows(parts, ["group"], [F.desc("length")], 1).select(
-            "group", "length", "word_ids", "weights", (size_class + F.monotonically_increasing_id()).alias("vector")
+        top_rows(members, ["group"], [F.desc("length")], 1).select(
+            "file_key", (F.col("size_class") + F.monotonically_increasing_id()).alias("vector")
         )
     )
+    proposed = (by_prefix if exact else by_signature)(parts.join(longest, "file_key"), threshold)
+    pairs = partitioned_checkpoint(proposed.select("vector_a", "vector_b"))
+
+    def vectors_at(end: str) -> DataFrame:
+        wanted = pairs.select(F.col(f"vector_{end}").alias("vector")).distinct()
+        return side(parts.join(longest.join(wanted, "vector", "left_semi"), "file_key"), end)
+
     products = F.map_zip_with(
         F.map_from_arrays("word_ids_a", "weights_a"),
         F.map_from_arrays("word_ids_b", "weights_b"),
         lambda _, a, b: F.coalesce(a * b, F.lit(0.0)),
     )
     measured = checkpoint(
-        (by_prefix if exact else by_signature)(longest, threshold)
-        .join(side(longest, "a"), "vector_a")
-        .join(side(longest, "b"), "vector_b")
+        pairs.join(vectors_at("a"), "vector_a")
+        .join(vectors_at("b"), "vector_b")
         .select("group_a", "group_b", "length_a", "length_b", array_sum(F.map_values(products)).alias("cosine"))
     )
     return measured.where(F.col("cosine") >= threshold - SLACK).select(

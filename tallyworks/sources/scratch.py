@@ -5,6 +5,7 @@ may leave that unset; it then gets a temporary folder.
 """
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,9 @@ from tallyworks.sources.tables import write_table
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A task sorts its rows by partition once it has this many files open, which two partitions never reach.
 _UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
+# Two threads that changed that setting at once could leave it changed.
+_PLANNING = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,6 +45,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitioned_checkpoint(rows: DataFrame) -> DataFrame:
+    """A `checkpoint` that remembers the key by which its rows were last shuffled, so a join on it won't move them."""
+    # An adaptive plan doesn't report its partitioning. The setting is back before any task runs.
+    with _PLANNING, settings(rows.sparkSession, _FIXED_PLAN):
+        rows._jdf.queryExecution().executedPlan()
+    return checkpoint(rows)
+
+
 def measured_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """`checkpoint`, also returning the values of some aggregates over the saved rows."""
     # An `Observation` would spare this job, but in Spark 4.1 it leaves the session unserializable,
