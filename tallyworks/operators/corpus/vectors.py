@@ -53,13 +53,15 @@ def vector_space(corpus: DataFrame, with_ids: Callable[[DataFrame], DataFrame] =
     counts = scratch_table(scoring.term_counts(corpus.select("file_name", "content")))
     frequencies = scoring.with_idf(scoring.document_frequencies(counts), scoring.count_documents(corpus))
     weights = scoring.word_weights(with_ids(frequencies), "word_id")
+    # Two lists of numbers take half the room of one list of structs. Neither skips a null, so they stay in step.
+    lists = (F.collect_list(name).alias(name) for name in ("word_id", "tfidf"))
     scores = F.col("entries.tfidf")
     squares = F.transform(scores, lambda score: score * score)
     vectors = (
         scoring.score(counts, weights)
         .where(F.col("tfidf") > 0)
         .groupBy("file_name")
-        .agg(F.sort_array(F.collect_list(F.struct("word_id", "tfidf"))).alias("entries"))
+        .agg(F.sort_array(F.arrays_zip(*lists)).alias("entries"))
         .select(
             "file_name",
             F.col("entries.word_id").alias("word_ids"),

@@ -1,13 +1,15 @@
 """What the search for similar files shuffles, and what it makes of odd rows."""
 
+import math
 import random
 from itertools import combinations
 
 import pytest
 
 from tallyworks.operators.corpus import similarity
+from tallyworks.operators.corpus.vectors import vector_space
 from tallyworks.session import settings
-from tallyworks.sources.scratch import partitioned_checkpoint
+from tallyworks.sources.scratch import checkpoint, partitioned_checkpoint
 from tests.support import assert_rows, work_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,6 +37,21 @@ def test_only_the_vectors_of_proposed_pairs_are_shuffled(spark, long_files):
     assert 0 < work.bytes_shuffled < 4 * N_FILES * N_WORDS
 
 
+def test_building_vectors_shuffles_little_more_than_their_own_size(spark, long_files):
+    finished = checkpoint(vector_space(long_files).vectors)
+    size = work_of(spark, finished.repartition("file_name").collect).bytes_shuffled
+    assert 0 < work_of(spark, vector_space(long_files).vectors.collect).bytes_shuffled < 1.1 * size
+
+
+def test_ids_keep_their_weights_when_a_files_words_come_from_many_tasks(spark, as_if_large):
+    counts = [(7 * n) % 30 + 1 for n in range(30)]
+    texts = [f"w{n:02} " * count + "all " * (31 - count) for n, count in enumerate(counts)]
+    rows = [(name, text) for name in ("d", None) for text in texts]
+    vectors = vector_space(corpus_of(spark, rows)).vectors.drop("norm")
+    weights = [count / math.hypot(*counts) for count in counts]
+    assert_rows(vectors, [(name, list(range(1, 31)), weights) for name in ("d", None)])
+
+
 def test_a_partitioned_checkpoint_is_grouped_in_place_and_leaves_the_session_adaptive(spark):
     rows = partitioned_checkpoint(spark.range(100).selectExpr("id % 2 AS key").repartition("key"))
     assert work_of(spark, lambda: assert_rows(rows.groupBy("key").count(), [(0, 50), (1, 50)])).bytes_shuffled == 0
