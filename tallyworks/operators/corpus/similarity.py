@@ -16,7 +16,7 @@ from tallyworks.operators.corpus.vectors import FIRST_SHARED_ID, rarest_first_id
 from tallyworks.operators.lookup import Lookup
 from tallyworks.operators.ranking import top_rows
 from tallyworks.partitions import spread
-from tallyworks.sources.scratch import checkpoint, partitioned_checkpoint
+from tallyworks.sources.scratch import checkpoint, partitioned_checkpoint, unmerged_checkpoint
 
 # The decimals to which a cosine meets the threshold, two proportions tie, and a cosine is reported.
 _COSINE_DECIMALS = 9
@@ -73,7 +73,8 @@ def _aligned_groups(parts: DataFrame, threshold: float, exact: bool = True) -> D
         F.map_from_arrays("word_ids_b", "weights_b"),
         lambda _, a, b: F.coalesce(a * b, F.lit(0.0)),
     )
-    measured = checkpoint(
+    # The pairs of near copies compress so well that Spark would give them all to a few tasks.
+    measured = unmerged_checkpoint(
         pairs.join(vectors_at("a"), "vector_a")
         .join(vectors_at("b"), "vector_b")
         .select("group_a", "group_b", "length_a", "length_b", array_sum(F.map_values(products)).alias("cosine"))

@@ -17,7 +17,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 # A task sorts its rows by partition once it has this many files open, which two partitions never reach.
 _UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 _FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
-# Two threads that changed that setting at once could leave it changed.
+_UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Two threads that changed a planner setting at once could leave it changed.
 _PLANNING = threading.Lock()
 
 
@@ -53,6 +54,12 @@ def partitioned_checkpoint(rows: DataFrame) -> DataFrame:
     return checkpoint(rows)
 
 
+def unmerged_checkpoint(rows: DataFrame) -> DataFrame:
+    """A `checkpoint` of rows that take more work than their size shows. Skewed partitions are split, none merged."""
+    with _PLANNING, settings(rows.sparkSession, _UNMERGED):
+        return checkpoint(rows)
+
+
 def measured_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """`checkpoint`, also returning the values of some aggregates over the saved rows."""
     # An `Observation` would spare this job, but in Spark 4.1 it leaves the session unserializable,

@@ -37,6 +37,14 @@ def test_only_the_vectors_of_proposed_pairs_are_shuffled(spark, long_files):
     assert 0 < work.bytes_shuffled < 4 * N_FILES * N_WORDS
 
 
+def test_the_pairs_of_near_copies_are_measured_by_many_tasks(spark):
+    copies = [(f"f{n}", "a " * (100 + n) + "b " * 100) for n in range(40)]
+    with settings(spark, NO_BROADCASTS):
+        links = similarity._aligned_groups(similarity._shared_parts(corpus_of(spark, [*copies, ("g", "c")]), 0.8), 0.8)
+    per_task = links.rdd.glom().map(len).collect()
+    assert sum(per_task) == math.comb(40, 2) > 2 * max(per_task)
+
+
 def test_building_vectors_shuffles_little_more_than_their_own_size(spark, long_files):
     finished = checkpoint(vector_space(long_files).vectors)
     size = work_of(spark, finished.repartition("file_name").collect).bytes_shuffled
